@@ -81,10 +81,10 @@ def _fit_in_tasks(
         return fit_rows.select(kept).append_column("predicted_mw", predicted)
 
     inputs = dict.fromkeys(name for recipe in recipes for name in recipe.features)
-    weighted_history = cost_weights(history.repartition(tasks, *MODEL), MODEL)
+    weighted_history = cost_weights(history.repartition(tasks, *FIT, "recipe"), MODEL)
     training = weighted_history.select(*MODEL, TIME, "actual_mw", "weight", *inputs)
     # Both sides stem from one table; renaming the columns to themselves tells them apart for Spark.
-    left, right = (side.toDF(*side.columns).groupBy(*MODEL) for side in (training, rows.repartition(tasks, *MODEL)))
+    left, right = (side.toDF(*side.columns).groupBy(*MODEL) for side in (training, rows.repartition(tasks, *FIT, "recipe")))
     schema = rows.select(*kept, F.lit(None).cast("double").alias("predicted_mw")).schema
     return left.cogroup(right).applyInArrow(run, schema)
 

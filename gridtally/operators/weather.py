@@ -6,10 +6,10 @@ measured at its own level: sites are averaged away for the first, and models for
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from gridtally.functions.columns import named
+from gridtally.functions.columns import named, one_row_each, without_noise
 from gridtally.functions.market_time import interval_deadline
 from gridtally.names import DAY, DEADLINE, ISSUED, RETRIEVED, TIME, WIND_DIRECTION, WIND_SPEED
 from gridtally.settings import DEFAULTS, Settings
@@ -46,53 +46,71 @@ def latest_forecasts(weather: DataFrame) -> DataFrame:
 def _bearing(degrees: Column, weight: Column) -> Column:
     """An aggregate: the weighted mean of directions on the circle, so that 350 and 10 give 0."""
     east, north = F.sum(weight * F.sin(F.radians(degrees))), F.sum(weight * F.cos(F.radians(degrees)))
-    return F.pmod(F.degrees(F.atan2(east, north)), F.lit(360))
+    return F.when(F.sum(weight) != 0, F.pmod(without_noise(F.degrees(F.atan2(east, north))), F.lit(360)))
+
+
+def _angular_deviation(degrees: Column) -> Column:
+    """An aggregate: the spread of directions on the circle, in degrees; null with fewer than two."""
+    agreement = F.hypot(F.avg(F.sin(F.radians(degrees))), F.avg(F.cos(F.radians(degrees))))
+    return F.when(F.count(degrees) > 1, F.degrees(F.sqrt(2 * F.greatest(1 - agreement, F.lit(0.0)))))
+
+
+def _is_circular(variable: str, settings: Settings) -> bool:
+    return settings.circular_wind_direction and variable == WIND_DIRECTION
+
+
+def _per_hour(rows: DataFrame) -> GroupedData:
+    """Group partial results by zone and hour.
+
+    The previous shuffle has scattered an hour's few rows, so combining them before this one would
+    only make them wider.
+    """
+    return rows.repartition("zone", TIME).groupBy("zone", TIME)
 
 
 def capacity_weighted_mean(weather: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Each model's `fleet_value` per zone, hour and variable; null where the weights total 0."""
-    value, weight = F.col("value"), F.col("weight")
-    mean = F.try_divide(F.sum(value * weight), F.sum(weight))
-    if settings.circular_wind_direction:
-        is_direction = (F.col("variable") == WIND_DIRECTION) & mean.isNotNull()
-        mean = F.when(is_direction, _bearing(value, weight)).otherwise(mean)
-    return weather.groupBy("zone", TIME, "variable", "model").agg(
-        mean.alias("fleet_value"), F.max(ISSUED).alias("issued_utc")
-    )
+    """Per zone, hour and model: each variable's mean over the fleet, and its latest issue time.
 
+    The mean is null where the weights total 0. Sites, variables and retrievals all collapse before
+    the shuffle, so a zone with a great many of them sends no more rows than any other.
+    """
+    columns = {}
+    for variable in settings.weather_variables:
+        chosen = F.col("variable") == variable
+        value, weight = F.col("value"), F.when(chosen, F.col("weight"))
+        linear = F.try_divide(F.sum(value * weight), F.sum(weight))
+        columns[variable] = _bearing(value, weight) if _is_circular(variable, settings) else linear
+        columns[f"{variable}_issued"] = F.max(F.when(chosen, F.col(ISSUED)))
+    return weather.groupBy("zone", TIME, "model").agg(*named(columns))
 
-def _consensus(value: Column, issued: Column, settings: Settings) -> dict[str, Column]:
+
+def _consensus(variable: str, settings: Settings) -> dict[str, Column]:
     """Aggregates over the models' fleet values of one variable."""
-    mean, spread = F.avg(value), F.stddev_samp(value)
-    if settings.circular_wind_direction:
-        angle = F.when(F.col("variable") == WIND_DIRECTION, value)
-        agreement = F.hypot(F.avg(F.sin(F.radians(angle))), F.avg(F.cos(F.radians(angle))))
-        angular_deviation = F.degrees(F.sqrt(2 * F.greatest(1 - agreement, F.lit(0.0))))
-        mean = F.coalesce(_bearing(angle, F.lit(1)), mean)
-        spread = F.when(F.count(angle) > 1, angular_deviation).otherwise(spread)
-    return {"mean_value": mean, "model_sd": spread, "issued_utc": F.max(issued)}
+    value, circular = F.col(variable), _is_circular(variable, settings)
+    return {
+        "models": F.count(value),
+        "mean_value": _bearing(value, value.isNotNull().cast("int")) if circular else F.avg(value),
+        "model_sd": _angular_deviation(value) if circular else F.stddev_samp(value),
+        "issued_utc": F.max(f"{variable}_issued"),
+    }
 
 
 def model_consensus(weather: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Per zone, hour and variable: the mean and spread across models, and the latest issue time."""
-    consensus = _consensus(F.col("fleet_value"), F.col("issued_utc"), settings)
-    return (
-        capacity_weighted_mean(weather, settings)
-        .groupBy("zone", TIME, "variable")
-        .agg(F.count("fleet_value").alias("models"), *named(consensus))
-    )
+    variables = {variable: _consensus(variable, settings) for variable in settings.weather_variables}
+    hours = _per_hour(capacity_weighted_mean(weather, settings)).agg(one_row_each("variable", variables))
+    return hours.where(F.col("issued_utc").isNotNull())
 
 
 def wide_consensus(weather: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """`model_consensus` with one row per zone and hour: `<variable>_v`, `_model_sd` and `_issued`."""
     columns = {}
     for variable in settings.weather_variables:
-        chosen = F.col("variable") == variable
-        consensus = _consensus(F.when(chosen, F.col("fleet_value")), F.when(chosen, F.col("issued_utc")), settings)
+        consensus = _consensus(variable, settings)
         columns[f"{variable}_v"] = consensus["mean_value"]
         columns[f"{variable}_model_sd"] = consensus["model_sd"]
         columns[f"{variable}_issued"] = consensus["issued_utc"]
-    return capacity_weighted_mean(weather, settings).groupBy("zone", TIME).agg(*named(columns))
+    return _per_hour(capacity_weighted_mean(weather, settings)).agg(*named(columns))
 
 
 def site_mean(weather: DataFrame) -> DataFrame:
@@ -103,17 +121,16 @@ def site_mean(weather: DataFrame) -> DataFrame:
 
 def site_profile(weather: DataFrame, sites: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Per zone and hour: the wind speed at its first listed sites, and the spread over all its sites."""
-    places = range(settings.profiled_sites)
     listed = sites.where(F.col("site_index") < settings.profiled_sites).select("zone", "site", "site_index")
+    speeds = {
+        f"ws_site_{place}": F.max(F.when(F.col("site_index") == place, F.col("speed")))
+        for place in range(settings.profiled_sites)
+    }
     return (
         site_mean(weather)
         .join(listed, ["zone", "site"], "left")
         .groupBy("zone", TIME)
-        .agg(
-            F.count("speed").alias("sites"),
-            *[F.max(F.when(F.col("site_index") == place, F.col("speed"))).alias(f"ws_site_{place}") for place in places],
-            F.stddev_samp("speed").alias("ws_site_sd"),
-        )
+        .agg(F.count("speed").alias("sites"), *named(speeds), F.stddev_samp("speed").alias("ws_site_sd"))
     )
 
 

@@ -88,7 +88,8 @@ def parse_answers(responses: DataFrame, settings: Settings = DEFAULTS) -> DataFr
         .when(F.exists(lengths, lambda length: length != F.size("times")), "arrays of unequal length")
         .when(F.size("series") == 0, "no recognised series")
     )
-    return parsed.select(*_RESPONSE, "times", "series", reason.alias("reason"))
+    # Filters cannot be pushed through a generator. Below it, each would parse the body again many times.
+    return parsed.select(*_RESPONSE, F.inline(F.array(F.struct("times", "series", reason.alias("reason")))))
 
 
 def weather_decode(answers: DataFrame) -> DataFrame:
