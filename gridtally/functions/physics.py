@@ -11,7 +11,7 @@ from gridtally.settings import Turbine
 
 def power_fraction(speed: Column, turbine: Turbine = Turbine()) -> Column:
     """Turbine output as a share of rated power: cubic up to rated speed, and 0 in a calm or a storm."""
-    ramp = (F.pow(speed, 3) - turbine.cut_in**3) / (turbine.rated**3 - turbine.cut_in**3)
+    ramp = (speed * speed * speed - turbine.cut_in**3) / (turbine.rated**3 - turbine.cut_in**3)
     spinning = (speed >= turbine.cut_in) & (speed < turbine.cut_out)
     return F.when(spinning, F.least(ramp, F.lit(1.0))).when(finite(speed).isNotNull(), 0.0)
 

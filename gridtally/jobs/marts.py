@@ -12,7 +12,7 @@ from gridtally.functions.columns import sum_or_zero
 from gridtally.jobs.outputs import Outputs, run_together, time_ordered
 from gridtally.names import SERIES
 from gridtally.operators import verdicts
-from gridtally.operators.backtest import candidate_schedule, walk_forward_predict
+from gridtally.operators.backtest import Backtest, candidate_schedule, walk_forward_predict
 from gridtally.operators.features import feature_matrix
 from gridtally.operators.intervals import forecast_times, with_interval_hours
 from gridtally.operators.joins import join_summary, union_feeds
@@ -70,18 +70,17 @@ def publish_mart(
     return publish("forecast_error", time_ordered(inputs.mart(settings, admitted)))
 
 
-def _backtest_and_publish(features: DataFrame, outputs: Outputs, settings: Settings) -> DataFrame:
-    backtest = walk_forward_predict(features, settings)
-    tables = {"candidate_forecast": time_ordered(candidate_schedule(features, backtest)), "training_audit": backtest.audit}
+def _publish_backtest(backtest: Backtest, outputs: Outputs) -> DataFrame:
+    tables = {"candidate_forecast": time_ordered(candidate_schedule(backtest)), "training_audit": backtest.audit}
     return outputs.publish_all(tables)["candidate_forecast"]
 
 
 def publish_candidate(mart: DataFrame, outputs: Outputs, settings: Settings = DEFAULTS) -> DataFrame:
     """Backtest the model on a mart, and publish `candidate_forecast` and the daily `training_audit`."""
-    features = materialize(feature_matrix(mart, settings), "features")
-    if features.isEmpty():
+    backtest = walk_forward_predict(feature_matrix(mart, settings), settings)
+    if backtest.audit.isEmpty():
         raise UnusableInput("the mart is empty")
-    return _backtest_and_publish(features, outputs, settings)
+    return _publish_backtest(backtest, outputs)
 
 
 def publish_settlement(intervals: DataFrame, outputs: Outputs) -> DataFrame:
@@ -141,7 +140,7 @@ def run_marts(
     mart = outputs.publish("forecast_error", time_ordered(inputs.mart(settings, admitted)))
     mart_checks = outputs.publish("mart_checks", verdicts.mart_verdicts(mart))
     cleared = join_summary(mart, verdicts.gate(mart_checks).where("NOT blocked").select(*SERIES), SERIES)
-    candidate = _backtest_and_publish(materialize(feature_matrix(cleared, settings), "features"), outputs, settings)
+    candidate = _publish_backtest(walk_forward_predict(feature_matrix(cleared, settings), settings), outputs)
     settled = publish_settlement(with_interval_hours(candidate), outputs)
 
     cost_checks = outputs.read("settlement_checks")

@@ -1,7 +1,4 @@
-"""Walk-forward backtests: no interval is ever predicted by a model that saw it.
-
-The feature matrix is read several times, so pass a stored or materialized one.
-"""
+"""Walk-forward backtests: no interval is ever predicted by a model that saw it."""
 
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -10,9 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridtally.functions.columns import mean_absolute_error, named
-from gridtally.names import DAY, INTERVAL, PRICES, SERIES, SERIES_DAY
+from gridtally.names import DAY, INTERVAL, PRICES, SERIES
 from gridtally.operators.features import feature_columns
-from gridtally.operators.fitting import MODEL, Recipe, fit_and_predict
+from gridtally.operators.fitting import Recipe, fit_and_predict, pack
 from gridtally.operators.joins import union_feeds
 from gridtally.operators.objective import cost_optimal_tau
 from gridtally.operators.walk_forward import FIT, feature_days, planned_fits, training_history, walk_forward_plan
@@ -24,12 +21,15 @@ CANDIDATE_COLUMNS = (*INTERVAL, DAY, "actual_mw", "tso_forecast_mw", *PRICES, "c
 
 @dataclass(frozen=True)
 class Backtest:
-    """The outcome of a backtest. In a sweep, both tables have a `variant` column.
+    """The outcome of a backtest. In a sweep, `audit` and `predictions` have a `variant` column.
 
+    `intervals` are all rows of the feature matrix, without the features.
     `audit` has a row per series and day; it is the evidence that training stopped at the cutoff.
-    `predictions` has a row per complete interval of an eligible day, with `predicted_mw`.
+    `predictions` has a row per complete interval of an eligible day, with `predicted_mw`. The models
+    are fitted whenever it is computed, so store it before using it more than once.
     """
 
+    intervals: DataFrame
     audit: DataFrame
     predictions: DataFrame
 
@@ -55,36 +55,54 @@ def _audits(features: DataFrame, variants: Mapping[str, Settings]) -> DataFrame:
     return plans.join(taus, list(FIT), "left").select(*plans.columns, tau.alias("tau"))
 
 
+def _without_features(features: DataFrame) -> DataFrame:
+    return materialize(pack(features, []).drop("inputs"), "planning")
+
+
 def walk_forward_audit(features: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The walk-forward plan with the quantile of each day's model. Nothing is fitted."""
-    return _audits(features, {"only": settings}).drop("variant")
+    return _audits(_without_features(features), {"only": settings}).drop("variant")
+
 
+def fold_rows(features: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The training rows of every planned fit, with their prices but without their features."""
+    rows = _without_features(features)
+    return training_history(rows, planned_fits(walk_forward_plan(feature_days(rows), settings)))
 
-def backtest_sweep(features: DataFrame, variants: Mapping[str, Settings]) -> Backtest:
-    """Backtest several named settings in one job. A model that variants have in common is fitted once."""
+
+def backtest_sweep(features: DataFrame, variants: Mapping[str, Settings], quantiles_only: bool = False) -> Backtest:
+    """Backtest several named settings in one job. A model that variants have in common is fitted once.
+
+    With `quantiles_only`, a fit without a cost-optimal quantile doesn't fall back to the mean, but
+    predicts nothing.
+    """
+    seen = {name: feature_columns(features.columns, settings) for name, settings in variants.items()}
+    inputs = list(dict.fromkeys(column for columns in seen.values() for column in columns))
     recipe_of = {
-        name: Recipe(tuple(feature_columns(features.columns, settings)), settings.cost_weighted, settings.learner)
+        name: Recipe(tuple(map(inputs.index, seen[name])), settings.cost_weighted, settings.learner)
         for name, settings in variants.items()
     }
     recipes = list(dict.fromkeys(recipe_of.values()))
     numbers = F.map_from_arrays(F.lit(list(recipe_of)), F.lit([recipes.index(r) for r in recipe_of.values()]))
 
-    audit = materialize(_audits(features, variants), "audit")
+    packed = materialize(pack(features, inputs), "features")
+    audit = materialize(_audits(packed, variants), "audit")
     served = audit.where("predicted").withColumn("recipe", numbers[F.col("variant")])
-    rows = features.where("complete").join(served.select(*MODEL, DAY, "variant"), list(SERIES_DAY))
-    return Backtest(audit, fit_and_predict(features, served.select(*MODEL).distinct(), rows, recipes))
+    if quantiles_only:
+        served = served.dropna(subset="tau")
+    return Backtest(packed.drop("inputs"), audit, fit_and_predict(packed, served, recipes))
 
 
-def walk_forward_predict(features: DataFrame, settings: Settings = DEFAULTS) -> Backtest:
+def walk_forward_predict(features: DataFrame, settings: Settings = DEFAULTS, quantiles_only: bool = False) -> Backtest:
     """Backtest one setting for every series."""
-    sweep = backtest_sweep(features, {"only": settings})
-    return Backtest(sweep.audit.drop("variant"), sweep.predictions.drop("variant"))
+    sweep = backtest_sweep(features, {"only": settings}, quantiles_only)
+    return Backtest(sweep.intervals, sweep.audit.drop("variant"), sweep.predictions.drop("variant"))
 
 
-def candidate_schedule(features: DataFrame, backtest: Backtest) -> DataFrame:
+def candidate_schedule(backtest: Backtest) -> DataFrame:
     """Every interval with the prediction as `candidate_mw` and its `fit_date`; null where it abstained."""
     predicted = backtest.predictions.select(*INTERVAL, "fit_date", F.col("predicted_mw").alias("candidate_mw"))
-    return features.join(predicted, list(INTERVAL), "left").select(*CANDIDATE_COLUMNS, "fit_date")
+    return backtest.intervals.join(predicted, list(INTERVAL), "left").select(*CANDIDATE_COLUMNS, "fit_date")
 
 
 def forecast_skill(predictions: DataFrame) -> DataFrame:

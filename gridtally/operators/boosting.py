@@ -11,8 +11,6 @@ from collections.abc import Sequence
 import numpy as np
 import pyarrow as pa
 
-OPTIONS = ("trees", "rate", "depth", "seed")
-
 _BINS = 32
 _FEATURE_SHARE = 0.2
 _RIDGE_PENALTY = 0.03
@@ -98,16 +96,17 @@ def _snap(values):
     return np.rint(values / _GRID) * _GRID
 
 
-def _matrix(rows: pa.Table, names: Sequence[str]) -> np.ndarray:
-    return _snap(np.column_stack([rows[name].to_numpy().astype(float) for name in names]))
+def _matrix(rows: pa.Table, columns: Sequence[int]) -> np.ndarray:
+    values = rows["inputs"].combine_chunks().flatten().to_numpy().astype(float)
+    return _snap(values.reshape(len(rows), -1)[:, columns])
 
 
 def predict_fit(
-    history: pa.Table, rows: pa.Table, features: Sequence[str], tau: float | None, weighted: bool, **options
+    history: pa.Table, rows: pa.Table, tau: float | None, *, columns: Sequence[int], weighted: bool, **options
 ) -> pa.Array:
-    """Fit on one fit's history and predict its rows. The order in which rows arrive doesn't matter."""
+    """Fit on the chosen `columns` of a history's `inputs` and predict `rows`, whatever the row order."""
     history = history.sort_by("valid_time_utc")
-    y, weight = _matrix(history, ["actual_mw", "weight"]).T
-    weight = np.nan_to_num(weight, nan=1.0) if weighted else np.ones_like(y)
+    y = history["actual_mw"].to_numpy()
+    weight = _snap(history["weight"].fill_null(1.0).to_numpy()) if weighted else np.ones_like(y)
     tau = None if tau is None else _snap(tau)
-    return pa.array(fit_predict(_matrix(history, features), y, weight, _matrix(rows, features), tau, **options))
+    return pa.array(fit_predict(_matrix(history, columns), y, weight, _matrix(rows, columns), tau, **options))

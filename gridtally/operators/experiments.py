@@ -30,17 +30,10 @@ def _per_variant(rows: DataFrame, extra: Mapping[str, Column]) -> DataFrame:
 
 
 def training_window_sweep(
-    features: DataFrame, windows: Sequence[int | None] = TRAINING_WINDOWS, settings: Settings = DEFAULTS
+    features: DataFrame, settings: Settings, windows: Sequence[int | None] = TRAINING_WINDOWS
 ) -> DataFrame:
-    """Compare training windows in days, None being all history.
-
-    All get the same minimum history, which is lowered to the shortest window where needed.
-    """
-    minimum = min([settings.min_train_days, *[days for days in windows if days is not None]])
-    variants = {
-        "expanding" if days is None else str(days): replace(settings, min_train_days=minimum, train_window_days=days)
-        for days in windows
-    }
+    """Compare training windows in days, None being all history. All must hold the minimum history."""
+    variants = {str(days or "expanding"): replace(settings, train_window_days=days) for days in windows}
     sweep = backtest_sweep(features, variants)
     counted = _scored(sweep).withColumn("variants", F.count("*").over(Window.partitionBy(*INTERVAL)))
     errors = _per_variant(counted.where(F.col("variants") == len(variants)), {})
@@ -63,8 +56,9 @@ def objective_sweep(features: DataFrame, settings: Settings = DEFAULTS) -> DataF
         for objective in Objective
         for weighted in (False, True)
     }
-    hours = with_interval_hours(features.select(*INTERVAL, DAY)).drop(DAY)
-    priced = _scored(backtest_sweep(features, variants)).where(all_present(PRICES)).join(hours, list(INTERVAL))
+    sweep = backtest_sweep(features, variants)
+    hours = with_interval_hours(sweep.intervals.select(*INTERVAL, DAY)).drop(DAY)
+    priced = _scored(sweep).where(all_present(PRICES)).join(hours, list(INTERVAL))
     costs = {
         "tso_cost_eur": F.sum(settle(F.col("tso_forecast_mw")).cost_eur),
         "candidate_cost_eur": F.sum(settle(F.col("predicted_mw")).cost_eur),

@@ -5,97 +5,101 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridtally.names import TIME
+from gridtally.names import DAY, DEADLINE, INTERVAL, PRICES, SERIES_DAY
 from gridtally.operators import boosting
 from gridtally.operators.joins import union_feeds
 from gridtally.operators.objective import cost_weights
-from gridtally.operators.walk_forward import FIT, training_history
+from gridtally.operators.walk_forward import FIT, in_history, training_days
 from gridtally.settings import Learner
-from gridtally.sources.scratch import ensure_checkpoint_dir, materialize
+from gridtally.sources.scratch import materialize
 
 # Workers then need numpy and pyarrow, but no copy of this package.
 cloudpickle.register_pickle_by_value(boosting)
 
-# A model is a fit with its target quantile and the index of its recipe.
+# A model is a fit with its size, its target quantile and the number of its recipe.
 MODEL = (*FIT, "fit_rows", "tau", "recipe")
 
+_CONTEXT = (*INTERVAL, DAY, "actual_mw", "tso_forecast_mw", *PRICES)
+_KEPT = (*_CONTEXT, "variant", "fit_date", "tau")
 _TASKS_PER_CORE = 4
 _WEIGHT_RESOLUTION = 1000
 
 
 @dataclass(frozen=True)
 class Recipe:
-    """How a model is trained, apart from its rows and its quantile."""
+    """How a model is trained, apart from its rows and its quantile. `inputs` are array positions."""
 
-    features: tuple[str, ...]
+    inputs: tuple[int, ...]
     cost_weighted: bool
     learner: Learner
 
 
-def fit_and_predict(features: DataFrame, models: DataFrame, rows: DataFrame, recipes: Sequence[Recipe]) -> DataFrame:
-    """Train `models` on their history in `features`, and add `predicted_mw` to the `rows` they serve.
+def pack(features: DataFrame, inputs: Sequence[str]) -> DataFrame:
+    """A feature matrix with the named features of its complete rows as one array, `inputs`.
 
-    Both `models` and `rows` have the `MODEL` columns. Feature columns are dropped from the result,
-    except for the published forecast.
+    Single precision halves what is stored and shuffled, and is finer than any forecast.
     """
-    limits = F.array(*[F.lit(recipe.learner.max_task_rows) for recipe in recipes])
+    vector = F.when(F.col("complete"), F.array(*inputs).cast("array<float>"))
+    return features.select(*_CONTEXT, DEADLINE, "complete", vector.alias("inputs"))
+
+
+def fit_and_predict(packed: DataFrame, served: DataFrame, recipes: Sequence[Recipe]) -> DataFrame:
+    """Give `predicted_mw` for the complete rows of the `served` days, fitting each distinct model once.
+
+    `served` has a row per series, delivery day and `variant`, with the `MODEL` columns.
+    """
+    limits = F.lit([recipe.learner.max_task_rows for recipe in recipes])
     small = F.col("fit_rows") <= limits[F.col("recipe")]
+    models = served.select(*MODEL).distinct()
     small_count, large_count = models.agg(F.count_if(small), F.count_if(~small)).first()
-    inputs = {name for recipe in recipes for name in recipe.features} - {"tso_forecast_mw"}
-    kept = [name for name in rows.columns if name not in inputs]
 
-    history = training_history(features, models.where(small))
-    parts = [_fit_in_tasks(history, rows.where(small), recipes, kept, small_count)]
+    parts = [_fit_in_tasks(packed, served.where(small), recipes, small_count)]
     if large_count:
         identity = F.to_json(F.struct(*MODEL))
         for model, recipe, tau in models.where(~small).select(identity, "recipe", "tau").toLocalIterator():
-            history = training_history(features, models.where(identity == model))
-            predicted = _fit_on_cluster(history, rows.where(identity == model), recipes[recipe], tau)
-            parts.append(predicted.select(*kept, "predicted_mw"))
+            parts.append(_fit_on_cluster(packed, served.where(identity == model), recipes[recipe], tau))
     return union_feeds(parts)
 
 
-def _fit_in_tasks(
-    history: DataFrame, rows: DataFrame, recipes: Sequence[Recipe], kept: Sequence[str], fit_count: int
-) -> DataFrame:
-    """One group per model. Fits are heavy for their bytes, so the task count is set by their number."""
-    spark = rows.sparkSession
-    ceiling = max(
-        int(spark.conf.get("spark.sql.shuffle.partitions")), _TASKS_PER_CORE * spark.sparkContext.defaultParallelism
-    )
-    tasks = max(1, min(2 * fit_count, ceiling))
-    plain = [
-        (recipe.features, recipe.cost_weighted, {name: getattr(recipe.learner, name) for name in boosting.OPTIONS})
+def _model_rows(packed: DataFrame, served: DataFrame) -> DataFrame:
+    """Each model's history, with a null `variant`, and the rows that it serves, from one scan."""
+    history_days = training_days(served.select(*MODEL).distinct())
+    days = served.select(*MODEL, DAY, "variant").unionByName(history_days, allowMissingColumns=True)
+    return packed.where("complete").join(days, list(SERIES_DAY)).where(F.col("variant").isNotNull() | in_history())
+
+
+def _fit_in_tasks(packed: DataFrame, served: DataFrame, recipes: Sequence[Recipe], fit_count: int) -> DataFrame:
+    """One group per model. Fits are heavy for their bytes, so their number sets the number of tasks."""
+    spark = packed.sparkSession
+    slots = _TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    tasks = max(1, min(2 * fit_count, max(slots, int(spark.conf.get("spark.sql.shuffle.partitions")))))
+    options = [
+        {"columns": list(recipe.inputs), "weighted": recipe.cost_weighted}
+        | {name: getattr(recipe.learner, name) for name in ("trees", "rate", "depth", "seed")}
         for recipe in recipes
     ]
 
-    def run(fit_history: pa.Table, fit_rows: pa.Table) -> pa.Table:
-        names, weighted, options = plain[fit_history["recipe"][0].as_py()]
-        tau = fit_history["tau"][0].as_py()
-        predicted = boosting.predict_fit(fit_history, fit_rows, names, tau, weighted, **options)
-        return fit_rows.select(kept).append_column("predicted_mw", predicted)
+    def run(group: pa.Table) -> pa.Table:
+        history, rows = group.filter(group["variant"].is_null()), group.filter(group["variant"].is_valid())
+        predicted = boosting.predict_fit(history, rows, group["tau"][0].as_py(), **options[group["recipe"][0].as_py()])
+        return rows.select(_KEPT).append_column("predicted_mw", predicted)
 
-    inputs = dict.fromkeys(name for recipe in recipes for name in recipe.features)
-    weighted_history = cost_weights(history.repartition(tasks, *FIT, "recipe"), MODEL)
-    training = weighted_history.select(*MODEL, TIME, "actual_mw", "weight", *inputs)
-    # Both sides stem from one table; renaming the columns to themselves tells them apart for Spark.
-    left, right = (side.toDF(*side.columns).groupBy(*MODEL) for side in (training, rows.repartition(tasks, *FIT, "recipe")))
-    schema = rows.select(*kept, F.lit(None).cast("double").alias("predicted_mw")).schema
-    return left.cogroup(right).applyInArrow(run, schema)
+    grouped = _model_rows(packed, served).repartition(tasks, *FIT, "recipe")
+    schema = grouped.select(*_KEPT, F.lit(None).cast("double").alias("predicted_mw")).schema
+    return cost_weights(grouped, [*MODEL, "variant"]).groupBy(*MODEL).applyInArrow(run, schema)
 
 
-def _fit_on_cluster(history: DataFrame, rows: DataFrame, recipe: Recipe, tau: float | None) -> DataFrame:
+def _fit_on_cluster(packed: DataFrame, served: DataFrame, recipe: Recipe, tau: float | None) -> DataFrame:
     """One model with MLlib. Lacking a quantile loss, it shifts the mean by a quantile of its residuals."""
-    ensure_checkpoint_dir(rows.sparkSession)
-    history = materialize(history, "history")
+    rows = materialize(_model_rows(packed, served), "fit")
+    rows = rows.withColumn("features", array_to_vector(F.col("inputs").cast("array<double>")))
     weight = F.coalesce("weight", F.lit(1.0)) if recipe.cost_weighted else F.lit(1.0)
-    assembler = VectorAssembler(inputCols=list(recipe.features), outputCol="features")
-    training = assembler.transform(cost_weights(history, keys=()).withColumn("weight", weight))
+    history = cost_weights(rows.where(F.col("variant").isNull()), keys=()).withColumn("weight", weight)
     learner = recipe.learner
     model = GBTRegressor(
         labelCol="actual_mw",
@@ -104,10 +108,12 @@ def _fit_on_cluster(history: DataFrame, rows: DataFrame, recipe: Recipe, tau: fl
         stepSize=learner.rate,
         maxDepth=learner.depth,
         seed=learner.seed,
-    ).fit(training)
+    ).fit(history)
     shift = 0.0
     if tau is not None:
-        copies = (F.col("weight") * _WEIGHT_RESOLUTION).cast("long")
+        # Tenths of a megawatt keep the exact percentile's histogram small.
         residual = F.round(F.col("actual_mw") - F.col("prediction"), 1)
-        shift = model.transform(training).agg(F.percentile(residual, tau, copies)).first()[0]
-    return model.transform(assembler.transform(rows)).withColumn("predicted_mw", F.col("prediction") + shift)
+        copies = (F.col("weight") * _WEIGHT_RESOLUTION).cast("long")
+        shift = model.transform(history).agg(F.percentile(residual, tau, copies)).first()[0]
+    predicted = model.transform(rows.where(F.col("variant").isNotNull()))
+    return predicted.select(*_KEPT, (F.col("prediction") + shift).alias("predicted_mw"))

@@ -17,19 +17,19 @@ from gridtally.settings import DEFAULTS, Horizon, Settings
 
 
 def zone_inputs(market: DataFrame, weather: DataFrame) -> DataFrame:
-    """Per zone with a forecast: whether it has the outturn and weather without which it is `refused`."""
-    present = (
+    """Per zone with a forecast: its days with outturn and with weather. Without either it is `refused`."""
+    days = (
         market.where(F.col("dataset").isin(FORECAST, GENERATION))
-        .select("zone", "dataset")
-        .unionByName(weather.select("zone", F.lit("weather").alias("dataset")))
+        .select("zone", DAY, "dataset")
+        .unionByName(weather.select("zone", DAY, F.lit("weather").alias("dataset")))
+        .distinct()
     )
-    zones = present.groupBy("zone").agg(
-        F.bool_or(is_series(FORECAST)).alias("has_forecast"),
-        F.bool_or(is_series(GENERATION)).alias("has_actuals"),
-        F.bool_or(is_series("weather")).alias("has_weather"),
+    zones = days.groupBy("zone").agg(
+        F.count_if(is_series(FORECAST)).alias("forecast_days"),
+        F.count_if(is_series(GENERATION)).alias("outturn_days"),
+        F.count_if(is_series("weather")).alias("weather_days"),
     )
-    refused = ~(F.col("has_actuals") & F.col("has_weather"))
-    return zones.where("has_forecast").select("zone", "has_actuals", "has_weather", refused.alias("refused"))
+    return zones.where("forecast_days > 0").withColumn("refused", F.least("outturn_days", "weather_days") == 0)
 
 
 def hourly_hold_join(intervals: DataFrame, hourly: DataFrame) -> DataFrame:

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from gridtally.functions.columns import one_row_each
 from gridtally.functions.market_time import duration
 from gridtally.names import DAY, DEADLINE, SERIES, SERIES_DAY, TIME
-from gridtally.operators.timeline import block_of
 from gridtally.settings import DEFAULTS, Settings
 
 # A fit trains on the rows after `train_after_utc`, up to and including `fit_cutoff_utc`.
@@ -129,9 +128,17 @@ def planned_fits(plan: DataFrame) -> DataFrame:
     return plan.where("refit").select(*FIT).distinct()
 
 
+def training_days(fits: DataFrame) -> DataFrame:
+    """Each fit once for every delivery day that can hold rows of its history, in any time zone."""
+    first, last = (F.col(bound).cast("date") for bound in ("train_after_utc", "fit_cutoff_utc"))
+    return fits.withColumn(DAY, F.explode(F.sequence(F.date_sub(first, 1), F.date_add(last, 1))))
+
+
+def in_history() -> Column:
+    """Whether a feature row belongs to the history of the fit that it was joined with."""
+    return _trainable() & (F.col(TIME) > F.col("train_after_utc")) & (F.col(TIME) <= F.col("fit_cutoff_utc"))
+
+
 def training_history(features: DataFrame, fits: DataFrame) -> DataFrame:
-    """Each fit's training rows. The range join is an equi-join on series and calendar block."""
-    after, cutoff = F.col("train_after_utc"), F.col("fit_cutoff_utc")
-    spans = fits.withColumn("_block", F.explode(F.sequence(block_of(after), block_of(cutoff))))
-    rows = features.where(_trainable()).withColumn("_block", block_of(F.col(TIME)))
-    return rows.join(spans, [*SERIES, "_block"]).where((F.col(TIME) > after) & (F.col(TIME) <= cutoff)).drop("_block")
+    """Each fit's training rows. The range join runs as an equi-join on series and day."""
+    return features.join(training_days(fits), list(SERIES_DAY)).where(in_history())

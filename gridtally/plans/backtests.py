@@ -1,6 +1,7 @@
 """Queries that plan, run and compare walk-forward backtests."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridtally.jobs import refresh
 from gridtally.jobs.marts import MartInputs, build_marts, publish_candidate
@@ -8,6 +9,7 @@ from gridtally.jobs.outputs import Outputs, run_together
 from gridtally.names import DAY, INTERVAL, SERIES, TIME
 from gridtally.operators import backtest, experiments, objective, walk_forward, weather_payloads
 from gridtally.operators.features import feature_columns, feature_matrix
+from gridtally.operators.mart import zone_inputs
 from gridtally.settings import DAY_AHEAD, DEFAULTS, Objective, Settings
 from gridtally.sources.inputs import read_table
 from gridtally.sources.scratch import materialize, scratch_folder
@@ -16,24 +18,20 @@ _PREDICTION = ("actual_mw", "tso_forecast_mw", "predicted_mw")
 
 
 def _features(inputs: MartInputs, settings: Settings = DEFAULTS) -> DataFrame:
-    return materialize(feature_matrix(inputs.mart(settings), settings), "features")
-
-
-def _planning_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feature matrix without the features, which only fitting needs."""
-    rows = feature_matrix(MartInputs.read(spark, data_dir).mart())
-    return materialize(rows.drop(*feature_columns(rows.columns)), "planning")
+    """The features that any fit can use: a zone with fewer days than the minimum history has no fit."""
+    zones = zone_inputs(inputs.market, inputs.weather)
+    long_enough = zones.where(F.least("outturn_days", "weather_days") >= settings.min_train_days)
+    return feature_matrix(inputs.mart(settings, long_enough), settings)
 
 
 def _fold_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = _planning_rows(spark, data_dir)
-    plan = walk_forward.walk_forward_plan(walk_forward.feature_days(rows))
-    return walk_forward.training_history(rows, walk_forward.planned_fits(plan))
+    return backtest.fold_rows(_features(MartInputs.read(spark, data_dir)))
 
 
 def walk_forward_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The backtest plan per series and day, with the evidence that training stops at the cutoff."""
-    return backtest.walk_forward_audit(_planning_rows(spark, data_dir)).select(*walk_forward.AUDIT_COLUMNS)
+    features = feature_matrix(MartInputs.read(spark, data_dir).mart())
+    return backtest.walk_forward_audit(features).select(*walk_forward.AUDIT_COLUMNS)
 
 
 def fold_cost_tau(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +59,8 @@ def candidate_forecast_day_ahead(spark: SparkSession, data_dir: str) -> DataFram
 
 def backtest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the model predicted, abstained and was refitted, and how accurate it was."""
-    return backtest.backtest_summary(backtest.walk_forward_predict(_features(MartInputs.read(spark, data_dir))))
+    features = feature_matrix(MartInputs.read(spark, data_dir).mart())
+    return backtest.backtest_summary(backtest.walk_forward_predict(features))
 
 
 def backtest_mean_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,13 +72,15 @@ def backtest_mean_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backtest_quantile_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backtest the cost-optimal quantile schedule wherever dual pricing makes one exist."""
-    run = backtest.walk_forward_predict(_features(MartInputs.read(spark, data_dir)), Settings(cost_weighted=False))
-    return run.predictions.dropna(subset="tau").select(*INTERVAL, "fit_date", "tau", *_PREDICTION)
+    features = _features(MartInputs.read(spark, data_dir))
+    run = backtest.walk_forward_predict(features, Settings(cost_weighted=False), quantiles_only=True)
+    return run.predictions.select(*INTERVAL, "fit_date", "tau", *_PREDICTION)
 
 
 def training_window_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare rolling and expanding training windows."""
-    return experiments.training_window_sweep(_features(MartInputs.read(spark, data_dir)))
+    """Compare rolling and expanding training windows, all with a minimum history of 60 days."""
+    settings = Settings(min_train_days=60)
+    return experiments.training_window_sweep(_features(MartInputs.read(spark, data_dir), settings), settings)
 
 
 def objective_sweep(spark: SparkSession, data_dir: str) -> DataFrame:

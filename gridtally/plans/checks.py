@@ -10,6 +10,7 @@ from gridtally.jobs.outputs import Outputs
 from gridtally.names import DAY, DEADLINE, SERIES, TIME
 from gridtally.operators import checks, verdicts
 from gridtally.operators.intervals import forecast_times, spine_join, timed_intervals
+from gridtally.operators.weather import weather_columns
 from gridtally.plans import settlement
 from gridtally.settings import Horizon, Settings
 from gridtally.sources.inputs import read_table
@@ -33,7 +34,7 @@ def check_day_length(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_unique_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the mart holds each interval of a series exactly once."""
-    return checks.check_unique_intervals(materialize(MartInputs.read(spark, data_dir).mart(), "mart"))
+    return checks.check_unique_intervals(MartInputs.read(spark, data_dir).mart())
 
 
 def check_comparable(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,5 +72,6 @@ def check_no_trivial_winner(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish all seven verdicts for every series of the mart, and show which series may go on."""
     inputs = MartInputs.read(spark, data_dir)
-    suite = verdicts.check_suite(materialize(inputs.mart(), "mart"), inputs.sites, read_table(spark, data_dir, "bidding_zones"))
+    mart = materialize(inputs.mart().drop(*weather_columns()), "mart")
+    suite = verdicts.check_suite(mart, inputs.sites, read_table(spark, data_dir, "bidding_zones"))
     return Outputs.temporary(spark).publish("checks", suite).drop("message")

@@ -111,12 +111,14 @@ FORECAST_ERROR_MART_DAY_AHEAD = _mart(
 )
 
 ZONE_INPUTS = """
-SELECT *, NOT (has_actuals AND has_weather) AS refused
+SELECT zone, forecast_days, outturn_days, coalesce(days, 0) AS weather_days,
+    outturn_days = 0 OR weather_days = 0 AS refused
 FROM (
-    SELECT DISTINCT zone, zone IN (SELECT zone FROM market_log WHERE dataset = 'actual_generation') AS has_actuals,
-        zone IN (SELECT zone FROM weather_log) AS has_weather
-    FROM market_log WHERE dataset = 'day_ahead_forecast'
-)
+    SELECT zone, count(DISTINCT delivery_date) FILTER (dataset = 'day_ahead_forecast') AS forecast_days,
+        count(DISTINCT delivery_date) FILTER (dataset = 'actual_generation') AS outturn_days
+    FROM market_log GROUP BY zone
+) LEFT JOIN (SELECT zone, count(DISTINCT delivery_date) AS days FROM weather_log GROUP BY zone) USING (zone)
+WHERE forecast_days > 0
 """
 
 MART_SUMMARY = f"""

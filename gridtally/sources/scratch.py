@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gridtally.sources import files
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
+def _checkpoint_dir(spark: SparkSession) -> str:
     """The application's folder under `spark.checkpoint.dir`. Only a local session may leave it unset."""
     context = spark.sparkContext
     if not context.getCheckpointDir():
@@ -21,7 +21,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder under `spark.checkpoint.dir` that lasts as long as the application."""
-    path = f"{ensure_checkpoint_dir(spark)}/{purpose}-{uuid.uuid4().hex}"
+    path = f"{_checkpoint_dir(spark)}/{purpose}-{uuid.uuid4().hex}"
     files.create_temporary_folder(spark, path)
     return path
 
