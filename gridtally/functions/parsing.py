@@ -27,7 +27,9 @@ def parse_number(text: Column) -> Column:
 
 def parse_offset_time(text: Column) -> Column:
     """The UTC instant of a time that states its offset, such as '2024-10-27 02:15:00+01:00'."""
-    return F.when(_matches(text, _DATE_TIME + _OFFSET), from_zoned(text.try_cast("timestamp_ltz")))
+    # Spark reads an offset only after the seconds, so missing ones are filled in.
+    complete = F.when(text.substr(17, 1) == ":", text).otherwise(F.overlay(text, F.lit(":00"), 17, 0))
+    return F.when(_matches(text, _DATE_TIME + _OFFSET), from_zoned(complete.try_cast("timestamp_ltz")))
 
 
 def parse_utc_time(text: Column) -> Column:
