@@ -21,6 +21,7 @@ from gridtally.operators.revisions import known_at
 from gridtally.operators.settlement import settlement_mart, settlement_summary
 from gridtally.settings import DEFAULTS, Settings
 from gridtally.sources.inputs import read_table
+from gridtally.sources.schemas import SCHEMAS, no_rows
 from gridtally.sources.scratch import materialize
 
 
@@ -42,6 +43,12 @@ class MartInputs:
             logs = [known_at(log, as_of) for log in logs]
         return cls(*logs, read_table(spark, sites_dir or lake_dir, "weather_sites"))
 
+    @classmethod
+    def logs_only(cls, spark: SparkSession, lake_dir: str) -> "MartInputs":
+        """A lake's logs and no sites, for work that doesn't use the wind speeds of single sites."""
+        market, weather = (read_table(spark, lake_dir, name) for name in ("market_log", "weather_log"))
+        return cls(market, weather, no_rows(spark, SCHEMAS["weather_sites"]))
+
     def only(self, zones: Sequence[str]) -> "MartInputs":
         """The same inputs, narrowed to some zones."""
         return MartInputs(*(rows.where(F.col("zone").isin(*zones)) for rows in (self.market, self.weather, self.sites)))

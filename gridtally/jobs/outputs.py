@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import partial
 from typing import TypeVar
 
@@ -18,7 +19,7 @@ T = TypeVar("T")
 def run_together(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     """Submit independent steps at once, so that small ones don't leave the cluster idle in turn."""
     with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]
 
 
@@ -28,16 +29,11 @@ def time_ordered(rows: DataFrame) -> DataFrame:
 
 
 class Outputs:
-    """Publishes and reads the tables under `folder`."""
+    """Publishes and reads the tables under `folder`, by default a scratch folder."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str | None = None):
         self._spark = spark
-        self._folder = folder
-
-    @classmethod
-    def temporary(cls, spark: SparkSession) -> "Outputs":
-        """Outputs that last only as long as the application."""
-        return cls(spark, scratch_folder(spark, "outputs"))
+        self._folder = folder or scratch_folder(spark, "outputs")
 
     def table(self, name: str) -> PublishedTable:
         """The table of that name, whether or not it has been published yet."""

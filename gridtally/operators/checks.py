@@ -120,7 +120,8 @@ def site_distances(sites: DataFrame, zones: DataFrame) -> DataFrame:
     """Each site's plane distance in degrees from its zone's centroid; null and not `stray` if unknown."""
     distance = F.round(F.hypot(F.col("lat") - F.col("centroid_lat"), F.col("lon") - F.col("centroid_lon")), 2)
     stray = F.coalesce(distance > MAX_SITE_DISTANCE_DEG, F.lit(False))
-    return sites.join(zones, "zone", "left").select("zone", "site", distance.alias("distance_deg"), stray.alias("stray"))
+    located = sites.join(zones, "zone", "left")
+    return located.select("zone", "site", distance.alias("distance_deg"), stray.alias("stray"))
 
 
 def check_sites_in_zone(sites: DataFrame, zones: DataFrame) -> DataFrame:

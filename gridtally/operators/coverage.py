@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridtally.functions.columns import named
 from gridtally.functions.market_time import decision_deadline, delivery_window, hours_between, seconds_between
 from gridtally.names import DAY, MARKET_DATASETS, REQUIRED_DATASETS, RETRIEVED, TIME
 from gridtally.operators.joins import union_feeds
@@ -63,25 +64,26 @@ def lake_inventory(log: DataFrame) -> DataFrame:
         F.max(TIME).alias("last"),
         F.sum(F.abs("value")).alias("size"),
     )
-    # Every zone gets an empty row for each dataset, so that absent ones are listed without a join.
-    expected = log.select("zone").distinct().withColumn("dataset", F.explode(F.lit(list(MARKET_DATASETS))))
+    counts = {
+        "row_count": F.sum("rows"),
+        "days": F.count_distinct(DAY),
+        "retrievals": F.count_distinct(RETRIEVED),
+    }
+    extent = {"first_time_utc": F.min("first"), "last_time_utc": F.max("last"), "abs_value_sum": F.sum("size")}
     state = (
-        F.when(F.count("rows") > 0, "present")
+        F.when(F.col("stock").isNotNull(), "present")
         .when(F.col("dataset").isin(*REQUIRED_DATASETS), "missing_required")
         .otherwise("missing_optional")
     )
     return (
-        stored.unionByName(expected, allowMissingColumns=True)
-        .groupBy("zone", "dataset")
-        .agg(
-            state.alias("state"),
-            F.coalesce(F.sum("rows"), F.lit(0)).alias("row_count"),
-            F.count_distinct(DAY).alias("days"),
-            F.count_distinct(RETRIEVED).alias("retrievals"),
-            F.min("first").alias("first_time_utc"),
-            F.max("last").alias("last_time_utc"),
-            F.sum("size").alias("abs_value_sum"),
-        )
+        stored.groupBy("zone", "dataset")
+        .agg(F.struct(*named(counts | extent)).alias("stock"))
+        .groupBy("zone")
+        .agg(F.map_from_entries(F.collect_list(F.struct("dataset", "stock"))).alias("stocks"))
+        .withColumn("dataset", F.explode(F.lit(list(MARKET_DATASETS))))
+        .withColumn("stock", F.col("stocks")[F.col("dataset")])
+        .select("zone", "dataset", state.alias("state"), "stock.*")
+        .fillna(0, list(counts))
     )
 
 

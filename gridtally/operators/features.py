@@ -142,4 +142,6 @@ def feature_matrix(mart: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     rows = calendar_features(physics_features(mart, settings))
     rows = shape_features(outturn_features(rows, settings), settings)
     features = feature_columns(rows.columns, settings)
-    return rows.select(*INTERVAL, DAY, DEADLINE, *PRICES, "actual_mw", all_present(features).alias("complete"), *features)
+    return rows.select(
+        *INTERVAL, DAY, DEADLINE, *PRICES, "actual_mw", all_present(features).alias("complete"), *features
+    )

@@ -76,6 +76,23 @@ def day_index(times: DataFrame) -> DataFrame:
     return days.withColumn("next_time_utc", F.lead("first_time_utc").over(Window.partitionBy(*SERIES).orderBy(DAY)))
 
 
+def stale_days(new_rows: DataFrame, index: DataFrame) -> DataFrame:
+    """The series' days whose intervals new log rows can change, as rows of the updated `day_index`.
+
+    Those are the days with a new row of the zone, and the days whose last interval gets another
+    length because a forecast has arrived for some later day. `index` is the one before the new rows.
+    """
+    touched = new_rows.select("zone", DAY, F.lit(True).alias("touched")).distinct()
+    first_times = index.select(*SERIES_DAY, F.col("first_time_utc").alias(TIME))
+    updated = day_index(forecast_times(new_rows).unionByName(first_times))
+    return (
+        updated.join(index.select(*SERIES_DAY, F.col("next_time_utc").alias("former_next")), list(SERIES_DAY), "left")
+        .join(touched, ["zone", DAY], "left")
+        .where(F.col("touched") | ~F.col("next_time_utc").eqNullSafe(F.col("former_next")))
+        .select(updated.columns)
+    )
+
+
 def with_interval_hours(intervals: DataFrame, index: DataFrame | None = None) -> DataFrame:
     """Add `interval_hours`, the time to the series' next interval, so a gap stretches the row before it.
 
@@ -98,6 +115,11 @@ def timed_intervals(log: DataFrame, schedule: DataFrame | None = None, with_firs
     return with_interval_hours(spine_join(log, schedule, with_first), day_index(forecast_times(log)))
 
 
+def intervals_on(log: DataFrame, days: DataFrame) -> DataFrame:
+    """`timed_intervals` for just some rows of a `day_index`."""
+    return with_interval_hours(spine_join(log.join(days, ["zone", DAY], "left_semi")), days)
+
+
 def market_intervals(log: DataFrame) -> DataFrame:
     """The published interval table: forecast, outturn, error and prices for every series."""
     return timed_intervals(log).select(*INTERVAL, *INTERVAL_VALUES)

@@ -121,19 +121,18 @@ def ingest_summary(responses: DataFrame, settings: Settings = DEFAULTS) -> DataF
         .groupBy(*REQUEST)
         .agg(F.bool_or("failed").alias("failed"), F.count_distinct(DAY).alias("days_requested"))
     )
-    lands = F.col("value").isNotNull()
-    days = (
+    # Numbering a line's variables lets its first one stand for the line, without a distinct count.
+    cells = (
         market_rows(responses, settings)
         .groupBy(*REQUEST, TIME, DAY)
-        .agg(F.collect_list(F.when(lands, F.col("variable"))).alias("variables"))
-        .groupBy(*REQUEST, DAY, "variables")
-        .agg(F.count_if(F.size("variables") > 0).alias("intervals"))
+        .agg(F.posexplode_outer(F.collect_list("variable")).alias("place", "variable"))
     )
-    landed = days.groupBy(*REQUEST).agg(
-        F.size(F.collect_set(F.when(F.col("intervals") > 0, F.col(DAY)))).cast("long").alias("days_written"),
-        F.sum(F.col("intervals") * F.size("variables")).alias("row_count"),
-        F.sum("intervals").alias("intervals"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_set("variables")))).alias("variables"),
+    opens_line = F.col("place") == 0
+    landed = cells.groupBy(*REQUEST).agg(
+        F.size(F.collect_set(F.when(opens_line, F.col(DAY)))).cast("long").alias("days_written"),
+        F.count("variable").alias("row_count"),
+        F.count_if(opens_line).alias("intervals"),
+        F.sort_array(F.collect_set("variable")).alias("variables"),
     )
     return asked.join(landed, list(REQUEST), "left").select(
         "dataset",

@@ -141,8 +141,8 @@ def cost_by_month(rows: DataFrame, baselines: Sequence[str] = BOTH_BASELINES) ->
 
 def worst_intervals(rows: DataFrame, count: int = WORST_INTERVALS) -> DataFrame:
     """Each series' intervals with the highest own cost."""
-    dearest_first = Window.partitionBy(*SERIES).orderBy(F.desc_nulls_last("cost_eur"), TIME)
-    ranked = rows.withColumn("cost_eur", _cost("candidate_mw")).withColumn("cost_rank", F.row_number().over(dearest_first))
+    rank = F.row_number().over(Window.partitionBy(*SERIES).orderBy(F.desc_nulls_last("cost_eur"), TIME))
+    ranked = rows.withColumn("cost_eur", _cost("candidate_mw")).withColumn("cost_rank", rank)
     return ranked.where(F.col("cost_rank") <= count).select(
         *SERIES,
         "cost_rank",

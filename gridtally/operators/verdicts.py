@@ -8,7 +8,9 @@ from gridtally.operators import checks
 from gridtally.operators.joins import union_feeds
 
 
-def _record(measured: DataFrame, name: str, metric: str, message: Column, *, blocking: bool, error: Column) -> DataFrame:
+def _record(
+    measured: DataFrame, name: str, metric: str, message: Column, *, blocking: bool, error: Column
+) -> DataFrame:
     return measured.select(
         *SERIES,
         F.lit(name).alias("check_name"),
@@ -69,7 +71,9 @@ def _pricing_regime(mart: DataFrame) -> DataFrame:
 
 def mart_verdicts(mart: DataFrame) -> DataFrame:
     """The five checks of a table with the mart's schema, which is read once per check."""
-    return union_feeds(check(mart) for check in (_leakage, _day_length, _unique_intervals, _comparable, _pricing_regime))
+    return union_feeds(
+        check(mart) for check in (_leakage, _day_length, _unique_intervals, _comparable, _pricing_regime)
+    )
 
 
 def settlement_verdicts(intervals: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from gridtally.functions.columns import one_row_each
 from gridtally.functions.market_time import delivery_date, hours_between, interval_deadline, issue_time
 from gridtally.functions.parsing import finite, parse_utc_time
-from gridtally.names import DAY, DEADLINE, ISSUED, RETRIEVED, TIME
+from gridtally.names import DAY, ISSUED, RETRIEVED, TIME
 from gridtally.operators.weather import freshest_legal
 from gridtally.settings import DEFAULTS, Horizon, Settings
 
@@ -94,11 +94,12 @@ def parse_answers(responses: DataFrame, settings: Settings = DEFAULTS) -> DataFr
 
 def weather_decode(answers: DataFrame) -> DataFrame:
     """Parsed answers as the long forecast cube: a row per model, variable, lead and valid time."""
-    kept = [name for name in answers.columns if name not in ("times", "series", "reason")]
+    entries = F.arrays_zip("times", F.coalesce("values", F.array().cast("array<double>")))
     return (
-        answers.select(*kept, "times", F.inline(F.when(F.col("reason").isNull(), F.col("series"))))
-        .withColumn("values", F.coalesce("values", F.array().cast("array<double>")))
-        .select(*kept, "model", "variable", "lead_days", F.inline(F.arrays_zip("times", "values")).alias(TIME, "value"))
+        answers.select("*", F.inline(F.when(F.col("reason").isNull(), F.col("series"))))
+        .select("*", F.inline(entries).alias(TIME, "value"))
+        .withColumn("value", finite(F.col("value")))
+        .drop("times", "series", "values", "reason")
     )
 
 

@@ -1,7 +1,7 @@
 """Ready-made queries. Each takes a session and a folder of input tables, and returns a DataFrame.
 
-Those that stand for a job run it into a temporary folder and return what it published. To keep the
-outputs, call the job in `gridtally.jobs` with a folder of your own.
+Those that stand for a job run it and return what it wrote. They write to the `output_dir` or
+`lake_dir` that they are given, and otherwise to a scratch folder.
 
 Beside each module, `<module>_sql` states the same results as plain DuckDB SQL, which the tests
 compare the queries with.

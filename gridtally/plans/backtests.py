@@ -8,7 +8,7 @@ from gridtally.jobs.marts import MartInputs, build_marts, publish_candidate
 from gridtally.jobs.outputs import Outputs, run_together
 from gridtally.names import DAY, INTERVAL, SERIES, TIME
 from gridtally.operators import backtest, experiments, objective, walk_forward, weather_payloads
-from gridtally.operators.features import feature_columns, feature_matrix
+from gridtally.operators.features import feature_matrix
 from gridtally.operators.mart import zone_inputs
 from gridtally.settings import DAY_AHEAD, DEFAULTS, Objective, Settings
 from gridtally.sources.inputs import read_table
@@ -28,10 +28,10 @@ def _fold_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtest.fold_rows(_features(MartInputs.read(spark, data_dir)))
 
 
-def walk_forward_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def walk_forward_audit(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The backtest plan per series and day, with the evidence that training stops at the cutoff."""
-    features = feature_matrix(MartInputs.read(spark, data_dir).mart())
-    return backtest.walk_forward_audit(features).select(*walk_forward.AUDIT_COLUMNS)
+    features = feature_matrix(MartInputs.read(spark, data_dir).mart(settings), settings)
+    return backtest.walk_forward_audit(features, settings).select(*walk_forward.AUDIT_COLUMNS)
 
 
 def fold_cost_tau(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,15 +45,17 @@ def fold_cost_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return weighted.select(*SERIES, "fit_date", TIME, "abs_spread", "weight")
 
 
-def candidate_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def candidate_forecast(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Backtest the cost-aware intraday schedule, and publish it for settlement."""
-    published = publish_candidate(MartInputs.read(spark, data_dir).mart(), Outputs.temporary(spark))
+    published = publish_candidate(MartInputs.read(spark, data_dir).mart(), Outputs(spark, output_dir))
     return published.select(*backtest.CANDIDATE_COLUMNS)
 
 
-def candidate_forecast_day_ahead(spark: SparkSession, data_dir: str) -> DataFrame:
+def candidate_forecast_day_ahead(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Backtest the schedule that is fixed the evening before, without recent outturn."""
-    published = publish_candidate(MartInputs.read(spark, data_dir).mart(DAY_AHEAD), Outputs.temporary(spark), DAY_AHEAD)
+    published = publish_candidate(
+        MartInputs.read(spark, data_dir).mart(DAY_AHEAD), Outputs(spark, output_dir), DAY_AHEAD
+    )
     return published.select(*INTERVAL, DAY, "fit_date", "actual_mw", "tso_forecast_mw", "candidate_mw")
 
 
@@ -107,12 +109,14 @@ def weather_lead_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiments.weather_lead_comparison(*runs)
 
 
-def build_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_mart(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the whole mart job, and show how far each series got and what its model saved."""
-    return build_marts(spark, data_dir, scratch_folder(spark, "outputs"))
+    return build_marts(spark, data_dir, output_dir or scratch_folder(spark, "outputs"))
 
 
-def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def full_refresh(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, output_dir: str | None = None
+) -> DataFrame:
     """Land the fetched responses on top of the folder's logs, then rebuild the marts and the report."""
-    lake_dir, output_dir = scratch_folder(spark, "lake"), scratch_folder(spark, "outputs")
+    lake_dir, output_dir = lake_dir or scratch_folder(spark, "lake"), output_dir or scratch_folder(spark, "outputs")
     return refresh.full_refresh(spark, data_dir, lake_dir, output_dir, archive_dir=data_dir)

@@ -17,14 +17,17 @@ from gridtally.sources.inputs import read_table
 from gridtally.sources.scratch import materialize
 
 
-def check_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether any weather of the mart was issued after the deadline, under either horizon's deadline."""
+def check_leakage(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Whether any weather of the mart was issued after the deadline, at either horizon.
+
+    The published table `leakage` also names the leaking columns with their counts.
+    """
     deadlines = {
         horizon.value: {DEADLINE: interval_deadline(F.col(TIME), F.col(DAY), Settings(horizon=horizon))}
         for horizon in Horizon
     }
-    mart = MartInputs.read(spark, data_dir).mart().drop(DEADLINE).select("*", one_row_each("horizon", deadlines))
-    return checks.check_leakage(mart, [*SERIES, "horizon"]).drop("leaks")
+    mart = MartInputs.logs_only(spark, data_dir).mart().drop(DEADLINE).select("*", one_row_each("horizon", deadlines))
+    return Outputs(spark, output_dir).publish("leakage", checks.check_leakage(mart, [*SERIES, "horizon"])).drop("leaks")
 
 
 def check_day_length(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +37,7 @@ def check_day_length(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_unique_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the mart holds each interval of a series exactly once."""
-    return checks.check_unique_intervals(MartInputs.read(spark, data_dir).mart())
+    return checks.check_unique_intervals(MartInputs.logs_only(spark, data_dir).mart())
 
 
 def check_comparable(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,8 +55,9 @@ def check_well_posed(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.check_well_posed(timed_intervals(read_table(spark, data_dir, "market_log")))
 
 
-def check_sites_in_zone(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each zone's weather sites lie near it; `stray_sites` names those that don't."""
+def check_sites_in_zone(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Whether each zone's weather sites lie near it. Those that don't are published as `stray_sites`."""
+    Outputs(spark, output_dir).publish("stray_sites", stray_sites(spark, data_dir))
     sites, zones = read_table(spark, data_dir, "weather_sites"), read_table(spark, data_dir, "bidding_zones")
     return checks.check_sites_in_zone(sites, zones).drop("strays")
 
@@ -69,9 +73,9 @@ def check_no_trivial_winner(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.check_no_trivial_winner(settlement.schedule_scoreboard(spark, data_dir))
 
 
-def check_suite(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_suite(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish all seven verdicts for every series of the mart, and show which series may go on."""
     inputs = MartInputs.read(spark, data_dir)
     mart = materialize(inputs.mart().drop(*weather_columns()), "mart")
     suite = verdicts.check_suite(mart, inputs.sites, read_table(spark, data_dir, "bidding_zones"))
-    return Outputs.temporary(spark).publish("checks", suite).drop("message")
+    return Outputs(spark, output_dir).publish("checks", suite).drop("message")

@@ -54,7 +54,8 @@ def intervals_of(values: str) -> str:
     """The interval table of a statement that gives one value per dataset, zone, variable and time."""
 
     def lookup(alias: str, condition: str) -> str:
-        return f"LEFT JOIN chosen {alias} ON {alias}.zone = f.zone AND {alias}.valid_time_utc = f.valid_time_utc AND {condition}"
+        same_interval = f"{alias}.zone = f.zone AND {alias}.valid_time_utc = f.valid_time_utc"
+        return f"LEFT JOIN chosen {alias} ON {same_interval} AND {condition}"
 
     following = "lead(f.valid_time_utc) OVER (PARTITION BY f.zone, f.variable ORDER BY f.valid_time_utc)"
     return f"""

@@ -6,13 +6,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtally.jobs import ingest
-from gridtally.names import DAY, DAY_AHEAD_PRICE, DEADLINE, FORECAST, GENERATION, IMBALANCE_PRICE, ISSUED, RETRIEVED, TIME
+from gridtally.jobs.outputs import Outputs
+from gridtally.names import (
+    DAY,
+    DAY_AHEAD_PRICE,
+    DEADLINE,
+    FORECAST,
+    GENERATION,
+    IMBALANCE_PRICE,
+    ISSUED,
+    RETRIEVED,
+    TIME,
+)
 from gridtally.operators import market_payloads, weather_payloads
 from gridtally.operators.coverage import lake_inventory
 from gridtally.settings import DEFAULTS, Settings
 from gridtally.sources.inputs import read_table
 from gridtally.sources.lake import MARKET, WEATHER, Log
-from gridtally.sources.scratch import scratch_folder
+from gridtally.sources.scratch import materialize, scratch_folder
 
 LANDED_MARKET_COLUMNS = ("zone", "variable", TIME, RETRIEVED, "value", DAY)
 LANDED_WEATHER_COLUMNS = (
@@ -21,8 +32,8 @@ LANDED_WEATHER_COLUMNS = (
 )
 
 
-def _ingest_dataset(spark: SparkSession, data_dir: str, dataset: str) -> DataFrame:
-    lake_dir = scratch_folder(spark, "lake")
+def _ingest_dataset(spark: SparkSession, data_dir: str, dataset: str, lake_dir: str | None) -> DataFrame:
+    lake_dir = lake_dir or scratch_folder(spark, "lake")
     ingest.land_market(read_table(spark, data_dir, "market_responses").where(F.col("dataset") == dataset), lake_dir)
     return Log(spark, lake_dir, MARKET).scan(datasets=[dataset], optional=True).select(*LANDED_MARKET_COLUMNS)
 
@@ -32,37 +43,39 @@ def _located_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     return weather_payloads.attach_sites(answers, read_table(spark, data_dir, "weather_sites"))
 
 
-def ingest_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_forecast(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Land the published wind and solar forecasts as long UTC rows."""
-    return _ingest_dataset(spark, data_dir, FORECAST)
+    return _ingest_dataset(spark, data_dir, FORECAST, lake_dir)
 
 
-def ingest_generation(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_generation(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Land metered generation per technology, net of consumption."""
-    return _ingest_dataset(spark, data_dir, GENERATION)
+    return _ingest_dataset(spark, data_dir, GENERATION, lake_dir)
 
 
-def ingest_imbalance_price(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_imbalance_price(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Land every imbalance price series that a zone publishes."""
-    return _ingest_dataset(spark, data_dir, IMBALANCE_PRICE)
+    return _ingest_dataset(spark, data_dir, IMBALANCE_PRICE, lake_dir)
 
 
-def ingest_day_ahead_price(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_day_ahead_price(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Land the day-ahead auction price, whatever its column is called."""
-    return _ingest_dataset(spark, data_dir, DAY_AHEAD_PRICE)
+    return _ingest_dataset(spark, data_dir, DAY_AHEAD_PRICE, lake_dir)
 
 
-def ingest_weather(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def ingest_weather(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Land, for each hour, the freshest weather run that was issued by the deadline."""
-    lake_dir = scratch_folder(spark, "lake")
+    lake_dir = lake_dir or scratch_folder(spark, "lake")
     responses, sites = read_table(spark, data_dir, "weather_responses"), read_table(spark, data_dir, "weather_sites")
     ingest.land_weather(responses, sites, lake_dir, settings=settings)
     return Log(spark, lake_dir, WEATHER).scan(optional=True).select(*LANDED_WEATHER_COLUMNS)
 
 
-def backfill_raw(spark: SparkSession, data_dir: str) -> DataFrame:
+def backfill_raw(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Land all market and weather responses, and show what each delivery day received."""
-    return ingest.backfill(spark, data_dir, scratch_folder(spark, "lake"))
+    return ingest.backfill(spark, data_dir, lake_dir or scratch_folder(spark, "lake"))
 
 
 def lake_store_and_scan(spark: SparkSession, data_dir: str, split_at: datetime = datetime(2025, 3, 1)) -> DataFrame:
@@ -83,9 +96,11 @@ def market_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return market_payloads.market_rejects(read_table(spark, data_dir, "market_responses"))
 
 
-def weather_decode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decode weather answers into the long forecast cube; `weather_rejects` lists those left out."""
-    cube = weather_payloads.weather_decode(weather_payloads.parse_answers(read_table(spark, data_dir, "weather_responses")))
+def weather_decode(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Decode weather answers into the long forecast cube, and publish the rejected ones with the reason."""
+    answers = materialize(weather_payloads.parse_answers(read_table(spark, data_dir, "weather_responses")), "answers")
+    Outputs(spark, output_dir).publish("weather_rejects", weather_payloads.weather_rejects(answers))
+    cube = weather_payloads.weather_decode(answers)
     return cube.select("response_id", "model", "variable", "lead_days", TIME, "site", "value", RETRIEVED)
 
 

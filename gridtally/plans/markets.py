@@ -13,9 +13,9 @@ def market_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_markets(spark, data_dir)
 
 
-def market_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+def market_overview(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish all market tables, and return each listed zone's headline figures."""
-    return explore_markets(spark, data_dir, scratch_folder(spark, "outputs"))
+    return explore_markets(spark, data_dir, output_dir or scratch_folder(spark, "outputs"))
 
 
 def monthly_tau(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +96,9 @@ def generation_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def capacity_factor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean output over installed capacity, for each sizeable technology."""
-    return generation.capacity_factor(generation_means(spark, data_dir), read_table(spark, data_dir, "installed_capacity"))
+    return generation.capacity_factor(
+        generation_means(spark, data_dir), read_table(spark, data_dir, "installed_capacity")
+    )
 
 
 def border_flow_means(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,7 +65,8 @@ WITH ranked AS (
         (SELECT p.zone FROM publishing p ORDER BY p.zone <> z.zone, p.list_rank, p.zone LIMIT 1), zone) AS source_zone
     FROM bidding_zones z
 )
-SELECT zone, source_zone, coalesce(series, 0) AS price_series, imbalance_min, imbalance_max, day_ahead_min, day_ahead_max
+SELECT zone, source_zone, coalesce(series, 0) AS price_series,
+    imbalance_min, imbalance_max, day_ahead_min, day_ahead_max
 FROM sources LEFT JOIN imbalance USING (source_zone) LEFT JOIN day_ahead USING (source_zone)
 """
 
@@ -126,7 +127,8 @@ FROM ({RESIDUAL_LOAD}) GROUP BY zone
 """
 
 MERIT_ORDER_CURVE = f"""
-SELECT zone, (1 + len([edge FOR edge IN range(1, 12) IF residual_gw > low + (high - low) * edge / 12 + 1e-9]))::INT AS bin_no,
+SELECT zone,
+    (1 + len([edge FOR edge IN range(1, 12) IF residual_gw > low + (high - low) * edge / 12 + 1e-9]))::INT AS bin_no,
     count(*) AS intervals, median(residual_gw) AS median_residual_gw, median(price) AS median_price
 FROM (
     SELECT *, min(residual_gw) OVER (PARTITION BY zone) AS low, max(residual_gw) OVER (PARTITION BY zone) AS high
@@ -135,7 +137,8 @@ FROM (
 """
 
 TECHNOLOGY_FORECAST_ERROR = f"""
-SELECT g.zone, technology, count(*) AS intervals, avg(abs(mw - value)) / 1000 AS mae_gw, avg(mw - value) / 1000 AS bias_gw
+SELECT g.zone, technology, count(*) AS intervals,
+    avg(abs(mw - value)) / 1000 AS mae_gw, avg(mw - value) / 1000 AS bias_gw
 FROM ({_GRID}) g JOIN ({LATEST_REVISION}) f
     ON f.zone = g.zone AND f.variable = g.technology AND f.valid_time_utc = g.valid_time_utc
 WHERE dataset = 'day_ahead_forecast' AND {_RENEWABLE}
@@ -178,7 +181,8 @@ WHERE border <> 'sum' GROUP BY zone, border, intervals
 NET_POSITION = f"""
 SELECT *, count(*) FILTER (flipped) OVER (PARTITION BY zone ORDER BY valid_time_utc) AS flips_so_far
 FROM (
-    SELECT *, coalesce(sign(net_gw) <> sign(lag(net_gw) OVER (PARTITION BY zone ORDER BY valid_time_utc)), false) AS flipped
+    SELECT *,
+        coalesce(sign(net_gw) <> sign(lag(net_gw) OVER (PARTITION BY zone ORDER BY valid_time_utc)), false) AS flipped
     FROM (
         SELECT zone, valid_time_utc, if(abs(sum(net)) < 1e-9, 0, sum(net) / 1000) AS net_gw
         FROM ({_SIGNED_FLOWS}) GROUP BY ALL

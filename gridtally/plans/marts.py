@@ -15,7 +15,9 @@ from gridtally.sources.inputs import read_table
 
 def weather_freshest_legal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Over all retrievals, each hour's freshest weather run that was issued by the day-ahead deadline."""
-    chosen = weather.freshest_legal(read_table(spark, data_dir, "weather_log"), weather.FORECAST_KEY, RETRIEVED, DAY_AHEAD)
+    chosen = weather.freshest_legal(
+        read_table(spark, data_dir, "weather_log"), weather.FORECAST_KEY, RETRIEVED, DAY_AHEAD
+    )
     headroom = hours_between(F.col(ISSUED), F.col(DEADLINE)).alias("headroom_hours")
     return chosen.select(*weather.FORECAST_KEY, "value", "lead_days", ISSUED, RETRIEVED, DEADLINE, headroom)
 
@@ -27,17 +29,19 @@ def weather_consensus(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weather_site_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly wind speed at each zone's sites, and its spread across the fleet."""
-    return weather.site_profile(read_table(spark, data_dir, "weather_log"), read_table(spark, data_dir, "weather_sites"))
+    return weather.site_profile(
+        read_table(spark, data_dir, "weather_log"), read_table(spark, data_dir, "weather_sites")
+    )
 
 
-def forecast_error_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_error_mart(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the mart: forecast, outturn, prices and weather for every interval."""
-    return publish_mart(MartInputs.read(spark, data_dir), Outputs.temporary(spark))
+    return publish_mart(MartInputs.read(spark, data_dir), Outputs(spark, output_dir))
 
 
-def forecast_error_mart_day_ahead(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_error_mart_day_ahead(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the mart under one evening deadline for the whole delivery day."""
-    return publish_mart(MartInputs.read(spark, data_dir), Outputs.temporary(spark), DAY_AHEAD)
+    return publish_mart(MartInputs.read(spark, data_dir), Outputs(spark, output_dir), DAY_AHEAD)
 
 
 def zone_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +51,7 @@ def zone_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mart_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' size, span and coverage in the mart."""
-    return mart.mart_summary(MartInputs.read(spark, data_dir).mart())
+    return mart.mart_summary(MartInputs.logs_only(spark, data_dir).mart())
 
 
 def physics_calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,15 +62,14 @@ def physics_calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shape_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forecasts around each interval: neighbours, a centred mean and the ramp."""
-    return features.shape_features(features.physics_features(MartInputs.read(spark, data_dir).mart())).select(
-        *INTERVAL, *features.shape_columns()
-    )
+    rows = features.shape_features(features.physics_features(MartInputs.logs_only(spark, data_dir).mart()))
+    return rows.select(*INTERVAL, *features.shape_columns())
 
 
-def outturn_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def outturn_features(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The recent outturn and forecast error that were public by each interval's intraday deadline."""
-    rows = features.outturn_features(spine_join(read_table(spark, data_dir, "market_log")))
-    return rows.select(*INTERVAL, *features.outturn_columns())
+    rows = features.outturn_features(spine_join(read_table(spark, data_dir, "market_log")), settings)
+    return rows.select(*INTERVAL, *features.outturn_columns(settings))
 
 
 def feature_matrix(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -58,21 +58,18 @@ def market_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     return intervals.market_intervals(read_table(spark, data_dir, "market_log"))
 
 
-def current_value_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def current_value_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the log's current values, merge the fetched responses in, and show each key's outcome."""
-    table = Outputs.temporary(spark).table("current_values")
-    fetched, _ = run_together(
-        spark, lambda: _fetched_rows(spark, data_dir), lambda: merge_current(read_table(spark, data_dir, "market_log"), table)
-    )
+    log, table = read_table(spark, data_dir, "market_log"), Outputs(spark, output_dir).table("current_values")
+    fetched, _ = run_together(spark, lambda: _fetched_rows(spark, data_dir), lambda: merge_current(log, table))
     outcomes = merge_current(fetched, table).select(*revisions.LOG_KEY, "outcome")
     merged = table.read().join(outcomes, list(revisions.LOG_KEY), "left")
     return merged.select(*revisions.CURRENT_COLUMNS, "outcome").fillna({"outcome": "kept"})
 
 
-def market_intervals_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def market_intervals_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the interval table, add the fetched responses, and show the intervals that changed."""
-    log, table = read_table(spark, data_dir, "market_log"), Outputs.temporary(spark).table("market_intervals")
-    fetched, _ = run_together(
-        spark, lambda: _fetched_rows(spark, data_dir), lambda: table.replace(time_ordered(intervals.market_intervals(log)))
-    )
+    log, table = read_table(spark, data_dir, "market_log"), Outputs(spark, output_dir).table("market_intervals")
+    initial = time_ordered(intervals.market_intervals(log))
+    fetched, _ = run_together(spark, lambda: _fetched_rows(spark, data_dir), lambda: table.replace(initial))
     return refresh_intervals(log.unionByName(fetched), fetched, table)

@@ -8,6 +8,7 @@ from gridtally.jobs.report import build_report
 from gridtally.names import INTERVAL
 from gridtally.operators import reports, schedules, settlement
 from gridtally.operators.intervals import latest_nominations, spine_join, timed_intervals
+from gridtally.settings import ALL_DAYS, DayRange
 from gridtally.sources.inputs import read_table
 from gridtally.sources.scratch import scratch_folder
 
@@ -17,8 +18,8 @@ def _nominated_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     return timed_intervals(read_table(spark, data_dir, "market_log"), schedule)
 
 
-def _report_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.report_slice(reports.report_base(_nominated_intervals(spark, data_dir)))
+def _report_rows(spark: SparkSession, data_dir: str, days: DayRange = ALL_DAYS) -> DataFrame:
+    return reports.report_slice(reports.report_base(_nominated_intervals(spark, data_dir)), days)
 
 
 def tso_cost_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,9 +32,9 @@ def resettlement_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return settlement.resettlement_by_day(timed_intervals(read_table(spark, data_dir, "market_log"), with_first=True))
 
 
-def settlement_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+def settlement_mart(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the settlement of the published forecast and the own schedule, interval by interval."""
-    return publish_settlement(_nominated_intervals(spark, data_dir), Outputs.temporary(spark))
+    return publish_settlement(_nominated_intervals(spark, data_dir), Outputs(spark, output_dir))
 
 
 def settlement_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,9 +64,9 @@ def cost_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.cost_decomposition(_report_rows(spark, data_dir))
 
 
-def report_build(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the tables of the cost dashboard, and return its interval extract."""
-    return build_report(_nominated_intervals(spark, data_dir), scratch_folder(spark, "outputs"))
+    return build_report(_nominated_intervals(spark, data_dir), output_dir or scratch_folder(spark, "outputs"))
 
 
 def report_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,26 +74,26 @@ def report_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.report_coverage(_report_rows(spark, data_dir))
 
 
-def report_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_kpi(spark: SparkSession, data_dir: str, days: DayRange = ALL_DAYS) -> DataFrame:
     """Euros saved against either baseline, own cost, errors and bias."""
-    return reports.report_kpi(_report_rows(spark, data_dir))
+    return reports.report_kpi(_report_rows(spark, data_dir, days))
 
 
-def report_daily_savings(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_daily_savings(spark: SparkSession, data_dir: str, days: DayRange = ALL_DAYS) -> DataFrame:
     """Daily baseline and own cost, with the running total of savings."""
-    return reports.daily_cumulative_savings(_report_rows(spark, data_dir))
+    return reports.daily_cumulative_savings(_report_rows(spark, data_dir, days))
 
 
-def report_cost_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_cost_by_hour(spark: SparkSession, data_dir: str, days: DayRange = ALL_DAYS) -> DataFrame:
     """The hours of the day in which the own cost gathers."""
-    return reports.cost_by_hour(_report_rows(spark, data_dir))
+    return reports.cost_by_hour(_report_rows(spark, data_dir, days))
 
 
-def report_cost_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_cost_by_month(spark: SparkSession, data_dir: str, days: DayRange = ALL_DAYS) -> DataFrame:
     """Baseline and own cost per delivery month."""
-    return reports.cost_by_month(_report_rows(spark, data_dir))
+    return reports.cost_by_month(_report_rows(spark, data_dir, days))
 
 
-def report_worst_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_worst_intervals(spark: SparkSession, data_dir: str, days: DayRange = ALL_DAYS) -> DataFrame:
     """The twenty intervals that cost each series' own schedule most."""
-    return reports.worst_intervals(_report_rows(spark, data_dir))
+    return reports.worst_intervals(_report_rows(spark, data_dir, days))

@@ -1,8 +1,10 @@
 """The few file operations that DataFrames lack, on whichever file system Spark is configured for."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
-from gridtally.sources.schemas import ddl
+from gridtally.sources.schemas import ddl, no_rows
 
 
 def _locate(spark: SparkSession, path: str):
@@ -28,17 +30,23 @@ def create_marker(spark: SparkSession, path: str) -> None:
     system.create(location, False).close()
 
 
-def create_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Create a new folder that is removed again when the application ends."""
-    system, location = _locate(spark, path)
-    if system.exists(location):
-        raise FileExistsError(path)
-    system.mkdirs(location)
-    system.deleteOnExit(location)
+class TemporaryFolder:
+    """A newly made folder with a random name, removed at the latest when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self.path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
+        self._system, self._location = _locate(spark, self.path)
+        self._system.mkdirs(self._location)
+        self._system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._system.delete(self._location, True)
+        self._system.cancelDeleteOnExit(self._location)
 
 
 def read_parquet(spark: SparkSession, path: str, columns: dict[str, str], optional: bool = False) -> DataFrame:
     """Read Parquet with a declared schema. An absent path is an error, or no rows if `optional`."""
     if optional and not exists(spark, path):
-        return spark.range(0).selectExpr(*[f"CAST(NULL AS {kind}) AS {name}" for name, kind in columns.items()])
+        return no_rows(spark, columns)
     return spark.read.schema(ddl(columns)).parquet(path).select(*columns)

@@ -1,5 +1,7 @@
 """Declared schemas of the input tables. Every `*_utc` column holds UTC without a zone."""
 
+from pyspark.sql import DataFrame, SparkSession
+
 SCHEMAS: dict[str, dict[str, str]] = {
     "market_log": {
         "zone": "string",
@@ -99,3 +101,8 @@ SCHEMAS: dict[str, dict[str, str]] = {
 def ddl(columns: dict[str, str]) -> str:
     """A schema in the form that Spark's readers take."""
     return ", ".join(f"{name} {kind}" for name, kind in columns.items())
+
+
+def no_rows(spark: SparkSession, columns: dict[str, str]) -> DataFrame:
+    """An empty table with the given columns."""
+    return spark.range(1).limit(0).selectExpr(*[f"CAST(NULL AS {kind}) AS {name}" for name, kind in columns.items()])

@@ -1,29 +1,45 @@
 """Intermediate results on shared storage, where they outlive any executor."""
 
 import tempfile
-import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridtally.sources import files
+from gridtally.sources.files import TemporaryFolder
 
+_made_in_scope: ContextVar[list[TemporaryFolder]] = ContextVar("made_in_scope")
 
-def _checkpoint_dir(spark: SparkSession) -> str:
-    """The application's folder under `spark.checkpoint.dir`. Only a local session may leave it unset."""
+
+def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
-    if not context.getCheckpointDir():
-        shared = spark.conf.get("spark.checkpoint.dir", None)
-        if not shared and not context.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="gridtally-"))
+    if root := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return root
+    if not context.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="gridtally-"))
     return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new folder under `spark.checkpoint.dir` that lasts as long as the application."""
-    path = f"{_checkpoint_dir(spark)}/{purpose}-{uuid.uuid4().hex}"
-    files.create_temporary_folder(spark, path)
-    return path
+    """A new folder under `spark.checkpoint.dir`. It lasts as long as the `scratch_scope` or the application."""
+    folder = TemporaryFolder(spark, _shared_root(spark), purpose)
+    _made_in_scope.get([]).append(folder)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made inside this block at its end, so that a long run doesn't pile them up."""
+    made: list[TemporaryFolder] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in made:
+            folder.remove()
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:

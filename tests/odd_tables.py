@@ -48,11 +48,18 @@ def _market_log(random: Random) -> list[dict]:
         rows += interval_rows(time, maybe(forecast), actual, prices, time + random.choice([1, 1, 30]) * HOUR, zone)
         if zone == "A":
             rows += interval_rows(time, maybe(step), technology="Solar", retrieved=time)
-            rows += [log_row(GENERATION, plant, time, random.randint(-50, 900), time) for plant in PLANTS if maybe(True)]
+            rows += [
+                log_row(GENERATION, plant, time, random.randint(-50, 900), time) for plant in PLANTS if maybe(True)
+            ]
             rows += [log_row(IMBALANCE_PRICE, name, time, random.randint(-999, 999)) for name in ("Adder", "Upward")]
     for row in random.sample(rows, 600):
         delay = random.choice([timedelta(0), timedelta(hours=5, microseconds=7), timedelta(days=70)])
-        rows.append(row | {"value": row["value"] + random.choice([0, 0, 3, -8]), "retrieved_at_utc": row["retrieved_at_utc"] + delay})
+        rows.append(
+            row | {
+                "value": row["value"] + random.choice([0, 0, 3, -8]),
+                "retrieved_at_utc": row["retrieved_at_utc"] + delay,
+            }
+        )
     lone = interval_rows(at("2026-10-30 10:00"), 1, 0, (0, 0, 0), at("2026-11-01 00:00"), zone="lone")
     return rows + lone
 
@@ -64,7 +71,9 @@ def _weather_log(random: Random) -> list[dict]:
             lead = random.choice([0, 1, 2] if zone == "no prices" else [1, 2])
             details = {"zone": zone, "weight": random.choice([0.0, 1.5, 4.0])}
             value = random.randint(0, 2400) / 100
-            rows.append(weather_row(time, value, site=f"{zone} {site}", model=model, variable=variable, lead=lead, **details))
+            rows.append(
+                weather_row(time, value, site=f"{zone} {site}", model=model, variable=variable, lead=lead, **details)
+            )
     refetched = [row | {"value": 30.5, "retrieved_at_utc": at("2027-01-02")} for row in random.sample(rows, 200)]
     return rows + refetched + random.sample(rows, 200)
 
@@ -74,11 +83,15 @@ def _market_responses() -> list[dict]:
     first, second, later = "2026-10-25 02:00:00+02:00", "2026-10-25 02:00:00+01:00", "2026-10-26 02:10:00+01:00"
     generation = "time,Solar|Actual Aggregated,Storage|Actual Aggregated,Storage|Actual Consumption,Gas|Planned"
     rows = [
-        market_response(1, f"time,{WIND},", f"{first},1,2", f"{second}, 3 ,4e1", f"{later},5,NaN", "NaT,1,1", days=days),
+        market_response(
+            1, f"time,{WIND},", f"{first},1,2", f"{second}, 3 ,4e1", f"{later},5,NaN", "NaT,1,1", days=days
+        ),
         market_response(2, f"time,{WIND}", f"{second},", f"{later},7", f"{later},8", f"{first}", "", days=days),
         market_response(3, generation, f"{first},1,2,5,9", f"{second},n/e,,5,9", dataset=GENERATION, days=days),
         market_response(4, "time,\r", f"{first},-0.5\r", f"{later},12 MW\r", "", dataset=DAY_AHEAD_PRICE, days=days),
-        market_response(5, "time,Long,Short", f"{later},,0", "2026-11-05 00:00:00+01:00,1,1", dataset=IMBALANCE_PRICE, days=days),
+        market_response(
+            5, "time,Long,Short", f"{later},,0", "2026-11-05 00:00:00+01:00,1,1", dataset=IMBALANCE_PRICE, days=days
+        ),
         market_response(6, "<html>busy</html>", dataset=IMBALANCE_PRICE, zone="no prices", error_text="status 503"),
         market_response(7, zone="silent", body=None),
         market_response(8, "time,Solar", zone="a"),
@@ -123,7 +136,13 @@ def _readings(random: Random) -> tuple[list[dict], list[dict]]:
         {"zone": zone, "valid_time_utc": time, "actual_load": reading(3e3, 4e3, 9e3), "forecast_load": reading(3.5e3)}
         for zone, time in product(ZONES, TIMES)
     ]
-    sides = [("A", "sum", "export"), ("A", "N", "export"), ("A", "N", "import"), ("A", "S", "import"), ("a", "sum", "import")]
+    sides = [
+        ("A", "sum", "export"),
+        ("A", "N", "export"),
+        ("A", "N", "import"),
+        ("A", "S", "import"),
+        ("a", "sum", "import"),
+    ]
     flows = [
         {"zone": zone, "border": border, "direction": direction, "valid_time_utc": time, "mw": reading(0.1, 0.2, 0.3)}
         for (zone, border, direction), time in product(sides, HOURS)
@@ -151,15 +170,29 @@ def _outage_notices(random: Random) -> list[dict]:
 def write_odd_tables(folder: Path) -> None:
     random = Random(7)
     load, flows = _readings(random)
-    capacity = [("2025", WIND, 200.0), ("2025", "Solar", 900.0), ("2025", "Gas", None), ("2026", "Gas", 500.0), ("2026", WIND, None)]
+    capacity = [
+        ("2025", WIND, 200.0),
+        ("2025", "Solar", 900.0),
+        ("2025", "Gas", None),
+        ("2026", "Gas", 500.0),
+        ("2026", WIND, None),
+    ]
     write_tables(
         folder,
         market_log=_market_log(random),
         weather_log=_weather_log(random),
         market_responses=_market_responses(),
         weather_responses=_weather_responses(),
-        weather_sites=[site_row("A 0", 0), site_row("A 1", 7, lat=57.0), site_row("a 0", 1, "a", lon=30.0), site_row("x", 0, "unlisted")],
-        bidding_zones=[*(zone_row(zone, rank=len(zone) % 2) for zone in ZONES[:2] + ZONES[3:]), zone_row("silent", lat=None)],
+        weather_sites=[
+            site_row("A 0", 0),
+            site_row("A 1", 7, lat=57.0),
+            site_row("a 0", 1, "a", lon=30.0),
+            site_row("x", 0, "unlisted"),
+        ],
+        bidding_zones=[
+            *(zone_row(zone, rank=len(zone) % 2) for zone in ZONES[:2] + ZONES[3:]),
+            zone_row("silent", lat=None),
+        ],
         nominations=_nominations(random),
         load_readings=load,
         border_flows=flows,

@@ -60,7 +60,9 @@ def frame(spark, schema: str, rows: list[tuple]) -> DataFrame:
 def series_frame(spark, schema: str, rows: list[tuple], zone: str = "A") -> DataFrame:
     """Rows of one series. Each starts with its valid time, which `schema` leaves out."""
     keyed = [(zone, WIND, market_day(row[0]), *row) for row in rows]
-    return frame(spark, f"zone string, technology string, delivery_date date, valid_time_utc timestamp_ntz, {schema}", keyed)
+    return frame(
+        spark, f"zone string, technology string, delivery_date date, valid_time_utc timestamp_ntz, {schema}", keyed
+    )
 
 
 def write_file(path: Path, name: str, rows: list[dict]) -> None:

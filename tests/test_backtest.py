@@ -135,7 +135,9 @@ def test_windows_with_the_same_training_rows_score_the_same(mart):
 
 def test_the_objectives_differ_only_under_dual_pricing(mart):
     sweep = experiments.objective_sweep(feature_matrix(mart, SETTINGS), SETTINGS)
-    cost = {tuple(key): value for *key, value in records(sweep, "zone", "objective", "cost_weighted", "candidate_cost_eur")}
+    cost = {
+        tuple(key): value for *key, value in records(sweep, "zone", "objective", "cost_weighted", "candidate_cost_eur")
+    }
     for weighted in (True, False):
         assert cost["single", "euros", weighted] == pytest.approx(cost["single", "mw", weighted])
         assert cost["dual", "euros", weighted] != pytest.approx(cost["dual", "mw", weighted])
@@ -151,7 +153,7 @@ def test_a_fit_too_large_for_a_task_runs_on_the_cluster(mart, predicted):
 
 def test_too_little_history_gives_nulls_and_an_empty_mart_fails(spark, mart):
     patient = replace(SETTINGS, min_train_days=10_000, train_window_days=None)
-    candidate = publish_candidate(mart, Outputs.temporary(spark), patient)
+    candidate = publish_candidate(mart, Outputs(spark), patient)
     assert tuple(candidate.agg(F.count("*"), F.count("candidate_mw")).first()) == (mart.count(), 0)
     with pytest.raises(UnusableInput, match="empty"):
-        publish_candidate(mart.where("zone = 'nowhere'"), Outputs.temporary(spark), SETTINGS)
+        publish_candidate(mart.where("zone = 'nowhere'"), Outputs(spark), SETTINGS)

@@ -18,7 +18,9 @@ def test_trees_learn_what_a_line_cannot(random):
     y = 1000 * np.clip(x[:, 0] / 12, 0, 1) ** 3 * (x[:, 0] < 25) + random.normal(0, 20, 3000)
 
     def error(**changes):
-        return np.abs(fit_predict(x[:2000], y[:2000], np.ones(2000), x[2000:], None, **OPTIONS | changes) - y[2000:]).mean()
+        return np.abs(
+            fit_predict(x[:2000], y[:2000], np.ones(2000), x[2000:], None, **OPTIONS | changes) - y[2000:]
+        ).mean()
 
     assert error() < 50 < 250 < error(trees=0)
 

@@ -17,7 +17,9 @@ def test_options_become_settings_and_day_ranges():
     assert parse_arguments(["build-marts", *FOLDERS, *options]).settings == Settings(
         horizon="day_ahead", cost_weighted=False, train_window_days=None
     )
-    assert parse_arguments(["scan", "--lake", "lake", "--last-day", "2026-01-15"]).days == DayRange(last=date(2026, 1, 15))
+    assert parse_arguments(
+        ["scan", "--lake", "lake", "--last-day", "2026-01-15"]
+    ).days == DayRange(last=date(2026, 1, 15))
 
 
 def test_contradictory_options_are_refused(capsys):

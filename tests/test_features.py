@@ -15,7 +15,9 @@ def column(rows, name):
 @pytest.fixture(scope="module")
 def around_midnight(spark):
     """Three intervals of one delivery day and two of the next."""
-    return series_frame(spark, "wind_speed_100m_v double", [*zip(times("2026-01-15 20:00", 5), [1, None, 4, 8, 16], strict=True)])
+    return series_frame(
+        spark, "wind_speed_100m_v double", [*zip(times("2026-01-15 20:00", 5), [1, None, 4, 8, 16], strict=True)]
+    )
 
 
 def test_neighbours_count_rows_and_dont_skip_nulls(around_midnight):
@@ -35,7 +37,9 @@ def test_day_ahead_neighbours_never_reach_into_the_next_day(around_midnight):
 
 def test_outturn_lags_stay_two_hours_when_the_resolution_changes(spark):
     moments = times("2026-01-15 00:00", 3) + times("2026-01-15 03:00", 5, QUARTER)
-    rows = series_frame(spark, "actual_mw double, tso_forecast_mw double", [(t, 10 * n, n) for n, t in enumerate(moments)])
+    rows = series_frame(
+        spark, "actual_mw double, tso_forecast_mw double", [(t, 10 * n, n) for n, t in enumerate(moments)]
+    )
     lagged = outturn_features(rows)
     assert column(lagged, "actual_lag2h") == [None, None, 0, 10, None, None, None, 20]
     assert column(lagged, "tso_error_lag2h")[-1] == 18

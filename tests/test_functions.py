@@ -20,7 +20,9 @@ def evaluate(spark, kind, values, expression):
 
 def test_delivery_days_have_23_24_or_25_hours(spark):
     days = [date(2026, 1, 15), date(2026, 3, 29), date(2026, 8, 28), date(2026, 10, 25)]
-    lengths = evaluate(spark, "date", days, lambda day: market_time.hours_between(*market_time.delivery_window(day, BRUSSELS)))
+    lengths = evaluate(
+        spark, "date", days, lambda day: market_time.hours_between(*market_time.delivery_window(day, BRUSSELS))
+    )
     assert lengths == [24, 23, 24, 25]
 
 
@@ -32,7 +34,9 @@ def test_day_ahead_deadline_follows_the_wall_clock(spark):
         date(2026, 10, 25): at("2026-10-24 16:00"),
         date(2026, 10, 26): at("2026-10-25 17:00"),
     }
-    assert evaluate(spark, "date", expected, lambda day: market_time.decision_deadline(day, DEFAULTS)) == [*expected.values()]
+    assert evaluate(
+        spark, "date", expected, lambda day: market_time.decision_deadline(day, DEFAULTS)
+    ) == [*expected.values()]
 
 
 @pytest.mark.parametrize(
@@ -40,7 +44,10 @@ def test_day_ahead_deadline_follows_the_wall_clock(spark):
     [
         (DEFAULTS, "2026-08-27 21:15"),
         (DAY_AHEAD, "2026-08-27 16:00"),
-        (Settings(horizon=Horizon.DAY_AHEAD, timezone="Asia/Kolkata", day_ahead_deadline=time(12, 45)), "2026-08-27 07:15"),
+        (
+            Settings(horizon=Horizon.DAY_AHEAD, timezone="Asia/Kolkata", day_ahead_deadline=time(12, 45)),
+            "2026-08-27 07:15",
+        ),
     ],
 )
 def test_interval_deadline(spark, settings, deadline):
@@ -64,7 +71,9 @@ def test_an_hour_that_the_session_zone_skips_is_an_ordinary_utc_hour(spark):
 def test_only_finite_decimals_are_numbers(spark):
     numbers = {"1": 1, " -2.5 ": -2.5, "+.5": 0.5, "3.": 3, "1E3": 1000, "0": 0}
     others = ["", " ", "NaN", "Infinity", "1e999", "1d", "0x10", "1,5", "12 MW", "e5", "1\n", "\t1", None]
-    assert evaluate(spark, "string", [*numbers, *others], parsing.parse_number) == [*numbers.values()] + [None] * len(others)
+    assert evaluate(
+        spark, "string", [*numbers, *others], parsing.parse_number
+    ) == [*numbers.values()] + [None] * len(others)
 
 
 def test_times_need_an_offset_and_a_real_date(spark):

@@ -12,7 +12,16 @@ from gridtally.jobs.marts import build_marts
 from gridtally.jobs.outputs import Outputs
 from gridtally.plans.ingest_sql import BACKFILL_RAW
 from gridtally.sources.inputs import read_table
-from tests.support import WIND, assert_same_rows, market_response, records, run_sql, weather_response, write_tables, zone_row
+from tests.support import (
+    WIND,
+    assert_same_rows,
+    market_response,
+    records,
+    run_sql,
+    weather_response,
+    write_tables,
+    zone_row,
+)
 from tests.wind_farm import DEGENERATE, HOURS, SETTINGS, together, wind_farm
 
 
@@ -63,7 +72,9 @@ def test_a_full_refresh_can_be_restarted_after_a_stop(spark, tmp_path, data_dir,
         raise ConnectionError
 
     def run():
-        return refresh.full_refresh(spark, data_dir, f"{tmp_path}/lake", f"{tmp_path}/out", SETTINGS, archive_dir=data_dir)
+        return refresh.full_refresh(
+            spark, data_dir, f"{tmp_path}/lake", f"{tmp_path}/out", SETTINGS, archive_dir=data_dir
+        )
 
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
         patch.setattr(refresh, "build_report", stop)
@@ -77,7 +88,9 @@ def test_a_full_refresh_can_be_restarted_after_a_stop(spark, tmp_path, data_dir,
     assert (rows["misplaced"].status, rows["misplaced"].intervals) == ("sites_blocked", 0)
     assert (rows["degenerate"].report_intervals, rows["degenerate"].saved_eur) == (0, None)
     assert rows["sound"].intervals == len(HOURS) + 1
-    assert [(pytest.approx(rows["sound"].saved_eur),)] == records(outputs.read("report_kpi").where("baseline = 'tso'"), "saved_eur")
+    assert [(pytest.approx(rows["sound"].saved_eur),)] == records(
+        outputs.read("report_kpi").where("baseline = 'tso'"), "saved_eur"
+    )
     assert outputs.read("checks").where("zone = 'sound'").count() == 7
 
 

@@ -93,7 +93,9 @@ def test_imported_history_keeps_its_place(spark, tmp_path):
 
 
 def test_day_by_day_runs_store_what_one_run_does(spark, tmp_path):
-    response = market_response(1, "time,Solar", f"{TEN},1", "2026-01-16 00:00:00+01:00,2", days=("2026-01-15", "2026-01-16"))
+    response = market_response(
+        1, "time,Solar", f"{TEN},1", "2026-01-16 00:00:00+01:00,2", days=("2026-01-15", "2026-01-16")
+    )
     land(spark, tmp_path, response, days=DayRange(last=date(2026, 1, 15)))
     assert landed(spark, tmp_path) == [(TEN_UTC, "Solar", 1)]
     land(spark, tmp_path, response, days=DayRange(first=date(2026, 1, 16)))
@@ -104,7 +106,8 @@ def test_bad_responses_are_reported_and_write_no_log(spark, tmp_path):
     failed = market_response(1, "time,Solar", f"{TEN},1", error_text="timed out")
     land(spark, tmp_path, failed, market_response(2, body=None), market_response(3, "<html>", "busy", "</html>"))
     assert not (tmp_path / "market_log.parquet").exists()
-    assert records(lake_reports(spark, str(tmp_path)).read("market_rejects"), "response_id", "reason", "lines_skipped") == [
+    rejects = lake_reports(spark, str(tmp_path)).read("market_rejects")
+    assert records(rejects, "response_id", "reason", "lines_skipped") == [
         (1, "fetch failed", 0),
         (2, "no data lines", 0),
         (3, "no readable line", 2),

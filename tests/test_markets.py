@@ -11,7 +11,19 @@ from gridtally.jobs.outputs import Outputs
 from gridtally.names import GENERATION
 from gridtally.operators import flows, generation, load
 from gridtally.plans import markets
-from tests.support import HOUR, QUARTER, at, frame, interval_rows, log_row, records, table, times, write_tables, zone_row
+from tests.support import (
+    HOUR,
+    QUARTER,
+    at,
+    frame,
+    interval_rows,
+    log_row,
+    records,
+    table,
+    times,
+    write_tables,
+    zone_row,
+)
 
 NOON = at("2026-01-15 12:00")
 
@@ -59,7 +71,13 @@ def test_sketched_spread_caps_keep_their_rank_error(spark, heavy_tails):
 
 
 def test_the_scan_takes_zones_and_days(spark, tmp_path):
-    prices = {"short": (100, 90, 140), "long": (100, 40, 110), "even": (100, 58, 158), "flat": (100, 100, 100), "other": (1, 0, 2)}
+    prices = {
+        "short": (100, 90, 140),
+        "long": (100, 40, 110),
+        "even": (100, 58, 158),
+        "flat": (100, 100, 100),
+        "other": (1, 0, 2),
+    }
     rows = [row for zone, triple in prices.items() for row in interval_rows(NOON, prices=triple, zone=zone)]
     folder = write_tables(tmp_path, market_log=rows + interval_rows(NOON + 24 * HOUR, prices=(999, 0, 0), zone="short"))
     scan = scan_markets(spark, folder, ["short", "long", "even", "flat", "unknown"], DayRange(last=date(2026, 1, 15)))
@@ -74,15 +92,23 @@ def test_the_scan_takes_zones_and_days(spark, tmp_path):
 
 def test_the_mix_fills_gaps_and_folds_the_rest_into_other(spark):
     output = {"Other": 50, "Wind": 20, "Gas": 20, "Storage": -5}
-    rows = [log_row(GENERATION, name, NOON, mw) for name, mw in output.items()] + [log_row(GENERATION, "Storage", NOON + HOUR, 2)]
+    rows = [
+        log_row(GENERATION, name, NOON, mw) for name, mw in output.items()
+    ] + [log_row(GENERATION, "Storage", NOON + HOUR, 2)]
     log = table(spark, "market_log", rows)
     mix = generation.generation_mix(log, generation.generation_means(log), size=2)
-    assert [row[1:] for row in records(mix, "valid_time_utc", "category", "mw")] == [("Gas", 20), ("Other", 65), ("Gas", 0), ("Other", 2)]
+    assert [
+        row[1:] for row in records(mix, "valid_time_utc", "category", "mw")
+    ] == [("Gas", 20), ("Other", 65), ("Gas", 0), ("Other", 2)]
 
 
 def test_merit_order_bins_include_their_upper_edge(spark):
     loads = [("spread", gw) for gw in (0, 0.1, 0.1 + 0.2, 0.31, 1.2)] + [("flat", 4), ("flat", 4)]
-    residual = frame(spark, "zone string, residual_gw double, price double, valid_time_utc timestamp_ntz", [(*row, 1, NOON) for row in loads])
+    residual = frame(
+        spark,
+        "zone string, residual_gw double, price double, valid_time_utc timestamp_ntz",
+        [(*row, 1, NOON) for row in loads],
+    )
     assert records(load.merit_order_curve(residual), "zone", "bin_no", "intervals") == [
         ("flat", 1, 2),
         ("spread", 1, 2),
@@ -99,7 +125,9 @@ def test_zero_is_a_sign_of_its_own(spark):
 
 
 def test_exploring_survives_missing_datasets(spark, tmp_path):
-    folder = write_tables(tmp_path / "in", bidding_zones=[zone_row("A")], market_log=interval_rows(NOON, prices=(70, None, None)))
+    folder = write_tables(
+        tmp_path / "in", bidding_zones=[zone_row("A")], market_log=interval_rows(NOON, prices=(70, None, None))
+    )
     overview = explore_markets(spark, folder, f"{tmp_path}/out")
     assert records(overview) == [("A", 10, 70, None, None, 0, 0, 0, None)]
     outputs = Outputs(spark, f"{tmp_path}/out")

@@ -90,7 +90,9 @@ def test_a_mart_can_be_built_as_of_a_past_instant(spark, tmp_path):
 
 def test_publishing_reports_refused_zones_and_rebuilds_only_those_asked_for(spark, tmp_path):
     def market(actual):
-        return [row for zone in "ABC" for row in interval_rows(NOON, 1, actual, zone=zone)] + interval_rows(NOON, 1, zone="D")
+        return [
+            row for zone in "ABC" for row in interval_rows(NOON, 1, actual, zone=zone)
+        ] + interval_rows(NOON, 1, zone="D")
 
     weather, outputs = [weather_row(NOON, 9, zone=zone) for zone in "ABD"], Outputs(spark, str(tmp_path))
     publish_mart(inputs(spark, market(5), weather), outputs)

@@ -103,7 +103,9 @@ def test_build_mart_status_follows_the_checks(spark, request, folder):
     verdicts = run_sql(checks_sql.CHECK_SUITE, data_dir).to_pylist()
     passed = {(row["zone"], row["technology"], row["check_name"]): row["passed"] for row in verdicts}
     for row in backtests.build_mart(spark, data_dir).collect():
-        leakage, comparable, posed = (passed.get((row.zone, row.technology, name)) for name in ("leakage", "comparable", "well_posed"))
+        leakage, comparable, posed = (
+            passed.get((row.zone, row.technology, name)) for name in ("leakage", "comparable", "well_posed")
+        )
         if leakage is None:
             assert row.status == "missing_input"
         elif not (leakage and comparable):

@@ -22,7 +22,9 @@ def test_tau_balances_the_two_penalties(spark):
     }
     history = frame(spark, SCHEMA, [(name, 100, *pair) for name, (pairs, _) in cases.items() for pair in pairs])
     fits = records(cost_optimal_tau(history, ["fit"]), "fit", "tau", "objective")
-    assert {name: tau for name, tau, _ in fits} == pytest.approx({name: tau for name, (_, tau) in cases.items()}, abs=1e-6)
+    assert {name: tau for name, tau, _ in fits} == pytest.approx(
+        {name: tau for name, (_, tau) in cases.items()}, abs=1e-6
+    )
     assert all(objective == ("mw" if tau is None else "euros") for _, tau, objective in fits)
 
 

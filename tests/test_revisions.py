@@ -16,7 +16,9 @@ def outturn(spark, *rows):
 
 
 def test_the_latest_retrieval_wins_and_then_the_larger_value(spark):
-    current = revisions.latest_revision(outturn(spark, (NOON, 9, FETCHED), (NOON, 2, FETCHED + MOMENT), (NOON, 3, FETCHED + MOMENT)))
+    current = revisions.latest_revision(
+        outturn(spark, (NOON, 9, FETCHED), (NOON, 2, FETCHED + MOMENT), (NOON, 3, FETCHED + MOMENT))
+    )
     assert records(current, "value", "retrieved_at_utc") == [(3, FETCHED + MOMENT)]
     assert_same_rows(revisions.latest_revision(current), current)
 
@@ -37,9 +39,15 @@ def test_the_replay_counts_a_retrieval_exactly_at_a_months_start(spark):
 
 
 def test_known_outturn_must_be_both_old_enough_and_already_retrieved(spark):
-    forecasts = table(spark, "market_log", [row for hours in (1, 2, 3, 2000) for row in interval_rows(NOON + hours * HOUR, 1)])
-    log = forecasts.union(outturn(spark, (NOON, 10, NOON), (NOON, 14, NOON + HOUR + MOMENT), (NOON + HOUR, 20, NOON + 5 * HOUR)))
-    known = records(revisions.outturn_known_at_deadline(log), "valid_time_utc", "known_actual_mw", "age_hours", "restated_by_mw")
+    forecasts = table(
+        spark, "market_log", [row for hours in (1, 2, 3, 2000) for row in interval_rows(NOON + hours * HOUR, 1)]
+    )
+    log = forecasts.union(
+        outturn(spark, (NOON, 10, NOON), (NOON, 14, NOON + HOUR + MOMENT), (NOON + HOUR, 20, NOON + 5 * HOUR))
+    )
+    known = records(
+        revisions.outturn_known_at_deadline(log), "valid_time_utc", "known_actual_mw", "age_hours", "restated_by_mw"
+    )
     assert [row[1:] for row in known] == [(None, None, None), (10, 2, 4), (14, 3, 0), (20, 1999, 0)]
 
 
@@ -61,7 +69,9 @@ def test_merging_never_lets_an_older_retrieval_win(spark, tmp_path):
 
 def test_refreshing_intervals_equals_a_rebuild(spark, tmp_path):
     log = table(spark, "market_log", interval_rows(NOON, 1, 2) + interval_rows(NOON, 1, 2, zone="B"))
-    news = table(spark, "market_log", interval_rows(NOON + HOUR, 3) + interval_rows(NOON, 1, zone="B", retrieved=FETCHED + HOUR))
+    news = table(
+        spark, "market_log", interval_rows(NOON + HOUR, 3) + interval_rows(NOON, 1, zone="B", retrieved=FETCHED + HOUR)
+    )
     stored = PublishedTable(spark, str(tmp_path))
     stored.replace(market_intervals(log))
     changes = refresh_intervals(log.union(news), news, stored)

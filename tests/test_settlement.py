@@ -44,9 +44,13 @@ def settled(spark, odd_dir):
 
 def test_each_side_settles_at_its_own_price(spark):
     moments = times("2026-08-28", len(CASES), QUARTER)
-    rows = series_frame(spark, VALUES, [(time, 0.25, 100, *given) for time, (given, _) in zip(moments, CASES, strict=True)])
+    rows = series_frame(
+        spark, VALUES, [(time, 0.25, 100, *given) for time, (given, _) in zip(moments, CASES, strict=True)]
+    )
     figures = ("tso_imbalance_mwh", "tso_settlement_eur", "tso_cost_eur", "candidate_cost_eur", "savings_eur")
-    assert [row[1:] for row in records(settlement_mart(rows), "valid_time_utc", *figures)] == [result for _, result in CASES]
+    assert [
+        row[1:] for row in records(settlement_mart(rows), "valid_time_utc", *figures)
+    ] == [result for _, result in CASES]
 
 
 def test_an_interval_lasts_until_the_next_one_across_any_gap(spark):
@@ -56,7 +60,11 @@ def test_an_interval_lasts_until_the_next_one_across_any_gap(spark):
 
 
 def test_the_last_nomination_counts_and_a_null_withdraws(spark):
-    submissions = {"resubmitted": [(1, 9.0), (2, 5.0)], "tied": [(1, None), (1, -3.0)], "withdrawn": [(1, 9.0), (2, None)]}
+    submissions = {
+        "resubmitted": [(1, 9.0), (2, 5.0)],
+        "tied": [(1, None), (1, -3.0)],
+        "withdrawn": [(1, 9.0), (2, None)],
+    }
     rows = [
         {"zone": zone, "submitted_at_utc": at("2026-01-14") + hour * HOUR, "nominated_mw": mw}
         for zone, entries in submissions.items()
@@ -69,24 +77,32 @@ def test_the_last_nomination_counts_and_a_null_withdraws(spark):
 def test_the_bias_window_includes_both_its_ends(spark):
     start = at("2026-01-01")
     offsets = [0 * HOUR, 2 * HOUR - QUARTER, 2 * HOUR, timedelta(days=90), timedelta(days=90) + QUARTER]
-    rows = series_frame(spark, "tso_forecast_mw double, actual_mw double", [(start + age, 100, None if age else 130) for age in offsets])
+    rows = series_frame(
+        spark, "tso_forecast_mw double, actual_mw double", [(start + age, 100, None if age else 130) for age in offsets]
+    )
     shifted = records(with_naive_schedules(rows), "valid_time_utc", "shifted_mw", "persistence_mw")
     assert [row[1:] for row in shifted] == [(None, None), (None, None), (130, 130), (130, None), (None, None)]
 
 
 def test_persistence_counts_rows_unless_given_an_age(spark):
-    rows = series_frame(spark, "actual_mw double", [(time, n) for n, time in enumerate(times("2026-01-15", 10, QUARTER))])
+    rows = series_frame(
+        spark, "actual_mw double", [(time, n) for n, time in enumerate(times("2026-01-15", 10, QUARTER))]
+    )
     assert records(reports.persistence_baseline(rows), "actual_mw", "persistence_mw")[-1] == (9, 7)
     assert records(reports.persistence_baseline(rows, 2 * HOUR), "actual_mw", "persistence_mw")[-1] == (9, 1)
 
 
 def test_shifting_a_schedule_changes_only_its_bias_term(settled):
     def terms(shift):
-        rows = reports.report_slice(reports.report_base(settled.withColumn("candidate_mw", F.col("candidate_mw") + shift)))
+        rows = reports.report_slice(
+            reports.report_base(settled.withColumn("candidate_mw", F.col("candidate_mw") + shift))
+        )
         return reports.cost_decomposition(rows).where("zone = 'A' AND schedule = 'candidate'").first()
 
     plain, shifted = terms(0), terms(50)
-    assert (shifted.covariance_term_eur, shifted.bias_mw) == pytest.approx((plain.covariance_term_eur, plain.bias_mw - 50))
+    assert (shifted.covariance_term_eur, shifted.bias_mw) == pytest.approx(
+        (plain.covariance_term_eur, plain.bias_mw - 50)
+    )
 
 
 def test_a_report_rerun_replaces_its_tables_and_they_agree(spark, tmp_path, settled):

@@ -21,7 +21,12 @@ def series():
         moments = accumulate((random.choice(gaps) * HOUR for _ in range(count - 1)), initial=at("2025-01-01"))
         return [(moment, random.choice([None, *range(9)])) for moment in moments]
 
-    return {"dense": walk(900, [1, 1, 2, 5]), "mixed": walk(200, [1, 2, 24, 900]), "sparse": walk(30, [500, 2000]), "lone": walk(1, [1])}
+    return {
+        "dense": walk(900, [1, 1, 2, 5]),
+        "mixed": walk(200, [1, 2, 24, 900]),
+        "sparse": walk(30, [500, 2000]),
+        "lone": walk(1, [1]),
+    }
 
 
 @pytest.fixture(scope="module")
@@ -50,7 +55,13 @@ def test_past_frames(rows, series, reach):
         }
 
     expected = [
-        (key, now, value, dict(walk).get(now - reach), sum(v or 0 for then, v in walk if 2 * HOUR <= now - then <= reach))
+        (
+            key,
+            now,
+            value,
+            dict(walk).get(now - reach),
+            sum(v or 0 for then, v in walk if 2 * HOUR <= now - then <= reach),
+        )
         for key, walk in sorted(series.items())
         for now, value in walk
     ]

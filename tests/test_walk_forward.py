@@ -26,7 +26,9 @@ def expected_sizes(rows, settings):
     for day, group in groupby(rows, lambda row: row.delivery_date):
         own = list(group)
         cutoff = own[0].gate_closure_utc - settings.publication_lag
-        seen = {row.valid_time_utc: row.delivery_date for row in usable if cutoff - window < row.valid_time_utc <= cutoff}
+        seen = {
+            row.valid_time_utc: row.delivery_date for row in usable if cutoff - window < row.valid_time_utc <= cutoff
+        }
         enough = len(set(seen.values())) >= settings.min_train_days
         predicted = enough and any(row.complete for row in own)
         yield day, cutoff, len(seen), len(set(seen.values())), max(seen, default=None), enough, predicted
@@ -57,7 +59,9 @@ def test_the_cadence_counts_from_the_last_fit(spark):
     settings = Settings(min_train_days=1, train_window_days=None)
     offsets = (-1, 0, 1, 29, 35, 36, 60, 64, 65, 66)
     matrix = features(spark, [(at("2026-01-01 12:00") + timedelta(days=days), True, 1) for days in offsets], settings)
-    plan = records(walk_forward_plan(feature_days(matrix), settings), "delivery_date", "fit_date", "refit", "abstained_for")
+    plan = records(
+        walk_forward_plan(feature_days(matrix), settings), "delivery_date", "fit_date", "refit", "abstained_for"
+    )
     assert [fit and (fit - date(2026, 1, 1)).days for _, fit, _, _ in plan] == [None, 0, 0, 0, 35, 35, 35, 35, 65, 65]
     assert [(day - date(2026, 1, 1)).days for day, _, refit, _ in plan if refit] == [0, 35, 65]
     assert [reason for *_, reason in plan] == ["too little history"] + [None] * 9

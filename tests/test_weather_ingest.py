@@ -29,8 +29,15 @@ def land(spark, lake, *responses, settings=DEFAULTS):
 
 
 def test_only_json_numbers_are_values(spark):
-    mixed = {"time": CLOCK, FRESH: [1, "2", True], OLD: [2.5, None, 1e-7], "temperature_2m_previous_day1": [[1], {}, -3]}
-    cube = records(weather_decode(parsed(spark, weather_response(1, mixed))), "variable", "lead_days", "valid_time_utc", "value")
+    mixed = {
+        "time": CLOCK,
+        FRESH: [1, "2", True],
+        OLD: [2.5, None, 1e-7],
+        "temperature_2m_previous_day1": [[1], {}, -3],
+    }
+    cube = records(
+        weather_decode(parsed(spark, weather_response(1, mixed))), "variable", "lead_days", "valid_time_utc", "value"
+    )
     assert [row[-1] for row in cube] == [None, None, -3, 1, None, None, 2.5, None, 1e-7]
 
 
@@ -72,7 +79,9 @@ def test_rejects_include_unlisted_sites(spark, odd_dir):
     ]
 
 
-@pytest.mark.parametrize(("settings", "expected"), [(DEFAULTS, [(2, 4), (1, 2), (1, 3)]), (DAY_AHEAD, [(2, 4), (1, 2), (2, 6)])])
+@pytest.mark.parametrize(
+    ("settings", "expected"), [(DEFAULTS, [(2, 4), (1, 2), (1, 3)]), (DAY_AHEAD, [(2, 4), (1, 2), (2, 6)])]
+)
 def test_the_freshest_legal_value_lands(spark, tmp_path, settings, expected):
     response = weather_response(1, {"time": CLOCK, FRESH: [None, 2, 3], OLD: [4, 5, 6]})
     assert land(spark, tmp_path, response, weather_response(2, body=None), settings=settings) == expected
