@@ -14,6 +14,7 @@ from gridtally.functions.market_time import hour_start, hours_between
 from gridtally.functions.pricing import long_spread, single_price_cost
 from gridtally.names import DAY, DEADLINE, SERIES, SERIES_DAY, TIME
 from gridtally.operators.intervals import with_interval_hours
+from gridtally.operators.joins import join_summary
 
 DAY_LENGTHS = (23, 24, 25)
 # Wide enough for any real forecast bias; beyond it, forecast and meter cover different plants.
@@ -120,7 +121,7 @@ def site_distances(sites: DataFrame, zones: DataFrame) -> DataFrame:
     """Each site's plane distance in degrees from its zone's centroid; null and not `stray` if unknown."""
     distance = F.round(F.hypot(F.col("lat") - F.col("centroid_lat"), F.col("lon") - F.col("centroid_lon")), 2)
     stray = F.coalesce(distance > MAX_SITE_DISTANCE_DEG, F.lit(False))
-    located = sites.join(zones, "zone", "left")
+    located = join_summary(sites, zones, ["zone"], "left", spread_by="site")
     return located.select("zone", "site", distance.alias("distance_deg"), stray.alias("stray"))
 
 

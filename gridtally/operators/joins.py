@@ -8,19 +8,21 @@ from pyspark.sql import functions as F
 
 from gridtally.names import TIME
 
-_SALTS = 8
+_SALTS = 16
 
 
-def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Inner-join timed rows to a table with one row per zone or series.
+def join_summary(
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner", spread_by: str = TIME
+) -> DataFrame:
+    """Join rows to a table with one row per zone or series.
 
-    The key is salted by time, so a zone with a large share of the rows is split over several tasks.
-    The summary grows with the number of zones, so there is no broadcast hint: Spark broadcasts it
-    when its measured size allows.
+    The key is salted by `spread_by`, so a zone with a large share of the rows is split over several
+    tasks. The summary grows with the number of zones, so there is no broadcast hint: Spark
+    broadcasts it when its size allows.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.hash(TIME), F.lit(_SALTS)))
+    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(_SALTS)))
     copies = summary.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-    return salted.join(copies, [*keys, "_salt"]).drop("_salt")
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
 def align_series(*tables: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from gridtally.functions.columns import named
 from gridtally.functions.market_time import duration, hours_between, instant, midnight
 from gridtally.names import FORECAST, GENERATION, RETRIEVED, SERIES, TIME
-from gridtally.operators.timeline import with_running
+from gridtally.operators.timeline import with_row_offsets, with_running
 from gridtally.settings import DEFAULTS, Settings
 
 # Zone comes first because Spark sorts on a prefix of the first key, and it is the most selective.
@@ -84,26 +84,25 @@ def newer_revisions(incoming: DataFrame, stored: DataFrame) -> DataFrame:
 def restatement_audit(log: DataFrame) -> DataFrame:
     """Per dataset, zone and variable: how often, how far and how late values were changed."""
     retrievals = log.groupBy(*LOG_KEY, RETRIEVED).agg(F.max("value").alias("value"))
-    history = Window.partitionBy(*LOG_KEY).orderBy(RETRIEVED)
-    steps = retrievals.withColumns(
-        {"nth": F.row_number().over(history), "change": F.abs(F.col("value") - F.lag("value").over(history))}
-    )
-    restated = F.col("change") > 0
-    intervals = steps.groupBy(*LOG_KEY).agg(
-        F.max("nth").alias("retrievals"),
-        F.count_if(restated).alias("restatements"),
-        F.sum(F.when(restated, F.col("change"))).alias("total_change"),
-        F.max(F.when(restated, F.col("change"))).alias("largest_change"),
-        F.max(F.when(restated, F.col(RETRIEVED))).alias("last_restated"),
+    steps = with_row_offsets(retrievals, LOG_KEY, {"previous": ("value", -1)}, RETRIEVED, block=timedelta(hours=1))
+    change = F.nullif(F.abs(F.col("value") - F.col("previous")), F.lit(0.0))
+    is_first = F.col("previous").isNull()
+    # First retrievals, the great majority, need only be counted, so they share one group per series.
+    intervals = steps.groupBy(*LOG_SERIES, F.when(~is_first, F.col(TIME)).alias("refetched")).agg(
+        F.count_if(is_first).alias("first_retrievals"),
+        F.count(change).alias("restatements"),
+        F.sum(change).alias("total_change"),
+        F.max(change).alias("largest_change"),
+        F.max(F.when(change.isNotNull(), F.col(RETRIEVED))).alias("last_restated"),
     )
     return intervals.groupBy("dataset", "zone", "variable").agg(
-        F.count("*").alias("intervals"),
-        F.count_if(F.col("retrievals") > 1).alias("intervals_refetched"),
+        F.sum("first_retrievals").alias("intervals"),
+        F.count("refetched").alias("intervals_refetched"),
         F.count("last_restated").alias("intervals_restated"),
         F.sum("restatements").alias("restatements"),
         F.try_divide(F.sum("total_change"), F.sum("restatements")).alias("mean_abs_change"),
         F.max("largest_change").alias("max_abs_change"),
-        F.max(hours_between(F.col(TIME), F.col("last_restated"))).alias("max_delay_hours"),
+        F.max(hours_between(F.col("refetched"), F.col("last_restated"))).alias("max_delay_hours"),
     )
 
 

@@ -22,33 +22,38 @@ def block_of(moment: Column, length: timedelta = BLOCK) -> Column:
     return F.floor(epoch_seconds(moment) / length.total_seconds())
 
 
-def with_row_offsets(rows: DataFrame, keys: Sequence[str], offsets: Mapping[str, tuple[str, int]]) -> DataFrame:
+def with_row_offsets(
+    rows: DataFrame,
+    keys: Sequence[str],
+    offsets: Mapping[str, tuple[str, int]],
+    order: str = TIME,
+    block: timedelta = BLOCK,
+) -> DataFrame:
     """Add a column per `name: (source, step)`: the source that many rows later, or earlier if negative.
 
     Rows in the middle of a block find their neighbours inside it. The few at its edges meet the
     edge rows of the series' other blocks, which holds across any gap and any block size.
     """
     reach = max(abs(step) for _, step in offsets.values())
-    in_block = Window.partitionBy(*keys, "_block").orderBy(TIME)
-    placed = rows.withColumn("_block", block_of(F.col(TIME))).withColumns(
-        {
-            "_place": F.row_number().over(in_block),
-            "_size": F.count("*").over(in_block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
-            **{name: F.lead(source, step).over(in_block) for name, (source, step) in offsets.items()},
-        }
+    in_block = Window.partitionBy(*keys, "_block").orderBy(order)
+    place = F.row_number().over(in_block)
+    size = F.count("*").over(in_block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    local = {name: F.lead(source, step).over(in_block) for name, (source, step) in offsets.items()}
+    placed = rows.withColumn("_block", block_of(F.col(order), block)).withColumns(
+        {"_before": place - 1, "_after": size - place, **local}
     )
 
     def stays_inside(step: int) -> Column:
-        return (F.col("_place") + step).between(1, F.col("_size"))
+        return F.col("_before" if step < 0 else "_after") >= abs(step)
 
     # Edge rows have a null lane and so share one partition per series.
     lanes = placed.withColumn("_lane", F.when(stays_inside(-reach) & stays_inside(reach), F.col("_block")))
-    in_lane = Window.partitionBy(*keys, "_lane").orderBy(TIME)
+    in_lane = Window.partitionBy(*keys, "_lane").orderBy(order)
     mended = {
         name: F.when(stays_inside(step), F.col(name)).otherwise(F.lead(source, step).over(in_lane))
         for name, (source, step) in offsets.items()
     }
-    return lanes.withColumns(mended).drop("_block", "_place", "_size", "_lane")
+    return lanes.withColumns(mended).drop("_block", "_before", "_after", "_lane")
 
 
 class Past:

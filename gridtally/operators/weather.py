@@ -14,7 +14,8 @@ from gridtally.functions.market_time import interval_deadline
 from gridtally.names import DAY, DEADLINE, ISSUED, RETRIEVED, TIME, WIND_DIRECTION, WIND_SPEED
 from gridtally.settings import DEFAULTS, Settings
 
-FORECAST_KEY = ("zone", "site", "model", "variable", TIME)
+# In this order, sorting tells most rows apart before it has to compare a second text.
+FORECAST_KEY = ("zone", TIME, "variable", "model", "site")
 
 
 def _first_per_key(rows: DataFrame, keys: Sequence[str], *order: Column) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from gridtally.functions.market_time import hours_between
 from gridtally.jobs.marts import MartInputs, publish_mart
 from gridtally.jobs.outputs import Outputs
-from gridtally.names import DEADLINE, INTERVAL, ISSUED, PRICES, RETRIEVED
+from gridtally.names import DEADLINE, INTERVAL, ISSUED, PRICES, RETRIEVED, TIME
 from gridtally.operators import features, mart, weather
 from gridtally.operators.intervals import spine_join
 from gridtally.settings import DAY_AHEAD, DEFAULTS, Settings
@@ -19,7 +19,9 @@ def weather_freshest_legal(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "weather_log"), weather.FORECAST_KEY, RETRIEVED, DAY_AHEAD
     )
     headroom = hours_between(F.col(ISSUED), F.col(DEADLINE)).alias("headroom_hours")
-    return chosen.select(*weather.FORECAST_KEY, "value", "lead_days", ISSUED, RETRIEVED, DEADLINE, headroom)
+    return chosen.select(
+        "zone", "site", "model", "variable", TIME, "value", "lead_days", ISSUED, RETRIEVED, DEADLINE, headroom
+    )
 
 
 def weather_consensus(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,14 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+STARTUP_OPTIONS = {
+    "spark.ui.enabled": "false",
+    # Recording a call site for every column expression doubles the time to build the wide plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The steps of a job share many stages; keep their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 # Applied only where the cluster or the caller has not chosen a value.
 SQL_DEFAULTS = {
     # The logs compress to a few bytes per row, so splits of the usual size hold too many rows for a task.
@@ -13,6 +21,8 @@ SQL_DEFAULTS = {
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "512",
     # Quantile and list aggregates have many small groups, and would otherwise fall back to sorting.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # Fused code for the wide feature tables is so long that the JVM compiles it late, or never.
+    "spark.sql.codegen.hugeMethodLimit": "3000",
     "spark.sql.session.timeZone": "UTC",
 }
 
@@ -22,8 +32,7 @@ def create_session(master: str | None = None, options: Mapping[str, str] | None
     builder = SparkSession.builder.appName("gridtally")
     if master:
         builder = builder.master(master)
-    quiet = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDebugging.enabled": "false"}
-    spark = builder.config(map={**quiet, **(options or {})}).getOrCreate()
+    spark = builder.config(map={**STARTUP_OPTIONS, **(options or {})}).getOrCreate()
     chosen = spark.conf.getAll
     for key, value in SQL_DEFAULTS.items():
         if key not in chosen:
