@@ -39,19 +39,24 @@ def land_market(responses: DataFrame, lake_dir: str, days: DayRange = ALL_DAYS,
 
 
 def land_weather(
-    responses: DataFrame, sites: DataFrame, lake_dir: str, days: DayRange = ALL_DAYS, settings: Settings = DEFAULTS
+    responses: DataFrame,
+    sites: DataFrame,
+    lake_dir: str,
+    days: DayRange = ALL_DAYS,
+    settings: Settings = DEFAULTS,
+    require_legal: bool = True,
 ) -> None:
     """Land weather responses, and record rejected ones and unlisted sites in `weather_rejects`.
 
-    If there are values but none was issued by the deadline, the leads don't suit the horizon, and
-    the job fails before it writes anything.
+    If there are values but none was issued by the deadline, the leads don't suit the horizon.
+    With `require_legal`, the job then fails before it writes anything.
     """
     spark = responses.sparkSession
     answers = weather_payloads.attach_sites(weather_payloads.parse_answers(responses, settings), sites)
     answers = materialize(answers, "weather-answers")
     candidates = weather_payloads.candidate_runs(answers, settings).where(within(F.col(DAY), days))
     rows = materialize(weather_payloads.weather_rows(candidates, settings), "weather-rows")
-    if rows.isEmpty() and not candidates.isEmpty():
+    if require_legal and rows.isEmpty() and not candidates.isEmpty():
         raise UnusableInput(f"every weather run was issued after the {settings.horizon} deadline")
     rejects = lake_reports(spark, lake_dir).table("weather_rejects")
     run_together(

@@ -96,8 +96,8 @@ def _fit_in_tasks(packed: DataFrame, served: DataFrame, recipes: Sequence[Recipe
 
 def _fit_on_cluster(packed: DataFrame, served: DataFrame, recipe: Recipe, tau: float | None) -> DataFrame:
     """One model with MLlib. Lacking a quantile loss, it shifts the mean by a quantile of its residuals."""
-    rows = materialize(_model_rows(packed, served), "fit")
-    rows = rows.withColumn("features", array_to_vector(F.col("inputs").cast("array<double>")))
+    seen = F.array(*[F.col("inputs")[place].cast("double") for place in recipe.inputs])
+    rows = materialize(_model_rows(packed, served), "fit").withColumn("features", array_to_vector(seen))
     weight = F.coalesce("weight", F.lit(1.0)) if recipe.cost_weighted else F.lit(1.0)
     history = cost_weights(rows.where(F.col("variant").isNull()), keys=()).withColumn("weight", weight)
     learner = recipe.learner

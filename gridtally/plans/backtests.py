@@ -7,8 +7,9 @@ from gridtally.jobs import refresh
 from gridtally.jobs.marts import MartInputs, build_marts, publish_candidate
 from gridtally.jobs.outputs import Outputs, run_together
 from gridtally.names import DAY, INTERVAL, SERIES, TIME
-from gridtally.operators import backtest, experiments, objective, walk_forward, weather_payloads
+from gridtally.operators import backtest, experiments, objective, reports, schedules, walk_forward, weather_payloads
 from gridtally.operators.features import feature_matrix
+from gridtally.operators.intervals import day_index, with_interval_hours
 from gridtally.operators.mart import zone_inputs
 from gridtally.settings import DAY_AHEAD, DEFAULTS, Objective, Settings
 from gridtally.sources.inputs import read_table
@@ -28,6 +29,11 @@ def _fold_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtest.fold_rows(_features(MartInputs.read(spark, data_dir)))
 
 
+def _model_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = backtest.walk_forward_predict(_features(MartInputs.read(spark, data_dir)))
+    return with_interval_hours(backtest.candidate_schedule(run), day_index(run.intervals))
+
+
 def walk_forward_audit(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The backtest plan per series and day, with the evidence that training stops at the cutoff."""
     features = feature_matrix(MartInputs.read(spark, data_dir).mart(settings), settings)
@@ -79,6 +85,16 @@ def backtest_quantile_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.predictions.select(*INTERVAL, "fit_date", "tau", *_PREDICTION)
 
 
+def model_scoreboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model against the forecast, persistence, a bias shift, perfect foresight and zero."""
+    return schedules.schedule_scoreboard(schedules.with_naive_schedules(_model_intervals(spark, data_dir)))
+
+
+def model_cost_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the model saves by removing standing bias, or by erring less on expensive intervals."""
+    return reports.cost_decomposition(reports.report_slice(reports.report_base(_model_intervals(spark, data_dir))))
+
+
 def training_window_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare rolling and expanding training windows, all with a minimum history of 60 days."""
     settings = Settings(min_train_days=60)

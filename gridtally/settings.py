@@ -6,6 +6,9 @@ from enum import StrEnum
 
 from gridtally.names import WEATHER_VARIABLES
 
+# The local time by which grid operators must have published their forecast for the next day.
+FORECAST_PUBLISHED = time(18)
+
 
 class Horizon(StrEnum):
     """When a schedule is fixed: shortly before each interval, or the evening before delivery."""
@@ -60,7 +63,7 @@ class Settings:
     # What is knowable when.
     timezone: str = "Europe/Brussels"
     horizon: Horizon = Horizon.INTRADAY
-    day_ahead_deadline: time = time(18)
+    day_ahead_deadline: time = FORECAST_PUBLISHED
     intraday_lead: timedelta = timedelta(hours=1)
     publication_lag: timedelta = timedelta(hours=1)
 
@@ -102,6 +105,8 @@ class Settings:
                     f"outturn lags of {early} hours are not published by the deadline; "
                     f"the legal minimum is {self.min_outturn_lag}"
                 )
+        elif self.use_tso_forecast and self.day_ahead_deadline < FORECAST_PUBLISHED:
+            raise ValueError(f"the published forecast cannot be a feature before {FORECAST_PUBLISHED}")
 
     @property
     def min_outturn_lag(self) -> timedelta:

@@ -27,7 +27,7 @@ from gridtally.sources.scratch import materialize
 class Layout:
     """How a log is stored, and how responses of one retrieval compete for a place in it.
 
-    Only one response may fill a `slot`: the greatest by the `precedence` expressions.
+    Only one `source` may fill a `slot`: the greatest by the `precedence` expressions.
     """
 
     table: str
@@ -35,6 +35,7 @@ class Layout:
     folders: tuple[str, ...]
     order: tuple[str, ...]
     slot: tuple[str, ...]
+    source: tuple[str, ...]
     precedence: tuple[str, ...]
 
     @property
@@ -48,6 +49,7 @@ MARKET = Layout(
     folders=("dataset", DAY),
     order=("zone", "variable", TIME, RETRIEVED),
     slot=("zone", "dataset", RETRIEVED, TIME),
+    source=("response_id",),
     precedence=("response_id",),
 )
 WEATHER = Layout(
@@ -56,6 +58,7 @@ WEATHER = Layout(
     folders=(DAY,),
     order=("zone", "variable", "site", "model", TIME, RETRIEVED),
     slot=("site", "model", "variable", RETRIEVED, TIME),
+    source=("lead_days", "response_id"),
     precedence=("-lead_days", "response_id"),
 )
 
@@ -89,8 +92,8 @@ class Log:
         if zones is not None:
             rows = rows.where(F.col("zone").isin(*zones))
         if files.exists(self._spark, self._superseded_path):
-            superseded = self._read(self._superseded_path)
-            rows = rows.join(superseded, [*self._layout.slot, "response_id"], "left_anti").select(rows.columns)
+            claim = [*self._layout.slot, *self._layout.source]
+            rows = rows.join(self._read(self._superseded_path), claim, "left_anti").select(rows.columns)
         return rows
 
     def append(self, rows: DataFrame) -> None:
@@ -99,7 +102,8 @@ class Log:
         writers = int(self._spark.conf.get("spark.sql.shuffle.partitions"))
         (
             rows.select(*[name for name in self._layout.columns if name in rows.columns])
-            .repartitionByRange(writers, *order)
+            # The input split is the last key, so that even a mass of identical rows is divided.
+            .repartitionByRange(writers, *order, F.spark_partition_id())
             .sortWithinPartitions(*order)
             .write.partitionBy(*self._layout.folders)
             .parquet(self._rows_path, mode="append")
@@ -135,7 +139,7 @@ class Log:
         )
         # Rows that were appended without a response id are history and always keep their slot.
         rank = F.struct(F.col("response_id").isNull(), *map(F.expr, layout.precedence))
-        same_row = Window.partitionBy(*dict.fromkeys([*layout.slot, "variable", "response_id"]))
+        same_row = Window.partitionBy(*dict.fromkeys([*layout.slot, *layout.source, "variable"]))
         judged = both.withColumns(
             {
                 "wins": rank == F.max(rank).over(Window.partitionBy(*layout.slot)),

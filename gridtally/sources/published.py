@@ -3,7 +3,7 @@
 Overwriting Parquet in place deletes before it writes, so a stop would lose the table. Instead each
 write goes to a new numbered folder, which counts only once an empty marker file says what it replaces:
 
-    table_version=3/_REPLACES.            the whole table
+    table_version=3/_REPLACES             the whole table
     table_version=4/_REPLACES.zone        the earlier rows of the zones that it holds
 
 Nothing is deleted. Folders before the newest whole table are no longer read and may be expired.
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from gridtally.sources import files
 
 _VERSION = "table_version"
-_MARKER = "_REPLACES."
+_MARKER = "_REPLACES"
 
 # After this many upserts the table is written whole again, which keeps reads cheap.
 MAX_PATCHES = 16
@@ -76,16 +76,15 @@ class PublishedTable:
         live = {}
         for version in reversed(self._started_versions()):
             for marker in files.matching_names(self._spark, f"{self._folder(version)}/{_MARKER}*"):
-                keys = marker.removeprefix(_MARKER)
-                live[version] = keys.split(".") if keys else []
-                if not keys:
+                live[version] = marker.split(".")[1:]
+                if not live[version]:
                     return live
         return live
 
     def _write(self, rows: DataFrame, keys: Sequence[str]) -> int:
         version = max(self._started_versions(), default=0) + 1
         rows.write.parquet(self._folder(version))
-        files.create_marker(self._spark, f"{self._folder(version)}/{_MARKER}{'.'.join(keys)}")
+        files.create_marker(self._spark, f"{self._folder(version)}/{'.'.join([_MARKER, *keys])}")
         self._schema = rows.schema
         return version
 

@@ -1,5 +1,7 @@
 """Landing responses as they arrive, through the same steps and into the same layout as a backfill."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gridtally.jobs.ingest import land_market, land_weather
@@ -9,11 +11,12 @@ from gridtally.streaming.arrivals import Arrivals
 
 def ingest_market(spark: SparkSession, arrivals: Arrivals, lake_dir: str, settings: Settings = DEFAULTS) -> None:
     """Land arriving market responses. Chunks of a request may come in different runs, and twice."""
-    arrivals.process(spark, "market_responses", lambda batch: land_market(batch, lake_dir, settings=settings))
+    arrivals.process(spark, "market_responses", partial(land_market, lake_dir=lake_dir, settings=settings))
 
 
 def ingest_weather(
     spark: SparkSession, arrivals: Arrivals, sites: DataFrame, lake_dir: str, settings: Settings = DEFAULTS
 ) -> None:
-    """Land arriving weather responses. A rejected response is reported and doesn't stop the stream."""
-    arrivals.process(spark, "weather_responses", lambda batch: land_weather(batch, sites, lake_dir, settings=settings))
+    """Land arriving weather responses. Neither a rejected one nor a batch of late runs stops the stream."""
+    land = partial(land_weather, sites=sites, lake_dir=lake_dir, settings=settings, require_legal=False)
+    arrivals.process(spark, "weather_responses", land)

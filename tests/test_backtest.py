@@ -19,6 +19,7 @@ from tests.support import HOUR, at, records, write_tables
 from tests.wind_farm import SETTINGS, SINGLE, together, wind_farm
 
 EVENING_BEFORE = replace(SETTINGS, horizon="day_ahead")
+ON_CLUSTER = replace(SETTINGS, refit_days=99, learner=Learner(trees=8, rate=0.3, depth=4, max_task_rows=100))
 
 
 @pytest.fixture(scope="module")
@@ -110,10 +111,11 @@ def test_day_ahead_predictions_use_nothing_after_the_cutoff_or_of_later_days(eve
     assert (after.predicted_mw == before.predicted_mw).tolist() == (before.delivery_date == first_fit).tolist()
 
 
-def test_a_blind_model_doesnt_depend_on_the_published_forecast(evening_mart):
+@pytest.mark.parametrize("settings", [EVENING_BEFORE, replace(ON_CLUSTER, horizon="day_ahead")])
+def test_a_blind_model_doesnt_depend_on_the_published_forecast(evening_mart, settings):
     def errors(mart):
-        compared = experiments.tso_feature_comparison(feature_matrix(mart, EVENING_BEFORE), EVENING_BEFORE)
-        return dict(records(compared.where("zone = 'dual'"), "uses_tso_forecast", "mae_candidate_mw"))
+        compared = experiments.tso_feature_comparison(feature_matrix(mart.where("zone = 'dual'"), settings), settings)
+        return dict(records(compared, "uses_tso_forecast", "mae_candidate_mw"))
 
     before, after = errors(evening_mart), errors(distorted(evening_mart, ["tso_forecast_mw"], at("2026-03-15")))
     assert after[False] == pytest.approx(before[False]) and after[True] != pytest.approx(before[True])
@@ -144,8 +146,7 @@ def test_the_objectives_differ_only_under_dual_pricing(mart):
 
 
 def test_a_fit_too_large_for_a_task_runs_on_the_cluster(mart, predicted):
-    settings = replace(SETTINGS, refit_days=99, learner=Learner(trees=8, rate=0.3, depth=4, max_task_rows=100))
-    spread = predict(mart.where("zone = 'dual'"), settings)
+    spread = predict(mart.where("zone = 'dual'"), ON_CLUSTER)
     assert spread.valid_time_utc.tolist() == predicted[predicted.zone == "dual"].valid_time_utc.tolist()
     assert error(spread, "predicted_mw") < error(spread, "tso_forecast_mw")
     assert (spread.actual_mw < spread.predicted_mw).mean() == pytest.approx(0.4, abs=0.15)

@@ -45,7 +45,7 @@ def test_day_ahead_deadline_follows_the_wall_clock(spark):
         (DEFAULTS, "2026-08-27 21:15"),
         (DAY_AHEAD, "2026-08-27 16:00"),
         (
-            Settings(horizon=Horizon.DAY_AHEAD, timezone="Asia/Kolkata", day_ahead_deadline=time(12, 45)),
+            Settings("Asia/Kolkata", Horizon.DAY_AHEAD, day_ahead_deadline=time(12, 45), use_tso_forecast=False),
             "2026-08-27 07:15",
         ),
     ],

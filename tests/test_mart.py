@@ -1,3 +1,4 @@
+import pandas as pd
 import pytest
 
 from gridtally import Settings
@@ -102,3 +103,10 @@ def test_publishing_reports_refused_zones_and_rebuilds_only_those_asked_for(spar
         ("C", 1, 0),
         ("D", 0, 1),
     ]
+
+
+def test_the_published_mart_is_in_time_order_per_series(spark, tmp_path, odd_dir):
+    published = publish_mart(MartInputs.read(spark, odd_dir), Outputs(spark, str(tmp_path)))
+    stored = pd.concat(pd.read_parquet(path) for path in (tmp_path / "forecast_error").rglob("part-*"))
+    assert len(stored) == published.count()
+    assert stored.groupby(["zone", "technology"]).valid_time_utc.is_monotonic_increasing.all()

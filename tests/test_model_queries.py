@@ -4,8 +4,8 @@ import numpy as np
 import pytest
 
 from gridtally.names import INTERVAL, SERIES, SERIES_DAY
-from gridtally.plans import backtests, backtests_sql, checks_sql, marts_sql
-from tests.support import run_sql
+from gridtally.plans import backtests, backtests_sql, checks_sql, marts_sql, revisions_sql
+from tests.support import HOUR, run_sql
 
 
 @pytest.fixture(scope="module")
@@ -91,6 +91,24 @@ def test_every_choice_of_a_sweep_has_skill_on_the_same_rows(run, query, choice,
     assert all(0 < error_ratio(rows) < 1 for rows in choices)
 
 
+def test_scoreboard_and_decomposition_price_the_published_predictions(run, sample_dir):
+    rows = run_sql(revisions_sql.MARKET_INTERVALS, sample_dir).to_pandas()
+    earlier = rows[[*INTERVAL, "actual_mw"]].assign(valid_time_utc=rows.valid_time_utc + 2 * HOUR)
+    rows = rows.merge(earlier, "left", INTERVAL, suffixes=("", "_earlier"))
+    rows = rows.merge(run(backtests.candidate_forecast)[[*INTERVAL, "candidate_mw"]]).sort_values("valid_time_utc")
+    rows["mwh"] = (rows.actual_mw - rows.candidate_mw) * rows.interval_hours
+
+    common = rows.dropna()
+    cost = common.mwh * (common.price_day_ahead - common.price_long.where(common.mwh >= 0, common.price_short))
+    board = run(backtests.model_scoreboard).groupby("schedule")[["intervals", "cost_eur"]].sum()
+    assert board.loc["candidate"].tolist() == pytest.approx([len(common), cost.sum()])
+
+    reported = rows.dropna(subset=["mwh", "price_day_ahead"]).groupby(list(SERIES)).tail(-2)
+    terms = run(backtests.model_cost_decomposition).query("schedule == 'candidate'")
+    cost = reported.mwh * (reported.price_day_ahead - reported.price_long)
+    assert (terms.bias_term_eur + terms.covariance_term_eur).sum() == pytest.approx(cost.sum())
+
+
 def test_weather_lead_comparison(run):
     rows = run(backtests.weather_lead_comparison)
     assert 0 < error_ratio(rows, "mae_freshest_mw") < 1 and 0 < error_ratio(rows, "mae_lead2_mw") < 1

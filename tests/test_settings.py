@@ -1,4 +1,4 @@
-from datetime import date, timedelta
+from datetime import date, time, timedelta
 
 import pytest
 
@@ -11,6 +11,7 @@ from gridtally import DayRange, Horizon, Settings
         ({"outturn_lag_hours": (1, 2)}, "not published by the deadline"),
         ({"publication_lag": timedelta(minutes=61)}, "not published by the deadline"),
         ({"train_window_days": 60}, "can never hold"),
+        ({"horizon": "day_ahead", "day_ahead_deadline": time(12)}, "cannot be a feature"),
         ({"refit_days": 0}, "at least 1"),
         ({"horizon": "weekly"}, "not a valid Horizon"),
     ],

@@ -102,3 +102,9 @@ def test_responses_of_one_retrieval_may_land_in_any_order(spark, tmp_path, step)
     ][::step]
     land(spark, tmp_path, first)
     assert land(spark, tmp_path, second) == [(1, 1), (1, 2), (1, 2)]
+
+
+def test_landing_again_under_a_later_deadline_brings_in_the_fresher_run(spark, tmp_path):
+    response = weather_response(1, {"time": CLOCK, FRESH: [1, 2, 3], OLD: [4, 5, 6]})
+    land(spark, tmp_path, response, settings=DAY_AHEAD)
+    assert land(spark, tmp_path, response) == [(1, 1), (1, 2), (1, 3)]
