@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from gridtally.errors import UnusableInput
 from gridtally.jobs.ingest import backfill
 from gridtally.jobs.markets import explore_markets, scan_markets
-from gridtally.jobs.marts import build_marts, publish_settlement
+from gridtally.jobs.marts import build_marts, settle_schedule
 from gridtally.jobs.outputs import Outputs
 from gridtally.jobs.refresh import full_refresh
 from gridtally.jobs.report import build_report
-from gridtally.operators.intervals import latest_nominations, timed_intervals
+from gridtally.operators.intervals import latest_nominations
 from gridtally.operators.reports import BOTH_BASELINES
 from gridtally.plans import backtests, checks, ingest, markets, marts, revisions, settlement
 from gridtally.session import create_session
@@ -120,7 +120,7 @@ def _build_marts(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _settle(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Settle the nominations of the input folder against the lake's outturn and prices."""
     schedule, outputs = latest_nominations(read_table(spark, args.input, "nominations")), Outputs(spark, args.output)
-    publish_settlement(timed_intervals(read_table(spark, args.lake, "market_log"), schedule), outputs)
+    settle_schedule(read_table(spark, args.lake, "market_log"), schedule, outputs)
     return outputs.read("settlement_summary")
 
 

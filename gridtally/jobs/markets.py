@@ -27,7 +27,7 @@ def _headlines(listed: DataFrame, notices: DataFrame, published: dict[str, DataF
 
     headlines = listed.select("zone")
     for figure in (
-        per_zone("coverage_matrix", F.max("zone_ok_pct"), "coverage_pct"),
+        coverage.coverage_share(published["coverage_matrix"]),
         published["price_summary"].select("zone", "mean_price"),
         published["load_forecast_error"].select("zone", F.col("mape_pct").alias("load_mape_pct")),
         per_zone("generation_means", F.max("mean_total_gw"), "mean_total_gw"),

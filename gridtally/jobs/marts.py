@@ -14,7 +14,7 @@ from gridtally.names import SERIES
 from gridtally.operators import verdicts
 from gridtally.operators.backtest import Backtest, candidate_schedule, walk_forward_predict
 from gridtally.operators.features import feature_matrix
-from gridtally.operators.intervals import forecast_times, with_interval_hours
+from gridtally.operators.intervals import forecast_times, timed_intervals, with_interval_hours
 from gridtally.operators.joins import join_summary, union_feeds
 from gridtally.operators.mart import point_in_time_mart, zone_inputs
 from gridtally.operators.revisions import known_at
@@ -102,6 +102,11 @@ def publish_settlement(intervals: DataFrame, outputs: Outputs) -> DataFrame:
     return settled
 
 
+def settle_schedule(log: DataFrame, schedule: DataFrame, outputs: Outputs) -> DataFrame:
+    """`publish_settlement` for any table with one `candidate_mw` per series and valid time."""
+    return publish_settlement(timed_intervals(log, schedule), outputs)
+
+
 def _series_status(series: DataFrame, mart: DataFrame, settled: DataFrame, cost_gate: DataFrame) -> DataFrame:
     sizes = mart.groupBy(*SERIES).agg(F.count("*").alias("intervals"))
     totals = settled.groupBy(*SERIES).agg(

@@ -56,6 +56,11 @@ def coverage_matrix(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def coverage_share(matrix: DataFrame) -> DataFrame:
+    """Per zone of a `coverage_matrix`: the percentage of its datasets that carry data."""
+    return matrix.select("zone", F.col("zone_ok_pct").alias("coverage_pct")).distinct()
+
+
 def lake_inventory(log: DataFrame) -> DataFrame:
     """Per zone and market dataset: what is stored, or whether its absence blocks the mart."""
     stored = log.groupBy("zone", "dataset", DAY, RETRIEVED).agg(

@@ -1,7 +1,9 @@
 """Model features, each knowable at its interval's deadline."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from datetime import timedelta
+from functools import reduce
+from operator import add
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -84,16 +86,12 @@ def calendar_features(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"hour_sin": F.sin(angle), "hour_cos": F.cos(angle), "month": F.month(TIME)})
 
 
-def shape_features(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Add each forecast's neighbouring rows, centred mean and ramp, since errors gather on ramps.
+def neighbour_features(rows: DataFrame, bases: Sequence[str], settings: Settings = DEFAULTS) -> DataFrame:
+    """Add each base column's value some rows earlier (`_tm1`) and later (`_tp1`), whatever the time gap.
 
     At the day-ahead horizon the next day's forecasts come after the deadline, so later neighbours
     stop at the day's last row.
     """
-    available = rows.columns
-    bases = [base for base in _shape_bases(settings) if base in available]
-    if not bases:
-        return rows
     steps = sorted({*settings.neighbour_steps, -1, 1})
     offsets = {_neighbour(base, step): (base, step) for base in bases for step in steps}
     same_day = Window.partitionBy(*SERIES_DAY).orderBy(TIME)
@@ -103,13 +101,30 @@ def shape_features(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
         if step > 0 and settings.horizon is Horizon.DAY_AHEAD
     }
     free = {name: offset for name, offset in offsets.items() if name not in held}
-    derived = {}
-    for base in bases:
-        trio = [F.col(_neighbour(base, -1)), F.col(base), F.col(_neighbour(base, 1))]
-        total = sum(F.coalesce(value, F.lit(0.0)) for value in trio)
-        derived[f"{base}_roll3"] = F.try_divide(total, sum(value.isNotNull().cast("int") for value in trio))
-        derived[f"{base}_delta"] = trio[1] - trio[0]
-    return with_row_offsets(rows, SERIES, free).withColumns(held).withColumns(derived)
+    return with_row_offsets(rows, SERIES, free).withColumns(held)
+
+
+def centred_mean(base: str) -> Column:
+    """The mean of the non-null values among a column and its two nearest `neighbour_features`."""
+    trio = [F.col(_neighbour(base, -1)), F.col(base), F.col(_neighbour(base, 1))]
+    total = reduce(add, (F.coalesce(value, F.lit(0.0)) for value in trio))
+    return F.try_divide(total, reduce(add, (value.isNotNull().cast("double") for value in trio)))
+
+
+def ramp_delta(base: str) -> Column:
+    """A column's change since the row before, from its `neighbour_features`."""
+    return F.col(base) - F.col(_neighbour(base, -1))
+
+
+def shape_features(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Add each forecast's neighbours, centred mean and ramp, since errors gather on ramps."""
+    available = rows.columns
+    bases = [base for base in _shape_bases(settings) if base in available]
+    if not bases:
+        return rows
+    means = {f"{base}_roll3": centred_mean(base) for base in bases}
+    ramps = {f"{base}_delta": ramp_delta(base) for base in bases}
+    return neighbour_features(rows, bases, settings).withColumns(means | ramps)
 
 
 def outturn_features(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

@@ -13,6 +13,11 @@ from gridtally.operators.timeline import with_row_offsets, with_running
 _TOTAL = "sum"
 
 
+def real_borders(flows: DataFrame) -> DataFrame:
+    """The flows without the source's own total."""
+    return flows.where(F.col("border") != _TOTAL)
+
+
 def net_flows(flows: DataFrame) -> DataFrame:
     """Export minus import as `net_mw` per zone, border and time. A missing side counts as 0."""
 
@@ -25,8 +30,7 @@ def net_flows(flows: DataFrame) -> DataFrame:
 def border_flow_means(flows: DataFrame) -> DataFrame:
     """Each border's mean net export over all of its zone's times, ranked from import to export."""
     times = flows.groupBy("zone").agg(F.count_distinct(TIME).alias("intervals"))
-    borders = net_flows(flows.where(F.col("border") != _TOTAL))
-    totals = borders.groupBy("zone", "border").agg(F.sum("net_mw").alias("total"))
+    totals = net_flows(real_borders(flows)).groupBy("zone", "border").agg(F.sum("net_mw").alias("total"))
     mean = F.col("total") / F.col("intervals")
     rank = F.row_number().over(Window.partitionBy("zone").orderBy(without_noise(mean), "border"))
     return totals.join(times, "zone").select(

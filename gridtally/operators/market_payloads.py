@@ -14,6 +14,7 @@ from gridtally.settings import DEFAULTS, Settings
 
 REQUEST = ("zone", "dataset", RETRIEVED)
 
+_LINE = (*REQUEST, TIME, DAY, "response_id")
 _UNNAMED_VARIABLE = "value"
 # The directions of a 'technology|direction' header that count towards net generation.
 _PRODUCED = "Actual Aggregated"
@@ -64,33 +65,36 @@ def _sign(name: Column, place: Column) -> Column:
     )
 
 
-def to_long(lines: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Merged lines as log rows: one per variable with a number, generation net of consumption.
+def clip_to_days(lines: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Add each line's delivery day, and empty the lines outside the days that their response asked for."""
+    requested = F.col(DAY).between(F.col("first_day"), F.col("last_day"))
+    dated = lines.withColumn(DAY, delivery_date(F.col(TIME), settings.timezone))
+    return dated.withColumn("fields", F.when(requested, F.col("fields")))
+
+
+def to_long(lines: DataFrame) -> DataFrame:
+    """One row per cell that holds a number, with its `variable` and signed `value`.
 
-    A line outside its response's days, or without any number, gives one row with a null variable
-    and value. It lands nothing, but it still displaces earlier chunks.
+    A line without any gives one row in which both are null. It lands nothing, but it still
+    displaces the lines of earlier chunks.
     """
-    cells = F.transform(
-        "header",
-        lambda name, place: F.struct(
-            _variable(name).alias("variable"),
-            (parse_number(F.col("fields")[place]) * _sign(name, place)).alias("value"),
-        ),
-    )
-    numbers = F.filter(cells, lambda cell: cell["value"].isNotNull())
-    requested = F.col(DAY).between(F.col("first_day"), F.col("last_day"))
-    line = (*REQUEST, TIME, DAY, "response_id")
-    return (
-        lines.withColumn(DAY, delivery_date(F.col(TIME), settings.timezone))
-        .select(*line, F.inline_outer(F.when(requested, numbers)))
-        .groupBy(*line, "variable")
-        .agg(F.sum("value").alias("value"))
-    )
+
+    def read(cell: Column, place: Column) -> Column:
+        name = F.col("header")[place]
+        return F.struct(_variable(name).alias("variable"), (parse_number(cell) * _sign(name, place)).alias("value"))
+
+    numbers = F.filter(F.transform("fields", read), lambda cell: cell["value"].isNotNull())
+    return lines.select(*_LINE, F.inline_outer(numbers))
+
+
+def net_generation(cells: DataFrame) -> DataFrame:
+    """Add up a technology's output and its negated consumption. Other variables have only one cell."""
+    return cells.groupBy(*_LINE, "variable").agg(F.sum("value").alias("value"))
 
 
 def market_rows(responses: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """What market responses offer to the lake, in one shuffle. Repeated responses count once."""
-    return to_long(merge_chunks(read_lines(responses)), settings)
+    return net_generation(to_long(clip_to_days(merge_chunks(read_lines(responses)), settings)))
 
 
 def market_rejects(responses: DataFrame) -> DataFrame:

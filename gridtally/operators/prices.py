@@ -66,7 +66,8 @@ def _per_zone_and_overall(rows: DataFrame, keys: Sequence[str], figures: Mapping
 
 
 def _sketched(column: str, quantiles: Sequence[float], rank_error: float) -> Column:
-    return F.percentile_approx(column, list(quantiles), int(2 / rank_error))
+    """Approximate quantiles. The sketch is made finer than asked, since merging many of them costs accuracy."""
+    return F.percentile_approx(column, list(quantiles), int(5 / rank_error))
 
 
 def hourly_price_profile_approx(log: DataFrame, settings: Settings = DEFAULTS, rank_error: float = 0.01) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gridtally.jobs.markets import explore_markets, scan_markets
-from gridtally.operators import coverage, flows, generation, load, outages, prices
+from gridtally.operators import coverage, flows, generation, intervals, load, outages, prices
 from gridtally.sources.inputs import read_table
 from gridtally.sources.scratch import materialize, scratch_folder
 
@@ -18,6 +18,11 @@ def market_overview(spark: SparkSession, data_dir: str, output_dir: str | None =
     return explore_markets(spark, data_dir, output_dir or scratch_folder(spark, "outputs"))
 
 
+def price_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current day-ahead, long and short price of every zone and time, side by side."""
+    return intervals.price_pivot(read_table(spark, data_dir, "market_log"))
+
+
 def monthly_tau(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each zone's pricing asymmetry month by month."""
     return prices.monthly_tau(read_table(spark, data_dir, "market_log"))
@@ -101,6 +106,11 @@ def capacity_factor(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def net_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export minus import at every border and time."""
+    return flows.net_flows(flows.real_borders(read_table(spark, data_dir, "border_flows")))
+
+
 def border_flow_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each border's mean net export."""
     return flows.border_flow_means(read_table(spark, data_dir, "border_flows"))
@@ -111,6 +121,11 @@ def net_position(spark: SparkSession, data_dir: str) -> DataFrame:
     return flows.sign_flips(flows.net_position(read_table(spark, data_dir, "border_flows")))
 
 
+def outage_normalise(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every outage notice with a readable kind and its lost capacity as a number."""
+    return outages.outage_normalise(read_table(spark, data_dir, "outage_notices"))
+
+
 def outage_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """The capacity out of service by plant type and kind of outage."""
     return outages.outage_by_type(read_table(spark, data_dir, "outage_notices"))

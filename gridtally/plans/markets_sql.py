@@ -3,11 +3,16 @@
 from gridtally.plans.common_sql import local, number
 from gridtally.plans.revisions_sql import LATEST_REVISION
 
+PRICE_PIVOT = f"""
+SELECT zone, valid_time_utc, max(value) FILTER (dataset = 'day_ahead_price') AS price_day_ahead,
+    max(value) FILTER (dataset = 'imbalance_price' AND variable = 'Long') AS price_long,
+    max(value) FILTER (dataset = 'imbalance_price' AND variable = 'Short') AS price_short
+FROM ({LATEST_REVISION}) GROUP BY ALL HAVING coalesce(price_day_ahead, price_long, price_short) IS NOT NULL
+"""
+
 _PRICES = f"""
-SELECT zone, valid_time_utc, max(value) FILTER (dataset = 'day_ahead_price') AS price,
-    max(value) FILTER (dataset = 'imbalance_price' AND variable = 'Long') AS long,
-    max(value) FILTER (dataset = 'imbalance_price' AND variable = 'Short') AS short
-FROM ({LATEST_REVISION}) GROUP BY ALL HAVING price IS NOT NULL
+SELECT zone, valid_time_utc, price_day_ahead AS price, price_long AS long, price_short AS short
+FROM ({PRICE_PIVOT}) WHERE price_day_ahead IS NOT NULL
 """
 
 _ASYMMETRY = """
@@ -170,6 +175,10 @@ SELECT DISTINCT *, CASE WHEN border = 'sum' OR mw IS NULL THEN 0 WHEN direction
 FROM border_flows
 """
 
+NET_FLOWS = f"""
+SELECT zone, border, valid_time_utc, sum(net) AS net_mw FROM ({_SIGNED_FLOWS}) WHERE border <> 'sum' GROUP BY ALL
+"""
+
 BORDER_FLOW_MEANS = f"""
 SELECT zone, border, intervals, fsum(net) / intervals / 1000 AS mean_net_export_gw,
     row_number() OVER (PARTITION BY zone ORDER BY mean_net_export_gw, border)::INT AS flow_rank
@@ -190,7 +199,7 @@ FROM (
 )
 """
 
-_OUTAGES = f"""
+OUTAGE_NORMALISE = f"""
 SELECT *, CASE businesstype WHEN 'A53' THEN 'Planned maintenance' WHEN 'A54' THEN 'Unplanned outage'
         ELSE coalesce(businesstype, 'Unspecified') END AS kind,
     {number("nominal_power")} - {number("avail_qty")} AS lost_mw
@@ -198,7 +207,7 @@ FROM outage_notices
 """
 
 OUTAGE_BY_TYPE = f"""
-WITH usable AS (SELECT * FROM ({_OUTAGES}) WHERE lost_mw IS NOT NULL AND plant_type IS NOT NULL)
+WITH usable AS (SELECT * FROM ({OUTAGE_NORMALISE}) WHERE lost_mw IS NOT NULL AND plant_type IS NOT NULL)
 SELECT zone, plant_type, kind, count(notice_id) AS notices, coalesce(sum(lost_mw), 0) / 1000 AS lost_gw,
     sum(lost_gw) OVER (PARTITION BY zone, plant_type) AS plant_total_gw
 FROM (SELECT DISTINCT zone, plant_type FROM usable)
@@ -210,7 +219,7 @@ GROUP BY zone, plant_type, kind
 LARGEST_OUTAGES = f"""
 SELECT zone, row_number() OVER (PARTITION BY zone ORDER BY lost_mw DESC NULLS LAST, notice_id)::INT AS outage_rank,
     notice_id, start_utc, end_utc, plant_type, production_resource_name, kind, lost_mw
-FROM ({_OUTAGES}) QUALIFY outage_rank <= 12
+FROM ({OUTAGE_NORMALISE}) QUALIFY outage_rank <= 12
 """
 
 MARKET_OVERVIEW = f"""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridtally.jobs.marts import publish_settlement
+from gridtally.jobs.marts import settle_schedule
 from gridtally.jobs.outputs import Outputs
 from gridtally.jobs.report import build_report
 from gridtally.names import INTERVAL
@@ -34,7 +34,8 @@ def resettlement_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def settlement_mart(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the settlement of the published forecast and the own schedule, interval by interval."""
-    return publish_settlement(_nominated_intervals(spark, data_dir), Outputs(spark, output_dir))
+    schedule = latest_nominations(read_table(spark, data_dir, "nominations"))
+    return settle_schedule(read_table(spark, data_dir, "market_log"), schedule, Outputs(spark, output_dir))
 
 
 def settlement_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,8 @@
 """The few file operations that DataFrames lack, on whichever file system Spark is configured for."""
 
+import secrets
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -50,3 +52,13 @@ def read_parquet(spark: SparkSession, path: str, columns: dict[str, str], option
     if optional and not exists(spark, path):
         return no_rows(spark, columns)
     return spark.read.schema(ddl(columns)).parquet(path).select(*columns)
+
+
+def append_parquet(rows: DataFrame, path: str, folders: Sequence[str] = ()) -> None:
+    """Add files to a Parquet table.
+
+    Hadoop stages output under an attempt number, normally 0, and commits whatever it finds there.
+    A number of its own keeps this write from also committing what a killed run left behind.
+    """
+    writer = rows.write.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+    writer.partitionBy(*folders).parquet(path, mode="append")

@@ -12,7 +12,7 @@ Parquet table reads the same way.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridtally.functions.market_time import instant, within
@@ -22,6 +22,8 @@ from gridtally.sources import files
 from gridtally.sources.schemas import SCHEMAS
 from gridtally.sources.scratch import materialize
 
+ROWS_PER_WRITER = 10_000_000
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -98,16 +100,16 @@ class Log:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows as they are, repeats included."""
-        order = (*self._layout.folders, *self._layout.order)
-        writers = int(self._spark.conf.get("spark.sql.shuffle.partitions"))
-        (
-            rows.select(*[name for name in self._layout.columns if name in rows.columns])
-            # The input split is the last key, so that even a mass of identical rows is divided.
-            .repartitionByRange(writers, *order, F.spark_partition_id())
-            .sortWithinPartitions(*order)
-            .write.partitionBy(*self._layout.folders)
-            .parquet(self._rows_path, mode="append")
-        )
+        folders = self._layout.folders
+        order = (*folders, *self._layout.order)
+        row_count, folder_count = rows.agg(F.count("*"), F.count_distinct(*folders)).first()
+        if not row_count:
+            return
+        writers = max(row_count // ROWS_PER_WRITER, min(folder_count, self._spark.sparkContext.defaultParallelism))
+        stored = rows.select(*[name for name in self._layout.columns if name in rows.columns])
+        # The input split is the last key, so that even a mass of identical rows is divided.
+        ranges = stored.repartitionByRange(writers, *order, F.spark_partition_id())
+        files.append_parquet(ranges.sortWithinPartitions(*order), self._rows_path, folders)
 
     def land(self, offered: DataFrame) -> None:
         """Add those offered rows that are not stored yet and that no stored response beats.
@@ -116,27 +118,29 @@ class Log:
         read several times. Landing it again, also after a stop part-way, neither loses nor doubles
         a row.
         """
-        extent = offered.agg(
-            F.min(DAY), F.max(DAY), F.min(RETRIEVED), F.max(RETRIEVED), F.count("value"), F.count("*")
+        if any(files.exists(self._spark, path) for path in (self._rows_path, self._blank_path)):
+            changes = self._contest(offered)
+            self._note(changes.where("stored AND value IS NOT NULL"), self._superseded_path)
+            offered = changes.where("NOT stored")
+        self._note(offered.where(F.col("value").isNull()), self._blank_path)
+        self.append(offered.where(F.col("value").isNotNull()))
+
+    def _rivals(self, offered: DataFrame) -> DataFrame:
+        """The stored rows and blank lines within the offer's days and retrieval times."""
+        first_day, last_day, earliest, latest = offered.agg(
+            F.min(DAY), F.max(DAY), F.min(RETRIEVED), F.max(RETRIEVED)
         ).first()
-        first_day, last_day, earliest, latest, values, total = extent
-        if total and any(files.exists(self._spark, path) for path in (self._rows_path, self._blank_path)):
-            rivals = F.col(DAY).between(first_day, last_day)
-            rivals &= F.col(RETRIEVED).between(instant(earliest), instant(latest))
-            offered = self._displace(offered, rivals)
-            values, total = offered.agg(F.count("value"), F.count("*")).first()
-        if total > values:
-            self._note(offered.where(F.col("value").isNull()), self._blank_path)
-        if values:
-            self.append(offered.where(F.col("value").isNotNull()))
-
-    def _displace(self, offered: DataFrame, rivals: Column) -> DataFrame:
-        """Mark the stored rows that lose their slot, and return the offered rows to be added."""
+        held = self.scan(optional=True).unionByName(self._read(self._blank_path, optional=True))
+        if first_day is None:
+            return held.limit(0)
+        fetched_together = F.col(RETRIEVED).between(instant(earliest), instant(latest))
+        return held.where(F.col(DAY).between(first_day, last_day) & fetched_together)
+
+    def _contest(self, offered: DataFrame) -> DataFrame:
+        """The `stored` rows that lose their slot, and the offered rows that win one and are new."""
         layout = self._layout
-        held = self.scan(optional=True).unionByName(self._read(self._blank_path, optional=True)).where(rivals)
-        both = held.withColumn("stored", F.lit(True)).unionByName(
-            offered.select(*layout.columns, F.lit(False).alias("stored"))
-        )
+        held = self._rivals(offered).withColumn("stored", F.lit(True))
+        both = held.unionByName(offered.select(*layout.columns, F.lit(False).alias("stored")))
         # Rows that were appended without a response id are history and always keep their slot.
         rank = F.struct(F.col("response_id").isNull(), *map(F.expr, layout.precedence))
         same_row = Window.partitionBy(*dict.fromkeys([*layout.slot, *layout.source, "variable"]))
@@ -146,14 +150,11 @@ class Log:
                 "known": F.max("stored").over(same_row),
             }
         )
-        changes = materialize(judged.where("IF(stored, NOT wins, wins AND NOT known)"), "landing")
-        losers = changes.where("stored AND value IS NOT NULL")
-        if not losers.isEmpty():
-            self._note(losers, self._superseded_path)
-        return changes.where("NOT stored")
+        return materialize(judged.where("IF(stored, NOT wins, wins AND NOT known)"), "landing")
 
     def _note(self, rows: DataFrame, path: str) -> None:
-        rows.select(*self._layout.columns).hint("rebalance").write.parquet(path, mode="append")
+        if not rows.isEmpty():
+            files.append_parquet(rows.select(*self._layout.columns).hint("rebalance"), path)
 
     def _read(self, path: str, optional: bool = False) -> DataFrame:
         return files.read_parquet(self._spark, path, self._layout.columns, optional)

@@ -1,5 +1,6 @@
 """Market responses into the lake. All bodies are made up, and some are corrupted on purpose."""
 
+import shutil
 from datetime import date
 from itertools import permutations
 
@@ -86,6 +87,15 @@ def test_a_run_that_stopped_half_way_is_completed_by_the_next(spark, tmp_path, m
     assert landed(spark, tmp_path) == [(TEN_UTC, "Solar", 3), (TEN_UTC, "Wind", 4)]
 
 
+def test_task_output_left_by_a_killed_run_is_not_committed_with_the_next(spark, tmp_path):
+    response = market_response(1, "time,Solar", f"{TEN},1")
+    land(spark, tmp_path / "model", response)
+    leftover = tmp_path / "lake/market_log.parquet/_temporary/0/task_1_0001_m_000000"
+    shutil.copytree(tmp_path / "model/market_log.parquet", leftover)
+    land(spark, tmp_path / "lake", response)
+    assert landed(spark, tmp_path / "lake") == [(TEN_UTC, "Solar", 1)]
+
+
 def test_imported_history_keeps_its_place(spark, tmp_path):
     Log(spark, str(tmp_path), MARKET).append(table(spark, "market_log", [log_row(FORECAST, "Solar", TEN_UTC, 1)]))
     land(spark, tmp_path, market_response(1, "time,Solar", f"{TEN},2", f"{ELEVEN},3"))
