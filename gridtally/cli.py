@@ -1,8 +1,7 @@
 """The command line: one subcommand per job, and `query` for any ready-made query."""
 
 import argparse
-import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import fields
 from datetime import date, datetime
 
@@ -17,7 +16,7 @@ from gridtally.jobs.refresh import full_refresh
 from gridtally.jobs.report import build_report
 from gridtally.operators.intervals import latest_nominations
 from gridtally.operators.reports import BOTH_BASELINES
-from gridtally.plans import backtests, checks, ingest, markets, marts, revisions, settlement
+from gridtally.plans.catalog import describe_queries, ready_made_queries
 from gridtally.session import create_session
 from gridtally.settings import DEFAULTS, DayRange, Horizon, Objective, Settings
 from gridtally.sources.inputs import read_table
@@ -26,23 +25,13 @@ from gridtally.streaming.ingest import ingest_market, ingest_weather
 from gridtally.streaming.revisions import follow_current_values, follow_daily_cost
 
 
-def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """Every public function of `gridtally.plans`, by name."""
-    return {
-        name: function
-        for module in (ingest, revisions, marts, backtests, settlement, checks, markets)
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    }
-
-
 def _window(text: str) -> int | None:
     return None if text == "expanding" else int(text)
 
 
 _SWITCH = argparse.BooleanOptionalAction
 _OPTIONS: dict[str, dict] = {
-    "name": {"metavar": "NAME", "choices": sorted(ready_made_queries()), "help": "one of: %(choices)s"},
+    "name": {"metavar": "NAME", "choices": sorted(ready_made_queries()), "help": "one of the queries below"},
     "--input": {"required": True, "help": "folder of input tables, each stored as <name>.parquet"},
     "--lake": {"required": True, "help": "folder of the market and weather logs"},
     "--output": {"required": True, "help": "folder for the published tables"},
@@ -173,7 +162,13 @@ def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
     parser = argparse.ArgumentParser(prog="gridtally", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, (run, options) in _COMMANDS.items():
-        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        command = commands.add_parser(
+            name,
+            help=run.__doc__,
+            description=run.__doc__,
+            epilog=describe_queries() if run is _query else None,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         command.set_defaults(run=run)
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many result rows to print")
         for option in options:

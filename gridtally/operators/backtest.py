@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from gridtally.functions.columns import mean_absolute_error, named
 from gridtally.names import DAY, INTERVAL, PRICES, SERIES
-from gridtally.operators.features import feature_columns
+from gridtally.operators.features import feature_columns, input_names
 from gridtally.operators.fitting import Recipe, fit_and_predict, pack
 from gridtally.operators.joins import union_feeds
 from gridtally.operators.objective import cost_optimal_tau
@@ -56,7 +56,7 @@ def _audits(features: DataFrame, variants: Mapping[str, Settings]) -> DataFrame:
 
 
 def _without_features(features: DataFrame) -> DataFrame:
-    return materialize(pack(features, []).drop("inputs"), "planning")
+    return materialize(pack(features).drop("inputs"), "planning")
 
 
 def walk_forward_audit(features: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -70,22 +70,22 @@ def fold_rows(features: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     return training_history(rows, planned_fits(walk_forward_plan(feature_days(rows), settings)))
 
 
+def _recipe(inputs: list[str], settings: Settings) -> Recipe:
+    allowed = feature_columns(inputs, settings)
+    return Recipe(tuple(map(inputs.index, allowed)), settings.cost_weighted, settings.learner)
+
+
 def backtest_sweep(features: DataFrame, variants: Mapping[str, Settings], quantiles_only: bool = False) -> Backtest:
     """Backtest several named settings in one job. A model that variants have in common is fitted once.
 
     With `quantiles_only`, a fit without a cost-optimal quantile doesn't fall back to the mean, but
     predicts nothing.
     """
-    seen = {name: feature_columns(features.columns, settings) for name, settings in variants.items()}
-    inputs = list(dict.fromkeys(column for columns in seen.values() for column in columns))
-    recipe_of = {
-        name: Recipe(tuple(map(inputs.index, seen[name])), settings.cost_weighted, settings.learner)
-        for name, settings in variants.items()
-    }
+    recipe_of = {name: _recipe(input_names(features), settings) for name, settings in variants.items()}
     recipes = list(dict.fromkeys(recipe_of.values()))
     numbers = F.map_from_arrays(F.lit(list(recipe_of)), F.lit([recipes.index(r) for r in recipe_of.values()]))
 
-    packed = materialize(pack(features, inputs), "features")
+    packed = materialize(pack(features), "features")
     audit = materialize(_audits(packed, variants), "audit")
     served = audit.where("predicted").withColumn("recipe", numbers[F.col("variant")])
     if quantiles_only:

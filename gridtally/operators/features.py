@@ -150,13 +150,25 @@ def outturn_features(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFram
 def feature_matrix(mart: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Every feature of a mart, beside the deadline, target and prices that training needs.
 
-    A row is `complete` if no feature is null. Only complete rows are trained on or predicted.
+    A row is `complete` if no feature is null; only such rows are trained on or predicted. `inputs`
+    holds the features once more as a single-precision array, in the order of `input_names`. Both
+    grow step by step, so a reader of only these two never has the wide rows shuffled.
     """
     if not feature_columns(mart.columns, settings):
         raise UnusableInput("the mart has no feature columns")
-    rows = calendar_features(physics_features(mart, settings))
-    rows = shape_features(outturn_features(rows, settings), settings)
-    features = feature_columns(rows.columns, settings)
-    return rows.select(
-        *INTERVAL, DAY, DEADLINE, *PRICES, "actual_mw", all_present(features).alias("complete"), *features
-    )
+    rows = calendar_features(mart).withColumns({"complete": F.lit(True), "inputs": F.array().cast("array<float>")})
+    gathered: list[str] = []
+    for add_features in (physics_features, outturn_features, shape_features):
+        rows = add_features(rows, settings)
+        added = [name for name in feature_columns(rows.columns, settings) if name not in gathered]
+        longer = F.concat("inputs", F.array(*added).cast("array<float>"))
+        rows = rows.withColumns({"complete": F.col("complete") & all_present(added), "inputs": longer})
+        gathered += added
+    inputs = F.col("inputs").alias("inputs", metadata={"names": gathered})
+    features = feature_columns(gathered, settings)
+    return rows.select(*INTERVAL, DAY, DEADLINE, *PRICES, "actual_mw", "complete", *features, inputs)
+
+
+def input_names(features: DataFrame) -> list[str]:
+    """The features in a feature matrix's `inputs` array, by position."""
+    return features.schema["inputs"].metadata["names"]

@@ -39,13 +39,9 @@ class Recipe:
     learner: Learner
 
 
-def pack(features: DataFrame, inputs: Sequence[str]) -> DataFrame:
-    """A feature matrix with the named features of its complete rows as one array, `inputs`.
-
-    Single precision halves what is stored and shuffled, and is finer than any forecast.
-    """
-    vector = F.when(F.col("complete"), F.array(*inputs).cast("array<float>"))
-    return features.select(*_CONTEXT, DEADLINE, "complete", vector.alias("inputs"))
+def pack(features: DataFrame) -> DataFrame:
+    """All that a backtest needs of a feature matrix: the features only as `inputs`, and only where complete."""
+    return features.select(*_CONTEXT, DEADLINE, "complete", F.when(F.col("complete"), F.col("inputs")).alias("inputs"))
 
 
 def fit_and_predict(packed: DataFrame, served: DataFrame, recipes: Sequence[Recipe]) -> DataFrame:

@@ -76,7 +76,8 @@ def outturn_features(spark: SparkSession, data_dir: str, settings: Settings = DE
 
 def feature_matrix(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The 57 features that are knowable an hour before delivery, with the target."""
-    return features.feature_matrix(MartInputs.read(spark, data_dir).mart(settings), settings).drop(DEADLINE, *PRICES)
+    matrix = features.feature_matrix(MartInputs.read(spark, data_dir).mart(settings), settings)
+    return matrix.drop(DEADLINE, *PRICES, "inputs")
 
 
 def feature_matrix_day_ahead(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,8 +14,7 @@ STARTUP_OPTIONS = {
 
 # Applied only where the cluster or the caller has not chosen a value.
 SQL_DEFAULTS = {
-    # The logs compress to a few bytes per row, so splits of the usual size hold too many rows for a task.
-    "spark.sql.files.maxPartitionBytes": "32m",
+    # The logs compress to a few bytes per row, so even a small file is worth splitting over the cores.
     "spark.sql.files.openCostInBytes": "256k",
     # A lake has a folder per day; list a few hundred directly instead of starting a task for each.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "512",

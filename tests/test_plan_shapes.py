@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from gridtally.cli import ready_made_queries
+from gridtally.plans.catalog import ready_made_queries
 
 QUERIES = ready_made_queries()
 

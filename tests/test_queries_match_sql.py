@@ -4,7 +4,7 @@ from importlib import import_module
 
 import pytest
 
-from gridtally.cli import ready_made_queries
+from gridtally.plans.catalog import ready_made_queries
 from tests.support import assert_same_rows, run_sql
 
 QUERIES = ready_made_queries()
