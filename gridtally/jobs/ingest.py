@@ -1,4 +1,4 @@
-"""Landing fetched responses in the lake. Every step can be repeated without doubling a row.
+"""Landing fetched responses in the lake, which can be repeated without doubling a row.
 
 Run reports are published tables under `<lake>/reports`.
 """
@@ -109,7 +109,10 @@ def backfill(
 def import_history(
     log: DataFrame, target: Log, retrieved_from: datetime | None = None, retrieved_before: datetime | None = None
 ) -> None:
-    """Append an existing log to a lake as it is, or the instalment between two retrieval times."""
+    """Append an existing log to a lake as it is, or the instalment between two retrieval times.
+
+    Repeated rows are part of the history and stay, so each instalment must be imported only once.
+    """
     if retrieved_from:
         log = log.where(F.col(RETRIEVED) >= instant(retrieved_from))
     if retrieved_before:

@@ -66,15 +66,15 @@ def publish_mart(
     With `zones`, only those are rebuilt, and the others stay as they are.
     """
 
-    def publish(name: str, rows: DataFrame) -> DataFrame:
+    def publish(name: str, rows: DataFrame, order: Sequence[str] = ()) -> DataFrame:
         if zones is None:
             return outputs.publish(name, rows)
-        outputs.table(name).upsert(rows, ["zone"])
+        outputs.table(name).upsert(rows, ["zone"], order)
         return outputs.read(name)
 
     inputs = inputs if zones is None else inputs.only(zones)
     admitted = publish("zone_inputs", zone_inputs(inputs.market, inputs.weather)).where("NOT refused")
-    return publish("forecast_error", time_ordered(inputs.mart(settings, admitted)))
+    return publish("forecast_error", time_ordered(inputs.mart(settings, admitted)), INTERVAL)
 
 
 def _publish_backtest(backtest: Backtest, outputs: Outputs) -> DataFrame:

@@ -1,10 +1,11 @@
 """Output tables that readers never see half-written.
 
 Overwriting Parquet in place deletes before it writes, so a stop would lose the table. Instead each
-write goes to a new numbered folder, which counts only once an empty marker file says what it replaces:
+write goes to a new numbered folder, which counts only once an empty marker file says what it is:
 
-    table_version=3/_REPLACES             the whole table
-    table_version=4/_REPLACES.zone        the earlier rows of the zones that it holds
+    table_version=3/_IS.whole         the whole table
+    table_version=4/_IS.patch.zone    rows that replace the earlier ones of their zones
+    table_version=9/_IS.merged.zone   all patches since the whole table, in one
 
 Nothing is deleted. Folders before the newest whole table are no longer read and may be expired.
 """
@@ -17,10 +18,12 @@ from pyspark.sql import functions as F
 from gridtally.sources import files
 
 _VERSION = "table_version"
-_MARKER = "_REPLACES"
+_MARKER = "_IS"
 
-# After this many upserts the table is written whole again, which keeps reads cheap.
+# This many patches are merged into one, which keeps reads cheap.
 MAX_PATCHES = 16
+# Only when the patches reach this share of the table's rows is it worth writing it whole again.
+REWRITE_SHARE = 0.25
 
 
 class PublishedTable:
@@ -33,36 +36,40 @@ class PublishedTable:
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
-        return bool(self._live_versions())
+        return bool(self._live_versions()[0])
 
     def read(self) -> DataFrame:
         """The table as of the last completed write; later writes don't change the result."""
-        live = self._live_versions()
-        if not live:
+        versions, keys = self._live_versions()
+        if not versions:
             raise FileNotFoundError(f"nothing has been published under {self._path}")
-        whole, *patches = sorted(live)
-        rows = self._scan([whole, *patches])
-        columns = [name for name in rows.columns if name != _VERSION]
-        if patches:
-            keys = live[patches[-1]]
-            newest = self._scan(patches).groupBy(*keys).agg(F.max(_VERSION).alias("newest_version"))
-            rows = rows.join(newest, keys, "left").where(F.col(_VERSION) == F.coalesce("newest_version", _VERSION))
-        return rows.select(*columns)
+        return self._overlay(versions, keys)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table, and return them as read back."""
-        return self._scan([self._write(rows, [])]).drop(_VERSION)
-
-    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Let `rows` replace all stored rows with the same non-null `keys`; others aren't rewritten."""
-        live = self._live_versions()
-        if not live:
-            self._write(rows, [])
-            return
-        patch_keys = live[max(live)]
-        if len(live) > MAX_PATCHES or patch_keys not in ([], list(keys)):
-            self._write(self.read(), [])
-        self._write(rows, keys)
+        return self._overlay([self._write(rows, "whole")], [])
+
+    def upsert(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> None:
+        """Let `rows` replace all stored rows with the same non-null `keys`; others aren't rewritten.
+
+        Files are sorted by `order`, by default the keys, and stay so when patches are folded in.
+        """
+
+        def write(content: DataFrame, kind: str) -> None:
+            self._write(content.sortWithinPartitions(*(order or keys)), kind, [] if kind == "whole" else keys)
+
+        def fold(folded: Sequence[int], kind: str) -> None:
+            write(self._overlay(folded, patch_keys).hint("rebalance", *keys), kind)
+
+        versions, patch_keys = self._live_versions()
+        if patch_keys not in ([], list(keys)):
+            fold(versions, "whole")
+        elif len(versions) > MAX_PATCHES:
+            if self._scan(versions[1:]).count() < REWRITE_SHARE * self._scan(versions[:1]).count():
+                fold(versions[1:], "merged")
+            else:
+                fold(versions, "whole")
+        write(rows, "patch" if versions else "whole")
 
     def _folder(self, version: int) -> str:
         return f"{self._path}/{_VERSION}={version}"
@@ -71,20 +78,22 @@ class PublishedTable:
         names = files.matching_names(self._spark, f"{self._path}/{_VERSION}=*")
         return sorted(int(name.partition("=")[2]) for name in names)
 
-    def _live_versions(self) -> dict[int, list[str]]:
-        """The newest whole table and the upserts completed since, each with the keys it replaces."""
-        live = {}
+    def _live_versions(self) -> tuple[list[int], list[str]]:
+        """The newest whole table and the patches that count since, oldest first, and the patches' keys."""
+        versions, keys, merged = [], [], False
         for version in reversed(self._started_versions()):
-            for marker in files.matching_names(self._spark, f"{self._folder(version)}/{_MARKER}*"):
-                live[version] = marker.split(".")[1:]
-                if not live[version]:
-                    return live
-        return live
-
-    def _write(self, rows: DataFrame, keys: Sequence[str]) -> int:
+            for marker in files.matching_names(self._spark, f"{self._folder(version)}/{_MARKER}.*"):
+                _, kind, *names = marker.split(".")
+                if kind == "whole":
+                    return [version, *versions], keys
+                if not merged:
+                    versions, keys, merged = [version, *versions], names, kind == "merged"
+        return [], []
+
+    def _write(self, rows: DataFrame, kind: str, keys: Sequence[str] = ()) -> int:
         version = max(self._started_versions(), default=0) + 1
         rows.write.parquet(self._folder(version))
-        files.create_marker(self._spark, f"{self._folder(version)}/{'.'.join([_MARKER, *keys])}")
+        files.create_marker(self._spark, f"{self._folder(version)}/{'.'.join([_MARKER, kind, *keys])}")
         self._schema = rows.schema
         return version
 
@@ -94,3 +103,12 @@ class PublishedTable:
             reader = reader.schema(f"{self._schema.toDDL()}, {_VERSION} int")
         rows = reader.parquet(*map(self._folder, versions))
         return rows.withColumn(_VERSION, F.col(_VERSION).cast("int"))
+
+    def _overlay(self, versions: Sequence[int], keys: Sequence[str]) -> DataFrame:
+        """The rows of the given versions that no later one of them replaces."""
+        rows = self._scan(versions)
+        columns = [name for name in rows.columns if name != _VERSION]
+        if versions[1:]:
+            newest = self._scan(versions[1:]).groupBy(*keys).agg(F.max(_VERSION).alias("_newest"))
+            rows = rows.join(newest, list(keys), "left").where(F.col(_VERSION) == F.coalesce("_newest", _VERSION))
+        return rows.select(*columns)
