@@ -1,3 +1,4 @@
+import shutil
 from datetime import date
 
 import pytest
@@ -40,3 +41,28 @@ def test_settling_and_then_reporting(spark, tmp_path, odd_dir, capsys):
 def test_a_query_result_can_be_saved(spark, tmp_path, odd_dir):
     main(["query", "tso_cost_by_day", "--input", odd_dir, "--save", str(tmp_path)])
     assert_same_rows(Outputs(spark, str(tmp_path)).read("tso_cost_by_day"), run_sql(TSO_COST_BY_DAY, odd_dir))
+
+
+def test_backfilling_and_then_scanning(spark, tmp_path, odd_dir, capsys):
+    main(["backfill", "--input", odd_dir, "--lake", str(tmp_path), "--first-day", "2026-10-26"])
+    assert "2026-10-26" in (shown := capsys.readouterr().out) and "2026-10-25" not in shown
+    main(["scan", "--lake", str(tmp_path), "--zones", "A", "elsewhere"])
+    assert "|elsewhere|0" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize(
+    ("command", "arriving", "target_option", "written"),
+    [
+        ("ingest-market", "market_responses", "--lake", "market_log.parquet"),
+        ("ingest-weather", "weather_responses", "--lake", "weather_log.parquet"),
+        ("follow-values", "market_log", "--output", "current_values"),
+        ("follow-cost", "market_log", "--output", "tso_cost_by_day"),
+    ],
+)
+def test_streaming_commands(spark, tmp_path, odd_dir, command, arriving, target_option, written):
+    landing, target = tmp_path / "landing", tmp_path / "target"
+    for folder, name in ((landing, arriving), (target, "weather_sites")):
+        folder.mkdir()
+        shutil.copy(f"{odd_dir}/{name}.parquet", folder)
+    main([command, "--landing", str(landing), "--checkpoint", f"{tmp_path}/checkpoint", target_option, str(target)])
+    assert spark.read.parquet(str(target / written)).count() > 0
