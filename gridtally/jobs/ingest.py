@@ -38,6 +38,14 @@ def land_market(responses: DataFrame, lake_dir: str, days: DayRange = ALL_DAYS,
     )
 
 
+def land_wide_table(
+    wide: DataFrame, dataset: str, retrieved_at: datetime, lake_dir: str, settings: Settings = DEFAULTS
+) -> None:
+    """Land an extract that is already a table, with `zone`, `valid_time_utc` and a column per variable."""
+    rows = market_payloads.wide_rows(wide, dataset, retrieved_at, settings)
+    Log(wide.sparkSession, lake_dir, MARKET).land(materialize(rows, "market-rows"))
+
+
 def land_weather(
     responses: DataFrame,
     sites: DataFrame,

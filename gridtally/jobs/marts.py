@@ -24,6 +24,8 @@ from gridtally.sources.inputs import read_table
 from gridtally.sources.schemas import SCHEMAS, no_rows
 from gridtally.sources.scratch import materialize
 
+MAX_BROADCAST_ZONES = 200_000
+
 
 @dataclass(frozen=True)
 class MartInputs:
@@ -53,6 +55,18 @@ class MartInputs:
         """The same inputs, narrowed to some zones."""
         return MartInputs(*(rows.where(F.col("zone").isin(*zones)) for rows in (self.market, self.weather, self.sites)))
 
+    def mart_of(self, zones: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+        """The mart of a selection of zones.
+
+        If the selection is small enough to broadcast, the other zones' rows are dropped as they are
+        read. Otherwise they go after the aggregation, which is cheaper than shuffling the raw logs.
+        """
+        zones = materialize(zones.select("zone"), "zones")
+        logs = [self.market, self.weather]
+        if zones.count() <= MAX_BROADCAST_ZONES:
+            logs = [log.join(F.broadcast(zones), "zone", "left_semi") for log in logs]
+        return point_in_time_mart(*logs, self.sites, settings, zones)
+
     def mart(self, settings: Settings = DEFAULTS, zones: DataFrame | None = None) -> DataFrame:
         """The `point_in_time_mart` of these inputs."""
         return point_in_time_mart(self.market, self.weather, self.sites, settings, zones)

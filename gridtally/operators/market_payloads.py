@@ -4,12 +4,14 @@ A *request* is a dataset, zone and retrieval time. It is answered in one or more
 responses, which may overlap; later chunks have higher ids.
 """
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridtally.functions.market_time import delivery_date
+from gridtally.functions.market_time import delivery_date, instant
 from gridtally.functions.parsing import parse_number, parse_offset_time
-from gridtally.names import DAY, DAY_AHEAD_PRICE, GENERATION, RETRIEVED, TIME
+from gridtally.names import DAY, DAY_AHEAD_PRICE, GENERATION, MARKET_DATASETS, RETRIEVED, TIME
 from gridtally.settings import DEFAULTS, Settings
 
 REQUEST = ("zone", "dataset", RETRIEVED)
@@ -97,6 +99,27 @@ def market_rows(responses: DataFrame, settings: Settings = DEFAULTS) -> DataFram
     return net_generation(to_long(clip_to_days(merge_chunks(read_lines(responses)), settings)))
 
 
+def wide_rows(wide: DataFrame, dataset: str, retrieved_at: datetime, settings: Settings = DEFAULTS) -> DataFrame:
+    """What a wide table offers to the lake, as one retrieval of a dataset.
+
+    It has one row per `zone` and `valid_time_utc`. Its other columns are read like a response's.
+    """
+    if dataset not in MARKET_DATASETS:
+        raise ValueError(f"unknown dataset {dataset!r}; choose from {MARKET_DATASETS}")
+    header = [TIME, *[name for name in wide.columns if name not in ("zone", TIME)]]
+    lines = wide.dropna(subset=["zone", TIME]).select(
+        "zone",
+        TIME,
+        delivery_date(F.col(TIME), settings.timezone).alias(DAY),
+        F.lit(dataset).alias("dataset"),
+        instant(retrieved_at).alias(RETRIEVED),
+        F.lit(0).cast("long").alias("response_id"),
+        F.lit(header).alias("header"),
+        F.array(*[F.col(f"`{name}`").cast("string") for name in header]).alias("fields"),
+    )
+    return net_generation(to_long(lines.distinct()))
+
+
 def market_rejects(responses: DataFrame) -> DataFrame:
     """One row per response that failed, holds no data or has unreadable lines, with the reason."""
     written = F.col("line") != ""

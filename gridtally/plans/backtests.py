@@ -22,7 +22,7 @@ def _features(inputs: MartInputs, settings: Settings = DEFAULTS) -> DataFrame:
     """The features that any fit can use: a zone with fewer days than the minimum history has no fit."""
     zones = zone_inputs(inputs.market, inputs.weather)
     long_enough = zones.where(F.least("outturn_days", "weather_days") >= settings.min_train_days)
-    return feature_matrix(inputs.mart(settings, long_enough), settings)
+    return feature_matrix(inputs.mart_of(long_enough, settings), settings)
 
 
 def _fold_rows(spark: SparkSession, data_dir: str) -> DataFrame:

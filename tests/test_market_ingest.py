@@ -7,11 +7,11 @@ from itertools import permutations
 import pytest
 
 from gridtally import DayRange
-from gridtally.jobs.ingest import lake_reports, land_market
+from gridtally.jobs.ingest import lake_reports, land_market, land_wide_table
 from gridtally.names import DAY_AHEAD_PRICE, FORECAST, GENERATION
 from gridtally.operators.market_payloads import market_rows
 from gridtally.sources.lake import MARKET, Log
-from tests.support import FETCHED, HOUR, at, log_row, market_response, records, table
+from tests.support import FETCHED, HOUR, at, frame, log_row, market_response, records, table
 
 TEN, ELEVEN = "2026-01-15 10:00:00+01:00", "2026-01-15 11:00:00+01:00"
 TEN_UTC, ELEVEN_UTC = at("2026-01-15 09:00"), at("2026-01-15 10:00")
@@ -112,6 +112,17 @@ def test_day_by_day_runs_store_what_one_run_does(spark, tmp_path):
     assert landed(spark, tmp_path) == decoded(spark, response)
 
 
+def test_a_wide_table_lands_like_a_response(spark, tmp_path):
+    rows = [("A", TEN_UTC, 1e-5, 3, "n/e"), ("A", ELEVEN_UTC, float("nan"), None, " 4 ")]
+    wide = frame(spark, "zone string, time timestamp_ntz, a double, b int, c string", rows + rows[:1]).toDF(
+        "zone", "valid_time_utc", "Hydro|Actual Aggregated", "Hydro|Actual Consumption", "Misc. gas|Actual Aggregated"
+    )
+    land_wide_table(wide, GENERATION, FETCHED, str(tmp_path))
+    assert landed(spark, tmp_path) == [(TEN_UTC, "Hydro", 1e-5 - 3), (ELEVEN_UTC, "Misc. gas", 4)]
+    with pytest.raises(ValueError, match="unknown dataset"):
+        land_wide_table(wide, "generation", FETCHED, str(tmp_path))
+
+
 def test_bad_responses_are_reported_and_write_no_log(spark, tmp_path):
     failed = market_response(1, "time,Solar", f"{TEN},1", error_text="timed out")
     land(spark, tmp_path, failed, market_response(2, body=None), market_response(3, "<html>", "busy", "</html>"))

@@ -2,6 +2,7 @@ import pandas as pd
 import pytest
 
 from gridtally import Settings
+from gridtally.jobs import marts
 from gridtally.jobs.marts import MartInputs, publish_mart
 from gridtally.jobs.outputs import Outputs
 from gridtally.names import WIND_DIRECTION
@@ -10,7 +11,9 @@ from tests.support import (
     FETCHED,
     HOUR,
     QUARTER,
+    assert_same_rows,
     at,
+    frame,
     interval_rows,
     only_row,
     records,
@@ -89,6 +92,16 @@ def test_a_mart_can_be_built_as_of_a_past_instant(spark, tmp_path):
     assert records(MartInputs.read(spark, folder, as_of=FETCHED).mart(), "actual_mw") == [(111,)]
 
 
+@pytest.mark.parametrize("limit", [0, 1])
+def test_a_selection_of_zones_is_broadcast_only_within_the_limit(spark, odd_dir, monkeypatch, capsys, limit):
+    monkeypatch.setattr(marts, "MAX_BROADCAST_ZONES", limit)
+    given = MartInputs.read(spark, odd_dir)
+    selected = given.mart_of(frame(spark, "zone string", [("a",)]))
+    assert_same_rows(selected, given.mart().where("zone = 'a'"))
+    selected.explain("extended")
+    assert ("strategy=broadcast" in capsys.readouterr().out) == bool(limit)
+
+
 def test_publishing_reports_refused_zones_and_rebuilds_only_those_asked_for(spark, tmp_path):
     def market(actual):
         return [
