@@ -1,6 +1,7 @@
 """The command line: one subcommand per job, and `query` for any ready-made query."""
 
 import argparse
+import logging
 from collections.abc import Sequence
 from dataclasses import fields
 from datetime import date, datetime
@@ -184,6 +185,8 @@ def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command and print the first rows of its result."""
     args = parse_arguments(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("gridtally").setLevel(logging.INFO)
     try:
         result = args.run(create_session(), args)
     except (UnusableInput, FileNotFoundError) as problem:

@@ -1,5 +1,6 @@
 """Running the fits of a backtest: many small ones side by side, and very large ones through MLlib."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -18,6 +19,8 @@ from gridtally.operators.walk_forward import FIT, in_history, training_days
 from gridtally.settings import Learner
 from gridtally.sources.scratch import materialize
 
+logger = logging.getLogger(__name__)
+
 # Workers then need numpy and pyarrow, but no copy of this package.
 cloudpickle.register_pickle_by_value(boosting)
 
@@ -53,6 +56,7 @@ def fit_and_predict(packed: DataFrame, served: DataFrame, recipes: Sequence[Reci
     small = F.col("fit_rows") <= limits[F.col("recipe")]
     models = served.select(*MODEL).distinct()
     small_count, large_count = models.agg(F.count_if(small), F.count_if(~small)).first()
+    logger.info("%d models are fitted in one task each and %d across the cluster", small_count, large_count)
 
     parts = [_fit_in_tasks(packed, served.where(small), recipes, small_count)]
     if large_count:

@@ -39,7 +39,11 @@ def generation_means(log: DataFrame) -> DataFrame:
 
 
 def generation_mix(log: DataFrame, means: DataFrame, size: int = MIX_SIZE) -> DataFrame:
-    """The grid of each zone's `size` largest technologies by `generation_means`, with all others summed as 'Other'."""
+    """The grid of each zone's `size` largest technologies by `generation_means`, the others summed as 'Other'.
+
+    A zone has at most `size` + 1 categories. Each time gets that many sums, which start at 0 and so
+    fill the gaps without pairing times with technologies.
+    """
     category = F.when(F.col("output_rank") <= size, F.col("technology")).otherwise(REMAINDER)
     categories = means.groupBy("zone").agg(F.sort_array(F.collect_set(category)).alias("categories"))
     own_place = F.nullif(F.array_position("categories", F.col("technology")), F.lit(0))

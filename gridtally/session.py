@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 STARTUP_OPTIONS = {
     "spark.ui.enabled": "false",
-    # Recording a call site for every column expression doubles the time to build the wide plans.
+    # Recording a call site for every column expression makes the wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The steps of a job share many stages; keep their compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",

@@ -49,9 +49,11 @@ class TemporaryFolder:
 
 def read_parquet(spark: SparkSession, path: str, columns: dict[str, str], optional: bool = False) -> DataFrame:
     """Read Parquet with a declared schema. An absent path is an error, or no rows if `optional`."""
-    if optional and not exists(spark, path):
+    if exists(spark, path):
+        return spark.read.schema(ddl(columns)).parquet(path).select(*columns)
+    if optional:
         return no_rows(spark, columns)
-    return spark.read.schema(ddl(columns)).parquet(path).select(*columns)
+    raise FileNotFoundError(f"the table {path} is missing")
 
 
 def append_parquet(rows: DataFrame, path: str, folders: Sequence[str] = ()) -> None:

@@ -9,6 +9,7 @@ without the millions of tiny files that a folder per zone and day would mean. A
 Parquet table reads the same way.
 """
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -22,6 +23,8 @@ from gridtally.sources import files
 from gridtally.sources.schemas import SCHEMAS
 from gridtally.sources.scratch import materialize
 
+logger = logging.getLogger(__name__)
+
 ROWS_PER_WRITER = 10_000_000
 
 
@@ -103,6 +106,7 @@ class Log:
         folders = self._layout.folders
         order = (*folders, *self._layout.order)
         row_count, folder_count = rows.agg(F.count("*"), F.count_distinct(*folders)).first()
+        logger.info("adding %d rows in %d folders to %s", row_count, folder_count, self._rows_path)
         if not row_count:
             return
         writers = max(row_count // ROWS_PER_WRITER, min(folder_count, self._spark.sparkContext.defaultParallelism))

@@ -10,6 +10,7 @@ write goes to a new numbered folder, which counts only once an empty marker file
 Nothing is deleted. Folders before the newest whole table are no longer read and may be expired.
 """
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,8 @@ from pyspark.sql import functions as F
 
 from gridtally.sources import files
 
+logger = logging.getLogger(__name__)
+
 _VERSION = "table_version"
 _MARKER = "_IS"
 
@@ -94,6 +97,7 @@ class PublishedTable:
         version = max(self._started_versions(), default=0) + 1
         rows.write.parquet(self._folder(version))
         files.create_marker(self._spark, f"{self._folder(version)}/{'.'.join([_MARKER, kind, *keys])}")
+        logger.info("published %s (%s)", self._folder(version), kind)
         self._schema = rows.schema
         return version
 

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridtally import DayRange
+from gridtally.errors import UnusableInput
 from gridtally.jobs import refresh
 from gridtally.jobs.ingest import backfill, lake_reports
 from gridtally.jobs.marts import build_marts
@@ -94,6 +95,11 @@ def test_a_full_refresh_can_be_restarted_after_a_stop(spark, tmp_path, data_dir,
     assert outputs.read("checks").where("zone = 'sound'").count() == 7
 
 
+def test_a_lake_cannot_be_its_own_archive(spark, tmp_path, data_dir):
+    with pytest.raises(UnusableInput, match="count twice"):
+        refresh.full_refresh(spark, data_dir, f"{tmp_path}/lake", f"{tmp_path}/out", archive_dir=f"{tmp_path}/lake/")
+
+
 def test_a_backfill_in_parts_stores_what_one_run_does(spark, tmp_path, odd_dir):
     early = backfill(spark, odd_dir, str(tmp_path), DayRange(last=date(2026, 10, 25)))
     assert early.agg(F.max("delivery_date")).first()[0] == date(2026, 10, 25)
