@@ -44,6 +44,7 @@ _OPTIONS: dict[str, dict] = {
     "--first-day": {"type": date.fromisoformat, "help": "first delivery day, included"},
     "--last-day": {"type": date.fromisoformat, "help": "last delivery day, included"},
     "--baseline": {"nargs": "+", "choices": BOTH_BASELINES, "default": BOTH_BASELINES},
+    "--cap-gaps": {"action": "store_true", "help": "let no interval outlast its series' usual step"},
     "--landing": {"required": True, "help": "folder in which Parquet files arrive"},
     "--checkpoint": {"required": True, "help": "folder that remembers which files were processed"},
     "--files-per-batch": {"type": int, "help": "default: all that have arrived"},
@@ -110,7 +111,7 @@ def _build_marts(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _settle(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Settle the nominations of the input folder against the lake's outturn and prices."""
     schedule, outputs = latest_nominations(read_table(spark, args.input, "nominations")), Outputs(spark, args.output)
-    settle_schedule(read_table(spark, args.lake, "market_log"), schedule, outputs)
+    settle_schedule(read_table(spark, args.lake, "market_log"), schedule, outputs, args.cap_gaps)
     return outputs.read("settlement_summary")
 
 
@@ -149,7 +150,7 @@ _COMMANDS = {
     "follow-values": (_follow_values, (*_STREAM, "--output")),
     "follow-cost": (_follow_cost, (*_STREAM, "--output", "--timezone")),
     "build-marts": (_build_marts, ("--lake", "--output", "--sites", "--as-of", *_MODEL, *_TRAINING)),
-    "settle": (_settle, ("--input", "--lake", "--output")),
+    "settle": (_settle, ("--input", "--lake", "--output", "--cap-gaps")),
     "report": (_report, ("--output", *_DAYS, "--baseline")),
     "refresh": (_refresh, ("--input", "--lake", "--output", "--archive", *_MODEL, *_TRAINING)),
     "scan": (_scan, ("--lake", "--zones", *_DAYS)),

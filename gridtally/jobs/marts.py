@@ -13,8 +13,9 @@ from gridtally.jobs.outputs import Outputs, run_together, time_ordered
 from gridtally.names import INTERVAL, SERIES
 from gridtally.operators import verdicts
 from gridtally.operators.backtest import Backtest, candidate_schedule, walk_forward_predict
+from gridtally.operators.coverage import infer_resolution
 from gridtally.operators.features import feature_matrix
-from gridtally.operators.intervals import forecast_times, timed_intervals, with_interval_hours
+from gridtally.operators.intervals import cap_interval_hours, forecast_times, timed_intervals, with_interval_hours
 from gridtally.operators.joins import join_summary, union_feeds
 from gridtally.operators.mart import point_in_time_mart, zone_inputs
 from gridtally.operators.revisions import known_at
@@ -116,9 +117,15 @@ def publish_settlement(intervals: DataFrame, outputs: Outputs) -> DataFrame:
     return settled
 
 
-def settle_schedule(log: DataFrame, schedule: DataFrame, outputs: Outputs) -> DataFrame:
-    """`publish_settlement` for any table with one `candidate_mw` per series and valid time."""
-    return publish_settlement(timed_intervals(log, schedule), outputs)
+def settle_schedule(log: DataFrame, schedule: DataFrame, outputs: Outputs, cap_gaps: bool = False) -> DataFrame:
+    """`publish_settlement` for any table with one `candidate_mw` per series and valid time.
+
+    With `cap_gaps`, the error before a gap in the forecast isn't charged for the whole gap.
+    """
+    intervals = timed_intervals(log, schedule)
+    if cap_gaps:
+        intervals = cap_interval_hours(intervals, infer_resolution(log))
+    return publish_settlement(intervals, outputs)
 
 
 def _series_status(series: DataFrame, mart: DataFrame, settled: DataFrame, cost_gate: DataFrame) -> DataFrame:

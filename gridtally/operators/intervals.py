@@ -20,6 +20,7 @@ from gridtally.names import (
     SERIES_DAY,
     TIME,
 )
+from gridtally.operators.joins import join_summary
 from gridtally.operators.revisions import is_series, select_series
 
 # A series' last interval has no successor to measure against, so it counts as one quarter-hour.
@@ -115,6 +116,18 @@ def timed_intervals(log: DataFrame, schedule: DataFrame | None = None, with_firs
     return with_interval_hours(spine_join(log, schedule, with_first), day_index(forecast_times(log)))
 
 
+def cap_interval_hours(intervals: DataFrame, resolution: DataFrame) -> DataFrame:
+    """Keep a gap from stretching the row before it: no interval outlasts its series' median step.
+
+    `resolution` is the result of `infer_resolution`.
+    """
+    steps = resolution.where(is_series(FORECAST)).select(
+        "zone", F.col("variable").alias("technology"), (F.col("median_step_seconds") / 3600).alias("step_hours")
+    )
+    capped = F.least("interval_hours", "step_hours")
+    return join_summary(intervals, steps, SERIES, "left").withColumn("interval_hours", capped).drop("step_hours")
+
+
 def intervals_on(log: DataFrame, days: DataFrame) -> DataFrame:
     """`timed_intervals` for just some rows of a `day_index`."""
     return with_interval_hours(spine_join(log.join(days, ["zone", DAY], "left_semi")), days)

@@ -40,7 +40,8 @@ def settlement_mart(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def settlement_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' baseline cost, own cost and savings."""
-    return settlement.settlement_summary(settlement.settlement_mart(_nominated_intervals(spark, data_dir)))
+    settled = settlement.settlement_mart(_nominated_intervals(spark, data_dir))
+    return settlement.settlement_summary(settled).drop("scored_baseline_cost_eur")
 
 
 def unit_savings(spark: SparkSession, data_dir: str) -> DataFrame:

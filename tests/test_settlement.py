@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridtally import DayRange
+from gridtally.jobs.marts import settle_schedule
 from gridtally.jobs.outputs import Outputs
 from gridtally.jobs.report import build_report
 from gridtally.operators import reports
@@ -13,7 +14,7 @@ from gridtally.operators.intervals import latest_nominations, with_interval_hour
 from gridtally.operators.schedules import with_naive_schedules
 from gridtally.operators.settlement import settlement_mart
 from gridtally.plans import settlement
-from tests.support import HOUR, QUARTER, at, records, series_frame, table, times
+from tests.support import HOUR, QUARTER, at, interval_rows, records, series_frame, table, times
 
 VALUES = (
     "interval_hours double, tso_forecast_mw double, actual_mw double, candidate_mw double, "
@@ -59,6 +60,17 @@ def test_an_interval_lasts_until_the_next_one_across_any_gap(spark):
     assert [hours for _, hours in records(timed, "valid_time_utc", "interval_hours")] == [1, 0.25, 240, 0.25]
 
 
+@pytest.mark.parametrize(("cap_gaps", "hours"), [(False, [1, 1, 48, 0.25]), (True, [1, 1, 1, 0.25])])
+def test_settling_a_schedule_across_a_gap(spark, cap_gaps, hours):
+    moments, outputs = [*times("2026-01-15 10:00", 3), at("2026-01-17 12:00")], Outputs(spark)
+    log = table(spark, "market_log", [row for time in moments for row in interval_rows(time, 100, 101, (50, 40, 90))])
+    settled = settle_schedule(log, series_frame(spark, "candidate_mw double", [(moments[0], 101)]), outputs, cap_gaps)
+    assert [length for _, length in records(settled, "valid_time_utc", "interval_hours")] == hours
+    totals = records(outputs.read("settlement_summary"), "baseline_cost_eur", "scored_baseline_cost_eur", "savings_eur")
+    assert totals == [(10 * sum(hours), 10, 10)]
+    assert records(outputs.read("settlement_checks"), "check_name", "passed") == [("well_posed", True)]
+
+
 def test_the_last_nomination_counts_and_a_null_withdraws(spark):
     submissions = {
         "resubmitted": [(1, 9.0), (2, 5.0)],
