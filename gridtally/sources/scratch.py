@@ -1,7 +1,7 @@
 """Intermediate results on shared storage, where they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -42,9 +42,18 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, options: Mapping[str, str] | None = None) -> DataFrame:
     """Compute rows once for several readers, each of which then scans only the columns it needs."""
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, purpose)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _store(rows, scratch_folder(rows.sparkSession, purpose), options)
+
+
+def materialize_step(spark: SparkSession, purpose: str, step: Callable[[], DataFrame]) -> DataFrame:
+    """Keep the result of a step, and free all other scratch data that the step made."""
+    folder = scratch_folder(spark, purpose)
+    with scratch_scope():
+        return _store(step(), folder)
+
+
+def _store(rows: DataFrame, folder: str, options: Mapping[str, str] | None = None) -> DataFrame:
+    rows.write.options(**(options or {})).parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
