@@ -26,15 +26,23 @@ def loss_and_gradients(
     return loss, forward * backward - truth, expected_pairs - true_pairs
 
 
-def decisive_lead(transitions: np.ndarray) -> np.ndarray:
-    """For each other tag, the most that transitions can favour it over tag 0.
+def independent_loss(scores: np.ndarray, tags: np.ndarray) -> tuple[float, np.ndarray]:
+    """The same loss without transitions, and its gradient by scores."""
+    scores = scores - scores.max(axis=1, keepdims=True)
+    scores -= np.log(np.exp(scores).sum(axis=1, keepdims=True))
+    truth = tags[:, None] == np.arange(scores.shape[1])[:, None]
+    return -scores[truth].sum(), np.exp(scores) - truth
+
+
+def decisive_lead(transitions: np.ndarray) -> float:
+    """The most that transitions can favour another tag over tag 0.
 
     Where tag 0 leads all others by more, every best path takes it. Such places cut a text into
     stretches that can be decoded separately without changing the best path of the whole.
     """
     entering = (transitions - transitions[:, :1]).max(axis=0)
     leaving = (transitions - transitions[:1]).max(axis=1)
-    return (entering + leaving)[1:]
+    return (entering + leaving).max()
 
 
 def best_paths(scores: np.ndarray, starts: np.ndarray, transitions: np.ndarray) -> np.ndarray:

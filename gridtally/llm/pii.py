@@ -1,6 +1,7 @@
 """Finding and redacting personal data: validated patterns, and a BiLSTM-CRF for the spellings that they miss."""
 
 import re
+import string
 from collections.abc import Iterator
 from functools import cache
 
@@ -17,6 +18,7 @@ from gridtally.llm.tagger import Span, SpanTagger
 _SPAN_TYPE = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "by_pattern": pa.bool_()})
 # Nothing shorter can be an address or a number; such a span is a stray prediction.
 _SHORTEST_SPAN = 7
+_ALPHANUMERIC = frozenset(string.ascii_letters + string.digits)
 
 
 def _is_ip(match: str) -> bool:
@@ -61,7 +63,7 @@ def starter_tagger() -> SpanTagger:
     return SpanTagger.fit(starter_examples())
 
 
-def train_tagger(labelled: DataFrame, max_examples: int = 10_000, steps: int = 700) -> SpanTagger:
+def train_tagger(labelled: DataFrame, max_examples: int = 10_000, steps: int = 450) -> SpanTagger:
     """Train on at most `max_examples` rows of `text` and `spans` (`kind`, `start`, `end`), chosen by hash.
 
     Rows with a null are skipped. Without any span, the tagger finds nothing.
@@ -107,16 +109,24 @@ def _scan(texts: pa.Array, tagger: SpanTagger) -> Iterator[tuple[str, list[tuple
         can_match = pc.match_substring_regex(part, "[0-9@]").to_pylist()
         for text, tagged, search in zip(strings, tagger.find(strings), can_match):
             matched = pattern_spans(text) if search else []
-            spans = [(*span, True) for span in matched] + [(*span, False) for span in _beside(tagged, matched, len(text))]
+            spans = [(*span, True) for span in matched] + [(*span, False) for span in _added(tagged, matched, text)]
             yield text, sorted(spans, key=lambda span: (kinds.index(span[0]), span[1]))
 
 
-def _beside(tagged: list[Span], matched: list[Span], length: int) -> list[Span]:
-    """The tagged spans that are long enough and touch no character of a match."""
-    taken = np.zeros(length, bool)
+def _added(tagged: list[Span], matched: list[Span], text: str) -> Iterator[Span]:
+    """The tagged spans that touch no match or earlier span, widened so as not to end inside a word or number."""
+    taken = np.zeros(len(text), bool)
     for _, start, end in matched:
         taken[start:end] = True
-    return [span for span in tagged if span.end - span.start >= _SHORTEST_SPAN and not taken[span.start : span.end].any()]
+    for kind, start, end in tagged:
+        if end - start < _SHORTEST_SPAN or taken[start:end].any():
+            continue
+        while start and not taken[start - 1] and _ALPHANUMERIC.issuperset(text[start - 1 : start + 1]):
+            start -= 1
+        while end < len(text) and not taken[end] and _ALPHANUMERIC.issuperset(text[end - 1 : end + 1]):
+            end += 1
+        taken[start:end] = True
+        yield Span(kind, start, end)
 
 
 def _masked(text: str, spans: list[tuple]) -> str:

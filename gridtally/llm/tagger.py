@@ -14,12 +14,12 @@ from gridtally.llm import crf
 from gridtally.llm.optimiser import Adam
 from gridtally.llm.ragged import offsets_of, ranges, run_starts
 
-_EMBEDDING, _HIDDEN = 8, 12
+_EMBEDDING, _HIDDEN = 7, 8
 # A window scores `_CORE` characters, and reads `_MARGIN` more on each side that it shares with its neighbours.
 _CORE, _MARGIN = 256, 32
 _WINDOWS_AT_ONCE = 512
 _TRAINING_WINDOW, _TRAINING_BATCH = 72, 48
-_TRANSITION_LIMIT = 1.25
+_TRANSITION_LIMIT = 1.0
 
 # Characters are read as ASCII, with one symbol for all digits, no case, and `?` for everything else.
 _SYMBOLS = 128
@@ -65,7 +65,7 @@ class SpanTagger:
     weights: Weights
 
     @classmethod
-    def fit(cls, examples: Sequence[Example], steps: int = 700, seed: int = 0) -> "SpanTagger":
+    def fit(cls, examples: Sequence[Example], steps: int = 450, seed: int = 0) -> "SpanTagger":
         """Train on texts with labelled spans. Half of each batch is cut around a span, and half anywhere."""
         kinds = tuple(sorted({kind for _, spans in examples for kind, _, _ in spans}))
         rng = np.random.default_rng(seed)
@@ -108,23 +108,29 @@ class SpanTagger:
         counts = -(-lengths // _CORE)
         starts = np.repeat(origins, counts) + ranges(0, counts) * _CORE
         ends = np.repeat(origins + lengths, counts)
-        lead = crf.decisive_lead(self.weights.transitions)[:, None]
+        lead = crf.decisive_lead(self.weights.transitions)
         for first in range(0, len(starts), _WINDOWS_AT_ONCE):
             part = slice(first, first + _WINDOWS_AT_ONCE)
             symbols = stream[np.arange(-_MARGIN, _CORE + _MARGIN)[:, None] + starts[part]]
             scores = _scores(self.weights, symbols)[_MARGIN:-_MARGIN]
-            window, time = np.nonzero(((scores[:, 1:] + lead).max(axis=1) >= scores[:, 0]).T)
+            window, time = np.divmod(np.flatnonzero((scores[:, 1:].max(axis=1) + lead >= scores[:, 0]).T), _CORE)
             places = starts[part][window] + time
             inside = places < ends[part][window]
             yield places[inside], scores[time[inside], :, window[inside]]
 
 
 def loss_and_gradients(weights: Weights, symbols: np.ndarray, tags: np.ndarray) -> tuple[float, Weights]:
-    """The CRF's negative log likelihood of tagged windows, and its gradients by back-propagation through time."""
+    """The loss of tagged windows, and its gradients by back-propagation through time.
+
+    To the CRF's negative log likelihood it adds that of each character on its own. This makes plain text
+    decisive without help from the transitions, so that little of a corpus is left for Viterbi to decode.
+    """
     trace: list[tuple[np.ndarray, ...]] = []
     scores = _scores(weights, symbols, trace)
     inputs, gates, cells = (np.array(part) for part in zip(*trace))
     loss, by_score, by_transition = crf.loss_and_gradients(scores, tags, weights.transitions)
+    own_loss, by_single_score = crf.independent_loss(scores, tags)
+    loss, by_score = loss + own_loss, by_score + by_single_score
 
     admit, keep, show, fresh = np.split(gates, 4, axis=2)
     squashed, earlier = np.tanh(cells), np.concatenate([np.zeros_like(cells[:1]), cells[:-1]])
@@ -156,14 +162,13 @@ def _scores(weights: Weights, symbols: np.ndarray, trace: list | None = None) ->
     steps, windows = symbols.shape
     dtype = weights.gates.dtype
     inputs = np.zeros((2, _HIDDEN + _EMBEDDING + 1, windows), dtype)
-    inputs[:, -1] = 1
     state, cell = inputs[:, :_HIDDEN], np.zeros((2, _HIDDEN, windows), dtype)
     gates = np.empty((2, 4 * _HIDDEN, windows), dtype)
     sigmoids, (admit, keep, show, fresh) = gates[:, : 3 * _HIDDEN], np.split(gates, 4, axis=1)
-    work, scores = np.empty_like(cell), np.empty((steps, 2, len(weights.bias), windows), dtype)
-    vectors = weights.embedding.T.copy().take(symbols, axis=0).mT
+    work, scores = np.empty_like(cell), np.full((steps, len(weights.bias), windows), weights.bias)
+    vectors = np.c_[weights.embedding.T, np.ones(_SYMBOLS, dtype)].copy().take(symbols, axis=0).mT
     for time in range(steps):
-        inputs[0, _HIDDEN:-1], inputs[1, _HIDDEN:-1] = vectors[time], vectors[-1 - time]
+        inputs[0, _HIDDEN:], inputs[1, _HIDDEN:] = vectors[time], vectors[-1 - time]
         np.tanh(np.matmul(weights.gates, inputs, out=gates), out=gates)
         sigmoids += 1
         sigmoids *= 0.5
@@ -172,8 +177,10 @@ def _scores(weights: Weights, symbols: np.ndarray, trace: list | None = None) ->
         if trace is not None:
             trace.append((inputs.copy(), gates.copy(), cell.copy()))
         np.multiply(show, np.tanh(cell, out=work), out=state)
-        np.matmul(weights.output, state, out=scores[time])
-    return scores[:, 0] + scores[::-1, 1] + weights.bias
+        forward, backward = weights.output @ state
+        scores[time] += forward
+        scores[-1 - time] += backward
+    return scores
 
 
 def _encode(text: str) -> bytes:
