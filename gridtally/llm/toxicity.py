@@ -1,4 +1,7 @@
-"""Grading how toxic documents are, by ordinal regression on their words."""
+"""Grading how toxic documents are, by ordinal regression on their words.
+
+The beginning of a long word counts as a word too, so that the rare forms of a stem share their evidence.
+"""
 
 from dataclasses import dataclass, replace
 
@@ -15,7 +18,8 @@ from gridtally.llm.ragged import list_array, offsets_of, text_slices
 from gridtally.llm.words import NON_ALPHANUMERIC, split_words
 from gridtally.sources.scratch import materialize, scratch_scope
 
-_USUAL_WORDS = 300
+_STEM_BYTES = 6
+_USUAL_WORDS = 400
 
 
 @dataclass(frozen=True)
@@ -49,14 +53,14 @@ class SeverityModel:
 
     def predict(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The expected and the median grade of each text."""
-        words = split_words(pc.utf8_lower(texts), NON_ALPHANUMERIC)
-        counts = _count_known(self.vocabulary, words.hashes.view(np.int64), words.offsets)
-        expected, median = self.regression.predict(_features(counts, words.counts))
-        return expected * (words.counts > 0), median * (words.counts > 0)
+        words, offsets = _words_and_stems(texts)
+        lengths = np.diff(offsets)
+        expected, median = self.regression.predict(_features(_count_known(self.vocabulary, words, offsets), lengths))
+        return expected * (lengths > 0), median * (lengths > 0)
 
 
 def graded_sample(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, max_words: int = 4096, min_evidence: float = 15.0
+    docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, max_words: int = 4096, min_evidence: float = 18.0
 ) -> GradedSample:
     """Prepare training data from `labels` (`doc_id`, `grade`; 0 is clean and higher is worse).
 
@@ -132,12 +136,16 @@ def _telltale_words(bags: DataFrame, max_words: int, min_evidence: float) -> np.
     return telling.orderBy(evidence.desc(), "word").limit(max_words).toArrow()["word"].to_numpy()
 
 
+def _words_and_stems(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    hashes, offsets = split_words(pc.utf8_lower(texts), NON_ALPHANUMERIC).with_stems(_STEM_BYTES)
+    return hashes.view(np.int64), offsets
+
+
 def _word_bags(texts: pa.Array) -> pa.Array:
     bags = []
     for _, part in text_slices(texts):
-        words = split_words(pc.utf8_lower(part), NON_ALPHANUMERIC)
-        own_words = np.split(words.hashes.view(np.int64), words.offsets[1:-1])
-        bags += [np.unique(own, return_counts=True) for own in own_words]
+        words, offsets = _words_and_stems(part)
+        bags += [np.unique(own, return_counts=True) for own in np.split(words, offsets[1:-1])]
     distinct, counts = zip(*bags)
     offsets = offsets_of([len(own) for own in distinct])
     lists = [list_array(offsets, np.concatenate(column)) for column in (distinct, counts)]
