@@ -124,10 +124,10 @@ def _with_verdict(measured: Column, rules: QualityRules) -> Column:
 def _repeated_words(words: Column, width: int) -> Column:
     """Most texts are cleared by their windows' hashes all being different. The others compare the words."""
     last = F.size(words) - width
-    places = F.sequence(F.lit(0), last)
 
-    def window(place: Column) -> list[Column]:
-        return [words[place + step] for step in range(width)]
+    def window(place: Column) -> Column:
+        spelt = F.concat_ws(" ", *[words[place + step] for step in range(width)])
+        return F.struct(spelt.alias("window"), place.alias("place"))
 
     def repeated_places(ordered: Column) -> Column:
         def has_twin(entry: Column, rank: Column) -> Column:
@@ -138,16 +138,25 @@ def _repeated_words(words: Column, width: int) -> Column:
     def covered(starts: Column) -> Column:
         return _total(F.transform(starts, lambda start, rank: F.least(F.get(starts, rank + 1) - start, F.lit(width))))
 
-    hashes = F.transform(places, lambda place: F.xxhash64(*window(place)))
-    windows = F.transform(
-        places, lambda place: F.struct(F.concat_ws(" ", *window(place)).alias("window"), place.alias("place"))
-    )
+    windows = F.transform(F.sequence(F.lit(0), last), window)
     return (
         F.when(last <= 0, 0)
-        .when(F.size(F.array_distinct(hashes)) == last + 1, 0)
+        .when(F.size(F.array_distinct(_window_hashes(words, width))) == F.size(words), 0)
         .otherwise(let(let(F.sort_array(windows), repeated_places), covered))
     )
 
 
+def _window_hashes(words: Column, width: int) -> Column:
+    """A hash of the `width` words from each word on, built by joining two windows of half the width."""
+    if width == 1:
+        return words
+
+    def joined(halves: Column) -> Column:
+        later = F.slice(halves, width // 2 + 1, F.size(halves))
+        return F.zip_with(halves, later, lambda first, second: F.xxhash64(first, second))
+
+    return let(_window_hashes(words, width - width // 2), joined)
+
+
 def _total(numbers: Column) -> Column:
     return F.aggregate(numbers, F.lit(0), lambda total, number: total + number)
