@@ -3,7 +3,9 @@
 The beginning of a long word counts as a word too, so that the rare forms of a stem share their evidence.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -19,6 +21,8 @@ from gridtally.llm.words import NON_ALPHANUMERIC, split_words
 from gridtally.sources.scratch import materialize, scratch_scope
 
 _STEM_BYTES = 6
+_SKETCH_WORDS = 8
+_MIN_LIFT = 10
 _USUAL_WORDS = 400
 
 
@@ -65,28 +69,23 @@ def graded_sample(
     """Prepare training data from `labels` (`doc_id`, `grade`; 0 is clean and higher is worse).
 
     At most `max_examples` labelled documents are used, chosen by a hash of the id. Labels with a null are
-    skipped, and of several for one id the highest counts. The vocabulary is the at most `max_words` words that
-    are most clearly more frequent in toxic texts, with a G statistic of at least `min_evidence`.
+    skipped, and of several for one id the highest counts. Copies count once, or every word of a much-copied
+    text would look telling. The vocabulary is the at most `max_words` words that are most clearly more frequent
+    in toxic texts: at least ten times, with a G statistic of at least `min_evidence`.
     """
     known = labels.select("doc_id", F.col("grade").cast("int")).dropna()
     graded = known.groupBy("doc_id").agg(F.max("grade").alias("grade"))
     with scratch_scope():
         chosen = materialize(graded.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples), "chosen-labels")
-        texts = docs.select("doc_id", "text").join(broadcast_if_few(chosen), "doc_id")
-        bag = F.arrow_udf(_word_bags, "length long, words array<long>, counts array<long>")("text")
-        bags = texts.select("doc_id", "grade", bag.alias("bag")).groupBy("doc_id", "grade").agg(F.max("bag").alias("bag"))
-        bags = materialize(bags.select("doc_id", "grade", "bag.*"), "word-bags")
+        labelled = docs.select("doc_id", "text").join(broadcast_if_few(chosen), "doc_id")
+        texts = labelled.groupBy("doc_id", "grade").agg(F.max("text").alias("text"))
+        bags = with_fields(texts, F.arrow_udf(_word_bags, "length long, words array<long>, counts array<long>")("text"))
+        # A bag's lowest hashes are a sketch of it, which near copies mostly share.
+        alike = bags.groupBy("grade", F.slice("words", 1, _SKETCH_WORDS))
+        originals = alike.agg(F.min(F.struct("doc_id", "length", "words", "counts")).alias("bag"))
+        bags = materialize(originals.select("grade", "bag.*"), "word-bags")
         vocabulary = _telltale_words(bags, max_words, min_evidence)
-
-        def keep_known(batches):
-            for batch in batches:
-                column = pd.Index(vocabulary).get_indexer(batch["words"].flatten().to_numpy())
-                offsets = offsets_of(column >= 0)[offsets_of(batch["words"].value_lengths().to_numpy())]
-                counts = batch["counts"].flatten().to_numpy()
-                kept = [list_array(offsets, values[column >= 0]) for values in (column, counts)]
-                yield pa.record_batch([*batch.columns[:3], *kept], names=batch.schema.names)
-
-        table = bags.mapInArrow(keep_known, bags.schema).toArrow().sort_by("doc_id")
+        table = bags.mapInArrow(partial(_known_words, vocabulary=vocabulary), bags.schema).toArrow().sort_by("doc_id")
     rows = np.repeat(np.arange(len(table)), pc.list_value_length(table["words"]).to_numpy())
     columns, counts = (pc.list_flatten(table[name]).to_numpy() for name in ("words", "counts"))
     matrix = SparseRows((len(table), len(vocabulary)), rows, columns, counts)
@@ -132,7 +131,7 @@ def _telltale_words(bags: DataFrame, max_words: int, min_evidence: float) -> np.
         return sum(F.when(n > 0, 2 * n * F.log(n / ((toxic + clean) * usual))).otherwise(0) for n, usual in cells)
 
     evidence = surprise(toxic, clean) + surprise(all_toxic - toxic, all_clean - clean)
-    telling = tally.where((toxic > (toxic + clean) * share) & (evidence >= min_evidence))
+    telling = tally.where((toxic / all_toxic >= _MIN_LIFT * clean / all_clean) & (evidence >= min_evidence))
     return telling.orderBy(evidence.desc(), "word").limit(max_words).toArrow()["word"].to_numpy()
 
 
@@ -152,6 +151,15 @@ def _word_bags(texts: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([pa.array([own.sum() for own in counts]), *lists], ["length", "words", "counts"])
 
 
+def _known_words(batches: Iterator[pa.RecordBatch], vocabulary: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Word bags with only the words of the vocabulary, each as its place in it."""
+    for batch in batches:
+        column = pd.Index(vocabulary).get_indexer(batch["words"].flatten().to_numpy())
+        offsets = offsets_of(column >= 0)[offsets_of(batch["words"].value_lengths().to_numpy())]
+        kept = [list_array(offsets, values[column >= 0]) for values in (column, batch["counts"].flatten().to_numpy())]
+        yield pa.record_batch([*batch.columns[:-2], *kept], names=batch.schema.names)
+
+
 def _count_known(vocabulary: np.ndarray, words: np.ndarray, offsets: np.ndarray) -> SparseRows:
     column = pd.Index(vocabulary).get_indexer(words)
     places = np.flatnonzero(column >= 0)
