@@ -1,6 +1,9 @@
 """Builders for small input tables, and a comparison of results."""
 
+import io
 import json
+import re
+from contextlib import redirect_stdout
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 from zoneinfo import ZoneInfo
@@ -164,6 +167,19 @@ def only_row(rows: DataFrame) -> dict:
     return row.asDict()
 
 
+def without_broadcast(spark):
+    """A session that plans as if no input were small."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return re.sub(r"#\d+L?", "", text.getvalue())
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as database:
         for name in SCHEMAS:
