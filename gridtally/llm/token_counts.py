@@ -1,27 +1,17 @@
-"""Counting the tokens of a SentencePiece BPE model by rank-synchronous merging.
+"""Counting the tokens of a SentencePiece BPE model, by rank-synchronous merging of a batch's distinct pre-tokens."""
 
-The distinct pre-tokens of a batch lie in one ragged array. In each step every pre-token merges its
-own lowest-ranked pair, all at once, and those with no pair left drop out with their symbol count.
-"""
-
-import heapq
 import sys
 from itertools import pairwise
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from gridtally.llm.ragged import MEGABYTE, code_points, even_slices, offsets_of, packed_array, text_slices, unpacked
+from gridtally.llm.merging import MergeTable
+from gridtally.llm.ragged import MEGABYTE, code_points, offsets_of, packed_array, text_slices, unpacked
 
-_NO_MERGE = (1 << 30) - 1
-_PLACE_BITS = 32
-_SYMBOLS_PER_ARRAY = 1 << 17
-# One merge per step is quadratic in a pre-token's length, so a longer one takes its merges from a heap.
-_LONGEST_IN_ARRAY = 512
 _PROBE = "  Unbelievably, 1234 thermodynamicists'\n naïve   résumés <s>\t漢字 \U0001f9ff\U0001f9fe" + " " * 40
 
 
@@ -37,8 +27,7 @@ class PieceCounter:
         size = model.get_piece_size()
         reserved = (model.is_control, model.is_unknown, model.is_byte, model.is_unused)
         ids = {model.id_to_piece(i): i for i in range(size) if not any(test(i) for test in reserved)}
-        self._width = size + 4
-        self._dtype = np.min_scalar_type(self._width)
+        self._dtype = np.min_scalar_type(size + 4)
         self._tokens_of = np.r_[np.ones(size, np.int64), 1:5]
 
         characters = sorted(piece for piece in ids if len(piece) == 1)
@@ -49,17 +38,13 @@ class PieceCounter:
         adjacent = {left + right for piece in ids for left, right in pairwise(piece)}
         self._adjacent_letters = self._letter_of[code_points("".join(adjacent))].reshape(-1, 2)
 
-        merges = {
-            ids[piece[:cut]] * self._width + ids[piece[cut:]]: piece_id
+        merges = [
+            (ids[piece[:cut]], ids[piece[cut:]], piece_id, -model.get_score(piece_id))
             for piece, piece_id in ids.items()
             for cut in range(1, len(piece))
             if piece[:cut] in ids and piece[cut:] in ids
-        }
-        ranks = np.unique([-model.get_score(piece_id) for piece_id in merges.values()], return_inverse=True)[1]
-        # A pair that is not in the table is found at -1, the extra last entry.
-        self._pairs = pd.Index(list(merges))
-        self._merged = np.array([*merges.values(), 0])
-        self._rank = np.append(ranks, _NO_MERGE)
+        ]
+        self._merges = MergeTable(merges, size + 4)
         if self.count([_PROBE])[0] != len(model.encode(_PROBE)):
             raise ValueError(f"{model_path} is not a BPE model with byte fallback")
 
@@ -71,7 +56,8 @@ class PieceCounter:
         cuts = self._pre_token_offsets(letters, text_offsets)
         pre_tokens = packed_array(cuts, letters).dictionary_encode()
         offsets, distinct = unpacked(pre_tokens.dictionary, self._dtype)
-        counts = self._count_pre_tokens(self._symbol_of_letter[distinct], offsets)
+        survivors, lengths = self._merges.merge(self._symbol_of_letter[distinct], offsets)
+        counts = np.add.reduceat(self._tokens_of[survivors], offsets_of(lengths)[:-1])
         running = offsets_of(counts[pre_tokens.indices.to_numpy()])
         return np.diff(running[np.searchsorted(cuts, text_offsets)])
 
@@ -84,58 +70,6 @@ class PieceCounter:
         cut[text_offsets] = True
         return np.flatnonzero(cut)
 
-    def _count_pre_tokens(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        lengths = np.diff(offsets)
-        counts = np.zeros(len(lengths), np.int64)
-        usual = lengths <= _LONGEST_IN_ARRAY
-        for rows in even_slices(lengths, _SYMBOLS_PER_ARRAY):
-            part = symbols[offsets[rows.start] : offsets[rows.stop]][np.repeat(usual[rows], lengths[rows])]
-            counts[rows][usual[rows]] = self._merge_in_step(part.astype(np.int64), lengths[rows][usual[rows]])
-        for row in np.flatnonzero(~usual):
-            counts[row] = self._merge_from_heap(symbols[offsets[row] : offsets[row + 1]].tolist())
-        return counts
-
-    def _merge_in_step(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        counts = np.zeros(len(lengths), np.int64)
-        rows = np.arange(len(lengths))
-        while len(rows):
-            offsets = offsets_of(lengths)
-            pair = np.append(self._pairs.get_indexer(symbols[:-1] * self._width + symbols[1:]), -1)
-            pair[offsets[1:] - 1] = -1
-            # With the place in the low bits, the minimum is the leftmost pair of the lowest rank.
-            best = np.minimum.reduceat(self._rank[pair] << _PLACE_BITS | np.arange(len(pair)), offsets[:-1])
-            merging = best >> _PLACE_BITS != _NO_MERGE
-            counts[rows[~merging]] = np.add.reduceat(self._tokens_of[symbols], offsets[:-1])[~merging]
-            places = best[merging] & ((1 << _PLACE_BITS) - 1)
-            symbols[places] = self._merged[pair[places]]
-            survives = np.repeat(merging, lengths)
-            survives[places + 1] = False
-            symbols, lengths, rows = symbols[survives], lengths[merging] - 1, rows[merging]
-        return counts
-
-    def _merge_from_heap(self, symbols: list[int | None]) -> int:
-        """The same merges in the same order for one long pre-token, kept as a linked list."""
-        size = len(symbols)
-        before, after, heap = list(range(-1, size)), list(range(1, size + 1)), []
-
-        def offer(left: int) -> None:
-            if left >= 0 and (right := after[left]) < size:
-                if (key := symbols[left] * self._width + symbols[right]) in self._pairs:
-                    pair = self._pairs.get_loc(key)
-                    heapq.heappush(heap, (int(self._rank[pair]), left, right, symbols[left], symbols[right], pair))
-
-        for place in range(size):
-            offer(place)
-        while heap:
-            _, left, right, left_symbol, right_symbol, pair = heapq.heappop(heap)
-            if symbols[left] == left_symbol and symbols[right] == right_symbol:
-                symbols[left], symbols[right] = int(self._merged[pair]), None
-                after[left] = after[right]
-                before[after[left]] = left
-                offer(before[left])
-                offer(left)
-        return self._tokens_of[[symbol for symbol in symbols if symbol is not None]].sum()
-
 
 def count_tokens(docs: DataFrame, model_path: str) -> DataFrame:
     """Add `n_tokens`: how many ids SentencePiece's `encode` gives the whole text, without begin or end ids.
