@@ -23,16 +23,14 @@ from gridtally.sources.scratch import materialize, scratch_scope
 _STEM_BYTES = 6
 _SKETCH_WORDS = 8
 _MIN_LIFT = 10
-_USUAL_WORDS = 400
 
 
 @dataclass(frozen=True)
 class GradedSample:
-    """Labelled documents as the `counts` of the telltale words in `vocabulary`, with their lengths and grades."""
+    """Labelled documents as the `counts` of the telltale words in `vocabulary`, with their grades."""
 
     vocabulary: np.ndarray
     counts: SparseRows
-    lengths: np.ndarray
     grades: np.ndarray
 
     def graded_by_intensity(self) -> "GradedSample":
@@ -45,7 +43,7 @@ class GradedSample:
 
 @dataclass(frozen=True)
 class SeverityModel:
-    """An ordinal model over the logarithms of a text's length and of its counts of the words in `vocabulary`."""
+    """An ordinal model over the logarithms of a text's counts of the words in `vocabulary`."""
 
     vocabulary: np.ndarray
     regression: OrdinalModel
@@ -53,14 +51,14 @@ class SeverityModel:
     @classmethod
     def fit(cls, sample: GradedSample) -> "SeverityModel":
         """Learn from a sample. With one grade in it all texts get that grade, and with no rows 0."""
-        return cls(sample.vocabulary, fit_ordinal(_features(sample.counts, sample.lengths), sample.grades))
+        return cls(sample.vocabulary, fit_ordinal(_features(sample.counts), sample.grades))
 
     def predict(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The expected and the median grade of each text."""
         words, offsets = _words_and_stems(texts)
-        lengths = np.diff(offsets)
-        expected, median = self.regression.predict(_features(_count_known(self.vocabulary, words, offsets), lengths))
-        return expected * (lengths > 0), median * (lengths > 0)
+        expected, median = self.regression.predict(_features(_count_known(self.vocabulary, words, offsets)))
+        has_words = np.diff(offsets) > 0
+        return expected * has_words, median * has_words
 
 
 def graded_sample(
@@ -79,17 +77,17 @@ def graded_sample(
         chosen = materialize(graded.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples), "chosen-labels")
         labelled = docs.select("doc_id", "text").join(broadcast_if_few(chosen), "doc_id")
         texts = labelled.groupBy("doc_id", "grade").agg(F.max("text").alias("text"))
-        bags = with_fields(texts, F.arrow_udf(_word_bags, "length long, words array<long>, counts array<long>")("text"))
+        bags = with_fields(texts, F.arrow_udf(_word_bags, "words array<long>, counts array<long>")("text"))
         # A bag's lowest hashes are a sketch of it, which near copies mostly share.
         alike = bags.groupBy("grade", F.slice("words", 1, _SKETCH_WORDS))
-        originals = alike.agg(F.min(F.struct("doc_id", "length", "words", "counts")).alias("bag"))
+        originals = alike.agg(F.min(F.struct("doc_id", "words", "counts")).alias("bag"))
         bags = materialize(originals.select("grade", "bag.*"), "word-bags")
         vocabulary = _telltale_words(bags, max_words, min_evidence)
         table = bags.mapInArrow(partial(_known_words, vocabulary=vocabulary), bags.schema).toArrow().sort_by("doc_id")
     rows = np.repeat(np.arange(len(table)), pc.list_value_length(table["words"]).to_numpy())
     columns, counts = (pc.list_flatten(table[name]).to_numpy() for name in ("words", "counts"))
     matrix = SparseRows((len(table), len(vocabulary)), rows, columns, counts)
-    return GradedSample(vocabulary, matrix, table["length"].to_numpy(), table["grade"].to_numpy())
+    return GradedSample(vocabulary, matrix, table["grade"].to_numpy())
 
 
 def grade_toxicity(docs: DataFrame, model: SeverityModel) -> DataFrame:
@@ -148,7 +146,7 @@ def _word_bags(texts: pa.Array) -> pa.Array:
     distinct, counts = zip(*bags)
     offsets = offsets_of([len(own) for own in distinct])
     lists = [list_array(offsets, np.concatenate(column)) for column in (distinct, counts)]
-    return pa.StructArray.from_arrays([pa.array([own.sum() for own in counts]), *lists], ["length", "words", "counts"])
+    return pa.StructArray.from_arrays(lists, ["words", "counts"])
 
 
 def _known_words(batches: Iterator[pa.RecordBatch], vocabulary: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -168,13 +166,9 @@ def _count_known(vocabulary: np.ndarray, words: np.ndarray, offsets: np.ndarray)
     return SparseRows((len(offsets) - 1, len(vocabulary)), cells >> 32, cells & 0xFFFFFFFF, counts)
 
 
-def _features(counts: SparseRows, lengths: np.ndarray) -> SparseRows:
-    """Each word's count, then two columns: all telltale words together, which helps the rare ones, and length."""
+def _features(counts: SparseRows) -> SparseRows:
+    """Each word's count and, in a last column that helps the rare ones, that of all of them together."""
     size, width = counts.shape
-    dense = [np.log1p(counts.times(np.ones(width))), np.log((lengths + 1) / _USUAL_WORDS)]
-    return SparseRows(
-        (size, width + len(dense)),
-        np.concatenate([counts.rows, np.tile(np.arange(size), len(dense))]),
-        np.concatenate([counts.columns, np.repeat(width + np.arange(len(dense)), size)]),
-        np.concatenate([np.log1p(counts.values), *dense]),
-    )
+    rows, columns = np.append(counts.rows, np.arange(size)), np.append(counts.columns, np.full(size, width))
+    values = np.append(counts.values, counts.times(np.ones(width)))
+    return SparseRows((size, width + 1), rows, columns, np.log1p(values))
