@@ -109,10 +109,10 @@ def pack_documents(
     A null or empty text is the end id alone, and a long one is cut into as many pieces as it needs. Every
     row is packed on its own, also with a null or repeated id. Other columns are ignored; no rows give none.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
+    encoder = BatchEncoder(Path(tokenizer_path).read_text(encoding="utf-8"))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = _pieces(batches, BatchEncoder(definition.value), end_id, packer)
+        pieces = _pieces(batches, encoder, end_id, packer)
         sequences = enumerate(packer.fill(pieces), TaskContext.get().partitionId() << _PARTITION_SHIFT)
         while portion := list(islice(sequences, _SEQUENCES_PER_BATCH)):
             yield _piece_rows(portion, packer)
