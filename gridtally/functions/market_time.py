@@ -6,7 +6,8 @@ avoided. Zones are converted by way of epoch seconds, which is five times cheape
 `convert_timezone`.
 """
 
-from datetime import UTC, datetime, time, timedelta
+from datetime import UTC, date, datetime, time, timedelta
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -38,6 +39,11 @@ def from_zoned(moment: Column) -> Column:
     return instant(_EPOCH) + F.unix_seconds(moment).cast("interval second")
 
 
+def from_epoch_micros(micros: Column) -> Column:
+    """The instant so many microseconds after the start of 1970."""
+    return instant(_EPOCH) + (micros.cast("decimal(19,0)") * F.expr("0.000001")).cast("interval second")
+
+
 def seconds_between(start: Column, end: Column) -> Column:
     """Signed elapsed seconds, to the microsecond."""
     return (end - start).cast("decimal(18,6)").cast("double")
@@ -114,3 +120,20 @@ def within(day: Column, days: DayRange) -> Column:
     if days.last:
         inside &= day <= F.lit(days.last)
     return inside
+
+
+def asks_for(days: DayRange) -> Column:
+    """Whether a response's `first_day` to `last_day` include any of the days."""
+    return within(F.col("last_day"), DayRange(first=days.first)) & within(F.col("first_day"), DayRange(last=days.last))
+
+
+def day_bounds(days: DayRange, timezone: str) -> tuple[Column, Column]:
+    """The first instant of a range of delivery days and its excluded end; an open end lies beyond all data."""
+
+    def start_of(day: date) -> Column:
+        return instant(datetime.combine(day, time(0), ZoneInfo(timezone)))
+
+    return (
+        start_of(days.first) if days.first else instant(datetime.min),
+        start_of(days.last + timedelta(days=1)) if days.last else instant(datetime.max),
+    )

@@ -3,12 +3,12 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gridtally.functions.market_time import from_zoned
+from gridtally.functions.market_time import from_epoch_micros
 
 # Spark's casts also accept 'NaN', '1d', '0x1p3' or a bare year, so the shape is checked first.
 _DECIMAL = r"[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?"
-_DATE_TIME = r"\d{4}-\d\d-\d\d[ T]\d\d:\d\d(?::\d\d)?"
-_OFFSET = r"(?:Z|[+-]\d\d:\d\d)"
+_DATE_TIME = r"\d{4}-\d\d-\d\d[ T]\d\d:\d\d(?::\d\d(?:\.\d+)?)?"
+_OFFSET = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
 
 
 def _matches(text: Column, pattern: str) -> Column:
@@ -29,7 +29,8 @@ def parse_offset_time(text: Column) -> Column:
     """The UTC instant of a time that states its offset, such as '2024-10-27 02:15:00+01:00'."""
     # Spark reads an offset only after the seconds, so missing ones are filled in.
     complete = F.when(text.substr(17, 1) == ":", text).otherwise(F.overlay(text, F.lit(":00"), 17, 0))
-    return F.when(_matches(text, _DATE_TIME + _OFFSET), from_zoned(complete.try_cast("timestamp_ltz")))
+    micros = F.unix_micros(complete.try_cast("timestamp_ltz"))
+    return F.when(_matches(text, _DATE_TIME + _OFFSET), from_epoch_micros(micros))
 
 
 def parse_utc_time(text: Column) -> Column:

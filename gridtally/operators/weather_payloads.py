@@ -61,14 +61,17 @@ def _recognised_series(hourly: Column, models: Column, variables: Sequence[str],
 
 def parse_answers(responses: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """One row per response with its `times` and `series` as arrays, or a `reason` to reject it whole."""
-    # Inside brackets, text after the JSON value is a syntax error instead of being ignored.
-    bracketed = F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]")))
+    # The parser ignores what follows a complete value. So the body goes into a list that must end with a seal,
+    # which it only does if the body is one value. The seal is the body's hash, so no body can bring its own.
+    seal = F.xxhash64("body").cast("string")
+    bracketed = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(',{"'), seal, F.lit('":0}]')))
+    is_sealed = (F.size("documents") == 2) & F.map_contains_key(F.get("documents", 1), seal)
     hourly = F.col("hourly")
     lengths = F.transform(F.map_values(hourly), lambda entries: F.array_size(entries.try_cast("array<boolean>")))
     parsed = (
         responses.dropDuplicates(["response_id"])
         .withColumn("documents", bracketed.try_cast("array<map<string,variant>>"))
-        .withColumn("answer", F.when(F.size("documents") == 1, F.col("documents")[0]))
+        .withColumn("answer", F.when(is_sealed, F.col("documents")[0]))
         .withColumn("hourly", F.col("answer")["hourly"].try_cast("map<string,variant>"))
         .withColumns(
             {
