@@ -1,7 +1,8 @@
 """Quality checks. Each gives one row per series or zone with its measurements and `passed`.
 
 They accept any table with the columns that they name, so the same check serves the mart, the
-interval table and the settlement table. `verdicts` turns their rows into uniform records.
+interval table and the settlement table. The measurements are plain aggregates, which lets `verdicts`
+take all of them in one pass and turn them into uniform records.
 """
 
 from collections.abc import Sequence
@@ -9,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridtally.functions.columns import all_present, correlation
+from gridtally.functions.columns import all_present, correlation, named
 from gridtally.functions.market_time import hour_start, hours_between
 from gridtally.functions.pricing import long_spread, single_price_cost
 from gridtally.names import DAY, DEADLINE, SERIES, SERIES_DAY, TIME
@@ -26,95 +27,127 @@ MAX_SITE_DISTANCE_DEG = 6
 EXAMPLES = 10
 
 
-def check_leakage(mart: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
-    """No `*_issued` column may lie after the row's deadline; `leaks` names those that do, with counts.
-
-    A table without such columns can prove nothing and fails.
-    """
-    issued = [name for name in mart.columns if name.endswith("_issued")]
+def leakage_measures(columns: Sequence[str]) -> dict[str, Column]:
+    """The aggregates of `check_leakage`, for a table with these columns."""
+    issued = [name for name in columns if name.endswith("_issued")]
     deadline = F.col(DEADLINE)
     late = {name: F.count_if(F.col(name) > deadline) for name in issued}
     nothing = F.lit(0).cast("long")
     newest = F.array_max(F.array(*issued).cast("array<timestamp_ntz>"))
     leaks = [F.when(count > 0, F.format_string(f"{name} (%d)", count)) for name, count in late.items()]
-    measured = mart.groupBy(*keys).agg(
-        sum(map(F.count, issued), nothing).alias("values_checked"),
-        sum(late.values(), nothing).alias("leaking_values"),
-        sum(((count > 0).cast("long") for count in late.values()), nothing).alias("leaking_columns"),
-        (F.min(hours_between(newest, deadline)) * 60).alias("min_headroom_minutes"),
-        F.concat_ws(", ", *leaks).alias("leaks"),
-    )
-    return measured.withColumn("passed", (F.col("leaking_values") == 0) & F.lit(bool(issued)))
+    return {
+        "values_checked": sum(map(F.count, issued), nothing),
+        "leaking_values": sum(late.values(), nothing),
+        "leaking_columns": sum(((count > 0).cast("long") for count in late.values()), nothing),
+        "min_headroom_minutes": F.min(hours_between(newest, deadline)) * 60,
+        "leaks": F.concat_ws(", ", *leaks),
+        "passed": (sum(late.values(), nothing) == 0) & F.lit(bool(issued)),
+    }
+
+
+def check_leakage(mart: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
+    """No `*_issued` column may lie after the row's deadline; `leaks` names those that do, with counts.
+
+    A table without such columns can prove nothing and fails.
+    """
+    return mart.groupBy(*keys).agg(*named(leakage_measures(mart.columns)))
+
+
+def spans_a_day(first: Column, last: Column) -> Column:
+    """Whether the hours from a day's first interval to its last are as many as a day can have."""
+    return (hours_between(hour_start(first), hour_start(last)) + 1).isin(*DAY_LENGTHS)
+
+
+def day_length_measures(good: Column) -> dict[str, Column]:
+    """The aggregates of `check_day_length`. `good` is `spans_a_day` in one row of each day, and else null."""
+    bad = F.sort_array(F.collect_list(F.when(~good, F.col(DAY).cast("string"))))
+    return {
+        "days_checked": F.count(good),
+        "days_ok": F.count_if(good),
+        "bad_days": F.array_join(F.slice(bad, 1, EXAMPLES), ","),
+        "passed": F.bool_and(good),
+    }
 
 
 def check_day_length(mart: DataFrame) -> DataFrame:
     """Every delivery day must span 23, 24 or 25 hours; `bad_days` lists the earliest that don't."""
-    span = hours_between(hour_start(F.min(TIME)), hour_start(F.max(TIME))) + 1
-    days = mart.groupBy(*SERIES_DAY).agg(span.isin(*DAY_LENGTHS).alias("good"))
-    bad = F.sort_array(F.collect_list(F.when(~F.col("good"), F.col(DAY).cast("string"))))
-    return days.groupBy(*SERIES).agg(
-        F.count("*").alias("days_checked"),
-        F.count_if("good").alias("days_ok"),
-        F.array_join(F.slice(bad, 1, EXAMPLES), ",").alias("bad_days"),
-        F.bool_and("good").alias("passed"),
-    )
+    days = mart.groupBy(*SERIES_DAY).agg(spans_a_day(F.min(TIME), F.max(TIME)).alias("good"))
+    return days.groupBy(*SERIES).agg(*named(day_length_measures(F.col("good"))))
+
+
+def uniqueness_measures(distinct_times: Column) -> dict[str, Column]:
+    """The aggregates of `check_unique_intervals`, given one that counts the distinct times."""
+    surplus = F.count("*") - distinct_times
+    return {"intervals": F.count("*"), "duplicates": surplus, "passed": surplus == 0}
 
 
 def check_unique_intervals(mart: DataFrame) -> DataFrame:
     """A series may hold each valid time only once."""
-    surplus = F.count("*") - F.count_distinct(TIME)
-    return mart.groupBy(*SERIES).agg(
-        F.count("*").alias("intervals"), surplus.alias("duplicates"), (surplus == 0).alias("passed")
-    )
+    return mart.groupBy(*SERIES).agg(*named(uniqueness_measures(F.count_distinct(TIME))))
 
 
-def check_comparable(mart: DataFrame) -> DataFrame:
-    """Forecast and outturn must describe the same fleet, or their difference is scope and not error."""
+def comparability_measures() -> dict[str, Column]:
+    """The aggregates of `check_comparable`."""
     both = all_present(["tso_forecast_mw", "actual_mw"])
     forecast, actual = F.when(both, F.col("tso_forecast_mw")), F.when(both, F.col("actual_mw"))
-    measured = mart.groupBy(*SERIES).agg(
-        F.count_if(both).alias("intervals"),
-        F.avg(forecast).alias("mean_forecast_mw"),
-        F.avg(actual).alias("mean_actual_mw"),
-        F.try_divide(F.avg(actual), F.avg(forecast)).alias("ratio"),
-        correlation(forecast, actual).alias("correlation"),
-    )
-    alike = F.col("ratio").between(RATIO_MIN, RATIO_MAX) & (F.col("correlation") >= MIN_CORRELATION)
-    return measured.withColumn("passed", F.coalesce(alike, F.lit(False)))
+    ratio, agreement = F.try_divide(F.avg(actual), F.avg(forecast)), correlation(forecast, actual)
+    return {
+        "intervals": F.count_if(both),
+        "mean_forecast_mw": F.avg(forecast),
+        "mean_actual_mw": F.avg(actual),
+        "ratio": ratio,
+        "correlation": agreement,
+        "passed": F.coalesce(ratio.between(RATIO_MIN, RATIO_MAX) & (agreement >= MIN_CORRELATION), F.lit(False)),
+    }
 
 
-def check_pricing_regime(mart: DataFrame) -> DataFrame:
-    """Whether a series settles at one imbalance price or two. That is no fault, so it always passes."""
+def check_comparable(mart: DataFrame) -> DataFrame:
+    """Forecast and outturn must describe the same fleet, or their difference is scope and not error."""
+    return mart.groupBy(*SERIES).agg(*named(comparability_measures()))
+
+
+def regime_measures() -> dict[str, Column]:
+    """The aggregates of `check_pricing_regime`."""
     differs = F.col("price_long") != F.col("price_short")
     dual = F.try_divide(F.count_if(differs), F.count(differs))
-    return mart.groupBy(*SERIES).agg(
-        F.count(differs).alias("intervals"),
-        F.count_if(differs).alias("intervals_differing"),
-        dual.alias("share_dual"),
-        F.when(dual > MIN_DUAL_SHARE, "dual").when(dual.isNotNull(), "single").alias("regime"),
-        F.lit(True).alias("passed"),
-    )
+    return {
+        "intervals": F.count(differs),
+        "intervals_differing": F.count_if(differs),
+        "share_dual": dual,
+        "regime": F.when(dual > MIN_DUAL_SHARE, "dual").when(dual.isNotNull(), "single"),
+        "passed": F.lit(True),
+    }
 
 
-def check_well_posed(intervals: DataFrame) -> DataFrame:
-    """Neither the published forecast nor scheduling nothing may cost less than perfect foresight.
+def check_pricing_regime(mart: DataFrame) -> DataFrame:
+    """Whether a series settles at one imbalance price or two. That is no fault, so it always passes."""
+    return mart.groupBy(*SERIES).agg(*named(regime_measures()))
 
-    If one does, the imbalance price sits systematically above day-ahead and any saving is fiction.
-    """
-    if "interval_hours" not in intervals.columns:
-        intervals = with_interval_hours(intervals)
+
+def cost_measures() -> dict[str, Column]:
+    """The aggregates of `check_well_posed`, for rows with `interval_hours`."""
     priced = all_present(["tso_forecast_mw", "actual_mw", "price_day_ahead", "price_long"])
 
     def cost(schedule: Column) -> Column:
         return F.sum(F.when(priced, single_price_cost(schedule, long_spread())))
 
     tso, zero = cost(F.col("tso_forecast_mw")), cost(F.lit(0.0))
-    return intervals.groupBy(*SERIES).agg(
-        F.count_if(priced).alias("intervals"),
-        tso.alias("tso_cost_eur"),
-        zero.alias("zero_cost_eur"),
-        F.coalesce(F.least(tso, zero) >= 0, F.lit(True)).alias("passed"),
-    )
+    return {
+        "intervals": F.count_if(priced),
+        "tso_cost_eur": tso,
+        "zero_cost_eur": zero,
+        "passed": F.coalesce(F.least(tso, zero) >= 0, F.lit(True)),
+    }
+
+
+def check_well_posed(intervals: DataFrame) -> DataFrame:
+    """Neither the published forecast nor scheduling nothing may cost less than perfect foresight.
+
+    If one does, the imbalance price sits systematically above day-ahead and any saving is fiction.
+    """
+    if "interval_hours" not in intervals.columns:
+        intervals = with_interval_hours(intervals)
+    return intervals.groupBy(*SERIES).agg(*named(cost_measures()))
 
 
 def site_distances(sites: DataFrame, zones: DataFrame) -> DataFrame:

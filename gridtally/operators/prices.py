@@ -10,6 +10,7 @@ from gridtally.functions.market_time import delivery_date, local_hour, month_lab
 from gridtally.functions.pricing import cheapest_quantile, long_spread, mean_penalties
 from gridtally.names import DAY_AHEAD_PRICE, IMBALANCE_PRICE, PRICES, TIME
 from gridtally.operators.intervals import price_pivot
+from gridtally.operators.joins import join_summary
 from gridtally.operators.revisions import is_series, latest_revision, select_series
 from gridtally.settings import DEFAULTS, Settings
 
@@ -156,5 +157,6 @@ def price_ranges(log: DataFrame) -> DataFrame:
 def imbalance_price_range(ranges: DataFrame, listed: DataFrame) -> DataFrame:
     """Each listed zone's `price_ranges` row, or that of its fallback if it has no imbalance price."""
     sources = fallback_zone(listed, ranges.where("price_series > 0"))
-    joined = sources.join(ranges.withColumnRenamed("zone", "source_zone"), "source_zone", "left")
+    # Every zone without prices has the same source, so the join is salted by the zone itself.
+    joined = join_summary(sources, ranges.withColumnRenamed("zone", "source_zone"), ["source_zone"], "left", "zone")
     return joined.select("zone", "source_zone", *ranges.drop("zone").columns).fillna({"price_series": 0})

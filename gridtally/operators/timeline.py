@@ -46,14 +46,14 @@ def with_row_offsets(
     def stays_inside(step: int) -> Column:
         return F.col("_before" if step < 0 else "_after") >= abs(step)
 
-    # Edge rows have a null lane and so share one partition per series.
-    lanes = placed.withColumn("_lane", F.when(stays_inside(-reach) & stays_inside(reach), F.col("_block")))
-    in_lane = Window.partitionBy(*keys, "_lane").orderBy(order)
+    inner = stays_inside(-reach) & stays_inside(reach)
+    along_edges = Window.partitionBy(*keys).orderBy(order)
     mended = {
-        name: F.when(stays_inside(step), F.col(name)).otherwise(F.lead(source, step).over(in_lane))
+        name: F.when(stays_inside(step), F.col(name)).otherwise(F.lead(source, step).over(along_edges))
         for name, (source, step) in offsets.items()
     }
-    return lanes.withColumns(mended).drop("_block", "_before", "_after", "_lane")
+    # Both branches read the same shuffle, and only the edge rows are exchanged again.
+    return placed.where(inner).union(placed.where(~inner).withColumns(mended)).drop("_block", "_before", "_after")
 
 
 class Past:

@@ -3,98 +3,142 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridtally.names import SERIES
+from gridtally.functions.columns import named
+from gridtally.names import SERIES, SERIES_DAY, TIME
 from gridtally.operators import checks
-from gridtally.operators.joins import union_feeds
+from gridtally.operators.intervals import with_interval_hours
 
 
-def _record(
-    measured: DataFrame, name: str, metric: str, message: Column, *, blocking: bool, error: Column
-) -> DataFrame:
-    return measured.select(
-        *SERIES,
+def _record(found: Column, name: str, metric: str, message: Column, *, blocking: bool, error: Column) -> Column:
+    return F.struct(
         F.lit(name).alias("check_name"),
-        "passed",
+        F.coalesce(found["passed"], F.lit(True)).alias("passed"),
         F.when(error, "ERROR").otherwise("WARN").alias("severity"),
         F.lit(blocking).alias("blocking"),
-        F.col(metric).cast("double").alias("metric"),
+        found[metric].cast("double").alias("metric"),
         message.alias("message"),
     )
 
 
-def _leakage(mart: DataFrame) -> DataFrame:
+def _say(template: str, found: Column, *figures: str) -> Column:
+    return F.format_string(template, *[found[figure] for figure in figures])
+
+
+def _leakage(found: Column) -> Column:
     message = (
-        F.when(F.col("passed"), F.format_string("None of %d issue times is after its deadline.", "values_checked"))
-        .when(F.col("leaking_values") > 0, F.format_string("Issued after the deadline: %s.", "leaks"))
+        F.when(found["passed"], _say("None of %d issue times is after its deadline.", found, "values_checked"))
+        .when(found["leaking_values"] > 0, _say("Issued after the deadline: %s.", found, "leaks"))
         .otherwise("The table has no issue times, so its weather cannot be cleared.")
     )
-    measured = checks.check_leakage(mart)
-    return _record(measured, "leakage", "min_headroom_minutes", message, blocking=True, error=F.lit(True))
+    return _record(found, "leakage", "min_headroom_minutes", message, blocking=True, error=F.lit(True))
 
 
-def _day_length(mart: DataFrame) -> DataFrame:
+def _day_length(found: Column) -> Column:
     message = F.concat_ws(
         " ",
-        F.format_string("%d of %d days span 23, 24 or 25 hours.", "days_ok", "days_checked"),
-        F.when(~F.col("passed"), F.format_string("The first that don't: %s.", "bad_days")),
+        _say("%d of %d days span 23, 24 or 25 hours.", found, "days_ok", "days_checked"),
+        F.when(~found["passed"], _say("The first that don't: %s.", found, "bad_days")),
     )
-    return _record(checks.check_day_length(mart), "day_length", "days_ok", message, blocking=False, error=F.lit(False))
+    return _record(found, "day_length", "days_ok", message, blocking=False, error=F.lit(False))
 
 
-def _unique_intervals(mart: DataFrame) -> DataFrame:
-    message = F.format_string("%d of %d rows repeat a valid time.", "duplicates", "intervals")
-    measured = checks.check_unique_intervals(mart)
-    return _record(measured, "unique_intervals", "duplicates", message, blocking=False, error=F.lit(True))
+def _unique_intervals(found: Column) -> Column:
+    message = _say("%d of %d rows repeat a valid time.", found, "duplicates", "intervals")
+    return _record(found, "unique_intervals", "duplicates", message, blocking=False, error=F.lit(True))
 
 
-def _comparable(mart: DataFrame) -> DataFrame:
+def _comparable(found: Column) -> Column:
     template = (
         f"Outturn is %.3f times the forecast (allowed: {checks.RATIO_MIN} to {checks.RATIO_MAX}) "
         f"and correlates with it at %.3f (needed: {checks.MIN_CORRELATION})."
     )
     message = F.when(
-        F.col("ratio").isNull() | F.col("correlation").isNull(),
-        F.format_string("Forecast and outturn cannot be compared on their %d shared intervals.", "intervals"),
-    ).otherwise(F.format_string(template, "ratio", "correlation"))
-    return _record(checks.check_comparable(mart), "comparable", "ratio", message, blocking=True, error=F.lit(True))
+        found["ratio"].isNull() | found["correlation"].isNull(),
+        _say("Forecast and outturn cannot be compared on their %d shared intervals.", found, "intervals"),
+    ).otherwise(_say(template, found, "ratio", "correlation"))
+    return _record(found, "comparable", "ratio", message, blocking=True, error=F.lit(True))
 
 
-def _pricing_regime(mart: DataFrame) -> DataFrame:
-    message = F.when(F.col("intervals") == 0, "There are no imbalance prices.").otherwise(
-        F.format_string(
-            "Pricing is %s: the two prices differ in %d of %d intervals.", "regime", "intervals_differing", "intervals"
-        )
+def _pricing_regime(found: Column) -> Column:
+    template = "Pricing is %s: the two prices differ in %d of %d intervals."
+    message = F.when(found["intervals"] == 0, "There are no imbalance prices.").otherwise(
+        _say(template, found, "regime", "intervals_differing", "intervals")
     )
-    measured = checks.check_pricing_regime(mart)
-    return _record(measured, "pricing_regime", "share_dual", message, blocking=False, error=F.lit(False))
+    return _record(found, "pricing_regime", "share_dual", message, blocking=False, error=F.lit(False))
 
 
-def mart_verdicts(mart: DataFrame) -> DataFrame:
-    """The five checks of a table with the mart's schema, which is read once per check."""
-    return union_feeds(
-        check(mart) for check in (_leakage, _day_length, _unique_intervals, _comparable, _pricing_regime)
+def _well_posed(found: Column) -> Column:
+    tested = found["intervals"] > 0
+    template = "Against perfect foresight the forecast costs %.0f EUR and a zero schedule %.0f EUR; neither may gain."
+    message = F.when(tested, _say(template, found, "tso_cost_eur", "zero_cost_eur")).otherwise("Nothing is priced.")
+    return _record(found, "well_posed", "zero_cost_eur", message, blocking=True, error=tested)
+
+
+def _sites_in_zone(found: Column) -> Column:
+    tested = found["max_distance_deg"].isNotNull()
+    message = (
+        F.when(~tested, "The zone has no listed sites or no centroid, so nothing was verified.")
+        .when(found["passed"], _say("All %d sites lie near the zone's centroid.", found, "sites"))
+        .otherwise(_say("%d of %d sites lie far from the zone: %s.", found, "stray_sites", "sites", "strays"))
     )
+    return _record(found, "sites_in_zone", "max_distance_deg", message, blocking=True, error=tested)
+
+
+_RECORDS = {
+    "leakage": _leakage,
+    "day_length": _day_length,
+    "unique_intervals": _unique_intervals,
+    "comparable": _comparable,
+    "pricing_regime": _pricing_regime,
+    "well_posed": _well_posed,
+    "sites_in_zone": _sites_in_zone,
+}
+
+
+def _records(measured: DataFrame) -> DataFrame:
+    """A record per series and check, from a row per series with a struct of measurements for each check."""
+    records = [_RECORDS[name](F.col(name)) for name in measured.columns if name in _RECORDS]
+    return measured.select(*SERIES, F.inline(F.array(*records)))
+
+
+def _measure_mart(mart: DataFrame, **further: dict[str, Column]) -> DataFrame:
+    """All measurements in one aggregate. What needs a whole day is first marked on its rows."""
+    day = Window.partitionBy(*SERIES_DAY).orderBy(TIME)
+    previous = F.lag(TIME).over(day)
+    last = F.max(TIME).over(day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    marks = {
+        "new_time": ~previous.eqNullSafe(F.col(TIME)),
+        "good_day": F.when(previous.isNull(), checks.spans_a_day(F.col(TIME), last)),
+    }
+    measures = {
+        "leakage": checks.leakage_measures(mart.columns),
+        "day_length": checks.day_length_measures(F.col("good_day")),
+        "unique_intervals": checks.uniqueness_measures(F.count_if("new_time")),
+        "comparable": checks.comparability_measures(),
+        "pricing_regime": checks.regime_measures(),
+        **further,
+    }
+    structs = {name: F.struct(*named(aggregates)) for name, aggregates in measures.items()}
+    return mart.withColumns(marks).groupBy(*SERIES).agg(*named(structs))
+
+
+def _with_site_check(series: DataFrame, site_check: DataFrame) -> DataFrame:
+    return series.join(site_check.select("zone", F.struct("*").alias("sites_in_zone")), "zone", "left")
+
+
+def mart_verdicts(mart: DataFrame) -> DataFrame:
+    """The five checks of a table with the mart's schema, from one scan."""
+    return _records(_measure_mart(mart))
 
 
 def settlement_verdicts(intervals: DataFrame) -> DataFrame:
     """The well-posedness check of a mart or a settlement table."""
-    tested = F.col("intervals") > 0
-    template = "Against perfect foresight the forecast costs %.0f EUR and a zero schedule %.0f EUR; neither may gain."
-    message = F.when(tested, F.format_string(template, "tso_cost_eur", "zero_cost_eur")).otherwise("Nothing is priced.")
-    measured = checks.check_well_posed(intervals)
-    return _record(measured, "well_posed", "zero_cost_eur", message, blocking=True, error=tested)
+    return _records(checks.check_well_posed(intervals).withColumn("well_posed", F.struct("*")))
 
 
 def site_verdicts(series: DataFrame, site_check: DataFrame) -> DataFrame:
     """Each series' share in its zone's `check_sites_in_zone` row. A zone without one passes."""
-    measured = series.select(*SERIES).distinct().join(site_check, "zone", "left").fillna({"passed": True})
-    tested = F.col("max_distance_deg").isNotNull()
-    message = (
-        F.when(~tested, "The zone has no listed sites or no centroid, so nothing was verified.")
-        .when(F.col("passed"), F.format_string("All %d sites lie near the zone's centroid.", "sites"))
-        .otherwise(F.format_string("%d of %d sites lie far from the zone: %s.", "stray_sites", "sites", "strays"))
-    )
-    return _record(measured, "sites_in_zone", "max_distance_deg", message, blocking=True, error=tested)
+    return _records(_with_site_check(series.select(*SERIES).distinct(), site_check))
 
 
 def _blocks() -> Column:
@@ -112,6 +156,6 @@ def with_series_blocked(verdicts: DataFrame) -> DataFrame:
 
 
 def check_suite(mart: DataFrame, sites: DataFrame, zones: DataFrame) -> DataFrame:
-    """All seven checks for every series of a mart, also after a failure."""
-    near = site_verdicts(mart, checks.check_sites_in_zone(sites, zones))
-    return with_series_blocked(union_feeds([mart_verdicts(mart), settlement_verdicts(mart), near]))
+    """All seven checks for every series of a mart, also after a failure. Only its keys are read a second time."""
+    measured = _measure_mart(with_interval_hours(mart), well_posed=checks.cost_measures())
+    return with_series_blocked(_records(_with_site_check(measured, checks.check_sites_in_zone(sites, zones))))

@@ -69,12 +69,8 @@ def _per_hour(rows: DataFrame) -> GroupedData:
     return rows.repartition("zone", TIME).groupBy("zone", TIME)
 
 
-def capacity_weighted_mean(weather: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Per zone, hour and model: each variable's mean over the fleet, and its latest issue time.
-
-    The mean is null where the weights total 0. Sites, variables and retrievals all collapse before
-    the shuffle, so a zone with a great many of them sends no more rows than any other.
-    """
+def _fleet_values(settings: Settings) -> dict[str, Column]:
+    """Aggregates over sites: each variable's weighted mean, null where the weights total 0, and latest issue time."""
     columns = {}
     for variable in settings.weather_variables:
         chosen = F.col("variable") == variable
@@ -82,7 +78,16 @@ def capacity_weighted_mean(weather: DataFrame, settings: Settings = DEFAULTS) ->
         linear = F.try_divide(F.sum(value * weight), F.sum(weight))
         columns[variable] = _bearing(value, weight) if _is_circular(variable, settings) else linear
         columns[f"{variable}_issued"] = F.max(F.when(chosen, F.col(ISSUED)))
-    return weather.groupBy("zone", TIME, "model").agg(*named(columns))
+    return columns
+
+
+def capacity_weighted_mean(weather: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Per zone, hour and model: each variable's mean over the fleet, and its latest issue time.
+
+    Sites, variables and retrievals all collapse before the shuffle, so a zone with a great many of
+    them sends no more rows than any other.
+    """
+    return weather.groupBy("zone", TIME, "model").agg(*named(_fleet_values(settings)))
 
 
 def _consensus(variable: str, settings: Settings) -> dict[str, Column]:
@@ -103,15 +108,15 @@ def model_consensus(weather: DataFrame, settings: Settings = DEFAULTS) -> DataFr
     return hours.where(F.col("issued_utc").isNotNull())
 
 
-def wide_consensus(weather: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """`model_consensus` with one row per zone and hour: `<variable>_v`, `_model_sd` and `_issued`."""
+def _wide_consensus(settings: Settings) -> dict[str, Column]:
+    """The aggregates of `model_consensus` side by side: `<variable>_v`, `_model_sd` and `_issued`."""
     columns = {}
     for variable in settings.weather_variables:
         consensus = _consensus(variable, settings)
         columns[f"{variable}_v"] = consensus["mean_value"]
         columns[f"{variable}_model_sd"] = consensus["model_sd"]
         columns[f"{variable}_issued"] = consensus["issued_utc"]
-    return _per_hour(capacity_weighted_mean(weather, settings)).agg(*named(columns))
+    return columns
 
 
 def site_mean(weather: DataFrame) -> DataFrame:
@@ -120,19 +125,23 @@ def site_mean(weather: DataFrame) -> DataFrame:
     return speeds.groupBy("zone", TIME, "site").agg(F.avg("value").alias("speed"))
 
 
-def site_profile(weather: DataFrame, sites: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Per zone and hour: the wind speed at its first listed sites, and the spread over all its sites."""
+def _with_site_index(speeds: DataFrame, sites: DataFrame, settings: Settings) -> DataFrame:
     listed = sites.where(F.col("site_index") < settings.profiled_sites).select("zone", "site", "site_index")
+    return speeds.join(listed, ["zone", "site"], "left")
+
+
+def _site_speeds(settings: Settings) -> dict[str, Column]:
     speeds = {
         f"ws_site_{place}": F.max(F.when(F.col("site_index") == place, F.col("speed")))
         for place in range(settings.profiled_sites)
     }
-    return (
-        site_mean(weather)
-        .join(listed, ["zone", "site"], "left")
-        .groupBy("zone", TIME)
-        .agg(F.count("speed").alias("sites"), *named(speeds), F.stddev_samp("speed").alias("ws_site_sd"))
-    )
+    return speeds | {"ws_site_sd": F.stddev_samp("speed")}
+
+
+def site_profile(weather: DataFrame, sites: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Per zone and hour: the wind speed at its first listed sites, and the spread over all its sites."""
+    hours = _with_site_index(site_mean(weather), sites, settings).groupBy("zone", TIME)
+    return hours.agg(F.count("speed").alias("sites"), *named(_site_speeds(settings)))
 
 
 def weather_columns(settings: Settings = DEFAULTS) -> list[str]:
@@ -142,6 +151,16 @@ def weather_columns(settings: Settings = DEFAULTS) -> list[str]:
 
 
 def hourly_weather(weather: DataFrame, sites: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Consensus and site profile together, one row per zone and hour."""
-    profile = site_profile(weather, sites, settings).drop("sites")
-    return wide_consensus(weather, settings).join(profile, ["zone", TIME], "left")
+    """Consensus and site profile together, one row per zone and hour, from one scan.
+
+    Every row counts towards its model's fleet value. A wind speed counts once more, without variable
+    or model, towards its site.
+    """
+    per_site = F.col("per_site")
+    levels = F.when(F.col("variable") == WIND_SPEED, F.lit([False, True])).otherwise(F.lit([False]))
+    applies = {"site": per_site, "model": ~per_site, "variable": ~per_site}
+    rows = weather.withColumn("per_site", F.explode_outer(levels))
+    rows = rows.withColumns({name: F.when(condition, F.col(name)) for name, condition in applies.items()})
+    means = _fleet_values(settings) | {"speed": F.avg(F.when(per_site, F.col("value")))}
+    members = _with_site_index(rows.groupBy("zone", TIME, "model", "site").agg(*named(means)), sites, settings)
+    return members.groupBy("zone", TIME).agg(*named(_wide_consensus(settings) | _site_speeds(settings)))
