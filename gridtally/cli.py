@@ -9,9 +9,10 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from gridtally.errors import UnusableInput
+from gridtally.jobs.daily import schedule_new_days
 from gridtally.jobs.ingest import backfill
 from gridtally.jobs.markets import explore_markets, scan_markets
-from gridtally.jobs.marts import build_marts, settle_schedule
+from gridtally.jobs.marts import build_marts, publish_past_mart, settle_schedule
 from gridtally.jobs.outputs import Outputs
 from gridtally.jobs.refresh import full_refresh
 from gridtally.jobs.report import build_report
@@ -19,7 +20,7 @@ from gridtally.operators.intervals import latest_nominations
 from gridtally.operators.reports import BOTH_BASELINES
 from gridtally.plans.catalog import describe_queries, ready_made_queries
 from gridtally.session import create_session
-from gridtally.settings import DEFAULTS, DayRange, Horizon, Objective, Settings
+from gridtally.settings import DEFAULTS, DayRange, Horizon, Objective, Selection, Settings
 from gridtally.sources.inputs import read_table
 from gridtally.streaming.arrivals import Arrivals
 from gridtally.streaming.ingest import ingest_market, ingest_weather
@@ -33,14 +34,17 @@ def _window(text: str) -> int | None:
 _SWITCH = argparse.BooleanOptionalAction
 _OPTIONS: dict[str, dict] = {
     "name": {"metavar": "NAME", "choices": sorted(ready_made_queries()), "help": "one of the queries below"},
+    "instant": {"type": datetime.fromisoformat, "help": "use only what was retrieved by this UTC instant"},
     "--input": {"required": True, "help": "folder of input tables, each stored as <name>.parquet"},
     "--lake": {"required": True, "help": "folder of the market and weather logs"},
     "--output": {"required": True, "help": "folder for the published tables"},
+    "--models": {"required": True, "help": "folder for each series' latest model"},
     "--save": {"metavar": "FOLDER", "help": "publish the result there, under the query's name"},
     "--archive": {"help": "a read-only lake whose logs count as well"},
     "--sites": {"help": "folder that holds weather_sites.parquet, if the lake doesn't"},
     "--as-of": {"type": datetime.fromisoformat, "help": "use only what was retrieved by this UTC instant"},
     "--zones": {"nargs": "+", "help": "default: all"},
+    "--technologies": {"nargs": "+", "help": "default: all"},
     "--first-day": {"type": date.fromisoformat, "help": "first delivery day, included"},
     "--last-day": {"type": date.fromisoformat, "help": "last delivery day, included"},
     "--baseline": {"nargs": "+", "choices": BOTH_BASELINES, "default": BOTH_BASELINES},
@@ -59,6 +63,7 @@ _OPTIONS: dict[str, dict] = {
     "--train-window-days": {"type": _window, "default": DEFAULTS.train_window_days, "help": "or 'expanding'"},
 }
 _DAYS = ("--first-day", "--last-day")
+_SERIES = ("--zones", "--technologies")
 _STREAM = ("--landing", "--checkpoint", "--files-per-batch", "--poll-every")
 _MARKET = ("--timezone", "--horizon")
 _MODEL = (*_MARKET, "--objective", "--cost-weighted", "--use-tso-forecast")
@@ -73,13 +78,17 @@ def _days(args: argparse.Namespace) -> DayRange:
     return DayRange(getattr(args, "first_day", None), getattr(args, "last_day", None))
 
 
+def _selection(args: argparse.Namespace) -> Selection:
+    return Selection(args.zones, args.technologies)
+
+
 def _arrivals(args: argparse.Namespace) -> Arrivals:
     return Arrivals(args.landing, args.checkpoint, args.files_per_batch, args.poll_every)
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Land all fetched market and weather responses in the lake."""
-    return backfill(spark, args.input, args.lake, args.days, args.settings)
+    return backfill(spark, args.input, args.lake, args.days, args.settings, args.zones)
 
 
 def _ingest_market(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -105,12 +114,23 @@ def _follow_cost(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _build_marts(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Build and check the mart, backtest the model and settle its schedule."""
-    return build_marts(spark, args.lake, args.output, args.settings, args.sites, args.as_of)
+    return build_marts(spark, args.lake, args.output, args.settings, args.sites, args.as_of, _selection(args))
+
+
+def _past_mart(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Publish the mart as it stood at a past instant, beside the current one."""
+    return publish_past_mart(spark, args.lake, args.output, args.instant, args.settings, args.sites)
+
+
+def _schedule(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Schedule the days that have landed since the last run with the stored models, refitting when due."""
+    return schedule_new_days(spark, args.lake, args.models, args.output, args.settings, args.sites, args.archive)
 
 
 def _settle(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Settle the nominations of the input folder against the lake's outturn and prices."""
-    schedule, outputs = latest_nominations(read_table(spark, args.input, "nominations")), Outputs(spark, args.output)
+    schedule = latest_nominations(read_table(spark, args.input, "nominations"))
+    outputs = Outputs(spark, args.output, _selection(args))
     settle_schedule(read_table(spark, args.lake, "market_log"), schedule, outputs, args.cap_gaps)
     return outputs.read("settlement_summary")
 
@@ -124,7 +144,7 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Land new responses, rebuild the marts and refresh the report."""
-    return full_refresh(spark, args.input, args.lake, args.output, args.settings, args.archive)
+    return full_refresh(spark, args.input, args.lake, args.output, args.settings, args.archive, _selection(args))
 
 
 def _scan(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -133,8 +153,8 @@ def _scan(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _explore(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Publish every zone's coverage, price, load, generation, flow and outage tables."""
-    return explore_markets(spark, args.input, args.output, args.settings)
+    """Publish the zones' coverage, price, load, generation, flow and outage tables."""
+    return explore_markets(spark, args.input, args.output, args.settings, args.zones, args.days)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -144,17 +164,19 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 _COMMANDS = {
-    "backfill": (_backfill, ("--input", "--lake", *_DAYS, *_MARKET)),
+    "backfill": (_backfill, ("--input", "--lake", "--zones", *_DAYS, *_MARKET)),
     "ingest-market": (_ingest_market, (*_STREAM, "--lake", "--timezone")),
     "ingest-weather": (_ingest_weather, (*_STREAM, "--lake", "--sites", *_MARKET)),
     "follow-values": (_follow_values, (*_STREAM, "--output")),
     "follow-cost": (_follow_cost, (*_STREAM, "--output", "--timezone")),
-    "build-marts": (_build_marts, ("--lake", "--output", "--sites", "--as-of", *_MODEL, *_TRAINING)),
-    "settle": (_settle, ("--input", "--lake", "--output", "--cap-gaps")),
+    "build-marts": (_build_marts, ("--lake", "--output", "--sites", "--as-of", *_SERIES, *_MODEL, *_TRAINING)),
+    "past-mart": (_past_mart, ("instant", "--lake", "--output", "--sites", *_MARKET)),
+    "schedule": (_schedule, ("--lake", "--models", "--output", "--sites", "--archive", *_MODEL, *_TRAINING)),
+    "settle": (_settle, ("--input", "--lake", "--output", *_SERIES, "--cap-gaps")),
     "report": (_report, ("--output", *_DAYS, "--baseline")),
-    "refresh": (_refresh, ("--input", "--lake", "--output", "--archive", *_MODEL, *_TRAINING)),
+    "refresh": (_refresh, ("--input", "--lake", "--output", "--archive", *_SERIES, *_MODEL, *_TRAINING)),
     "scan": (_scan, ("--lake", "--zones", *_DAYS)),
-    "explore": (_explore, ("--input", "--output", "--timezone")),
+    "explore": (_explore, ("--input", "--output", "--zones", *_DAYS, "--timezone")),
     "query": (_query, ("name", "--input", "--save")),
 }
 

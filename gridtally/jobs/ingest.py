@@ -3,41 +3,52 @@
 Run reports are published tables under `<lake>/reports`.
 """
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtally.errors import UnusableInput
-from gridtally.functions.market_time import instant, within
+from gridtally.functions.columns import one_of
+from gridtally.functions.market_time import asks_for, instant, within
 from gridtally.jobs.outputs import Outputs, run_together
 from gridtally.names import DAY, RETRIEVED, TIME
 from gridtally.operators import market_payloads, weather_payloads
 from gridtally.operators.checks import check_sites_in_zone
 from gridtally.operators.coverage import daily_inventory
-from gridtally.settings import ALL_DAYS, DEFAULTS, DayRange, Settings
+from gridtally.settings import ALL_DAYS, DEFAULTS, DayRange, Selection, Settings
 from gridtally.sources.inputs import read_table
 from gridtally.sources.lake import MARKET, WEATHER, Log
-from gridtally.sources.scratch import materialize
+from gridtally.sources.scratch import materialize, scratch_scope
 
 
-def lake_reports(spark: SparkSession, lake_dir: str) -> Outputs:
+def lake_reports(spark: SparkSession, lake_dir: str, zones: Sequence[str] | None = None) -> Outputs:
     """The reports that ingest runs keep beside the logs."""
-    return Outputs(spark, f"{lake_dir}/reports")
+    return Outputs(spark, f"{lake_dir}/reports", Selection(zones))
 
 
+def _record_rejects(lake_dir: str, name: str, rejects: DataFrame, responses: DataFrame) -> None:
+    """Replace the report on every response of a run, so that one which now lands is no longer listed."""
+    table = lake_reports(rejects.sparkSession, lake_dir).table(name, F.trunc(F.col(RETRIEVED).cast("date"), "month"))
+    table.upsert(rejects, ["response_id"], covered=responses)
+
+
+@scratch_scope()
 def land_market(responses: DataFrame, lake_dir: str, days: DayRange = ALL_DAYS, settings: Settings = DEFAULTS) -> None:
     """Land market responses, and record failed responses and skipped lines in `market_rejects`."""
     spark = responses.sparkSession
-    rows = market_payloads.market_rows(responses, settings).where(within(F.col(DAY), days))
-    rejects = lake_reports(spark, lake_dir).table("market_rejects")
+    needed = market_payloads.responses_for(responses, days)
+    parsed = materialize(market_payloads.parse_responses(needed), "market-lines")
+    rows = market_payloads.market_rows(parsed, settings).where(within(F.col(DAY), days))
     run_together(
         spark,
         lambda: Log(spark, lake_dir, MARKET).land(materialize(rows, "market-rows")),
-        lambda: rejects.upsert(market_payloads.market_rejects(responses), ["response_id"]),
+        lambda: _record_rejects(lake_dir, "market_rejects", market_payloads.market_rejects(parsed), parsed),
     )
 
 
+@scratch_scope()
 def land_wide_table(
     wide: DataFrame, dataset: str, retrieved_at: datetime, lake_dir: str, settings: Settings = DEFAULTS
 ) -> None:
@@ -46,6 +57,7 @@ def land_wide_table(
     Log(wide.sparkSession, lake_dir, MARKET).land(materialize(rows, "market-rows"))
 
 
+@scratch_scope()
 def land_weather(
     responses: DataFrame,
     sites: DataFrame,
@@ -60,45 +72,59 @@ def land_weather(
     With `require_legal`, the job then fails before it writes anything.
     """
     spark = responses.sparkSession
-    answers = weather_payloads.attach_sites(weather_payloads.parse_answers(responses, settings), sites)
-    answers = materialize(answers, "weather-answers")
+    answers = weather_payloads.parse_answers(responses.where(asks_for(days)), settings)
+    answers = materialize(weather_payloads.attach_sites(answers, sites), "weather-answers")
     candidates = weather_payloads.candidate_runs(answers, settings).where(within(F.col(DAY), days))
     rows = materialize(weather_payloads.weather_rows(candidates, settings), "weather-rows")
     if require_legal and rows.isEmpty() and not candidates.isEmpty():
         raise UnusableInput(f"every weather run was issued after the {settings.horizon} deadline")
-    rejects = lake_reports(spark, lake_dir).table("weather_rejects")
     run_together(
         spark,
         lambda: Log(spark, lake_dir, WEATHER).land(rows),
-        lambda: rejects.upsert(weather_payloads.weather_rejects(answers), ["response_id"]),
+        lambda: _record_rejects(lake_dir, "weather_rejects", weather_payloads.weather_rejects(answers), answers),
     )
 
 
 def land_all(
-    spark: SparkSession, input_dir: str, lake_dir: str, days: DayRange = ALL_DAYS, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    input_dir: str,
+    lake_dir: str,
+    days: DayRange = ALL_DAYS,
+    settings: Settings = DEFAULTS,
+    zones: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Land the market and weather responses of `input_dir`; record and return the `site_check` per zone."""
-    sites = read_table(spark, input_dir, "weather_sites")
+    """Land the responses of `input_dir` for `zones`, by default all; record and return the `site_check` per zone."""
+    sites = read_table(spark, input_dir, "weather_sites").where(one_of("zone", zones))
+    market = read_table(spark, input_dir, "market_responses").where(one_of("zone", zones))
+    weather = read_table(spark, input_dir, "weather_responses")
+    if zones is not None:
+        weather = weather.join(sites, "site", "left_semi")
     site_check = check_sites_in_zone(sites, read_table(spark, input_dir, "bidding_zones"))
     return run_together(
         spark,
-        lambda: lake_reports(spark, lake_dir).publish("site_check", site_check),
-        lambda: land_market(read_table(spark, input_dir, "market_responses"), lake_dir, days, settings),
-        lambda: land_weather(read_table(spark, input_dir, "weather_responses"), sites, lake_dir, days, settings),
+        lambda: lake_reports(spark, lake_dir, zones).publish("site_check", site_check),
+        lambda: land_market(market, lake_dir, days, settings),
+        lambda: land_weather(weather, sites, lake_dir, days, settings),
     )[0]
 
 
 def backfill(
-    spark: SparkSession, input_dir: str, lake_dir: str, days: DayRange = ALL_DAYS, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    input_dir: str,
+    lake_dir: str,
+    days: DayRange = ALL_DAYS,
+    settings: Settings = DEFAULTS,
+    zones: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Land all responses for `days`, and return what the lake then holds per dataset, zone and such day.
+    """Land all responses for `days` and `zones`, and return what the lake then holds per dataset, zone and such day.
 
     Weather of a zone that fails the site check still lands, but is marked `blocked`. Totals per
     dataset and zone are recorded in `run_summary`.
     """
-    site_check = land_all(spark, input_dir, lake_dir, days, settings)
-    market = Log(spark, lake_dir, MARKET).scan(days=days, optional=True)
-    weather = Log(spark, lake_dir, WEATHER).scan(days=days, optional=True).withColumn("dataset", F.lit("weather"))
+    site_check = land_all(spark, input_dir, lake_dir, days, settings, zones)
+    market = Log(spark, lake_dir, MARKET).scan(zones=zones, days=days, optional=True)
+    weather = Log(spark, lake_dir, WEATHER).scan(zones=zones, days=days, optional=True)
+    weather = weather.withColumn("dataset", F.lit("weather"))
     shared = ("dataset", "zone", DAY, "variable", TIME, RETRIEVED)
     blocked = site_check.select("zone", F.lit("weather").alias("dataset"), (~F.col("passed")).alias("blocked"))
     held = daily_inventory(market.select(*shared).unionByName(weather.select(*shared)))
@@ -110,7 +136,7 @@ def backfill(
         F.sum("row_count").alias("row_count"),
         F.sum("intervals").alias("intervals"),
     )
-    lake_reports(spark, lake_dir).publish("run_summary", summary)
+    lake_reports(spark, lake_dir, zones).publish("run_summary", summary)
     return held
 
 

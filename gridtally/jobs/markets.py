@@ -1,11 +1,15 @@
 """Jobs that look across zones: where a cost-aware schedule could gain, and what each market looks like."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridtally.functions.columns import one_of
+from gridtally.functions.market_time import asks_for, day_bounds, within
 from gridtally.jobs.outputs import Outputs
+from gridtally.names import DAY, TIME
 from gridtally.operators import coverage, flows, generation, load, outages, prices
 from gridtally.settings import ALL_DAYS, DEFAULTS, DayRange, Settings
 from gridtally.sources.inputs import read_table
@@ -39,12 +43,56 @@ def _headlines(listed: DataFrame, notices: DataFrame, published: dict[str, DataF
     return headlines.fillna(0, ["sign_flips", "notices", "aligned_intervals"])
 
 
-def explore_markets(spark: SparkSession, input_dir: str, output_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Publish every zone's market tables, and return the headline figures of the listed zones.
+def read_market_tables(
+    spark: SparkSession,
+    input_dir: str,
+    zones: Sequence[str] | None = None,
+    days: DayRange = ALL_DAYS,
+    settings: Settings = DEFAULTS,
+) -> dict[str, DataFrame]:
+    """The inputs of an exploration, with only what belongs to the zones and days. All filters reach the scans.
+
+    That is the values valid on those days, the responses that asked for one, the outages that overlap them,
+    and the capacity snapshots of their years.
+    """
+    tables = {
+        name: read_table(spark, input_dir, name, optional=name != "bidding_zones").where(one_of("zone", zones))
+        for name in coverage.COVERAGE_TABLES
+    }
+    if days == ALL_DAYS:
+        return tables
+
+    def valid_on(span: DayRange) -> Column:
+        first, after = day_bounds(span, settings.timezone)
+        return (F.col(TIME) >= first) & (F.col(TIME) < after)
+
+    start, end = day_bounds(days, settings.timezone)
+    years = DayRange(days.first and date(days.first.year, 1, 1), days.last and date(days.last.year, 12, 31))
+    belongs = {
+        "market_log": within(F.col(DAY), days),
+        "weather_log": within(F.col(DAY), days),
+        "market_responses": asks_for(days),
+        "load_readings": valid_on(days),
+        "border_flows": valid_on(days),
+        "installed_capacity": valid_on(years),
+        "outage_notices": (F.col("start_utc") < end) & (F.col("end_utc").isNull() | (F.col("end_utc") > start)),
+    }
+    return tables | {name: tables[name].where(condition) for name, condition in belongs.items()}
+
+
+def explore_markets(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    settings: Settings = DEFAULTS,
+    zones: Sequence[str] | None = None,
+    days: DayRange = ALL_DAYS,
+) -> DataFrame:
+    """Publish the market tables of some zones and days, by default all, and return the listed zones' headlines.
 
     Only `bidding_zones` is required. Any other missing input shows as 'empty' in the coverage matrix.
     """
-    tables = {name: read_table(spark, input_dir, name, name != "bidding_zones") for name in coverage.COVERAGE_TABLES}
+    tables = read_market_tables(spark, input_dir, zones, days, settings)
     log, listed, notices = tables["market_log"], tables["bidding_zones"], tables["outage_notices"]
     outputs = Outputs(spark, output_dir)
     published = outputs.publish_all(

@@ -1,6 +1,5 @@
 """The mart job and its steps: build, check, backtest, settle and check again."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -8,26 +7,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtally.errors import UnusableInput
-from gridtally.functions.columns import sum_or_zero
+from gridtally.functions.columns import one_of, selected, sum_or_zero
 from gridtally.jobs.outputs import Outputs, run_together, time_ordered
-from gridtally.names import INTERVAL, SERIES
+from gridtally.names import FORECAST, GENERATION, SERIES
 from gridtally.operators import verdicts
-from gridtally.operators.backtest import Backtest, candidate_schedule, walk_forward_predict
+from gridtally.operators.backtest import Backtest, candidate_schedule, run_record, walk_forward_predict
 from gridtally.operators.coverage import infer_resolution
-from gridtally.operators.features import feature_matrix
+from gridtally.operators.features import feature_matrix, used_features
 from gridtally.operators.intervals import cap_interval_hours, forecast_times, timed_intervals, with_interval_hours
 from gridtally.operators.joins import join_summary, union_feeds
 from gridtally.operators.mart import point_in_time_mart, zone_inputs
 from gridtally.operators.revisions import known_at
 from gridtally.operators.settlement import settlement_mart, settlement_summary
-from gridtally.settings import DEFAULTS, Settings
+from gridtally.settings import DEFAULTS, EVERYTHING, Selection, Settings
 from gridtally.sources.inputs import read_table
 from gridtally.sources.schemas import SCHEMAS, no_rows
-from gridtally.sources.scratch import materialize
+from gridtally.sources.scratch import materialize, scratch_scope
 
 MAX_BROADCAST_ZONES = 200_000
 
 
+def check_archive(lake_dir: str, archive_dir: str | None) -> None:
+    """Refuse an archive that is the lake itself."""
+    if archive_dir and archive_dir.rstrip("/") == lake_dir.rstrip("/"):
+        raise UnusableInput("the archive is the lake itself, so every row would count twice")
+
+
 @dataclass(frozen=True)
 class MartInputs:
     """The three tables that a mart is built from."""
@@ -52,9 +57,22 @@ class MartInputs:
         market, weather = (read_table(spark, lake_dir, name) for name in ("market_log", "weather_log"))
         return cls(market, weather, no_rows(spark, SCHEMAS["weather_sites"]))
 
-    def only(self, zones: Sequence[str]) -> "MartInputs":
-        """The same inputs, narrowed to some zones."""
-        return MartInputs(*(rows.where(F.col("zone").isin(*zones)) for rows in (self.market, self.weather, self.sites)))
+    @classmethod
+    def with_archive(cls, spark: SparkSession, lake_dir: str, sites_dir: str, archive_dir: str | None) -> "MartInputs":
+        """The logs of a lake that may still be empty, together with those of a read-only archive if there is one."""
+        check_archive(lake_dir, archive_dir)
+
+        def log(name: str) -> DataFrame:
+            landed = read_table(spark, lake_dir, name, optional=True)
+            return landed.unionByName(read_table(spark, archive_dir, name)) if archive_dir else landed
+
+        return cls(log("market_log"), log("weather_log"), read_table(spark, sites_dir, "weather_sites"))
+
+    def only(self, selection: Selection) -> "MartInputs":
+        """The same inputs, narrowed to some series. Their zones keep all prices and weather."""
+        wanted = ~F.col("dataset").isin(FORECAST, GENERATION) | one_of("variable", selection.technologies)
+        tables = (self.market.where(wanted), self.weather, self.sites)
+        return MartInputs(*(rows.where(one_of("zone", selection.zones)) for rows in tables))
 
     def mart_of(self, zones: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
         """The mart of a selection of zones.
@@ -73,23 +91,32 @@ class MartInputs:
         return point_in_time_mart(self.market, self.weather, self.sites, settings, zones)
 
 
-def publish_mart(
-    inputs: MartInputs, outputs: Outputs, settings: Settings = DEFAULTS, zones: Sequence[str] | None = None
-) -> DataFrame:
+def _publish_zone_inputs(inputs: MartInputs, outputs: Outputs) -> DataFrame:
+    """A zone is admitted by all its technologies, whichever of them are selected."""
+    zones = inputs.only(Selection(outputs.selection.zones))
+    return outputs.publish("zone_inputs", zone_inputs(zones.market, zones.weather))
+
+
+def publish_mart(inputs: MartInputs, outputs: Outputs, settings: Settings = DEFAULTS) -> DataFrame:
     """Publish the mart as `forecast_error`, and the zones refused for missing inputs in `zone_inputs`.
 
-    With `zones`, only those are rebuilt, and the others stay as they are.
+    Only the series that `outputs` selects are rebuilt. They are replaced whole, even by no rows.
     """
+    admitted = _publish_zone_inputs(inputs, outputs).where("NOT refused")
+    return outputs.publish("forecast_error", time_ordered(inputs.only(outputs.selection).mart(settings, admitted)))
 
-    def publish(name: str, rows: DataFrame, order: Sequence[str] = ()) -> DataFrame:
-        if zones is None:
-            return outputs.publish(name, rows)
-        outputs.table(name).upsert(rows, ["zone"], order)
-        return outputs.read(name)
 
-    inputs = inputs if zones is None else inputs.only(zones)
-    admitted = publish("zone_inputs", zone_inputs(inputs.market, inputs.weather)).where("NOT refused")
-    return publish("forecast_error", time_ordered(inputs.mart(settings, admitted)), INTERVAL)
+def publish_past_mart(
+    spark: SparkSession,
+    lake_dir: str,
+    output_dir: str,
+    as_of: datetime,
+    settings: Settings = DEFAULTS,
+    sites_dir: str | None = None,
+) -> DataFrame:
+    """`publish_mart` from what was retrieved by an instant, in a folder of that instant beside the current tables."""
+    outputs = Outputs(spark, f"{output_dir}/as_of/{as_of:%Y%m%dT%H%M%S%z}")
+    return publish_mart(MartInputs.read(spark, lake_dir, sites_dir, as_of), outputs, settings)
 
 
 def _publish_backtest(backtest: Backtest, outputs: Outputs) -> DataFrame:
@@ -97,6 +124,7 @@ def _publish_backtest(backtest: Backtest, outputs: Outputs) -> DataFrame:
     return outputs.publish_all(tables)["candidate_forecast"]
 
 
+@scratch_scope()
 def publish_candidate(mart: DataFrame, outputs: Outputs, settings: Settings = DEFAULTS) -> DataFrame:
     """Backtest the model on a mart, and publish `candidate_forecast` and the daily `training_audit`."""
     backtest = walk_forward_predict(feature_matrix(mart, settings), settings)
@@ -122,7 +150,8 @@ def settle_schedule(log: DataFrame, schedule: DataFrame, outputs: Outputs, cap_g
 
     With `cap_gaps`, the error before a gap in the forecast isn't charged for the whole gap.
     """
-    intervals = timed_intervals(log, schedule)
+    log = log.where(one_of("zone", outputs.selection.zones))
+    intervals = timed_intervals(log, schedule).where(selected(outputs.selection))
     if cap_gaps:
         intervals = cap_interval_hours(intervals, infer_resolution(log))
     return publish_settlement(intervals, outputs)
@@ -149,18 +178,21 @@ def _series_status(series: DataFrame, mart: DataFrame, settled: DataFrame, cost_
     return series.select(*SERIES, status.alias("status"), intervals, *totals.drop(*SERIES).columns)
 
 
+@scratch_scope()
 def run_marts(
     inputs: MartInputs, outputs: Outputs, settings: Settings = DEFAULTS, site_check: DataFrame | None = None
 ) -> DataFrame:
     """Run every mart step, and publish and return `series_status`: how far each forecast series got.
 
     A failed blocking check stops that series only. With a `site_check` per zone, the zones that fail
-    it don't enter the mart. All verdicts are published together as `checks`.
+    it don't enter the mart. All verdicts are published together as `checks`, and the model's features
+    and figures as `model_run_record`. Only the series that `outputs` selects are rebuilt.
     """
+    chosen = inputs.only(outputs.selection)
     series, zones = run_together(
         inputs.market.sparkSession,
-        lambda: materialize(forecast_times(inputs.market).select(*SERIES).distinct(), "series"),
-        lambda: outputs.publish("zone_inputs", zone_inputs(inputs.market, inputs.weather)),
+        lambda: materialize(forecast_times(chosen.market).select(*SERIES).distinct(), "series"),
+        lambda: _publish_zone_inputs(inputs, outputs),
     )
     admitted, recorded = zones.where("NOT refused"), []
     if site_check is None:
@@ -170,15 +202,18 @@ def run_marts(
         misplaced = site_check.where("NOT passed").select("zone", F.lit(True).alias("sites_blocked"))
         admitted, series = admitted.join(misplaced, "zone", "left_anti"), series.join(misplaced, "zone", "left")
 
-    mart = outputs.publish("forecast_error", time_ordered(inputs.mart(settings, admitted)))
+    mart = outputs.publish("forecast_error", time_ordered(chosen.mart(settings, admitted)))
     mart_checks = outputs.publish("mart_checks", verdicts.mart_verdicts(mart))
     cleared = join_summary(mart, verdicts.gate(mart_checks).where("NOT blocked").select(*SERIES), SERIES)
-    candidate = _publish_backtest(walk_forward_predict(feature_matrix(cleared, settings), settings), outputs)
+    features = feature_matrix(cleared, settings)
+    with scratch_scope():
+        candidate = _publish_backtest(walk_forward_predict(features, settings), outputs)
     settled = publish_settlement(with_interval_hours(candidate), outputs)
 
     cost_checks = outputs.read("settlement_checks")
     closing = {
         "checks": union_feeds([*recorded, mart_checks, cost_checks]),
+        "model_run_record": run_record(outputs.read("training_audit"), candidate, used_features(features, settings)),
         "series_status": _series_status(series, mart, settled, verdicts.gate(cost_checks)),
     }
     return outputs.publish_all(closing)["series_status"]
@@ -191,6 +226,8 @@ def build_marts(
     settings: Settings = DEFAULTS,
     sites_dir: str | None = None,
     as_of: datetime | None = None,
+    selection: Selection = EVERYTHING,
 ) -> DataFrame:
-    """`run_marts` from a lake folder to an output folder. A rerun replaces the outputs."""
-    return run_marts(MartInputs.read(spark, lake_dir, sites_dir, as_of), Outputs(spark, output_dir), settings)
+    """`run_marts` from a lake folder to an output folder. A rerun replaces the selected series' outputs."""
+    inputs = MartInputs.read(spark, lake_dir, sites_dir, as_of)
+    return run_marts(inputs, Outputs(spark, output_dir, selection), settings)

@@ -1,15 +1,17 @@
 """A job's output folder, with one published table per name."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
+from gridtally.functions.columns import selected
 from gridtally.names import INTERVAL, SERIES
+from gridtally.settings import EVERYTHING, Selection
 from gridtally.sources.published import PublishedTable
 from gridtally.sources.scratch import scratch_folder
 
@@ -29,23 +31,27 @@ def time_ordered(rows: DataFrame) -> DataFrame:
 
 
 class Outputs:
-    """Publishes and reads the tables under `folder`, by default a scratch folder."""
+    """Publishes and reads the tables under `folder`, by default a scratch folder.
 
-    def __init__(self, spark: SparkSession, folder: str | None = None):
+    With a `selection`, only those series are read and replaced, and all others stay as they are.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str | None = None, selection: Selection = EVERYTHING):
         self._spark = spark
         self._folder = folder or scratch_folder(spark, "outputs")
+        self.selection = selection
 
-    def table(self, name: str) -> PublishedTable:
-        """The table of that name, whether or not it has been published yet."""
-        return PublishedTable(self._spark, f"{self._folder}/{name}")
+    def table(self, name: str, period: Column | None = None, order: Sequence[str] = ()) -> PublishedTable:
+        """The whole table of that name, whether or not it has been published yet."""
+        return PublishedTable(self._spark, f"{self._folder}/{name}", period, order)
 
     def read(self, name: str) -> DataFrame:
         """The current content of a table."""
-        return self.table(name).read()
+        return self.table(name).read().where(selected(self.selection))
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace a table, and return its rows as read back."""
-        return self.table(name).replace(rows)
+        """Replace a table's rows, and return them as read back."""
+        return self.table(name).replace(rows, self.selection)
 
     def publish_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Replace several independent tables at once, and return them as read back."""

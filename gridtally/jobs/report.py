@@ -4,21 +4,26 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from gridtally.functions.columns import selected
 from gridtally.jobs.outputs import Outputs, time_ordered
 from gridtally.operators import reports
-from gridtally.settings import ALL_DAYS, DayRange
+from gridtally.settings import ALL_DAYS, EVERYTHING, DayRange, Selection
 
 
 def build_report(
-    settled: DataFrame, output_dir: str, days: DayRange = ALL_DAYS, baselines: Sequence[str] = reports.BOTH_BASELINES
+    settled: DataFrame,
+    output_dir: str,
+    days: DayRange = ALL_DAYS,
+    baselines: Sequence[str] = reports.BOTH_BASELINES,
+    selection: Selection = EVERYTHING,
 ) -> DataFrame:
     """Publish the dashboard's tables for a settlement table, and return the interval extract.
 
     The interval and coverage extracts hold all days, so that a dashboard can offer any range. The
-    other tables cover `days`, against the chosen `baselines`. A rerun replaces them all.
+    other tables cover `days`, against the chosen `baselines`. A rerun replaces the selected series in all.
     """
-    outputs = Outputs(settled.sparkSession, output_dir)
-    extract = outputs.publish("report_intervals", time_ordered(reports.report_base(settled)))
+    outputs = Outputs(settled.sparkSession, output_dir, selection)
+    extract = outputs.publish("report_intervals", time_ordered(reports.report_base(settled.where(selected(selection)))))
     rows = reports.report_slice(extract, days)
     outputs.publish_all(
         {

@@ -1,6 +1,6 @@
 """Walk-forward backtests: no interval is ever predicted by a model that saw it."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -25,16 +25,26 @@ class Backtest:
 
     `intervals` are all rows of the feature matrix, without the features.
     `audit` has a row per series and day; it is the evidence that training stopped at the cutoff.
-    `predictions` has a row per complete interval of an eligible day, with `predicted_mw`. The models
-    are fitted whenever it is computed, so store it before using it more than once.
+    `fitted` holds both `predictions` and `models`. The models are fitted whenever it is computed, so
+    store it before using it more than once.
     """
 
     intervals: DataFrame
     audit: DataFrame
-    predictions: DataFrame
+    fitted: DataFrame
 
+    @property
+    def predictions(self) -> DataFrame:
+        """A row per complete interval of an eligible day, with `predicted_mw`."""
+        return self.fitted.where("model IS NULL").drop("model")
 
-def _plans(features: DataFrame, variants: Mapping[str, Settings]) -> DataFrame:
+    @property
+    def models(self) -> DataFrame:
+        """A row per fit, with its `fit_date`, `tau` and the bytes of its `model`."""
+        return self.fitted.where("model IS NOT NULL").select(*SERIES, "fit_date", "tau", "model")
+
+
+def _plans(features: DataFrame, variants: Mapping[str, Settings], resume: DataFrame | None) -> DataFrame:
     """One plan per variant; variants that differ only in how they train share the computation."""
     days = feature_days(features)
     alike: dict[tuple, list[str]] = {}
@@ -42,17 +52,21 @@ def _plans(features: DataFrame, variants: Mapping[str, Settings]) -> DataFrame:
         timing = (settings.publication_lag, settings.train_window_days, settings.min_train_days, settings.refit_days)
         alike.setdefault(timing, []).append(name)
     return union_feeds(
-        walk_forward_plan(days, variants[names[0]]).withColumn("variant", F.explode(F.lit(names)))
+        walk_forward_plan(days, variants[names[0]], resume).withColumn("variant", F.explode(F.lit(names)))
         for names in alike.values()
     )
 
 
-def _audits(features: DataFrame, variants: Mapping[str, Settings]) -> DataFrame:
-    plans = materialize(_plans(features, variants), "plan")
+def _audits(features: DataFrame, variants: Mapping[str, Settings], resume: DataFrame | None = None) -> DataFrame:
+    plans = materialize(_plans(features, variants, resume), "plan")
     taus = cost_optimal_tau(training_history(features, planned_fits(plans)), FIT).select(*FIT, "tau")
     aiming_at_cost = [name for name, settings in variants.items() if settings.objective is Objective.EUROS]
     tau = F.when(F.col("variant").isin(aiming_at_cost), F.col("tau"))
-    return plans.join(taus, list(FIT), "left").select(*plans.columns, tau.alias("tau"))
+    aimed = plans.join(taus, list(FIT), "left")
+    if resume is not None:
+        earlier = resume.select(*SERIES, "fit_date", F.col("tau").alias("earlier_tau"))
+        aimed = aimed.join(earlier, [*SERIES, "fit_date"], "left").withColumn("tau", F.coalesce("tau", "earlier_tau"))
+    return aimed.select(*plans.columns, tau.alias("tau"))
 
 
 def _without_features(features: DataFrame) -> DataFrame:
@@ -75,28 +89,32 @@ def _recipe(inputs: list[str], settings: Settings) -> Recipe:
     return Recipe(tuple(map(inputs.index, allowed)), settings.cost_weighted, settings.learner)
 
 
-def backtest_sweep(features: DataFrame, variants: Mapping[str, Settings], quantiles_only: bool = False) -> Backtest:
+def backtest_sweep(
+    features: DataFrame, variants: Mapping[str, Settings], quantiles_only: bool = False, resume: DataFrame | None = None
+) -> Backtest:
     """Backtest several named settings in one job. A model that variants have in common is fitted once.
 
     With `quantiles_only`, a fit without a cost-optimal quantile doesn't fall back to the mean, but
-    predicts nothing.
+    predicts nothing. `resume` has each series' `last_day` and latest model from an earlier walk to carry on.
     """
     recipe_of = {name: _recipe(input_names(features), settings) for name, settings in variants.items()}
     recipes = list(dict.fromkeys(recipe_of.values()))
     numbers = F.map_from_arrays(F.lit(list(recipe_of)), F.lit([recipes.index(r) for r in recipe_of.values()]))
 
     packed = materialize(pack(features), "features")
-    audit = materialize(_audits(packed, variants), "audit")
-    served = audit.where("predicted").withColumn("recipe", numbers[F.col("variant")])
+    audit = materialize(_audits(packed, variants, resume), "audit")
+    served = audit.where("eligible").withColumn("recipe", numbers[F.col("variant")])
     if quantiles_only:
         served = served.dropna(subset="tau")
-    return Backtest(packed.drop("inputs"), audit, fit_and_predict(packed, served, recipes))
+    return Backtest(packed.drop("inputs"), audit, fit_and_predict(packed, served, recipes, resume))
 
 
-def walk_forward_predict(features: DataFrame, settings: Settings = DEFAULTS, quantiles_only: bool = False) -> Backtest:
+def walk_forward_predict(
+    features: DataFrame, settings: Settings = DEFAULTS, quantiles_only: bool = False, resume: DataFrame | None = None
+) -> Backtest:
     """Backtest one setting for every series."""
-    sweep = backtest_sweep(features, {"only": settings}, quantiles_only)
-    return Backtest(sweep.intervals, sweep.audit.drop("variant"), sweep.predictions.drop("variant"))
+    sweep = backtest_sweep(features, {"only": settings}, quantiles_only, resume)
+    return Backtest(sweep.intervals, sweep.audit.drop("variant"), sweep.fitted.drop("variant"))
 
 
 def candidate_schedule(backtest: Backtest) -> DataFrame:
@@ -117,11 +135,20 @@ def forecast_skill(predictions: DataFrame) -> DataFrame:
     return predictions.where(F.col("actual_mw").isNotNull()).groupBy(*SERIES).agg(*named(skill))
 
 
-def backtest_summary(backtest: Backtest) -> DataFrame:
+def backtest_summary(audit: DataFrame, predictions: DataFrame) -> DataFrame:
     """Per series: how often the model predicted, abstained and was refitted, and with what skill."""
-    days = backtest.audit.groupBy(*SERIES).agg(
+    days = audit.groupBy(*SERIES).agg(
         F.count_if("predicted").alias("days_predicted"),
         F.count_if(~F.col("predicted")).alias("days_abstained"),
         F.count_if("refit").alias("refits"),
     )
-    return days.join(forecast_skill(backtest.predictions), list(SERIES), "left").fillna({"intervals_scored": 0})
+    return days.join(forecast_skill(predictions), list(SERIES), "left").fillna({"intervals_scored": 0})
+
+
+def run_record(audit: DataFrame, candidate: DataFrame, features: Sequence[str]) -> DataFrame:
+    """The `backtest_summary` of a stored audit and candidate schedule, with the features used and the row count."""
+    predictions = candidate.dropna(subset="candidate_mw").withColumnRenamed("candidate_mw", "predicted_mw")
+    sizes = candidate.groupBy(*SERIES).agg(F.count("*").alias("row_count"))
+    figures = ("days_predicted", "days_abstained", "refits", "mae_tso_mw", "mae_candidate_mw", "mae_improvement_pct")
+    record = backtest_summary(audit, predictions).withColumn("features", F.lit(",".join(features)))
+    return record.join(sizes, list(SERIES)).select(*SERIES, "features", "row_count", "intervals_scored", *figures)

@@ -6,7 +6,9 @@ MLlib would instead launch thousands of jobs for each one, and it has no quantil
 Spark sends this module to the workers by value, so it must not import the rest of the package.
 """
 
+import io
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,76 +22,73 @@ _LEAF_PENALTY = 20.0
 _GRID = 2.0**-14
 
 
-def _ridge(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> np.ndarray:
-    """Predict all rows of `x` from a weighted ridge fit on its first `len(y)` rows."""
-    train = x[: len(y)]
-    span = np.ptp(train, axis=0)
-    # A feature that hardly moved in training must not be extrapolated without limit.
-    bounded = np.clip(x, train.min(axis=0) - span, train.max(axis=0) + span)
-    z = (bounded - np.average(train, axis=0, weights=weight)) / np.where(span > 0, train.std(axis=0), np.inf)
-    weighted = z[: len(y)].T * (weight / weight.sum())
-    level = np.average(y, weights=weight)
-    gram = weighted @ z[: len(y)] + _RIDGE_PENALTY * np.eye(x.shape[1])
-    return level + (z * np.linalg.solve(gram, weighted @ (y - level))).sum(axis=1)
+class Model(NamedTuple):
+    """A line over features clipped to `bounds`, plus trees: a feature and threshold per level, and the `leaves`."""
+
+    bounds: np.ndarray
+    slopes: np.ndarray
+    level: float
+    features: np.ndarray
+    thresholds: np.ndarray
+    leaves: np.ndarray
 
+    def predict(self, x: np.ndarray) -> np.ndarray:
+        prediction = self.level + (np.clip(x, *self.bounds) * self.slopes).sum(axis=1)
+        for features, thresholds, leaves in zip(self.features, self.thresholds, self.leaves):
+            prediction += leaves[(x[:, features] > thresholds) @ 2 ** np.arange(len(features))[::-1]]
+        return prediction
 
-def _bin(x: np.ndarray, n_train: int) -> np.ndarray:
-    """Bin numbers, features by rows. The edges are quantiles of the training rows."""
-    edges = np.quantile(x[:n_train], np.arange(1, _BINS) / _BINS, axis=0)
-    return np.stack([np.searchsorted(edges[:, j], x[:, j]) for j in range(x.shape[1])])
 
+def _ridge(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> Model:
+    span, centre, level = np.ptp(x, axis=0), np.average(x, axis=0, weights=weight), np.average(y, weights=weight)
+    scale = np.where(span > 0, x.std(axis=0), np.inf)
+    z = (x - centre) / scale
+    weighted = z.T * (weight / weight.sum())
+    slopes = np.linalg.solve(weighted @ z + _RIDGE_PENALTY * np.eye(len(span)), weighted @ (y - level)) / scale
+    # A feature that hardly moved in training must not be extrapolated without limit.
+    return Model(np.array([x.min(axis=0) - span, x.max(axis=0) + span]), slopes, level - centre @ slopes, (), (), ())
 
-def _tree(bins: np.ndarray, gradient: np.ndarray, weight: np.ndarray, depth: int) -> np.ndarray:
-    """Fit one tree to the training rows' gradient, and return its value for all rows of `bins`.
 
-    All nodes of a level share one split, so a level is found with two histograms.
-    """
-    width, n_train = len(bins), len(gradient)
-    cells = bins[:, :n_train] + np.arange(width)[:, None] * _BINS
-    pull = gradient * weight
+def _tree(bins: np.ndarray, gradient: np.ndarray, weight: np.ndarray, depth: int) -> tuple[np.ndarray, ...]:
+    """Each level's feature and edge, the leaf values, and each row's leaf. All nodes of a level share one split."""
+    width, pull = len(bins), gradient * weight
+    cells = bins + np.arange(width)[:, None] * _BINS
     pulls, weights = np.tile(pull, width), np.tile(weight, width)
-    leaf = np.zeros(bins.shape[1], dtype=np.intp)
+    leaf, splits = np.zeros(len(gradient), dtype=np.intp), []
     for level in range(depth):
-        index = (cells + leaf[:n_train] * (width * _BINS)).ravel()
+        index = (cells + leaf * (width * _BINS)).ravel()
         left_pull, left_weight = (
             np.bincount(index, values, 2**level * width * _BINS).reshape(-1, width, _BINS).cumsum(axis=2)
             for values in (pulls, weights)
         )
         right_pull, right_weight = left_pull[..., -1:] - left_pull, left_weight[..., -1:] - left_weight
         gain = left_pull**2 / (left_weight + _LEAF_PENALTY) + right_pull**2 / (right_weight + _LEAF_PENALTY)
-        feature, edge = divmod(gain.sum(axis=0).argmax(), _BINS)
-        leaf = 2 * leaf + (bins[feature] > edge)
-    leaf_pull, leaf_weight = (np.bincount(leaf[:n_train], values, 2**depth) for values in (pull, weight))
-    return (leaf_pull / (leaf_weight + _LEAF_PENALTY))[leaf]
-
-
-def fit_predict(
-    x_train: np.ndarray,
-    y: np.ndarray,
-    weight: np.ndarray,
-    x_new: np.ndarray,
-    tau: float | None,
-    *,
-    trees: int,
-    rate: float,
-    depth: int,
-    seed: int,
-) -> np.ndarray:
-    """Predict the mean of `y` for new rows, or with `tau` that quantile, by pinball loss."""
-    x, n_train = np.vstack([x_train, x_new]), len(y)
-    prediction = _ridge(x, y, weight)
-    if tau is not None:
-        prediction += np.quantile(y - prediction[:n_train], tau, weights=weight, method="inverted_cdf")
-    bins = _bin(x, n_train)
-    random = np.random.default_rng(seed)
-    width = max(min(len(bins), 8), int(len(bins) * _FEATURE_SHARE))
+        splits.append(divmod(gain.sum(axis=0).argmax(), _BINS))
+        leaf = 2 * leaf + (bins[splits[-1][0]] > splits[-1][1])
+    leaf_pull, leaf_weight = (np.bincount(leaf, values, 2**depth) for values in (pull, weight))
+    return *np.transpose(splits), leaf_pull / (leaf_weight + _LEAF_PENALTY), leaf
+
+
+def fit(
+    x: np.ndarray, y: np.ndarray, weight: np.ndarray, tau: float | None, trees: int, rate: float, depth: int, seed: int
+) -> Model:
+    """A model of the mean of `y`, or with `tau` of that quantile, by pinball loss."""
+    line = _ridge(x, y, weight)
+    residual = y - line.predict(x)
+    shift = 0.0 if tau is None else np.quantile(residual, tau, weights=weight, method="inverted_cdf")
+    residual -= shift
+    edges = np.vstack([np.quantile(x, np.arange(1, _BINS) / _BINS, axis=0), np.full(x.shape[1], np.inf)])
+    bins = np.array([np.searchsorted(edges[:, j], x[:, j]) for j in range(x.shape[1])], np.uint8)
+    random, grown = np.random.default_rng(seed), []
     for _ in range(trees):
-        gradient = y - prediction[:n_train]
-        if tau is not None:
-            # The pinball gradient is only a sign; the residuals' size turns it into megawatts.
-            gradient = (tau - (gradient < 0)) * 2 * np.abs(gradient).mean()
-        prediction += rate * _tree(bins[random.permutation(len(bins))[:width]], gradient, weight, depth)
-    return prediction[n_train:]
+        # The pinball gradient is only a sign; the residuals' size turns it into megawatts.
+        gradient = residual if tau is None else (tau - (residual < 0)) * 2 * np.abs(residual).mean()
+        offered = random.permutation(len(bins))[: max(8, int(len(bins) * _FEATURE_SHARE))]
+        chosen, edge, values, leaf = _tree(bins[offered], gradient, weight, depth)
+        residual = residual - rate * values[leaf]
+        grown.append((offered[chosen], edges[edge, offered[chosen]], rate * values))
+    features, thresholds, leaves = (np.array([tree[part] for tree in grown]) for part in range(3))
+    return Model(line.bounds, line.slopes, line.level + shift, features, thresholds, leaves)
 
 
 def _snap(values):
@@ -101,12 +100,16 @@ def _matrix(rows: pa.Table, columns: Sequence[int]) -> np.ndarray:
     return _snap(values.reshape(len(rows), -1)[:, columns])
 
 
-def predict_fit(
-    history: pa.Table, rows: pa.Table, tau: float | None, *, columns: Sequence[int], weighted: bool, **options
-) -> pa.Array:
-    """Fit on the chosen `columns` of a history's `inputs` and predict `rows`, whatever the row order."""
+def fit_rows(history: pa.Table, tau: float | None, *, columns: Sequence[int], weighted: bool, **options) -> bytes:
+    """Fit on the chosen `columns` of a history's `inputs`, whatever the row order, and give the model's bytes."""
     history = history.sort_by("valid_time_utc")
-    y = history["actual_mw"].to_numpy()
+    y, stored = history["actual_mw"].to_numpy(), io.BytesIO()
     weight = _snap(history["weight"].fill_null(1.0).to_numpy()) if weighted else np.ones_like(y)
-    tau = None if tau is None else _snap(tau)
-    return pa.array(fit_predict(_matrix(history, columns), y, weight, _matrix(rows, columns), tau, **options))
+    np.savez(stored, **fit(_matrix(history, columns), y, weight, tau and _snap(tau), **options)._asdict())
+    return stored.getvalue()
+
+
+def predict_rows(model: bytes, rows: pa.Table, columns: Sequence[int]) -> pa.Array:
+    """Apply a model from `fit_rows`."""
+    predicted = Model(**np.load(io.BytesIO(model))).predict(_matrix(rows, columns)) if len(rows) else []
+    return pa.array(predicted, pa.float64())

@@ -6,7 +6,7 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridtally.functions.columns import all_present, mean_absolute_error, named, share
+from gridtally.functions.columns import all_present, mean_absolute_error, named, one_row_each, share
 from gridtally.functions.pricing import settle
 from gridtally.names import DAY, INTERVAL, PRICES, SERIES
 from gridtally.operators.backtest import Backtest, backtest_sweep
@@ -118,3 +118,29 @@ def weather_lead_comparison(freshest: Backtest, two_days_old: Backtest) -> DataF
             F.try_divide(100 * (stale_error - fresh_error), fresh_error).alias("penalty_pct"),
         )
     )
+
+
+def restatement_comparison(first: Backtest, current: Backtest) -> DataFrame:
+    """What hindsight adds: a model of values as first published against one of restated values.
+
+    Both are judged against the current values, on the rows with an actual that both predicted.
+    """
+    then = first.predictions.select(*INTERVAL, F.struct("actual_mw", "predicted_mw").alias("then"))
+    hours = with_interval_hours(current.intervals.select(*INTERVAL, DAY)).drop(DAY)
+    common = _scored(current).join(then, list(INTERVAL)).join(hours, list(INTERVAL))
+    tso_cost = F.sum(settle(F.col("tso_forecast_mw")).cost_eur)
+
+    def figures(prediction: str) -> dict[str, Column]:
+        cost = F.sum(settle(F.col(prediction)).cost_eur)
+        return {
+            "intervals": F.count("*"),
+            "intervals_restated": F.count_if(F.col("then.actual_mw") != F.col("actual_mw")),
+            "mae_tso_mw": mean_absolute_error("tso_forecast_mw"),
+            "tso_cost_eur": tso_cost,
+            "mae_candidate_mw": mean_absolute_error(prediction),
+            "candidate_cost_eur": cost,
+            "saved_eur": tso_cost - cost,
+        }
+
+    vintages = {"first": figures("then.predicted_mw"), "current": figures("predicted_mw")}
+    return common.groupBy(*SERIES).agg(one_row_each("vintage", vintages))

@@ -172,3 +172,12 @@ def feature_matrix(mart: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
 def input_names(features: DataFrame) -> list[str]:
     """The features in a feature matrix's `inputs` array, by position."""
     return features.schema["inputs"].metadata["names"]
+
+
+def used_features(features: DataFrame, settings: Settings = DEFAULTS) -> list[str]:
+    """What a model of a feature matrix sees, listed for people: all columns of single sites stand together."""
+    names = feature_columns(input_names(features), settings)
+    per_site = [name for name in names if name.startswith("pf_site_")]
+    others = [name for name in names if name not in per_site]
+    place = others.index("ws_site_sd") if "ws_site_sd" in others else len(others)
+    return [*others[:place], *per_site, *others[place:]]

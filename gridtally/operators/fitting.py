@@ -1,36 +1,32 @@
-"""Running the fits of a backtest: many small ones side by side, and very large ones through MLlib."""
+"""Running the fits of a backtest side by side, each in one task and with the same learner at every size.
+
+A fit holds one series' training window, so its size follows the window and the resolution, never the
+number of series.
+"""
 
-import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridtally.names import DAY, DEADLINE, INTERVAL, PRICES, SERIES_DAY
+from gridtally.names import DAY, DEADLINE, INTERVAL, PRICES, SERIES, SERIES_DAY
 from gridtally.operators import boosting
-from gridtally.operators.joins import union_feeds
 from gridtally.operators.objective import cost_weights
 from gridtally.operators.walk_forward import FIT, in_history, training_days
 from gridtally.settings import Learner
-from gridtally.sources.scratch import materialize
-
-logger = logging.getLogger(__name__)
 
 # Workers then need numpy and pyarrow, but no copy of this package.
 cloudpickle.register_pickle_by_value(boosting)
 
-# A model is a fit with its size, its target quantile and the number of its recipe.
-MODEL = (*FIT, "fit_rows", "tau", "recipe")
+# A model is a fit with its target quantile and the number of its recipe.
+MODEL = (*FIT, "tau", "recipe")
 
 _CONTEXT = (*INTERVAL, DAY, "actual_mw", "tso_forecast_mw", *PRICES)
 _KEPT = (*_CONTEXT, "variant", "fit_date", "tau")
 _TASKS_PER_CORE = 4
-_WEIGHT_RESOLUTION = 1000
 
 
 @dataclass(frozen=True)
@@ -47,73 +43,39 @@ def pack(features: DataFrame) -> DataFrame:
     return features.select(*_CONTEXT, DEADLINE, "complete", F.when(F.col("complete"), F.col("inputs")).alias("inputs"))
 
 
-def fit_and_predict(packed: DataFrame, served: DataFrame, recipes: Sequence[Recipe]) -> DataFrame:
+def fit_and_predict(
+    packed: DataFrame, served: DataFrame, recipes: Sequence[Recipe], stored: DataFrame | None = None
+) -> DataFrame:
     """Give `predicted_mw` for the complete rows of the `served` days, fitting each distinct model once.
 
-    `served` has a row per series, delivery day and `variant`, with the `MODEL` columns.
+    `served` has a row per series, delivery day and `variant`, with the `MODEL` columns. A fit whose series and
+    `fit_date` have a `model` in `stored` is loaded instead. Each model is also returned, in a row without variant.
     """
-    limits = F.lit([recipe.learner.max_task_rows for recipe in recipes])
-    small = F.col("fit_rows") <= limits[F.col("recipe")]
-    models = served.select(*MODEL).distinct()
-    small_count, large_count = models.agg(F.count_if(small), F.count_if(~small)).first()
-    logger.info("%d models are fitted in one task each and %d across the cluster", small_count, large_count)
-
-    parts = [_fit_in_tasks(packed, served.where(small), recipes, small_count)]
-    if large_count:
-        identity = F.to_json(F.struct(*MODEL))
-        for model, recipe, tau in models.where(~small).select(identity, "recipe", "tau").toLocalIterator():
-            parts.append(_fit_on_cluster(packed, served.where(identity == model), recipes[recipe], tau))
-    return union_feeds(parts)
-
-
-def _model_rows(packed: DataFrame, served: DataFrame) -> DataFrame:
-    """Each model's history, with a null `variant`, and the rows that it serves, from one scan."""
-    history_days = training_days(served.select(*MODEL).distinct())
-    days = served.select(*MODEL, DAY, "variant").unionByName(history_days, allowMissingColumns=True)
-    return packed.where("complete").join(days, list(SERIES_DAY)).where(F.col("variant").isNotNull() | in_history())
-
-
-def _fit_in_tasks(packed: DataFrame, served: DataFrame, recipes: Sequence[Recipe], fit_count: int) -> DataFrame:
-    """One group per model. Fits are heavy for their bytes, so their number sets the number of tasks."""
-    spark = packed.sparkSession
+    spark, models = packed.sparkSession, served.select(*MODEL).distinct()
+    # Fits are heavy for their bytes, so their number sets the number of tasks.
     slots = _TASKS_PER_CORE * spark.sparkContext.defaultParallelism
-    tasks = max(1, min(2 * fit_count, max(slots, int(spark.conf.get("spark.sql.shuffle.partitions")))))
+    tasks = max(1, min(2 * models.count(), max(slots, int(spark.conf.get("spark.sql.shuffle.partitions")))))
     options = [
-        {"columns": list(recipe.inputs), "weighted": recipe.cost_weighted}
-        | {name: getattr(recipe.learner, name) for name in ("trees", "rate", "depth", "seed")}
+        {"columns": list(recipe.inputs), "weighted": recipe.cost_weighted, **asdict(recipe.learner)}
         for recipe in recipes
     ]
 
     def run(group: pa.Table) -> pa.Table:
         history, rows = group.filter(group["variant"].is_null()), group.filter(group["variant"].is_valid())
-        predicted = boosting.predict_fit(history, rows, group["tau"][0].as_py(), **options[group["recipe"][0].as_py()])
-        return rows.select(_KEPT).append_column("predicted_mw", predicted)
-
-    grouped = _model_rows(packed, served).repartition(tasks, *FIT, "recipe")
-    schema = grouped.select(*_KEPT, F.lit(None).cast("double").alias("predicted_mw")).schema
+        recipe = options[group["recipe"][0].as_py()]
+        model = history["model"][0].as_py() or boosting.fit_rows(history, group["tau"][0].as_py(), **recipe)
+        predicted = boosting.predict_rows(model, rows, recipe["columns"])
+        predictions = rows.select(_KEPT).append_column("predicted_mw", predicted)
+        record = history[:1].select(_KEPT).append_column("model", [[model]])
+        return pa.concat_tables([predictions, record], promote_options="default")
+
+    # One scan gives each model its history, with a null variant, and the rows that it serves.
+    days = served.select(*MODEL, DAY, "variant").unionByName(training_days(models), allowMissingColumns=True)
+    rows = packed.where("complete").join(days, list(SERIES_DAY)).where(F.col("variant").isNotNull() | in_history())
+    rows = rows.withColumn("model", F.lit(None).cast("binary"))
+    if stored is not None:
+        loaded = models.join(stored.select(*SERIES, "fit_date", "model"), [*SERIES, "fit_date"])
+        rows = rows.unionByName(loaded, allowMissingColumns=True)
+    grouped = rows.repartition(tasks, *FIT, "recipe")
+    schema = grouped.select(*_KEPT, F.lit(None).cast("double").alias("predicted_mw"), "model").schema
     return cost_weights(grouped, [*MODEL, "variant"]).groupBy(*MODEL).applyInArrow(run, schema)
-
-
-def _fit_on_cluster(packed: DataFrame, served: DataFrame, recipe: Recipe, tau: float | None) -> DataFrame:
-    """One model with MLlib. Lacking a quantile loss, it shifts the mean by a quantile of its residuals."""
-    seen = F.array(*[F.col("inputs")[place].cast("double") for place in recipe.inputs])
-    rows = materialize(_model_rows(packed, served), "fit").withColumn("features", array_to_vector(seen))
-    weight = F.coalesce("weight", F.lit(1.0)) if recipe.cost_weighted else F.lit(1.0)
-    history = cost_weights(rows.where(F.col("variant").isNull()), keys=()).withColumn("weight", weight)
-    learner = recipe.learner
-    model = GBTRegressor(
-        labelCol="actual_mw",
-        weightCol="weight",
-        maxIter=learner.trees,
-        stepSize=learner.rate,
-        maxDepth=learner.depth,
-        seed=learner.seed,
-    ).fit(history)
-    shift = 0.0
-    if tau is not None:
-        # Tenths of a megawatt keep the exact percentile's histogram small.
-        residual = F.round(F.col("actual_mw") - F.col("prediction"), 1)
-        copies = (F.col("weight") * _WEIGHT_RESOLUTION).cast("long")
-        shift = model.transform(history).agg(F.percentile(residual, tau, copies)).first()[0]
-    predicted = model.transform(rows.where(F.col("variant").isNotNull()))
-    return predicted.select(*_KEPT, (F.col("prediction") + shift).alias("predicted_mw"))

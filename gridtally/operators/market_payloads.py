@@ -9,10 +9,10 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridtally.functions.market_time import delivery_date, instant
+from gridtally.functions.market_time import asks_for, delivery_date, instant
 from gridtally.functions.parsing import parse_number, parse_offset_time
 from gridtally.names import DAY, DAY_AHEAD_PRICE, GENERATION, MARKET_DATASETS, RETRIEVED, TIME
-from gridtally.settings import DEFAULTS, Settings
+from gridtally.settings import ALL_DAYS, DEFAULTS, DayRange, Settings
 
 REQUEST = ("zone", "dataset", RETRIEVED)
 
@@ -23,23 +23,45 @@ _PRODUCED = "Actual Aggregated"
 _CONSUMED = "Actual Consumption"
 
 
-def _split_lines(responses: DataFrame) -> DataFrame:
-    """One row per line after the header, timed if it is readable; a null `line` if there is none."""
+def responses_for(responses: DataFrame, days: DayRange) -> DataFrame:
+    """The responses that decide what lands on some days, found by filters that reach the scan.
+
+    Those are the ones that asked for such a day, and the later chunks of their requests, which win an
+    instant even outside their own days.
+    """
+    if days == ALL_DAYS:
+        return responses
+    asking = responses.where(asks_for(days))
+    first_id, earliest, latest = asking.agg(F.min("response_id"), F.min(RETRIEVED), F.max(RETRIEVED)).first()
+    if earliest is None:
+        return asking
+    nearby = (F.col("response_id") > first_id) & F.col(RETRIEVED).between(instant(earliest), instant(latest))
+    later = responses.where(~asks_for(days) & nearby)
+    return asking.unionByName(later.join(asking.select(*REQUEST).distinct(), list(REQUEST), "left_semi"))
+
+
+def parse_responses(responses: DataFrame) -> DataFrame:
+    """One row per response, with its `header` and `lines` in place of the body. An unreadable line has no time."""
+
+    def timed(fields: Column) -> Column:
+        time = F.when(F.size(fields) == F.size("header"), parse_offset_time(fields[0]))
+        return F.struct(time.alias(TIME), fields.alias("fields"))
+
     text = F.split(F.when(F.col("error_text").isNull(), F.col("body")), r"\r?\n")
-    fields = F.col("fields")
+    written = F.array_remove(F.slice("text", 2, F.size("text")), "")
+    lines = F.transform(F.transform(written, lambda line: F.split(line, ",")), timed)
     return (
         responses.withColumn("text", text)
         .withColumn("header", F.split(F.col("text")[0], ","))
-        .select("*", F.posexplode_outer(F.slice("text", 2, F.size("text"))).alias("position", "line"))
+        .withColumn("lines", F.coalesce(lines, F.array()))
         .drop("body", "text")
-        .withColumn("fields", F.split("line", ","))
-        .withColumn(TIME, F.when(F.size(fields) == F.size("header"), parse_offset_time(fields[0])))
     )
 
 
-def read_lines(responses: DataFrame) -> DataFrame:
-    """One row per readable line of a successful response, with its `header` and `fields`."""
-    return _split_lines(responses).where(F.col(TIME).isNotNull())
+def read_lines(parsed: DataFrame) -> DataFrame:
+    """One row per readable line of parsed responses, with its `position`, `header` and `fields`."""
+    lines = parsed.select("*", F.posexplode_outer("lines").alias("position", "line"))
+    return lines.select("*", "line.*").drop("lines", "line").where(F.col(TIME).isNotNull())
 
 
 def merge_chunks(lines: DataFrame) -> DataFrame:
@@ -94,9 +116,9 @@ def net_generation(cells: DataFrame) -> DataFrame:
     return cells.groupBy(*_LINE, "variable").agg(F.sum("value").alias("value"))
 
 
-def market_rows(responses: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """What market responses offer to the lake, in one shuffle. Repeated responses count once."""
-    return net_generation(to_long(clip_to_days(merge_chunks(read_lines(responses)), settings)))
+def market_rows(parsed: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """What parsed responses offer to the lake, in one shuffle. Repeated responses count once."""
+    return net_generation(to_long(clip_to_days(merge_chunks(read_lines(parsed)), settings)))
 
 
 def wide_rows(wide: DataFrame, dataset: str, retrieved_at: datetime, settings: Settings = DEFAULTS) -> DataFrame:
@@ -120,13 +142,12 @@ def wide_rows(wide: DataFrame, dataset: str, retrieved_at: datetime, settings: S
     return net_generation(to_long(lines.distinct()))
 
 
-def market_rejects(responses: DataFrame) -> DataFrame:
-    """One row per response that failed, holds no data or has unreadable lines, with the reason."""
-    written = F.col("line") != ""
-    counted = (
-        _split_lines(responses.dropDuplicates(["response_id"]))
-        .groupBy("response_id", "dataset", "zone", RETRIEVED, "error_text")
-        .agg(F.count_if(written).alias("line_count"), F.count_if(written & F.col(TIME).isNull()).alias("lines_skipped"))
+def market_rejects(parsed: DataFrame) -> DataFrame:
+    """One row per parsed response that failed, holds no data or has unreadable lines, with the reason."""
+    times = F.col("lines")[TIME]
+    counted = parsed.groupBy("response_id", "dataset", "zone", RETRIEVED, "error_text").agg(
+        F.max(F.size(times)).cast("long").alias("line_count"),
+        F.max(F.size(F.filter(times, F.isnull))).cast("long").alias("lines_skipped"),
     )
     reason = (
         F.when(F.col("error_text").isNotNull(), "fetch failed")
@@ -150,7 +171,7 @@ def ingest_summary(responses: DataFrame, settings: Settings = DEFAULTS) -> DataF
     )
     # Numbering a line's variables lets its first one stand for the line, without a distinct count.
     cells = (
-        market_rows(responses, settings)
+        market_rows(parse_responses(responses), settings)
         .groupBy(*REQUEST, TIME, DAY)
         .agg(F.posexplode_outer(F.collect_list("variable")).alias("place", "variable"))
     )

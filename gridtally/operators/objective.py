@@ -6,7 +6,7 @@ prices into earlier models.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridtally.functions.columns import all_present
@@ -45,18 +45,13 @@ def cost_weights(history: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     Spreads are capped so that one scarcity hour cannot dominate, unpriced rows take the median, and
     a floor keeps cheap rows in play. A fit without any spread gets null weights: train unweighted.
-    Without `keys`, `history` is a single fit whose rows stay spread over the cluster.
     """
-
-    def with_statistic(rows: DataFrame, name: str, aggregate: Column) -> DataFrame:
-        value = aggregate.over(Window.partitionBy(*keys)) if keys else rows.agg(aggregate).scalar()
-        return rows.withColumn(name, value)
-
+    fit = Window.partitionBy(*keys)
     spread, median, cap = F.col("abs_spread"), F.col("_quantiles")[0], F.col("_quantiles")[1]
     rows = history.withColumn("abs_spread", F.abs(long_spread()))
-    rows = with_statistic(rows, "_quantiles", F.percentile(spread, [0.5, WEIGHT_CAP_QUANTILE]))
+    rows = rows.withColumn("_quantiles", F.percentile(spread, [0.5, WEIGHT_CAP_QUANTILE]).over(fit))
     rows = rows.withColumn("_capped", F.when(spread > cap, cap).otherwise(F.coalesce(spread, median)))
-    rows = with_statistic(rows, "_mean", F.avg("_capped"))
+    rows = rows.withColumn("_mean", F.avg("_capped").over(fit))
     relative = F.try_divide("_capped", "_mean")
     weight = F.when(relative < WEIGHT_FLOOR, WEIGHT_FLOOR).otherwise(relative)
     return rows.withColumn("weight", weight).drop("_quantiles", "_capped", "_mean")

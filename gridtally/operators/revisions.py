@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from gridtally.functions.columns import named
 from gridtally.functions.market_time import duration, hours_between, instant, midnight
-from gridtally.names import FORECAST, GENERATION, RETRIEVED, SERIES, TIME
+from gridtally.names import DAY, FORECAST, GENERATION, RETRIEVED, SERIES, TIME
 from gridtally.operators.timeline import with_row_offsets, with_running
 from gridtally.settings import DEFAULTS, Settings
 
@@ -41,6 +41,12 @@ def latest_revision(log: DataFrame) -> DataFrame:
     return winners.select(*LOG_KEY, "winner.*").select(*CURRENT_COLUMNS)
 
 
+def first_published(log: DataFrame) -> DataFrame:
+    """A market log with only each value's earliest retrieval, and of two in that retrieval the larger."""
+    earliest = F.min(F.struct(RETRIEVED, (-F.col("value")).alias("negated"), "value"))
+    return log.groupBy(*LOG_KEY, DAY).agg(earliest[RETRIEVED].alias(RETRIEVED), earliest["value"].alias("value"))
+
+
 def known_at(log: DataFrame, as_of: datetime) -> DataFrame:
     """A market or weather log as it stood at a past instant."""
     return log.where(F.col(RETRIEVED) <= instant(as_of))

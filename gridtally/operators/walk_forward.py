@@ -89,38 +89,49 @@ def _history_sizes(days: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
-def walk_forward_plan(days: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def walk_forward_plan(days: DataFrame, settings: Settings = DEFAULTS, resume: DataFrame | None = None) -> DataFrame:
     """Per row of `feature_days`: its history's size, whether it is eligible, and the fit it uses.
 
-    The refit cadence counts from the last fit, not on a fixed grid, so it is folded over the
-    eligible dates so far.
+    The refit cadence counts from the last fit, not on a fixed grid, so it is folded over a series' eligible
+    dates. `resume` carries an earlier walk on: only days after a series' `last_day` are planned, and the
+    cadence counts from its `fit_date`. Days that still use that fit have no training bounds.
     """
     sized = _history_sizes(days, settings).withColumn("eligible", F.col("train_days") >= settings.min_train_days)
+    if resume is None:
+        sized = sized.withColumn("earlier_fit", F.lit(None).cast("date"))
+    else:
+        progress = resume.select(*SERIES, "last_day", F.col("fit_date").alias("earlier_fit"))
+        sized = sized.join(progress, list(SERIES), "left").where(is_new_day()).drop("last_day")
+
+    def add_if_due(fits: Column, day: Column) -> Column:
+        age = F.datediff(day, F.coalesce(F.try_element_at(fits, F.lit(-1)), "earlier_fit"))
+        return F.when(age < settings.refit_days, fits).otherwise(F.array_append(fits, day))
+
     eligible = F.col("eligible")
-    so_far = Window.partitionBy(*SERIES).orderBy(DAY).rowsBetween(Window.unboundedPreceding, 0)
-    last_fit = F.aggregate(
-        "eligible_days",
-        F.lit(None).cast("date"),
-        lambda fit, day: F.when(F.datediff(day, fit) < settings.refit_days, fit).otherwise(day),
-    )
-    dated = (
-        sized.withColumn("eligible_days", F.collect_list(F.when(eligible, F.col(DAY))).over(so_far))
-        .withColumn("fit_date", F.when(eligible, last_fit))
-        .withColumn("refit", F.col("fit_date").eqNullSafe(F.col(DAY)))
+    eligible_days = F.sort_array(F.collect_list(F.when(eligible, F.col(DAY))))
+    dated = sized.groupBy(*SERIES, "earlier_fit").agg(
+        F.aggregate(eligible_days, F.array().cast("array<date>"), add_if_due).alias("fits"),
+        F.inline(F.collect_list(F.struct(*sized.drop(*SERIES, "earlier_fit").columns))),
     )
+    so_far = Window.partitionBy(*SERIES, "earlier_fit").orderBy(DAY).rowsBetween(Window.unboundedPreceding, 0)
 
     def of_fit(name: str) -> Column:
-        return F.when(eligible, F.last(F.when(F.col("refit"), F.col(name)), ignorenulls=True).over(so_far))
-
-    return dated.withColumns(
-        {
-            "predicted": eligible & F.col("predictable"),
-            "abstained_for": F.when(~eligible, "too little history").when(~F.col("predictable"), "no complete row"),
-            "train_after_utc": of_fit("history_after_utc"),
-            "fit_cutoff_utc": of_fit("cutoff_utc"),
-            "fit_rows": of_fit("n_train"),
-        }
-    ).drop("predictable", "eligible_days", "history_after_utc")
+        return F.last(F.when(F.col("refit"), F.col(name)), ignorenulls=True).over(so_far)
+
+    planned = {
+        "fit_date": F.when(eligible, F.coalesce(of_fit(DAY), "earlier_fit")),
+        "predicted": eligible & F.col("predictable"),
+        "abstained_for": F.when(~eligible, "too little history").when(~F.col("predictable"), "no complete row"),
+        "train_after_utc": F.when(eligible, of_fit("history_after_utc")),
+        "fit_cutoff_utc": F.when(eligible, of_fit("cutoff_utc")),
+    }
+    marked = dated.withColumn("refit", F.array_contains("fits", F.col(DAY))).drop("fits")
+    return marked.withColumns(planned).drop("predictable", "earlier_fit", "history_after_utc")
+
+
+def is_new_day() -> Column:
+    """Whether a row lies after the `last_day` of an earlier walk, or its series wasn't in it."""
+    return F.coalesce(F.col(DAY) > F.col("last_day"), F.lit(True))
 
 
 def planned_fits(plan: DataFrame) -> DataFrame:

@@ -1,9 +1,14 @@
 """Queries that plan, run and compare walk-forward backtests."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridtally.functions.columns import selected
 from gridtally.jobs import refresh
+from gridtally.jobs.daily import schedule_new_days
+from gridtally.jobs.ingest import land_all
 from gridtally.jobs.marts import MartInputs, build_marts, publish_candidate
 from gridtally.jobs.outputs import Outputs, run_together
 from gridtally.names import DAY, INTERVAL, SERIES, TIME
@@ -11,10 +16,12 @@ from gridtally.operators import backtest, experiments, objective, reports, sched
 from gridtally.operators.features import feature_matrix
 from gridtally.operators.intervals import day_index, with_interval_hours
 from gridtally.operators.mart import zone_inputs
-from gridtally.settings import DAY_AHEAD, DEFAULTS, Objective, Settings
+from gridtally.operators.revisions import first_published
+from gridtally.settings import DAY_AHEAD, DEFAULTS, Objective, Selection, Settings
 from gridtally.sources.inputs import read_table
 from gridtally.sources.scratch import materialize, scratch_folder
 
+_MAX_CHOSEN_ZONES = 100_000
 _PREDICTION = ("actual_mw", "tso_forecast_mw", "predicted_mw")
 
 
@@ -67,8 +74,8 @@ def candidate_forecast_day_ahead(spark: SparkSession, data_dir: str, output_dir:
 
 def backtest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the model predicted, abstained and was refitted, and how accurate it was."""
-    features = feature_matrix(MartInputs.read(spark, data_dir).mart())
-    return backtest.backtest_summary(backtest.walk_forward_predict(features))
+    run = backtest.walk_forward_predict(feature_matrix(MartInputs.read(spark, data_dir).mart()))
+    return backtest.backtest_summary(run.audit, run.predictions)
 
 
 def backtest_mean_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,14 +132,73 @@ def weather_lead_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiments.weather_lead_comparison(*runs)
 
 
+def restatement_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the model that sees restated values with one that sees them only as first published."""
+    current = MartInputs.read(spark, data_dir)
+
+    def run(inputs: MartInputs) -> backtest.Backtest:
+        return backtest.walk_forward_predict(_features(inputs))
+
+    first = replace(current, market=first_published(current.market))
+    return experiments.restatement_comparison(*run_together(spark, lambda: run(first), lambda: run(current)))
+
+
+def daily_schedule(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Backtest on the folder's logs, land the fetched responses, and schedule the new days with the stored models."""
+    lake_dir, model_dir = scratch_folder(spark, "lake"), scratch_folder(spark, "models")
+    output_dir = output_dir or scratch_folder(spark, "outputs")
+    run_together(
+        spark,
+        lambda: schedule_new_days(spark, data_dir, model_dir, output_dir),
+        lambda: land_all(spark, data_dir, lake_dir),
+    )
+    new_days = schedule_new_days(spark, lake_dir, model_dir, output_dir, sites_dir=data_dir, archive_dir=data_dir)
+    return new_days.select(*INTERVAL, DAY, "fit_date", "actual_mw", "tso_forecast_mw", "candidate_mw")
+
+
 def build_mart(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the whole mart job, and show how far each series got and what its model saved."""
     return build_marts(spark, data_dir, output_dir or scratch_folder(spark, "outputs"))
 
 
+def model_run_record(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Run the whole mart job, and show its record of the model: features, days, refits and errors."""
+    output_dir = output_dir or scratch_folder(spark, "outputs")
+    build_marts(spark, data_dir, output_dir)
+    return Outputs(spark, output_dir).read("model_run_record")
+
+
 def full_refresh(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None, output_dir: str | None = None
 ) -> DataFrame:
     """Land the fetched responses on top of the folder's logs, then rebuild the marts and the report."""
     lake_dir, output_dir = lake_dir or scratch_folder(spark, "lake"), output_dir or scratch_folder(spark, "outputs")
     return refresh.full_refresh(spark, data_dir, lake_dir, output_dir, archive_dir=data_dir)
+
+
+def refresh_chosen_series(
+    spark: SparkSession,
+    data_dir: str,
+    lake_dir: str | None = None,
+    output_dir: str | None = None,
+    selection: Selection | None = None,
+) -> DataFrame:
+    """Build the marts, refresh only the wind series of the preferred zones, and show what is published then."""
+    lake_dir, output_dir = lake_dir or scratch_folder(spark, "lake"), output_dir or scratch_folder(spark, "outputs")
+    selection = selection or Selection(_preferred_zones(spark, data_dir), ("Wind Onshore", "Wind Offshore"))
+    build_marts(spark, data_dir, output_dir)
+    refresh.full_refresh(spark, data_dir, lake_dir, output_dir, archive_dir=data_dir, selection=selection)
+
+    outputs = Outputs(spark, output_dir)
+    outturn = outputs.read("forecast_error").groupBy(*SERIES).agg(F.sum("actual_mw").alias("actual_sum_mw"))
+    figures = ["intervals", "intervals_predicted", "actual_sum_mw", "baseline_cost_eur", "candidate_cost_eur"]
+    published = outputs.read("series_status").join(outturn, list(SERIES), "left").fillna(0, figures)
+    return published.select(*SERIES, selected(selection).alias("chosen"), "status", *figures)
+
+
+def _preferred_zones(spark: SparkSession, data_dir: str, last_rank: int = 700) -> list[str]:
+    preferred = read_table(spark, data_dir, "bidding_zones").where(F.col("list_rank") <= last_rank)
+    zones = [row.zone for row in preferred.select("zone").take(_MAX_CHOSEN_ZONES + 1)]
+    if len(zones) > _MAX_CHOSEN_ZONES:
+        raise ValueError(f"over {_MAX_CHOSEN_ZONES} zones are too many to list; refresh all zones instead")
+    return zones

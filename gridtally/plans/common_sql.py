@@ -72,3 +72,9 @@ def intervals_of(values: str) -> str:
     {lookup("s", "s.dataset = 'imbalance_price' AND s.variable = 'Short'")}
     WHERE f.dataset = 'day_ahead_forecast'
     """
+
+
+def narrowed(statement: str, **conditions: str) -> str:
+    """A statement on only those rows of the named tables that meet a condition."""
+    tables = ", ".join(f"{name} AS (SELECT * FROM {name} WHERE {condition})" for name, condition in conditions.items())
+    return f"WITH {tables} SELECT * FROM ({statement})"

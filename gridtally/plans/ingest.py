@@ -93,7 +93,8 @@ def ingest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def market_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The market responses that failed, hold no data or have unreadable lines, and why."""
-    return market_payloads.market_rejects(read_table(spark, data_dir, "market_responses"))
+    parsed = market_payloads.parse_responses(read_table(spark, data_dir, "market_responses"))
+    return market_payloads.market_rejects(parsed)
 
 
 def weather_decode(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

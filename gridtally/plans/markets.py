@@ -1,9 +1,13 @@
 """Queries that describe each zone's market: prices, load, generation, flows and outages."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gridtally.jobs.markets import explore_markets, scan_markets
 from gridtally.operators import coverage, flows, generation, intervals, load, outages, prices
+from gridtally.settings import DayRange
 from gridtally.sources.inputs import read_table
 from gridtally.sources.scratch import materialize, scratch_folder
 
@@ -18,6 +22,17 @@ def market_overview(spark: SparkSession, data_dir: str, output_dir: str | None =
     return explore_markets(spark, data_dir, output_dir or scratch_folder(spark, "outputs"))
 
 
+def market_window_review(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    zones: Sequence[str] | None = None,
+    days: DayRange = DayRange(date(2025, 4, 7), date(2025, 4, 13)),
+) -> DataFrame:
+    """Publish the market tables of one week, and return each chosen zone's headline figures for it."""
+    return explore_markets(spark, data_dir, output_dir or scratch_folder(spark, "outputs"), zones=zones, days=days)
+
+
 def price_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current day-ahead, long and short price of every zone and time, side by side."""
     return intervals.price_pivot(read_table(spark, data_dir, "market_log"))

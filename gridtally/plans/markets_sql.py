@@ -1,6 +1,6 @@
 """The results of the market queries as DuckDB SQL. The two sketched queries have no exact statement."""
 
-from gridtally.plans.common_sql import local, number
+from gridtally.plans.common_sql import from_local, local, narrowed, number
 from gridtally.plans.revisions_sql import LATEST_REVISION
 
 PRICE_PIVOT = f"""
@@ -234,3 +234,16 @@ LEFT JOIN (SELECT zone, max(flips_so_far) AS flips FROM ({NET_POSITION}) GROUP B
 LEFT JOIN (SELECT zone, count(*) AS notice_count FROM outage_notices GROUP BY zone) USING (zone)
 LEFT JOIN ({RESIDUAL_PRICE_CORR}) USING (zone)
 """
+
+_WEEK_START, _WEEK_END = from_local("DATE '2025-04-07'"), from_local("DATE '2025-04-14'")
+_IN_WEEK = f"valid_time_utc >= {_WEEK_START} AND valid_time_utc < {_WEEK_END}"
+MARKET_WINDOW_REVIEW = narrowed(
+    MARKET_OVERVIEW,
+    market_log=_IN_WEEK,
+    weather_log=_IN_WEEK,
+    load_readings=_IN_WEEK,
+    border_flows=_IN_WEEK,
+    market_responses="first_day <= DATE '2025-04-13' AND last_day >= DATE '2025-04-07'",
+    outage_notices=f"start_utc < {_WEEK_END} AND (end_utc IS NULL OR end_utc > {_WEEK_START})",
+    installed_capacity=f"year({local('valid_time_utc')}) = 2025",
+)

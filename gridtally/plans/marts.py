@@ -1,16 +1,19 @@
 """Queries for fleet weather, the point-in-time mart and the features built on it."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtally.functions.market_time import hours_between
-from gridtally.jobs.marts import MartInputs, publish_mart
+from gridtally.jobs.marts import MartInputs, publish_mart, publish_past_mart
 from gridtally.jobs.outputs import Outputs
 from gridtally.names import DEADLINE, INTERVAL, ISSUED, PRICES, RETRIEVED, TIME
 from gridtally.operators import features, mart, weather
 from gridtally.operators.intervals import spine_join
 from gridtally.settings import DAY_AHEAD, DEFAULTS, Settings
 from gridtally.sources.inputs import read_table
+from gridtally.sources.scratch import scratch_folder
 
 
 def weather_freshest_legal(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,6 +49,13 @@ def forecast_error_mart_day_ahead(spark: SparkSession, data_dir: str, output_dir
     return publish_mart(MartInputs.read(spark, data_dir), Outputs(spark, output_dir), DAY_AHEAD)
 
 
+def forecast_error_mart_as_of(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = datetime(2025, 3, 1, 12)
+) -> DataFrame:
+    """Publish the mart from only what had been retrieved by a past instant."""
+    return publish_past_mart(spark, data_dir, output_dir or scratch_folder(spark, "outputs"), as_of)
+
+
 def zone_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which zones the mart refuses, and whether for missing outturn or missing weather."""
     return mart.zone_inputs(read_table(spark, data_dir, "market_log"), read_table(spark, data_dir, "weather_log"))

@@ -1,6 +1,6 @@
 """The results of the weather, mart and feature queries as DuckDB SQL."""
 
-from gridtally.plans.common_sql import each, evening_before, hours, local
+from gridtally.plans.common_sql import each, evening_before, hours, local, narrowed
 from gridtally.plans.revisions_sql import MARKET_INTERVALS
 
 _SITES = range(5)
@@ -105,6 +105,9 @@ WEATHER_SITE_PROFILE = _site_profile("weather_log")
 
 FORECAST_ERROR_MART = _mart("weather_log", "i.valid_time_utc - INTERVAL 1 HOUR")
 
+_KNOWN = "retrieved_at_utc <= TIMESTAMP '2025-03-01 12:00:00'"
+FORECAST_ERROR_MART_AS_OF = narrowed(FORECAST_ERROR_MART, market_log=_KNOWN, weather_log=_KNOWN)
+
 FORECAST_ERROR_MART_DAY_AHEAD = _mart(
     f"(SELECT * FROM weather_log WHERE issue_time_utc <= {evening_before('delivery_date')})",
     evening_before("delivery_date"),

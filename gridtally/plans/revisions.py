@@ -4,17 +4,17 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridtally.jobs.outputs import Outputs, run_together, time_ordered
-from gridtally.jobs.refresh import merge_current, refresh_intervals
+from gridtally.jobs.outputs import Outputs, run_together
+from gridtally.jobs.refresh import merge_current, publish_intervals, refresh_intervals
 from gridtally.operators import coverage, intervals, revisions
-from gridtally.operators.market_payloads import market_rows
+from gridtally.operators.market_payloads import market_rows, parse_responses
 from gridtally.sources.inputs import read_table
 from gridtally.sources.schemas import SCHEMAS
 from gridtally.sources.scratch import materialize
 
 
 def _fetched_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = market_rows(read_table(spark, data_dir, "market_responses")).dropna(subset="value")
+    rows = market_rows(parse_responses(read_table(spark, data_dir, "market_responses"))).dropna(subset="value")
     return materialize(rows.select(*SCHEMAS["market_log"]), "market-rows")
 
 
@@ -60,16 +60,15 @@ def market_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def current_value_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the log's current values, merge the fetched responses in, and show each key's outcome."""
-    log, table = read_table(spark, data_dir, "market_log"), Outputs(spark, output_dir).table("current_values")
-    fetched, _ = run_together(spark, lambda: _fetched_rows(spark, data_dir), lambda: merge_current(log, table))
-    outcomes = merge_current(fetched, table).select(*revisions.LOG_KEY, "outcome")
-    merged = table.read().join(outcomes, list(revisions.LOG_KEY), "left")
+    log, outputs = read_table(spark, data_dir, "market_log"), Outputs(spark, output_dir)
+    fetched, _ = run_together(spark, lambda: _fetched_rows(spark, data_dir), lambda: merge_current(log, outputs))
+    outcomes = merge_current(fetched, outputs).select(*revisions.LOG_KEY, "outcome")
+    merged = outputs.read("current_values").join(outcomes, list(revisions.LOG_KEY), "left")
     return merged.select(*revisions.CURRENT_COLUMNS, "outcome").fillna({"outcome": "kept"})
 
 
 def market_intervals_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the interval table, add the fetched responses, and show the intervals that changed."""
-    log, table = read_table(spark, data_dir, "market_log"), Outputs(spark, output_dir).table("market_intervals")
-    initial = time_ordered(intervals.market_intervals(log))
-    fetched, _ = run_together(spark, lambda: _fetched_rows(spark, data_dir), lambda: table.replace(initial))
-    return refresh_intervals(log.unionByName(fetched), fetched, table)
+    log, outputs = read_table(spark, data_dir, "market_log"), Outputs(spark, output_dir)
+    fetched, _ = run_together(spark, lambda: _fetched_rows(spark, data_dir), lambda: publish_intervals(log, outputs))
+    return refresh_intervals(log.unionByName(fetched), fetched, outputs)

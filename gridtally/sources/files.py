@@ -3,6 +3,7 @@
 import secrets
 import uuid
 from collections.abc import Sequence
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,10 +27,28 @@ def matching_names(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().getName() for status in system.globStatus(location) or ()]
 
 
-def create_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file, which must not exist yet."""
+def last_matching_name(spark: SparkSession, pattern: str) -> str | None:
+    """The one of `matching_names` that sorts last, without fetching the others."""
+    system, location = _locate(spark, pattern)
+    found = system.globStatus(location)
+    return found[-1].getPath().getName() if found else None
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that appears whole or not at all. It must not exist yet."""
+    system, location = _locate(spark, path)
+    draft = location.suffix(f".{uuid.uuid4().hex}.draft")
+    with closing(system.create(draft, False)) as stream:
+        stream.write(text.encode())
+    if system.exists(location) or not system.rename(draft, location):
+        raise FileExistsError(f"{path} was created by another job")
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
     system, location = _locate(spark, path)
-    system.create(location, False).close()
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
 
 
 class TemporaryFolder:

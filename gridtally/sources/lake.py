@@ -16,10 +16,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gridtally.functions.columns import one_of
 from gridtally.functions.market_time import instant, within
 from gridtally.names import DAY, DEADLINE, RETRIEVED, TIME
 from gridtally.settings import ALL_DAYS, DayRange
 from gridtally.sources import files
+from gridtally.sources.published import PublishedTable
 from gridtally.sources.schemas import SCHEMAS
 from gridtally.sources.scratch import materialize
 
@@ -71,15 +73,16 @@ WEATHER = Layout(
 class Log:
     """One log of a lake. Stored files are never changed. One job at a time may write to it.
 
-    Two side tables let responses arrive in any order. `superseded` names stored rows whose slot a
-    later response took, and scans hide them. `blank` remembers slots won by a line without values.
+    Two side tables let responses arrive in any order. `blank` remembers slots won by a line without values.
+    `corrections` holds the rows that took a slot from stored ones, so that one write both hides the losers
+    and shows the winners. Only the days that have corrections are joined with it.
     """
 
     def __init__(self, spark: SparkSession, lake_dir: str, layout: Layout):
         self._spark = spark
         self._layout = layout
         self._rows_path = f"{lake_dir}/{layout.table}.parquet"
-        self._superseded_path = f"{lake_dir}/{layout.table}_superseded.parquet"
+        self._corrections = PublishedTable(spark, f"{lake_dir}/{layout.table}_corrections", F.col(DAY), layout.order)
         self._blank_path = f"{lake_dir}/{layout.table}_blank.parquet"
 
     def scan(
@@ -91,15 +94,7 @@ class Log:
         optional: bool = False,
     ) -> DataFrame:
         """Every retrieval of the chosen part. A log that was never written fails unless `optional`."""
-        rows = self._read(self._rows_path, optional).where(within(F.col(DAY), days))
-        if datasets is not None:
-            rows = rows.where(F.col("dataset").isin(*datasets))
-        if zones is not None:
-            rows = rows.where(F.col("zone").isin(*zones))
-        if files.exists(self._spark, self._superseded_path):
-            claim = [*self._layout.slot, *self._layout.source]
-            rows = rows.join(self._read(self._superseded_path), claim, "left_anti").select(rows.columns)
-        return rows
+        return self._held(days, optional, blanks=False).where(one_of("dataset", datasets) & one_of("zone", zones))
 
     def append(self, rows: DataFrame) -> None:
         """Add rows as they are, repeats included."""
@@ -123,42 +118,57 @@ class Log:
         a row.
         """
         if any(files.exists(self._spark, path) for path in (self._rows_path, self._blank_path)):
-            changes = self._contest(offered)
-            self._note(changes.where("stored AND value IS NOT NULL"), self._superseded_path)
-            offered = changes.where("NOT stored")
-        self._note(offered.where(F.col("value").isNull()), self._blank_path)
+            winners = self._contest(offered)
+            corrections = winners.where("displaces").select(*self._layout.columns)
+            if not corrections.isEmpty():
+                self._corrections.upsert(corrections, self._layout.slot)
+            offered = winners.where("NOT displaces")
+        blanks = offered.where(F.col("value").isNull()).select(*self._layout.columns)
+        if not blanks.isEmpty():
+            files.append_parquet(blanks.hint("rebalance"), self._blank_path)
         self.append(offered.where(F.col("value").isNotNull()))
 
+    def _held(self, days: DayRange, optional: bool, blanks: bool) -> DataFrame:
+        """What fills the slots of some days, with or without the lines that have no values."""
+        rows = self._read(self._rows_path, optional or self._corrections.exists())
+        if blanks:
+            rows = rows.unionByName(self._read(self._blank_path, optional=True))
+        rows = rows.where(within(F.col(DAY), days))
+        corrected = [day for day in self._corrections.periods() if (days.first or day) <= day <= (days.last or day)]
+        if not corrected:
+            return rows
+        winners, affected = self._corrections.read(corrected), F.col(DAY).isin(corrected)
+        unbeaten = rows.where(affected).join(winners, list(self._layout.slot), "left_anti")
+        shown = winners if blanks else winners.dropna(subset="value")
+        return rows.where(~affected).unionByName(unbeaten).unionByName(shown)
+
     def _rivals(self, offered: DataFrame) -> DataFrame:
         """The stored rows and blank lines within the offer's days and retrieval times."""
         first_day, last_day, earliest, latest = offered.agg(
             F.min(DAY), F.max(DAY), F.min(RETRIEVED), F.max(RETRIEVED)
         ).first()
-        held = self.scan(optional=True).unionByName(self._read(self._blank_path, optional=True))
+        held = self._held(DayRange(first_day, last_day), optional=True, blanks=True)
         if first_day is None:
             return held.limit(0)
-        fetched_together = F.col(RETRIEVED).between(instant(earliest), instant(latest))
-        return held.where(F.col(DAY).between(first_day, last_day) & fetched_together)
+        return held.where(F.col(RETRIEVED).between(instant(earliest), instant(latest)))
 
     def _contest(self, offered: DataFrame) -> DataFrame:
-        """The `stored` rows that lose their slot, and the offered rows that win one and are new."""
+        """The offered rows that win a slot and are new, and whether each `displaces` what was stored there."""
         layout = self._layout
         held = self._rivals(offered).withColumn("stored", F.lit(True))
         both = held.unionByName(offered.select(*layout.columns, F.lit(False).alias("stored")))
         # Rows that were appended without a response id are history and always keep their slot.
         rank = F.struct(F.col("response_id").isNull(), *map(F.expr, layout.precedence))
+        same_slot = Window.partitionBy(*layout.slot)
         same_row = Window.partitionBy(*dict.fromkeys([*layout.slot, *layout.source, "variable"]))
         judged = both.withColumns(
             {
-                "wins": rank == F.max(rank).over(Window.partitionBy(*layout.slot)),
+                "wins": rank == F.max(rank).over(same_slot),
+                "displaces": F.max("stored").over(same_slot) & (rank != F.min(rank).over(same_slot)),
                 "known": F.max("stored").over(same_row),
             }
         )
-        return materialize(judged.where("IF(stored, NOT wins, wins AND NOT known)"), "landing")
-
-    def _note(self, rows: DataFrame, path: str) -> None:
-        if not rows.isEmpty():
-            files.append_parquet(rows.select(*self._layout.columns).hint("rebalance"), path)
+        return materialize(judged.where("wins AND NOT known"), "landing")
 
     def _read(self, path: str, optional: bool = False) -> DataFrame:
         return files.read_parquet(self._spark, path, self._layout.columns, optional)

@@ -1,118 +1,113 @@
 """Output tables that readers never see half-written.
 
-Overwriting Parquet in place deletes before it writes, so a stop would lose the table. Instead each
-write goes to a new numbered folder, which counts only once an empty marker file says what it is:
-
-    table_version=3/_IS.whole         the whole table
-    table_version=4/_IS.patch.zone    rows that replace the earlier ones of their zones
-    table_version=9/_IS.merged.zone   all patches since the whole table, in one
-
-Nothing is deleted. Folders before the newest whole table are no longer read and may be expired.
+Overwriting Parquet in place deletes before it writes, so a stop would lose the table. Instead each write
+goes to a new folder under `data`, and counts once a numbered file under `versions` lists the folders
+that now make up the table. Nothing is deleted; folders that the newest version doesn't list may be expired.
 """
 
+import json
 import logging
-from collections.abc import Sequence
+import uuid
+from collections.abc import Collection, Sequence
+from datetime import date
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from gridtally.functions.columns import selected
+from gridtally.settings import EVERYTHING, Selection
 from gridtally.sources import files
 
 logger = logging.getLogger(__name__)
 
-_VERSION = "table_version"
-_MARKER = "_IS"
-
-# This many patches are merged into one, which keeps reads cheap.
-MAX_PATCHES = 16
-# Only when the patches reach this share of the table's rows is it worth writing it whole again.
-REWRITE_SHARE = 0.25
-
 
 class PublishedTable:
-    """A table under `path`. One job at a time may write to it."""
+    """A table under `path`. One job at a time may write to it.
+
+    A table that is updated often has a `period`: an expression for the date by which its rows are filed,
+    sorted by `order`. An update then reads and rewrites only the periods that it touches.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
-        self._path = path
-        self._schema = None
+    def __init__(self, spark: SparkSession, path: str, period: Column | None = None, order: Sequence[str] = ()):
+        self._spark, self._path, self._period, self._order = spark, path, period, order
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
-        return bool(self._live_versions()[0])
+        return self._version() > 0
 
-    def read(self) -> DataFrame:
-        """The table as of the last completed write; later writes don't change the result."""
-        versions, keys = self._live_versions()
-        if not versions:
+    def read(self, periods: Collection[date] | None = None) -> DataFrame:
+        """The table, or some periods of it, as of the last completed write; later writes don't change the result."""
+        listing = self._listing()
+        if "schema" not in listing:
             raise FileNotFoundError(f"nothing has been published under {self._path}")
-        return self._overlay(versions, keys)
-
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Make `rows` the whole table, and return them as read back."""
-        return self._overlay([self._write(rows, "whole")], [])
-
-    def upsert(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> None:
-        """Let `rows` replace all stored rows with the same non-null `keys`; others aren't rewritten.
-
-        Files are sorted by `order`, by default the keys, and stay so when patches are folded in.
+        wanted, alike = periods and set(map(str, periods)), {"[]": []}
+        for part in listing["parts"]:
+            if periods is None or part["period"] in wanted:
+                alike.setdefault(json.dumps(part["without"]), []).append(f"{self._path}/{part['folder']}")
+        reader, scans = self._spark.read.schema(StructType.fromJson(listing["schema"])), []
+        for without, folders in alike.items():
+            rows = reader.parquet(*folders)
+            scans.append(reduce(DataFrame.where, [~selected(Selection(*gone)) for gone in json.loads(without)], rows))
+        return reduce(DataFrame.union, scans)
+
+    def periods(self) -> list[date]:
+        """The periods that hold rows."""
+        return [date.fromisoformat(part["period"]) for part in self._listing()["parts"]]
+
+    def replace(self, rows: DataFrame, selection: Selection = EVERYTHING) -> DataFrame:
+        """Make `rows`, even none, all that the table holds of the selected series, and return them as read back."""
+        gone = [selection.zones, selection.technologies if "technology" in rows.columns else None]
+        others = [] if gone == [None, None] else self._listing()["parts"]
+        self._write(rows, [part | {"without": [*part["without"], gone]} for part in others])
+        return self.read().where(selected(Selection(*gone)))
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows, all at once."""
+        self._write(rows, self._listing()["parts"])
+
+    def upsert(self, rows: DataFrame, keys: Sequence[str], covered: DataFrame | None = None) -> None:
+        """Let `rows` replace the stored rows with the same `keys`, or with any keys of `covered` if that is given.
+
+        The keys must determine the period. If no period would change, nothing is written.
         """
-
-        def write(content: DataFrame, kind: str) -> None:
-            self._write(content.sortWithinPartitions(*(order or keys)), kind, [] if kind == "whole" else keys)
-
-        def fold(folded: Sequence[int], kind: str) -> None:
-            write(self._overlay(folded, patch_keys).hint("rebalance", *keys), kind)
-
-        versions, patch_keys = self._live_versions()
-        if patch_keys not in ([], list(keys)):
-            fold(versions, "whole")
-        elif len(versions) > MAX_PATCHES:
-            if self._scan(versions[1:]).count() < REWRITE_SHARE * self._scan(versions[:1]).count():
-                fold(versions[1:], "merged")
-            else:
-                fold(versions, "whole")
-        write(rows, "patch" if versions else "whole")
-
-    def _folder(self, version: int) -> str:
-        return f"{self._path}/{_VERSION}={version}"
-
-    def _started_versions(self) -> list[int]:
-        names = files.matching_names(self._spark, f"{self._path}/{_VERSION}=*")
-        return sorted(int(name.partition("=")[2]) for name in names)
-
-    def _live_versions(self) -> tuple[list[int], list[str]]:
-        """The newest whole table and the patches that count since, oldest first, and the patches' keys."""
-        versions, keys, merged = [], [], False
-        for version in reversed(self._started_versions()):
-            for marker in files.matching_names(self._spark, f"{self._folder(version)}/{_MARKER}.*"):
-                _, kind, *names = marker.split(".")
-                if kind == "whole":
-                    return [version, *versions], keys
-                if not merged:
-                    versions, keys, merged = [version, *versions], names, kind == "merged"
-        return [], []
-
-    def _write(self, rows: DataFrame, kind: str, keys: Sequence[str] = ()) -> int:
-        version = max(self._started_versions(), default=0) + 1
-        rows.write.parquet(self._folder(version))
-        files.create_marker(self._spark, f"{self._folder(version)}/{'.'.join([_MARKER, kind, *keys])}")
-        logger.info("published %s (%s)", self._folder(version), kind)
-        self._schema = rows.schema
-        return version
-
-    def _scan(self, versions: Sequence[int]) -> DataFrame:
-        reader = self._spark.read.option("basePath", self._path)
-        if self._schema:
-            reader = reader.schema(f"{self._schema.toDDL()}, {_VERSION} int")
-        rows = reader.parquet(*map(self._folder, versions))
-        return rows.withColumn(_VERSION, F.col(_VERSION).cast("int"))
-
-    def _overlay(self, versions: Sequence[int], keys: Sequence[str]) -> DataFrame:
-        """The rows of the given versions that no later one of them replaces."""
-        rows = self._scan(versions)
-        columns = [name for name in rows.columns if name != _VERSION]
-        if versions[1:]:
-            newest = self._scan(versions[1:]).groupBy(*keys).agg(F.max(_VERSION).alias("_newest"))
-            rows = rows.join(newest, list(keys), "left").where(F.col(_VERSION) == F.coalesce("_newest", _VERSION))
-        return rows.select(*columns)
+        if not self.exists():
+            return self._write(rows, [])
+        covered = rows if covered is None else covered
+        touched = covered.agg(F.collect_set(self._period_name())).first()[0]
+        parts = self._listing()["parts"]
+        untouched = [part for part in parts if part["period"] not in touched]
+        if untouched != parts or not rows.isEmpty():
+            remaining = self.read(touched).join(covered.select(*keys), list(keys), "left_anti")
+            self._write(rows.unionByName(remaining), untouched)
+
+    def _period_name(self) -> Column:
+        return F.coalesce(self._period.cast("string"), F.lit(str(date.min)))
+
+    def _version(self) -> int:
+        newest = files.last_matching_name(self._spark, f"{self._path}/versions/*.json")
+        return int(newest.removesuffix(".json")) if newest else 0
+
+    def _version_file(self, version: int) -> str:
+        return f"{self._path}/versions/{version:010}.json"
+
+    def _listing(self) -> dict:
+        version = self._version()
+        return json.loads(files.read_text(self._spark, self._version_file(version))) if version else {"parts": []}
+
+    def _write(self, rows: DataFrame, kept: list[dict]) -> None:
+        folder = f"data/{uuid.uuid4().hex}"
+        if self._period is None:
+            rows.write.parquet(f"{self._path}/{folder}")
+            written = {folder: None}
+        else:
+            filed = rows.withColumn("period", self._period_name()).hint("rebalance", "period")
+            ordered = filed.sortWithinPartitions("period", *self._order)
+            ordered.write.partitionBy("period").parquet(f"{self._path}/{folder}")
+            names = files.matching_names(self._spark, f"{self._path}/{folder}/period=*")
+            written = {f"{folder}/{name}": name.removeprefix("period=") for name in names}
+        parts = kept + [{"folder": name, "period": period, "without": []} for name, period in written.items()]
+        target = self._version_file(self._version() + 1)
+        files.create_text(self._spark, target, json.dumps({"schema": rows.schema.jsonValue(), "parts": parts}))
+        logger.info("published %s", target)

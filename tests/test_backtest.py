@@ -14,12 +14,13 @@ from gridtally.names import PRICES
 from gridtally.operators import experiments
 from gridtally.operators.backtest import backtest_summary, backtest_sweep, walk_forward_predict
 from gridtally.operators.features import feature_matrix
+from gridtally.operators.fitting import Recipe, fit_and_predict
+from gridtally.operators.revisions import first_published
 from gridtally.sources.scratch import materialize
 from tests.support import HOUR, at, records, write_tables
 from tests.wind_farm import SETTINGS, SINGLE, together, wind_farm
 
 EVENING_BEFORE = replace(SETTINGS, horizon="day_ahead")
-ON_CLUSTER = replace(SETTINGS, refit_days=99, learner=Learner(trees=8, rate=0.3, depth=4, max_task_rows=100))
 
 
 @pytest.fixture(scope="module")
@@ -77,7 +78,7 @@ def test_only_dual_pricing_gives_a_quantile(predicted):
 
 def test_the_summary_agrees_with_the_audit_and_the_predictions(backtest, predicted):
     assert backtest.audit.where("max_train_valid_time_utc > cutoff_utc").isEmpty()
-    summary = backtest_summary(backtest).where("zone = 'dual'").first()
+    summary = backtest_summary(backtest.audit, backtest.predictions).where("zone = 'dual'").first()
     own = predicted[predicted.zone == "dual"]
     assert (summary.days_predicted, summary.days_abstained, summary.refits) == (17, 14, 3)
     assert (summary.intervals_scored, summary.mae_candidate_mw) == (len(own), pytest.approx(error(own, "predicted_mw")))
@@ -145,11 +146,46 @@ def test_the_objectives_differ_only_under_dual_pricing(mart):
         assert cost["dual", "euros", weighted] != pytest.approx(cost["dual", "mw", weighted])
 
 
-def test_a_fit_too_large_for_a_task_runs_on_the_cluster(mart, predicted):
-    spread = predict(mart.where("zone = 'dual'"), ON_CLUSTER)
-    assert spread.valid_time_utc.tolist() == predicted[predicted.zone == "dual"].valid_time_utc.tolist()
-    assert error(spread, "predicted_mw") < error(spread, "tso_forecast_mw")
-    assert (spread.actual_mw < spread.predicted_mw).mean() == pytest.approx(0.4, abs=0.15)
+def test_vintages_differ_only_where_values_were_restated(inputs, backtest):
+    outturn = inputs.market.where("zone = 'dual' AND dataset = 'actual_generation'")
+    early = outturn.withColumns({"value": F.col("value") * 0.8, "retrieved_at_utc": F.col("valid_time_utc")})
+    first = replace(inputs, market=first_published(inputs.market.union(early))).mart(SETTINGS)
+    then = walk_forward_predict(feature_matrix(first, SETTINGS), SETTINGS)
+    rows = {(row.zone, row.vintage): row for row in experiments.restatement_comparison(then, backtest).collect()}
+    assert rows["single", "first"][3:] == rows["single", "current"][3:]
+    assert rows["single", "first"].intervals_restated == 0
+    assert rows["dual", "first"].intervals_restated == rows["dual", "first"].intervals
+    assert rows["dual", "first"].mae_candidate_mw > 2 * rows["dual", "current"].mae_candidate_mw
+
+
+def test_a_fit_of_300000_rows_learns_the_quantile_where_noise_is_small_and_where_it_is_large(spark):
+    """A shifted mean could be right on average, but only pinball loss is right in both regimes."""
+    rows = spark.range(320_000).selectExpr(
+        "'A' AS zone",
+        "'Solar' AS technology",
+        "TIMESTAMP_NTZ '2020-01-01 00:00:00' + make_dt_interval(0, 0, int(id)) AS valid_time_utc",
+        "date(valid_time_utc) AS delivery_date",
+        "true AS complete",
+        "array(float(rand(1)), float(id % 2)) AS inputs",
+        "500 * inputs[0] + randn(2) * IF(id % 2 = 1, 80, 15) AS actual_mw",
+        "double(id % 2) AS tso_forecast_mw",
+        *[f"double(NULL) AS {price}" for price in PRICES],
+    )
+    packed = materialize(rows, "long-series")
+    served = packed.where("delivery_date > DATE '2020-07-28'").select("zone", "technology", "delivery_date").distinct()
+    served = served.selectExpr(
+        "*",
+        "DATE '2020-07-29' AS fit_date",
+        "TIMESTAMP_NTZ '2019-12-31 00:00:00' AS train_after_utc",
+        "TIMESTAMP_NTZ '2020-07-28 00:00:00' AS fit_cutoff_utc",
+        "0.15D AS tau",
+        "0 AS recipe",
+        "'only' AS variant",
+    )
+    fitted = fit_and_predict(packed, served, [Recipe((0, 1), False, Learner(trees=60, rate=0.2))])
+    predicted = in_order(fitted.where("model IS NULL"))
+    below = (predicted.actual_mw < predicted.predicted_mw).groupby(predicted.tso_forecast_mw).mean()
+    assert below.tolist() == pytest.approx([0.15, 0.15], abs=0.025)
 
 
 def test_too_little_history_gives_nulls_and_an_empty_mart_fails(spark, mart):

@@ -3,11 +3,15 @@
 import numpy as np
 import pytest
 
-from gridtally.operators.boosting import fit_predict
+from gridtally.operators.boosting import fit
 
 OPTIONS = {"trees": 300, "rate": 0.06, "depth": 3, "seed": 0}
 
 
+def fit_predict(x, y, weight, new, tau, **options):
+    return fit(x, y, weight, tau, **options).predict(new)
+
+
 @pytest.fixture
 def random():
     return np.random.default_rng(1)

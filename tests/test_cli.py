@@ -7,7 +7,7 @@ from gridtally import DayRange, Settings
 from gridtally.cli import main, parse_arguments
 from gridtally.jobs.outputs import Outputs
 from gridtally.plans.settlement_sql import REPORT_KPI, TSO_COST_BY_DAY
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, records, run_sql
 
 FOLDERS = ["--lake", "lake", "--output", "out"]
 
@@ -38,6 +38,16 @@ def test_settling_and_then_reporting(spark, tmp_path, odd_dir, capsys):
     assert_same_rows(Outputs(spark, str(tmp_path)).read("report_kpi"), run_sql(REPORT_KPI, odd_dir))
 
 
+def test_settling_chosen_series_leaves_the_others_published(spark, tmp_path, odd_dir):
+    settle = ["settle", "--input", odd_dir, "--lake", odd_dir, "--output", str(tmp_path)]
+    outputs = Outputs(spark, str(tmp_path))
+    main([*settle, "--zones", "A", "--technologies", "Wind Offshore"])
+    first = outputs.read("imbalance_settlement")
+    assert records(first.select("zone", "technology").distinct()) == [("A", "Wind Offshore")]
+    main([*settle, "--technologies", "Solar"])
+    assert_same_rows(outputs.read("imbalance_settlement").where("technology != 'Solar'"), first)
+
+
 def test_a_query_result_can_be_saved(spark, tmp_path, odd_dir):
     main(["query", "tso_cost_by_day", "--input", odd_dir, "--save", str(tmp_path)])
     assert_same_rows(Outputs(spark, str(tmp_path)).read("tso_cost_by_day"), run_sql(TSO_COST_BY_DAY, odd_dir))
@@ -65,4 +75,4 @@ def test_streaming_commands(spark, tmp_path, odd_dir, command, arriving, target_
         folder.mkdir()
         shutil.copy(f"{odd_dir}/{name}.parquet", folder)
     main([command, "--landing", str(landing), "--checkpoint", f"{tmp_path}/checkpoint", target_option, str(target)])
-    assert spark.read.parquet(str(target / written)).count() > 0
+    assert spark.read.parquet(*map(str, (target / written).rglob("part-*"))).count() > 0

@@ -1,11 +1,12 @@
 """Whole jobs, on zones that each go wrong in their own way."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from gridtally import DayRange
+from gridtally import DayRange, Selection
 from gridtally.errors import UnusableInput
 from gridtally.jobs import refresh
 from gridtally.jobs.ingest import backfill, lake_reports
@@ -17,6 +18,7 @@ from tests.support import (
     WIND,
     assert_same_rows,
     market_response,
+    only_row,
     records,
     run_sql,
     weather_response,
@@ -62,6 +64,32 @@ def test_each_series_stops_at_its_own_blocking_failure(spark, tmp_path, data_dir
     assert sorted(count for _, count in records(outputs.read("checks").groupBy("zone").count())) == [5, 5, 6, 6, 6]
     assert outputs.read("training_audit").select("zone").distinct().count() == 3
 
+    record = only_row(outputs.read("model_run_record").where("zone = 'sound'"))
+    scored = outputs.read("candidate_forecast").where("zone = 'sound'").dropna().toPandas()
+    # It abstains on a first day without lags, twelve days of history, and a last day without later neighbours.
+    assert [record[name] for name in ("row_count", "days_predicted", "days_abstained", "refits")] == [720, 17, 14, 3]
+    assert record["intervals_scored"] == len(scored)
+    assert record["mae_candidate_mw"] == pytest.approx((scored.actual_mw - scored.candidate_mw).abs().mean())
+    assert "ws_site_1,pf_site_0,pf_site_1,ws_site_sd,power_fraction," in record["features"]
+    assert "temperature" not in record["features"] and outputs.read("model_run_record").count() == 3
+
+
+def test_a_refresh_of_chosen_series_leaves_the_others_alone_and_frees_its_scratch_data(spark, tmp_path, data_dir):
+    scratch, outputs = Path(spark.conf.get("spark.checkpoint.dir")), Outputs(spark, f"{tmp_path}/out")
+    earlier_scratch = set(scratch.iterdir())
+    build_marts(spark, data_dir, f"{tmp_path}/out", SETTINGS)
+    names = ("forecast_error", "candidate_forecast", "training_audit", "imbalance_settlement", "model_run_record")
+    before = {name: outputs.read(name) for name in names}
+    chosen = Selection(["sound", "misplaced"], [WIND])
+    result = refresh.full_refresh(spark, data_dir, f"{tmp_path}/lake", f"{tmp_path}/out", SETTINGS, data_dir, chosen)
+
+    statuses = [("misplaced", "sites_blocked", 0), ("sound", "settled", len(HOURS) + 1)]
+    assert records(result, "zone", "status", "intervals") == statuses
+    for name, rows in before.items():
+        assert_same_rows(outputs.read(name).where("zone != 'sound'"), rows.where(~F.col("zone").isin(chosen.zones)))
+    assert outputs.read("series_status").count() == 6
+    assert set(scratch.iterdir()) == earlier_scratch
+
 
 def test_the_mart_job_finishes_when_every_series_is_blocked(spark, tmp_path):
     folder = write_tables(tmp_path / "lake", **wind_farm("leaking", lead=0))
@@ -69,7 +97,7 @@ def test_the_mart_job_finishes_when_every_series_is_blocked(spark, tmp_path):
 
 
 def test_a_full_refresh_can_be_restarted_after_a_stop(spark, tmp_path, data_dir, monkeypatch):
-    def stop(*arguments):
+    def stop(*arguments, **options):
         raise ConnectionError
 
     def run():

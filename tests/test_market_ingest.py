@@ -9,9 +9,23 @@ import pytest
 from gridtally import DayRange
 from gridtally.jobs.ingest import lake_reports, land_market, land_wide_table
 from gridtally.names import DAY_AHEAD_PRICE, FORECAST, GENERATION
-from gridtally.operators.market_payloads import market_rows
+from gridtally.operators.market_payloads import market_rows, parse_responses, responses_for
+from gridtally.sources import files
+from gridtally.sources.inputs import read_table
 from gridtally.sources.lake import MARKET, Log
-from tests.support import FETCHED, HOUR, at, frame, log_row, market_response, records, table
+from tests.support import (
+    FETCHED,
+    HOUR,
+    at,
+    frame,
+    log_row,
+    market_response,
+    plan_of,
+    records,
+    table,
+    without_broadcast,
+    write_tables,
+)
 
 TEN, ELEVEN = "2026-01-15 10:00:00+01:00", "2026-01-15 11:00:00+01:00"
 TEN_UTC, ELEVEN_UTC = at("2026-01-15 09:00"), at("2026-01-15 10:00")
@@ -19,7 +33,8 @@ CELL = ("valid_time_utc", "variable", "value")
 
 
 def decoded(spark, *responses):
-    return records(market_rows(table(spark, "market_responses", list(responses))).dropna(subset="value"), *CELL)
+    parsed = parse_responses(table(spark, "market_responses", list(responses)))
+    return records(market_rows(parsed).dropna(subset="value"), *CELL)
 
 
 def land(spark, lake, *responses, **options):
@@ -72,19 +87,62 @@ def test_landing_again_adds_nothing_but_a_new_retrieval_does(spark, tmp_path):
     assert landed(spark, tmp_path) == [(TEN_UTC, "Solar", 1), (TEN_UTC, "Solar", 2)]
 
 
-def test_a_run_that_stopped_half_way_is_completed_by_the_next(spark, tmp_path, monkeypatch):
+def test_a_run_that_stopped_half_way_loses_no_row_and_is_completed_by_the_next(spark, tmp_path, monkeypatch):
     land(spark, tmp_path, market_response(1, "time,Solar,Wind", f"{TEN},1,2"))
-    correction, append = market_response(2, "time,Solar,Wind", f"{TEN},3,4"), Log.append
+    correction, append = market_response(2, "time,Solar,Wind", f"{TEN},3,4", f"{ELEVEN},5,6"), Log.append
+    corrected = [(TEN_UTC, "Solar", 3), (TEN_UTC, "Wind", 4), (ELEVEN_UTC, "Solar", 5), (ELEVEN_UTC, "Wind", 6)]
 
-    def append_some_and_stop(log, rows):
-        append(log, rows.where("variable = 'Solar'"))
+    def stop(*arguments):
         raise ConnectionError
 
-    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(Log, "append", append_some_and_stop)
-        land(spark, tmp_path, correction)
+    def append_some_and_stop(log, rows):
+        append(log, rows.where("variable = 'Solar'"))
+        stop()
+
+    for owner, step, failure, visible in (
+        (files, "create_text", stop, [(TEN_UTC, "Solar", 1), (TEN_UTC, "Wind", 2)]),
+        (Log, "append", append_some_and_stop, corrected[:3]),
+    ):
+        with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+            patch.setattr(owner, step, failure)
+            land(spark, tmp_path, correction)
+        assert landed(spark, tmp_path) == visible
     land(spark, tmp_path, correction)
-    assert landed(spark, tmp_path) == [(TEN_UTC, "Solar", 3), (TEN_UTC, "Wind", 4)]
+    assert landed(spark, tmp_path) == corrected
+
+
+def test_days_without_corrections_are_read_without_a_join(spark, tmp_path):
+    both_days, next_day = ("2026-01-15", "2026-01-16"), date(2026, 1, 16)
+    land(spark, tmp_path, market_response(1, "time,Solar", f"{TEN},1", "2026-01-16 10:00:00Z,2", days=both_days))
+    land(spark, tmp_path, market_response(2, "time,Solar", f"{TEN},3"))
+    log = Log(without_broadcast(spark), str(tmp_path), MARKET)
+    assert "Exchange" not in plan_of(log.scan(days=DayRange(first=next_day)))
+    assert "Exchange" in plan_of(log.scan()) and "NOT (delivery_date = 2026-01-15)" in plan_of(log.scan())
+    assert records(log.scan(), "value") == [(2,), (3,)]
+
+
+def test_a_day_range_reaches_the_scan_and_keeps_the_later_chunks_of_its_requests(spark, tmp_path):
+    day, later = date(2026, 1, 15), ("2026-01-16", "2026-01-16")
+    responses = [
+        market_response(1, days=("2026-01-14", "2026-01-14")),
+        market_response(2, "time,Solar", f"{TEN},1", f"{ELEVEN},2"),
+        market_response(3, "time,Solar", f"{ELEVEN},3", days=later),
+        market_response(4, days=later, zone="B"),
+        market_response(5, days=later, retrieved_at_utc=FETCHED + HOUR),
+    ]
+    stored = read_table(spark, write_tables(tmp_path, market_responses=responses), "market_responses")
+    needed = responses_for(stored, DayRange(day, day))
+    assert records(needed, "response_id") == [(2,), (3,)]
+    assert "LessThanOrEqual(first_day,2026-01-15)" in plan_of(needed) and "PushedFilters: []" not in plan_of(needed)
+    land_market(stored, str(tmp_path), DayRange(day, day))
+    assert landed(spark, tmp_path) == [(TEN_UTC, "Solar", 1)]
+
+
+def test_offsets_without_a_colon_and_fractions_of_seconds_land(spark):
+    stamps = ("10:00:00+0100", "11:00+01", "12:00:00.000+01:00", "12:00:00.25Z")
+    body = [f"2026-01-15 {stamp},{number}" for number, stamp in enumerate(stamps)]
+    times = [time for time, _, _ in decoded(spark, market_response(1, "time,Solar", *body))]
+    assert times == [TEN_UTC, ELEVEN_UTC, at("2026-01-15 11:00"), at("2026-01-15 12:00:00.250")]
 
 
 def test_task_output_left_by_a_killed_run_is_not_committed_with_the_next(spark, tmp_path):

@@ -1,7 +1,7 @@
 import pandas as pd
 import pytest
 
-from gridtally import Settings
+from gridtally import Selection, Settings
 from gridtally.jobs import marts
 from gridtally.jobs.marts import MartInputs, publish_mart
 from gridtally.jobs.outputs import Outputs
@@ -110,7 +110,8 @@ def test_publishing_reports_refused_zones_and_rebuilds_only_those_asked_for(spar
 
     weather, outputs = [weather_row(NOON, 9, zone=zone) for zone in "ABD"], Outputs(spark, str(tmp_path))
     publish_mart(inputs(spark, market(5), weather), outputs)
-    rebuilt = publish_mart(inputs(spark, market(6), weather), outputs, zones=["B"])
+    publish_mart(inputs(spark, market(6), weather), Outputs(spark, str(tmp_path), Selection(["B"])))
+    rebuilt = outputs.read("forecast_error")
     assert records(rebuilt, "zone", "actual_mw", "price_long") == [("A", 5, None), ("B", 6, None)]
     assert records(outputs.read("zone_inputs").where("refused"), "zone", "outturn_days", "weather_days") == [
         ("C", 1, 0),
@@ -118,6 +119,25 @@ def test_publishing_reports_refused_zones_and_rebuilds_only_those_asked_for(spar
     ]
 
 
+def test_a_rebuilt_zone_that_is_now_refused_keeps_no_rows(spark, tmp_path):
+    market = [row for zone in "AB" for row in interval_rows(NOON, 1, 5, zone=zone)]
+    weather, outputs = [weather_row(NOON, 9, zone=zone) for zone in "AB"], Outputs(spark, str(tmp_path))
+    before = publish_mart(inputs(spark, market, weather), outputs)
+    publish_mart(inputs(spark, market, weather[1:]), Outputs(spark, str(tmp_path), Selection(["A"])))
+    assert_same_rows(outputs.read("forecast_error"), before.where("zone = 'B'"))
+    assert records(outputs.read("zone_inputs"), "zone", "refused") == [("A", True), ("B", False)]
+
+
+def test_a_past_mart_leaves_the_current_one_alone(spark, tmp_path):
+    market = interval_rows(NOON, 1, 5) + interval_rows(NOON, actual=7, prices=(50, 40, 60), retrieved=FETCHED + HOUR)
+    lake_dir = write_tables(tmp_path / "lake", market_log=market, weather_log=[weather_row(NOON, 9)], weather_sites=[])
+    outputs = Outputs(spark, f"{tmp_path}/out")
+    publish_mart(MartInputs.read(spark, lake_dir), outputs)
+    past, before_all = (marts.publish_past_mart(spark, lake_dir, f"{tmp_path}/out", then) for then in (FETCHED, NOON))
+    assert records(past, "actual_mw", "price_long") == [(5, None)] and before_all.isEmpty()
+    assert records(outputs.read("forecast_error"), "actual_mw", "price_long") == [(7, 40)]
+
+
 def test_the_published_mart_is_in_time_order_per_series(spark, tmp_path, odd_dir):
     published = publish_mart(MartInputs.read(spark, odd_dir), Outputs(spark, str(tmp_path)))
     stored = pd.concat(pd.read_parquet(path) for path in (tmp_path / "forecast_error").rglob("part-*"))

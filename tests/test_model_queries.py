@@ -5,6 +5,7 @@ import pytest
 
 from gridtally.names import INTERVAL, SERIES, SERIES_DAY
 from gridtally.plans import backtests, backtests_sql, checks_sql, marts_sql, revisions_sql
+from gridtally.plans.common_sql import evening_before
 from tests.support import HOUR, run_sql
 
 
@@ -47,8 +48,20 @@ def test_candidate_forecast(run, sample_dir, due):
     assert_skill(rows, "candidate_mw")
 
 
-def test_day_ahead_candidate(run):
+def test_day_ahead_candidate(run, sample_dir):
+    due = f"""
+    WITH matrix AS MATERIALIZED (
+        SELECT *, {evening_before("delivery_date")} - INTERVAL 1 HOUR AS cutoff
+        FROM ({marts_sql.FEATURE_MATRIX_DAY_AHEAD}) WHERE complete
+    )
+    SELECT * FROM matrix m WHERE 90 <= (
+        SELECT count(DISTINCT delivery_date) FROM matrix h
+        WHERE h.zone = m.zone AND h.technology = m.technology AND h.actual_mw IS NOT NULL
+            AND h.valid_time_utc > m.cutoff - INTERVAL 90 DAY AND h.valid_time_utc <= m.cutoff
+    )
+    """
     rows = run(backtests.candidate_forecast_day_ahead)
+    assert keys(rows.dropna(subset="candidate_mw")) == keys(run_sql(due, sample_dir).to_pandas())
     assert rows.fit_date.isna().equals(rows.candidate_mw.isna())
     assert_skill(rows, "candidate_mw")
 
@@ -68,6 +81,8 @@ def test_quantile_model(run, due):
 
     assert keys(rows, "fit_date") == keys(due.dropna(subset="tau"), "fit_date")
     assert pinball(rows.predicted_mw) < pinball(rows.tso_forecast_mw)
+    scored = rows.dropna(subset="actual_mw")
+    assert (scored.actual_mw < scored.predicted_mw).mean() == pytest.approx(scored.tau.mean(), abs=0.15)
 
 
 def test_summary(run, audit):
@@ -83,6 +98,7 @@ def test_summary(run, audit):
         (backtests.training_window_sweep, ["train_window"], 5),
         (backtests.objective_sweep, ["objective", "cost_weighted"], 4),
         (backtests.tso_feature_comparison, ["uses_tso_forecast"], 2),
+        (backtests.restatement_backtest, ["vintage"], 2),
     ],
 )
 def test_every_choice_of_a_sweep_has_skill_on_the_same_rows(run, query, choice, count):

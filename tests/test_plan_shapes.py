@@ -1,12 +1,25 @@
 """Properties of the physical plans that decide whether a query survives a large cluster."""
 
 import re
+from datetime import date
 
 import pytest
 
+from gridtally import DayRange
+from gridtally.jobs.markets import read_market_tables
+from gridtally.jobs.marts import MartInputs
+from gridtally.names import SERIES
+from gridtally.operators import checks, verdicts
+from gridtally.operators.timeline import with_row_offsets
 from gridtally.plans.catalog import ready_made_queries
+from gridtally.sources.inputs import read_table
+from gridtally.sources.scratch import materialize
+from tests.support import plan_of, without_broadcast
 
-QUERIES = ready_made_queries()
+QUERIES = ready_made_queries() | {
+    # The ready-made query publishes its result, which would hide the plan that computes it.
+    "check_leakage": lambda spark, data_dir: checks.check_leakage(MartInputs.read(spark, data_dir).mart())
+}
 
 # These return their whole plan unexecuted; between them they use every read-only operator.
 LAZY = """
@@ -19,16 +32,13 @@ LAZY = """
 
 
 @pytest.fixture
-def plan(spark, odd_dir, capsys):
+def plan(spark, odd_dir):
     """The plan that a query gets when no input is small enough to broadcast."""
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return lambda name: plan_of(QUERIES[name](without_broadcast(spark), odd_dir))
 
-    def explain(name):
-        QUERIES[name](session, odd_dir).explain("formatted")
-        return re.sub(r"#\d+L?", "", capsys.readouterr().out)
 
-    return explain
+def scans_of(text, table):
+    return len(re.findall(rf"Location: .*{table}", text))
 
 
 @pytest.mark.parametrize("name", LAZY)
@@ -56,3 +66,29 @@ def test_lookback_windows_are_cut_into_blocks(plan, name):
 @pytest.mark.parametrize("name", ["largest_outages", "report_worst_intervals", "weather_freshest_legal"])
 def test_top_rows_are_cut_before_the_shuffle(plan, name):
     assert re.search(r"row_number\(\), \d+, Partial", plan(name))
+
+
+def test_the_mart_reads_the_weather_log_twice(spark, odd_dir):
+    assert scans_of(plan_of(MartInputs.read(without_broadcast(spark), odd_dir).mart()), "weather_log") == 2
+
+
+def test_the_check_suite_reads_the_mart_twice(spark, odd_dir):
+    session = without_broadcast(spark)
+    inputs = MartInputs.read(session, odd_dir)
+    mart = materialize(inputs.mart(), "mart")
+    suite = verdicts.check_suite(mart, inputs.sites, read_table(session, odd_dir, "bidding_zones"))
+    assert (scans_of(plan_of(suite), "mart-"), scans_of(plan_of(verdicts.mart_verdicts(mart)), "mart-")) == (2, 1)
+
+
+def test_row_offsets_shuffle_all_rows_once(spark, odd_dir):
+    shifted = with_row_offsets(read_table(spark, odd_dir, "nominations"), SERIES, {"before": ("nominated_mw", -1)})
+    shifted.collect()
+    executed = plan_of(shifted).split("== Initial Plan ==")[0]
+    assert executed.count("Scan parquet") == 1 and executed.count("ReusedExchange") == 1
+
+
+def test_an_exploration_filters_zones_and_days_at_every_scan(spark, odd_dir):
+    tables = read_market_tables(spark, odd_dir, ["A"], DayRange(date(2026, 10, 25), date(2026, 10, 25)))
+    for name, rows in tables.items():
+        (pushed,) = re.findall("PushedFilters: (.*)", plan_of(rows))
+        assert "EqualTo(zone,A)" in pushed and ("2026-" in pushed or name == "bidding_zones")

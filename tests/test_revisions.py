@@ -1,10 +1,11 @@
 from datetime import timedelta
 
-from gridtally.jobs.refresh import merge_current, refresh_intervals
+from gridtally.jobs.outputs import Outputs
+from gridtally.jobs.refresh import merge_current, publish_intervals, refresh_intervals
 from gridtally.names import GENERATION
 from gridtally.operators import revisions
 from gridtally.operators.intervals import market_intervals
-from gridtally.sources.published import PublishedTable
+from gridtally.streaming.revisions import update_daily_cost
 from tests.support import FETCHED, HOUR, WIND, assert_same_rows, at, interval_rows, log_row, records, table
 
 NOON = at("2026-01-15 12:00")
@@ -52,7 +53,7 @@ def test_known_outturn_must_be_both_old_enough_and_already_retrieved(spark):
 
 
 def test_merging_never_lets_an_older_retrieval_win(spark, tmp_path):
-    stored = PublishedTable(spark, str(tmp_path))
+    stored = Outputs(spark, str(tmp_path))
     merge_current(outturn(spark, *[(NOON + hours * HOUR, 5, FETCHED) for hours in range(4)]), stored)
     news = outturn(
         spark,
@@ -64,7 +65,7 @@ def test_merging_never_lets_an_older_retrieval_win(spark, tmp_path):
     )
     assert records(merge_current(news, stored), "value", "outcome") == [(1, "updated"), (6, "updated"), (7, "inserted")]
     assert merge_current(news, stored).isEmpty() and merge_current(outturn(spark), stored).isEmpty()
-    assert [value for _, value in records(stored.read(), "valid_time_utc", "value")] == [5, 5, 6, 1, 7]
+    assert [value for _, value in records(stored.read("current_values"), "valid_time_utc", "value")] == [5, 5, 6, 1, 7]
 
 
 def test_refreshing_intervals_equals_a_rebuild(spark, tmp_path):
@@ -72,9 +73,26 @@ def test_refreshing_intervals_equals_a_rebuild(spark, tmp_path):
     news = table(
         spark, "market_log", interval_rows(NOON + HOUR, 3) + interval_rows(NOON, 1, zone="B", retrieved=FETCHED + HOUR)
     )
-    stored = PublishedTable(spark, str(tmp_path))
-    stored.replace(market_intervals(log))
+    stored = Outputs(spark, str(tmp_path))
+    publish_intervals(log, stored)
     changes = refresh_intervals(log.union(news), news, stored)
     assert records(changes, "zone", "outcome", "interval_hours") == [("A", "inserted", 0.25), ("A", "updated", 1)]
-    assert_same_rows(stored.read(), market_intervals(log.union(news)))
+    assert_same_rows(stored.read("market_intervals"), market_intervals(log.union(news)))
     assert refresh_intervals(log.union(news), news, stored).isEmpty()
+
+
+def test_a_one_day_batch_reads_no_files_of_unrelated_days(spark, tmp_path):
+    history = [row for day in range(12) for row in interval_rows(NOON + 24 * day * HOUR, 1, 2, (50, 40, 60))]
+    log, outputs = table(spark, "market_log", history), Outputs(spark, str(tmp_path))
+    update_daily_cost(log, outputs)
+    publish_intervals(log, outputs)
+    # The files of the later days are corrupted on purpose: opening one would fail.
+    unrelated = list(tmp_path.rglob("period=2026-01-2*/part-*"))
+    for path in unrelated:
+        path.write_bytes(b"unreadable")
+
+    news = table(spark, "market_log", interval_rows(NOON, actual=4, retrieved=FETCHED + HOUR))
+    update_daily_cost(news, outputs)
+    assert len(unrelated) == 14
+    assert records(refresh_intervals(log.union(news), news, outputs), "actual_mw", "interval_hours") == [(4, 24)]
+    assert records(outputs.read("tso_cost_by_day"), "cost_eur") == [(2.5,), *[(240,)] * 10, (720,)]

@@ -58,6 +58,9 @@ def test_a_faulty_answer_is_rejected_whole_with_its_reason(spark):
         ("<html>busy</html>", "no JSON object"),
         (json.dumps({"hourly": good})[:-5], "no JSON object"),
         (json.dumps({"hourly": good}) + " and more", "no JSON object"),
+        (json.dumps({"hourly": good}) + "]", "no JSON object"),
+        (json.dumps({"hourly": good}) + "] <html>502</html>", "no JSON object"),
+        (json.dumps({"hourly": good}) + ", {}]", "no JSON object"),
         (json.dumps([{"hourly": good}]), "no JSON object"),
         (json.dumps({"error": None, "hourly": good}), "error answer"),
         (json.dumps({"hourly": {FRESH: [1]}}), "no hourly times"),
@@ -70,6 +73,15 @@ def test_a_faulty_answer_is_rejected_whole_with_its_reason(spark):
     assert weather_decode(answers).isEmpty()
 
 
+def test_a_response_that_lands_later_leaves_the_reject_report(spark, tmp_path):
+    hourly = {"time": CLOCK, FRESH: [1, 2, 3]}
+    responses = table(spark, "weather_responses", [weather_response(1, hourly, site="south")])
+    land(spark, tmp_path, weather_response(2, body=None))
+    for listed, rejected in (("north", [(1,), (2,)]), ("south", [(2,)])):
+        land_weather(responses, table(spark, "weather_sites", [site_row(listed, 0)]), str(tmp_path))
+        assert records(lake_reports(spark, str(tmp_path)).read("weather_rejects"), "response_id") == rejected
+
+
 def test_rejects_include_unlisted_sites(spark, odd_dir):
     assert records(ingest.weather_rejects(spark, odd_dir), "response_id", "reason") == [
         (4, "unlisted site"),
