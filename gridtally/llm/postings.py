@@ -78,7 +78,7 @@ class Segment:
         if not len(self._counts):
             return
         listed = np.searchsorted(self._postings.terms, phrases.terms).clip(max=len(self._counts) - 1)
-        frequency = np.append(np.where(self._postings.terms[listed] == phrases.terms, self._counts[listed], 0), _NOWHERE)
+        frequency = np.append((self._postings.terms[listed] == phrases.terms) * self._counts[listed], _NOWHERE)
         possible = np.flatnonzero((frequency > 0)[phrases.windows].all(axis=1))
         lists = np.append(listed, -1)[phrases.windows[possible]]
         by_rarity = np.argsort(frequency[phrases.windows[possible]], axis=1)

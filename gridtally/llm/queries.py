@@ -32,8 +32,8 @@ URL_RULES = (
 def training_pieces(docs: DataFrame) -> DataFrame:
     """Documents packed into sequences of 2048 tokens: the pieces with their ids and a checksum of them."""
     pieces = pack_documents(docs, tokenizer_file(PACKING_TOKENIZER), END_OF_DOCUMENT)
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "size_class", "ids")
+    in_document = ("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
+    return pieces.select(*in_document, "sequence_id", "offset", "size_class", "ids")
 
 
 def severity_model(spark: SparkSession, data_dir: str) -> SeverityModel:
@@ -58,7 +58,8 @@ def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     # Shards are balanced by rows, not derived from the id, so there is no fixed place in a larger set of shards.
     law, grown = F.lit("rows").alias("law"), F.lit(None).cast("int").alias("grown_shard")
-    return shard_documents(entries, ["digest"], SHARDS).select("doc_id", "size", "text_crc32", law, "shard", "slot", grown)
+    sharded = shard_documents(entries, ["digest"], SHARDS)
+    return sharded.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown)
 
 
 def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:

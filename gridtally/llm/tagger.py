@@ -76,7 +76,8 @@ class SpanTagger:
             half, reach = _TRAINING_BATCH // 2, _TRAINING_WINDOW // 4
             around = rng.choice(centres, half) - _TRAINING_WINDOW // 2 + rng.integers(-reach, reach, half)
             places = np.append(around, rng.integers(0, len(symbols), half)) + np.arange(_TRAINING_WINDOW)[:, None]
-            _, gradients = loss_and_gradients(weights, symbols.take(places, mode="wrap"), tags.take(places, mode="wrap"))
+            places %= len(symbols)
+            _, gradients = loss_and_gradients(weights, symbols[places], tags[places])
             norm = np.sqrt(sum(np.square(gradient).sum() for gradient in gradients))
             optimiser.step([gradient / max(norm, _TRAINING_BATCH) for gradient in gradients])
             weights.transitions.clip(-_TRANSITION_LIMIT, _TRANSITION_LIMIT, out=weights.transitions)
@@ -99,7 +100,8 @@ class SpanTagger:
         sizes = np.diff(firsts, append=len(tags))[tags[firsts] > 0]
         firsts = firsts[tags[firsts] > 0]
         rows = np.searchsorted(origins, places[firsts], side="right") - 1
-        for row, tag, start, size in np.column_stack([rows, tags[firsts], places[firsts] - origins[rows], sizes]).tolist():
+        starts = places[firsts] - origins[rows]
+        for row, tag, start, size in np.column_stack([rows, tags[firsts], starts, sizes]).tolist():
             found[row].append(Span(self.kinds[tag - 1], start, start + size))
         return found
 

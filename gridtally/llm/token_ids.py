@@ -52,8 +52,10 @@ class BatchEncoder:
         self._inner_symbol, self._last_symbol = np.zeros((2, 256), "<u4")
         for symbols, ending in ((self._inner_symbol, ""), (self._last_symbol, suffix)):
             symbols[list(characters.encode())] = [vocabulary[byte + ending] for byte in spelt]
-        pairs = enumerate(definition["model"]["merges"])
-        merges = [(vocabulary[left], vocabulary[right], vocabulary[left + right], rank) for rank, (left, right) in pairs]
+        merges = [
+            (vocabulary[left], vocabulary[right], vocabulary[left + right], rank)
+            for rank, (left, right) in enumerate(definition["model"]["merges"])
+        ]
         self._merges = MergeTable(merges, max(vocabulary.values()) + 1)
         return all(token["content"][0] in "<[" and " " not in token["content"] for token in definition["added_tokens"])
 

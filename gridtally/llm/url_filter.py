@@ -120,11 +120,12 @@ def judge_urls(pages: DataFrame, model: UrlModel, rules: Sequence[UrlRule] = (),
 
 def _longest_rule(parts: Column, rules: Sequence[UrlRule]) -> Column:
     dotted = F.concat(F.lit("."), parts["host"])
+    ordered = sorted(rules, key=lambda rule: (-len(rule.host + rule.path), rule.verdict != "block"))
     choices = [
         F.when(
             dotted.endswith(f".{host}") & parts["path"].startswith(path),
             F.struct(F.lit(host + path).alias("name"), F.lit(verdict).alias("verdict")),
         )
-        for verdict, host, path in sorted(rules, key=lambda rule: (-len(rule.host + rule.path), rule.verdict != "block"))
+        for verdict, host, path in ordered
     ]
     return F.coalesce(*choices, F.lit(None).cast("struct<name: string, verdict: string>"))

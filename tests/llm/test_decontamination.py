@@ -4,6 +4,7 @@ import pytest
 
 from gridtally.llm import queries
 from gridtally.llm.decontamination import build_index, contamination_report, drop_contaminated, find_matches
+from gridtally.llm.tables import read_table
 from tests.llm import brute_force
 from tests.llm.support import LONG_TEXT, REPEATED_TEXT, documents
 from tests.support import frame, records
@@ -14,7 +15,7 @@ def benchmark(spark, items):
 
 
 def test_the_sample_corpus_equals_brute_force(spark, sample_dir, sample_docs):
-    expected = brute_force.benchmark_overlap(sample_docs, spark.read.parquet(f"{sample_dir}/benchmark.parquet").collect())
+    expected = brute_force.benchmark_overlap(sample_docs, read_table(spark, sample_dir, "benchmark").collect())
     assert any(hit for _, _, hit, _ in expected)
     assert records(queries.benchmark_overlap(spark, sample_dir)) == [
         (doc_id, words, hit, len(items), brute_force.sha256(items), hit > 0) for doc_id, words, hit, items in expected
@@ -31,7 +32,8 @@ def test_frequent_words_equal_brute_force_across_segments_and_blocks(spark, tmp_
     items = [(item_id, text(3 + item_id % 9)) for item_id in range(30)] + [(30, "a " * 12), (31, "a " * 12)]
     index = build_index(documents(spark, docs), f"{tmp_path}/index", segment_bytes=500)
     matches = find_matches(index, benchmark(spark, items), window=5, block_words=100)
-    assert records(contamination_report(index, matches).drop("contaminated")) == brute_force.benchmark_overlap(docs, items, width=5)
+    report = contamination_report(index, matches).drop("contaminated")
+    assert records(report) == brute_force.benchmark_overlap(docs, items, width=5)
 
 
 @pytest.mark.parametrize("slack", [0, 1, 2])

@@ -65,10 +65,12 @@ def test_no_token_is_lost_and_no_sequence_overflows(sizes, classes):
 @pytest.mark.parametrize("name", [queries.PACKING_TOKENIZER, "byte_bpe_50k.json"])
 def test_batch_encoding_equals_the_library(name):
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
-    texts = ["", "  ", "a\x01b \x01 c", "x<|endoftext|>y <|ENDOFTEXT|>", "İ ΣΑΣ\u00a0e\u0301 \u0301\x1c\x85\u3000😀 it's 42"]
+    texts = ["", "  ", "a\x01b \x01 c", "x<|endoftext|>y <|ENDOFTEXT|>", "it's 42"]
+    texts.append("İ ΣΑΣ\u00a0e\u0301 \u0301\x1c\x85\u3000😀")
     for batch in ([""], [*texts, prose(500), "z" * 5000]):
         encoded = BatchEncoder(tokenizer.to_str()).encode(pa.array(batch, pa.large_string()))
-        assert [ids.tolist() for ids in encoded] == [tokenizer.encode(text, add_special_tokens=False).ids for text in batch]
+        expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in batch]
+        assert [ids.tolist() for ids in encoded] == expected
 
 
 @pytest.fixture(scope="module")
@@ -77,7 +79,7 @@ def encoder():
 
 
 @settings(deadline=None, database=None, max_examples=300)
-@given(st.lists(st.text() | st.text(st.characters(max_codepoint=255)) | st.text("aAsStJÉßµ'.,!  \u030c"), min_size=1))
+@given(st.lists(st.text() | st.text(st.characters(codec="latin-1")) | st.text("aAsStJÉßµ'.,!  \u030c"), min_size=1))
 def test_any_text_is_encoded_as_in_the_library(encoder, encode, texts):
     assert [[*ids, 1] for ids in encoder.encode(pa.array(texts, pa.large_string()))] == [encode(text) for text in texts]
 

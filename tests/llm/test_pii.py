@@ -21,7 +21,8 @@ def tagger():
 
 
 def test_the_report_lists_every_pattern_match(spark, sample_dir, sample_docs):
-    for row, (_, text) in zip(sorted(queries.personal_data_report(spark, sample_dir).collect()), sample_docs, strict=True):
+    report = sorted(queries.personal_data_report(spark, sample_dir).collect())
+    for row, (_, text) in zip(report, sample_docs, strict=True):
         matches = brute_force.pattern_matches(text)
         listed = [f"{kind}:{start}:{end}" for kind, start, end in matches]
         assert row[1:5] == tuple(sum(match[0] == kind for match in matches) for kind in pii.KINDS)

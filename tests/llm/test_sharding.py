@@ -22,7 +22,8 @@ def test_the_sample_corpus_keeps_equal_texts_together(spark, sample_dir, sample_
     assert_even_and_gapless(rows, 8)
     for row in rows:
         content = texts[row.doc_id].encode()
-        assert (row.size, row.text_crc32, row.law, row.grown_shard) == (len(content) + 1, zlib.crc32(content), "rows", None)
+        assert (row.size, row.text_crc32) == (len(content) + 1, zlib.crc32(content))
+        assert (row.law, row.grown_shard) == ("rows", None)
         shards_of[content].add(row.shard)
     assert sorted(row.doc_id for row in rows) == list(texts) and max(map(len, shards_of.values())) == 1
 
