@@ -8,13 +8,12 @@ packs what it reads, and nothing is shuffled.
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import islice
+from itertools import groupby, islice
 from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -112,13 +111,15 @@ def pack_documents(
     encoder = BatchEncoder(Path(tokenizer_path).read_text(encoding="utf-8"))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = _pieces(batches, encoder, end_id, packer)
-        sequences = enumerate(packer.fill(pieces), TaskContext.get().partitionId() << _PARTITION_SHIFT)
-        while portion := list(islice(sequences, _SEQUENCES_PER_BATCH)):
-            yield _piece_rows(portion, packer)
+        for partition, own in groupby(batches, key=lambda batch: batch["partition"][0].as_py()):
+            sequences = enumerate(packer.fill(_pieces(own, encoder, end_id, packer)), partition << _PARTITION_SHIFT)
+            while portion := list(islice(sequences, _SEQUENCES_PER_BATCH)):
+                yield _piece_rows(portion, packer)
 
     schema = ", ".join(f"{name} long" for name in _PIECE_COLUMNS) + ", ids binary"
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(pack, schema)
+    # The input's partition number, unlike the task's, stays unique if the result is coalesced.
+    numbered = docs.select(F.col("doc_id").cast("long"), "text", F.spark_partition_id().alias("partition"))
+    return numbered.mapInArrow(pack, schema)
 
 
 def assemble_sequences(pieces: DataFrame, capacity: int, pad_id: int) -> DataFrame:

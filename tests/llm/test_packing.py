@@ -85,7 +85,7 @@ def test_any_text_is_encoded_as_in_the_library(encoder, encode, texts):
 
 
 def test_odd_rows_are_each_packed(odd_docs, no_docs, encode):
-    pieces = queries.training_pieces(odd_docs).collect()
+    pieces = queries.training_pieces(odd_docs).coalesce(1).collect()
     totals = sorted((piece.doc_id or 0, piece.doc_tokens) for piece in pieces if piece.start == 0)
     assert totals == sorted((doc_id or 0, len(encode(text))) for doc_id, text in ODD_ROWS)
     assert sum(sequence_lengths(pieces)) == sum(tokens for _, tokens in totals)
