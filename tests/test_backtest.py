@@ -112,7 +112,7 @@ def test_day_ahead_predictions_use_nothing_after_the_cutoff_or_of_later_days(eve
     assert (after.predicted_mw == before.predicted_mw).tolist() == (before.delivery_date == first_fit).tolist()
 
 
-@pytest.mark.parametrize("settings", [EVENING_BEFORE, replace(ON_CLUSTER, horizon="day_ahead")])
+@pytest.mark.parametrize("settings", [EVENING_BEFORE, replace(EVENING_BEFORE, refit_days=99, train_window_days=None)])
 def test_a_blind_model_doesnt_depend_on_the_published_forecast(evening_mart, settings):
     def errors(mart):
         compared = experiments.tso_feature_comparison(feature_matrix(mart.where("zone = 'dual'"), settings), settings)
