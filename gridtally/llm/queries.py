@@ -48,13 +48,13 @@ def packing_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's place in eight shards of equal row count, with equal texts kept together."""
+    """Each document's place in eight shards of equal row count, with equal texts (null is empty) kept together."""
     content = F.coalesce("text", F.lit("")).cast("binary")
     entries = read_table(spark, data_dir, "documents").select(
         "doc_id",
         (F.length(content).cast("long") + 1).alias("size"),
         F.crc32(content).alias("text_crc32"),
-        F.unhex(F.md5("text")).alias("digest"),
+        F.unhex(F.md5(content)).alias("digest"),
     )
     # Shards are balanced by rows, not derived from the id, so there is no fixed place in a larger set of shards.
     law, grown = F.lit("rows").alias("law"), F.lit(None).cast("int").alias("grown_shard")
