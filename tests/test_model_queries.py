@@ -81,7 +81,11 @@ def test_quantile_model(run, due):
 
     assert keys(rows, "fit_date") == keys(due.dropna(subset="tau"), "fit_date")
     assert pinball(rows.predicted_mw) < pinball(rows.tso_forecast_mw)
-    scored = rows.dropna(subset="actual_mw")
+
+
+def test_the_quantile_model_is_calibrated_over_a_thousand_intervals(spark, data_root):
+    scored = backtests.backtest_quantile_model(spark, f"{data_root}/sf0.01").dropna().toArrow().to_pandas()
+    assert len(scored) >= 1000
     assert (scored.actual_mw < scored.predicted_mw).mean() == pytest.approx(scored.tau.mean(), abs=0.15)
 
 
@@ -146,3 +150,15 @@ def test_build_mart_status_follows_the_checks(spark, request, folder):
             assert row.status == "mart_blocked"
         else:
             assert row.status == ("settled" if posed else "cost_blocked")
+
+
+def test_a_chosen_refresh_shows_the_other_series_as_they_were_first_built(spark, odd_dir):
+    totals = f"SELECT zone, technology, count(*), sum(actual_mw) FROM ({marts_sql.FORECAST_ERROR_MART}) GROUP BY ALL"
+    before = {row[:2]: row[2:] for row in run_sql(totals, odd_dir).to_pandas().fillna(0).itertuples(index=False)}
+    rows = backtests.refresh_chosen_series(spark, odd_dir).collect()
+    assert {row.chosen for row in rows} == {True, False}
+    for row in rows:
+        if row.status == "sites_blocked":
+            assert row.chosen and row[4:] == (0, 0, 0, 0, 0)
+        elif not row.chosen:
+            assert (row.intervals, row.actual_sum_mw) == pytest.approx(before.get(row[:2], (0, 0)))
