@@ -8,6 +8,7 @@ from functools import partial
 from typing import Literal
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
@@ -23,13 +24,15 @@ Unit = Literal["paragraph", "line", "sentence"]
 _DOCUMENT = ("rank", "text_hash")
 _UNIT_SCHEMA = "digest long, rank long, text_hash long, ordinal int, start int, end int, words int, beaten boolean"
 _LAST_RANK = 2**63 - 1
+# Shorter sentences repeat by chance, so they stay joined to what follows in their line.
+_MIN_SENTENCE_WORDS = 4
 
 
 def remove_repeated_units(docs: DataFrame, unit: Unit = "sentence", min_words: int = 20) -> DataFrame:
     """Keep the earliest occurrence of every unit of text, by `doc_id` and then position, and remove the others.
 
-    A paragraph ends at a blank line and a line at a line feed. `sentence` also ends a unit at `.`, `!` or `?`
-    before white space, which finds passages that were pasted into the middle of a line. Units are compared by
+    A paragraph ends at a blank line and a line at a line feed. `sentence` also cuts a line after each sentence
+    of four words or more, which finds passages that were pasted into the middle of it. Units are compared by
     a 64-bit digest of their lower-cased words, without ASCII punctuation and spacing. Neighbouring repeats go
     together, and only if they add up to `min_words`, so that stock phrases stay.
 
@@ -78,17 +81,13 @@ def _without_spans(text: Column, spans: Column) -> Column:
 def _unit_rows(batches: Iterator[pa.RecordBatch], unit: Unit) -> Iterator[pa.RecordBatch]:
     """The units of each batch. Those `beaten` within it get a digest of their own, which spreads hot lines."""
     for batch in batches:
-        parts = [_units(texts, rows.start, unit) for rows, texts in text_slices(batch["text"])]
+        keys = np.column_stack([batch[name].to_numpy() for name in _DOCUMENT])
+        ranked, first_rows = np.unique(keys, axis=0, return_index=True)
+        parts = [_units(texts, rows.start, unit) for rows, texts in text_slices(batch["text"].take(first_rows))]
         digest, row, *measures = (np.concatenate(column) for column in zip(*parts))
-        ranks, text_hashes = (batch[name].to_numpy() for name in _DOCUMENT)
-        standing = np.unique(np.column_stack([ranks, text_hashes]), axis=0, return_inverse=True)[1]
-        precedence = standing.ravel()[row] << 32 | measures[0]
-        order = np.argsort(digest)
-        firsts = np.flatnonzero(run_starts(digest[order]))
-        best = np.repeat(np.minimum.reduceat(precedence[order], firsts), np.diff(firsts, append=len(order)))
-        beaten = np.empty(len(order), bool)
-        beaten[order] = precedence[order] > best
-        digest[beaten] = mix(digest[beaten] + (ranks[row] ^ precedence)[beaten].view(np.uint64))
+        ranks, text_hashes = ranked.T
+        beaten = pd.Index(digest).duplicated()
+        digest[beaten] = mix(digest[beaten] + (text_hashes[row[beaten]] ^ np.flatnonzero(beaten)).view(np.uint64))
         columns = [digest.view(np.int64), ranks[row], text_hashes[row], *(x.astype(np.int32) for x in measures), beaten]
         yield pa.record_batch(columns, names=[field.split()[0] for field in _UNIT_SCHEMA.split(", ")])
 
@@ -118,4 +117,7 @@ def _breaks(words: Words, unit: Unit) -> np.ndarray:
     if unit == "paragraph":
         return line_starts[~run_starts(np.searchsorted(words.starts, line_starts))]
     marks = np.flatnonzero((data == ord(".")) | (data == ord("!")) | (data == ord("?")))
-    return np.concatenate([line_starts, marks[np.isin(data[marks + 1], list(WHITE_SPACE))] + 2])
+    after_sentence = marks[np.isin(data[marks + 1], list(WHITE_SPACE))] + 2
+    candidates = np.sort(np.concatenate([line_starts, after_sentence]))
+    words_before = np.diff(np.searchsorted(words.starts, candidates), prepend=0)
+    return np.concatenate([line_starts, candidates[words_before >= _MIN_SENTENCE_WORDS]])

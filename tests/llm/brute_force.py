@@ -92,12 +92,24 @@ def benchmark_overlap(docs, items, width=10):
     return report
 
 
-def without_repeats(docs, unit_end, min_words):
+def units_of(text, unit):
+    """The lines of a text, or the parts of them that end with a sentence of at least four words."""
+    for line in re.split(r"(?<=\n)", text or ""):
+        pending = ""
+        for sentence in re.split(r"(?<=[.!?][ \t\r\f\v])", line):
+            pending += sentence
+            if unit == "sentence" and len(BARE_WORD.findall(sentence.lower())) >= 4:
+                yield pending
+                pending = ""
+        yield pending
+
+
+def without_repeats(docs, unit, min_words):
     """Each text without its long runs of units that came earlier, by id."""
     seen, cleaned = set(), {}
     for doc_id, text in sorted(docs):
         units, lead = [], ""
-        for part in re.split(unit_end, text or ""):
+        for part in units_of(text, unit):
             if words := tuple(BARE_WORD.findall(part.lower())):
                 units.append([lead + part, words, words in seen])
                 seen.add(words)

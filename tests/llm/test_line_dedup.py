@@ -8,12 +8,10 @@ from tests.llm import brute_force
 from tests.llm.support import ODD_ROWS, assert_passes_through, documents, prose
 from tests.support import records
 
-UNIT_ENDS = {"line": r"(?<=\n)", "sentence": r"(?<=\n)|(?<=[.!?][ \t\r\f\v])"}
-
 
 def test_the_sample_corpus_equals_brute_force_and_its_offsets_restore_it(spark, sample_dir, sample_docs):
     rows, texts = queries.repeated_passages(spark, sample_dir).collect(), dict(sample_docs)
-    expected = brute_force.without_repeats(sample_docs, UNIT_ENDS["sentence"], 20)
+    expected = brute_force.without_repeats(sample_docs, "sentence", 20)
     assert {row.doc_id: row.clean_text for row in rows} == expected != texts
     for row in rows:
         text = texts[row.doc_id]
@@ -23,22 +21,29 @@ def test_the_sample_corpus_equals_brute_force_and_its_offsets_restore_it(spark,
         assert text == row.clean_text and row.has_repeats == bool(row.removed_spans)
 
 
-@pytest.mark.parametrize("unit", UNIT_ENDS)
+@pytest.mark.parametrize("unit", ["line", "sentence"])
 def test_random_mixtures_of_few_units_equal_brute_force(spark, unit):
     random, parts = Random(1), ["É b", "é,  B", "c 😀", "d", ". ", "! ", "\n", "\n\n", " ", "--"]
     docs = [(doc_id, "".join(random.choices(parts, k=25))) for doc_id in random.sample(range(-99, 99), 60)]
     cleaned = remove_repeated_units(documents(spark, docs, partitions=5), unit, min_words=3)
-    assert dict(records(cleaned, "doc_id", "clean_text")) == brute_force.without_repeats(docs, UNIT_ENDS[unit], 3)
+    assert dict(records(cleaned, "doc_id", "clean_text")) == brute_force.without_repeats(docs, unit, 3)
 
 
 def test_a_passage_inside_a_line_goes_and_a_stock_phrase_stays(spark):
     passage = prose(32)
-    docs = documents(spark, [(2, f"Thank you. Süß! {passage} The end."), (1, f"Thank you. Other. {passage}")])
+    earlier = f"Thank you so much. This is another one. {passage}"
+    docs = documents(spark, [(2, f"Thank you so much. Das ist sehr süß! {passage} The end."), (1, earlier)])
     assert records(remove_repeated_units(docs), "doc_id", "n_removed_words", "removed_spans", "clean_text")[1] == (
-        2, 32, [(16, 17 + len(passage))], "Thank you. Süß! The end."
+        2, 32, [(37, 38 + len(passage))], "Thank you so much. Das ist sehr süß! The end."
     )
 
 
+def test_one_word_sentences_in_another_order_are_no_repeat(spark):
+    words = [f"Word{number}!" for number in range(40)]
+    docs = documents(spark, [(1, " ".join(words)), (2, " ".join(reversed(words)))])
+    assert records(remove_repeated_units(docs), "n_removed_words") == [(0,), (0,)]
+
+
 def test_a_paragraph_must_repeat_whole(spark):
     docs = documents(spark, [(1, "a\nb\n\nc\nd"), (2, "a\nx\n \nC d\n\ne")])
     assert records(remove_repeated_units(docs, "paragraph", 1), "clean_text") == [("a\nb\n\nc\nd",), ("a\nx\n \ne",)]
