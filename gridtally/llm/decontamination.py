@@ -17,6 +17,7 @@ from gridtally.llm.frames import DOCUMENT_KEY_TYPE, document_key, filter_by_key
 from gridtally.llm.postings import Phrases, Postings, Segment
 from gridtally.llm.ragged import MEGABYTE, list_array, packed_array, text_slices
 from gridtally.llm.words import NON_ALPHANUMERIC, split_words
+from gridtally.llm.workers import map_batches
 from gridtally.sources.scratch import materialize, materialize_step, scratch_folder
 
 _INDEX_SCHEMA = (
@@ -40,7 +41,7 @@ def build_index(docs: DataFrame, path: str | None = None, segment_bytes: int = 4
     spark = docs.sparkSession
     path = path or f"{scratch_folder(spark, 'word-index')}/segments"
     keyed = docs.select(document_key().alias("document"), "text")
-    segments = keyed.mapInArrow(partial(_segment_rows, segment_bytes=segment_bytes), _INDEX_SCHEMA)
+    segments = map_batches(keyed, partial(_segment_rows, segment_bytes=segment_bytes), _INDEX_SCHEMA)
     segments.write.options(**_INDEX_LAYOUT).parquet(path)
     return spark.read.schema(_INDEX_SCHEMA).parquet(path)
 
@@ -58,7 +59,7 @@ def find_matches(
     if window < 1 or slack < 0:
         raise ValueError("need window >= 1 and slack >= 0")
     searches = [
-        index.mapInArrow(partial(_match_rows, phrases=block, slack=slack), _MATCH_SCHEMA)
+        map_batches(index, partial(_match_rows, phrases=block, slack=slack), _MATCH_SCHEMA)
         for block in _phrase_blocks(benchmark, window, block_words)
     ]
     return reduce(DataFrame.union, searches) if searches else index.sparkSession.createDataFrame([], _MATCH_SCHEMA)
@@ -111,7 +112,7 @@ def _covered(spans: Column) -> Column:
 def _phrase_blocks(benchmark: DataFrame, window: int, block_words: int) -> Iterator[Phrases]:
     items = benchmark.select(F.col("item_id").cast("string"), "text")
     ids, words, size = [], [], 0
-    for item_id, packed in items.mapInArrow(_item_rows, "item_id string, words binary").toLocalIterator():
+    for item_id, packed in map_batches(items, _item_rows, "item_id string, words binary").toLocalIterator():
         if packed:
             ids.append(item_id)
             words.append(np.frombuffer(packed, np.uint64))

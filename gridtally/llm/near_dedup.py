@@ -24,6 +24,7 @@ from gridtally.llm.components import connected_components
 from gridtally.llm.frames import filter_by_key
 from gridtally.llm.minhash import MinHash
 from gridtally.llm.ragged import list_array, offsets_of, packed_array, text_slices
+from gridtally.llm.workers import map_batches
 from gridtally.sources.scratch import materialize, materialize_step
 
 # A document takes one place in a block for every so many shingles, and at least one.
@@ -45,7 +46,7 @@ def find_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), block_si
 
     def group() -> DataFrame:
         schema = "doc_id long, n_shingles long, digest binary, signature array<long>"
-        sketches = materialize(docs.mapInArrow(partial(_sketch_rows, minhash=minhash), schema), "sketches")
+        sketches = materialize(map_batches(docs, partial(_sketch_rows, minhash=minhash), schema), "sketches")
         linkable = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
         distinct = linkable.groupBy("digest").agg(
             F.min("doc_id").alias("first_id"), F.count("*").alias("copies"), F.first("signature").alias("signature")
@@ -91,7 +92,7 @@ def _prefixes(distinct: DataFrame, minhash: MinHash) -> DataFrame:
 def _with_shingles(prefixes: DataFrame, docs: DataFrame, minhash: MinHash) -> DataFrame:
     """Full sets are larger than the texts, so they are built again for the candidates instead of stored for all."""
     texts = filter_by_key(docs, F.col("doc_id"), prefixes.select("doc_id"), "left_semi").select("text")
-    sets = texts.mapInArrow(partial(_set_rows, minhash=minhash), "digest binary, shingles binary")
+    sets = map_batches(texts, partial(_set_rows, minhash=minhash), "digest binary, shingles binary")
     places = F.greatest(F.length("shingles") / (8 * _SHINGLES_PER_PLACE), F.lit(1.0))
     candidates = sets.dropDuplicates(["digest"]).join(prefixes, "digest").withColumn("places", places)
     return materialize(candidates.drop("digest"), "candidates")
@@ -140,7 +141,7 @@ def _block_links(members: DataFrame, blocks: Column, minhash: MinHash) -> DataFr
     """Send each member to its blocks, and link labels within each. Most blocks are tiny, so they are streamed."""
     rows = members.select("neighbourhood", F.explode(blocks).alias("block"), "label", "prefix", "shingles")
     ordered = rows.repartition("neighbourhood", "block").sortWithinPartitions("neighbourhood", "block")
-    return ordered.mapInArrow(partial(_link_rows, minhash=minhash), "label long, merged long")
+    return map_batches(ordered, partial(_link_rows, minhash=minhash), "label long, merged long")
 
 
 def _sketch_rows(batches: Iterator[pa.RecordBatch], minhash: MinHash) -> Iterator[pa.RecordBatch]:

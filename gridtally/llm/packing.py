@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from gridtally.llm.ragged import MEGABYTE, offsets_of, packed_array, text_slices
 from gridtally.llm.token_ids import BatchEncoder
+from gridtally.llm.workers import map_batches
 
 _PIECE_COLUMNS = ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "size_class")
 _SEQUENCES_PER_BATCH = 1024
@@ -119,7 +120,7 @@ def pack_documents(
     schema = ", ".join(f"{name} long" for name in _PIECE_COLUMNS) + ", ids binary"
     # The input's partition number, unlike the task's, stays unique if the result is coalesced.
     numbered = docs.select(F.col("doc_id").cast("long"), "text", F.spark_partition_id().alias("partition"))
-    return numbered.mapInArrow(pack, schema)
+    return map_batches(numbered, pack, schema)
 
 
 def assemble_sequences(pieces: DataFrame, capacity: int, pad_id: int) -> DataFrame:

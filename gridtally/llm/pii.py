@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from gridtally.llm.pii_examples import starter_examples
 from gridtally.llm.ragged import MEGABYTE, text_slices
 from gridtally.llm.tagger import Span, SpanTagger
+from gridtally.llm.workers import map_texts
 
 _SPAN_TYPE = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "by_pattern": pa.bool_()})
+_SPANS_SQL_TYPE = "array<struct<kind: string, start: long, end: long, by_pattern: boolean>>"
 # Nothing shorter can be an address or a number; such a span is a stray prediction.
 _SHORTEST_SPAN = 7
 _ALPHANUMERIC = frozenset(string.ascii_letters + string.digits)
@@ -81,11 +83,10 @@ def find_personal_data(docs: DataFrame, tagger: SpanTagger) -> DataFrame:
     repeated or not, and other columns pass through; no rows give none.
     """
 
-    @F.arrow_udf("array<struct<kind: string, start: long, end: long, by_pattern: boolean>>")
     def pii_spans(texts: pa.Array) -> pa.Array:
         return pa.array([spans for _, spans in _scan(texts, tagger)], pa.list_(_SPAN_TYPE))
 
-    return docs.withColumn("pii_spans", pii_spans("text"))
+    return docs.withColumn("pii_spans", map_texts(docs, pii_spans, _SPANS_SQL_TYPE))
 
 
 def redact_personal_data(docs: DataFrame, tagger: SpanTagger) -> DataFrame:
@@ -95,11 +96,10 @@ def redact_personal_data(docs: DataFrame, tagger: SpanTagger) -> DataFrame:
     too, stay as they are, and so do all rows and other columns.
     """
 
-    @F.arrow_udf("string")
     def redacted(texts: pa.Array) -> pa.Array:
         return pa.array([_masked(text, spans) if spans else None for text, spans in _scan(texts, tagger)], pa.string())
 
-    return docs.withColumn("text", F.coalesce(redacted("text"), "text"))
+    return docs.withColumn("text", F.coalesce(map_texts(docs, redacted, "string"), "text"))
 
 
 def _scan(texts: pa.Array, tagger: SpanTagger) -> Iterator[tuple[str, list[tuple]]]:

@@ -18,6 +18,7 @@ from gridtally.llm.frames import broadcast_if_few, with_fields
 from gridtally.llm.ordinal import OrdinalModel, SparseRows, fit_ordinal
 from gridtally.llm.ragged import list_array, offsets_of, text_slices
 from gridtally.llm.words import NON_ALPHANUMERIC, split_words
+from gridtally.llm.workers import map_batches, map_texts
 from gridtally.sources.scratch import materialize, scratch_scope
 
 _STEM_BYTES = 6
@@ -77,13 +78,14 @@ def graded_sample(
         chosen = materialize(graded.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples), "chosen-labels")
         labelled = docs.select("doc_id", "text").join(broadcast_if_few(chosen), "doc_id")
         texts = labelled.groupBy("doc_id", "grade").agg(F.max("text").alias("text"))
-        bags = with_fields(texts, F.arrow_udf(_word_bags, "words array<long>, counts array<long>")("text"))
+        bags = with_fields(texts, map_texts(texts, _word_bags, "words array<long>, counts array<long>"))
         # A bag's lowest hashes are a sketch of it, which near copies mostly share.
         alike = bags.groupBy("grade", F.slice("words", 1, _SKETCH_WORDS))
         originals = alike.agg(F.min(F.struct("doc_id", "words", "counts")).alias("bag"))
         bags = materialize(originals.select("grade", "bag.*"), "word-bags")
         vocabulary = _telltale_words(bags, max_words, min_evidence)
-        table = bags.mapInArrow(partial(_known_words, vocabulary=vocabulary), bags.schema).toArrow().sort_by("doc_id")
+        known_words = map_batches(bags, partial(_known_words, vocabulary=vocabulary), bags.schema)
+        table = known_words.toArrow().sort_by("doc_id")
     rows = np.repeat(np.arange(len(table)), pc.list_value_length(table["words"]).to_numpy())
     columns, counts = (pc.list_flatten(table[name]).to_numpy() for name in ("words", "counts"))
     matrix = SparseRows((len(table), len(vocabulary)), rows, columns, counts)
@@ -96,23 +98,22 @@ def grade_toxicity(docs: DataFrame, model: SeverityModel) -> DataFrame:
     Every word of a text counts, however long it is. A null or wordless text has severity 0. Where two grades
     tie for the median, the lower is given. Rows, repeated or not, and other columns pass through; no rows give none.
     """
-    return with_fields(docs, _verdict(model))
+    return with_fields(docs, _verdict(docs, model))
 
 
 def drop_toxic(docs: DataFrame, model: SeverityModel) -> DataFrame:
     """The rows that `grade_toxicity` does not call toxic, unchanged."""
-    return docs.where(~_verdict(model)["toxic"])
+    return docs.where(~_verdict(docs, model)["toxic"])
 
 
-def _verdict(model: SeverityModel) -> Column:
-    @F.arrow_udf("expected_severity double, grade int, toxic boolean")
+def _verdict(docs: DataFrame, model: SeverityModel) -> Column:
     def severity(texts: pa.Array) -> pa.Array:
         expected, grade = np.zeros(len(texts)), np.zeros(len(texts), np.int32)
         for rows, part in text_slices(texts):
             expected[rows], grade[rows] = model.predict(part)
         return pa.StructArray.from_arrays([expected, grade, grade > 0], ["expected_severity", "grade", "toxic"])
 
-    return severity("text")
+    return map_texts(docs, severity, "expected_severity double, grade int, toxic boolean")
 
 
 def _telltale_words(bags: DataFrame, max_words: int, min_evidence: float) -> np.ndarray:
