@@ -1,4 +1,4 @@
-"""Removing repeated passages by hashing paragraphs, lines, or the sentences of each line.
+"""Removing repeated passages by hashing paragraphs, lines, or lines wrapped at sentences and phrases.
 
 Only digests and offsets are shuffled to find the repeats; the texts are read again to cut them out.
 """
@@ -11,30 +11,37 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridtally.llm.frames import unused_name
 from gridtally.llm.ragged import ranges, run_starts, text_slices
 from gridtally.llm.words import NON_ALPHANUMERIC, WHITE_SPACE, Words, hash_sequences, mix, split_words
+from gridtally.llm.workers import map_batches
 from gridtally.sources.scratch import materialize
 
-Unit = Literal["paragraph", "line", "sentence"]
+Unit = Literal["paragraph", "line", "sentence", "phrase"]
 
 _DOCUMENT = ("rank", "text_hash")
-_UNIT_SCHEMA = "digest long, rank long, text_hash long, ordinal int, start int, end int, words int, beaten boolean"
+_UNIT_SCHEMA = "digest long, rank long, text_hash long, first_word int, words int, start int, end int, beaten boolean"
 _LAST_RANK = 2**63 - 1
 # Shorter sentences repeat by chance, so they stay joined to what follows in their line.
 _MIN_SENTENCE_WORDS = 4
+# At this width, a repeat of over 50 words holds at least 20 words in whole phrases, wherever it begins and ends.
+_MAX_PHRASE_WORDS = 14
+# A shorter phrase is compared together with the words beside it in its sentence.
+_MIN_COMPARED_WORDS = 8
 
 
-def remove_repeated_units(docs: DataFrame, unit: Unit = "sentence", min_words: int = 20) -> DataFrame:
+def remove_repeated_units(docs: DataFrame, unit: Unit = "phrase", min_words: int = 20) -> DataFrame:
     """Keep the earliest occurrence of every unit of text, by `doc_id` and then position, and remove the others.
 
     A paragraph ends at a blank line and a line at a line feed. `sentence` also cuts a line after each sentence
-    of four words or more, which finds passages that were pasted into the middle of it. Units are compared by
-    a 64-bit digest of their lower-cased words, without ASCII punctuation and spacing. Neighbouring repeats go
-    together, and only if they add up to `min_words`, so that stock phrases stay.
+    of four words or more. `phrase` further wraps long sentences, at places that only the nearby words decide.
+    Units are compared by a 64-bit digest of their lower-cased words, without ASCII punctuation and spacing.
+    Neighbouring repeats go together, and only if they add up to `min_words`, so that stock phrases stay. With the
+    defaults, every verbatim repeat of over 50 words goes, but for at most 17 words at its start and 14 at its end.
 
     Adds `clean_text`, `n_removed_words`, and `removed_spans`: `start` and exclusive `end` in code points of
     the original text. A null text stays null and one without words stays whole; length has no limit. Null ids
@@ -45,8 +52,8 @@ def remove_repeated_units(docs: DataFrame, unit: Unit = "sentence", min_words: i
         raise ValueError(f"unit must be one of {Unit.__args__}")
     rank = F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_RANK))
     document = (rank.alias("rank"), F.xxhash64("text").alias("text_hash"))
-    units = docs.select(*document, "text").mapInArrow(partial(_unit_rows, unit=unit), _UNIT_SCHEMA)
-    place = F.rank().over(Window.partitionBy("digest").orderBy(*_DOCUMENT, "ordinal"))
+    units = map_batches(docs.select(*document, "text"), partial(_unit_rows, unit=unit), _UNIT_SCHEMA)
+    place = F.rank().over(Window.partitionBy("digest").orderBy(*_DOCUMENT, "first_word"))
     repeats = units.withColumn("place", place).where("beaten OR place > 1")
     cuts = materialize(_long_runs(repeats, min_words), "repeated-units")
 
@@ -63,11 +70,14 @@ def remove_repeated_units(docs: DataFrame, unit: Unit = "sentence", min_words: i
 
 
 def _long_runs(repeats: DataFrame, min_words: int) -> DataFrame:
-    """Per document, the spans of consecutive repeated units that are long enough to go."""
-    own = repeats.select(*_DOCUMENT, "ordinal", "start", "end", "words").repartition(*_DOCUMENT).distinct()
-    run = F.col("ordinal") - F.row_number().over(Window.partitionBy(*_DOCUMENT).orderBy("ordinal"))
+    """Per document, the spans of touching or overlapping repeats that are long enough to go."""
+    in_order = Window.partitionBy(*_DOCUMENT).orderBy("start")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    marked = repeats.withColumn("after_gap", F.col("start") > reached)
+    numbered = marked.withColumn("run", F.count_if("after_gap").over(in_order))
     span = F.struct(F.min("start").alias("start"), F.max("end").alias("end"))
-    runs = own.withColumn("run", run).groupBy(*_DOCUMENT, "run").agg(span.alias("span"), F.sum("words").alias("words"))
+    words = F.max(F.col("first_word") + F.col("words")) - F.min("first_word")
+    runs = numbered.groupBy(*_DOCUMENT, "run").agg(span.alias("span"), words.alias("words"))
     spans = F.sort_array(F.collect_list("span")).alias("spans")
     return runs.where(F.col("words") >= min_words).groupBy(*_DOCUMENT).agg(spans, F.sum("words").alias("words"))
 
@@ -79,33 +89,67 @@ def _without_spans(text: Column, spans: Column) -> Column:
 
 
 def _unit_rows(batches: Iterator[pa.RecordBatch], unit: Unit) -> Iterator[pa.RecordBatch]:
-    """The units of each batch. Those `beaten` within it get a digest of their own, which spreads hot lines."""
+    """The units of each batch. A run of units `beaten` within it is one row with a digest of its own.
+
+    So a hot line sends one row per batch to its group, and copies within a batch send one row each.
+    """
     for batch in batches:
         keys = np.column_stack([batch[name].to_numpy() for name in _DOCUMENT])
         ranked, first_rows = np.unique(keys, axis=0, return_index=True)
         parts = [_units(texts, rows.start, unit) for rows, texts in text_slices(batch["text"].take(first_rows))]
-        digest, row, *measures = (np.concatenate(column) for column in zip(*parts))
-        ranks, text_hashes = ranked.T
+        digest, row, first_word, sizes, start, end = (np.concatenate(column) for column in zip(*parts))
         beaten = pd.Index(digest).duplicated()
-        digest[beaten] = mix(digest[beaten] + (text_hashes[row[beaten]] ^ np.flatnonzero(beaten)).view(np.uint64))
-        columns = [digest.view(np.int64), ranks[row], text_hashes[row], *(x.astype(np.int32) for x in measures), beaten]
+        first = np.flatnonzero(~beaten | run_starts(beaten) | run_starts(row))
+        last = np.append(first, len(row))[1:] - 1
+        ranks, text_hashes = ranked[row[first]].T
+        spread = mix(digest[first] + (text_hashes ^ ranks ^ first).view(np.uint64))
+        key = np.where(beaten[first], spread, digest[first]).view(np.int64)
+        measures = first_word[first], np.add.reduceat(sizes, first), start[first], end[last]
+        columns = [key, ranks, text_hashes, *(values.astype(np.int32) for values in measures), beaten[first]]
         yield pa.record_batch(columns, names=[field.split()[0] for field in _UNIT_SCHEMA.split(", ")])
 
 
 def _units(texts: pa.Array, first_row: int, unit: Unit) -> tuple[np.ndarray, ...]:
-    """Digest, row, ordinal, start, end and word count of each unit. The units of a text cover it without gaps."""
+    """Digest, row, first word, word count, start and end of each unit. A text's units cover it without gaps."""
     words = split_words(pc.utf8_lower(texts), NON_ALPHANUMERIC)
     breaks = np.sort(np.concatenate([words.text_starts[:-1], _breaks(words, unit)]))
-    sizes = np.diff(np.searchsorted(words.starts, breaks), append=len(words.starts))
-    starts, sizes = breaks[sizes > 0], sizes[sizes > 0]
+    bounds = np.append(np.searchsorted(words.starts, breaks), len(words.starts))
+    if unit == "phrase":
+        breaks = np.sort(np.concatenate([breaks, words.starts[_wraps(words.hashes, bounds)]]))
+    firsts = np.searchsorted(words.starts, breaks)
+    sizes = np.diff(firsts, append=len(words.starts))
+    starts, firsts, sizes = breaks[sizes > 0], firsts[sizes > 0], sizes[sizes > 0]
     row = np.searchsorted(words.text_starts, starts, side="right") - 1
-    ordinal = ranges(0, np.bincount(row))
-    starts[ordinal == 0] = words.text_starts[row[ordinal == 0]]
+    first_word = firsts - words.offsets[row]
+    starts[first_word == 0] = words.text_starts[row[first_word == 0]]
     ends = np.minimum(np.append(starts, len(words.data))[1:], words.text_starts[row + 1] - 1)
 
     continuation_bytes = np.flatnonzero(words.data >> 6 == 2)
     origin, start, end = (at - np.searchsorted(continuation_bytes, at) for at in (words.text_starts[row], starts, ends))
-    return hash_sequences(words.hashes, sizes), row + first_row, ordinal, start - origin, end - origin, sizes
+    digest = _digests(words.hashes, firsts, sizes, bounds)
+    return digest, row + first_row, first_word, sizes, start - origin, end - origin
+
+
+def _wraps(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The words before which the sentences between `bounds` are wrapped.
+
+    Every stretch of a sentence that is too long for a phrase is cut where two neighbouring words have the lowest
+    hash (winnowing). A passage is therefore wrapped alike wherever it stands, which a fixed width would not do.
+    """
+    stretches = ranges(bounds[:-1], np.maximum(np.diff(bounds) - _MAX_PHRASE_WORDS, 0))
+    if not len(stretches):
+        return stretches
+    pairs = mix(mix(hashes[:-1]) + hashes[1:]).astype(np.uint32)
+    lowest = stretches + sliding_window_view(pairs, _MAX_PHRASE_WORDS)[stretches].argmin(axis=1)
+    return lowest[run_starts(lowest)] + 1
+
+
+def _digests(hashes: np.ndarray, firsts: np.ndarray, sizes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """One hash per unit. A short one is widened within the `bounds` around it, and known by its place there."""
+    after = np.searchsorted(bounds, firsts, side="right")
+    compared = np.minimum(np.maximum(sizes, _MIN_COMPARED_WORDS), bounds[after] - bounds[after - 1])
+    widened = np.minimum(firsts, bounds[after] - compared)
+    return hash_sequences(hashes[ranges(widened, compared)], compared) + (firsts - widened).view(np.uint64)
 
 
 def _breaks(words: Words, unit: Unit) -> np.ndarray:

@@ -92,6 +92,19 @@ def benchmark_overlap(docs, items, width=10):
     return report
 
 
+def repeated_windows(docs, width):
+    """By id, the (start, end) of each word of every run of `width` words whose exact text came earlier."""
+    seen, found = set(), defaultdict(list)
+    for doc_id, text in sorted(docs):
+        words = [match.span() for match in BARE_WORD.finditer((text or "").lower())]
+        for first in range(len(words) - width + 1):
+            window = words[first : first + width]
+            if (passage := text[window[0][0] : window[-1][1]]) in seen:
+                found[doc_id].append(window)
+            seen.add(passage)
+    return found
+
+
 def units_of(text, unit):
     """The lines of a text, or the parts of them that end with a sentence of at least four words."""
     for line in re.split(r"(?<=\n)", text or ""):

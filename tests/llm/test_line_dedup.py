@@ -9,16 +9,62 @@ from tests.llm.support import ODD_ROWS, assert_passes_through, documents, prose
 from tests.support import records
 
 
-def test_the_sample_corpus_equals_brute_force_and_its_offsets_restore_it(spark, sample_dir, sample_docs):
-    rows, texts = queries.repeated_passages(spark, sample_dir).collect(), dict(sample_docs)
+def assert_long_repeats_go(docs, removed):
+    """The core of every repeat of over 50 words lies in a removed span."""
+    repeats = brute_force.repeated_windows(docs, 51)
+    assert repeats
+    for doc_id, windows in repeats.items():
+        for core in (window[17:-14] for window in windows):
+            assert any(start <= core[0][0] and core[-1][1] <= end for start, end in removed[doc_id])
+
+
+def test_the_sentences_of_the_sample_corpus_equal_brute_force(spark, sample_docs):
+    cleaned = remove_repeated_units(documents(spark, sample_docs), "sentence")
     expected = brute_force.without_repeats(sample_docs, "sentence", 20)
-    assert {row.doc_id: row.clean_text for row in rows} == expected != texts
-    for row in rows:
+    assert dict(records(cleaned, "doc_id", "clean_text")) == expected != dict(sample_docs)
+
+
+def test_the_sample_corpus_loses_its_long_repeats_and_its_offsets_restore_it(spark, sample_dir, sample_docs):
+    texts, removed = dict(sample_docs), {}
+    for row in queries.repeated_passages(spark, sample_dir).collect():
         text = texts[row.doc_id]
-        for span in filter(None, reversed(row.removed_spans.split(","))):
-            start, end = map(int, span.split(":"))
+        removed[row.doc_id] = [tuple(map(int, span.split(":"))) for span in row.removed_spans.split(",") if span]
+        for start, end in reversed(removed[row.doc_id]):
             text = text[:start] + text[end:]
         assert text == row.clean_text and row.has_repeats == bool(row.removed_spans)
+    assert removed.keys() == texts.keys()
+    assert_long_repeats_go(sample_docs, removed)
+
+
+@pytest.mark.parametrize("gaps", [[" "], [" "] * 30 + [". ", "\n"], [" ", "! "], ["!! "]])
+def test_a_passage_goes_wherever_it_is_pasted_and_the_words_around_it_stay(spark, gaps):
+    random = Random(2)
+
+    def words(mark, count):
+        return "".join(f"{mark}{random.randrange(10**9)}{random.choice(gaps)}" for _ in range(count))
+
+    passages = [words("sharéd", 51) for _ in range(40)]
+    docs = [(n, words("own", n % 23) + passages[n % 40] + words("own", n % 19)) for n in range(200)]
+    rows = remove_repeated_units(documents(spark, docs, partitions=5)).collect()
+    assert_long_repeats_go(docs, {row.doc_id: row.removed_spans for row in rows})
+    for row in rows:
+        assert row.clean_text.count("own") == row.text.count("own")
+        assert row.n_removed_words == 51 - row.clean_text.count("sharéd")
+        assert (row.clean_text == row.text) == (row.doc_id < 40)
+
+
+def test_common_words_in_another_order_are_no_repeat(spark):
+    random, common = Random(3), [f"word{number}" for number in range(30)]
+    docs = documents(spark, [(number, " ".join(random.choices(common, k=500))) for number in range(200)])
+    assert remove_repeated_units(docs, min_words=4).where("n_removed_words > 0").isEmpty()
+
+
+def test_a_repeated_row_is_cut_alike_whichever_rows_share_its_batch(spark):
+    first, second = prose(24, "first"), prose(24, "second")
+    both = (3, f"{first} {second}")
+    docs = documents(spark, [(1, first), both], partitions=1).union(documents(spark, [(2, second), both], partitions=1))
+    cleaned = remove_repeated_units(docs).where("doc_id = 3")
+    assert records(cleaned, "n_removed_words", "clean_text") == [(48, "")] * 2
 
 
 @pytest.mark.parametrize("unit", ["line", "sentence"])
