@@ -6,7 +6,7 @@ A stored index can be searched again for every new benchmark.
 """
 
 from collections.abc import Iterator
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +18,7 @@ from gridtally.llm.postings import Phrases, Postings, Segment
 from gridtally.llm.ragged import MEGABYTE, list_array, packed_array, text_slices
 from gridtally.llm.words import NON_ALPHANUMERIC, split_words
 from gridtally.llm.workers import map_batches
+from gridtally.sources.files import append_parquet
 from gridtally.sources.scratch import materialize, materialize_step, scratch_folder
 
 _INDEX_SCHEMA = (
@@ -54,15 +55,16 @@ def find_matches(
     A window is `window` consecutive words of an item, or all words of a shorter one. It matches where its
     words occur in order with at most `slack` other words among them; 0 finds exact phrases. Returns
     `document` (its `doc_id` and `text_hash`), `item_id` as a string, and `start` and exclusive `end` in
-    words. The items are broadcast in blocks of about `block_words`, and each block scans the index once.
+    words. The items are broadcast in blocks of about `block_words`. Each block scans the index once and stores
+    its matches before the next is built, so neither memory nor the plan grows with the number of items.
     """
     if window < 1 or slack < 0:
         raise ValueError("need window >= 1 and slack >= 0")
-    searches = [
-        map_batches(index, partial(_match_rows, phrases=block, slack=slack), _MATCH_SCHEMA)
-        for block in _phrase_blocks(benchmark, window, block_words)
-    ]
-    return reduce(DataFrame.union, searches) if searches else index.sparkSession.createDataFrame([], _MATCH_SCHEMA)
+    spark = index.sparkSession
+    path = scratch_folder(spark, "benchmark-matches")
+    for block in _phrase_blocks(benchmark, window, block_words):
+        append_parquet(map_batches(index, partial(_match_rows, phrases=block, slack=slack), _MATCH_SCHEMA), path)
+    return spark.read.schema(_MATCH_SCHEMA).parquet(path)
 
 
 def contamination_report(index: DataFrame, matches: DataFrame) -> DataFrame:
