@@ -4,7 +4,7 @@ Each stage takes the session, the documents that the stage before kept, and the
 the `labels` and `benchmark` tables. Results are written as Parquet between the stages.
 """
 
-from functools import partial
+import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +15,9 @@ from gridtally.llm.pii import redact_personal_data, starter_tagger
 from gridtally.llm.queries import severity_model, training_pieces
 from gridtally.llm.tables import read_table
 from gridtally.llm.toxicity import drop_toxic
-from gridtally.sources.scratch import materialize_step
+from gridtally.session import create_session
+from gridtally.sources.published import PublishedTable
+from gridtally.sources.scratch import materialize_step, scratch_scope
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,8 +55,45 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's `documents` and return the packed pieces. No documents give no pieces."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply the stages to the folder's `documents` and return the packed pieces. No documents give no pieces.
+
+    A stage's result is freed once the next one is written, so at most two copies of the corpus are stored.
+    """
+
+    def after(count: int) -> DataFrame:
+        if not count:
+            return read_table(spark, sf_dir, "documents")
+        name, stage = STAGES[count - 1]
+        return materialize_step(spark, name, lambda: stage(spark, after(count - 1), sf_dir))
+
+    return after(len(STAGES))
+
+
+def publish(spark: SparkSession, data_dir: str, output_dir: str) -> dict[str, DataFrame]:
+    """Like `run`, but keep each stage's result as a published table under `output_dir`, and return them by stage.
+
+    A stage that is already published there is not run again, so a stopped job goes on where it was.
+    Other input needs another `output_dir`.
+    """
+    docs, results = read_table(spark, data_dir, "documents"), {}
     for name, stage in STAGES:
-        docs = materialize_step(spark, name, partial(stage, spark, docs, sf_dir))
-    return docs
+        table = PublishedTable(spark, f"{output_dir}/{name}")
+        if not table.exists():
+            with scratch_scope():
+                table.replace(stage(spark, docs, data_dir))
+        docs = results[name] = table.read()
+    return results
+
+
+def main(arguments: list[str] | None = None) -> None:
+    """Publish the stages, and print how many rows each gave."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("data_dir", help="folder with the documents, labels and benchmark tables")
+    parser.add_argument("output_dir", help="folder for a table per stage; name it again to resume")
+    options = parser.parse_args(arguments)
+    for name, rows in publish(create_session(), options.data_dir, options.output_dir).items():
+        print(f"{name}: {rows.count()} rows")
+
+
+if __name__ == "__main__":
+    main()
