@@ -114,7 +114,7 @@ class SpanTagger:
         for first in range(0, len(starts), _WINDOWS_AT_ONCE):
             part = slice(first, first + _WINDOWS_AT_ONCE)
             symbols = stream[np.arange(-_MARGIN, _CORE + _MARGIN)[:, None] + starts[part]]
-            scores = _scores(self.weights, symbols)[_MARGIN:-_MARGIN]
+            scores = _scores(self.weights, symbols, margin=_MARGIN)
             window, time = np.divmod(np.flatnonzero((scores[:, 1:].max(axis=1) + lead >= scores[:, 0]).T), _CORE)
             places = starts[part][window] + time
             inside = places < ends[part][window]
@@ -159,8 +159,11 @@ def loss_and_gradients(weights: Weights, symbols: np.ndarray, tags: np.ndarray)
     )
 
 
-def _scores(weights: Weights, symbols: np.ndarray, trace: list | None = None) -> np.ndarray:
-    """Tag scores (time, tag, window) of symbols (time, window). `trace` receives what training needs."""
+def _scores(weights: Weights, symbols: np.ndarray, trace: list | None = None, margin: int = 0) -> np.ndarray:
+    """Tag scores (time, tag, window) of symbols (time, window). `trace` receives what training needs.
+
+    `margin` symbols at both ends are only context and get no scores, so each direction stops before the far one.
+    """
     steps, windows = symbols.shape
     dtype = weights.gates.dtype
     inputs = np.zeros((2, _HIDDEN + _EMBEDDING + 1, windows), dtype)
@@ -169,7 +172,7 @@ def _scores(weights: Weights, symbols: np.ndarray, trace: list | None = None) ->
     sigmoids, (admit, keep, show, fresh) = gates[:, : 3 * _HIDDEN], np.split(gates, 4, axis=1)
     work, scores = np.empty_like(cell), np.full((steps, len(weights.bias), windows), weights.bias)
     vectors = np.c_[weights.embedding.T, np.ones(_SYMBOLS, dtype)].copy().take(symbols, axis=0).mT
-    for time in range(steps):
+    for time in range(steps - margin):
         inputs[0, _HIDDEN:], inputs[1, _HIDDEN:] = vectors[time], vectors[-1 - time]
         np.tanh(np.matmul(weights.gates, inputs, out=gates), out=gates)
         sigmoids += 1
@@ -179,10 +182,11 @@ def _scores(weights: Weights, symbols: np.ndarray, trace: list | None = None) ->
         if trace is not None:
             trace.append((inputs.copy(), gates.copy(), cell.copy()))
         np.multiply(show, np.tanh(cell, out=work), out=state)
-        forward, backward = weights.output @ state
-        scores[time] += forward
-        scores[-1 - time] += backward
-    return scores
+        if time >= margin:
+            forward, backward = weights.output @ state
+            scores[time] += forward
+            scores[-1 - time] += backward
+    return scores[margin : steps - margin]
 
 
 def _encode(text: str) -> bytes:
