@@ -19,9 +19,11 @@ from gridtally.jobs.report import build_report
 from gridtally.operators.intervals import latest_nominations
 from gridtally.operators.reports import BOTH_BASELINES
 from gridtally.plans.catalog import describe_queries, ready_made_queries
+from gridtally.selection import Selection
 from gridtally.session import create_session
-from gridtally.settings import DEFAULTS, DayRange, Horizon, Objective, Selection, Settings
+from gridtally.settings import DEFAULTS, DayRange, Horizon, Objective, Settings
 from gridtally.sources.inputs import read_table
+from gridtally.sources.published import PublishedTable
 from gridtally.streaming.arrivals import Arrivals
 from gridtally.streaming.ingest import ingest_market, ingest_weather
 from gridtally.streaming.revisions import follow_current_values, follow_daily_cost
@@ -45,6 +47,7 @@ _OPTIONS: dict[str, dict] = {
     "--as-of": {"type": datetime.fromisoformat, "help": "use only what was retrieved by this UTC instant"},
     "--zones": {"nargs": "+", "help": "default: all"},
     "--technologies": {"nargs": "+", "help": "default: all"},
+    "--series-from": {"metavar": "TABLE", "help": "a Parquet or published table of zone and, optionally, technology"},
     "--first-day": {"type": date.fromisoformat, "help": "first delivery day, included"},
     "--last-day": {"type": date.fromisoformat, "help": "last delivery day, included"},
     "--baseline": {"nargs": "+", "choices": BOTH_BASELINES, "default": BOTH_BASELINES},
@@ -63,7 +66,7 @@ _OPTIONS: dict[str, dict] = {
     "--train-window-days": {"type": _window, "default": DEFAULTS.train_window_days, "help": "or 'expanding'"},
 }
 _DAYS = ("--first-day", "--last-day")
-_SERIES = ("--zones", "--technologies")
+_SERIES = ("--zones", "--technologies", "--series-from")
 _STREAM = ("--landing", "--checkpoint", "--files-per-batch", "--poll-every")
 _MARKET = ("--timezone", "--horizon")
 _MODEL = (*_MARKET, "--objective", "--cost-weighted", "--use-tso-forecast")
@@ -78,8 +81,12 @@ def _days(args: argparse.Namespace) -> DayRange:
     return DayRange(getattr(args, "first_day", None), getattr(args, "last_day", None))
 
 
-def _selection(args: argparse.Namespace) -> Selection:
-    return Selection(args.zones, args.technologies)
+def _selection(spark: SparkSession, args: argparse.Namespace) -> Selection:
+    if not args.series_from:
+        return Selection(args.zones, args.technologies)
+    published = PublishedTable(spark, args.series_from)
+    table = published.read() if published.exists() else spark.read.parquet(args.series_from)
+    return Selection.from_table(table, args.zones, args.technologies)
 
 
 def _arrivals(args: argparse.Namespace) -> Arrivals:
@@ -114,7 +121,7 @@ def _follow_cost(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _build_marts(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Build and check the mart, backtest the model and settle its schedule."""
-    return build_marts(spark, args.lake, args.output, args.settings, args.sites, args.as_of, _selection(args))
+    return build_marts(spark, args.lake, args.output, args.settings, args.sites, args.as_of, _selection(spark, args))
 
 
 def _past_mart(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -130,7 +137,7 @@ def _schedule(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _settle(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Settle the nominations of the input folder against the lake's outturn and prices."""
     schedule = latest_nominations(read_table(spark, args.input, "nominations"))
-    outputs = Outputs(spark, args.output, _selection(args))
+    outputs = Outputs(spark, args.output, _selection(spark, args))
     settle_schedule(read_table(spark, args.lake, "market_log"), schedule, outputs, args.cap_gaps)
     return outputs.read("settlement_summary")
 
@@ -144,7 +151,7 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Land new responses, rebuild the marts and refresh the report."""
-    return full_refresh(spark, args.input, args.lake, args.output, args.settings, args.archive, _selection(args))
+    return full_refresh(spark, args.input, args.lake, args.output, args.settings, args.archive, _selection(spark, args))
 
 
 def _scan(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

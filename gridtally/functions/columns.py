@@ -5,8 +5,6 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gridtally.settings import Selection
-
 MW_PER_GW = 1000
 
 # Floating-point sums depend on the order of addition; smaller differences than this are noise.
@@ -33,11 +31,6 @@ def one_of(name: str, labels: Iterable[str] | None) -> Column:
     return F.expr(f"`{name}` IS NOT NULL AND `{name}` IN ({listed})" if listed else "false")
 
 
-def selected(selection: Selection) -> Column:
-    """Whether a row's series is selected. A column is only needed if the selection narrows it."""
-    return one_of("zone", selection.zones) & one_of("technology", selection.technologies)
-
-
 def one_row_each(label: str, cases: Mapping[str, Mapping[str, Column]]) -> Column:
     """A generator that gives one row per case: its name in `label`, then its columns.
 

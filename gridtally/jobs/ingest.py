@@ -10,22 +10,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtally.errors import UnusableInput
-from gridtally.functions.columns import one_of
 from gridtally.functions.market_time import asks_for, instant, within
 from gridtally.jobs.outputs import Outputs, run_together
 from gridtally.names import DAY, RETRIEVED, TIME
 from gridtally.operators import market_payloads, weather_payloads
 from gridtally.operators.checks import check_sites_in_zone
 from gridtally.operators.coverage import daily_inventory
-from gridtally.settings import ALL_DAYS, DEFAULTS, DayRange, Selection, Settings
+from gridtally.selection import EVERYTHING, Selection
+from gridtally.settings import ALL_DAYS, DEFAULTS, DayRange, Settings
 from gridtally.sources.inputs import read_table
 from gridtally.sources.lake import MARKET, WEATHER, Log
 from gridtally.sources.scratch import materialize, scratch_scope
 
 
-def lake_reports(spark: SparkSession, lake_dir: str, zones: Sequence[str] | None = None) -> Outputs:
+def lake_reports(spark: SparkSession, lake_dir: str, zones: Selection = EVERYTHING) -> Outputs:
     """The reports that ingest runs keep beside the logs."""
-    return Outputs(spark, f"{lake_dir}/reports", Selection(zones))
+    return Outputs(spark, f"{lake_dir}/reports", zones)
 
 
 def _record_rejects(lake_dir: str, name: str, rejects: DataFrame, responses: DataFrame) -> None:
@@ -91,13 +91,14 @@ def land_all(
     lake_dir: str,
     days: DayRange = ALL_DAYS,
     settings: Settings = DEFAULTS,
-    zones: Sequence[str] | None = None,
+    selection: Selection = EVERYTHING,
 ) -> DataFrame:
-    """Land the responses of `input_dir` for `zones`, by default all; record and return the `site_check` per zone."""
-    sites = read_table(spark, input_dir, "weather_sites").where(one_of("zone", zones))
-    market = read_table(spark, input_dir, "market_responses").where(one_of("zone", zones))
+    """Land all responses of `input_dir` for the selected zones; record and return the `site_check` per zone."""
+    zones = selection.whole_zones()
+    sites = zones.keep(read_table(spark, input_dir, "weather_sites"))
+    market = zones.keep(read_table(spark, input_dir, "market_responses"))
     weather = read_table(spark, input_dir, "weather_responses")
-    if zones is not None:
+    if zones != EVERYTHING:
         weather = weather.join(sites, "site", "left_semi")
     site_check = check_sites_in_zone(sites, read_table(spark, input_dir, "bidding_zones"))
     return run_together(
@@ -121,7 +122,7 @@ def backfill(
     Weather of a zone that fails the site check still lands, but is marked `blocked`. Totals per
     dataset and zone are recorded in `run_summary`.
     """
-    site_check = land_all(spark, input_dir, lake_dir, days, settings, zones)
+    site_check = land_all(spark, input_dir, lake_dir, days, settings, Selection(zones))
     market = Log(spark, lake_dir, MARKET).scan(zones=zones, days=days, optional=True)
     weather = Log(spark, lake_dir, WEATHER).scan(zones=zones, days=days, optional=True)
     weather = weather.withColumn("dataset", F.lit("weather"))
@@ -136,7 +137,7 @@ def backfill(
         F.sum("row_count").alias("row_count"),
         F.sum("intervals").alias("intervals"),
     )
-    lake_reports(spark, lake_dir, zones).publish("run_summary", summary)
+    lake_reports(spark, lake_dir, Selection(zones)).publish("run_summary", summary)
     return held
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtally.errors import UnusableInput
-from gridtally.functions.columns import one_of, selected, sum_or_zero
+from gridtally.functions.columns import sum_or_zero
 from gridtally.jobs.outputs import Outputs, run_together, time_ordered
 from gridtally.names import FORECAST, GENERATION, SERIES
 from gridtally.operators import verdicts
@@ -19,7 +19,8 @@ from gridtally.operators.joins import join_summary, union_feeds
 from gridtally.operators.mart import point_in_time_mart, zone_inputs
 from gridtally.operators.revisions import known_at
 from gridtally.operators.settlement import settlement_mart, settlement_summary
-from gridtally.settings import DEFAULTS, EVERYTHING, Selection, Settings
+from gridtally.selection import EVERYTHING, Selection
+from gridtally.settings import DEFAULTS, Settings
 from gridtally.sources.inputs import read_table
 from gridtally.sources.schemas import SCHEMAS, no_rows
 from gridtally.sources.scratch import materialize, scratch_scope
@@ -70,9 +71,10 @@ class MartInputs:
 
     def only(self, selection: Selection) -> "MartInputs":
         """The same inputs, narrowed to some series. Their zones keep all prices and weather."""
-        wanted = ~F.col("dataset").isin(FORECAST, GENERATION) | one_of("variable", selection.technologies)
-        tables = (self.market.where(wanted), self.weather, self.sites)
-        return MartInputs(*(rows.where(one_of("zone", selection.zones)) for rows in tables))
+        market, weather, sites = map(selection.whole_zones().keep, (self.market, self.weather, self.sites))
+        marked = selection.within_zones().mark(market.withColumn("technology", F.col("variable")), "chosen")
+        wanted = marked.where(~F.col("dataset").isin(FORECAST, GENERATION) | F.col("chosen"))
+        return MartInputs(wanted.select(market.columns), weather, sites)
 
     def mart_of(self, zones: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
         """The mart of a selection of zones.
@@ -93,7 +95,7 @@ class MartInputs:
 
 def _publish_zone_inputs(inputs: MartInputs, outputs: Outputs) -> DataFrame:
     """A zone is admitted by all its technologies, whichever of them are selected."""
-    zones = inputs.only(Selection(outputs.selection.zones))
+    zones = inputs.only(outputs.selection.whole_zones())
     return outputs.publish("zone_inputs", zone_inputs(zones.market, zones.weather))
 
 
@@ -150,8 +152,8 @@ def settle_schedule(log: DataFrame, schedule: DataFrame, outputs: Outputs, cap_g
 
     With `cap_gaps`, the error before a gap in the forecast isn't charged for the whole gap.
     """
-    log = log.where(one_of("zone", outputs.selection.zones))
-    intervals = timed_intervals(log, schedule).where(selected(outputs.selection))
+    log = outputs.selection.whole_zones().keep(log)
+    intervals = outputs.selection.keep(timed_intervals(log, schedule))
     if cap_gaps:
         intervals = cap_interval_hours(intervals, infer_resolution(log))
     return publish_settlement(intervals, outputs)

@@ -9,9 +9,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from gridtally.functions.columns import selected
 from gridtally.names import INTERVAL, SERIES
-from gridtally.settings import EVERYTHING, Selection
+from gridtally.selection import EVERYTHING, Selection
 from gridtally.sources.published import PublishedTable
 from gridtally.sources.scratch import scratch_folder
 
@@ -47,7 +46,7 @@ class Outputs:
 
     def read(self, name: str) -> DataFrame:
         """The current content of a table."""
-        return self.table(name).read().where(selected(self.selection))
+        return self.selection.keep(self.table(name).read())
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table's rows, and return them as read back."""

@@ -4,10 +4,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from gridtally.functions.columns import selected
 from gridtally.jobs.outputs import Outputs, time_ordered
 from gridtally.operators import reports
-from gridtally.settings import ALL_DAYS, EVERYTHING, DayRange, Selection
+from gridtally.selection import EVERYTHING, Selection
+from gridtally.settings import ALL_DAYS, DayRange
 
 
 def build_report(
@@ -23,7 +23,7 @@ def build_report(
     other tables cover `days`, against the chosen `baselines`. A rerun replaces the selected series in all.
     """
     outputs = Outputs(settled.sparkSession, output_dir, selection)
-    extract = outputs.publish("report_intervals", time_ordered(reports.report_base(settled.where(selected(selection)))))
+    extract = outputs.publish("report_intervals", time_ordered(reports.report_base(selection.keep(settled))))
     rows = reports.report_slice(extract, days)
     outputs.publish_all(
         {

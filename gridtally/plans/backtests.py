@@ -5,7 +5,6 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridtally.functions.columns import selected
 from gridtally.jobs import refresh
 from gridtally.jobs.daily import schedule_new_days
 from gridtally.jobs.ingest import land_all
@@ -17,11 +16,11 @@ from gridtally.operators.features import feature_matrix
 from gridtally.operators.intervals import day_index, with_interval_hours
 from gridtally.operators.mart import zone_inputs
 from gridtally.operators.revisions import first_published
-from gridtally.settings import DAY_AHEAD, DEFAULTS, Objective, Selection, Settings
+from gridtally.selection import Selection
+from gridtally.settings import DAY_AHEAD, DEFAULTS, Objective, Settings
 from gridtally.sources.inputs import read_table
 from gridtally.sources.scratch import materialize, scratch_folder
 
-_MAX_CHOSEN_ZONES = 100_000
 _PREDICTION = ("actual_mw", "tso_forecast_mw", "predicted_mw")
 
 
@@ -185,7 +184,7 @@ def refresh_chosen_series(
 ) -> DataFrame:
     """Build the marts, refresh only the wind series of the preferred zones, and show what is published then."""
     lake_dir, output_dir = lake_dir or scratch_folder(spark, "lake"), output_dir or scratch_folder(spark, "outputs")
-    selection = selection or Selection(_preferred_zones(spark, data_dir), ("Wind Onshore", "Wind Offshore"))
+    selection = selection or _preferred_wind(spark, data_dir)
     build_marts(spark, data_dir, output_dir)
     refresh.full_refresh(spark, data_dir, lake_dir, output_dir, archive_dir=data_dir, selection=selection)
 
@@ -193,12 +192,9 @@ def refresh_chosen_series(
     outturn = outputs.read("forecast_error").groupBy(*SERIES).agg(F.sum("actual_mw").alias("actual_sum_mw"))
     figures = ["intervals", "intervals_predicted", "actual_sum_mw", "baseline_cost_eur", "candidate_cost_eur"]
     published = outputs.read("series_status").join(outturn, list(SERIES), "left").fillna(0, figures)
-    return published.select(*SERIES, selected(selection).alias("chosen"), "status", *figures)
+    return selection.mark(published, "chosen").select(*SERIES, "chosen", "status", *figures)
 
 
-def _preferred_zones(spark: SparkSession, data_dir: str, last_rank: int = 700) -> list[str]:
+def _preferred_wind(spark: SparkSession, data_dir: str, last_rank: int = 700) -> Selection:
     preferred = read_table(spark, data_dir, "bidding_zones").where(F.col("list_rank") <= last_rank)
-    zones = [row.zone for row in preferred.select("zone").take(_MAX_CHOSEN_ZONES + 1)]
-    if len(zones) > _MAX_CHOSEN_ZONES:
-        raise ValueError(f"over {_MAX_CHOSEN_ZONES} zones are too many to list; refresh all zones instead")
-    return zones
+    return Selection.from_table(preferred, technologies=("Wind Onshore", "Wind Offshore"))

@@ -1,6 +1,5 @@
 """Everything a run can be tuned with. Settings that would leak or never predict are refused here."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, time, timedelta
 from enum import StrEnum
@@ -37,14 +36,6 @@ class DayRange:
             raise ValueError(f"the first day {self.first} is after the last day {self.last}")
 
 
-@dataclass(frozen=True)
-class Selection:
-    """The series that a run is about: those whose zone and technology are both listed. None lists all."""
-
-    zones: Sequence[str] | None = None
-    technologies: Sequence[str] | None = None
-
-
 @dataclass(frozen=True)
 class Turbine:
     """Wind speeds in m/s at which a turbine starts, reaches full output and shuts down."""
@@ -125,4 +116,3 @@ class Settings:
 DEFAULTS = Settings()
 DAY_AHEAD = Settings(horizon=Horizon.DAY_AHEAD)
 ALL_DAYS = DayRange()
-EVERYTHING = Selection()

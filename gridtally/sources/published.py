@@ -1,37 +1,40 @@
 """Output tables that readers never see half-written.
 
 Overwriting Parquet in place deletes before it writes, so a stop would lose the table. Instead each write
-goes to a new folder under `data`, and counts once a numbered file under `versions` lists the folders
-that now make up the table. Nothing is deleted; folders that the newest version doesn't list may be expired.
+goes to a new folder under `data`, and counts once a numbered file under `versions` lists the folders and
+files that now make up the table. Nothing is deleted; what the newest version doesn't list may be expired.
 """
 
 import json
 import logging
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gridtally.functions.columns import selected
-from gridtally.settings import EVERYTHING, Selection
+from gridtally.selection import EVERYTHING, Selection
 from gridtally.sources import files
 
 logger = logging.getLogger(__name__)
 
 
+def _period_of(path: str) -> str:
+    return path.partition("/period=")[2].partition("/")[0]
+
+
 class PublishedTable:
-    """A table under `path`. One job at a time may write to it.
+    """A table under `path`, always read by one plain scan. One job at a time may write to it.
 
     A table that is updated often has a `period`: an expression for the date by which its rows are filed,
     sorted by `order`. An update then reads and rewrites only the periods that it touches.
     """
 
     def __init__(self, spark: SparkSession, path: str, period: Column | None = None, order: Sequence[str] = ()):
-        self._spark, self._path, self._period, self._order = spark, path, period, order
+        self._spark, self._data, self._versions, self._order = spark, f"{path}/data", f"{path}/versions", order
+        self._period = None if period is None else F.coalesce(period.cast("string"), F.lit(str(date.min)))
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
@@ -39,33 +42,33 @@ class PublishedTable:
 
     def read(self, periods: Collection[date] | None = None) -> DataFrame:
         """The table, or some periods of it, as of the last completed write; later writes don't change the result."""
-        listing = self._listing()
+        listing, wanted = self._listing(), periods and set(map(str, periods))
         if "schema" not in listing:
-            raise FileNotFoundError(f"nothing has been published under {self._path}")
-        wanted, alike = periods and set(map(str, periods)), {"[]": []}
-        for part in listing["parts"]:
-            if periods is None or part["period"] in wanted:
-                alike.setdefault(json.dumps(part["without"]), []).append(f"{self._path}/{part['folder']}")
-        reader, scans = self._spark.read.schema(StructType.fromJson(listing["schema"])), []
-        for without, folders in alike.items():
-            rows = reader.parquet(*folders)
-            scans.append(reduce(DataFrame.where, [~selected(Selection(*gone)) for gone in json.loads(without)], rows))
-        return reduce(DataFrame.union, scans)
+            raise FileNotFoundError(f"nothing has been published under {self._versions}")
+        paths = [path for path in listing["paths"] if periods is None or _period_of(path) in wanted]
+        return self._scan(paths, StructType.fromJson(listing["schema"]))
 
     def periods(self) -> list[date]:
         """The periods that hold rows."""
-        return [date.fromisoformat(part["period"]) for part in self._listing()["parts"]]
+        return sorted({date.fromisoformat(_period_of(path)) for path in self._listing()["paths"]})
 
     def replace(self, rows: DataFrame, selection: Selection = EVERYTHING) -> DataFrame:
-        """Make `rows`, even none, all that the table holds of the selected series, and return them as read back."""
-        gone = [selection.zones, selection.technologies if "technology" in rows.columns else None]
-        others = [] if gone == [None, None] else self._listing()["parts"]
-        self._write(rows, [part | {"without": [*part["without"], gone]} for part in others])
-        return self.read().where(selected(Selection(*gone)))
+        """Make `rows`, even none, all that the table holds of the selected series, and return them as read back.
+
+        The files that hold any selected series are replaced whole, and all other files stay.
+        """
+        selection, kept = selection if "technology" in rows.columns else selection.whole_zones(), []
+        if selection != EVERYTHING and self.exists():
+            stored = self.read().withColumn("_file", F.substring_index("_metadata.file_path", "/data/", -1))
+            holds = dict(selection.mark(stored, "_chosen").groupBy("_file").agg(F.max("_chosen")).collect())
+            kept = [file for file in holds if not holds[file]]
+            rows = rows.union(selection.drop(self._scan(filter(holds.get, holds), rows.schema)))
+        self._write(rows, kept)
+        return selection.keep(self.read())
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, all at once."""
-        self._write(rows, self._listing()["parts"])
+        self._write(rows, self._listing()["paths"])
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], covered: DataFrame | None = None) -> None:
         """Let `rows` replace the stored rows with the same `keys`, or with any keys of `covered` if that is given.
@@ -75,39 +78,34 @@ class PublishedTable:
         if not self.exists():
             return self._write(rows, [])
         covered = rows if covered is None else covered
-        touched = covered.agg(F.collect_set(self._period_name())).first()[0]
-        parts = self._listing()["parts"]
-        untouched = [part for part in parts if part["period"] not in touched]
-        if untouched != parts or not rows.isEmpty():
+        touched, paths = covered.agg(F.collect_set(self._period)).first()[0], self._listing()["paths"]
+        untouched = [path for path in paths if _period_of(path) not in touched]
+        if untouched != paths or not rows.isEmpty():
             remaining = self.read(touched).join(covered.select(*keys), list(keys), "left_anti")
             self._write(rows.unionByName(remaining), untouched)
 
-    def _period_name(self) -> Column:
-        return F.coalesce(self._period.cast("string"), F.lit(str(date.min)))
+    def _scan(self, paths: Iterable[str], schema: StructType) -> DataFrame:
+        return self._spark.read.schema(schema).parquet(*[f"{self._data}/{path}" for path in paths])
 
     def _version(self) -> int:
-        newest = files.last_matching_name(self._spark, f"{self._path}/versions/*.json")
+        newest = files.last_matching_name(self._spark, f"{self._versions}/*.json")
         return int(newest.removesuffix(".json")) if newest else 0
 
-    def _version_file(self, version: int) -> str:
-        return f"{self._path}/versions/{version:010}.json"
-
     def _listing(self) -> dict:
-        version = self._version()
-        return json.loads(files.read_text(self._spark, self._version_file(version))) if version else {"parts": []}
+        if version := self._version():
+            return json.loads(files.read_text(self._spark, f"{self._versions}/{version:010}.json"))
+        return {"paths": []}
 
-    def _write(self, rows: DataFrame, kept: list[dict]) -> None:
-        folder = f"data/{uuid.uuid4().hex}"
+    def _write(self, rows: DataFrame, kept: list[str]) -> None:
+        written = [folder := uuid.uuid4().hex]
         if self._period is None:
-            rows.write.parquet(f"{self._path}/{folder}")
-            written = {folder: None}
+            rows.write.parquet(f"{self._data}/{folder}")
         else:
-            filed = rows.withColumn("period", self._period_name()).hint("rebalance", "period")
+            filed = rows.withColumn("period", self._period).hint("rebalance", "period")
             ordered = filed.sortWithinPartitions("period", *self._order)
-            ordered.write.partitionBy("period").parquet(f"{self._path}/{folder}")
-            names = files.matching_names(self._spark, f"{self._path}/{folder}/period=*")
-            written = {f"{folder}/{name}": name.removeprefix("period=") for name in names}
-        parts = kept + [{"folder": name, "period": period, "without": []} for name, period in written.items()]
-        target = self._version_file(self._version() + 1)
-        files.create_text(self._spark, target, json.dumps({"schema": rows.schema.jsonValue(), "parts": parts}))
+            ordered.write.partitionBy("period").parquet(f"{self._data}/{folder}")
+            names = files.matching_names(self._spark, f"{self._data}/{folder}/period=*")
+            written = [f"{folder}/{name}" for name in names]
+        target = f"{self._versions}/{self._version() + 1:010}.json"
+        files.create_text(self._spark, target, json.dumps({"schema": rows.schema.jsonValue(), "paths": kept + written}))
         logger.info("published %s", target)
