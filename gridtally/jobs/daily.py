@@ -1,23 +1,37 @@
 """The daily model job: schedule the days that have landed since the last run, and refit only when due.
 
-`latest_models` in the model folder has a row per series: the last day that was scheduled, and the latest
-model with its fit date, quantile and features. It is written last, so a stopped run is simply done again.
+A run costs what has arrived, however long the history. It opens the new log files and those of the days next
+to them. Eligibility comes from stored counts, so only a series that is due for a fit reads its training window.
+The model folder holds what that takes, written in this order:
+
+    history_days, zone_feeds   what the logs hold; see `operators.history`
+    seen_files                 the log files that those two tables cover
+    latest_models              per series: the last day scheduled, and its model with fit date, quantile and features
+
+A run that stops before the last write is simply done again.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+from datetime import date
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtally.errors import UnusableInput
 from gridtally.jobs.marts import MartInputs
 from gridtally.jobs.outputs import Outputs, run_together, time_ordered
+from gridtally.jobs.refresh import daily_table
 from gridtally.names import DAY, SERIES, SERIES_DAY
-from gridtally.operators.backtest import Backtest, candidate_schedule, walk_forward_predict
-from gridtally.operators.features import feature_matrix, used_features
-from gridtally.operators.intervals import forecast_times
-from gridtally.operators.joins import join_summary
-from gridtally.operators.mart import zone_inputs
-from gridtally.operators.walk_forward import is_new_day
+from gridtally.operators import history
+from gridtally.operators.backtest import Backtest, candidate_schedule, carry_on
+from gridtally.operators.features import feature_matrix, input_names, used_features
+from gridtally.operators.fitting import pack
+from gridtally.operators.joins import join_summary, union_feeds
+from gridtally.operators.walk_forward import is_new_day, planned_fits, training_days, walk_forward_plan
 from gridtally.settings import DEFAULTS, Settings
+from gridtally.sources.files import LISTING_COLUMNS
+from gridtally.sources.lake import MARKET, WEATHER, Log
 from gridtally.sources.published import PublishedTable
 from gridtally.sources.schemas import no_rows
 from gridtally.sources.scratch import materialize, scratch_scope
@@ -33,6 +47,14 @@ _MODEL_COLUMNS = {
 }
 
 
+class _Features(NamedTuple):
+    """Packed feature rows, the features in their `inputs`, and those that a model uses as one text."""
+
+    rows: DataFrame
+    inputs: list[str]
+    used: str
+
+
 def schedule_new_days(
     spark: SparkSession,
     lake_dir: str,
@@ -45,15 +67,36 @@ def schedule_new_days(
     """Add each series' new days to `candidate_forecast` and `training_audit`, and return their rows as read back.
 
     The first run is a whole backtest. Published days never change, and without new days nothing is written.
+    The logs may only grow between runs, apart from files that are older than every training window.
     """
     inputs = MartInputs.with_archive(spark, lake_dir, sites_dir or lake_dir, archive_dir)
-    models, outputs = Outputs(spark, model_dir).table("latest_models"), Outputs(spark, output_dir)
-    before = models.read() if models.exists() else no_rows(spark, _MODEL_COLUMNS)
+    state, outputs = Outputs(spark, model_dir), Outputs(spark, output_dir)
+    counts = daily_table(state, "history_days")
+    feeds, seen, models = map(state.table, ("zone_feeds", "seen_files", "latest_models"))
+    before = _stored(spark, models, _MODEL_COLUMNS)
     with scratch_scope():
-        zones = materialize(_zones_with_new_days(inputs, before), "zones")
-        if not (models.exists() and zones.isEmpty()):
-            models.replace(_walk_on(inputs.mart_of(zones, settings), before, outputs, settings))
-    return _after(before, outputs.read("candidate_forecast"))
+        listing, arrived = _arrivals(spark, [lake_dir, *filter(None, [archive_dir])], seen, settings)
+        received = history.zone_feeds(_stored(spark, feeds, history.FEED_COLUMNS), arrived)
+        days = history.with_arrivals(_stored(spark, counts, history.INDEX_COLUMNS), arrived, settings)
+        zones = history.admitted_zones(received, inputs.sites, settings)
+        days = materialize(history.mark_work(days, zones, before, settings), "days")
+        first_day = days.where("new").agg(F.min(DAY)).first()[0]
+        if first_day or not models.exists():
+            walk, recounted, used = _walk_on(inputs, days, counts, before, settings)
+            run_together(
+                spark,
+                lambda: _add_days(outputs.table("candidate_forecast"), candidate_schedule(walk), first_day),
+                lambda: _add_days(outputs.table("training_audit"), walk.audit, first_day),
+                lambda: counts.upsert(recounted, SERIES_DAY),
+                lambda: feeds.replace(received),
+            )
+            seen.replace(listing)
+            models.replace(_latest_models(before, walk, used))
+    return _after(before, outputs.read("candidate_forecast").where(F.col(DAY) >= F.lit(first_day)))
+
+
+def _stored(spark: SparkSession, table: PublishedTable, columns: dict[str, str]) -> DataFrame:
+    return table.read() if table.exists() else no_rows(spark, columns)
 
 
 def _after(progress: DataFrame, rows: DataFrame) -> DataFrame:
@@ -61,37 +104,62 @@ def _after(progress: DataFrame, rows: DataFrame) -> DataFrame:
     return dated.where(is_new_day()).drop("last_day")
 
 
-def _zones_with_new_days(inputs: MartInputs, progress: DataFrame) -> DataFrame:
-    last_days = forecast_times(inputs.market).groupBy(*SERIES).agg(F.max(DAY).alias(DAY))
-    admitted = zone_inputs(inputs.market, inputs.weather).where("NOT refused")
-    return admitted.join(_after(progress, last_days), "zone", "left_semi")
-
-
-def _walk_on(mart: DataFrame, before: DataFrame, outputs: Outputs, settings: Settings) -> DataFrame:
-    """Publish the new days of a mart, and return the table of latest models after them."""
-    features = feature_matrix(mart, settings)
-    names = ",".join(used_features(features, settings))
-    if not before.where(F.col("features") != names).isEmpty():
+def _arrivals(
+    spark: SparkSession, lakes: Sequence[str], seen: PublishedTable, settings: Settings
+) -> tuple[DataFrame, DataFrame]:
+    """A listing of all log files, and the `arrived_days` of those that no earlier run has seen."""
+    market, weather = ([Log(spark, lake, layout) for lake in lakes] for layout in (MARKET, WEATHER))
+    listing, unseen = materialize(union_feeds(log.listing() for log in market + weather), "log-files"), None
+    if seen.exists():
+        unseen = listing.join(seen.read(), list(LISTING_COLUMNS), "left_anti").agg(F.collect_list("file")).first()[0]
+    rows = (union_feeds(log.scan_files(unseen) for log in logs) for logs in (market, weather))
+    return listing, materialize(history.arrived_days(*rows, settings), "arrivals")
+
+
+def _features_of(inputs: MartInputs, days: DataFrame, wanted: Column, settings: Settings) -> _Features:
+    """The features of the `wanted` days. The dates to read are literals, so that they prune the lake's folders."""
+    needed = materialize(history.days_to_read(days, wanted, settings), "days-to-read")
+    dates = needed.agg(F.collect_set(DAY)).first()[0]
+    zones = needed.groupBy("zone").agg(F.min(DAY).alias("first_day"))
+    features = feature_matrix(inputs.on_days(dates).mart_of(zones, settings), settings)
+    rows = pack(features).join(days.where(wanted), list(SERIES_DAY), "left_semi")
+    return _Features(materialize(rows, "features"), input_names(features), ",".join(used_features(features, settings)))
+
+
+def _walk_on(
+    inputs: MartInputs, days: DataFrame, counts: PublishedTable, before: DataFrame, settings: Settings
+) -> tuple[Backtest, DataFrame, str]:
+    """Predict the new days. Also returns the rows of `history_days` that changed, and the features used."""
+    rows, names, used = _features_of(inputs, days, F.col("to_count"), settings)
+    if not before.where(F.col("features") != used).isEmpty():
         raise UnusableInput("the stored models were fitted on other features; start with a new model folder")
-    walk = walk_forward_predict(features, settings, resume=before)
-    walk = Backtest(_after(before, walk.intervals), walk.audit, materialize(walk.fitted, "fits"))
-    first_day = walk.audit.agg(F.min(DAY)).first()[0]
-
-    def unpublished(rows: DataFrame, table: PublishedTable) -> DataFrame:
-        if not table.exists():
-            return rows
-        return rows.join(table.read().where(F.col(DAY) >= F.lit(first_day)), list(SERIES_DAY), "left_anti")
-
-    schedule, audit = outputs.table("candidate_forecast"), outputs.table("training_audit")
-    candidate = candidate_schedule(walk)
-    run_together(
-        mart.sparkSession,
-        lambda: schedule.append(time_ordered(unpublished(candidate, schedule).select(candidate.columns))),
-        lambda: audit.append(unpublished(walk.audit, audit).select(walk.audit.columns)),
-    )
-
+    known = recounted = materialize(history.changed_days(days, rows), "recounted")
+    if counts.exists():
+        still_valid = days.where("in_window AND NOT to_count")
+        months = still_valid.agg(F.collect_set(F.trunc(DAY, "month"))).first()[0]
+        known = known.unionByName(counts.read(months).join(still_valid, list(SERIES_DAY), "left_semi"))
+    plan = materialize(walk_forward_plan(known.dropna(subset="times"), settings, before), "plan")
+
+    trained_on = training_days(planned_fits(plan)).select(*SERIES_DAY, F.lit(True).alias("trained_on")).distinct()
+    days, lacking = days.join(trained_on, list(SERIES_DAY), "left"), F.expr("trained_on AND in_window AND NOT to_count")
+    new_intervals = _after(before, rows.drop("inputs"))
+    if counts.exists() and not days.where(lacking).isEmpty():
+        rows = rows.unionByName(_features_of(inputs, days, lacking, settings).rows)
+    walk = carry_on(rows, names, plan, before, settings)
+    return Backtest(new_intervals, walk.audit, materialize(walk.fitted, "fits")), recounted, used
+
+
+def _add_days(table: PublishedTable, rows: DataFrame, first_day: date | None) -> None:
+    """Append the days that a stopped run hasn't published already."""
+    if table.exists():
+        published = table.read().where(F.col(DAY) >= F.lit(first_day))
+        rows = rows.join(published, list(SERIES_DAY), "left_anti").select(rows.columns)
+    table.append(time_ordered(rows) if "candidate_mw" in rows.columns else rows)
+
+
+def _latest_models(before: DataFrame, walk: Backtest, features: str) -> DataFrame:
     progress = walk.audit.select(*SERIES, F.col(DAY).alias("last_day"))
-    fits = walk.models.withColumn("features", F.lit(names))
+    fits = walk.models.withColumn("features", F.lit(features))
     known = before.unionByName(progress, allowMissingColumns=True).unionByName(fits, allowMissingColumns=True)
     latest = F.max_by(F.struct("fit_date", "tau", "features", "model"), "fit_date").alias("latest")
     per_series = known.groupBy(*SERIES).agg(F.max("last_day").alias("last_day"), latest)

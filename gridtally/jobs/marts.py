@@ -1,7 +1,8 @@
 """The mart job and its steps: build, check, backtest, settle and check again."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from gridtally.errors import UnusableInput
 from gridtally.functions.columns import sum_or_zero
 from gridtally.jobs.outputs import Outputs, run_together, time_ordered
-from gridtally.names import FORECAST, GENERATION, SERIES
+from gridtally.names import DAY, FORECAST, GENERATION, SERIES
 from gridtally.operators import verdicts
 from gridtally.operators.backtest import Backtest, candidate_schedule, run_record, walk_forward_predict
 from gridtally.operators.coverage import infer_resolution
@@ -76,16 +77,23 @@ class MartInputs:
         wanted = marked.where(~F.col("dataset").isin(FORECAST, GENERATION) | F.col("chosen"))
         return MartInputs(wanted.select(market.columns), weather, sites)
 
+    def on_days(self, days: Collection[date]) -> "MartInputs":
+        """The same inputs, narrowed to some delivery days. The other days' folders are never opened."""
+        chosen = F.col(DAY).isin(*days)
+        return MartInputs(self.market.where(chosen), self.weather.where(chosen), self.sites)
+
     def mart_of(self, zones: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-        """The mart of a selection of zones.
+        """The mart of a selection of zones. Where they have a `first_day`, the days before it may be left out.
 
         If the selection is small enough to broadcast, the other zones' rows are dropped as they are
         read. Otherwise they go after the aggregation, which is cheaper than shuffling the raw logs.
         """
-        zones = materialize(zones.select("zone"), "zones")
+        since = F.col("first_day") if "first_day" in zones.columns else F.lit(date.min)
+        zones = materialize(zones.select("zone", F.unix_date(since).alias("since")), "zones")
         logs = [self.market, self.weather]
         if zones.count() <= MAX_BROADCAST_ZONES:
-            logs = [log.join(F.broadcast(zones), "zone", "left_semi") for log in logs]
+            wanted = (F.col("zone") == F.col("chosen")) & (F.unix_date(DAY) >= F.col("since"))
+            logs = [log.join(F.broadcast(zones.toDF("chosen", "since")), wanted, "left_semi") for log in logs]
         return point_in_time_mart(*logs, self.sites, settings, zones)
 
     def mart(self, settings: Settings = DEFAULTS, zones: DataFrame | None = None) -> DataFrame:

@@ -44,21 +44,23 @@ class Backtest:
         return self.fitted.where("model IS NOT NULL").select(*SERIES, "fit_date", "tau", "model")
 
 
-def _plans(features: DataFrame, variants: Mapping[str, Settings], resume: DataFrame | None) -> DataFrame:
+def _plans(features: DataFrame, variants: Mapping[str, Settings]) -> DataFrame:
     """One plan per variant; variants that differ only in how they train share the computation."""
     days = feature_days(features)
     alike: dict[tuple, list[str]] = {}
     for name, settings in variants.items():
         timing = (settings.publication_lag, settings.train_window_days, settings.min_train_days, settings.refit_days)
         alike.setdefault(timing, []).append(name)
-    return union_feeds(
-        walk_forward_plan(days, variants[names[0]], resume).withColumn("variant", F.explode(F.lit(names)))
+    plans = (
+        walk_forward_plan(days, variants[names[0]]).withColumn("variant", F.explode(F.lit(names)))
         for names in alike.values()
     )
+    return materialize(union_feeds(plans), "plan")
 
 
-def _audits(features: DataFrame, variants: Mapping[str, Settings], resume: DataFrame | None = None) -> DataFrame:
-    plans = materialize(_plans(features, variants, resume), "plan")
+def _audits(
+    features: DataFrame, plans: DataFrame, variants: Mapping[str, Settings], resume: DataFrame | None = None
+) -> DataFrame:
     taus = cost_optimal_tau(training_history(features, planned_fits(plans)), FIT).select(*FIT, "tau")
     aiming_at_cost = [name for name, settings in variants.items() if settings.objective is Objective.EUROS]
     tau = F.when(F.col("variant").isin(aiming_at_cost), F.col("tau"))
@@ -75,7 +77,8 @@ def _without_features(features: DataFrame) -> DataFrame:
 
 def walk_forward_audit(features: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The walk-forward plan with the quantile of each day's model. Nothing is fitted."""
-    return _audits(_without_features(features), {"only": settings}).drop("variant")
+    rows, variants = _without_features(features), {"only": settings}
+    return _audits(rows, _plans(rows, variants), variants).drop("variant")
 
 
 def fold_rows(features: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -89,34 +92,41 @@ def _recipe(inputs: list[str], settings: Settings) -> Recipe:
     return Recipe(tuple(map(inputs.index, allowed)), settings.cost_weighted, settings.learner)
 
 
-def backtest_sweep(
-    features: DataFrame, variants: Mapping[str, Settings], quantiles_only: bool = False, resume: DataFrame | None = None
-) -> Backtest:
+def backtest_sweep(features: DataFrame, variants: Mapping[str, Settings], quantiles_only: bool = False) -> Backtest:
     """Backtest several named settings in one job. A model that variants have in common is fitted once.
 
     With `quantiles_only`, a fit without a cost-optimal quantile doesn't fall back to the mean, but
-    predicts nothing. `resume` has each series' `last_day` and latest model from an earlier walk to carry on.
+    predicts nothing.
     """
     recipe_of = {name: _recipe(input_names(features), settings) for name, settings in variants.items()}
     recipes = list(dict.fromkeys(recipe_of.values()))
     numbers = F.map_from_arrays(F.lit(list(recipe_of)), F.lit([recipes.index(r) for r in recipe_of.values()]))
 
     packed = materialize(pack(features), "features")
-    audit = materialize(_audits(packed, variants, resume), "audit")
+    audit = materialize(_audits(packed, _plans(packed, variants), variants), "audit")
     served = audit.where("eligible").withColumn("recipe", numbers[F.col("variant")])
     if quantiles_only:
         served = served.dropna(subset="tau")
-    return Backtest(packed.drop("inputs"), audit, fit_and_predict(packed, served, recipes, resume))
+    return Backtest(packed.drop("inputs"), audit, fit_and_predict(packed, served, recipes))
 
 
-def walk_forward_predict(
-    features: DataFrame, settings: Settings = DEFAULTS, quantiles_only: bool = False, resume: DataFrame | None = None
-) -> Backtest:
+def walk_forward_predict(features: DataFrame, settings: Settings = DEFAULTS, quantiles_only: bool = False) -> Backtest:
     """Backtest one setting for every series."""
-    sweep = backtest_sweep(features, {"only": settings}, quantiles_only, resume)
+    sweep = backtest_sweep(features, {"only": settings}, quantiles_only)
     return Backtest(sweep.intervals, sweep.audit.drop("variant"), sweep.fitted.drop("variant"))
 
 
+def carry_on(packed: DataFrame, inputs: list[str], plan: DataFrame, models: DataFrame, settings: Settings) -> Backtest:
+    """Carry out a resumed `walk_forward_plan`, loading the stored `models` and fitting only those that are due.
+
+    `packed` holds the features `inputs` of the planned days and of the due fits' training windows.
+    """
+    audit = materialize(_audits(packed, plan.withColumn("variant", F.lit("only")), {"only": settings}, models), "audit")
+    served = audit.where("eligible").withColumn("recipe", F.lit(0))
+    fitted = fit_and_predict(packed, served, [_recipe(inputs, settings)], models)
+    return Backtest(packed.drop("inputs"), audit.drop("variant"), fitted.drop("variant"))
+
+
 def candidate_schedule(backtest: Backtest) -> DataFrame:
     """Every interval with the prediction as `candidate_mw` and its `fit_date`; null where it abstained."""
     predicted = backtest.predictions.select(*INTERVAL, "fit_date", F.col("predicted_mw").alias("candidate_mw"))

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridtally.sources.schemas import ddl, no_rows
 
+LISTING_COLUMNS = {"file": "string", "size": "bigint", "modified": "timestamp"}
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -34,6 +36,14 @@ def last_matching_name(spark: SparkSession, pattern: str) -> str | None:
     return found[-1].getPath().getName() if found else None
 
 
+def listing(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The `LISTING_COLUMNS` of every data file at or under some paths. No file is opened."""
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
+    described = found.select("_metadata.file_path", "length", "modificationTime").toDF(*LISTING_COLUMNS)
+    # Spark would plan as many tasks as it takes to read the files.
+    return described.coalesce(spark.sparkContext.defaultParallelism)
+
+
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file that appears whole or not at all. It must not exist yet."""
     system, location = _locate(spark, path)

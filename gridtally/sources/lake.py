@@ -12,6 +12,7 @@ Parquet table reads the same way.
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from gridtally.names import DAY, DEADLINE, RETRIEVED, TIME
 from gridtally.settings import ALL_DAYS, DayRange
 from gridtally.sources import files
 from gridtally.sources.published import PublishedTable
-from gridtally.sources.schemas import SCHEMAS
+from gridtally.sources.schemas import SCHEMAS, no_rows
 from gridtally.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
@@ -96,6 +97,25 @@ class Log:
         """Every retrieval of the chosen part. A log that was never written fails unless `optional`."""
         return self._held(days, optional, blanks=False).where(one_of("dataset", datasets) & one_of("zone", zones))
 
+    def listing(self) -> DataFrame:
+        """The files that hold the log, by which a job can tell what has arrived since it last looked."""
+        rows = [self._rows_path] if files.exists(self._spark, self._rows_path) else []
+        corrections = self._corrections.read().inputFiles() if self._corrections.exists() else []
+        return files.listing(self._spark, [*rows, *map(unquote, corrections)])
+
+    def scan_files(self, chosen: Sequence[str] | None) -> DataFrame:
+        """What some files of the `listing` hold, or all if None, and whether each row is a `correction`.
+
+        No other file is opened, so displaced rows are shown too, and so are corrections without a value.
+        """
+        found = no_rows(self._spark, self._layout.columns | {"correction": "boolean"})
+        sources = {False: self._read(self._rows_path)} if files.exists(self._spark, self._rows_path) else {}
+        sources |= {True: self._corrections.read()} if self._corrections.exists() else {}
+        for correction, rows in sources.items():
+            rows = rows.withColumns({"file": F.col("_metadata.file_path"), "correction": F.lit(correction)})
+            found = found.unionByName(rows.where(one_of("file", chosen)).drop("file"))
+        return found
+
     def append(self, rows: DataFrame) -> None:
         """Add rows as they are, repeats included."""
         folders = self._layout.folders
