@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gridtally.errors import UnusableInput
 from gridtally.jobs.daily import schedule_new_days
 from gridtally.jobs.ingest import backfill
-from gridtally.jobs.markets import explore_markets, scan_markets
+from gridtally.jobs.markets import explore_markets, scan_markets, screen_targets
 from gridtally.jobs.marts import build_marts, publish_past_mart, settle_schedule
 from gridtally.jobs.outputs import Outputs
 from gridtally.jobs.refresh import full_refresh
@@ -159,6 +159,11 @@ def _scan(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return scan_markets(spark, args.lake, args.zones, args.days)
 
 
+def _screen(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Shortlist the series that are worth a model, before any weather is fetched."""
+    return screen_targets(spark, args.lake, args.output, args.zones, args.days, args.settings)
+
+
 def _explore(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Publish the zones' coverage, price, load, generation, flow and outage tables."""
     return explore_markets(spark, args.input, args.output, args.settings, args.zones, args.days)
@@ -183,6 +188,7 @@ _COMMANDS = {
     "report": (_report, ("--output", *_DAYS, "--baseline")),
     "refresh": (_refresh, ("--input", "--lake", "--output", "--archive", *_SERIES, *_MODEL, *_TRAINING)),
     "scan": (_scan, ("--lake", "--zones", *_DAYS)),
+    "screen": (_screen, ("--lake", "--output", "--zones", *_DAYS, "--timezone")),
     "explore": (_explore, ("--input", "--output", "--zones", *_DAYS, "--timezone")),
     "query": (_query, ("name", "--input", "--save")),
 }

@@ -10,7 +10,7 @@ from gridtally.functions.columns import one_of
 from gridtally.functions.market_time import asks_for, day_bounds, within
 from gridtally.jobs.outputs import Outputs
 from gridtally.names import DAY, TIME
-from gridtally.operators import coverage, flows, generation, load, outages, prices
+from gridtally.operators import coverage, flows, generation, load, outages, prices, screening
 from gridtally.settings import ALL_DAYS, DEFAULTS, DayRange, Settings
 from gridtally.sources.inputs import read_table
 from gridtally.sources.lake import MARKET, Log
@@ -25,6 +25,25 @@ def scan_markets(
     return prices.market_scan(log.scan(zones=zones, days=days), wanted.distinct())
 
 
+def screen_targets(
+    spark: SparkSession,
+    lake_dir: str,
+    output_dir: str,
+    zones: Sequence[str] | None = None,
+    days: DayRange = ALL_DAYS,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """Publish and return `target_screening`: whether each forecast series is worth a model, and why not.
+
+    The suitable series are also published as `target_shortlist`, from which `Selection.from_table` can choose
+    the series of a later job. No weather is needed. A rerun replaces both tables.
+    """
+    log, outputs = Log(spark, lake_dir, MARKET).scan(zones=zones, days=days), Outputs(spark, output_dir)
+    screened = outputs.publish("target_screening", screening.screen_series(log, settings))
+    outputs.publish("target_shortlist", screened.where(F.col("status") == screening.SUITABLE).drop("status"))
+    return screened
+
+
 def _headlines(listed: DataFrame, notices: DataFrame, published: dict[str, DataFrame]) -> DataFrame:
     def per_zone(table: str, aggregate: Column, name: str) -> DataFrame:
         return published[table].groupBy("zone").agg(aggregate.alias(name))

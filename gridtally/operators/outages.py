@@ -1,16 +1,19 @@
-"""Outage notices. Each notice counts in full, whatever its dates or its overlap with others."""
+"""Outage notices. In the totals and rankings each notice counts in full; the timeline heeds dates and overlaps."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridtally.functions.columns import MW_PER_GW
 from gridtally.functions.parsing import parse_number
+from gridtally.operators.overlay import FROM, TO, overlay
 
 # Business-type codes that notices carry in place of a text.
 OUTAGE_KINDS = {"A53": "Planned maintenance", "A54": "Unplanned outage"}
 UNKNOWN_KIND = "Unspecified"
 LARGEST_OUTAGES = 12
 
+_FLEET = ("zone", "plant_type")
+
 
 def outage_normalise(notices: DataFrame) -> DataFrame:
     """Add a readable `kind`, and `lost_mw`, which is null unless both quantities are numbers."""
@@ -34,6 +37,26 @@ def outage_by_type(notices: DataFrame) -> DataFrame:
     return table.select(*cell, "notices", "lost_gw", "plant_total_gw").fillna({"notices": 0, "lost_gw": 0.0})
 
 
+def outage_timeline(notices: DataFrame) -> DataFrame:
+    """The capacity out of service per zone and plant type, for each stretch between two starts or ends of notices.
+
+    Notices for one unit often overlap, and it can fail only once: `lost_mw` counts each unit's largest active
+    notice, where `notice_sum_mw` adds up all. A notice without a unit name is a unit of its own. One without an end
+    lasts for ever, and one that doesn't end after its start is left out.
+    """
+    usable = outage_normalise(notices).dropna(subset=["lost_mw", "plant_type"])
+    # Unit names can be kilobytes long, so only a digest is shuffled. It is longer than any notice id.
+    unit = F.coalesce(F.unhex(F.sha2("production_resource_name", 256)), F.unhex(F.hex("notice_id")))
+    spans = (
+        usable.where("end_utc IS NULL OR end_utc > start_utc")
+        .withColumnsRenamed({"start_utc": FROM, "end_utc": TO})
+        .withColumns({"unit": unit, "notices": F.lit(1), "notice_sum_mw": F.col("lost_mw")})
+    )
+    per_unit = overlay(spans, [*_FLEET, "unit"], {"notices": F.sum, "lost_mw": F.max, "notice_sum_mw": F.sum})
+    totals = dict.fromkeys(["notices", "units", "lost_mw", "notice_sum_mw"], F.sum)
+    return overlay(per_unit.withColumn("units", F.lit(1)), _FLEET, totals)
+
+
 def largest_outages(notices: DataFrame, count: int = LARGEST_OUTAGES) -> DataFrame:
     """Each zone's notices with the most lost capacity."""
     rank = F.row_number().over(Window.partitionBy("zone").orderBy(F.desc_nulls_last("lost_mw"), "notice_id"))

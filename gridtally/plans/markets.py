@@ -5,7 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridtally.jobs.markets import explore_markets, scan_markets
+from gridtally.jobs.markets import explore_markets, scan_markets, screen_targets
 from gridtally.operators import coverage, flows, generation, intervals, load, outages, prices
 from gridtally.settings import DayRange
 from gridtally.sources.inputs import read_table
@@ -17,6 +17,11 @@ def market_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_markets(spark, data_dir)
 
 
+def target_screening(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Shortlist the series whose forecast error can be priced honestly, and say why the others fall out."""
+    return screen_targets(spark, data_dir, output_dir or scratch_folder(spark, "outputs"))
+
+
 def market_overview(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish all market tables, and return each listed zone's headline figures."""
     return explore_markets(spark, data_dir, output_dir or scratch_folder(spark, "outputs"))
@@ -146,6 +151,11 @@ def outage_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     return outages.outage_by_type(read_table(spark, data_dir, "outage_notices"))
 
 
+def outage_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The capacity out of service over time per zone and plant type, counting each unit once."""
+    return outages.outage_timeline(read_table(spark, data_dir, "outage_notices"))
+
+
 def largest_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twelve notices with the most lost capacity in each zone."""
     return outages.largest_outages(read_table(spark, data_dir, "outage_notices"))

@@ -1,5 +1,6 @@
 """The results of the market queries as DuckDB SQL. The two sketched queries have no exact statement."""
 
+from gridtally.plans.checks_sql import CHECK_COMPARABLE, CHECK_PRICING_REGIME, CHECK_WELL_POSED
 from gridtally.plans.common_sql import from_local, local, narrowed, number
 from gridtally.plans.revisions_sql import LATEST_REVISION
 
@@ -35,6 +36,20 @@ SELECT zone, strftime({local("valid_time_utc")}, '%Y-%m') AS month, {_ASYMMETRY}
 FROM ({_PRICES}) WHERE long + short IS NOT NULL GROUP BY 1, 2
 """
 
+TARGET_SCREENING = f"""
+SELECT zone, technology,
+    CASE WHEN NOT fleet.passed THEN 'not_comparable' WHEN cost.intervals = 0 THEN 'unpriced'
+        WHEN NOT cost.passed THEN 'degenerate' WHEN zero_cost_eur <= tso_cost_eur THEN 'zero_wins'
+        ELSE 'suitable' END AS status,
+    mean_actual_mw, ratio, correlation, tso_cost_eur, zero_cost_eur, regime, tau, min_monthly_tau, max_monthly_tau
+FROM ({CHECK_COMPARABLE}) fleet
+JOIN ({CHECK_WELL_POSED}) cost USING (zone, technology)
+JOIN ({CHECK_PRICING_REGIME}) USING (zone, technology)
+LEFT JOIN ({MARKET_SCAN}) USING (zone)
+LEFT JOIN (SELECT zone, min(tau) AS min_monthly_tau, max(tau) AS max_monthly_tau FROM ({MONTHLY_TAU}) GROUP BY zone)
+    USING (zone)
+"""
+
 SPREAD_PROFILE = f"""
 SELECT zone, count(*) AS intervals, avg(price - long) AS mean_spread_eur_mwh,
     avg((long > price)::INT) AS share_above_day_ahead
@@ -216,6 +231,25 @@ LEFT JOIN usable USING (zone, plant_type, kind)
 GROUP BY zone, plant_type, kind
 """
 
+OUTAGE_TIMELINE = f"""
+WITH usable AS MATERIALIZED (
+    SELECT * FROM ({OUTAGE_NORMALISE})
+    WHERE lost_mw IS NOT NULL AND plant_type IS NOT NULL AND (end_utc IS NULL OR end_utc > start_utc)
+), pieces AS (
+    SELECT zone, plant_type, cut AS from_utc, lead(cut) OVER (PARTITION BY zone, plant_type ORDER BY cut) AS to_utc
+    FROM (SELECT DISTINCT zone, plant_type, unnest([start_utc, end_utc]) AS cut FROM usable) WHERE cut IS NOT NULL
+), per_unit AS (
+    SELECT zone, plant_type, from_utc, to_utc, count(*) AS active, max(lost_mw) AS largest, sum(lost_mw) AS total
+    FROM pieces JOIN usable USING (zone, plant_type)
+    WHERE start_utc <= from_utc AND (end_utc IS NULL OR from_utc < end_utc)
+    GROUP BY zone, plant_type, from_utc, to_utc, production_resource_name,
+        CASE WHEN production_resource_name IS NULL THEN notice_id END
+)
+SELECT zone, plant_type, from_utc, to_utc, sum(active)::BIGINT AS notices, count(*) AS units,
+    sum(largest) AS lost_mw, sum(total) AS notice_sum_mw
+FROM per_unit GROUP BY ALL
+"""
+
 LARGEST_OUTAGES = f"""
 SELECT zone, row_number() OVER (PARTITION BY zone ORDER BY lost_mw DESC NULLS LAST, notice_id)::INT AS outage_rank,
     notice_id, start_utc, end_utc, plant_type, production_resource_name, kind, lost_mw

@@ -1,5 +1,6 @@
 """Queries for fleet weather, the point-in-time mart and the features built on it."""
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,12 +9,12 @@ from pyspark.sql import functions as F
 from gridtally.functions.market_time import hours_between
 from gridtally.jobs.marts import MartInputs, publish_mart, publish_past_mart
 from gridtally.jobs.outputs import Outputs
-from gridtally.names import DEADLINE, INTERVAL, ISSUED, PRICES, RETRIEVED, TIME
-from gridtally.operators import features, mart, weather
-from gridtally.operators.intervals import spine_join
+from gridtally.names import DEADLINE, INTERVAL, ISSUED, PRICES, RETRIEVED, TIME, WIND_SPEED
+from gridtally.operators import error_drivers, features, mart, weather
+from gridtally.operators.intervals import day_index, forecast_times, spine_join, with_interval_hours
 from gridtally.settings import DAY_AHEAD, DEFAULTS, Settings
 from gridtally.sources.inputs import read_table
-from gridtally.sources.scratch import scratch_folder
+from gridtally.sources.scratch import materialize, scratch_folder
 
 
 def weather_freshest_legal(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,6 +67,15 @@ def mart_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return mart.mart_summary(MartInputs.logs_only(spark, data_dir).mart())
 
 
+def forecast_error_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forecast's error and cost by quintile of ramp, model spread, recent error, price spread and error size."""
+    inputs = MartInputs.logs_only(spark, data_dir)
+    admitted = mart.zone_inputs(inputs.market, inputs.weather).where("NOT refused")
+    wind_only = replace(inputs, weather=inputs.weather.where(F.col("variable") == WIND_SPEED))
+    timed = with_interval_hours(wind_only.mart(zones=admitted), day_index(forecast_times(inputs.market)))
+    return error_drivers.error_by_band(materialize(error_drivers.driver_values(timed), "error-drivers"))
+
+
 def physics_calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wind speeds as turbine output fractions, and the clock as cyclic features."""
     rows = features.calendar_features(features.physics_features(MartInputs.read(spark, data_dir).mart()))

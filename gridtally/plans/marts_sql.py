@@ -1,6 +1,6 @@
 """The results of the weather, mart and feature queries as DuckDB SQL."""
 
-from gridtally.plans.common_sql import each, evening_before, hours, local, narrowed
+from gridtally.plans.common_sql import directional_cost, each, evening_before, hours, local, narrowed
 from gridtally.plans.revisions_sql import MARKET_INTERVALS
 
 _SITES = range(5)
@@ -164,3 +164,25 @@ FEATURE_MATRIX = _matrix(
 )
 
 FEATURE_MATRIX_DAY_AHEAD = _matrix(f"({_DAY_AHEAD_SHAPES})", _SHAPE_COLUMNS)
+
+FORECAST_ERROR_DRIVERS = f"""
+WITH observed AS MATERIALIZED (
+    SELECT zone, technology, tso_error_mw AS error, {directional_cost("tso_forecast_mw")} AS cost,
+        unnest(['ramp', 'model_spread', 'recent_error', 'price_spread', 'error_size']) AS driver,
+        unnest([abs(power_fraction_delta), wind_speed_100m_model_sd, tso_error_lag2h,
+            abs(price_day_ahead - price_long), abs(tso_error_mw)]) AS value
+    FROM ({_INTRADAY_SHAPES}) JOIN ({OUTTURN_FEATURES}) USING (zone, technology, valid_time_utc)
+    JOIN (SELECT zone, technology, valid_time_utc, interval_hours FROM ({MARKET_INTERVALS}))
+        USING (zone, technology, valid_time_utc)
+    WHERE actual_mw IS NOT NULL
+), banded AS (
+    SELECT *, 1 + len([edge FOR edge IN edges IF value - edge > 1e-9])::INT AS band FROM observed
+    JOIN (
+        SELECT zone, technology, driver, quantile_cont(value, [0.2, 0.4, 0.6, 0.8]) AS edges FROM observed GROUP BY ALL
+    ) USING (zone, technology, driver)
+    WHERE value IS NOT NULL
+)
+SELECT zone, technology, driver, band, count(*) AS intervals, avg(value) AS mean_driver, avg(abs(error)) AS mae_mw,
+    avg(error) AS bias_mw, sum(cost) AS cost_eur
+FROM banded GROUP BY ALL
+"""
