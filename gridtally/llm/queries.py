@@ -1,10 +1,15 @@
 """Each corpus operator with its production settings, on the whole tables of a data folder."""
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtally.llm import pii
+from gridtally.llm.alignment import Aligner, align_tokens, count_pairs, score_links
+from gridtally.llm.clustering import cluster_vectors
 from gridtally.llm.decontamination import build_index, contamination_report, find_matches
+from gridtally.llm.embedding_dedup import find_near_duplicate_vectors
 from gridtally.llm.line_dedup import remove_repeated_units
 from gridtally.llm.near_dedup import find_near_duplicates
 from gridtally.llm.packing import pack_documents
@@ -14,11 +19,13 @@ from gridtally.llm.tables import read_table, tokenizer_file
 from gridtally.llm.token_counts import count_tokens
 from gridtally.llm.toxicity import SeverityModel, grade_toxicity, graded_sample
 from gridtally.llm.url_filter import UrlRule, judge_urls, train_url_model
+from gridtally.sources.scratch import materialize
 
 PACKING_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
 COUNTING_TOKENIZER = "piece_bpe_32k.model"
 CONTEXT_LIMIT = 4096
+ALIGNED_TOKENIZERS = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 SHARDS = 8
 URL_RULES = (
     UrlRule("allow", "org", "/"),
@@ -132,3 +139,38 @@ def toxicity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its expected severity from 0 (clean) to 2 (severe), its grade, and whether it is toxic."""
     graded = grade_toxicity(read_table(spark, data_dir, "documents"), severity_model(spark, data_dir))
     return graded.select("doc_id", "expected_severity", "grade", "toxic")
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's links and group among those of its label, and whether it is the one that stays."""
+    return find_near_duplicate_vectors(read_table(spark, data_dir, "embeddings"), within="label")
+
+
+def token_alignment_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how the tokens of two tokenizers line up, and how usual those pairings are in the corpus."""
+    aligner = Aligner(*map(tokenizer_file, ALIGNED_TOKENIZERS))
+    counts = ("doc_id", "n_a", "n_b", "n_groups", "n_links")
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    aligned = align_tokens(read_table(spark, data_dir, "documents"), aligner)
+    stored = materialize(aligned.select(*counts, digest, "pairs", "pair_links"), "aligned", {"compression": "zstd"})
+    scored = score_links(stored, count_pairs(stored, aligner), aligner)
+    return scored.select(*counts, "n_best", "count_sum", "groups_sha256")
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's cluster among 16 after three rounds of k-means, with the inertias and its centroid's digest."""
+    centroids, assigned = cluster_vectors(read_table(spark, data_dir, "embeddings"), 64, clusters=16, rounds=3)
+    assigned = materialize(assigned, "clusters")
+    sums = dict(assigned.groupBy("cluster").agg(F.sum(F.col("distance").cast("decimal(27,0)"))).collect())
+
+    def as_long(total: int) -> Column:
+        return F.lit(str(total)).try_cast("long")
+
+    inertias = F.array(*[as_long(sums.get(cluster, 0)) for cluster in range(len(centroids))]).cast("array<long>")
+    digests = [hashlib.sha256(",".join(map(str, centroid)).encode()).hexdigest() for centroid in centroids.tolist()]
+    return assigned.select(
+        "*",
+        inertias[F.col("cluster")].alias("cluster_inertia"),
+        as_long(sum(map(int, sums.values()))).alias("inertia"),
+        F.lit(digests).cast("array<string>")[F.col("cluster")].alias("centroid_sha256"),
+    )

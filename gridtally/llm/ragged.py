@@ -67,6 +67,12 @@ def unpacked(rows: pa.Array, dtype: type) -> tuple[np.ndarray, np.ndarray]:
     return (offsets - offsets[0]) // values.itemsize, values
 
 
+def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """A list column of equally long rows as a matrix of doubles. A null component becomes NaN."""
+    values = pc.list_flatten(vectors).to_numpy(zero_copy_only=False).astype(float)
+    return values.reshape(len(vectors), len(values) // max(len(vectors), 1))
+
+
 def code_points(text: str) -> np.ndarray:
     """The characters of a text as numbers."""
     return np.frombuffer(text.encode("utf-32-le"), "<u4")

@@ -26,15 +26,20 @@ def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema:
     return rows.mapInArrow(mapped, schema)
 
 
-def map_texts(docs: DataFrame, function: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
-    """A column of `docs` that `function` computes from batches of `text`, with the same care for memory."""
+def map_column(rows: DataFrame, source: Column, function: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
+    """A column of `rows` that `function` computes from batches of `source`, with the same care for memory."""
 
     def mapped(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield from map(function, batches)
         _release_memory()
 
-    _limit_batches(docs.sparkSession)
-    return F.arrow_udf(mapped, result_type)("text")
+    _limit_batches(rows.sparkSession)
+    return F.arrow_udf(mapped, result_type)(source)
+
+
+def map_texts(docs: DataFrame, function: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
+    """`map_column` on the column `text`."""
+    return map_column(docs, F.col("text"), function, result_type)
 
 
 def _limit_batches(spark: SparkSession) -> None:

@@ -3,6 +3,7 @@
 from random import Random
 
 import duckdb
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from gridtally.llm.tables import SCHEMAS
@@ -12,6 +13,7 @@ from tests.support import frame
 CLASHING = """
     record listed cuts node key shard slot number digest rank text_hash words start end length offset ids count label
     signature component_id kept document item_id n_words n_tokens clean_text pii_spans grade toxic host rule verdict
+    scores row rest pair pairs links groups n_a n_best cell vector group point cluster distance
 """.split()
 
 
@@ -46,6 +48,13 @@ def documents(spark, rows, clashing=False, partitions=2):
     return with_clashing_columns(docs) if clashing else docs
 
 
+def embeddings(spark, rows, partitions=3, component=pa.float32()):
+    """A table of (vec_id, embedding, label), with clashing columns."""
+    schema = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(component), "label": pa.int32()})
+    stored = spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema))
+    return stored.repartition(partitions).withColumns({name: F.lit("mine") for name in CLASHING if name != "label"})
+
+
 def run_sql(statement, data_dir):
     with duckdb.connect() as database:
         for name in SCHEMAS:
