@@ -68,52 +68,70 @@ class MinHash:
             np.minimum(minima, permuted.min(axis=1), out=minima)
         return (minima ^ self._multipliers).view(np.int64)
 
-    def link(self, labels: Sequence[int], prefixes: Sequence[list[int]], sets: Sequence[np.ndarray]) -> np.ndarray:
+    def link(
+        self, labels: Sequence[int], prefixes: Sequence[list], owned: Sequence[list], sets: Sequence[np.ndarray]
+    ) -> np.ndarray:
         """Merge the labels of linked documents into the smallest. Documents with one label count as linked already.
 
-        Each document merges the short posting lists of its prefix to find candidates. The long lists are
-        skipped: their collisions are read off the candidates' signatures. Candidates that reach `min_matches`
-        are confirmed on the full sets, best first, and dropped as soon as they are connected anyway.
+        Each document merges the short posting lists of its prefix, and those that it first meets in an `owned` list
+        are its candidates. The long lists are skipped: their collisions are read off the candidates' signatures.
+        Those that reach `min_matches` are confirmed on the full sets, best first, unless they are connected anyway.
         """
         labels = np.array(labels)
-        block = _Block(sets)
+        block = _Block(sets, self.min_percent)
         signatures = np.zeros((len(sets), self.coordinates), np.int32)
-        postings: dict[int, list[int]] = defaultdict(list)
-        for doc in block.possible_partners(self.min_percent).tolist():
-            signatures[doc] = self.signature(sets[doc])
-            lists = [postings[key] for key in prefixes[doc]]
-            candidates = np.fromiter(set().union(*lists), np.int64)
-            for posting_list in lists:
-                posting_list.append(doc)
+        postings: dict[int, int] = defaultdict(int)
+        for doc in block.possible_partners().tolist():
+            signatures[doc], met, first_met_here = self.signature(sets[doc]), 0, 0
+            for key, is_owned in zip(prefixes[doc], owned[doc]):
+                if is_owned:
+                    first_met_here |= postings[key] & ~met
+                met |= postings[key]
+                postings[key] |= 1 << doc
+            candidates = block.within_reach(doc, _set_bits(first_met_here))
             collisions = np.count_nonzero(signatures[candidates] == signatures[doc], axis=1)
             candidates = candidates[np.argsort(-collisions)[: np.count_nonzero(collisions >= self.min_matches)]]
             portion = 1
             while len(candidates := candidates[labels[candidates] != labels[doc]]):
                 tried, candidates, portion = candidates[:portion], candidates[portion:], 8 * portion
-                joined = np.append(labels[tried[block.similar(doc, tried, self.min_percent)]], labels[doc])
+                joined = np.append(labels[tried[block.similar(doc, tried)]], labels[doc])
                 labels[np.isin(labels, joined, kind="sort")] = joined.min()
         return labels
 
 
+def _set_bits(documents: int) -> np.ndarray:
+    """The members of a posting list, which has a bit for each document of the block."""
+    packed = np.frombuffer(documents.to_bytes(documents.bit_length() // 8 + 1, "little"), np.uint8)
+    return np.flatnonzero(np.unpackbits(packed, bitorder="little"))
+
+
 class _Block:
     """The sets of a block, with shingles renumbered so that an intersection is a table lookup."""
 
-    def __init__(self, sets: Sequence[np.ndarray]):
+    def __init__(self, sets: Sequence[np.ndarray], min_percent: int):
+        self._min_percent = min_percent
         self._sizes = np.array([len(shingles) for shingles in sets])
         self._offsets = offsets_of(self._sizes)
         _, self._shingles, self._holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
         self._marked = np.zeros(len(self._holders), bool)
-
-    def possible_partners(self, min_percent: int) -> np.ndarray:
-        """The documents that share enough shingles with all others together. No other can have a link."""
+        # No overlap exceeds what a set shares with all others together, and that limits its partners' sizes.
         shared = np.add.reduceat((self._holders > 1)[self._shingles], self._offsets[:-1], dtype=np.int64)
-        return np.flatnonzero(100 * shared >= min_percent * self._sizes)
+        enough = 100 * shared >= min_percent * self._sizes
+        self._largest = ((100 + min_percent) * shared // min_percent - self._sizes) * enough
+
+    def possible_partners(self) -> np.ndarray:
+        """The documents that may have a link, going by the sizes alone."""
+        return np.flatnonzero((self._sizes.min() <= self._largest) & (self._sizes <= self._largest.max()))
+
+    def within_reach(self, doc: int, others: np.ndarray) -> np.ndarray:
+        """Those of the others whose size allows a link with a document."""
+        return others[(self._sizes[others] <= self._largest[doc]) & (self._sizes[doc] <= self._largest[others])]
 
-    def similar(self, doc: int, others: np.ndarray, min_percent: int) -> np.ndarray:
+    def similar(self, doc: int, others: np.ndarray) -> np.ndarray:
         """Which of the others reach the Jaccard similarity with a document."""
         own, sizes = self._shingles[self._offsets[doc] : self._offsets[doc + 1]], self._sizes[others]
         self._marked[own] = True
         hits = self._marked[self._shingles[ranges(self._offsets[others], sizes)]]
         self._marked[own] = False
         common = np.add.reduceat(hits, offsets_of(sizes)[:-1], dtype=np.int64)
-        return 100 * common >= min_percent * (len(own) + sizes - common)
+        return 100 * common >= self._min_percent * (len(own) + sizes - common)

@@ -6,8 +6,10 @@
    prefixes. A set whose prefix holds only keys of its own has no partner; that is most of a corpus.
 4. Lists with the same first member form a neighbourhood. A task merges one bounded block of a
    neighbourhood, counts collisions, confirms on full sets, and returns a spanning forest, never pairs.
-5. Where a neighbourhood needed several blocks, whatever is outside its largest component then meets all
-   other members, block by block. So no candidate is dropped, and a group of near copies stays linear.
+   Each pair has one owner: the neighbourhood of the first list that both prefixes hold.
+5. A neighbourhood of several blocks usually ends as one component, so a group of near copies stays linear.
+   If not, an exact bound from `rare_shingles` says which of its blocks must still meet. No candidate is
+   dropped, and pages that merely share a template stay linear too.
 """
 
 from collections.abc import Iterator
@@ -17,22 +19,23 @@ from itertools import groupby, islice
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridtally.llm.components import connected_components
 from gridtally.llm.frames import filter_by_key
 from gridtally.llm.minhash import MinHash
 from gridtally.llm.ragged import list_array, offsets_of, packed_array, text_slices
+from gridtally.llm.rare_shingles import meetings, rare_prefixes
 from gridtally.llm.workers import map_batches
 from gridtally.sources.scratch import materialize, materialize_step
 
 # A document takes one place in a block for every so many shingles, and at least one.
-_SHINGLES_PER_PLACE = 512
+_SHINGLES_PER_PLACE = 4096
 _LINKS_PER_BATCH = 10_000
 
 
-def find_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), block_size: int = 1024) -> DataFrame:
+def find_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), block_size: int = 128) -> DataFrame:
     """Group documents that are linked, directly or through others. `block_size` bounds a task, not the result.
 
     Words are split at ASCII white space, with A-Z lower-cased. Returns for each row `doc_id`, `n_shingles`,
@@ -76,7 +79,7 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
 
 
 def _prefixes(distinct: DataFrame, minhash: MinHash) -> DataFrame:
-    """The sets that can have a partner, with the shared keys of their `prefix` and those keys' `neighbourhoods`."""
+    """The sets that can have a partner, with each shared `key` of their `prefix` and the `head` of its list."""
     postings = distinct.select("set_id", F.explode("signature").alias("key"))
     lists = postings.groupBy("key").agg(F.count("*").alias("length"), F.min("set_id").alias("head"))
     # Stored first, because Spark splits a hot key only in a join of two plain inputs.
@@ -85,61 +88,55 @@ def _prefixes(distinct: DataFrame, minhash: MinHash) -> DataFrame:
     keyed = postings.join(shared, "key").groupBy("set_id").agg(rarest_first.alias("keys"))
     prefix = F.slice("keys", 1, F.size("keys") - minhash.min_matches + 1)
     prefixes = keyed.where(F.size("keys") >= minhash.min_matches).join(distinct, "set_id")
-    columns = (prefix["key"].alias("prefix"), F.array_distinct(prefix["head"]).alias("neighbourhoods"))
-    return materialize(prefixes.select(F.col("first_id").alias("doc_id"), "digest", *columns), "prefixes")
+    columns = ("set_id", F.col("first_id").alias("doc_id"), "digest", prefix.alias("prefix"))
+    return materialize(prefixes.select(*columns), "prefixes")
 
 
 def _with_shingles(prefixes: DataFrame, docs: DataFrame, minhash: MinHash) -> DataFrame:
     """Full sets are larger than the texts, so they are built again for the candidates instead of stored for all."""
     texts = filter_by_key(docs, F.col("doc_id"), prefixes.select("doc_id"), "left_semi").select("text")
     sets = map_batches(texts, partial(_set_rows, minhash=minhash), "digest binary, shingles binary")
-    places = F.greatest(F.length("shingles") / (8 * _SHINGLES_PER_PLACE), F.lit(1.0))
-    candidates = sets.dropDuplicates(["digest"]).join(prefixes, "digest").withColumn("places", places)
+    size = F.expr("length(shingles) DIV 8")
+    measures = {"size": size, "places": F.greatest(size / _SHINGLES_PER_PLACE, F.lit(1.0))}
+    candidates = sets.dropDuplicates(["digest"]).join(prefixes, "digest").withColumns(measures)
     return materialize(candidates.drop("digest"), "candidates")
 
 
 def _components(candidates: DataFrame, copies: DataFrame, minhash: MinHash, block_size: int) -> DataFrame:
-    members = candidates.withColumn("neighbourhood", F.explode("neighbourhoods"))
+    members = candidates.withColumn("neighbourhood", F.explode(F.array_distinct("prefix.head")))
     sizes = members.groupBy("neighbourhood").agg(F.ceil(F.sum("places") / block_size).alias("blocks"))
-    crowded = materialize(sizes.where("blocks > 1"), "crowded")
+    crowded = materialize(sizes.where("blocks > 2"), "crowded")
 
     # Each member sits in two blocks, which ties the blocks of a group of near copies together.
     count = F.coalesce("blocks", F.lit(1))
-    two_blocks = F.array_distinct(F.array(_block(count, seed=1), _block(count, seed=2)))
+    two_blocks = F.array(*[F.pmod(F.xxhash64("set_id", "neighbourhood", F.lit(seed)), count) for seed in (1, 2)])
     blocked = members.join(crowded, "neighbourhood", "left").withColumn("label", F.col("doc_id"))
-    components = connected_components(_block_links(blocked, two_blocks, minhash).union(copies))
+    blocked = blocked.withColumn("block", F.explode(F.array_distinct(two_blocks)))
+    components = connected_components(_block_links(blocked, minhash).union(copies))
     if crowded.isEmpty():
         return components
 
-    labelled = members.join(crowded, "neighbourhood", "left_semi").join(components, "doc_id", "left")
-    labelled = labelled.withColumn("label", F.coalesce("component_id", "doc_id"))
-    further = materialize(_links_across_blocks(labelled, minhash, block_size), "further-links")
+    undecided = materialize(_undecided(members.join(crowded, "neighbourhood", "left_semi"), components), "undecided")
+    if undecided.isEmpty():
+        return components
+    sets = candidates.drop("prefix").join(undecided, "set_id")
+    prefixes = rare_prefixes(sets, minhash.min_percent)
+    attending = meetings(prefixes, sets, block_size).join(prefixes, "set_id").join(sets, "set_id")
+    further = materialize(_block_links(attending, minhash), "further-links")
     return components if further.isEmpty() else connected_components(further.union(components))
 
 
-def _links_across_blocks(members: DataFrame, minhash: MinHash, block_size: int) -> DataFrame:
-    """Pair every block of outsiders with every block of its neighbourhood. The core need not meet itself."""
-    parts = members.groupBy("neighbourhood", "label").agg(F.sum("places").alias("places"))
-    plans = parts.groupBy("neighbourhood").agg(
-        F.max_by("label", F.struct("places", "label")).alias("core"),
-        F.ceil(F.max("places") / block_size).alias("core_blocks"),
-        F.ceil((F.sum("places") - F.max("places")) / block_size).alias("outer_blocks"),
-    )
-    planned = members.join(materialize(plans.where("outer_blocks > 0"), "block-plans"), "neighbourhood")
-    outer, core, in_core = F.col("outer_blocks"), F.col("core_blocks"), F.col("label") == F.col("core")
-    own = F.when(in_core, outer + _block(core, seed=3)).otherwise(_block(outer, seed=3))
-    partners = F.sequence(F.lit(0).cast("long"), F.when(in_core, outer).otherwise(outer + core) - 1)
-    pairings = F.transform(partners, lambda other: F.least(own, other) * (outer + core) + F.greatest(own, other))
-    return _block_links(planned, pairings, minhash)
-
-
-def _block(count: Column, seed: int) -> Column:
-    return F.pmod(F.xxhash64("doc_id", "prefix", "neighbourhood", F.lit(seed)), count)
+def _undecided(members: DataFrame, components: DataFrame) -> DataFrame:
+    """The `set_id` and component `label` of the sets that share a neighbourhood with another component."""
+    labelled = members.join(components, "doc_id", "left").withColumn("label", F.coalesce("component_id", "doc_id"))
+    mixed = labelled.groupBy("neighbourhood").agg((F.min("label") < F.max("label")).alias("mixed")).where("mixed")
+    return labelled.join(materialize(mixed, "mixed"), "neighbourhood").select("set_id", "label").distinct()
 
 
-def _block_links(members: DataFrame, blocks: Column, minhash: MinHash) -> DataFrame:
-    """Send each member to its blocks, and link labels within each. Most blocks are tiny, so they are streamed."""
-    rows = members.select("neighbourhood", F.explode(blocks).alias("block"), "label", "prefix", "shingles")
+def _block_links(members: DataFrame, minhash: MinHash) -> DataFrame:
+    """Link labels within each block of each neighbourhood. Most blocks are tiny, so they are streamed."""
+    owned = F.transform("prefix.head", lambda head: head == F.col("neighbourhood")).alias("owned")
+    rows = members.select("neighbourhood", "block", "label", "prefix.key", owned, "shingles")
     ordered = rows.repartition("neighbourhood", "block").sortWithinPartitions("neighbourhood", "block")
     return map_batches(ordered, partial(_link_rows, minhash=minhash), "label long, merged long")
 
@@ -169,9 +166,9 @@ def _link_rows(batches: Iterator[pa.RecordBatch], minhash: MinHash) -> Iterator[
     def links() -> Iterator[tuple[int, int]]:
         rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
         for _, block in groupby(rows, key=lambda row: row[:2]):
-            _, _, labels, prefixes, sets = zip(*block)
+            _, _, labels, prefixes, owned, sets = zip(*block)
             if len(set(labels)) > 1:
-                merged = minhash.link(labels, prefixes, [np.frombuffer(packed, np.uint64) for packed in sets])
+                merged = minhash.link(labels, prefixes, owned, [np.frombuffer(packed, np.uint64) for packed in sets])
                 yield from {(old, new) for old, new in zip(labels, merged.tolist()) if old != new}
 
     found = links()

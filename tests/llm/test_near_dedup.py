@@ -2,7 +2,7 @@ from random import Random
 
 import pytest
 
-from gridtally.llm import frames, queries
+from gridtally.llm import frames, near_dedup, queries
 from gridtally.llm.components import connected_components
 from gridtally.llm.minhash import MinHash
 from gridtally.llm.near_dedup import drop_near_duplicates, find_near_duplicates
@@ -22,7 +22,7 @@ def test_the_sample_corpus_equals_brute_force(spark, sample_dir, sample_docs):
     assert records(queries.near_duplicate_groups(spark, sample_dir)) == brute_force.near_duplicate_groups(sample_docs)
 
 
-@pytest.mark.parametrize("block_size", [4, 1024])
+@pytest.mark.parametrize("block_size", [4, 30, 1024])
 def test_crowds_chains_and_borderline_pairs_equal_brute_force_at_any_block_size(spark, monkeypatch, block_size):
     random, base = Random(3), prose(120)
     texts = [base] * 40 + [mutated(base, random.randint(1, 9), random) for _ in range(120)]
@@ -35,6 +35,32 @@ def test_crowds_chains_and_borderline_pairs_equal_brute_force_at_any_block_size(
     assert records(found) == brute_force.near_duplicate_groups(docs)
 
 
+def test_templated_pages_of_any_length_with_hidden_copies_equal_brute_force(spark):
+    random, texts = Random(4), []
+    for site, shortest in enumerate((34, 20, 2)):
+        template = prose(160, f"site {site}")
+        lengths = [shortest, *(random.randint(max(shortest, 27), 60) for _ in range(90))]
+        pages = [f"{template} {prose(length, random.random())}" for length in lengths]
+        texts += [*pages, *(mutated(page, random.randint(1, 7), random) for page in pages[-25:])]
+    docs = sorted(zip(random.sample(range(1000), len(texts)), texts))
+    found = records(find_near_duplicates(documents(spark, docs), block_size=3))
+    assert found == brute_force.near_duplicate_groups(docs) and 100 < sum(kept for *_, kept in found) < 250
+
+
+def test_pages_that_only_share_a_template_are_never_sent_to_meet_again(spark, monkeypatch):
+    def counting(rows, minhash, link=near_dedup._block_links):
+        sent.append(rows.count())
+        return link(rows, minhash)
+
+    sent = []
+    monkeypatch.setattr(near_dedup, "_block_links", counting)
+    own_words = "array_join(transform(sequence(1, 34), word -> hex(xxhash64(id % 7990, word))), ' ')"
+    pages = spark.range(8000).selectExpr("id AS doc_id", f"concat_ws(' ', '{prose(160)}', {own_words}, id) AS text")
+    dropped = find_near_duplicates(pages).where("NOT kept")
+    assert records(dropped, "doc_id", "component_id") == [(7990 + number, number) for number in range(10)]
+    assert sent[0] < 20 * 8000 and sent[1] <= 20
+
+
 def test_limits_case_short_texts_and_the_end_of_a_long_one(spark):
     half = len(LONG_TEXT) // 2
     texts = ["a b c d e f g", "A  b\tc d e f g h", "k l m n o p", "k l m n o p q", "É x", "é x", "É X", "É x y"]
