@@ -1,5 +1,6 @@
 """Finding and redacting personal data: validated patterns, and a BiLSTM-CRF for the spellings that they miss."""
 
+import ipaddress
 import re
 import string
 from collections.abc import Iterator
@@ -11,15 +12,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridtally.llm.pii_examples import starter_examples
+from gridtally.llm.pii_examples import passes_luhn, starter_examples
 from gridtally.llm.ragged import MEGABYTE, text_slices
 from gridtally.llm.tagger import Span, SpanTagger
 from gridtally.llm.workers import map_texts
 
 _SPAN_TYPE = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "by_pattern": pa.bool_()})
 _SPANS_SQL_TYPE = "array<struct<kind: string, start: long, end: long, by_pattern: boolean>>"
-# Nothing shorter can be an address or a number; such a span is a stray prediction.
-_SHORTEST_SPAN = 7
 _ALPHANUMERIC = frozenset(string.ascii_letters + string.digits)
 
 
@@ -29,15 +28,20 @@ def _is_ip(match: str) -> bool:
 
 
 def _is_card(match: str) -> bool:
-    digits = [int(character) for character in reversed(match) if character.isdigit()]
-    luhn_sum = sum(digits[::2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[1::2])
-    return 13 <= len(digits) <= 19 and luhn_sum % 10 == 0
+    return 13 <= sum(map(str.isdigit, match)) <= 19 and passes_luhn(match)
 
 
 def _is_phone(match: str) -> bool:
     return 9 <= sum(map(str.isdigit, match)) <= 15
 
 
+def _is_any_ip(value: str) -> bool:
+    try:
+        return bool(ipaddress.ip_address(value.replace("[.]", ".")))
+    except ValueError:
+        return False
+
+
 # For each kind, a pattern whose first group is a candidate, and the test that it must pass. The second
 # alternative of a pattern consumes a run that failed, which keeps the search linear in long runs.
 _PATTERNS = {
@@ -48,6 +52,17 @@ _PATTERNS = {
 }
 KINDS = tuple(_PATTERNS)
 
+# The network decides whether a value is personal, but it is unsure of the edges and can't compute a check digit.
+# So for these kinds, a loose shape tells how far a marked value reaches, and a test whether it is a possible one.
+_NUMBER = re.compile(r"(?<!\w)\+?(?:\([0-9]+\)[ -]?)?[0-9](?:(?:[ ./-]| [/-] | ?\([0-9]+\) ?)?[0-9])*+(?!\w)")
+_SHAPES = {
+    "email": (re.compile(r"(?i)[\w.%+-]++(?:@| ?[\[({]at[\])}] ?)[\w-]+(?:(?:\.| ?[\[({]dot[\])}] ?)[\w-]+)+"), bool),
+    "ip": (re.compile(r"(?i)(?<!\w)(?:[0-9a-f]+(?:::?[0-9a-f]+)+|[0-9]+(?:(?:\.|\[\.\])[0-9]+)+)"), _is_any_ip),
+    "card": (_NUMBER, _is_card),
+    "phone": (_NUMBER, _is_phone),
+}
+_EDGE_SEARCH = 64
+
 
 def pattern_spans(text: str) -> list[Span]:
     """The leftmost, non-overlapping matches of each kind that pass their test, by kind and then start."""
@@ -65,7 +80,7 @@ def starter_tagger() -> SpanTagger:
     return SpanTagger.fit(starter_examples())
 
 
-def train_tagger(labelled: DataFrame, max_examples: int = 10_000, steps: int = 450) -> SpanTagger:
+def train_tagger(labelled: DataFrame, max_examples: int = 10_000, steps: int = 900) -> SpanTagger:
     """Train on at most `max_examples` rows of `text` and `spans` (`kind`, `start`, `end`), chosen by hash.
 
     Rows with a null are skipped. Without any span, the tagger finds nothing.
@@ -79,8 +94,9 @@ def find_personal_data(docs: DataFrame, tagger: SpanTagger) -> DataFrame:
     """Add `pii_spans`: `kind`, `start`, exclusive `end` (code points) and `by_pattern`, by kind and then start.
 
     All pattern matches are listed, also where kinds overlap. The tagger reads every character of every text,
-    however long, and adds the spans that overlap none of them. A null or empty text has no spans. Rows,
-    repeated or not, and other columns pass through; no rows give none.
+    however long, and adds the spans that overlap none of them. Those of the four built-in kinds must be possible
+    values, such as a card number with its check digit; those of other kinds stay whatever their length. A null or
+    empty text has no spans. Rows, repeated or not, and other columns pass through; no rows give none.
     """
 
     def pii_spans(texts: pa.Array) -> pa.Array:
@@ -114,19 +130,38 @@ def _scan(texts: pa.Array, tagger: SpanTagger) -> Iterator[tuple[str, list[tuple
 
 
 def _added(tagged: list[Span], matched: list[Span], text: str) -> Iterator[Span]:
-    """The tagged spans that touch no match or earlier span, widened so as not to end inside a word or number."""
-    taken = np.zeros(len(text), bool)
-    for _, start, end in matched:
-        taken[start:end] = True
-    for kind, start, end in tagged:
-        if end - start < _SHORTEST_SPAN or taken[start:end].any():
+    """The whole values of the tagged spans, unless they touch a match or an earlier one."""
+    taken, marked = np.zeros((2, len(text)), bool)
+    for flags, spans in (taken, matched), (marked, tagged):
+        for _, start, end in spans:
+            flags[start:end] = True
+    for span in tagged:
+        for start, end in _values(span, text, marked) if span.kind in _SHAPES else [_whole_words(span, text)]:
+            if not taken[start:end].any():
+                taken[start:end] = True
+                yield Span(span.kind, start, end)
+
+
+def _values(span: Span, text: str, marked: np.ndarray) -> Iterator[tuple[int, int]]:
+    """The possible values around a span that are mostly marked, then the span itself where a space sets it off."""
+    shape, is_valid = _SHAPES[span.kind]
+    for match in shape.finditer(text, max(span.start - _EDGE_SEARCH, 0), span.end + _EDGE_SEARCH):
+        start, end = max(match.start(), span.start), min(match.end(), span.end)
+        if start >= end:
             continue
-        while start and not taken[start - 1] and _ALPHANUMERIC.issuperset(text[start - 1 : start + 1]):
-            start -= 1
-        while end < len(text) and not taken[end] and _ALPHANUMERIC.issuperset(text[end - 1 : end + 1]):
-            end += 1
-        taken[start:end] = True
-        yield Span(kind, start, end)
+        if marked[match.start() : match.end()].mean() >= 0.5 and is_valid(match[0]):
+            yield match.span()
+        elif f" {text[start:end]} " in f" {match[0]} " and is_valid(text[start:end]):
+            yield start, end
+
+
+def _whole_words(span: Span, text: str) -> tuple[int, int]:
+    _, start, end = span
+    while start and _ALPHANUMERIC.issuperset(text[start - 1 : start + 1]):
+        start -= 1
+    while end < len(text) and _ALPHANUMERIC.issuperset(text[end - 1 : end + 1]):
+        end += 1
+    return start, end
 
 
 def _masked(text: str, spans: list[tuple]) -> str:

@@ -1,7 +1,7 @@
 """Labelled examples for a first personal-data tagger, for use until real annotations exist.
 
-Every address and number is drawn at random. They include the spellings that the fixed patterns miss,
-and harmless numbers that look similar.
+Every address and number is drawn at random. They include spellings that the fixed patterns miss, and long harmless
+numbers that look similar, each in ordinary sentences and often after the words that usually announce it.
 """
 
 import random
@@ -9,56 +9,102 @@ import string
 
 from gridtally.llm.tagger import Example, Span
 
-# In a form, # is a digit, ~ a hexadecimal digit, ^ a capital or digit, N a number up to 255, W a word and D a domain.
-_FORMS = {
+# In a form, # is a digit, % one above 0, ~ a hexadecimal digit, ^ a capital or digit, N a number up to 255, Y a year,
+# M a month or day, H up to four hexadecimal digits, A an area code, S a subscriber's number in groups, W a word,
+# D a domain, I a card's first digit, T and O "at" and "dot" in brackets, and _ a separator.
+PERSONAL_FORMS = {
     "email": (
-        "W@W.D", "W.W@W.D", "W.##@W#.W.D", "W_W#@W-W.D", "W+W@W.W.D", "W##@W.D",
-        "W[at]W[dot]D", "W.W(at)W.D", "W [at] W [dot] D",
+        "W@W.D", "W.W@W.D", "W.##@W#.W.D", "W-W#@W-W.D", "W+W@W.W.D", "W##@W.D",
+        "WTWOD", "W.WTWOD", "W.WTW.D", "W#TW.W.D", "WTW-W.D",
     ),
-    "ip": ("N.N.N.N", "N.N.N.N", "N.N.N.N", "~~~~:~~~:~~~~:~:~~:~~~~:~~~:~~~~"),
-    "card": ("################", "###############", "#### #### #### ####", "####-####-####-####", "#### ###### #####"),
+    "ip": ("N.N.N.N", "N.N.N.N", "N[.]N[.]N[.]N", "%~~~:H:H:H:H:H:H:H", "%~~~:H::H", "%~~~:H:H::H:H", "~~~0::H:H:H:H"),
+    "card": ("I###############", "I##############", "I###_####_####_####", "I###.####.####.####", "I###_######_#####"),
     "phone": (
-        "+# (###) ###-####", "+## ## #### ####", "+## ### #######", "+###########", "+#-###-###-####",
-        "(###) ###-####", "###-###-####", "###.###.####",
+        "+% (%##) ###-####", "+%#_A_S", "+%##########", "(%##) %##_####", "%##_%##_####", "%##-%##-####",
+        "1_%##_%##_####", "(0A) S", "(0A) S", "0A_S", "0A_S", "0%_##_##_##_##", "00%#_A_S",
     ),
 }
-_HARMLESS_FORMS = (
-    "#", "##", "###", "####", "#####", "######", "#.#", "#.#.", "#.##.#", "v#.#", "##.##", "##%", "$#,###.##",
-    "#,###,###", "####-##-##", "##/##/####", "##.##.####", "##:##", "##:##:##", "####-####", "(####)", "[##]",
-    "## ##", "#### ####", "+#", "W#", "W-W", "W.W", "W.W.D", "@W", "(W)", "[W]", "https://W.D/W/####",
-    "~" * 12, "W=" + "~" * 18, 'W = "' + "~" * 40 + '"', "~" * 32, "^" * 8, "^" * 20,
+_PERSONAL_CUES = {
+    "email": "email|e-mail:|mail|write to|contact|from:|send it to",
+    "ip": "ip|ip:|address|host|server|from|client",
+    "card": "card|card number|visa|paid with|card no.",
+    "phone": "call|call us on|tel|tel.|tel:|phone|phone:|mobile|fax|ring|dial|reach me at|telefon|contact",
+}
+# Long harmless values, under the words that announce them.
+_LOOKALIKES = {
+    "isbn|isbn:|isbn is|ean": ("9%%-#-##-######-#", "9%%-#-####-####-#", "9%%##########", "0-###-#####-#"),
+    "version|build|release|kernel": ("%#.#.#####.####", "%##.0.####.###", "%.##.#-###", "Y.M.M.####"),
+    "years|in|from|since|seasons": ("Y Y Y", "Y Y Y Y", "Y, Y, Y", "Y-Y", "Y-Y Y-Y", "Y/Y/Y"),
+    "time|timestamp|epoch|at": ("1#########", "1############", "1%00000000###", "1#########.###", "YMM######"),
+    "on|date:|dated|until": ("Y-M-M M:##:##", "M/M/Y M:##", "M.M.Y - M.M.Y", "M-M-Y", "Y-M-M-####", "M/M/Y ###"),
+    "order|invoice|ref|id|serial|part no.": ("%##-#######-#######", "Y-######", "^^-####-######", "%#########"),
+    "total|costs|about|eur|population of": ("% ### ### ###", "%##,###,###", "%##.###.###,##", "%## ### ###"),
+    "value|scores|near|pi is|numbers": ("%#.######, %.######", "0.###########", "%# %# %# %# %# %#", "%## %## %## %##"),
+    "doi|see|arxiv|pp.": ("10.####/####-####.Y.###", "%###.#####", "%#(%), ####-####"),
+    "mac|uuid|commit|key": ("~~:~~:~~:~~:~~:~~", "~~~~~~~~-~~~~-~~~~-~~~~-" + "~" * 12, "~" * 40, "^" * 20),
+}
+_SMALL_FORMS = (
+    "#", "##", "###", "Y", "#####", "#.#", "#.##.#", "v#.#", "$#,###.##", "Y-M-M", "M:##", "(Y)", "[##]", "+#", "W#",
+    "W-W", "W.W", "W.W.D", "@W", "(W)", "[W]", "W(W)", "W[#]", "W::W", "https://W.D/W/####", "W=" + "~" * 18,
 )
+_COMMON_WORDS = (
+    "the of and to in is was for on at with by from that this it as or be are not we you our please more see after "
+    "data book system number office today der die und mit le la les et de el en que"
+).split()
+_NUMBER_PLANS = [
+    (area, subscriber)
+    for area in ("%", "%#", "%##", "%###")
+    for subscriber in ("%#####", "%######", "%#######", "%##_###", "%##_####", "%###_####", "%##_##_##")
+    if 9 <= len(area + subscriber.replace("_", "")) <= 11
+]
+_SEPARATORS = "    ---./"
 _DOMAINS = ("com", "com", "org", "net", "edu", "de", "fr", "es", "io", "co.uk")
 _LETTERS = string.ascii_lowercase + "eeeeettttaaaooonnniiisssrrhh"
-_WORD_ENDS = (" ",) * 24 + (". ", ". ", ", ", ", ", ".\n", "\n", "\n" * 12, ": ", "; ", " - ", " | ", "'s ")
-_VALUE_ENDS = (" ",) * 8 + (". ", ", ", ".\n", "\n")
+_WORD_ENDS = (" ",) * 36 + (". ", ". ", ", ", ", ", ".\n", "\n", "\n" * 12, ": ", "; ", " - ", " | ", "'s ")
+_VALUE_ENDS = (" ",) * 8 + (". ", ". ", ", ", ".\n", "\n", "." + "\n" * 12)
 _MARKS = "!?#*$%&"
 
 
-def starter_examples(count: int = 6000, seed: int = 0) -> list[Example]:
-    """Runs of invented words, each with one personal value and some harmless ones."""
+def starter_examples(count: int = 8000, seed: int = 0) -> list[Example]:
+    """Runs of common and invented words, each with one personal value and some harmless ones."""
     rng = random.Random(seed)
     examples = []
     for _ in range(count):
-        kind = rng.choice(list(_FORMS))
-        before, value = _filler(rng), _fill_in(rng.choice(_FORMS[kind]), rng)
+        kind = rng.choice([*PERSONAL_FORMS, "phone"])
+        before, value = _filler(rng) + _cue(_PERSONAL_CUES[kind], rng), _fill_in(rng.choice(PERSONAL_FORMS[kind]), rng)
+        if kind == "card":
+            value = next(value[:-1] + digit for digit in string.digits if passes_luhn(value[:-1] + digit))
         text = before + value + _ending(_VALUE_ENDS, rng) + _filler(rng)
         examples.append((text, [Span(kind, len(before), len(before) + len(value))]))
     return examples
 
 
+def passes_luhn(number: str) -> bool:
+    """Whether the digits of a text end in the check digit that card numbers have."""
+    digits = [int(character) for character in reversed(number) if character in string.digits]
+    return (sum(digits[::2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[1::2])) % 10 == 0
+
+
 def _filler(rng: random.Random) -> str:
-    letters = _LETTERS + rng.choice(("", "éüñ" * 3))
-    parts = []
-    for _ in range(rng.randrange(14)):
-        harmless = rng.random() < 0.2
-        parts += _fill_in(rng.choice(_HARMLESS_FORMS), rng) if harmless else _word(rng, letters, shortest=1)
-        parts += _ending(_WORD_ENDS, rng)
+    letters, common_share, parts = _LETTERS + rng.choice(("", "éüñ" * 3)), rng.random(), []
+    for _ in range(rng.randrange(12)):
+        if (draw := rng.random()) < 0.12:
+            cues, forms = rng.choice(list(_LOOKALIKES.items()))
+            parts += _cue(cues, rng), _fill_in(rng.choice(forms), rng), _ending(_VALUE_ENDS, rng)
+        elif draw < 0.22:
+            parts += _fill_in(rng.choice(_SMALL_FORMS), rng), _ending(_WORD_ENDS, rng)
+        else:
+            word = rng.choice(_COMMON_WORDS) if rng.random() < common_share else _word(rng, letters, shortest=1)
+            parts += word, _ending(_WORD_ENDS, rng)
     return "".join(parts)
 
 
+def _cue(cues: str, rng: random.Random) -> str:
+    return rng.choice(cues.split("|") if rng.random() < 0.6 else [*_COMMON_WORDS, *[_word(rng)] * 20]) + " "
+
+
 def _ending(usual: tuple[str, ...], rng: random.Random) -> str:
-    return rng.choice(_MARKS) * rng.randint(1, 3) + " " if rng.random() < 0.08 else rng.choice(usual)
+    return rng.choice(_MARKS) * rng.randint(1, 3) + " " if rng.random() < 0.06 else rng.choice(usual)
 
 
 def _word(rng: random.Random, letters: str = _LETTERS, shortest: int = 2) -> str:
@@ -66,12 +112,23 @@ def _word(rng: random.Random, letters: str = _LETTERS, shortest: int = 2) -> str
 
 
 def _fill_in(form: str, rng: random.Random) -> str:
+    separator, gap, brackets = rng.choice(_SEPARATORS), rng.choice(("", " ")), rng.choice(("[]", "()"))
     makers = {
+        "_": lambda: separator if rng.random() < 0.75 else rng.choice(_SEPARATORS),
+        "T": lambda: gap + "at".join(brackets) + gap,
+        "O": lambda: gap + "dot".join(brackets) + gap,
         "#": lambda: rng.choice(string.digits),
+        "%": lambda: rng.choice(string.digits[1:]),
+        "I": lambda: rng.choice("3456"),
         "~": lambda: rng.choice(string.digits + "abcdef"),
         "^": lambda: rng.choice(string.digits + string.ascii_uppercase),
         "N": lambda: str(rng.randrange(rng.choice((10, 256, 256, 256)))),
+        "Y": lambda: str(rng.randrange(rng.choice((1900, 2000)), 2040)),
+        "M": lambda: f"{rng.randint(1, rng.choice((12, 31))):02}",
+        "H": lambda: f"{rng.randrange(16 ** rng.choice((1, 2, 3, 4, 4, 4))):x}",
         "W": lambda: _word(rng),
         "D": lambda: rng.choice(_DOMAINS),
     }
+    area, subscriber = rng.choice(_NUMBER_PLANS)
+    form = form.replace("A", area).replace("S", subscriber)
     return "".join(makers[mark]() if mark in makers else mark for mark in form)

@@ -21,9 +21,10 @@ _WINDOWS_AT_ONCE = 512
 _TRAINING_WINDOW, _TRAINING_BATCH = 72, 48
 _TRANSITION_LIMIT = 1.0
 
-# Characters are read as ASCII, with one symbol for all digits, no case, and `?` for everything else.
+# Characters are read as ASCII without case, and `?` for everything else. Of the digits, only those that begin trunk
+# codes, years and timestamps have symbols of their own.
 _SYMBOLS = 128
-_FOLD_DIGITS = bytes.maketrans(b"123456789", b"0" * 9)
+_FOLD_DIGITS = bytes.maketrans(b"3456789", b"3" * 7)
 _PADDING = b"\n"
 
 
@@ -65,18 +66,23 @@ class SpanTagger:
     weights: Weights
 
     @classmethod
-    def fit(cls, examples: Sequence[Example], steps: int = 450, seed: int = 0) -> "SpanTagger":
-        """Train on texts with labelled spans. Half of each batch is cut around a span, and half anywhere."""
+    def fit(cls, examples: Sequence[Example], steps: int = 900, seed: int = 0) -> "SpanTagger":
+        """Train on texts with labelled spans.
+
+        Half of each batch is cut around spans, a third around digits outside them, which are the hard negatives,
+        and the rest anywhere.
+        """
         kinds = tuple(sorted({kind for _, spans in examples for kind, _, _ in spans}))
         rng = np.random.default_rng(seed)
         weights = Weights.random(len(kinds) + 1, rng)
         symbols, tags, centres = _training_stream(examples, kinds)
+        decoys = np.append(np.flatnonzero(np.isin(symbols, list(b"0123")) & (tags == 0)), 0)
         optimiser = Adam(weights, rate=0.03, steps=steps)
         for _ in range(steps if kinds else 0):
-            half, reach = _TRAINING_BATCH // 2, _TRAINING_WINDOW // 4
-            around = rng.choice(centres, half) - _TRAINING_WINDOW // 2 + rng.integers(-reach, reach, half)
-            places = np.append(around, rng.integers(0, len(symbols), half)) + np.arange(_TRAINING_WINDOW)[:, None]
-            places %= len(symbols)
+            pools = (centres, 2), (decoys, 3), (len(symbols), 6)
+            around = np.concatenate([rng.choice(pool, _TRAINING_BATCH // share) for pool, share in pools])
+            starts = around - rng.integers(_TRAINING_WINDOW // 3, 2 * _TRAINING_WINDOW // 3, len(around))
+            places = (starts + np.arange(_TRAINING_WINDOW)[:, None]) % len(symbols)
             _, gradients = loss_and_gradients(weights, symbols[places], tags[places])
             norm = np.sqrt(sum(np.square(gradient).sum() for gradient in gradients))
             optimiser.step([gradient / max(norm, _TRAINING_BATCH) for gradient in gradients])

@@ -8,9 +8,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from gridtally.llm import crf, pii, queries
+from gridtally.llm import tagger as tagging
 from gridtally.llm.pii_examples import starter_examples
 from gridtally.llm.tagger import Weights, loss_and_gradients
-from tests.llm import brute_force
+from tests.llm import annotated, brute_force
 from tests.llm.support import LONG_TEXT, ODD_ROWS, assert_passes_through, documents, prose
 from tests.support import records
 
@@ -71,6 +72,31 @@ def test_held_out_spans_are_found_and_prose_is_left_alone(tagger):
     assert tagger.find([LONG_TEXT, ""]) == [[], []]
 
 
+@pytest.mark.parametrize("name", ["DEVELOPMENT", "UNSEEN_FORMS"])
+def test_precision_and_recall_on_hand_marked_sentences(spark, tagger, name):
+    texts, marked = zip(*map(annotated.parsed, getattr(annotated, name)))
+    rows = pii.find_personal_data(documents(spark, enumerate(texts)), tagger).collect()
+    found = {(row.doc_id, *span[:3]) for row in rows for span in row.pii_spans if not span.by_pattern}
+    expected = {(number, *span) for number, spans in enumerate(marked) for span in spans}
+    # Training differs a little between processors; precision is usually 1 and recall 0.9 or more.
+    assert len(found & expected) >= 0.85 * max(len(found), len(expected))
+
+
+def test_harmless_numbers_and_cards_with_a_wrong_check_digit_stay(spark, tagger):
+    docs = documents(spark, enumerate([*annotated.HARMLESS, "The card 4242 4242 4242 4241 is no card."]))
+    assert records(pii.redact_personal_data(docs, tagger)) == records(docs)
+
+
+def test_windows_give_the_spans_of_one_pass_over_the_whole_text(tagger):
+    text = " ".join(f"{prose(7 + number % 5, number)} Tel (030) 555-01{number:02} or" for number in range(40))
+    symbols = np.frombuffer(tagging._encode(f"{chr(10) * 32}{text}{chr(10) * 32}"), np.uint8)
+    scores = tagging._scores(tagger.weights, symbols[:, None], margin=32)[:, :, 0]
+    tags = np.zeros(len(text), int)
+    for kind, start, end in tagger.find([text])[0]:
+        tags[start:end] = tagger.kinds.index(kind) + 1
+    assert tags.any() and np.array_equal(tags, crf.best_paths(scores, np.array([0]), tagger.weights.transitions))
+
+
 def test_a_span_is_found_wherever_windows_meet(tagger):
     starts = range(235, 262)
     texts = [prose(60)[: start - 1] + " (030) 555-0142 " + prose(60) for start in starts]
@@ -91,15 +117,17 @@ def test_the_tagger_adds_to_the_patterns_and_both_are_redacted(spark, tagger):
     assert redacted == f"{LONG_TEXT} 😀 write to [email] or call [phone] from [phone] today"
 
 
-def test_a_tagger_learns_a_new_kind_from_a_table(spark):
+@pytest.mark.parametrize(("kind", "form"), [("badge", "ID-{:06}"), ("postcode", "{:05}")])
+def test_a_tagger_learns_a_new_kind_from_a_table_however_short_its_spans(spark, kind, form):
     def example(number):
-        before = prose(3 + number % 9, number) + " "
-        return f"{before}ID-{number * 7919 % 10**6:06} {prose(6, -number)}", [("badge", len(before), len(before) + 9)]
+        before, value = prose(3 + number % 9, number) + " ", form.format(number * 7919 % 10**5)
+        return f"{before}{value} {prose(6, -number)}", [(kind, len(before), len(before + value))]
 
     schema = "text string, spans array<struct<kind: string, start: long, end: long>>"
     labelled = spark.createDataFrame([*map(example, range(200)), (None, None)], schema)
     text, spans = example(999)
-    assert pii.train_tagger(labelled, steps=120).find([text]) == [spans]
+    found = pii.find_personal_data(documents(spark, [(1, text)]), pii.train_tagger(labelled, steps=120))
+    assert records(found, "pii_spans") == [([(*spans[0], False)],)]
     assert pii.train_tagger(labelled.limit(0)).find([text]) == [[]]
 
 
