@@ -3,6 +3,7 @@
 Only digests and offsets are shuffled to find the repeats; the texts are read again to cut them out.
 """
 
+from codecs import BOM_UTF32_BE
 from collections.abc import Iterator
 from functools import partial
 from typing import Literal
@@ -15,11 +16,11 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridtally.llm.frames import unused_name
+from gridtally.llm.frames import let, unused_name
 from gridtally.llm.ragged import ranges, run_starts, text_slices
 from gridtally.llm.words import NON_ALPHANUMERIC, WHITE_SPACE, Words, hash_sequences, mix, split_words
 from gridtally.llm.workers import map_batches
-from gridtally.sources.scratch import materialize
+from gridtally.sources.scratch import materialize, materialize_step
 
 Unit = Literal["paragraph", "line", "sentence", "phrase"]
 
@@ -53,9 +54,7 @@ def remove_repeated_units(docs: DataFrame, unit: Unit = "phrase", min_words: int
     rank = F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_RANK))
     document = (rank.alias("rank"), F.xxhash64("text").alias("text_hash"))
     units = map_batches(docs.select(*document, "text"), partial(_unit_rows, unit=unit), _UNIT_SCHEMA)
-    place = F.rank().over(Window.partitionBy("digest").orderBy(*_DOCUMENT, "first_word"))
-    repeats = units.withColumn("place", place).where("beaten OR place > 1")
-    cuts = materialize(_long_runs(repeats, min_words), "repeated-units")
+    cuts = materialize_step(docs.sparkSession, "repeated-units", lambda: _long_runs(_repeats(units), min_words))
 
     name = unused_name(docs, "cuts")
     found = F.col(name)
@@ -69,6 +68,16 @@ def remove_repeated_units(docs: DataFrame, unit: Unit = "phrase", min_words: int
     return docs.join(cuts.select(F.struct("*").alias(name)), matches, "left").withColumns(added).drop(name)
 
 
+def _repeats(units: DataFrame) -> DataFrame:
+    """All but the earliest unit of each digest. That is a minimum, which every task takes before the shuffle."""
+    units, place = materialize(units, "units"), F.struct(*_DOCUMENT, "first_word")
+    contenders = units.where("NOT beaten")
+    earliest = contenders.groupBy("digest").agg(F.min(place).alias("earliest"), F.count("*").alias("times"))
+    # Stored first, because Spark splits a hot key only in a join of two plain inputs.
+    later = contenders.join(materialize(earliest.where("times > 1"), "earliest"), "digest")
+    return later.where(place > F.col("earliest")).select(units.columns).union(units.where("beaten"))
+
+
 def _long_runs(repeats: DataFrame, min_words: int) -> DataFrame:
     """Per document, the spans of touching or overlapping repeats that are long enough to go."""
     in_order = Window.partitionBy(*_DOCUMENT).orderBy("start")
@@ -83,16 +92,21 @@ def _long_runs(repeats: DataFrame, min_words: int) -> DataFrame:
 
 
 def _without_spans(text: Column, spans: Column) -> Column:
+    """Cut a copy with four bytes to the character. In the text itself, each cut would be sought from the start."""
     starts, ends = F.array_prepend(spans["end"], 0), F.array_append(spans["start"], F.length(text))
-    kept = F.zip_with(starts, ends, lambda start, end: F.substring(text, start + 1, end - start))
-    return F.when(F.size(spans) == 0, text).otherwise(F.array_join(kept, ""))
 
+    def kept(wide: Column) -> Column:
+        def piece(start: Column, end: Column) -> Column:
+            characters = F.substring(wide, 4 * start + 1, 4 * (end - start))
+            return F.decode(F.concat(F.lit(BOM_UTF32_BE), characters), "UTF-32")
 
-def _unit_rows(batches: Iterator[pa.RecordBatch], unit: Unit) -> Iterator[pa.RecordBatch]:
-    """The units of each batch. A run of units `beaten` within it is one row with a digest of its own.
+        return F.array_join(F.zip_with(starts, ends, piece), "")
 
-    So a hot line sends one row per batch to its group, and copies within a batch send one row each.
-    """
+    return F.when(F.size(spans) == 0, text).otherwise(let(F.encode(text, "UTF-32"), kept))
+
+
+def _unit_rows(batches: Iterator[pa.RecordBatch], unit: Unit) -> Iterator[pa.RecordBatch]:
+    """The units of each batch. A run of units that are `beaten` within it is one row, and needs no further contest."""
     for batch in batches:
         keys = np.column_stack([batch[name].to_numpy() for name in _DOCUMENT])
         ranked, first_rows = np.unique(keys, axis=0, return_index=True)
@@ -102,8 +116,7 @@ def _unit_rows(batches: Iterator[pa.RecordBatch], unit: Unit) -> Iterator[pa.Rec
         first = np.flatnonzero(~beaten | run_starts(beaten) | run_starts(row))
         last = np.append(first, len(row))[1:] - 1
         ranks, text_hashes = ranked[row[first]].T
-        spread = mix(digest[first] + (text_hashes ^ ranks ^ first).view(np.uint64))
-        key = np.where(beaten[first], spread, digest[first]).view(np.int64)
+        key = digest[first].view(np.int64)
         measures = first_word[first], np.add.reduceat(sizes, first), start[first], end[last]
         columns = [key, ranks, text_hashes, *(values.astype(np.int32) for values in measures), beaten[first]]
         yield pa.record_batch(columns, names=[field.split()[0] for field in _UNIT_SCHEMA.split(", ")])

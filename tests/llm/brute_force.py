@@ -3,7 +3,7 @@
 import hashlib
 import re
 from collections import Counter, defaultdict
-from itertools import combinations
+from itertools import combinations, pairwise
 
 SPACED_WORD = re.compile(r"[^\x20\x09-\x0D]+")
 BARE_WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -57,6 +57,25 @@ def quality_counts(text):
     return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), repeated, failed
 
 
+def passes_line_rules(text, boilerplate):
+    """Whether a text keeps at least 60% of its word characters when the lines that aren't prose are removed."""
+
+    def is_prose(line, words):
+        short = len(words) < 20
+        return (
+            4 * sum(word in ("|", ">", "/", "»", "›", "·", "•") for word in words) <= len(words)
+            and not (short and any(phrase in line.lower() for phrase in boilerplate))
+            and sum(map(line.count, "#*$%&|<>")) <= len(words)
+            and (len(words) < 3 or any(map(str.islower, line)))
+            and (len(words) < 4 or 2 * sum(a == b for a, b in pairwise(words)) <= len(words))
+            and (words[-1].rstrip("\"')]").endswith((".", "!", "?")) or not short and any(map(line.count, ".!?")))
+        )
+
+    lines = [(line, words) for line in (text or "").split("\n") if (words := SPACED_WORD.findall(line))]
+    sizes = [(len("".join(words)), is_prose(line, words)) for line, words in lines]
+    return 100 * sum(size for size, stays in sizes if stays) >= 60 * sum(size for size, _ in sizes)
+
+
 def near_duplicate_groups(docs):
     """(doc_id, n_shingles, component_id, kept), from every pair that shares a shingle."""
     sets = {doc_id: set(windows(SPACED_WORD.findall(ascii_lower(text)), 5)) for doc_id, text in docs}
@@ -117,24 +136,38 @@ def units_of(text, unit):
         yield pending
 
 
-def without_repeats(docs, unit, min_words):
-    """Each text without its long runs of units that came earlier, by id."""
+def phrases_of(sentence, gap_hashes):
+    """(text, word count, what it is compared by) of each phrase. Without `gap_hashes`, the sentence stays whole."""
+    matches = list(BARE_WORD.finditer(ascii_lower(sentence)))
+    words, cuts = tuple(match[0].lower() for match in matches), set()
+    hashes = gap_hashes(words) if gap_hashes and len(words) > 14 else []
+    for first in range(len(hashes) - 13):
+        cuts.add(min(range(first, first + 14), key=hashes.__getitem__) + 1)
+    places = {0: 0, len(words): len(sentence)} | {cut: matches[cut].start() for cut in cuts}
+    for first, last in pairwise([0, *sorted(cuts), len(words)]):
+        compared = min(max(last - first, 8), len(words))
+        start = min(first, len(words) - compared)
+        yield sentence[first and places[first] : places[last]], last - first, (words[start:][:compared], first - start)
+
+
+def without_repeats(docs, unit, min_words, gap_hashes=None):
+    """Each text without its long runs of units that came earlier, by id. With `gap_hashes`, units are phrases."""
     seen, cleaned = set(), {}
     for doc_id, text in sorted(docs):
         units, lead = [], ""
-        for part in units_of(text, unit):
-            if words := tuple(BARE_WORD.findall(part.lower())):
-                units.append([lead + part, words, words in seen])
-                seen.add(words)
+        for part, size, key in (phrase for whole in units_of(text, unit) for phrase in phrases_of(whole, gap_hashes)):
+            if size:
+                units.append([lead + part, size, key in seen])
+                seen.add(key)
                 lead = ""
             elif units:
                 units[-1][0] += part
             else:
                 lead += part
         kept, run = lead, []
-        for part, words, repeated in [*units, ("", (), False)]:
+        for part, words, repeated in [*units, ("", 0, False)]:
             if repeated:
-                run.append((part, len(words)))
+                run.append((part, words))
                 continue
             if sum(size for _, size in run) < min_words:
                 kept += "".join(earlier for earlier, _ in run)

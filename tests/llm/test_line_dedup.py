@@ -1,9 +1,12 @@
+import time
 from random import Random
 
+import pyarrow as pa
 import pytest
 
 from gridtally.llm import queries
 from gridtally.llm.line_dedup import remove_repeated_units
+from gridtally.llm.words import NON_ALPHANUMERIC, mix, split_words
 from tests.llm import brute_force
 from tests.llm.support import ODD_ROWS, assert_passes_through, documents, prose
 from tests.support import records
@@ -24,6 +27,26 @@ def test_the_sentences_of_the_sample_corpus_equal_brute_force(spark, sample_docs
     assert dict(records(cleaned, "doc_id", "clean_text")) == expected != dict(sample_docs)
 
 
+def test_the_phrases_of_the_sample_corpus_equal_brute_force(spark, sample_dir, sample_docs):
+    def gap_hashes(words):
+        hashes = split_words(pa.array(words), NON_ALPHANUMERIC).hashes
+        return (mix(mix(hashes[:-1]) + hashes[1:]) % 2**32).tolist()
+
+    cleaned = dict(records(queries.repeated_passages(spark, sample_dir), "doc_id", "clean_text"))
+    assert cleaned == brute_force.without_repeats(sample_docs, "sentence", 20, gap_hashes)
+
+
+def test_thirty_thousand_spans_are_cut_from_ten_megabytes_in_one_pass(spark):
+    footer = f"{prose(50, 'footer')}\n"
+    lines = [f"\N{ZERO WIDTH NO-BREAK SPACE}😀 {number} is a line of its own.\n" for number in range(30_001)]
+    docs, started = documents(spark, [(1, footer.join(lines) + footer)]), time.monotonic()
+    (row,) = remove_repeated_units(docs).collect()
+    assert len(row.text.encode()) > 10**7 and len(row.removed_spans) == 30_000
+    assert row.clean_text.split(footer) == [lines[0], "".join(lines[1:])]
+    # Seeking each span from the start of the text takes about a quarter of an hour.
+    assert time.monotonic() - started < 120
+
+
 def test_the_sample_corpus_loses_its_long_repeats_and_its_offsets_restore_it(spark, sample_dir, sample_docs):
     texts, removed = dict(sample_docs), {}
     for row in queries.repeated_passages(spark, sample_dir).collect():
