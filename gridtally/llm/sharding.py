@@ -1,14 +1,15 @@
 """Sharding by balanced label propagation: linked documents gather in one shard, and shards stay equally large.
 
-Linked documents are dealt out evenly. In each sweep they ask for the shard that holds most of their
-neighbours, and quotas admit the most useful moves that overfill no shard. Documents without links
-cannot change the cut, so they wait until the end and fill the room that is left.
+Linked documents are dealt out evenly, each beside its lowest neighbour, so that groups start whole. In each sweep
+they ask for the shard that holds most of their neighbours, and quotas admit the most useful moves that overfill no
+shard. Documents without links cannot change the cut, so they wait until the end and fill the room that is left.
 """
 
+import math
 from collections import Counter
 from collections.abc import Mapping, Sequence
 from functools import reduce
-from itertools import accumulate
+from itertools import accumulate, count, pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,26 +19,38 @@ from gridtally.sources.scratch import materialize, materialize_step
 
 _MIN_BUCKETS = 256
 _ROWS_PER_BUCKET = 100_000
+# A node moves in every other sweep, so this gives each two more turns.
+_SWEEPS_WITHOUT_GAIN = 4
 
 Move = tuple[int, int]
 
 
-def shard_documents(docs: DataFrame, link_on: Sequence[Column | str], shards: int, max_sweeps: int = 10) -> DataFrame:
+def shard_documents(docs: DataFrame, link_on: Sequence[Column | str], shards: int) -> DataFrame:
     """Add `shard` (from 0) and `slot` (gapless from 0 in its shard). Row counts differ by at most one.
 
     Documents that agree in any of the `link_on` expressions, such as a text digest or a host, are linked:
     each with one member of its group, so that a group of n costs n - 1 links. A group that is too large
-    for its shard is split. A null value links nothing. Texts are not looked at, and every row gets its
-    own slot, also if it is repeated or has no id. Other columns pass through; no rows give none. Ties
-    fall by a hash of a row's place in the input, so a differently partitioned input is dealt differently.
+    for its shard is split. A null value links nothing; empty and long ones are like any other. Every row gets
+    its own slot, also if it is repeated or has no id. Other columns pass through; no rows give none. Ties fall
+    by a hash of the whole row, so the same rows get the same places however they are partitioned.
     """
-    name = unused_name(docs, "node")
-    rows = materialize(docs.withColumn(name, F.monotonically_increasing_id()), "shard-rows")
-    nodes = rows.select(F.col(name).alias("node"))
-    no_links = nodes.select("node", F.col("node").alias("neighbour")).limit(0)
-    stars = [_star_links(rows.select(name, key).toDF("node", "key")) for key in link_on]
-    places = partition_graph(nodes, reduce(DataFrame.union, stars, no_links), shards, max_sweeps)
-    return rows.drop("shard", "slot").join(places.withColumnRenamed("node", name), name).drop(name)
+    name = unused_name(docs, "row")
+    rows = materialize(docs.drop("shard", "slot").withColumn(name, F.monotonically_increasing_id()), "shard-rows")
+
+    def place() -> DataFrame:
+        keys = [F.when(F.isnotnull(key), F.xxhash64(key)) for key in link_on]
+        content = F.xxhash64(F.to_json(F.struct("*").dropFields(name)))
+        described = rows.select(name, content, F.array(*keys)).toDF("row", "content", "keys")
+        # Equal rows are interchangeable, so it doesn't matter that the layout decides which copy is which.
+        copies = _numbered(described, ["content"], "row", _buckets(rows.count()))
+        node = F.expr("CAST(content AS DECIMAL(19)) * 1000000000000000BD + number")
+        nodes = materialize(copies.select("row", "keys", node.alias("node")), "shard-nodes")
+        stars = [_star_links(nodes.select("node", F.col("keys")[at].alias("key"))) for at in range(len(keys))]
+        links = reduce(DataFrame.union, stars, nodes.selectExpr("node", "node AS neighbour").limit(0))
+        places = partition_graph(nodes.select("node"), links, shards)
+        return nodes.join(places, "node").select(F.col("row").alias(name), "shard", "slot")
+
+    return rows.join(materialize_step(docs.sparkSession, "shard-places", place), name).drop(name)
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
@@ -46,60 +59,68 @@ def write_shards(sharded: DataFrame, path: str) -> None:
     ordered.write.partitionBy("shard").parquet(path)
 
 
-def partition_graph(nodes: DataFrame, links: DataFrame, shards: int, max_sweeps: int = 10) -> DataFrame:
-    """`node`, `shard` and `slot` for unique integer nodes, given undirected links of `node` and `neighbour`."""
+def partition_graph(nodes: DataFrame, links: DataFrame, shards: int) -> DataFrame:
+    """`node`, `shard` and `slot` for unique numeric nodes, given undirected links of `node` and `neighbour`.
+
+    Sweeps go on until no wish can be granted or the cut has stopped falling, and the smallest cut is kept.
+    """
     if shards < 1:
         raise ValueError("need at least one shard")
 
     def place() -> DataFrame:
-        total = nodes.count()
-        buckets = max(_MIN_BUCKETS, total // _ROWS_PER_BUCKET)
+        sizes = _even_split(nodes.count(), shards)
+        buckets = _buckets(sum(sizes))
         both_ways = links.select("node", "neighbour").union(links.select("neighbour", "node"))
         arcs = materialize(both_ways.where("node != neighbour"), "shard-arcs")
-        linked = arcs.groupBy("node").agg(F.least("node", F.min("neighbour")).alias("pacer"))
-        dealt = _numbered(linked, [], buckets).withColumn("shard", (F.col("number") % shards).cast("int"))
-        state = materialize(dealt.drop("number"), "shard-state")
-        room = [full - taken for full, taken in zip(_even_split(total, shards), _even_split(state.count(), shards))]
-
-        for sweep in range(max_sweeps):
-            wishes = materialize(_wishes(arcs, state, sweep), "shard-wishes")
-            demand = wishes.groupBy("shard", "target").agg(F.count("*"), F.count_if("may_move")).collect()
-            if not move_quotas({(source, target): wish for source, target, wish, _ in demand}, room)[0]:
-                break
-            asked = {(source, target): ready for source, target, _, ready in demand if ready}
-            quotas, room = move_quotas(asked, room)
-            movers = wishes.where("may_move")
-            if quotas != asked:
-                movers = _within_quotas(movers, quotas, buckets)
-            moved = state.join(movers.select("node", "target"), "node", "left")
-            state = materialize(moved.withColumn("shard", F.coalesce("target", "shard")).drop("target"), "shard-state")
-
-        numbered = _numbered(nodes.join(state.drop("pacer"), "node", "left").fillna({"shard": -1}), ["shard"], buckets)
-        return _fill_room(numbered, _even_split(total, shards), room)
+        linked = materialize(arcs.groupBy("node").agg(F.least("node", F.min("neighbour")).alias("pacer")), "linked")
+        shares = _even_split(linked.count(), shards)
+        state = materialize(_dealt(linked, shares, buckets), "shard-state")
+        state, room = _propagate(arcs, state, [size - share for size, share in zip(sizes, shares)], buckets)
+        everyone = nodes.join(state.drop("pacer"), "node", "left").fillna({"shard": -1})
+        return _fill_room(_numbered(everyone, ["shard"], "node", buckets), sizes, room)
 
     return materialize_step(nodes.sparkSession, "shards", place)
 
 
 def move_quotas(demand: Mapping[Move, int], room: Sequence[int]) -> tuple[dict[Move, int], list[int]]:
-    """How many may go from one shard to another, and the room left: opposite wishes swap, the rest need room."""
-    quotas = Counter({move: min(wish, demand.get(move[::-1], 0)) for move, wish in demand.items()})
-    room = list(room)
-    for _ in room:
-        granted = quotas.total()
-        for (source, target), wish in sorted(demand.items()):
-            extra = min(wish - quotas[source, target], room[target])
-            quotas[source, target] += extra
+    """How many may go from one shard to another, and the room left.
+
+    Wishes that form a cycle of shards, such as two opposite ones, make room for each other. The rest need free room.
+    """
+    waiting, room = Counter(demand), list(room)
+    for longest in (2, len(room)):
+        for move in sorted(demand):
+            while waiting[move] and (cycle := _cycle(waiting, move, len(room), longest)):
+                waiting.subtract(dict.fromkeys(cycle, min(waiting[step] for step in cycle)))
+    while possible := [move for move in sorted(+waiting) if room[move[1]]]:
+        for source, target in possible:
+            extra = min(waiting[source, target], room[target])
+            waiting[source, target] -= extra
             room[target] -= extra
             room[source] += extra
-        if quotas.total() == granted:
-            break
-    return dict(+quotas), room
+    return dict(Counter(demand) - waiting), room
+
+
+def _cycle(waiting: Counter, move: Move, shards: int, longest: int) -> list[Move]:
+    """The shortest cycle of at most `longest` waiting moves that begins with a move, or none."""
+    paths, unseen = [list(move)], set(range(shards)) - set(move)
+    for path in paths:
+        if waiting[path[-1], path[0]]:
+            return list(pairwise([*path, path[0]]))
+        onward = sorted(shard for shard in unseen if waiting[path[-1], shard]) if len(path) < longest else []
+        paths += [[*path, shard] for shard in onward]
+        unseen -= set(onward)
+    return []
 
 
 def _even_split(total: int, shards: int) -> list[int]:
     return [total // shards + (shard < total % shards) for shard in range(shards)]
 
 
+def _buckets(rows: int) -> int:
+    return max(_MIN_BUCKETS, rows // _ROWS_PER_BUCKET)
+
+
 def _star_links(keyed: DataFrame) -> DataFrame:
     groups = keyed.dropna().groupBy("key").agg(F.min("node").alias("neighbour"), F.count("*").alias("members"))
     # Stored first, because Spark splits a hot key only in a join of two plain inputs.
@@ -107,43 +128,80 @@ def _star_links(keyed: DataFrame) -> DataFrame:
     return keyed.join(hubs, "key").select("node", "neighbour")
 
 
-def _wishes(arcs: DataFrame, state: DataFrame, sweep: int) -> DataFrame:
-    """The nodes that have more neighbours in a `target` shard than in their own, with that `gain`.
+def _dealt(linked: DataFrame, shares: list[int], buckets: int) -> DataFrame:
+    """Queue the linked nodes up, those of one `pacer` together, and give each `shard` its share of the queue."""
+    sizes = linked.groupBy("pacer").agg(F.count("*").alias("members"))
+    groups = _numbered(sizes, [], "pacer", buckets, weight="members").selectExpr("pacer", "number AS ahead")
+    queue = _numbered(linked, ["pacer"], "node", buckets).join(materialize(groups, "shard-groups"), "pacer")
+    return queue.select("node", "pacer", _portion(F.col("ahead") + F.col("number"), shares).alias("shard"))
+
+
+def _propagate(arcs: DataFrame, state: DataFrame, room: list[int], buckets: int) -> tuple[DataFrame, list[int]]:
+    """The state with the smallest cut that the sweeps reach, and the room that it leaves."""
+    best, best_cut, best_sweep = (state, room), math.inf, 0
+    for sweep in count():
+        parted, wishing = materialize(_parted(arcs, state, sweep), "shard-wishes"), F.col("gain") > 0
+        tallies = F.sum("cut"), F.count_if(wishing), F.count_if(wishing & F.col("may_move"))
+        demand = {tuple(row[:2]): row[2:] for row in parted.groupBy("shard", "target").agg(*tallies).collect()}
+        cuts, wishes, ready = (+Counter({move: row[at] for move, row in demand.items()}) for at in range(3))
+        if cuts.total() < best_cut:
+            best, best_cut, best_sweep = (state, room), cuts.total(), sweep
+        if sweep - best_sweep >= _SWEEPS_WITHOUT_GAIN or not move_quotas(wishes, room)[0]:
+            return best
+        quotas, room = move_quotas(ready, room)
+        if quotas:
+            movers = parted.where(wishing & F.col("may_move"))
+            movers = movers if quotas == dict(ready) else _within_quotas(movers, quotas, buckets)
+            moved = state.join(movers.select("node", "target"), "node", "left")
+            state = materialize(moved.withColumn("shard", F.coalesce("target", "shard")).drop("target"), "shard-state")
+
+
+def _parted(arcs: DataFrame, state: DataFrame, sweep: int) -> DataFrame:
+    """The nodes with `cut` links, the `target` shard of most of their neighbours, and the `gain` of moving there.
 
     Two neighbours that moved at once would only trade places. So a node moves in every other sweep, in
     turn with its `pacer`, the lowest of its neighbours; who starts is drawn anew every two sweeps.
     """
     shown = state.select(F.col("node").alias("neighbour"), F.col("shard").alias("target"))
     votes = arcs.join(shown, "neighbour").groupBy("node", "target").count().join(state, "node")
+    at_home = F.sum(F.when(F.col("target") == F.col("shard"), F.col("count")).otherwise(0))
     tally = votes.groupBy("node", "pacer", "shard").agg(
         F.max_by("target", F.struct("count", F.xxhash64("pacer", "target", F.lit(sweep)))).alias("target"),
-        (F.max("count") - F.sum(F.when(F.col("target") == F.col("shard"), F.col("count")).otherwise(0))).alias("gain"),
+        (F.max("count") - at_home).alias("gain"),
+        (F.sum("count") - at_home).alias("cut"),
     )
     pacer_moves = F.pmod(F.xxhash64("pacer", F.lit(sweep // 2)), F.lit(2)) == sweep % 2
-    return tally.where("gain > 0").withColumn("may_move", pacer_moves == (F.col("pacer") == F.col("node")))
+    return tally.where("cut > 0").withColumn("may_move", pacer_moves == (F.col("pacer") == F.col("node")))
 
 
 def _within_quotas(movers: DataFrame, quotas: Mapping[Move, int], buckets: int) -> DataFrame:
     rows = [(*move, quota) for move, quota in quotas.items()]
     limits = movers.sparkSession.createDataFrame(rows, "shard int, target int, quota long")
-    queue = _numbered(movers.withColumn("loss", -F.col("gain")), ["shard", "target"], buckets, first_by=["loss"])
+    queue = _numbered(movers.withColumn("loss", -F.col("gain")), ["shard", "target"], "node", buckets, ["loss"])
     return queue.join(F.broadcast(limits), ["shard", "target"]).where("number < quota")
 
 
-def _numbered(rows: DataFrame, groups: list[str], buckets: int, first_by: Sequence[str] = ()) -> DataFrame:
-    """Add a gapless `number` per group. Rows are counted off in hash buckets, so no task sorts a whole group."""
-    cell = [*groups, *first_by, "bucket"]
-    rows = rows.withColumn("bucket", F.pmod(F.xxhash64("node"), F.lit(buckets)))
-    earlier = Window.partitionBy(*groups).orderBy(*first_by, "bucket")
-    starts = rows.groupBy(cell).count().select(*cell, (F.sum("count").over(earlier) - F.col("count")).alias("before"))
-    number = F.col("before") + F.row_number().over(Window.partitionBy(*cell).orderBy("node")) - 1
+def _numbered(
+    rows: DataFrame, groups: list[str], unique: str, buckets: int, first_by: Sequence[str] = (), weight: str = "1"
+) -> DataFrame:
+    """Add `number`: the `weight` of a group's rows before this one. No task sorts more than a hash bucket of it."""
+    cell, own = [*groups, *first_by, "bucket"], F.expr(weight)
+    rows = rows.withColumn("bucket", F.pmod(F.xxhash64(unique), F.lit(buckets)))
+    before = F.sum("total").over(Window.partitionBy(*groups).orderBy(*first_by, "bucket")) - F.col("total")
+    starts = rows.groupBy(cell).agg(F.sum(own).alias("total")).select(*cell, before.alias("before"))
+    number = F.col("before") + F.sum(own).over(Window.partitionBy(*cell).orderBy(unique)) - own
     return rows.join(starts, cell).withColumn("number", number).drop("bucket", "before")
 
 
+def _portion(number: Column, sizes: list[int]) -> Column:
+    """Which of consecutive portions of these sizes holds a number."""
+    return F.size(F.filter(F.lit(list(accumulate(sizes))), lambda end: end <= number))
+
+
 def _fill_room(numbered: DataFrame, sizes: list[int], room: list[int]) -> DataFrame:
     """Pour the nodes of shard -1 into the free slots, shard after shard."""
     waiting, number, ends = F.col("shard") < 0, F.col("number"), F.lit(list(accumulate(room)))
-    shard = F.size(F.filter(ends, lambda end: end <= number))
+    shard = _portion(number, room)
     return numbered.select(
         "node",
         F.when(waiting, shard).otherwise(F.col("shard")).alias("shard"),

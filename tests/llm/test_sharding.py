@@ -1,7 +1,9 @@
 import zlib
 from collections import Counter, defaultdict
 from itertools import combinations
+from random import Random
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -38,12 +40,39 @@ def test_a_group_too_large_for_a_shard_fills_one_and_spills_over(spark):
 def test_cliques_gather_by_swaps_when_no_shard_has_room(spark):
     links = [pair for first in range(0, 120, 6) for pair in combinations(range(first, first + 6), 2)]
     nodes = spark.range(120).toDF("node")
-    rows = partition_graph(nodes, frame(spark, "node bigint, neighbour bigint", links), 3, max_sweeps=6).collect()
+    rows = partition_graph(nodes, frame(spark, "node bigint, neighbour bigint", links), 3).collect()
     shard = {row.node: row.shard for row in rows}
     assert_even_and_gapless(rows, 3)
     assert sum(shard[a] != shard[b] for a, b in links) < 0.25 * len(links)
 
 
+def test_groups_stay_whole_in_full_shards_and_the_layout_changes_nothing(spark):
+    rows = [(number % 4000, f"text {number % 800}") for number in range(4003)]
+    first, second = (shard_documents(documents(spark, rows, partitions=n), ["text"], 8).collect() for n in (1, 7))
+    assert_even_and_gapless(first, 8)
+    assert sorted(first) == sorted(second) and len({(row.text, row.shard) for row in first}) <= 800 + 7
+
+
+@pytest.mark.parametrize("seed", range(2))
+def test_two_loose_communities_get_the_best_cut_of_all(spark, seed):
+    random = Random(seed)
+    left = set(random.sample(range(16), 8))
+    links = [(a, b) for a, b in combinations(range(16), 2) if random.random() < (0.1, 0.75)[(a in left) == (b in left)]]
+
+    def cut(half):
+        return sum((a in half) != (b in half) for a, b in links)
+
+    rows = partition_graph(spark.range(16).toDF("node"), frame(spark, "node bigint, neighbour bigint", links), 2)
+    assert cut({node for node, shard, _ in rows.collect() if shard}) == min(map(cut, combinations(range(16), 8)))
+
+
+def test_wishes_around_a_cycle_are_granted_without_any_room():
+    assert move_quotas({(0, 1): 5, (1, 2): 3, (2, 0): 4, (2, 3): 9}, [0] * 4) == (
+        {(0, 1): 3, (1, 2): 3, (2, 0): 3},
+        [0] * 4,
+    )
+
+
 @settings(deadline=None, database=None)
 @given(
     st.dictionaries(st.permutations(range(4)).map(lambda order: tuple(order[:2])), st.integers(1, 9)),
