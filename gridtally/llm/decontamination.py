@@ -1,24 +1,24 @@
 """Finding benchmark text in a corpus with a distributed positional inverted index.
 
 The index is partitioned by document: a row holds the postings of a few megabytes of text. So the list
-of even the most frequent word is spread over all tasks, and neither indexing nor searching shuffles it.
+of even the most frequent word is spread over all tasks, and indexing shuffles nothing.
 A stored index can be searched again for every new benchmark.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import chain, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridtally.llm.frames import DOCUMENT_KEY_TYPE, document_key, filter_by_key
 from gridtally.llm.postings import Phrases, Postings, Segment
-from gridtally.llm.ragged import MEGABYTE, list_array, packed_array, text_slices
+from gridtally.llm.ragged import MEGABYTE, list_array, packed_array, run_starts, text_slices, unpacked
 from gridtally.llm.words import NON_ALPHANUMERIC, split_words
-from gridtally.llm.workers import map_batches
-from gridtally.sources.files import append_parquet
+from gridtally.llm.workers import Batches, map_batches
 from gridtally.sources.scratch import materialize, materialize_step, scratch_folder
 
 _INDEX_SCHEMA = (
@@ -43,28 +43,34 @@ def build_index(docs: DataFrame, path: str | None = None, segment_bytes: int = 4
     path = path or f"{scratch_folder(spark, 'word-index')}/segments"
     keyed = docs.select(document_key().alias("document"), "text")
     segments = map_batches(keyed, partial(_segment_rows, segment_bytes=segment_bytes), _INDEX_SCHEMA)
+    segments = segments.withColumn("segment", F.monotonically_increasing_id())
     segments.write.options(**_INDEX_LAYOUT).parquet(path)
-    return spark.read.schema(_INDEX_SCHEMA).parquet(path)
+    return spark.read.schema(segments.schema).parquet(path)
 
 
 def find_matches(
     index: DataFrame, benchmark: DataFrame, window: int = 10, slack: int = 0, block_words: int = 200_000
 ) -> DataFrame:
-    """The stretches of documents that windows of benchmark items (`item_id`, `text`) cover.
+    """The stretches of documents that windows of benchmark items (`item_id`, `text`) cover. They may overlap.
 
     A window is `window` consecutive words of an item, or all words of a shorter one. It matches where its
     words occur in order with at most `slack` other words among them; 0 finds exact phrases. Returns
-    `document` (its `doc_id` and `text_hash`), `item_id` as a string, and `start` and exclusive `end` in
-    words. The items are broadcast in blocks of about `block_words`. Each block scans the index once and stores
-    its matches before the next is built, so neither memory nor the plan grows with the number of items.
+    `document` (its `doc_id` and `text_hash`), `item_id` as a string, and `start` and exclusive `end` in words.
+
+    The positions are scanned once, whatever the benchmark's size. One of up to `block_words` is broadcast. The
+    windows of a larger one stay on the executors, and each is sent to the segments that hold its rarest term.
     """
     if window < 1 or slack < 0:
         raise ValueError("need window >= 1 and slack >= 0")
-    spark = index.sparkSession
-    path = scratch_folder(spark, "benchmark-matches")
-    for block in _phrase_blocks(benchmark, window, block_words):
-        append_parquet(map_batches(index, partial(_match_rows, phrases=block, slack=slack), _MATCH_SCHEMA), path)
-    return spark.read.schema(_MATCH_SCHEMA).parquet(path)
+    texts = benchmark.select(F.col("item_id").cast("string"), "text")
+    items = map_batches(texts, _item_rows, "item_id string, words array<long>").where(F.size("words") > 0)
+    items = materialize(items.withColumn("item", F.monotonically_increasing_id()), "benchmark-items")
+    if (items.agg(F.sum(F.size("words"))).first()[0] or 0) <= block_words:
+        blocks = list(_phrase_blocks(items.select("item_id", "words").collect(), window, block_words))
+        return map_batches(index, partial(_match_everywhere, blocks=blocks, slack=slack), _MATCH_SCHEMA)
+    both = index.unionByName(_routed(index, items, window), allowMissingColumns=True)
+    ordered = both.repartition("segment").sortWithinPartitions("segment", F.isnotnull("words"))
+    return map_batches(ordered, partial(_match_routed, window=window, slack=slack, limit=block_words), _MATCH_SCHEMA)
 
 
 def contamination_report(index: DataFrame, matches: DataFrame) -> DataFrame:
@@ -111,14 +117,34 @@ def _covered(spans: Column) -> Column:
     return F.aggregate(spans, F.struct(zero.alias("size"), zero.alias("reach")), add)["size"]
 
 
-def _phrase_blocks(benchmark: DataFrame, window: int, block_words: int) -> Iterator[Phrases]:
-    items = benchmark.select(F.col("item_id").cast("string"), "text")
+def _routed(index: DataFrame, items: DataFrame, window: int) -> DataFrame:
+    """The `segment`, `item_id` and `words` of each run of windows that share their rarest term, where it occurs."""
+    words = items.select("item", F.posexplode("words").alias("place", "term"))
+    listed = map_batches(index.select("segment", "terms"), _term_rows, "segment long, terms array<long>")
+    listed = listed.select("segment", F.explode("terms").alias("term"))
+    held = materialize(listed.join(materialize(words.select("term").distinct(), "terms"), "term"), "term-segments")
+    counted = words.join(materialize(held.groupBy("term").count(), "term-spread"), "term", "left")
+
+    ahead = Window.partitionBy("item").orderBy("place").rowsBetween(0, window - 1)
+    rarest = F.min(F.struct(F.coalesce("count", F.lit(0)), "place", "term")).over(ahead)
+    windows = counted.withColumns({"rarest": rarest, "size": F.count("*").over(ahead)})
+    runs = windows.where((F.col("size") == window) | (F.col("place") == 0)).groupBy("item", "rarest")
+    runs = runs.agg(F.struct("rarest.term", F.min("place").alias("first"), F.count("*").alias("windows")).alias("run"))
+
+    def cut(run: Column) -> Column:
+        return F.struct(run["term"], F.slice("words", run["first"] + 1, run["windows"] + window - 1))
+
+    own_runs = items.join(runs.groupBy("item").agg(F.collect_list("run").alias("runs")), "item")
+    stretches = own_runs.select("item_id", F.inline(F.transform("runs", cut))).toDF("item_id", "term", "words")
+    return materialize(stretches, "stretches").join(held, "term").drop("term")
+
+
+def _phrase_blocks(items: Iterable[tuple[str | None, list[int]]], window: int, block_words: int) -> Iterator[Phrases]:
     ids, words, size = [], [], 0
-    for item_id, packed in map_batches(items, _item_rows, "item_id string, words binary").toLocalIterator():
-        if packed:
-            ids.append(item_id)
-            words.append(np.frombuffer(packed, np.uint64))
-            size += len(words[-1])
+    for item_id, hashes in items:
+        ids.append(item_id)
+        words.append(np.array(hashes, np.int64).view(np.uint64))
+        size += len(hashes)
         if size >= block_words:
             yield Phrases(ids, words, window)
             ids, words, size = [], [], 0
@@ -126,15 +152,20 @@ def _phrase_blocks(benchmark: DataFrame, window: int, block_words: int) -> Itera
         yield Phrases(ids, words, window)
 
 
-def _item_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _item_rows(batches: Batches) -> Batches:
     for batch in batches:
         for rows, texts in text_slices(batch["text"]):
             words = split_words(texts, NON_ALPHANUMERIC)
-            columns = [batch["item_id"][rows], packed_array(words.offsets, words.hashes)]
+            columns = [batch["item_id"][rows], list_array(words.offsets, words.hashes.view(np.int64))]
             yield pa.record_batch(columns, names=["item_id", "words"])
 
 
-def _segment_rows(batches: Iterator[pa.RecordBatch], segment_bytes: int) -> Iterator[pa.RecordBatch]:
+def _term_rows(batches: Batches) -> Batches:
+    for batch in batches:
+        yield batch.set_column(1, "terms", list_array(*unpacked(batch["terms"], np.int64)))
+
+
+def _segment_rows(batches: Batches, segment_bytes: int) -> Batches:
     for batch in batches:
         for rows, texts in text_slices(batch["text"], segment_bytes):
             words = split_words(texts, NON_ALPHANUMERIC)
@@ -143,12 +174,31 @@ def _segment_rows(batches: Iterator[pa.RecordBatch], segment_bytes: int) -> Iter
             yield pa.record_batch([*per_document, *postings], names=["documents", "word_counts", *Postings._fields])
 
 
-def _match_rows(batches: Iterator[pa.RecordBatch], phrases: Phrases, slack: int) -> Iterator[pa.RecordBatch]:
-    item_ids = pa.array(phrases.item_ids, pa.string())
+def _match_everywhere(batches: Batches, blocks: list[Phrases], slack: int) -> Batches:
     for batch in batches:
         for row in range(len(batch)):
-            postings = Postings.from_bytes(*(batch[name][row].as_buffer() for name in Postings._fields))
-            segment = Segment(postings, batch["word_counts"][row].values.to_numpy())
-            doc, item, start, end = segment.search(phrases, slack)
-            columns = [batch["documents"][row].values.take(doc), item_ids.take(item), start, end]
-            yield pa.record_batch(columns, names=["document", "item_id", "start", "end"])
+            yield from _search(batch[row : row + 1], blocks, slack)
+
+
+def _match_routed(batches: Batches, window: int, slack: int, limit: int) -> Batches:
+    """Each segment's row is followed by its stretches, which are searched in blocks of `limit` words."""
+
+    def runs() -> Batches:
+        for batch in batches:
+            starts = np.flatnonzero(run_starts(batch["segment"].to_numpy())).tolist()
+            yield from (batch[first:last] for first, last in pairwise([*starts, len(batch)]))
+
+    for _, parts in groupby(runs(), key=lambda run: run["segment"][0].as_py()):
+        first = next(parts)
+        columns = (part.select(["item_id", "words"]).to_pydict().values() for part in chain([first[1:]], parts))
+        stretches = (stretch for ids, words in columns for stretch in zip(ids, words))
+        yield from _search(first[:1], _phrase_blocks(stretches, window, limit), slack)
+
+
+def _search(row: pa.RecordBatch, blocks: Iterable[Phrases], slack: int) -> Batches:
+    postings = Postings.from_bytes(*(row[name][0].as_buffer() for name in Postings._fields))
+    segment = Segment(postings, row["word_counts"][0].values.to_numpy())
+    for phrases in blocks:
+        doc, item, start, end = segment.search(phrases, slack)
+        columns = [row["documents"][0].values.take(doc), pa.array(phrases.item_ids, pa.string()).take(item), start, end]
+        yield pa.record_batch(columns, names=["document", "item_id", "start", "end"])

@@ -7,7 +7,7 @@ from gridtally.llm.decontamination import build_index, contamination_report, dro
 from gridtally.llm.tables import read_table
 from tests.llm import brute_force
 from tests.llm.support import LONG_TEXT, REPEATED_TEXT, documents
-from tests.support import frame, records
+from tests.support import frame, plan_of, records
 
 
 def benchmark(spark, items):
@@ -22,7 +22,8 @@ def test_the_sample_corpus_equals_brute_force(spark, sample_dir, sample_docs):
     ]
 
 
-def test_frequent_words_equal_brute_force_across_segments_and_blocks(spark, tmp_path):
+@pytest.mark.parametrize("block_words", [100, 10_000])
+def test_frequent_words_equal_brute_force_across_segments_and_blocks(spark, tmp_path, block_words):
     random = Random(5)
 
     def text(words):
@@ -31,11 +32,28 @@ def test_frequent_words_equal_brute_force_across_segments_and_blocks(spark, tmp_
     docs = [(doc_id, text(random.randrange(40))) for doc_id in range(80)]
     items = [(item_id, text(3 + item_id % 9)) for item_id in range(30)] + [(30, "a " * 12), (31, "a " * 12)]
     index = build_index(documents(spark, docs), f"{tmp_path}/index", segment_bytes=500)
-    matches = find_matches(index, benchmark(spark, items), window=5, block_words=100)
+    matches = find_matches(index, benchmark(spark, items), window=5, block_words=block_words)
     report = contamination_report(index, matches).drop("contaminated")
     assert records(report) == brute_force.benchmark_overlap(docs, items, width=5)
 
 
+def test_a_large_benchmark_scans_the_positions_once_and_stays_on_the_executors(spark, sample_docs, monkeypatch):
+    def one_row_only(rows, collect=type(spark.range(0)).collect):
+        (row,) = collect(rows)
+        return [row]
+
+    random, texts = Random(6), [text.split() for _, text in sample_docs]
+    items = [(number, " ".join(random.choice(texts)[number % 9 :][: 4 + number % 30])) for number in range(400)]
+    items += [(400 + number, f"{text} unheard-of {text}") for number, text in items[:50]] + [(450, None)]
+    index = build_index(documents(spark, sample_docs), segment_bytes=20_000)
+    with monkeypatch.context() as patch:
+        patch.setattr(type(index), "collect", one_row_only)
+        matches = find_matches(index, benchmark(spark, items), block_words=70)
+    assert [line.count("positions") for line in plan_of(matches).splitlines() if "ReadSchema" in line].count(1) == 1
+    report = contamination_report(index, matches).drop("contaminated")
+    assert records(report) == brute_force.benchmark_overlap(sample_docs, items)
+
+
 @pytest.mark.parametrize("slack", [0, 1, 2])
 def test_proximity_allows_words_in_between_but_no_other_order_or_document(spark, slack):
     texts = ["x a b c d x", "a b x c d", "a x b c x d", "a c b d", "a x x x b c d", "x a b", "c d x"]
