@@ -2,9 +2,12 @@
 
 The pre-tokens lie in one ragged array. In each step every one of them merges its own lowest-ranked pair,
 the leftmost on a tie, and those with no pair left drop out.
+
+One merge per step is quadratic in a pre-token's length, so a long one enters the array as overlapping windows.
+That is exact: a row of tokens is the true result as soon as every two neighbours in it are neighbours in the result
+for some text, and windows are only joined at a token that both give at the same place.
 """
 
-import heapq
 from collections.abc import Sequence
 
 import numpy as np
@@ -15,8 +18,7 @@ from gridtally.llm.ragged import even_slices, offsets_of, ranges
 _NO_MERGE = (1 << 30) - 1
 _PLACE_BITS = 32
 _SYMBOLS_PER_ARRAY = 1 << 17
-# One merge per step is quadratic in a pre-token's length, so a longer one takes its merges from a heap.
-_LONGEST_IN_ARRAY = 512
+_WINDOW, _FIRST_WINDOWS = 512, 16
 
 
 class MergeTable:
@@ -29,18 +31,51 @@ class MergeTable:
         # A pair that is not in the table is found at -1, the extra last entry.
         self._merged = np.append(merged, 0)
         self._rank = np.append(np.unique(rank, return_inverse=True)[1], _NO_MERGE)
+        self._symbols_in = np.ones(width, np.int64)
+        while (self._symbols_in[merged] < (together := self._symbols_in[left] + self._symbols_in[right])).any():
+            np.maximum.at(self._symbols_in, merged, together)
+        self._window = max(_WINDOW, 4 * int(self._symbols_in.max()))
 
     def merge(self, symbols: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The surviving symbols of non-empty pre-tokens, and how many each has."""
-        symbols, lengths = symbols.copy(), np.diff(offsets)
-        usual = lengths <= _LONGEST_IN_ARRAY
+        lengths = np.diff(offsets)
+        fits = lengths <= self._window
+        survivors, lengths[fits] = self._merge_windows(symbols, offsets[:-1][fits], lengths[fits])
+        joined = [self._joined(symbols[offsets[row] : offsets[row + 1]], self._window) for row in np.flatnonzero(~fits)]
+        lengths[~fits] = [len(own) for own in joined]
+        places = np.repeat(np.cumsum(lengths * fits)[~fits], lengths[~fits])
+        return np.insert(survivors, places, np.concatenate([survivors[:0], *joined])), lengths
+
+    def _merge_windows(self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The survivors of stretches of symbols, which may overlap, and how many each has."""
+        store, offsets, counts = symbols[ranges(starts, lengths)], offsets_of(lengths)[:-1], lengths.copy()
         for part in even_slices(lengths, _SYMBOLS_PER_ARRAY):
-            rows = part.start + np.flatnonzero(usual[part])
-            lengths[rows] = self._merge_in_step(symbols, offsets[rows], lengths[rows])
-        for row in np.flatnonzero(~usual):
-            survivors = self._merge_from_heap(symbols[offsets[row] : offsets[row + 1]].tolist())
-            symbols[offsets[row] : offsets[row] + len(survivors)], lengths[row] = survivors, len(survivors)
-        return symbols[ranges(offsets[:-1], lengths)], lengths
+            counts[part] = self._merge_in_step(store, offsets[part], lengths[part])
+        return store[ranges(offsets, counts)], counts
+
+    def _joined(self, symbols: np.ndarray, window: int) -> np.ndarray:
+        """The survivors of a pre-token that fills several windows. Tokens are kept as place * width + symbol.
+
+        Where two windows share no token, as in a run that they cut out of step, the next ones begin anew at a token
+        of the earlier. If even that fails, the windows are too small.
+        """
+        settled, latest, origin, end, batch, overlap = [], None, 0, 0, _FIRST_WINDOWS, window // 4
+        while end < len(symbols):
+            starts = np.arange(origin, len(symbols) - overlap, window - overlap)[:batch]
+            survivors, counts = self._merge_windows(symbols, starts, np.minimum(window, len(symbols) - starts))
+            batch *= 2
+            for start, own in zip(starts.tolist(), np.split(survivors, np.cumsum(counts))):
+                tokens = (start + offsets_of(self._symbols_in[own])[:-1]) * self._width + own
+                latest = tokens if latest is None else latest
+                if not len(shared := np.intersect1d(latest, tokens)):
+                    if start == origin:
+                        return self._joined(symbols, 2 * window)
+                    batch = 2
+                    break
+                settled.append(latest[latest < shared[0]])
+                latest, end = tokens[tokens >= shared[0]], start + window
+            origin = int(latest[latest // self._width <= end - overlap][-1]) // self._width
+        return np.concatenate([*settled, latest]) % self._width
 
     def _merge_in_step(self, store: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Leave each pre-token's survivors at its start in `store`, and return their numbers."""
@@ -61,26 +96,3 @@ class MergeTable:
             goes_on[places + 1] = False
             symbols, lengths, rows = symbols[goes_on], lengths[merging] - 1, rows[merging]
         return counts
-
-    def _merge_from_heap(self, symbols: list[int | None]) -> list[int]:
-        """The same merges in the same order for one long pre-token, kept as a linked list."""
-        size = len(symbols)
-        before, after, heap = list(range(-1, size)), list(range(1, size + 1)), []
-
-        def offer(left: int) -> None:
-            if left >= 0 and (right := after[left]) < size:
-                if (key := symbols[left] * self._width + symbols[right]) in self._pairs:
-                    pair = self._pairs.get_loc(key)
-                    heapq.heappush(heap, (int(self._rank[pair]), left, right, symbols[left], symbols[right], pair))
-
-        for place in range(size):
-            offer(place)
-        while heap:
-            _, left, right, left_symbol, right_symbol, pair = heapq.heappop(heap)
-            if symbols[left] == left_symbol and symbols[right] == right_symbol:
-                symbols[left], symbols[right] = int(self._merged[pair]), None
-                after[left] = after[right]
-                before[after[left]] = left
-                offer(before[left])
-                offer(left)
-        return [symbol for symbol in symbols if symbol is not None]

@@ -6,11 +6,11 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from gridtally.llm.merging import MergeTable
 from gridtally.llm.ragged import MEGABYTE, code_points, offsets_of, packed_array, text_slices, unpacked
+from gridtally.llm.workers import map_texts
 
 _PROBE = "  Unbelievably, 1234 thermodynamicists'\n naïve   résumés <s>\t漢字 \U0001f9ff\U0001f9fe" + " " * 40
 
@@ -79,11 +79,10 @@ def count_tokens(docs: DataFrame, model_path: str) -> DataFrame:
     """
     counter = PieceCounter(model_path)
 
-    @F.arrow_udf("long")
     def n_tokens(texts: pa.Array) -> pa.Array:
         counts = np.zeros(len(texts), np.int64)
         for rows, part in text_slices(texts, 8 * MEGABYTE):
             counts[rows] = counter.count(part.to_pylist())
         return pa.array(counts)
 
-    return docs.withColumn("n_tokens", n_tokens("text"))
+    return docs.withColumn("n_tokens", map_texts(docs, n_tokens, "long"))
