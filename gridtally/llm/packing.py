@@ -107,7 +107,8 @@ def pack_documents(
     Sequence ids are unique but not consecutive, and depend on how the input is partitioned.
 
     A null or empty text is the end id alone, and a long one is cut into as many pieces as it needs. Every
-    row is packed on its own, also with a null or repeated id. Other columns are ignored; no rows give none.
+    row is packed on its own, also with a null or repeated id, and pieces of equal length are placed in the order
+    in which they are read. Other columns are ignored; no rows give none.
     """
     encoder = BatchEncoder(Path(tokenizer_path).read_text(encoding="utf-8"))
 

@@ -14,7 +14,8 @@ from gridtally.llm.frames import let, with_fields
 _WORD = r"[^\x20\x09-\x0D]+"
 _SYMBOLS = "#*$%&|<>"
 _MENU_SEPARATORS = ("|", ">", "/", "»", "›", "·", "•")
-_SENTENCE_MARK = "[.!?…。！？]"
+# The marks that end a sentence in Latin, Chinese and Japanese, Indic, Arabic, Armenian, Ethiopic and Burmese script.
+_SENTENCE_MARK = "[.!?…。！？।॥\N{ARABIC QUESTION MARK}\N{ARABIC FULL STOP}։።။]"
 _SENTENCE_END = _SENTENCE_MARK + r"""["'”’»)\]]*\z"""
 
 # Phrases of legal footers, consent banners and page furniture.

@@ -53,6 +53,23 @@ def test_a_class_fills_its_sequences_with_a_fixed_count():
     assert [list(packer.cut(tokens)) for tokens in (12, 13, 31)] == [[12], [12, 1], [12, 12, 7]]
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.integers(1, 24)))
+def test_sequences_equal_those_of_packing_each_class_on_its_own(lengths):
+    pieces, full, leftovers = [Piece(n, 0, length, length, None) for n, length in enumerate(lengths)], [], []
+    for k in range(1, 5):
+        bins = [[]]
+        for piece in (piece for piece in pieces if min(24 // piece.length, 4) == k):
+            if sum(other.length for other in [*bins[-1], piece]) > 24:
+                bins.append([])
+            bins[-1].append(piece)
+        leftovers += [] if len(bins[-1]) == k < 4 else bins.pop()
+        full += bins
+    sequences = list(HarmonicPacker(capacity=24, classes=4).fill(pieces))
+    assert sorted(sequences[: len(full)]) == sorted(full)
+    assert sorted(piece for sequence in sequences[len(full) :] for piece in sequence) == sorted(leftovers)
+
+
 @settings(deadline=None, database=None)
 @given(st.lists(st.integers(1, 9000)), st.integers(1, 40))
 def test_no_token_is_lost_and_no_sequence_overflows(sizes, classes):
