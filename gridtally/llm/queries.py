@@ -12,13 +12,15 @@ from gridtally.llm.decontamination import build_index, contamination_report, fin
 from gridtally.llm.embedding_dedup import find_near_duplicate_vectors
 from gridtally.llm.line_dedup import remove_repeated_units
 from gridtally.llm.near_dedup import find_near_duplicates
-from gridtally.llm.packing import pack_documents
+from gridtally.llm.packing import HarmonicPacker, pack_documents
 from gridtally.llm.quality import clean_lines
 from gridtally.llm.sharding import shard_documents
 from gridtally.llm.tables import read_table, tokenizer_file
 from gridtally.llm.token_counts import count_tokens
 from gridtally.llm.toxicity import SeverityModel, grade_toxicity, graded_sample
+from gridtally.llm.url_examples import starter_urls
 from gridtally.llm.url_filter import UrlRule, judge_urls, train_url_model
+from gridtally.sources.files import exists
 from gridtally.sources.scratch import materialize
 
 PACKING_TOKENIZER = "word_bpe_49k.json"
@@ -36,17 +38,17 @@ URL_RULES = (
 )
 
 
-def training_pieces(docs: DataFrame) -> DataFrame:
+def training_pieces(docs: DataFrame, packer: HarmonicPacker = HarmonicPacker()) -> DataFrame:
     """Documents packed into sequences of 2048 tokens: the pieces with their ids and a checksum of them."""
-    pieces = pack_documents(docs, tokenizer_file(PACKING_TOKENIZER), END_OF_DOCUMENT)
+    pieces = pack_documents(docs, tokenizer_file(PACKING_TOKENIZER), END_OF_DOCUMENT, packer)
     in_document = ("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
     return pieces.select(*in_document, "sequence_id", "offset", "size_class", "ids")
 
 
 def severity_model(spark: SparkSession, data_dir: str) -> SeverityModel:
-    """A model of three grades, learnt from the documents that `labels` marks as toxic or not."""
-    flags = read_table(spark, data_dir, "labels").select("doc_id", F.col("toxic").alias("grade"))
-    return SeverityModel.fit(graded_sample(read_table(spark, data_dir, "documents"), flags).graded_by_intensity())
+    """A model of the grades in `labels`: its `severity` where it has one, and else `toxic` as 0 or 1."""
+    labels = read_table(spark, data_dir, "labels", severity="int").withColumn("grade", F.coalesce("severity", "toxic"))
+    return SeverityModel.fit(graded_sample(read_table(spark, data_dir, "documents"), labels))
 
 
 def packing_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,14 +131,16 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def url_verdicts(pages: DataFrame, labelled_urls: DataFrame) -> DataFrame:
-    """Allow or block each page by the rules, or else by a model trained on `labelled_urls`."""
-    judged = judge_urls(pages, train_url_model(labelled_urls), URL_RULES)
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block each page by the rules, or else by a model of `url_labels`; without that, of the starter table."""
+    has_labels = exists(spark, f"{data_dir}/url_labels.parquet")
+    labelled = read_table(spark, data_dir, "url_labels") if has_labels else starter_urls(spark)
+    judged = judge_urls(read_table(spark, data_dir, "pages"), train_url_model(labelled), URL_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict", "block_probability")
 
 
 def toxicity_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, its expected severity from 0 (clean) to 2 (severe), its grade, and whether it is toxic."""
+    """Per document, its expected severity on the scale of the labels, its grade, and whether it is toxic."""
     graded = grade_toxicity(read_table(spark, data_dir, "documents"), severity_model(spark, data_dir))
     return graded.select("doc_id", "expected_severity", "grade", "toxic")
 

@@ -12,12 +12,13 @@ SCHEMAS = {
     "benchmark": {"item_id": "bigint", "text": "string"},
     "embeddings": {"vec_id": "bigint", "embedding": "array<float>", "label": "int"},
     "pages": {"page_id": "bigint", "url": "string", "html": "string"},
+    "url_labels": {"url": "string", "blocked": "boolean"},
 }
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table `<name>.parquet` under its declared schema."""
-    return read_parquet(spark, f"{data_dir}/{name}.parquet", SCHEMAS[name])
+def read_table(spark: SparkSession, data_dir: str, name: str, **optional: str) -> DataFrame:
+    """The table `<name>.parquet` under its declared schema. The `optional` columns are null where it lacks them."""
+    return read_parquet(spark, f"{data_dir}/{name}.parquet", SCHEMAS[name] | optional)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:

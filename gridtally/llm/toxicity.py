@@ -1,11 +1,13 @@
-"""Grading how toxic documents are, by ordinal regression on their words.
+"""Grading how toxic documents are, by ordinal regression on their hashed words.
 
-The beginning of a long word counts as a word too, so that the rare forms of a stem share their evidence.
+Every word is hashed into a fixed number of buckets, and so is its beginning, which lets the rare forms of a stem
+share their evidence. A bucket's count is weighted by how clearly the labelled toxic texts use it more than the clean
+ones. For most buckets that weight is zero, so the rows are sparse and no vocabulary has to be chosen or capped.
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass, replace
-from functools import partial
+import math
+from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -16,61 +18,79 @@ from pyspark.sql import functions as F
 
 from gridtally.llm.frames import broadcast_if_few, with_fields
 from gridtally.llm.ordinal import OrdinalModel, SparseRows, fit_ordinal
-from gridtally.llm.ragged import list_array, offsets_of, text_slices
-from gridtally.llm.words import NON_ALPHANUMERIC, split_words
-from gridtally.llm.workers import map_batches, map_texts
+from gridtally.llm.ragged import list_array, run_starts, text_slices
+from gridtally.llm.words import NON_ALPHANUMERIC, mix, split_words
+from gridtally.llm.workers import map_texts
 from gridtally.sources.scratch import materialize, scratch_scope
 
+# No table has a place per bucket, so there can be enough that even a long text rarely hits one by chance.
+_BUCKET_BITS = 31
 _STEM_BYTES = 6
-_SKETCH_WORDS = 8
-_MIN_LIFT = 10
+# A bucket's weight is the logarithm of its lift over this one, less so many standard errors.
+_MIN_LIFT, _STANDARD_ERRORS = 1.25, 2
+# Beyond this many words, a text meets more of the weighted buckets by chance, and its counts are damped.
+_USUAL_WORDS = 300
+_SKETCH_BUCKETS, _COPY_PERCENT = 4, 75
 
 
-@dataclass(frozen=True)
-class GradedSample:
-    """Labelled documents as the `counts` of the telltale words in `vocabulary`, with their grades."""
+def word_buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row and bucket of every lower-cased word and stem of some texts, and each text's number of words."""
+    words = split_words(pc.utf8_lower(texts), NON_ALPHANUMERIC)
+    whole = np.arange(len(words.hashes)), words.hashes
+    places, hashes = map(np.concatenate, zip(whole, words.stems(_STEM_BYTES)))
+    rows = np.repeat(np.arange(len(texts)), words.counts)
+    return rows[places], (mix(hashes) >> 64 - _BUCKET_BITS).view(np.int64), words.counts
 
-    vocabulary: np.ndarray
-    counts: SparseRows
-    grades: np.ndarray
 
-    def graded_by_intensity(self) -> "GradedSample":
-        """Turn yes-or-no labels into 0 (clean), 1 (mild) and 2 (more telltale words than the median toxic text)."""
-        toxic = self.grades > 0
-        hits = self.counts.times(np.ones(len(self.vocabulary)))
-        severe = toxic & (hits > np.median(hits[toxic])) if toxic.any() else toxic
-        return replace(self, grades=toxic.astype(int) + severe)
+class WordWeights(NamedTuple):
+    """The `buckets` whose weight isn't zero, and their `weights`."""
+
+    buckets: np.ndarray
+    weights: np.ndarray
+
+    def features(self, texts: pa.Array) -> tuple[SparseRows, np.ndarray]:
+        """The weighted logarithms of each text's counts, with a column per bucket, and its number of words."""
+        rows, buckets, lengths = word_buckets(texts)
+        columns = pd.Index(self.buckets).get_indexer(buckets)
+        cells, counts = np.unique(rows[columns >= 0] << _BUCKET_BITS | columns[columns >= 0], return_counts=True)
+        rows, columns = np.divmod(cells, 1 << _BUCKET_BITS)
+        values = np.log1p(counts) * self.weights[columns] / np.maximum(lengths[rows] / _USUAL_WORDS, 1) ** 0.25
+        return SparseRows((len(texts), len(self.buckets)), rows, columns, values), lengths
+
+
+class GradedSample(NamedTuple):
+    """Labelled documents as `features` under the `words` weights that they give, with their `grades`."""
+
+    words: WordWeights
+    features: SparseRows
+    grades: np.ndarray
 
 
 @dataclass(frozen=True)
 class SeverityModel:
-    """An ordinal model over the logarithms of a text's counts of the words in `vocabulary`."""
+    """An ordinal model with the grades of its labels: two for yes-or-no labels, and more for graded ones."""
 
-    vocabulary: np.ndarray
+    words: WordWeights
     regression: OrdinalModel
 
     @classmethod
-    def fit(cls, sample: GradedSample) -> "SeverityModel":
+    def fit(cls, sample: GradedSample, penalty: float = 0.1) -> "SeverityModel":
         """Learn from a sample. With one grade in it all texts get that grade, and with no rows 0."""
-        return cls(sample.vocabulary, fit_ordinal(_features(sample.counts), sample.grades))
+        return cls(sample.words, fit_ordinal(sample.features, sample.grades, penalty))
 
     def predict(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The expected and the median grade of each text."""
-        words, offsets = _words_and_stems(texts)
-        expected, median = self.regression.predict(_features(_count_known(self.vocabulary, words, offsets)))
-        has_words = np.diff(offsets) > 0
-        return expected * has_words, median * has_words
+        features, lengths = self.words.features(texts)
+        expected, median = self.regression.predict(features)
+        return expected * (lengths > 0), median * (lengths > 0)
 
 
-def graded_sample(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, max_words: int = 4096, min_evidence: float = 18.0
-) -> GradedSample:
+def graded_sample(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000) -> GradedSample:
     """Prepare training data from `labels` (`doc_id`, `grade`; 0 is clean and higher is worse).
 
     At most `max_examples` labelled documents are used, chosen by a hash of the id. Labels with a null are
-    skipped, and of several for one id the highest counts. Copies count once, or every word of a much-copied
-    text would look telling. The vocabulary is the at most `max_words` words that are most clearly more frequent
-    in toxic texts: at least ten times, with a G statistic of at least `min_evidence`.
+    skipped, and of several for one id the highest counts. A text that is confirmed as a near copy of an earlier one
+    with the same grade doesn't count again, or every word of a much-copied text would look telling.
     """
     known = labels.select("doc_id", F.col("grade").cast("int")).dropna()
     graded = known.groupBy("doc_id").agg(F.max("grade").alias("grade"))
@@ -78,18 +98,15 @@ def graded_sample(
         chosen = materialize(graded.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples), "chosen-labels")
         labelled = docs.select("doc_id", "text").join(broadcast_if_few(chosen), "doc_id")
         texts = labelled.groupBy("doc_id", "grade").agg(F.max("text").alias("text"))
-        bags = with_fields(texts, map_texts(texts, _word_bags, "words array<long>, counts array<long>"))
-        # A bag's lowest hashes are a sketch of it, which near copies mostly share.
-        alike = bags.groupBy("grade", F.slice("words", 1, _SKETCH_WORDS))
-        originals = alike.agg(F.min(F.struct("doc_id", "words", "counts")).alias("bag"))
-        bags = materialize(originals.select("grade", "bag.*"), "word-bags")
-        vocabulary = _telltale_words(bags, max_words, min_evidence)
-        known_words = map_batches(bags, partial(_known_words, vocabulary=vocabulary), bags.schema)
-        table = known_words.toArrow().sort_by("doc_id")
-    rows = np.repeat(np.arange(len(table)), pc.list_value_length(table["words"]).to_numpy())
-    columns, counts = (pc.list_flatten(table[name]).to_numpy() for name in ("words", "counts"))
-    matrix = SparseRows((len(table), len(vocabulary)), rows, columns, counts)
-    return GradedSample(vocabulary, matrix, table["grade"].to_numpy())
+        bags = materialize(texts.withColumn("bag", map_texts(texts, _bags, "array<int>")), "word-bags")
+        originals = bags.join(broadcast_if_few(materialize(_copies(bags), "copies")), "doc_id", "left_anti")
+        words = _word_weights(originals)
+        fields = map_texts(originals, lambda texts: _feature_rows(texts, words), "at array<long>, value array<double>")
+        table = with_fields(originals, fields).select("doc_id", "grade", "at", "value").toArrow().sort_by("doc_id")
+    rows = np.repeat(np.arange(len(table)), pc.list_value_length(table["at"]).to_numpy())
+    columns, values = (pc.list_flatten(table[name]).to_numpy() for name in ("at", "value"))
+    features = SparseRows((len(table), len(words.buckets)), rows, columns, values)
+    return GradedSample(words, features, table["grade"].to_numpy())
 
 
 def grade_toxicity(docs: DataFrame, model: SeverityModel) -> DataFrame:
@@ -116,60 +133,45 @@ def _verdict(docs: DataFrame, model: SeverityModel) -> Column:
     return map_texts(docs, severity, "expected_severity double, grade int, toxic boolean")
 
 
-def _telltale_words(bags: DataFrame, max_words: int, min_evidence: float) -> np.ndarray:
+def _copies(bags: DataFrame) -> DataFrame:
+    """The ids of near copies. A bag's lowest buckets propose its original, and the whole bags must confirm it."""
+    sketched = bags.select("doc_id", "grade", F.slice("bag", 1, _SKETCH_BUCKETS).alias("sketch"))
+    firsts = sketched.groupBy("grade", "sketch").agg(F.min("doc_id").alias("first_id"))
+    proposed = sketched.join(firsts, ["grade", "sketch"]).where("doc_id != first_id").select("doc_id", "first_id")
+    own = bags.select("doc_id", "bag")
+    pairs = own.join(materialize(proposed, "proposed-copies"), "doc_id").join(own.toDF("first_id", "first"), "first_id")
+    common, either = (F.size(combine("bag", "first")) for combine in (F.array_intersect, F.array_union))
+    return pairs.where(100 * common >= _COPY_PERCENT * either).select("doc_id")
+
+
+def _word_weights(bags: DataFrame) -> WordWeights:
     flagged = F.col("grade") > 0
     all_toxic, all_clean = bags.agg(F.count_if(flagged), F.count_if(~flagged)).first()
     if not all_toxic or not all_clean:
-        return np.zeros(0, np.int64)
-    seen = bags.select("grade", F.explode("words").alias("word"))
-    tally = seen.groupBy("word").agg(F.count_if(flagged).alias("toxic"), F.count_if(~flagged).alias("clean"))
-    toxic, clean, share = F.col("toxic"), F.col("clean"), all_toxic / (all_toxic + all_clean)
-
-    def surprise(toxic: Column, clean: Column) -> Column:
-        cells = ((toxic, share), (clean, 1 - share))
-        return sum(F.when(n > 0, 2 * n * F.log(n / ((toxic + clean) * usual))).otherwise(0) for n, usual in cells)
-
-    evidence = surprise(toxic, clean) + surprise(all_toxic - toxic, all_clean - clean)
-    telling = tally.where((toxic / all_toxic >= _MIN_LIFT * clean / all_clean) & (evidence >= min_evidence))
-    return telling.orderBy(evidence.desc(), "word").limit(max_words).toArrow()["word"].to_numpy()
+        return WordWeights(np.zeros(0, np.int64), np.zeros(0))
+    toxic, clean = F.count_if(flagged) + 0.5, F.count_if(~flagged) + 0.5
+    lift = F.log(toxic / clean) + math.log(all_clean / all_toxic / _MIN_LIFT)
+    weight = F.when(toxic > 2, lift - _STANDARD_ERRORS * F.sqrt(1 / toxic + 1 / clean)).alias("weight")
+    weights = bags.select("grade", F.explode("bag").alias("bucket")).groupBy("bucket").agg(weight)
+    table = weights.where("weight > 0").toArrow().sort_by("bucket")
+    return WordWeights(table["bucket"].to_numpy().astype(np.int64), table["weight"].to_numpy())
 
 
-def _words_and_stems(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    hashes, offsets = split_words(pc.utf8_lower(texts), NON_ALPHANUMERIC).with_stems(_STEM_BYTES)
-    return hashes.view(np.int64), offsets
+def _bags(texts: pa.Array) -> pa.Array:
+    """The distinct buckets of each text, in ascending order."""
+    bags = []
+    for _, part in text_slices(texts):
+        rows, buckets, _ = word_buckets(part)
+        cells = np.sort(rows << _BUCKET_BITS | buckets)
+        rows, buckets = np.divmod(cells[run_starts(cells)], 1 << _BUCKET_BITS)
+        bags.append(list_array(np.searchsorted(rows, np.arange(len(part) + 1)), buckets.astype(np.int32)))
+    return pa.concat_arrays(bags)
 
 
-def _word_bags(texts: pa.Array) -> pa.Array:
-    bags = []
+def _feature_rows(texts: pa.Array, words: WordWeights) -> pa.Array:
+    portions = []
     for _, part in text_slices(texts):
-        words, offsets = _words_and_stems(part)
-        bags += [np.unique(own, return_counts=True) for own in np.split(words, offsets[1:-1])]
-    distinct, counts = zip(*bags)
-    offsets = offsets_of([len(own) for own in distinct])
-    lists = [list_array(offsets, np.concatenate(column)) for column in (distinct, counts)]
-    return pa.StructArray.from_arrays(lists, ["words", "counts"])
-
-
-def _known_words(batches: Iterator[pa.RecordBatch], vocabulary: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Word bags with only the words of the vocabulary, each as its place in it."""
-    for batch in batches:
-        column = pd.Index(vocabulary).get_indexer(batch["words"].flatten().to_numpy())
-        offsets = offsets_of(column >= 0)[offsets_of(batch["words"].value_lengths().to_numpy())]
-        kept = [list_array(offsets, values[column >= 0]) for values in (column, batch["counts"].flatten().to_numpy())]
-        yield pa.record_batch([*batch.columns[:-2], *kept], names=batch.schema.names)
-
-
-def _count_known(vocabulary: np.ndarray, words: np.ndarray, offsets: np.ndarray) -> SparseRows:
-    column = pd.Index(vocabulary).get_indexer(words)
-    places = np.flatnonzero(column >= 0)
-    row = np.searchsorted(offsets, places, side="right") - 1
-    cells, counts = np.unique(row << 32 | column[places], return_counts=True)
-    return SparseRows((len(offsets) - 1, len(vocabulary)), cells >> 32, cells & 0xFFFFFFFF, counts)
-
-
-def _features(counts: SparseRows) -> SparseRows:
-    """Each word's count and, in a last column that helps the rare ones, that of all of them together."""
-    size, width = counts.shape
-    rows, columns = np.append(counts.rows, np.arange(size)), np.append(counts.columns, np.full(size, width))
-    values = np.append(counts.values, counts.times(np.ones(width)))
-    return SparseRows((size, width + 1), rows, columns, np.log1p(values))
+        _, rows, columns, values = words.features(part)[0]
+        offsets = np.searchsorted(rows, np.arange(len(part) + 1))
+        portions.append(pa.record_batch({"at": list_array(offsets, columns), "value": list_array(offsets, values)}))
+    return pa.concat_arrays([portion.to_struct_array() for portion in portions])

@@ -7,6 +7,7 @@ import json
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 from typing import Literal, NamedTuple
 
 from pyspark.ml.classification import LogisticRegression
@@ -31,20 +32,19 @@ class UrlRule(NamedTuple):
 
 @dataclass(frozen=True)
 class UrlFeatures:
-    """Character n-grams of the given sizes, hashed into `buckets`; those of host and path hash apart."""
+    """Character n-grams of the given sizes, hashed into `buckets`. A word weighs the same in host and path."""
 
     sizes: tuple[int, ...] = (3, 4, 5)
     buckets: int = 1 << 16
 
     def of(self, parts: Column) -> Column:
         """The distinct buckets of a URL's `host` and `path`."""
-        return F.array_distinct(
-            F.concat(*[self._hashed(parts[name], name, size) for name in ("host", "path") for size in self.sizes])
-        )
+        hashed = [self._hashed(parts[name], size) for name in ("host", "path") for size in self.sizes]
+        return F.array_distinct(F.concat(*hashed))
 
-    def _hashed(self, text: Column, name: str, size: int) -> Column:
+    def _hashed(self, text: Column, size: int) -> Column:
         grams = F.regexp_extract_all(F.concat(F.lit("^"), text, F.lit("$")), F.lit(f"(?s)(?=(.{{{size}}}))."), 1)
-        return F.transform(grams, lambda gram: F.pmod(F.hash(F.lit(name), gram), F.lit(self.buckets)))
+        return F.transform(grams, lambda gram: F.pmod(F.hash(gram), F.lit(self.buckets)))
 
 
 @dataclass(frozen=True)
@@ -75,7 +75,8 @@ def train_url_model(
 ) -> UrlModel:
     """Fit a model on a table of `url` and boolean `blocked`, with an L2 `penalty`.
 
-    It learns from at most `max_examples` distinct rows, chosen by hash; rows with a null are skipped.
+    It learns from at most `max_examples` distinct rows, chosen by hash; rows with a null are skipped. Both kinds
+    weigh the same, since their shares in a hand-made table say nothing about the web.
     Without examples of both kinds it only learns their smoothed share, and with none it blocks nothing.
     """
     known = labelled.select("url", F.col("blocked").cast("double").alias("label")).dropna().distinct()
@@ -87,8 +88,9 @@ def train_url_model(
         if not blocked or not allowed:
             return UrlModel(features, math.log((blocked + 1) / (allowed + 1)))
         vectoriser = CountVectorizer(inputCol="buckets", outputCol="features", vocabSize=features.buckets).fit(examples)
+        weight = (blocked + allowed) / 2 / F.when(F.col("label") == 1, blocked).otherwise(allowed)
         regression = LogisticRegression(regParam=penalty, standardization=False, maxIter=30, tol=1e-4)
-        fitted = regression.fit(vectoriser.transform(examples))
+        fitted = regression.setWeightCol("weight").fit(vectoriser.transform(examples.withColumn("weight", weight)))
     weights = dict(zip(map(int, vectoriser.vocabulary), fitted.coefficients.toArray().round(6).tolist()))
     return UrlModel(features, fitted.intercept, weights)
 
@@ -118,6 +120,16 @@ def judge_urls(pages: DataFrame, model: UrlModel, rules: Sequence[UrlRule] = (),
     return with_fields(pages, let(split_url(F.col("url")), judge))
 
 
+def judge_unseen_hosts(labelled: DataFrame, folds: int = 4) -> DataFrame:
+    """`judge_urls` for a labelled table, each row by a model that was trained without any URL of its host.
+
+    A split by URL would only show that the model remembers hosts. A leading `www.` doesn't make another host.
+    """
+    fold = F.pmod(F.xxhash64(F.regexp_replace(split_url(F.col("url"))["host"], r"^www\.", "")), F.lit(folds))
+    judged = (judge_urls(labelled.where(fold == n), train_url_model(labelled.where(fold != n))) for n in range(folds))
+    return reduce(DataFrame.union, judged)
+
+
 def _longest_rule(parts: Column, rules: Sequence[UrlRule]) -> Column:
     dotted = F.concat(F.lit("."), parts["host"])
     ordered = sorted(rules, key=lambda rule: (-len(rule.host + rule.path), rule.verdict != "block"))

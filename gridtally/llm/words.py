@@ -35,11 +35,10 @@ class Words(NamedTuple):
         """The number of words in each text."""
         return np.diff(self.offsets)
 
-    def with_stems(self, stem_bytes: int) -> tuple[np.ndarray, np.ndarray]:
-        """Hashes and offsets in which each word longer than `stem_bytes` is followed by its beginning."""
-        long = self.ends - self.starts > stem_bytes
-        stems = ~_hash_spans(self.data.tobytes().lower(), self.starts[long], self.starts[long] + stem_bytes)
-        return np.insert(self.hashes, np.flatnonzero(long) + 1, stems), self.offsets + offsets_of(long)[self.offsets]
+    def stems(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """Which words are longer than `size` bytes, and hashes of those beginnings that differ from whole words'."""
+        long = np.flatnonzero(self.ends - self.starts > size)
+        return long, ~_hash_spans(self.data.tobytes().lower(), self.starts[long], self.starts[long] + size)
 
 
 def mix(values: np.ndarray) -> np.ndarray:

@@ -6,7 +6,6 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from gridtally.llm.tables import SCHEMAS
 from tests.support import frame
 
 # Names that the operators use for their results or while they work.
@@ -57,7 +56,7 @@ def embeddings(spark, rows, partitions=3, component=pa.float32()):
 
 def run_sql(statement, data_dir):
     with duckdb.connect() as database:
-        for name in SCHEMAS:
+        for name in ("documents", "pages"):
             database.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
         return database.sql(statement).to_arrow_table()
 

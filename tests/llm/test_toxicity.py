@@ -1,15 +1,18 @@
 """The insults and grades here are made up for the tests."""
 
 import os
+from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from gridtally.llm import queries
 from gridtally.llm.ordinal import SparseRows, fit_ordinal
 from gridtally.llm.tables import read_table
-from gridtally.llm.toxicity import SeverityModel, drop_toxic, grade_toxicity, graded_sample
+from gridtally.llm.toxicity import SeverityModel, drop_toxic, grade_toxicity, graded_sample, word_buckets
+from tests.llm import brute_force
 from tests.llm.support import LONG_TEXT, ODD_ROWS, assert_passes_through, documents, prose
 from tests.support import frame, records
 
@@ -51,29 +54,70 @@ def test_the_end_of_a_long_text_counts(spark, model):
     assert records(drop_toxic(docs, model), "doc_id") == [(1,)]
 
 
-def test_yes_or_no_labels_give_three_grades_and_hold_on_unseen_documents(spark, data_root):
+def test_yes_or_no_labels_give_two_grades_and_hold_on_unseen_documents(spark, data_root):
     folder = os.path.join(data_root, "sf0.1")
     docs = read_table(spark, folder, "documents")
     flags = read_table(spark, folder, "labels").select("doc_id", F.col("toxic").alias("grade"))
-    model = SeverityModel.fit(graded_sample(docs, flags.where("doc_id % 4 > 0")).graded_by_intensity())
+    model = SeverityModel.fit(graded_sample(docs, flags.where("doc_id % 4 > 0")))
     unseen = docs.join(flags.where("doc_id % 4 = 0").toDF("doc_id", "flag"), "doc_id")
     rates = dict(records(grade_toxicity(unseen, model).groupBy("flag").agg(F.avg(F.col("toxic").cast("int")))))
-    assert model.regression.grades.tolist() == [0, 1, 2] and rates[0] < 0.01 and rates[1] > 0.85
-
-
-def test_the_report_covers_every_document(spark, sample_dir, sample_docs):
-    rows = records(queries.toxicity_report(spark, sample_dir))
-    assert [row[0] for row in rows] == [doc_id for doc_id, _ in sample_docs]
-    assert all(0 <= row[1] <= 2 for row in rows)
-
-
-def test_copies_count_once_and_the_sample_is_bounded(spark):
+    assert model.regression.grades.tolist() == [0, 1] and rates[0] < 0.01 and rates[1] >= 0.9
+
+
+def dense_severities(docs, flags):
+    """Each text's probability of being toxic, from dense matrices and Newton's method. Only the hash is shared."""
+    words = [brute_force.BARE_WORD.findall(text.lower()) for _, text in docs]
+    vocabulary, hashed = sorted({word for own in words for word in own}), defaultdict(list)
+    for place, bucket in zip(*word_buckets(pa.array(vocabulary))[:2]):
+        hashed[vocabulary[place]].append(bucket)
+    bags, firsts, train = [Counter(bucket for word in own for bucket in hashed[word]) for own in words], {}, []
+    for row, bag in enumerate(map(set, bags)):
+        if (flag := flags.get(docs[row][0])) is not None:
+            first = firsts.setdefault((flag, *sorted(bag)[:4]), bag)
+            train += [row] * (first is bag or len(bag & first) < 0.75 * len(bag | first))
+    toxic = np.array([flags[docs[row][0]] == 1 for row in train])
+    columns = sorted({bucket for row in np.array(train)[toxic] for bucket in bags[row]})
+    counts = np.array([[bag[bucket] for bucket in columns] for bag in bags])
+    a, b = ((counts[train][side] > 0).sum(axis=0) + 0.5 for side in (toxic, ~toxic))
+    weights = (np.log(a / toxic.sum() / (b / (~toxic).sum()) / 1.25) - 2 * np.sqrt(1 / a + 1 / b)) * (a > 2)
+    damping = np.array([max(len(own) / 300, 1) ** 0.25 for own in words])
+    features = np.c_[(np.log1p(counts) * weights)[:, weights > 0] / damping[:, None], np.ones(len(docs))]
+    seen, fitted = features[train], np.zeros(features.shape[1])
+    penalty = np.diag([0.1] * (len(fitted) - 1) + [0])
+    for _ in range(30):
+        chance = 1 / (1 + np.exp(-seen @ fitted))
+        curvature = seen.T * (chance * (1 - chance)) @ seen + penalty
+        fitted -= np.linalg.solve(curvature, seen.T @ (chance - toxic) + penalty @ fitted)
+    return 1 / (1 + np.exp(-features @ fitted))
+
+
+def test_the_report_equals_a_dense_brute_force(spark, sample_dir, sample_docs):
+    expected = dense_severities(sample_docs, dict(records(read_table(spark, sample_dir, "labels"), "doc_id", "toxic")))
+    assert (expected > 0.5).any() and records(queries.toxicity_report(spark, sample_dir)) == [
+        (doc_id, pytest.approx(chance, abs=0.005), int(chance > 0.5), chance > 0.5)
+        for (doc_id, _), chance in zip(sample_docs, expected)
+    ]
+
+
+def test_the_report_takes_its_grades_from_a_severity_column(spark, tmp_path):
+    documents(spark, graded_texts(range(240))).write.parquet(f"{tmp_path}/documents.parquet")
+    grades = [(number, min(number % 4, 1), number % 4 or None) for number in range(200)]
+    frame(spark, "doc_id bigint, toxic int, severity int", grades).write.parquet(f"{tmp_path}/labels.parquet")
+    report = queries.toxicity_report(spark, str(tmp_path))
+    assert records(report, "doc_id", "grade") == [(number, number % 4) for number in range(240)]
+
+
+def test_only_confirmed_copies_count_once_and_the_sample_is_bounded(spark):
     docs = documents(spark, [(number, prose(50, number * (number % 2))) for number in range(100)] * 2)
     grades = labels(spark, [(number, 1 - number % 2) for number in range(100)])
     sample = graded_sample(docs, grades)
-    assert (len(sample.grades), sample.grades.sum(), len(sample.vocabulary)) == (51, 1, 0)
+    assert (len(sample.grades), sample.grades.sum(), len(sample.words.buckets)) == (51, 1, 0)
     assert len(graded_sample(docs, grades, max_examples=10).grades) <= 10
 
+    by_bucket = list(map(str, np.argsort(word_buckets(pa.array(map(str, range(1000))))[1])))
+    same_sketch = [(number, " ".join(by_bucket[:8] + by_bucket[8 + number :: 100])) for number in range(100)]
+    assert len(graded_sample(documents(spark, same_sketch), grades).grades) == 100
+
 
 def test_odd_rows_are_clean_and_no_labels_reject_nothing(spark, odd_docs, no_docs, model):
     graded = grade_toxicity(odd_docs, model)
@@ -82,5 +126,5 @@ def test_odd_rows_are_clean_and_no_labels_reject_nothing(spark, odd_docs, no_doc
     assert_passes_through(graded, {"grade", "toxic"})
     assert grade_toxicity(no_docs, model).collect() == []
     for rows in ([], [(1, 0), (2, 0), (5, 0)]):
-        untaught = SeverityModel.fit(graded_sample(odd_docs, labels(spark, rows)).graded_by_intensity())
+        untaught = SeverityModel.fit(graded_sample(odd_docs, labels(spark, rows)))
         assert records(drop_toxic(odd_docs, untaught)) == records(odd_docs)
