@@ -1,7 +1,7 @@
 """From raw documents to training sequences: drop toxic texts, near copies and benchmark leaks, redact, and pack.
 
 Each stage takes the session, the documents that the stage before kept, and the data folder, which holds
-the `labels` and `benchmark` tables. Results are written as Parquet between the stages.
+the `labels` and `benchmark` tables. Results are written as Parquet between the stages; no rows give none.
 """
 
 import argparse
@@ -9,40 +9,59 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridtally.errors import UnusableInput
 from gridtally.llm.decontamination import drop_contaminated
 from gridtally.llm.near_dedup import drop_near_duplicates
+from gridtally.llm.packing import HarmonicPacker
 from gridtally.llm.pii import redact_personal_data, starter_tagger
 from gridtally.llm.queries import severity_model, training_pieces
 from gridtally.llm.tables import read_table
 from gridtally.llm.toxicity import drop_toxic
 from gridtally.session import create_session
+from gridtally.sources.files import listing
 from gridtally.sources.published import PublishedTable
 from gridtally.sources.scratch import materialize_step, scratch_scope
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a model of the folder's labelled documents grades as toxic. Null, empty and repeated rows stay."""
+    """Drop what a model of the folder's labelled documents grades as toxic, by all words of even a long text.
+
+    Null, empty and repeated rows stay, as does one that is as likely clean as toxic. Extra columns pass through.
+    """
     return drop_toxic(docs, severity_model(spark, sf_dir))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of near copies, once. Rows without words or without an id stay."""
+    """Keep the smallest id of each group of near copies, once. Long texts are compared whole.
+
+    A similarity exactly at the limit links. Rows without words or without an id stay. Extra columns pass through.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop each row that shares ten consecutive words with a benchmark item. Null and empty texts stay."""
+    """Drop each row that shares ten consecutive words with a benchmark item, anywhere in even a long text.
+
+    Null and empty texts stay, and repeated rows stay or go together. Extra columns pass through.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by its kind, and count `n_chars` anew. All rows stay, and a null text stays null."""
+    """Replace personal data by its kind, throughout even a long text, and count `n_chars` anew.
+
+    All rows stay, and a null text stays null. Overlapping spans become one mark. Extra columns pass through.
+    """
     return redact_personal_data(docs, starter_tagger()).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row into sequences of 2048 tokens, a row per piece. A null or empty text is one end token."""
-    return training_pieces(docs)
+    """Pack every row, repeated or not, into sequences of 2048 tokens, with a row per piece.
+
+    A document that would fit whole is cut only where that saves over a tenth of its length in padding. A null or
+    empty text is one end token, pieces of equal length keep their order, and extra columns are left out.
+    """
+    return training_pieces(docs, HarmonicPacker(max_padding=0.1))
 
 
 STAGES = [
@@ -73,8 +92,13 @@ def publish(spark: SparkSession, data_dir: str, output_dir: str) -> dict[str, Da
     """Like `run`, but keep each stage's result as a published table under `output_dir`, and return them by stage.
 
     A stage that is already published there is not run again, so a stopped job goes on where it was.
-    Other input needs another `output_dir`.
+    It refuses to go on if the input files are no longer those that the job began with.
     """
+    inputs = listing(spark, [f"{data_dir}/{name}.parquet" for name in ("documents", "labels", "benchmark")])
+    record = PublishedTable(spark, f"{output_dir}/input_files")
+    began_with = record.read() if record.exists() else record.replace(inputs)
+    if not inputs.union(began_with).groupBy(inputs.columns).count().where("count = 1").isEmpty():
+        raise UnusableInput(f"{output_dir} was begun with other input files; choose another output folder")
     docs, results = read_table(spark, data_dir, "documents"), {}
     for name, stage in STAGES:
         table = PublishedTable(spark, f"{output_dir}/{name}")
