@@ -21,6 +21,7 @@ from gridtally.llm.ordinal import OrdinalModel, SparseRows, fit_ordinal
 from gridtally.llm.ragged import list_array, run_starts, text_slices
 from gridtally.llm.words import NON_ALPHANUMERIC, mix, split_words
 from gridtally.llm.workers import map_texts
+from gridtally.operators.joins import join_summary
 from gridtally.sources.scratch import materialize, scratch_scope
 
 # No table has a place per bucket, so there can be enough that even a long text rarely hits one by chance.
@@ -137,9 +138,10 @@ def _copies(bags: DataFrame) -> DataFrame:
     """The ids of near copies. A bag's lowest buckets propose its original, and the whole bags must confirm it."""
     sketched = bags.select("doc_id", "grade", F.slice("bag", 1, _SKETCH_BUCKETS).alias("sketch"))
     firsts = sketched.groupBy("grade", "sketch").agg(F.min("doc_id").alias("first_id"))
-    proposed = sketched.join(firsts, ["grade", "sketch"]).where("doc_id != first_id").select("doc_id", "first_id")
-    own = bags.select("doc_id", "bag")
-    pairs = own.join(materialize(proposed, "proposed-copies"), "doc_id").join(own.toDF("first_id", "first"), "first_id")
+    proposed = sketched.join(broadcast_if_few(firsts), ["grade", "sketch"]).where("doc_id != first_id")
+    proposed, own = broadcast_if_few(materialize(proposed, "proposed-copies")), bags.select("doc_id", "bag")
+    originals = own.toDF("first_id", "first").join(proposed, "first_id", "left_semi")
+    pairs = join_summary(own.join(proposed, "doc_id"), originals, ["first_id"], spread_by="doc_id")
     common, either = (F.size(combine("bag", "first")) for combine in (F.array_intersect, F.array_union))
     return pairs.where(100 * common >= _COPY_PERCENT * either).select("doc_id")
 
