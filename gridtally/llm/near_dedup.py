@@ -104,11 +104,11 @@ def _with_shingles(prefixes: DataFrame, docs: DataFrame, minhash: MinHash) -> Da
 
 def _components(candidates: DataFrame, copies: DataFrame, minhash: MinHash, block_size: int) -> DataFrame:
     members = candidates.withColumn("neighbourhood", F.explode(F.array_distinct("prefix.head")))
-    sizes = members.groupBy("neighbourhood").agg(F.ceil(F.sum("places") / block_size).alias("blocks"))
+    sizes = members.groupBy("neighbourhood").agg((F.sum("places") / block_size).alias("blocks"))
     crowded = materialize(sizes.where("blocks > 2"), "crowded")
 
-    # Each member sits in two blocks, which ties the blocks of a group of near copies together.
-    count = F.coalesce("blocks", F.lit(1))
+    # Each member of a crowd sits in two blocks of half the size, which ties a group of near copies together.
+    count = F.coalesce(F.ceil(4 * F.col("blocks")), F.lit(1))
     two_blocks = F.array(*[F.pmod(F.xxhash64("set_id", "neighbourhood", F.lit(seed)), count) for seed in (1, 2)])
     blocked = members.join(crowded, "neighbourhood", "left").withColumn("label", F.col("doc_id"))
     blocked = blocked.withColumn("block", F.explode(F.array_distinct(two_blocks)))

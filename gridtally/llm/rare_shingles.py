@@ -3,7 +3,7 @@
 Order all shingles from the rarest to the most common. Two sets overlap in nothing before their first common
 shingle, so what is left of each from there on bounds the overlap exactly. For each of its rare shingles, that gives
 a set the `largest` size of a partner that it first meets there. A page whose own words are too many is thus too
-large for every other page of its template, and meets none of them. Only ids and sizes are moved here.
+large for every other page of its template, and meets none of them. No whole set is moved here.
 """
 
 import numpy as np
@@ -26,15 +26,16 @@ def rare_prefixes(sets: DataFrame, min_percent: int) -> DataFrame:
     only one component holds is in no overlap that matters. Shingles with equally many holders and the same first
     holder, the head, are one list.
     """
-    schema = "set_id long, label long, shingles array<long>"
-    listed = map_batches(sets.select("set_id", "label", "shingles"), _as_lists, schema)
-    postings = listed.select("set_id", "label", F.explode("shingles").alias("shingle"))
+    schema = "shingle long, members array<struct<set_id: long, size: long>>, low long, high long"
+    postings = map_batches(sets.select("set_id", "size", "label", "shingles"), _posting_lists, schema)
     counts = postings.groupBy("shingle").agg(
-        F.count("*").alias("holders"), F.min("set_id").alias("head"), (F.min("label") < F.max("label")).alias("open")
+        F.sum(F.size("members")).alias("holders"),
+        F.min(F.array_min("members.set_id")).alias("head"),
+        (F.min("low") < F.max("high")).alias("open"),
     )
     # Stored first, because Spark splits a hot key only in a join of two plain inputs.
-    lists = postings.join(materialize(counts.where("open"), "shingle-counts"), "shingle")
-    lists = lists.groupBy("set_id", "holders", "head").count().join(sets.select("set_id", "size"), "set_id")
+    counted = postings.join(materialize(counts.where("open"), "shingle-counts"), "shingle")
+    lists = counted.select(F.inline("members"), "holders", "head").groupBy("set_id", "size", "holders", "head").count()
     rest = F.sum("count").over(Window.partitionBy("set_id").orderBy(F.desc("holders"), F.desc("head")))
     early = lists.withColumn("rest", rest).where(100 * F.col("rest") >= min_percent * F.col("size"))
     largest = F.expr(f"{100 + min_percent} * rest DIV {min_percent} - size").alias("largest")
@@ -85,6 +86,14 @@ def _blocks(prefixes: DataFrame, sets: DataFrame, block_size: int) -> DataFrame:
     return hopeful.join(materialize(counts, "block-counts"), ["neighbourhood", "kind"]).withColumn("own", own)
 
 
-def _as_lists(batches: Batches) -> Batches:
+def _posting_lists(batches: Batches) -> Batches:
+    """Each batch's holders of a shingle, and their lowest and highest label. A template is so shuffled once a batch."""
     for batch in batches:
-        yield batch.set_column(2, "shingles", list_array(*unpacked(batch["shingles"], np.int64)))
+        offsets, shingles = unpacked(batch["shingles"], np.int64)
+        order = np.argsort(shingles)
+        rows, shingles = np.repeat(np.arange(len(batch)), np.diff(offsets))[order], shingles[order]
+        firsts, labels = np.flatnonzero(run_starts(shingles)), batch["label"].to_numpy()[rows]
+        members = batch.select(["set_id", "size"]).to_struct_array().take(rows)
+        extremes = {"low": np.minimum.reduceat(labels, firsts), "high": np.maximum.reduceat(labels, firsts)}
+        lists = {"shingle": shingles[firsts], "members": list_array(np.append(firsts, len(rows)), members)}
+        yield pa.record_batch(lists | extremes)
