@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridtally.llm.ragged import list_array, unpacked
+from gridtally.llm.ragged import list_array, run_starts, unpacked
 from gridtally.llm.workers import Batches, map_batches
 from gridtally.sources.scratch import materialize
 
