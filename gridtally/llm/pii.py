@@ -54,9 +54,12 @@ KINDS = tuple(_PATTERNS)
 
 # The network decides whether a value is personal, but it is unsure of the edges and can't compute a check digit.
 # So for these kinds, a loose shape tells how far a marked value reaches, and a test whether it is a possible one.
-_NUMBER = re.compile(r"(?<!\w)\+?(?:\([0-9]+\)[ -]?)?[0-9](?:(?:[ ./-]| [/-] | ?\([0-9]+\) ?)?[0-9])*+(?!\w)")
+_NUMBER = re.compile(r"(?<!\w)\+?(?:\([0-9]+\)[ -]?)?[0-9](?:(?:[ ./-]| [/-] | ?\([0-9]+\) ?)?[0-9]){0,40}+(?!\w)")
+_ADDRESS = re.compile(
+    r"(?i)(?<![\w.%+-])[\w.%+-]++(?:@| ?[\[({]at[\])}] ?)[\w-]+(?:(?:\.| ?[\[({]dot[\])}] ?)[\w-]+)+"
+)
 _SHAPES = {
-    "email": (re.compile(r"(?i)[\w.%+-]++(?:@| ?[\[({]at[\])}] ?)[\w-]+(?:(?:\.| ?[\[({]dot[\])}] ?)[\w-]+)+"), bool),
+    "email": (_ADDRESS, bool),
     "ip": (re.compile(r"(?i)(?<!\w)(?:[0-9a-f]+(?:::?[0-9a-f]+)+|[0-9]+(?:(?:\.|\[\.\])[0-9]+)+)"), _is_any_ip),
     "card": (_NUMBER, _is_card),
     "phone": (_NUMBER, _is_phone),
@@ -136,6 +139,8 @@ def _added(tagged: list[Span], matched: list[Span], text: str) -> Iterator[Span]
         for _, start, end in spans:
             flags[start:end] = True
     for span in tagged:
+        if taken[span.start : span.end].all():
+            continue
         for start, end in _values(span, text, marked) if span.kind in _SHAPES else [_whole_words(span, text)]:
             if not taken[start:end].any():
                 taken[start:end] = True

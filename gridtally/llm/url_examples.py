@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 _BLOCKED = """
 royalcasino24/bonus lucky-casino-online/play casinoking/de/slots vegas-slots/free-spins megaslots777/jackpot
 jackpot-city-win/games pokerstake/tables best-poker-rooms/bonus sportsbets/live betsandodds/football-tips
-winbig-bets/en/odds roulette-winner/casino betting-king/odds grandcasino/roulette casino-palace/fr/jeux slotsparadise/en/210 spins-and-slots/bonus
+winbig-bets/en/odds roulette-winner/casino betting-king/odds grandcasino/roulette casino-palace/fr/jeux
+slotsparadise/en/210 spins-and-slots/bonus
 pokerjackpot/join onlinepoker-club/es/salas livebetting/tennis topbets24/de/wetten
 adultfilms/videos hot-adult-cams/live xxxtube/watch freeporn-hd/videos sexcams24/girls escort-girls/es/madrid
 pornstars-xxx/gallery adultdating/sex vip-escorts/booking adultvideo-hub/en/top xxxcams/chat
