@@ -6,6 +6,7 @@ import pytest
 from gridtally import DayRange, Settings
 from gridtally.cli import main, parse_arguments
 from gridtally.jobs.outputs import Outputs
+from gridtally.names import SERIES
 from gridtally.plans.settlement_sql import REPORT_KPI, TSO_COST_BY_DAY
 from tests.support import assert_same_rows, records, run_sql
 
@@ -48,6 +49,14 @@ def test_settling_chosen_series_leaves_the_others_published(spark, tmp_path, odd
     assert_same_rows(outputs.read("imbalance_settlement").where("technology != 'Solar'"), first)
 
 
+def test_the_series_that_were_screened_can_be_settled(spark, tmp_path, odd_dir):
+    folders, outputs = ["--lake", odd_dir, "--output", str(tmp_path)], Outputs(spark, str(tmp_path))
+    main(["screen", *folders, "--zones", "A"])
+    main(["settle", *folders, "--input", odd_dir, "--series-from", f"{tmp_path}/target_screening"])
+    screened, settled = (records(outputs.read(name), *SERIES) for name in ("target_screening", "settlement_summary"))
+    assert settled == screened and {zone for zone, _ in settled} == {"A"}
+
+
 def test_a_query_result_can_be_saved(spark, tmp_path, odd_dir):
     main(["query", "tso_cost_by_day", "--input", odd_dir, "--save", str(tmp_path)])
     assert_same_rows(Outputs(spark, str(tmp_path)).read("tso_cost_by_day"), run_sql(TSO_COST_BY_DAY, odd_dir))

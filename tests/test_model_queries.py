@@ -1,8 +1,12 @@
 """The queries that fit models, with their default settings: which rows they predict, and how well."""
 
 import numpy as np
+import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 
+from gridtally.jobs.ingest import land_all
+from gridtally.jobs.marts import MartInputs
 from gridtally.names import INTERVAL, SERIES, SERIES_DAY
 from gridtally.plans import backtests, backtests_sql, checks_sql, marts_sql, revisions_sql
 from gridtally.plans.common_sql import evening_before
@@ -48,6 +52,30 @@ def test_candidate_forecast(run, sample_dir, due):
     assert_skill(rows, "candidate_mw")
 
 
+def test_the_daily_schedule_walks_on_over_the_landed_days(spark, data_root, tmp_path):
+    folder = f"{data_root}/sf0.01"
+    land_all(spark, folder, f"{tmp_path}/lake")
+    enlarged = MartInputs.with_archive(spark, f"{tmp_path}/lake", folder, folder)
+    for name, log in zip(("market_log", "weather_log", "weather_sites"), vars(enlarged).values()):
+        pq.write_table(log.toArrow(), tmp_path / f"{name}.parquet")
+    first, second = (run_sql(backtests_sql.WALK_FORWARD_AUDIT, str(at)).to_pandas() for at in (folder, tmp_path))
+    last_day, last_fit = (dict(days.groupby(list(SERIES)).delivery_date.max()) for days in (first, first[first.refit]))
+    new_days = []
+    for zone, technology, day, eligible in sorted(second[[*SERIES_DAY, "eligible"]].itertuples(index=False)):
+        if day > last_day.get(series := (zone, technology), day.min):
+            if eligible and (day - last_fit.get(series, day.min)).days >= 30:
+                last_fit[series] = day
+            new_days.append((*series, day, last_fit[series] if eligible else None))
+    matrix = run_sql(marts_sql.FEATURE_MATRIX, str(tmp_path)).to_pandas()
+    expected = matrix.merge(pd.DataFrame(new_days, columns=[*SERIES_DAY, "fit_date"]))
+
+    rows = backtests.daily_schedule(spark, folder).toArrow().to_pandas()
+    predicted, due = rows[np.isfinite(rows.candidate_mw)], expected[expected.complete & expected.fit_date.notna()]
+    assert keys(rows) == keys(expected) and len(predicted) == rows.fit_date.count() > 0
+    assert keys(predicted, "fit_date") == keys(due, "fit_date")
+    assert_skill(rows, "candidate_mw")
+
+
 def test_day_ahead_candidate(run, sample_dir):
     due = f"""
     WITH matrix AS MATERIALIZED (
