@@ -88,7 +88,7 @@ class MartInputs:
         If the selection is small enough to broadcast, the other zones' rows are dropped as they are
         read. Otherwise they go after the aggregation, which is cheaper than shuffling the raw logs.
         """
-        since = F.col("first_day") if "first_day" in zones.columns else F.lit(date.min)
+        since = F.col("first_day") if "first_day" in zones.columns else F.lit(str(date.min)).cast("date")
         zones = materialize(zones.select("zone", F.unix_date(since).alias("since")), "zones")
         logs = [self.market, self.weather]
         if zones.count() <= MAX_BROADCAST_ZONES:

@@ -165,7 +165,8 @@ def feature_matrix(mart: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
         rows = rows.withColumns({"complete": F.col("complete") & all_present(added), "inputs": longer})
         gathered += added
     inputs = F.col("inputs").alias("inputs", metadata={"names": gathered})
-    features = feature_columns(gathered, settings)
+    # The published forecast is the baseline of every result, also where it is no feature.
+    features = dict.fromkeys([*feature_columns(gathered, settings), *{"tso_forecast_mw"} & set(rows.columns)])
     return rows.select(*INTERVAL, DAY, DEADLINE, *PRICES, "actual_mw", "complete", *features, inputs)
 
 

@@ -74,3 +74,9 @@ def test_models_of_other_features_are_refused(spark, tmp_path, lakes):
     schedule_new_days(spark, lakes[0], *folders, SETTINGS)
     with pytest.raises(UnusableInput, match="other features"):
         schedule_new_days(spark, lakes[1], *folders, replace(SETTINGS, use_tso_forecast=False))
+
+
+def test_a_model_that_does_not_see_the_forecast_is_still_published_beside_it(spark, lakes):
+    blind = replace(SETTINGS, use_tso_forecast=False, learner=Learner(trees=1))
+    published = publish_candidate(MartInputs.read(spark, lakes[0]).mart(blind), Outputs(spark), blind)
+    assert not published.dropna(subset=["tso_forecast_mw", "candidate_mw"]).isEmpty()
