@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gridtally.selection import EVERYTHING, Selection
-from gridtally.sources import files
+from gridtally.sources import files, filing
 
 logger = logging.getLogger(__name__)
 
@@ -29,7 +29,7 @@ class PublishedTable:
     """A table under `path`, always read by one plain scan. One job at a time may write to it.
 
     A table that is updated often has a `period`: an expression for the date by which its rows are filed,
-    sorted by `order`. An update then reads and rewrites only the periods that it touches.
+    sorted by `order`. An update then reads only the periods that it touches, and spares their unchanged large files.
     """
 
     def __init__(self, spark: SparkSession, path: str, period: Column | None = None, order: Sequence[str] = ()):
@@ -59,7 +59,7 @@ class PublishedTable:
         """
         selection, kept = selection if "technology" in rows.columns else selection.whole_zones(), []
         if selection != EVERYTHING and self.exists():
-            stored = self.read().withColumn("_file", F.substring_index("_metadata.file_path", "/data/", -1))
+            stored = self.read().withColumn("_file", filing.data_file())
             holds = dict(selection.mark(stored, "_chosen").groupBy("_file").agg(F.max("_chosen")).collect())
             kept = [file for file in holds if not holds[file]]
             rows = rows.union(selection.drop(self._scan(filter(holds.get, holds), rows.schema)))
@@ -81,8 +81,10 @@ class PublishedTable:
         touched, paths = covered.agg(F.collect_set(self._period)).first()[0], self._listing()["paths"]
         untouched = [path for path in paths if _period_of(path) not in touched]
         if untouched != paths or not rows.isEmpty():
-            remaining = self.read(touched).join(covered.select(*keys), list(keys), "left_anti")
-            self._write(rows.unionByName(remaining), untouched)
+            stored, replaced = self.read(touched), covered.select(*keys)
+            spared = filing.spared_files(stored, replaced)
+            remaining = stored.where(~filing.data_file().isin(spared)).join(replaced, list(keys), "left_anti")
+            self._write(rows.unionByName(remaining), untouched + spared)
 
     def _scan(self, paths: Iterable[str], schema: StructType) -> DataFrame:
         return self._spark.read.schema(schema).parquet(*[f"{self._data}/{path}" for path in paths])
@@ -101,7 +103,7 @@ class PublishedTable:
         if self._period is None:
             rows.write.parquet(f"{self._data}/{folder}")
         else:
-            filed = rows.withColumn("period", self._period).hint("rebalance", "period")
+            filed = filing.by_period_and_zone(rows.withColumn("period", self._period))
             ordered = filed.sortWithinPartitions("period", *self._order)
             ordered.write.partitionBy("period").parquet(f"{self._data}/{folder}")
             names = files.matching_names(self._spark, f"{self._data}/{folder}/period=*")
