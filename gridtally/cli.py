@@ -5,12 +5,14 @@ import logging
 from collections.abc import Sequence
 from dataclasses import fields
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gridtally.errors import UnusableInput
 from gridtally.jobs.daily import schedule_new_days
 from gridtally.jobs.ingest import backfill
+from gridtally.jobs.local_markets import Job, in_local_time
 from gridtally.jobs.markets import explore_markets, scan_markets, screen_targets
 from gridtally.jobs.marts import build_marts, publish_past_mart, settle_schedule
 from gridtally.jobs.outputs import Outputs
@@ -57,6 +59,7 @@ _OPTIONS: dict[str, dict] = {
     "--files-per-batch": {"type": int, "help": "default: all that have arrived"},
     "--poll-every": {"help": "keep running, and look for new files this often, e.g. '5 minutes'"},
     "--timezone": {"default": DEFAULTS.timezone, "help": "the market's time zone"},
+    "--timezones-from": {"metavar": "TABLE", "help": "a table of zone and timezone, for zones that keep another time"},
     "--horizon": {"type": Horizon, "choices": list(Horizon), "default": DEFAULTS.horizon},
     "--objective": {"type": Objective, "choices": list(Objective), "default": DEFAULTS.objective},
     "--cost-weighted": {"action": _SWITCH, "default": DEFAULTS.cost_weighted},
@@ -71,6 +74,7 @@ _STREAM = ("--landing", "--checkpoint", "--files-per-batch", "--poll-every")
 _MARKET = ("--timezone", "--horizon")
 _MODEL = (*_MARKET, "--objective", "--cost-weighted", "--use-tso-forecast")
 _TRAINING = ("--refit-days", "--min-train-days", "--train-window-days")
+_REBUILD = (*_SERIES, *_MODEL, *_TRAINING, "--timezones-from")
 
 
 def _settings(args: argparse.Namespace) -> Settings:
@@ -81,12 +85,21 @@ def _days(args: argparse.Namespace) -> DayRange:
     return DayRange(getattr(args, "first_day", None), getattr(args, "last_day", None))
 
 
+def _stored_table(spark: SparkSession, path: str) -> DataFrame:
+    published = PublishedTable(spark, path)
+    return published.read() if published.exists() else spark.read.parquet(path)
+
+
 def _selection(spark: SparkSession, args: argparse.Namespace) -> Selection:
     if not args.series_from:
         return Selection(args.zones, args.technologies)
-    published = PublishedTable(spark, args.series_from)
-    table = published.read() if published.exists() else spark.read.parquet(args.series_from)
-    return Selection.from_table(table, args.zones, args.technologies)
+    return Selection.from_table(_stored_table(spark, args.series_from), args.zones, args.technologies)
+
+
+def _per_timezone(spark: SparkSession, args: argparse.Namespace, job: Job, selection: Selection) -> DataFrame:
+    if not args.timezones_from:
+        return job(args.settings, selection)
+    return in_local_time(job, _stored_table(spark, args.timezones_from), args.settings, selection)
 
 
 def _arrivals(args: argparse.Namespace) -> Arrivals:
@@ -95,7 +108,7 @@ def _arrivals(args: argparse.Namespace) -> Arrivals:
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Land all fetched market and weather responses in the lake."""
-    return backfill(spark, args.input, args.lake, args.days, args.settings, args.zones)
+    return _per_timezone(spark, args, partial(backfill, spark, args.input, args.lake, args.days), Selection(args.zones))
 
 
 def _ingest_market(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -121,7 +134,11 @@ def _follow_cost(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _build_marts(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Build and check the mart, backtest the model and settle its schedule."""
-    return build_marts(spark, args.lake, args.output, args.settings, args.sites, args.as_of, _selection(spark, args))
+
+    def job(settings: Settings, selection: Selection) -> DataFrame:
+        return build_marts(spark, args.lake, args.output, settings, args.sites, args.as_of, selection)
+
+    return _per_timezone(spark, args, job, _selection(spark, args))
 
 
 def _past_mart(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -151,7 +168,11 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Land new responses, rebuild the marts and refresh the report."""
-    return full_refresh(spark, args.input, args.lake, args.output, args.settings, args.archive, _selection(spark, args))
+
+    def job(settings: Settings, selection: Selection) -> DataFrame:
+        return full_refresh(spark, args.input, args.lake, args.output, settings, args.archive, selection)
+
+    return _per_timezone(spark, args, job, _selection(spark, args))
 
 
 def _scan(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -176,17 +197,17 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 _COMMANDS = {
-    "backfill": (_backfill, ("--input", "--lake", "--zones", *_DAYS, *_MARKET)),
+    "backfill": (_backfill, ("--input", "--lake", "--zones", *_DAYS, *_MARKET, "--timezones-from")),
     "ingest-market": (_ingest_market, (*_STREAM, "--lake", "--timezone")),
     "ingest-weather": (_ingest_weather, (*_STREAM, "--lake", "--sites", *_MARKET)),
     "follow-values": (_follow_values, (*_STREAM, "--output")),
     "follow-cost": (_follow_cost, (*_STREAM, "--output", "--timezone")),
-    "build-marts": (_build_marts, ("--lake", "--output", "--sites", "--as-of", *_SERIES, *_MODEL, *_TRAINING)),
+    "build-marts": (_build_marts, ("--lake", "--output", "--sites", "--as-of", *_REBUILD)),
     "past-mart": (_past_mart, ("instant", "--lake", "--output", "--sites", *_MARKET)),
     "schedule": (_schedule, ("--lake", "--models", "--output", "--sites", "--archive", *_MODEL, *_TRAINING)),
     "settle": (_settle, ("--input", "--lake", "--output", *_SERIES, "--cap-gaps")),
     "report": (_report, ("--output", *_DAYS, "--baseline")),
-    "refresh": (_refresh, ("--input", "--lake", "--output", "--archive", *_SERIES, *_MODEL, *_TRAINING)),
+    "refresh": (_refresh, ("--input", "--lake", "--output", "--archive", *_REBUILD)),
     "scan": (_scan, ("--lake", "--zones", *_DAYS)),
     "screen": (_screen, ("--lake", "--output", "--zones", *_DAYS, "--timezone")),
     "explore": (_explore, ("--input", "--output", "--zones", *_DAYS, "--timezone")),

@@ -95,11 +95,11 @@ def land_all(
 ) -> DataFrame:
     """Land all responses of `input_dir` for the selected zones; record and return the `site_check` per zone."""
     zones = selection.whole_zones()
-    sites = zones.keep(read_table(spark, input_dir, "weather_sites"))
-    market = zones.keep(read_table(spark, input_dir, "market_responses"))
+    all_sites = read_table(spark, input_dir, "weather_sites")
+    sites, market = zones.keep(all_sites), zones.keep(read_table(spark, input_dir, "market_responses"))
     weather = read_table(spark, input_dir, "weather_responses")
     if zones != EVERYTHING:
-        weather = weather.join(sites, "site", "left_semi")
+        weather = zones.keep(weather.join(all_sites.select("site", "zone"), "site", "left")).drop("zone")
     site_check = check_sites_in_zone(sites, read_table(spark, input_dir, "bidding_zones"))
     return run_together(
         spark,
@@ -115,16 +115,17 @@ def backfill(
     lake_dir: str,
     days: DayRange = ALL_DAYS,
     settings: Settings = DEFAULTS,
-    zones: Sequence[str] | None = None,
+    zones: Sequence[str] | Selection | None = None,
 ) -> DataFrame:
     """Land all responses for `days` and `zones`, and return what the lake then holds per dataset, zone and such day.
 
     Weather of a zone that fails the site check still lands, but is marked `blocked`. Totals per
     dataset and zone are recorded in `run_summary`.
     """
-    site_check = land_all(spark, input_dir, lake_dir, days, settings, Selection(zones))
-    market = Log(spark, lake_dir, MARKET).scan(zones=zones, days=days, optional=True)
-    weather = Log(spark, lake_dir, WEATHER).scan(zones=zones, days=days, optional=True)
+    chosen = zones.whole_zones() if isinstance(zones, Selection) else Selection(zones)
+    site_check = land_all(spark, input_dir, lake_dir, days, settings, chosen)
+    market = chosen.keep(Log(spark, lake_dir, MARKET).scan(days=days, optional=True))
+    weather = chosen.keep(Log(spark, lake_dir, WEATHER).scan(days=days, optional=True))
     weather = weather.withColumn("dataset", F.lit("weather"))
     shared = ("dataset", "zone", DAY, "variable", TIME, RETRIEVED)
     blocked = site_check.select("zone", F.lit("weather").alias("dataset"), (~F.col("passed")).alias("blocked"))
@@ -137,7 +138,7 @@ def backfill(
         F.sum("row_count").alias("row_count"),
         F.sum("intervals").alias("intervals"),
     )
-    lake_reports(spark, lake_dir, Selection(zones)).publish("run_summary", summary)
+    lake_reports(spark, lake_dir, chosen).publish("run_summary", summary)
     return held
 
 

@@ -1,7 +1,7 @@
 """Choosing the series that a run is about, by short lists or by a table of any size."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,20 +18,23 @@ _SPREAD_BY = (TIME, "response_id", "site", "zone")
 
 
 class KeyTable:
-    """Stored, distinct keys. Few of them are broadcast; more are joined with a salt, so that large zones are split."""
+    """Stored, distinct keys. Few of them are broadcast; more are joined with a salt, so that large zones are split.
 
-    def __init__(self, keys: DataFrame):
-        self._keys = materialize(keys.dropna().distinct(), "selection")
+    An `inverted` table stands for all keys but its own, null included.
+    """
+
+    def __init__(self, keys: DataFrame, inverted: bool = False):
+        self._keys, self._inverted = materialize(keys.dropna().distinct(), "selection"), inverted
         self._few = self._keys.count() <= MAX_BROADCAST_KEYS
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """The rows that have one of the keys."""
-        return self._join(rows, self._keys, "left_semi").select(rows.columns)
+        return self._join(rows, self._keys, "left_anti" if self._inverted else "left_semi").select(rows.columns)
 
     def mark(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the column `name`: whether a row has one of the keys."""
         joined = self._join(rows, self._keys.withColumn(name, F.lit(True)), "left")
-        return joined.select(*rows.columns, F.col(name).isNotNull().alias(name))
+        return joined.select(*rows.columns, (F.col(name).isNull() == self._inverted).alias(name))
 
     def _join(self, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
         if self._few:
@@ -48,6 +51,7 @@ class Selection:
     technologies: Sequence[str] | None = None
     zone_table: KeyTable | None = None
     series_table: KeyTable | None = None
+    zone_limits: tuple[KeyTable, ...] = ()
 
     @classmethod
     def from_table(
@@ -60,9 +64,17 @@ class Selection:
         series = KeyTable(table.select(*SERIES)) if "technology" in table.columns else None
         return cls(zones, technologies, KeyTable(table.select("zone")), series)
 
+    def inside(self, zones: DataFrame) -> "Selection":
+        """Those of the chosen series whose `zone` is in a table."""
+        return replace(self, zone_limits=(*self.zone_limits, KeyTable(zones.select("zone"))))
+
+    def outside(self, zones: DataFrame) -> "Selection":
+        """Those of the chosen series whose `zone` is not in a table."""
+        return replace(self, zone_limits=(*self.zone_limits, KeyTable(zones.select("zone"), inverted=True)))
+
     def whole_zones(self) -> "Selection":
         """Every series of the chosen zones. It applies to rows without a technology too."""
-        return Selection(self.zones, zone_table=self.zone_table)
+        return Selection(self.zones, zone_table=self.zone_table, zone_limits=self.zone_limits)
 
     def within_zones(self) -> "Selection":
         """What is left to decide among the rows of `whole_zones`."""
@@ -70,8 +82,10 @@ class Selection:
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """The rows of the chosen series. The lists reach the scan as filters."""
-        listed, table = rows.where(self._listed()), self.series_table or self.zone_table
-        return table.keep(listed) if table else listed
+        rows = rows.where(self._listed())
+        for table in self._tables():
+            rows = table.keep(rows)
+        return rows
 
     def drop(self, rows: DataFrame) -> DataFrame:
         """The rows of all other series."""
@@ -79,9 +93,13 @@ class Selection:
 
     def mark(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the column `name`: whether a row's series is chosen."""
-        if table := self.series_table or self.zone_table:
-            return table.mark(rows, name).withColumn(name, F.col(name) & self._listed())
-        return rows.withColumn(name, self._listed())
+        rows = rows.withColumn(name, self._listed())
+        for table in self._tables():
+            rows = table.mark(rows, "_keyed").withColumn(name, F.col(name) & F.col("_keyed")).drop("_keyed")
+        return rows
+
+    def _tables(self) -> list[KeyTable]:
+        return [table for table in (self.series_table or self.zone_table, *self.zone_limits) if table]
 
     def _listed(self) -> Column:
         return one_of("zone", self.zones) & one_of("technology", self.technologies)
