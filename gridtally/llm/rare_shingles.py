@@ -17,6 +17,7 @@ from gridtally.sources.scratch import materialize
 
 # The kinds of member. The core is a neighbourhood's largest component. Only a small set can be the smaller of a pair.
 _LARGE_OUTSIDER, _SMALL_OUTSIDER, _LARGE_CORE, _SMALL_CORE = _KINDS = range(4)
+_BLOCKS_PER_STRIP = 256
 
 
 def rare_prefixes(sets: DataFrame, min_percent: int) -> DataFrame:
@@ -51,20 +52,30 @@ def meetings(prefixes: DataFrame, sets: DataFrame, block_size: int) -> DataFrame
     places, and two blocks meet if their sizes allow a link between two components.
     """
     placed = materialize(_blocks(prefixes, sets, block_size), "placed-sets")
+    # Stored first, or the task that pairs a neighbourhood's blocks could be left to list all their members too.
+    invited = materialize(_invitations(placed), "invitations")
+    return placed.join(invited, ["neighbourhood", "own"]).select("set_id", "neighbourhood", "block")
+
+
+def _invitations(placed: DataFrame) -> DataFrame:
+    """The meetings of each `own` block. Guests are cut into strips, so that no task pairs a whole neighbourhood."""
     summaries = placed.groupBy("neighbourhood", "kind", "own").agg(
         F.struct(F.min("size").alias("size"), F.max("largest").alias("largest")).alias("best"),
         F.struct(F.min("label").alias("low"), F.max("label").alias("high")).alias("labels"),
     )
+    summaries = materialize(summaries, "block-summaries")
     kind, block = F.col("kind"), F.struct("own", "best.*", "labels.*")
     partners = F.when(kind == _SMALL_OUTSIDER, F.lit(list(_KINDS))).when(kind == _SMALL_CORE, F.lit([_LARGE_OUTSIDER]))
     hosts = summaries.select("neighbourhood", F.explode(partners).alias("kind"), block.alias("a"))
-    pairs = hosts.join(summaries.select("neighbourhood", "kind", block.alias("b")), ["neighbourhood", "kind"]).where(
+    strip = F.expr(f"own DIV {len(_KINDS) * _BLOCKS_PER_STRIP}").alias("strip")
+    guests = summaries.select("neighbourhood", "kind", strip, block.alias("b"))
+    strips = materialize(guests.drop("b").distinct(), "strips")
+    pairs = hosts.join(strips, ["neighbourhood", "kind"]).join(guests, strips.columns).where(
         "a.size <= b.largest AND b.size <= a.largest AND least(a.low, b.low) < greatest(a.high, b.high)"
         f" AND (kind != {_SMALL_OUTSIDER} OR a.own <= b.own)"
     )
     both = F.explode(F.array_distinct(F.array("a.own", "b.own"))).alias("own")
-    invited = pairs.select("neighbourhood", both, F.xxhash64("a.own", "b.own").alias("block"))
-    return invited.join(placed, ["neighbourhood", "own"]).select("set_id", "neighbourhood", "block")
+    return pairs.select("neighbourhood", both, F.xxhash64("a.own", "b.own").alias("block"))
 
 
 def _blocks(prefixes: DataFrame, sets: DataFrame, block_size: int) -> DataFrame:

@@ -2,7 +2,7 @@ from random import Random
 
 import pytest
 
-from gridtally.llm import frames, near_dedup, queries
+from gridtally.llm import frames, near_dedup, queries, rare_shingles
 from gridtally.llm.components import connected_components
 from gridtally.llm.minhash import MinHash
 from gridtally.llm.near_dedup import drop_near_duplicates, find_near_duplicates
@@ -35,7 +35,9 @@ def test_crowds_chains_and_borderline_pairs_equal_brute_force_at_any_block_size(
     assert records(found) == brute_force.near_duplicate_groups(docs)
 
 
-def test_templated_pages_of_any_length_with_hidden_copies_equal_brute_force(spark):
+@pytest.mark.parametrize("strip", [2, 256])
+def test_templated_pages_of_any_length_with_hidden_copies_equal_brute_force(spark, monkeypatch, strip):
+    monkeypatch.setattr(rare_shingles, "_BLOCKS_PER_STRIP", strip)
     random, texts = Random(4), []
     for site, shortest in enumerate((34, 20, 2)):
         template = prose(160, f"site {site}")
