@@ -71,10 +71,11 @@ _OPTIONS: dict[str, dict] = {
 _DAYS = ("--first-day", "--last-day")
 _SERIES = ("--zones", "--technologies", "--series-from")
 _STREAM = ("--landing", "--checkpoint", "--files-per-batch", "--poll-every")
-_MARKET = ("--timezone", "--horizon")
+_CLOCK = ("--timezone", "--timezones-from")
+_MARKET = (*_CLOCK, "--horizon")
 _MODEL = (*_MARKET, "--objective", "--cost-weighted", "--use-tso-forecast")
 _TRAINING = ("--refit-days", "--min-train-days", "--train-window-days")
-_REBUILD = (*_SERIES, *_MODEL, *_TRAINING, "--timezones-from")
+_REBUILD = (*_SERIES, *_MODEL, *_TRAINING)
 
 
 def _settings(args: argparse.Namespace) -> Settings:
@@ -96,10 +97,14 @@ def _selection(spark: SparkSession, args: argparse.Namespace) -> Selection:
     return Selection.from_table(_stored_table(spark, args.series_from), args.zones, args.technologies)
 
 
+def _timezones(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
+    return _stored_table(spark, args.timezones_from) if args.timezones_from else None
+
+
 def _per_timezone(spark: SparkSession, args: argparse.Namespace, job: Job, selection: Selection) -> DataFrame:
     if not args.timezones_from:
         return job(args.settings, selection)
-    return in_local_time(job, _stored_table(spark, args.timezones_from), args.settings, selection)
+    return in_local_time(job, _timezones(spark, args), args.settings, selection)
 
 
 def _arrivals(args: argparse.Namespace) -> Arrivals:
@@ -113,13 +118,13 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _ingest_market(spark: SparkSession, args: argparse.Namespace) -> None:
     """Land the market responses that have arrived since the last run."""
-    ingest_market(spark, _arrivals(args), args.lake, args.settings)
+    ingest_market(spark, _arrivals(args), args.lake, args.settings, _timezones(spark, args))
 
 
 def _ingest_weather(spark: SparkSession, args: argparse.Namespace) -> None:
     """Land the weather responses that have arrived since the last run."""
     sites = read_table(spark, args.sites or args.lake, "weather_sites")
-    ingest_weather(spark, _arrivals(args), sites, args.lake, args.settings)
+    ingest_weather(spark, _arrivals(args), sites, args.lake, args.settings, _timezones(spark, args))
 
 
 def _follow_values(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -129,7 +134,7 @@ def _follow_values(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _follow_cost(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep the daily cost of forecast error up to date from arriving log rows."""
-    follow_daily_cost(spark, _arrivals(args), args.output, args.settings)
+    follow_daily_cost(spark, _arrivals(args), args.output, args.settings, _timezones(spark, args))
 
 
 def _build_marts(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -143,12 +148,19 @@ def _build_marts(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _past_mart(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Publish the mart as it stood at a past instant, beside the current one."""
-    return publish_past_mart(spark, args.lake, args.output, args.instant, args.settings, args.sites)
+
+    def job(settings: Settings, selection: Selection) -> DataFrame:
+        return publish_past_mart(spark, args.lake, args.output, args.instant, settings, args.sites, selection)
+
+    return _per_timezone(spark, args, job, Selection())
 
 
 def _schedule(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Schedule the days that have landed since the last run with the stored models, refitting when due."""
-    return schedule_new_days(spark, args.lake, args.models, args.output, args.settings, args.sites, args.archive)
+    selection, timezones = _selection(spark, args), _timezones(spark, args)
+    return schedule_new_days(
+        spark, args.lake, args.models, args.output, args.settings, args.sites, args.archive, selection, timezones
+    )
 
 
 def _settle(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -182,12 +194,13 @@ def _scan(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _screen(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Shortlist the series that are worth a model, before any weather is fetched."""
-    return screen_targets(spark, args.lake, args.output, args.zones, args.days, args.settings)
+    return screen_targets(spark, args.lake, args.output, args.zones, args.days, args.settings, _timezones(spark, args))
 
 
 def _explore(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Publish the zones' coverage, price, load, generation, flow and outage tables."""
-    return explore_markets(spark, args.input, args.output, args.settings, args.zones, args.days)
+    timezones = _timezones(spark, args)
+    return explore_markets(spark, args.input, args.output, args.settings, args.zones, args.days, timezones)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -197,20 +210,20 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 _COMMANDS = {
-    "backfill": (_backfill, ("--input", "--lake", "--zones", *_DAYS, *_MARKET, "--timezones-from")),
-    "ingest-market": (_ingest_market, (*_STREAM, "--lake", "--timezone")),
+    "backfill": (_backfill, ("--input", "--lake", "--zones", *_DAYS, *_MARKET)),
+    "ingest-market": (_ingest_market, (*_STREAM, "--lake", *_CLOCK)),
     "ingest-weather": (_ingest_weather, (*_STREAM, "--lake", "--sites", *_MARKET)),
     "follow-values": (_follow_values, (*_STREAM, "--output")),
-    "follow-cost": (_follow_cost, (*_STREAM, "--output", "--timezone")),
+    "follow-cost": (_follow_cost, (*_STREAM, "--output", *_CLOCK)),
     "build-marts": (_build_marts, ("--lake", "--output", "--sites", "--as-of", *_REBUILD)),
     "past-mart": (_past_mart, ("instant", "--lake", "--output", "--sites", *_MARKET)),
-    "schedule": (_schedule, ("--lake", "--models", "--output", "--sites", "--archive", *_MODEL, *_TRAINING)),
+    "schedule": (_schedule, ("--lake", "--models", "--output", "--sites", "--archive", *_REBUILD)),
     "settle": (_settle, ("--input", "--lake", "--output", *_SERIES, "--cap-gaps")),
     "report": (_report, ("--output", *_DAYS, "--baseline")),
     "refresh": (_refresh, ("--input", "--lake", "--output", "--archive", *_REBUILD)),
     "scan": (_scan, ("--lake", "--zones", *_DAYS)),
-    "screen": (_screen, ("--lake", "--output", "--zones", *_DAYS, "--timezone")),
-    "explore": (_explore, ("--input", "--output", "--zones", *_DAYS, "--timezone")),
+    "screen": (_screen, ("--lake", "--output", "--zones", *_DAYS, *_CLOCK)),
+    "explore": (_explore, ("--input", "--output", "--zones", *_DAYS, *_CLOCK)),
     "query": (_query, ("name", "--input", "--save")),
 }
 

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtally.errors import UnusableInput
+from gridtally.jobs.local_markets import LocalMarket, local_markets, per_market
 from gridtally.jobs.marts import MartInputs
 from gridtally.jobs.outputs import Outputs, run_together, time_ordered
 from gridtally.jobs.refresh import daily_table
@@ -29,6 +30,7 @@ from gridtally.operators.features import feature_matrix, input_names, used_featu
 from gridtally.operators.fitting import pack
 from gridtally.operators.joins import join_summary, union_feeds
 from gridtally.operators.walk_forward import is_new_day, planned_fits, training_days, walk_forward_plan
+from gridtally.selection import EVERYTHING, Selection
 from gridtally.settings import DEFAULTS, Settings
 from gridtally.sources.files import LISTING_COLUMNS
 from gridtally.sources.lake import MARKET, WEATHER, Log
@@ -63,36 +65,45 @@ def schedule_new_days(
     settings: Settings = DEFAULTS,
     sites_dir: str | None = None,
     archive_dir: str | None = None,
+    selection: Selection = EVERYTHING,
+    timezones: DataFrame | None = None,
 ) -> DataFrame:
     """Add each series' new days to `candidate_forecast` and `training_audit`, and return their rows as read back.
 
     The first run is a whole backtest. Published days never change, and without new days nothing is written.
     The logs may only grow between runs, apart from files that are older than every training window.
+
+    Only the series of the `selection` are scheduled. What lands for the others is still noted, so one that is
+    chosen later goes on from its own last day. Zones listed in `timezones` follow their own clock.
     """
+    markets = local_markets(timezones, settings)
     inputs = MartInputs.with_archive(spark, lake_dir, sites_dir or lake_dir, archive_dir)
     state, outputs = Outputs(spark, model_dir), Outputs(spark, output_dir)
     counts = daily_table(state, "history_days")
     feeds, seen, models = map(state.table, ("zone_feeds", "seen_files", "latest_models"))
     before = _stored(spark, models, _MODEL_COLUMNS)
     with scratch_scope():
-        listing, arrived = _arrivals(spark, [lake_dir, *filter(None, [archive_dir])], seen, settings)
+        listing, arrived = _arrivals(spark, [lake_dir, *filter(None, [archive_dir])], seen, markets)
         received = history.zone_feeds(_stored(spark, feeds, history.FEED_COLUMNS), arrived)
-        days = history.with_arrivals(_stored(spark, counts, history.INDEX_COLUMNS), arrived, settings)
-        zones = history.admitted_zones(received, inputs.sites, settings)
-        days = materialize(history.mark_work(days, zones, before, settings), "days")
-        first_day = days.where("new").agg(F.min(DAY)).first()[0]
+        index, work = _stored(spark, counts, history.INDEX_COLUMNS), {}
+        for local, zones in markets:
+            days = selection.mark(history.with_arrivals(zones.keep(index), zones.keep(arrived), local), "chosen")
+            admitted = history.admitted_zones(received, inputs.sites, local)
+            work[local] = materialize(history.mark_work(days, admitted, before, local), "days")
+        first_day = union_feeds(work.values()).where("new").agg(F.min(DAY)).first()[0]
         if first_day or not models.exists():
-            walk, recounted, used = _walk_on(inputs, days, counts, before, settings)
+            walks, recounted, used = zip(*(_walk_on(inputs, work[local], counts, before, local) for local in work))
+            schedule, audit = union_feeds(map(candidate_schedule, walks)), union_feeds(walk.audit for walk in walks)
             run_together(
                 spark,
-                lambda: _add_days(outputs.table("candidate_forecast"), candidate_schedule(walk), first_day),
-                lambda: _add_days(outputs.table("training_audit"), walk.audit, first_day),
-                lambda: counts.upsert(recounted, SERIES_DAY),
+                lambda: _add_days(outputs.table("candidate_forecast"), schedule, first_day),
+                lambda: _add_days(outputs.table("training_audit"), audit, first_day),
+                lambda: counts.upsert(union_feeds(recounted), SERIES_DAY),
                 lambda: feeds.replace(received),
             )
             seen.replace(listing)
-            models.replace(_latest_models(before, walk, used))
-    return _after(before, outputs.read("candidate_forecast").where(F.col(DAY) >= F.lit(first_day)))
+            models.replace(_latest_models(before, audit, union_feeds(walk.models for walk in walks), used[0]))
+    return _after(before, selection.keep(outputs.read("candidate_forecast")).where(F.col(DAY) >= F.lit(first_day)))
 
 
 def _stored(spark: SparkSession, table: PublishedTable, columns: dict[str, str]) -> DataFrame:
@@ -105,7 +116,7 @@ def _after(progress: DataFrame, rows: DataFrame) -> DataFrame:
 
 
 def _arrivals(
-    spark: SparkSession, lakes: Sequence[str], seen: PublishedTable, settings: Settings
+    spark: SparkSession, lakes: Sequence[str], seen: PublishedTable, markets: Sequence[LocalMarket]
 ) -> tuple[DataFrame, DataFrame]:
     """A listing of all log files, and the `arrived_days` of those that no earlier run has seen."""
     market, weather = ([Log(spark, lake, layout) for lake in lakes] for layout in (MARKET, WEATHER))
@@ -113,7 +124,7 @@ def _arrivals(
     if seen.exists():
         unseen = listing.join(seen.read(), list(LISTING_COLUMNS), "left_anti").agg(F.collect_list("file")).first()[0]
     rows = (union_feeds(log.scan_files(unseen) for log in logs) for logs in (market, weather))
-    return listing, materialize(history.arrived_days(*rows, settings), "arrivals")
+    return listing, materialize(per_market(markets, history.arrived_days, *rows), "arrivals")
 
 
 def _features_of(inputs: MartInputs, days: DataFrame, wanted: Column, settings: Settings) -> _Features:
@@ -157,9 +168,9 @@ def _add_days(table: PublishedTable, rows: DataFrame, first_day: date | None) ->
     table.append(time_ordered(rows) if "candidate_mw" in rows.columns else rows)
 
 
-def _latest_models(before: DataFrame, walk: Backtest, features: str) -> DataFrame:
-    progress = walk.audit.select(*SERIES, F.col(DAY).alias("last_day"))
-    fits = walk.models.withColumn("features", F.lit(features))
+def _latest_models(before: DataFrame, audit: DataFrame, fits: DataFrame, features: str) -> DataFrame:
+    progress = audit.select(*SERIES, F.col(DAY).alias("last_day"))
+    fits = fits.withColumn("features", F.lit(features))
     known = before.unionByName(progress, allowMissingColumns=True).unionByName(fits, allowMissingColumns=True)
     latest = F.max_by(F.struct("fit_date", "tau", "features", "model"), "fit_date").alias("latest")
     per_series = known.groupBy(*SERIES).agg(F.max("last_day").alias("last_day"), latest)

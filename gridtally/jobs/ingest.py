@@ -85,6 +85,13 @@ def land_weather(
     )
 
 
+def weather_responses_of(zones: Selection, responses: DataFrame, sites: DataFrame) -> DataFrame:
+    """The responses for the sites of some zones. An unlisted site counts as having a null zone."""
+    if zones == EVERYTHING:
+        return responses
+    return zones.keep(responses.join(sites.select("site", "zone"), "site", "left")).drop("zone")
+
+
 def land_all(
     spark: SparkSession,
     input_dir: str,
@@ -97,9 +104,7 @@ def land_all(
     zones = selection.whole_zones()
     all_sites = read_table(spark, input_dir, "weather_sites")
     sites, market = zones.keep(all_sites), zones.keep(read_table(spark, input_dir, "market_responses"))
-    weather = read_table(spark, input_dir, "weather_responses")
-    if zones != EVERYTHING:
-        weather = zones.keep(weather.join(all_sites.select("site", "zone"), "site", "left")).drop("zone")
+    weather = weather_responses_of(zones, read_table(spark, input_dir, "weather_responses"), all_sites)
     site_check = check_sites_in_zone(sites, read_table(spark, input_dir, "bidding_zones"))
     return run_together(
         spark,

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from gridtally.functions.columns import one_of
 from gridtally.functions.market_time import asks_for, day_bounds, within
+from gridtally.jobs.local_markets import local_markets, per_market
 from gridtally.jobs.outputs import Outputs
 from gridtally.names import DAY, TIME
 from gridtally.operators import coverage, flows, generation, load, outages, prices, screening
+from gridtally.operators.joins import union_feeds
 from gridtally.settings import ALL_DAYS, DEFAULTS, DayRange, Settings
 from gridtally.sources.inputs import read_table
 from gridtally.sources.lake import MARKET, Log
@@ -32,6 +34,7 @@ def screen_targets(
     zones: Sequence[str] | None = None,
     days: DayRange = ALL_DAYS,
     settings: Settings = DEFAULTS,
+    timezones: DataFrame | None = None,
 ) -> DataFrame:
     """Publish and return `target_screening`: whether each forecast series is worth a model, and why not.
 
@@ -39,7 +42,8 @@ def screen_targets(
     the series of a later job. No weather is needed. A rerun replaces both tables.
     """
     log, outputs = Log(spark, lake_dir, MARKET).scan(zones=zones, days=days), Outputs(spark, output_dir)
-    screened = outputs.publish("target_screening", screening.screen_series(log, settings))
+    markets = local_markets(timezones, settings)
+    screened = outputs.publish("target_screening", per_market(markets, screening.screen_series, log))
     outputs.publish("target_shortlist", screened.where(F.col("status") == screening.SUITABLE).drop("status"))
     return screened
 
@@ -106,22 +110,26 @@ def explore_markets(
     settings: Settings = DEFAULTS,
     zones: Sequence[str] | None = None,
     days: DayRange = ALL_DAYS,
+    timezones: DataFrame | None = None,
 ) -> DataFrame:
     """Publish the market tables of some zones and days, by default all, and return the listed zones' headlines.
 
     Only `bidding_zones` is required. Any other missing input shows as 'empty' in the coverage matrix.
+    The days and hours of a zone that `timezones` lists are those of its own clock.
     """
-    tables = read_market_tables(spark, input_dir, zones, days, settings)
+    markets = local_markets(timezones, settings)
+    parts = [(own, read_market_tables(spark, input_dir, zones, days, local)) for local, own in markets]
+    tables = {name: union_feeds(own.keep(part[name]) for own, part in parts) for name in coverage.COVERAGE_TABLES}
     log, listed, notices = tables["market_log"], tables["bidding_zones"], tables["outage_notices"]
     outputs = Outputs(spark, output_dir)
     published = outputs.publish_all(
         {
             "coverage_matrix": coverage.coverage_matrix(tables),
             "price_summary": prices.price_summary(log),
-            "hourly_price_profile": prices.hourly_price_profile(log, settings),
+            "hourly_price_profile": per_market(markets, prices.hourly_price_profile, log),
             "price_ranges": prices.price_ranges(log),
             "load_forecast_error": load.load_forecast_error(tables["load_readings"]),
-            "residual_load": load.residual_load(log, tables["load_readings"], settings),
+            "residual_load": per_market(markets, load.residual_load, log, tables["load_readings"]),
             "generation_means": generation.generation_means(log),
             "technology_forecast_error": generation.technology_forecast_error(log),
             "border_flow_means": flows.border_flow_means(tables["border_flows"]),

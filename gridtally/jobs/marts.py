@@ -123,9 +123,10 @@ def publish_past_mart(
     as_of: datetime,
     settings: Settings = DEFAULTS,
     sites_dir: str | None = None,
+    selection: Selection = EVERYTHING,
 ) -> DataFrame:
     """`publish_mart` from what was retrieved by an instant, in a folder of that instant beside the current tables."""
-    outputs = Outputs(spark, f"{output_dir}/as_of/{as_of:%Y%m%dT%H%M%S%z}")
+    outputs = Outputs(spark, f"{output_dir}/as_of/{as_of:%Y%m%dT%H%M%S%z}", selection)
     return publish_mart(MartInputs.read(spark, lake_dir, sites_dir, as_of), outputs, settings)
 
 

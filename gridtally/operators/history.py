@@ -106,12 +106,13 @@ def with_arrivals(stored: DataFrame, arrived: DataFrame, settings: Settings) ->
 def mark_work(days: DataFrame, zones: DataFrame, progress: DataFrame, settings: Settings) -> DataFrame:
     """Mark the days that are `new`, those `in_window` of a new day's history, and which of all these are `to_count`.
 
-    `zones` are the `admitted_zones`, and `progress` has the `last_day` that was scheduled for each series.
+    Only `chosen` days can be new. `zones` are the `admitted_zones`, and `progress` has the `last_day` that was
+    scheduled for each series.
     """
     days = days.join(zones, "zone", "left").join(progress.select(*SERIES, "last_day"), list(SERIES), "left")
     counted = F.coalesce(F.col("basis") == F.col("current_basis"), F.lit(False))
     may_have_rows = ~counted | (F.col("intervals") > 0)
-    days = days.withColumn("new", F.col("current_basis").isNotNull() & is_new_day() & may_have_rows)
+    days = days.withColumn("new", F.col("chosen") & F.col("current_basis").isNotNull() & is_new_day() & may_have_rows)
 
     start, end = delivery_window(F.col(DAY), settings.timezone)
     cutoff = interval_deadline(start, F.col(DAY), settings) - duration(settings.publication_lag)

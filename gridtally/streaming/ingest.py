@@ -1,22 +1,47 @@
-"""Landing responses as they arrive, through the same steps and into the same layout as a backfill."""
+"""Landing responses as they arrive, through the same steps and into the same layout as a backfill.
 
-from functools import partial
+Zones listed in a table of `timezones` land by their own clock. The table is read once, when the stream starts.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridtally.jobs.ingest import land_market, land_weather
+from gridtally.jobs.ingest import land_market, land_weather, weather_responses_of
+from gridtally.jobs.local_markets import local_markets
 from gridtally.settings import DEFAULTS, Settings
 from gridtally.streaming.arrivals import Arrivals
 
 
-def ingest_market(spark: SparkSession, arrivals: Arrivals, lake_dir: str, settings: Settings = DEFAULTS) -> None:
+def ingest_market(
+    spark: SparkSession,
+    arrivals: Arrivals,
+    lake_dir: str,
+    settings: Settings = DEFAULTS,
+    timezones: DataFrame | None = None,
+) -> None:
     """Land arriving market responses. Chunks of a request may come in different runs, and twice."""
-    arrivals.process(spark, "market_responses", partial(land_market, lake_dir=lake_dir, settings=settings))
+    markets = local_markets(timezones, settings)
+
+    def land(responses: DataFrame) -> None:
+        for local, zones in markets:
+            land_market(zones.keep(responses), lake_dir, settings=local)
+
+    arrivals.process(spark, "market_responses", land)
 
 
 def ingest_weather(
-    spark: SparkSession, arrivals: Arrivals, sites: DataFrame, lake_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    arrivals: Arrivals,
+    sites: DataFrame,
+    lake_dir: str,
+    settings: Settings = DEFAULTS,
+    timezones: DataFrame | None = None,
 ) -> None:
     """Land arriving weather responses. Neither a rejected one nor a batch of late runs stops the stream."""
-    land = partial(land_weather, sites=sites, lake_dir=lake_dir, settings=settings, require_legal=False)
+    markets = local_markets(timezones, settings)
+
+    def land(responses: DataFrame) -> None:
+        for local, zones in markets:
+            own = weather_responses_of(zones, responses, sites)
+            land_weather(own, sites, lake_dir, settings=local, require_legal=False)
+
     arrivals.process(spark, "weather_responses", land)

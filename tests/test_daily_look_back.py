@@ -47,8 +47,9 @@ class Desk:
     def land_through(self, last):
         self.land(lambda row: row["delivery_date"] <= day(last))
 
-    def run(self):
-        return schedule_new_days(self.spark, self.lake, f"{self.folder}/models", f"{self.folder}/out", self.settings)
+    def run(self, **options):
+        folders = self.lake, f"{self.folder}/models", f"{self.folder}/out"
+        return schedule_new_days(self.spark, *folders, self.settings, **options)
 
     @contextmanager
     def only_readable(self, *numbers):
@@ -66,9 +67,10 @@ class Desk:
         yield
         rewrite(lambda content: content)
 
-    def assert_equals_a_backtest(self, condition):
+    def assert_equals_a_backtest(self, condition, **changes):
+        settings = replace(self.settings, **changes)
         daily, whole = Outputs(self.spark, f"{self.folder}/out"), Outputs(self.spark)
-        publish_candidate(MartInputs.read(self.spark, self.lake).mart(self.settings), whole, self.settings)
+        publish_candidate(MartInputs.read(self.spark, self.lake).mart(settings), whole, settings)
         assert not whole.read("candidate_forecast").where(condition).dropna(subset="candidate_mw").isEmpty()
         for name, columns in (("candidate_forecast", "*"), ("training_audit", AUDIT_COLUMNS)):
             assert_same_rows(*(outputs.read(name).where(condition).select(*columns) for outputs in (daily, whole)))
