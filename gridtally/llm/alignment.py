@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridtally.llm.byte_tokens import ByteTokenizer, Tokens, encode_together
+from gridtally.llm.byte_tokens import ByteTokenizer, KnownWords, Tokens, encode_together
 from gridtally.llm.frames import unused_name, with_fields
 from gridtally.llm.lockstep import Links, id_labels, list_groups, merge_in_lockstep, tally_pairs
 from gridtally.llm.ragged import list_array, offsets_of, packed_array, unpacked
@@ -37,10 +37,14 @@ class Aligner:
     def _labels(self) -> pa.Array:
         return id_labels(max(self._a_size, self.b_size))
 
+    @cached_property
+    def _known(self) -> KnownWords:
+        return KnownWords(self._tokenizers)
+
     def align(self, texts: pa.Array, positions: bool = False) -> pa.Array:
         """The fields of `align_tokens` for a batch of texts."""
         portions = []
-        for a, b in encode_together(texts, self._tokenizers):
+        for a, b in encode_together(texts, self._known):
             fields = dict(self._fields(a, b, merge_in_lockstep(a, b), positions))
             portions.append(pa.StructArray.from_arrays(list(fields.values()), list(fields)))
         return pa.concat_arrays(portions)

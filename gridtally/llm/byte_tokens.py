@@ -1,4 +1,4 @@
-"""Tokenizers whose tokens spell out the bytes of a text, with each distinct word of a batch encoded once.
+"""Tokenizers whose tokens spell out the bytes of a text, with each distinct word encoded once and then remembered.
 
 Every text gets a space in front. A word runs from one space that follows a visible character to the next, and a
 tokenizer is accepted only if none of its tokens reaches across such a place.
@@ -20,6 +20,7 @@ from tokenizers import Tokenizer
 from gridtally.llm.ragged import MEGABYTE, even_slices, offsets_of, packed_array, ranges, text_slices, unpacked
 
 _WORDS_PER_CALL = 256
+_REMEMBERED_BYTES = 24 * MEGABYTE
 # Put before the words of every call, so that the first is encoded as it is in the middle of a text.
 _LEAD = " a"
 _SPANS_WORDS = re.compile(rb"(?:[!-~]|[\xc3-\xdf][\x80-\xbf]) ")
@@ -105,7 +106,50 @@ class _Pieces(ByteTokenizer):
         return self._model.encode(spaced[1:])
 
 
-def encode_together(texts: pa.Array, tokenizers: Sequence[ByteTokenizer]) -> Iterator[list[Tokens]]:
+class KnownWords:
+    """The words that a task has met and their ids, so that only a batch's new words go through the libraries.
+
+    `encoded` holds each tokenizer's `encode_words` of all of them. Once words and ids take more than `max_bytes`,
+    those that the next batch doesn't use are forgotten. That changes the speed, but no result.
+    """
+
+    def __init__(self, tokenizers: Sequence[ByteTokenizer], max_bytes: int = _REMEMBERED_BYTES):
+        self.tokenizers, self._max_bytes = tokenizers, max_bytes
+        self._words = packed_array(np.zeros(1, np.int64), np.zeros(0, np.uint8))
+        self.encoded = [(np.zeros(0, np.int32), np.zeros(1, np.int64)) for _ in tokenizers]
+
+    @property
+    def nbytes(self) -> int:
+        """The memory that the words and their ids take."""
+        return self._words.nbytes + sum(ids.nbytes + offsets.nbytes for ids, offsets in self.encoded)
+
+    def learn(self, words: pa.Array) -> np.ndarray:
+        """Encode those of some distinct words that are new, and return the place of each word in `encoded`."""
+        in_batch = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        met_again, crowded = np.flatnonzero(in_batch >= 0), self.nbytes > self._max_bytes
+        if crowded:
+            self._keep_only(met_again)
+        places = np.full(len(words), -1)
+        places[in_batch[met_again]] = np.arange(len(met_again)) if crowded else met_again
+        if len(new := np.flatnonzero(places < 0)):
+            places[new] = len(self._words) + np.arange(len(new))
+            self._add(words.take(new))
+        return places
+
+    def _keep_only(self, places: np.ndarray) -> None:
+        self._words = self._words.take(places)
+        for number, (ids, offsets) in enumerate(self.encoded):
+            sizes = np.diff(offsets)[places]
+            self.encoded[number] = ids[ranges(offsets[places], sizes)], offsets_of(sizes)
+
+    def _add(self, words: pa.Array) -> None:
+        self._words = pa.concat_arrays([self._words, words])
+        for number, (ids, offsets) in enumerate(self.encoded):
+            new_ids, new_offsets = self.tokenizers[number].encode_words(*unpacked(words, np.uint8))
+            self.encoded[number] = np.append(ids, new_ids), np.append(offsets, len(ids) + new_offsets[1:])
+
+
+def encode_together(texts: pa.Array, known: KnownWords) -> Iterator[list[Tokens]]:
     """Each tokenizer's `Tokens` for consecutive portions of some texts.
 
     A text has no tokens in any of them if it is null or empty, or if one tokenizer doesn't spell it exactly.
@@ -117,15 +161,15 @@ def encode_together(texts: pa.Array, tokenizers: Sequence[ByteTokenizer]) -> Ite
         cut[text_starts] = True
         starts = np.flatnonzero(cut)
         words, first_words = packed_array(starts, data).dictionary_encode(), np.searchsorted(starts, text_starts)
-        encoded = [tokenizer.encode_words(*unpacked(words.dictionary, np.uint8)) for tokenizer in tokenizers]
-        entries, counts = words.indices.to_numpy(), [np.diff(offsets) for _, offsets in encoded]
+        entries = known.learn(words.dictionary).take(words.indices.to_numpy())
+        counts = [np.diff(offsets) for _, offsets in known.encoded]
         spelt = np.logical_and.reduceat(np.all(counts, axis=0)[entries], first_words[:-1])
         in_use = np.repeat(spelt & (np.diff(text_starts) > 1), np.diff(first_words))
 
         for rows in even_slices(np.diff(text_starts), MEGABYTE // 2):
             bounds, portion = first_words[rows.start : rows.stop + 1], []
             own = slice(bounds[0], bounds[-1])
-            for tokenizer, (word_ids, offsets), word_counts in zip(tokenizers, encoded, counts):
+            for tokenizer, (word_ids, offsets), word_counts in zip(known.tokenizers, known.encoded, counts):
                 sizes = word_counts.take(entries[own]) * in_use[own]
                 ids = word_ids.take(ranges(offsets.take(entries[own]), sizes))
                 ends = np.cumsum(tokenizer.lengths.take(ids), dtype=np.int32)
