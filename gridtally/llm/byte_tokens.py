@@ -4,6 +4,7 @@ Every text gets a space in front. A word runs from one space that follows a visi
 tokenizer is accepted only if none of its tokens reaches across such a place.
 """
 
+import json
 import os
 import re
 from abc import ABC, abstractmethod
@@ -17,6 +18,7 @@ import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from gridtally.llm.merging import MergeTable
 from gridtally.llm.ragged import MEGABYTE, even_slices, offsets_of, packed_array, ranges, text_slices, unpacked
 
 _WORDS_PER_CALL = 256
@@ -24,6 +26,8 @@ _REMEMBERED_BYTES = 24 * MEGABYTE
 # Put before the words of every call, so that the first is encoded as it is in the middle of a text.
 _LEAD = " a"
 _SPANS_WORDS = re.compile(rb"(?:[!-~]|[\xc3-\xdf][\x80-\xbf]) ")
+_MARKS = ".,;:!?"
+_PLAIN_WORD = f"^ [A-Za-zÀ-ÖØ-öø-ÿ]+[{_MARKS}]*$"
 
 
 class Tokens(NamedTuple):
@@ -75,6 +79,8 @@ class ByteTokenizer(ABC):
 
 
 class _ByteLevel(ByteTokenizer):
+    """Plain words, which are Latin-1 letters and perhaps closing marks, are merged in arrays where that is exact."""
+
     def __init__(self, path: str):
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
@@ -84,6 +90,44 @@ class _ByteLevel(ByteTokenizer):
         to_latin = dict(enumerate(hidden, 256))
         entries = (self._tokenizer.id_to_token(token) or "" for token in range(self._tokenizer.get_vocab_size()))
         super().__init__([entry.translate(to_latin).encode("latin-1", "replace") for entry in entries])
+        single = {spelling[0]: token for token, spelling in enumerate(self.spellings) if len(spelling) == 1}
+        self._symbols = np.array([single.get(byte, -1) for byte in range(256)], np.int32)
+        self._merges = self._read_merges() if len(single) == 256 else None
+
+    def encode_words(self, offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        if self._merges is None:
+            return super().encode_words(offsets, data)
+        words = packed_array(offsets, data).view(pa.string())
+        plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        merged, merged_offsets = self._merge_plain(*unpacked(words.filter(plain), np.uint8))
+        others, other_offsets = super().encode_words(*unpacked(words.filter(~plain), np.uint8))
+        counts, ids = np.empty(len(words), np.int64), np.empty(len(merged) + len(others), np.int32)
+        counts[plain], counts[~plain] = np.diff(merged_offsets), np.diff(other_offsets)
+        of_plain = np.repeat(plain, counts)
+        ids[of_plain], ids[~of_plain] = merged, others
+        return ids, offsets_of(counts)
+
+    def _read_merges(self) -> MergeTable | None:
+        """None unless the ids depend only on the standard byte-level split and the ranks of the merges."""
+        definition = json.loads(self._tokenizer.to_str())
+        model, split = definition["model"], definition["pre_tokenizer"] or {}
+        standard = (model["type"], split.get("type"), split.get("use_regex")) == ("BPE", "ByteLevel", True)
+        variants = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
+        added_words = [token for token in definition["added_tokens"] if not token["special"]]
+        if not standard or definition["normalizer"] or added_words or any(map(model.get, variants)):
+            return None
+        ids = model["vocab"]
+        ranked = enumerate(model["merges"])
+        merges = [(ids[left], ids[right], ids[left + right], rank) for rank, (left, right) in ranked]
+        return MergeTable(merges, len(self.spellings)) if merges else None
+
+    def _merge_plain(self, offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """A plain word's space and letters are one pre-token, and its closing marks another."""
+        cut = np.diff(np.isin(data, list(_MARKS.encode())), prepend=False, append=False)
+        cut[offsets] = True
+        cuts = np.flatnonzero(cut)
+        ids, counts = self._merges.merge(self._symbols.take(data), cuts)
+        return ids, offsets_of(counts)[np.searchsorted(cuts, offsets)]
 
     def _encode(self, spaced: str) -> list[int]:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
