@@ -32,7 +32,8 @@ def overlay(spans: DataFrame, keys: Sequence[str], measures: Mapping[str, Callab
     cuts = materialize(with_running(moments, keys, "place", "one", F.sum, add), "cuts")
 
     def numbered(moment: str, place: str) -> DataFrame:
-        return cuts.select(*keys, F.col(TIME).alias(moment), F.col("place").alias(place))
+        # Spark would judge the cuts by their small files and broadcast them, even once they are multiplied by log n.
+        return cuts.select(*keys, F.col(TIME).alias(moment), F.col("place").alias(place)).hint("merge")
 
     starts, ends = numbered(FROM, "first"), numbered(TO, "after")
     covering = F.inline(_blocks_of_run(F.col("first"), F.col("after")))

@@ -119,6 +119,6 @@ def with_running(
     carry, own = F.col("_carried"), F.col("_own")
     return (
         blocked.withColumn("_own", aggregate(source).over(so_far))
-        .join(carried, [*keys, "_block"])
+        .join(carried.hint("merge"), [*keys, "_block"])
         .select(*rows.columns, F.coalesce(combine(carry, own), carry, own).alias(name))
     )

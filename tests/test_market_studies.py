@@ -20,6 +20,7 @@ from tests.support import (
     frame,
     interval_rows,
     only_row,
+    plan_of,
     records,
     series_frame,
     table,
@@ -118,3 +119,10 @@ def test_twenty_thousand_nested_spans_are_not_paired_with_their_pieces(spark):
     spans = spark.range(20_000).select(F.lit("hot").alias("key"), *bounds, F.lit(1).alias("depth"))
     pieces = overlay(spans, ["key"], {"depth": F.sum})
     assert tuple(pieces.agg(F.count("*"), F.max("depth"), F.sum("depth")).first()) == (39_999, 20_000, 20_000**2)
+
+
+def test_an_overlay_broadcasts_nothing_however_small_its_files_are(spark):
+    spans = [("a", datetime(2026, 1, day), datetime(2026, 2, day), 1.0, 1.0) for day in range(1, 9)]
+    pieces = overlay(frame(spark, SPAN, spans), ["key"], {"total": F.sum})
+    assert len(pieces.collect()) == 15
+    assert "Broadcast" not in plan_of(pieces)
