@@ -49,20 +49,26 @@ def _ridge(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> Model:
     return Model(np.array([x.min(axis=0) - span, x.max(axis=0) + span]), slopes, level - centre @ slopes, (), (), ())
 
 
-def _tree(bins: np.ndarray, gradient: np.ndarray, weight: np.ndarray, depth: int) -> tuple[np.ndarray, ...]:
-    """Each level's feature and edge, the leaf values, and each row's leaf. All nodes of a level share one split."""
+def _tree(
+    bins: np.ndarray, gradient: np.ndarray, weight: np.ndarray, depth: int, space: Sequence[np.ndarray]
+) -> tuple[np.ndarray, ...]:
+    """Each level's feature and edge, the leaf values, and each row's leaf. All nodes of a level share one split.
+
+    `space` holds work arrays of the shape of `bins`, which all trees of a fit share.
+    """
     width, pull = len(bins), gradient * weight
-    cells = bins + np.arange(width)[:, None] * _BINS
-    pulls, weights = np.tile(pull, width), np.tile(weight, width)
+    cells, index, pairs = space
+    np.add(bins, np.arange(width)[:, None] * _BINS, out=cells)
+    # As the two parts of a complex number, pull and weight are summed in one pass.
+    pairs[:] = pull + 1j * weight
     leaf, splits = np.zeros(len(gradient), dtype=np.intp), []
     for level in range(depth):
-        index = (cells + leaf * (width * _BINS)).ravel()
-        left_pull, left_weight = (
-            np.bincount(index, values, 2**level * width * _BINS).reshape(-1, width, _BINS).cumsum(axis=2)
-            for values in (pulls, weights)
-        )
-        right_pull, right_weight = left_pull[..., -1:] - left_pull, left_weight[..., -1:] - left_weight
-        gain = left_pull**2 / (left_weight + _LEAF_PENALTY) + right_pull**2 / (right_weight + _LEAF_PENALTY)
+        places = np.add(cells, leaf * (width * _BINS), out=index) if level else cells
+        sums = np.zeros(2**level * width * _BINS, complex)
+        np.add.at(sums, places.ravel(), pairs.ravel())
+        left = sums.reshape(-1, width, _BINS).cumsum(axis=2)
+        right = left[..., -1:] - left
+        gain = left.real**2 / (left.imag + _LEAF_PENALTY) + right.real**2 / (right.imag + _LEAF_PENALTY)
         splits.append(divmod(gain.sum(axis=0).argmax(), _BINS))
         leaf = 2 * leaf + (bins[splits[-1][0]] > splits[-1][1])
     leaf_pull, leaf_weight = (np.bincount(leaf, values, 2**depth) for values in (pull, weight))
@@ -80,11 +86,13 @@ def fit(
     edges = np.vstack([np.quantile(x, np.arange(1, _BINS) / _BINS, axis=0), np.full(x.shape[1], np.inf)])
     bins = np.array([np.searchsorted(edges[:, j], x[:, j]) for j in range(x.shape[1])], np.uint8)
     random, grown = np.random.default_rng(seed), []
+    width = min(len(bins), max(8, int(len(bins) * _FEATURE_SHARE)))
+    space = [np.empty((width, len(y)), kind) for kind in (np.intp, np.intp, complex)]
     for _ in range(trees):
         # The pinball gradient is only a sign; the residuals' size turns it into megawatts.
         gradient = residual if tau is None else (tau - (residual < 0)) * 2 * np.abs(residual).mean()
-        offered = random.permutation(len(bins))[: max(8, int(len(bins) * _FEATURE_SHARE))]
-        chosen, edge, values, leaf = _tree(bins[offered], gradient, weight, depth)
+        offered = random.permutation(len(bins))[:width]
+        chosen, edge, values, leaf = _tree(bins[offered], gradient, weight, depth, space)
         residual = residual - rate * values[leaf]
         grown.append((offered[chosen], edges[edge, offered[chosen]], rate * values))
     features, thresholds, leaves = (np.array([tree[part] for tree in grown]) for part in range(3))

@@ -1,8 +1,11 @@
 """The learner, judged on rows that it was not fitted on."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 
+from gridtally.operators import boosting
 from gridtally.operators.boosting import fit
 
 OPTIONS = {"trees": 300, "rate": 0.06, "depth": 3, "seed": 0}
@@ -53,3 +56,19 @@ def test_a_prediction_doesnt_depend_on_the_other_new_rows(random):
     x, y = random.normal(size=(400, 12)), random.normal(size=300)
     together, alone = (fit_predict(x[:300], y, np.ones(300), new, 0.4, **OPTIONS) for new in (x[300:], x[300:301]))
     assert together[0] == alone[0]
+
+
+def test_a_tree_allocates_nothing_as_large_as_its_features(random, monkeypatch):
+    grow, peaks = boosting._tree, []
+
+    def traced(*arguments):
+        tracemalloc.start()
+        tree = grow(*arguments)
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+        return tree
+
+    monkeypatch.setattr(boosting, "_tree", traced)
+    x, offered = random.normal(size=(10_000, 100)), 20
+    fit(x, x[:, 0] ** 2, np.ones(len(x)), None, **OPTIONS | {"trees": 3})
+    assert max(peaks) < x[:, :offered].nbytes
