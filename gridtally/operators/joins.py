@@ -3,12 +3,13 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridtally.names import TIME
 
 _SALTS = 16
+_PLACE_BUCKETS = 1 << 22
 
 
 def join_summary(
@@ -25,6 +26,18 @@ def join_summary(
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def split_nearby(rows: DataFrame, changes: DataFrame, *place: Column | str) -> tuple[DataFrame, DataFrame]:
+    """The rows that may share a `place` with some change, and those that surely don't. Neither part is shuffled.
+
+    A join on keys that determine the place then needs only the first part. Places are broadcast as hash
+    buckets, so the size is bounded however many there are.
+    """
+    bucket = F.pmod(F.hash(*place), F.lit(_PLACE_BUCKETS))
+    touched = F.broadcast(changes.select(bucket.alias("_touched")).distinct())
+    nearby = bucket == F.col("_touched")
+    return rows.join(touched, nearby, "left_semi"), rows.join(touched, nearby, "left_anti")
+
+
 def align_series(*tables: DataFrame) -> DataFrame:
     """Put tables with one row per zone and time side by side, at the times that all of them fill."""
     return reduce(lambda left, right: left.join(right, ["zone", TIME]), (table.dropna() for table in tables))

@@ -1,7 +1,7 @@
 """Values from the revision log: as they stand, as they stood, and how they were restated.
 
-The latest retrieval wins, and the larger value on a tie. Choosing is an aggregation, so an interval
-that was fetched a million times is reduced where it is read, before anything is shuffled.
+The latest retrieval wins, and the larger value on a tie. Rows are aggregated where they are read, before
+anything is shuffled: to one per interval, or to one per day and retrieval.
 """
 
 import operator
@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from gridtally.functions.columns import named
 from gridtally.functions.market_time import duration, hours_between, instant, midnight
 from gridtally.names import DAY, FORECAST, GENERATION, RETRIEVED, SERIES, TIME
+from gridtally.operators.day_rows import FILLED, START, best_per_slot, fold_days, per_slot, unfold_days
+from gridtally.operators.joins import split_nearby
 from gridtally.operators.timeline import with_row_offsets, with_running
 from gridtally.settings import DEFAULTS, Settings
 
@@ -35,10 +37,15 @@ def is_series(dataset: str, variable: str | None = None) -> Column:
     return matches if variable is None else matches & (F.col("variable") == variable)
 
 
+def _retrieved_days(log: DataFrame) -> DataFrame:
+    """A folded row per series, day and retrieval, with the largest value that it gave for each time."""
+    return fold_days(log, [*LOG_SERIES, RETRIEVED], {"value": per_slot("max", "value")})
+
+
 def latest_revision(log: DataFrame) -> DataFrame:
     """The current value and its retrieval time, per dataset, zone, variable and valid time."""
-    winners = log.groupBy(*LOG_KEY).agg(F.max(revision()).alias("winner"))
-    return winners.select(*LOG_KEY, "winner.*").select(*CURRENT_COLUMNS)
+    winners = best_per_slot(_retrieved_days(log), LOG_SERIES, F.desc(RETRIEVED))
+    return unfold_days(winners, "value").select(*CURRENT_COLUMNS)
 
 
 def first_published(log: DataFrame) -> DataFrame:
@@ -79,14 +86,27 @@ def select_series(
     return log.where(reduce(operator.or_, series.values())).groupBy(*keys).agg(*named(columns))
 
 
+def _split_by_changed_days(values: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return split_nearby(values, changes, "zone", F.col(TIME).cast("date"))
+
+
 def newer_revisions(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     """Those incoming current values that change a stored table, as 'inserted' or 'updated'."""
-    held = stored.select(*LOG_KEY, revision().alias("held"))
+    nearby, _ = _split_by_changed_days(stored, incoming)
+    held = nearby.select(*LOG_KEY, revision().alias("held")).hint("merge")
     outcome = F.when(F.col("held").isNull(), "inserted").when(revision() > F.col("held"), "updated")
     changes = incoming.join(held, list(LOG_KEY), "left").select(*CURRENT_COLUMNS, outcome.alias("outcome"))
     return changes.where(F.col("outcome").isNotNull())
 
 
+def with_outcome(merged: DataFrame, changes: DataFrame) -> DataFrame:
+    """A table of current values with each key's `outcome` among its `newer_revisions`, or else 'kept'."""
+    nearby, others = _split_by_changed_days(merged, changes)
+    judged = nearby.join(changes.select(*LOG_KEY, "outcome").hint("merge"), list(LOG_KEY), "left")
+    rows = judged.unionByName(others, allowMissingColumns=True)
+    return rows.select(*CURRENT_COLUMNS, "outcome").fillna({"outcome": "kept"})
+
+
 def restatement_audit(log: DataFrame) -> DataFrame:
     """Per dataset, zone and variable: how often, how far and how late values were changed."""
     retrievals = log.groupBy(*LOG_KEY, RETRIEVED).agg(F.max("value").alias("value"))

@@ -62,9 +62,8 @@ def current_value_upsert(spark: SparkSession, data_dir: str, output_dir: str | N
     """Store the log's current values, merge the fetched responses in, and show each key's outcome."""
     log, outputs = read_table(spark, data_dir, "market_log"), Outputs(spark, output_dir)
     fetched, _ = run_together(spark, lambda: _fetched_rows(spark, data_dir), lambda: merge_current(log, outputs))
-    outcomes = merge_current(fetched, outputs).select(*revisions.LOG_KEY, "outcome")
-    merged = outputs.read("current_values").join(outcomes, list(revisions.LOG_KEY), "left")
-    return merged.select(*revisions.CURRENT_COLUMNS, "outcome").fillna({"outcome": "kept"})
+    changes = merge_current(fetched, outputs)
+    return revisions.with_outcome(outputs.read("current_values"), changes)
 
 
 def market_intervals_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from gridtally.names import TIME
+from gridtally.operators.joins import split_nearby
 from gridtally.selection import EVERYTHING, Selection
 from gridtally.sources import files, filing
 
@@ -83,9 +85,16 @@ class PublishedTable:
         if untouched != paths or not rows.isEmpty():
             stored, replaced = self.read(touched), covered.select(*keys)
             spared = filing.spared_files(stored, replaced)
-            remaining = stored.where(~filing.data_file().isin(spared)).join(replaced, list(keys), "left_anti")
+            remaining = self._without(stored.where(~filing.data_file().isin(spared)), replaced)
             self._write(rows.unionByName(remaining), untouched + spared)
 
+    def _without(self, stored: DataFrame, keys: DataFrame) -> DataFrame:
+        """The stored rows that have none of some keys. Of intervals, only the keys' zones and dates are joined."""
+        if not {"zone", TIME} <= set(keys.columns):
+            return stored.join(keys, keys.columns, "left_anti")
+        nearby, others = split_nearby(stored, keys, "zone", F.col(TIME).cast("date"))
+        return others.unionByName(nearby.join(keys.hint("merge"), keys.columns, "left_anti"))
+
     def _scan(self, paths: Iterable[str], schema: StructType) -> DataFrame:
         return self._spark.read.schema(schema).parquet(*[f"{self._data}/{path}" for path in paths])
 

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 
 from gridtally.names import DAY_AHEAD_PRICE, FORECAST, GENERATION, IMBALANCE_PRICE, WIND_SPEED
 from gridtally.sources.schemas import SCHEMAS
+from gridtally.sources.scratch import materialize
 
 HOUR = timedelta(hours=1)
 QUARTER = timedelta(minutes=15)
@@ -55,6 +56,11 @@ def table(spark, name: str, rows: list[dict]) -> DataFrame:
     return spark.createDataFrame(_arrow(SCHEMAS[name], rows), ", ".join(map(" ".join, SCHEMAS[name].items())))
 
 
+def one_file(spark, name: str, rows: list[dict]) -> DataFrame:
+    """A `table` that is read from a single file."""
+    return materialize(table(spark, name, rows).coalesce(1), name)
+
+
 def frame(spark, schema: str, rows: list[tuple]) -> DataFrame:
     columns = dict(column.split() for column in schema.split(","))
     return spark.createDataFrame(_arrow(columns, [dict(zip(columns, row, strict=True)) for row in rows]), schema)
@@ -180,6 +186,20 @@ def plan_of(rows: DataFrame) -> str:
     return re.sub(r"#\d+L?", "", text.getvalue())
 
 
+def shuffled_rows(rows: DataFrame) -> list[int]:
+    """Compute rows, and tell how many went through each shuffle on the way, most first."""
+    rows.collect()
+    counts, pending = [], [rows._jdf.queryExecution().executedPlan().executedPlan()]
+    while pending:
+        node = pending.pop()
+        if node.nodeName() == "Exchange":
+            counts.append(node.metrics().apply("shuffleRecordsWritten").value())
+        elif node.nodeName().endswith("QueryStage"):
+            pending.append(node.plan())
+        pending += [node.children().apply(place) for place in range(node.children().size())]
+    return sorted(counts, reverse=True)
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as database:
         for name in SCHEMAS:
