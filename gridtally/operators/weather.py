@@ -9,9 +9,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from gridtally.functions.columns import named, one_row_each, without_noise
+from gridtally.functions.columns import NOISE_DIGITS, named, one_row_each, without_noise
 from gridtally.functions.market_time import interval_deadline
 from gridtally.names import DAY, DEADLINE, ISSUED, RETRIEVED, TIME, WIND_DIRECTION, WIND_SPEED
+from gridtally.operators.day_rows import FILLED, START, best_per_slot, fold_days, per_slot, unfold_days
 from gridtally.settings import DEFAULTS, Settings
 
 # In this order, sorting tells most rows apart before it has to compare a second text.
@@ -34,9 +35,24 @@ def freshest_legal(
 ) -> DataFrame:
     """Per key, the legal run with the smallest lead, and then the greatest `tie_break`.
 
-    Late runs are dropped before choosing, so no ordering can let one through.
+    Late runs are dropped before choosing, so no ordering can let one through. The keys include the valid time.
+    Runs compete a day at a time: each keeps the hours that no better one fills.
     """
-    return _first_per_key(legal_forecasts(forecasts, settings), keys, F.asc("lead_days"), F.desc(tie_break))
+    legal = legal_forecasts(forecasts, settings)
+    run = [name for name in legal.columns if name not in (TIME, ISSUED, DEADLINE, "value")]
+    # An issue time is carried as its distance from the valid time, which the hours of a run share.
+    issue = {"_age": F.col(TIME) - F.col(ISSUED), ISSUED: F.when(F.col(TIME).isNull(), F.col(ISSUED))}
+    days = fold_days(legal.withColumns(issue), [*run, *issue], {"value": per_slot("max", "value")}, settings.timezone)
+
+    series, order = [name for name in keys if name != TIME], (F.asc("lead_days"), F.desc(tie_break))
+    # Of runs that fill the same hours only the best is sent on, however often a day was fetched.
+    rivals = _first_per_key(days, [*series, START, FILLED], *order)
+    chosen = unfold_days(best_per_slot(rivals, series, *order), "value")
+    times = {
+        ISSUED: F.coalesce(ISSUED, F.col(TIME) - F.col("_age")),
+        DEADLINE: interval_deadline(F.col(TIME), F.col(DAY), settings),
+    }
+    return chosen.withColumns(times).select(legal.columns)
 
 
 def latest_forecasts(weather: DataFrame) -> DataFrame:
