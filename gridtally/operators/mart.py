@@ -7,8 +7,9 @@ so that a check can prove afterwards that no feature came from the future.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridtally.functions.market_time import hour_start, interval_deadline
+from gridtally.functions.market_time import hour_start, interval_deadline, midnight
 from gridtally.names import DAY, DEADLINE, FORECAST, GENERATION, INTERVAL, PRICES, SERIES, TIME, WIND_SPEED
+from gridtally.operators.day_rows import START
 from gridtally.operators.intervals import spine_join
 from gridtally.operators.joins import join_summary
 from gridtally.operators.revisions import is_series
@@ -33,9 +34,15 @@ def zone_inputs(market: DataFrame, weather: DataFrame) -> DataFrame:
 
 
 def hourly_hold_join(intervals: DataFrame, hourly: DataFrame) -> DataFrame:
-    """Give each interval the values of its own hour. Nothing is carried over a missing hour."""
-    held = hourly.withColumnRenamed(TIME, "hour_utc")
-    return intervals.withColumn("hour_utc", hour_start(F.col(TIME))).join(held, ["zone", "hour_utc"], "left")
+    """Give each interval the `hourly_weather` of its own hour. Nothing is carried over a missing hour.
+
+    The hour is matched as a range. That leaves zone and day as the keys, by which the weather is partitioned already.
+    """
+    held = hourly.withColumnsRenamed({"zone": "_zone", TIME: "_hour"})
+    same_day = (F.col("zone") == F.col("_zone")) & (midnight(F.col(TIME).cast("date")) == F.col(START))
+    same_hour = F.col("hour_utc").between(F.col("_hour"), F.col("_hour"))
+    timed = intervals.withColumn("hour_utc", hour_start(F.col(TIME)))
+    return timed.join(held, same_day & same_hour, "left").drop("_zone", "_hour", START)
 
 
 def point_in_time_mart(
@@ -56,8 +63,8 @@ def point_in_time_mart(
         weather = legal_forecasts(weather, settings)
     if settings.latest_weather_only:
         weather = latest_forecasts(weather)
-    joined = hourly_hold_join(spine_join(market), hourly_weather(weather, sites, settings))
-    return join_summary(joined, zones.select("zone"), ["zone"]).select(
+    admitted = join_summary(spine_join(market), zones.select("zone"), ["zone"])
+    return hourly_hold_join(admitted, hourly_weather(weather, sites, settings)).select(
         *INTERVAL,
         DAY,
         interval_deadline(F.col(TIME), F.col(DAY), settings).alias(DEADLINE),

@@ -60,10 +60,14 @@ def latest_forecasts(weather: DataFrame) -> DataFrame:
     return _first_per_key(weather, FORECAST_KEY, F.desc(RETRIEVED))
 
 
+def _direction(east: Column, north: Column, weight: Column) -> Column:
+    return F.when(weight != 0, F.pmod(without_noise(F.degrees(F.atan2(east, north))), F.lit(360)))
+
+
 def _bearing(degrees: Column, weight: Column) -> Column:
     """An aggregate: the weighted mean of directions on the circle, so that 350 and 10 give 0."""
     east, north = F.sum(weight * F.sin(F.radians(degrees))), F.sum(weight * F.cos(F.radians(degrees)))
-    return F.when(F.sum(weight) != 0, F.pmod(without_noise(F.degrees(F.atan2(east, north))), F.lit(360)))
+    return _direction(east, north, F.sum(weight))
 
 
 def _angular_deviation(degrees: Column) -> Column:
@@ -170,13 +174,41 @@ def hourly_weather(weather: DataFrame, sites: DataFrame, settings: Settings = DE
     """Consensus and site profile together, one row per zone and hour, from one scan.
 
     Every row counts towards its model's fleet value. A wind speed counts once more, without variable
-    or model, towards its site.
+    or model, towards its site. The means travel a day to a row, and the result stays partitioned by
+    zone and the `START` of its day.
     """
-    per_site = F.col("per_site")
+    per_site, value = F.col("per_site"), F.col("value")
     levels = F.when(F.col("variable") == WIND_SPEED, F.lit([False, True])).otherwise(F.lit([False]))
-    applies = {"site": per_site, "model": ~per_site, "variable": ~per_site}
-    rows = weather.withColumn("per_site", F.explode_outer(levels))
+    applies = {"site": per_site, "model": ~per_site, "variable": ~per_site, "age": ~per_site}
+    rows = weather.withColumn("age", F.col(TIME) - F.col(ISSUED)).withColumn("per_site", F.explode_outer(levels))
     rows = rows.withColumns({name: F.when(condition, F.col(name)) for name, condition in applies.items()})
-    means = _fleet_values(settings) | {"speed": F.avg(F.when(per_site, F.col("value")))}
-    members = _with_site_index(rows.groupBy("zone", TIME, "model", "site").agg(*named(means)), sites, settings)
-    return members.groupBy("zone", TIME).agg(*named(_wide_consensus(settings) | _site_speeds(settings)))
+    weight = F.when(per_site, value.isNotNull().cast("double")).otherwise(F.col("weight"))
+    terms = {"weighted": value * weight, "weights": weight}
+    if settings.circular_wind_direction:
+        terms |= {"east": weight * F.sin(F.radians(value)), "north": weight * F.cos(F.radians(value))}
+    measures = {"mean": _slot_means(settings), "age": per_slot("min", "age")}
+    days = fold_days(rows.withColumns(terms), ["zone", "per_site", "site", "model", "variable"], measures)
+    days = _with_site_index(days, sites, settings).repartition("zone", START)
+
+    def of(chosen: Column, measure: str) -> Column:
+        return F.first(F.when(chosen, F.col(measure)), ignorenulls=True)
+
+    arrays, issued = {"speed": of(per_site, "mean")}, {}
+    for variable in settings.weather_variables:
+        chosen = F.col("variable") == variable
+        arrays |= {variable: of(chosen, "mean"), f"{variable}_age": of(chosen, "age")}
+        issued[f"{variable}_issued"] = F.col(TIME) - F.col(f"{variable}_age")
+    members = days.groupBy("zone", START, "model", "site", "site_index")
+    hours = unfold_days(members.agg(F.bit_or(FILLED).alias(FILLED), *named(arrays)), *arrays).withColumns(issued)
+    return hours.groupBy("zone", START, TIME).agg(*named(_wide_consensus(settings) | _site_speeds(settings)))
+
+
+def _slot_means(settings: Settings) -> Column:
+    """An aggregate for `fold_days` per variable: each hour's weighted mean, null where the weights total 0."""
+    weighted, weights, east, north = (per_slot("sum", term) for term in ("weighted", "weights", "east", "north"))
+    linear = F.zip_with(weighted, weights, lambda total, weight: F.try_divide(total, weight))
+    if not settings.circular_wind_direction:
+        return linear
+    vectors = F.zip_with(east, north, lambda x, y: F.struct(x.alias("east"), y.alias("north")))
+    circular = F.zip_with(vectors, weights, lambda total, weight: _direction(total["east"], total["north"], weight))
+    return F.when(F.col("variable") == WIND_DIRECTION, circular).otherwise(linear)

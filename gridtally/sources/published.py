@@ -22,6 +22,8 @@ from gridtally.sources import files, filing
 
 logger = logging.getLogger(__name__)
 
+_CODEC = "zstd"
+
 
 def _period_of(path: str) -> str:
     return path.partition("/period=")[2].partition("/")[0]
@@ -110,11 +112,11 @@ class PublishedTable:
     def _write(self, rows: DataFrame, kept: list[str]) -> None:
         written = [folder := uuid.uuid4().hex]
         if self._period is None:
-            rows.write.parquet(f"{self._data}/{folder}")
+            rows.write.parquet(f"{self._data}/{folder}", compression=_CODEC)
         else:
             filed = filing.by_period_and_zone(rows.withColumn("period", self._period))
             ordered = filed.sortWithinPartitions("period", *self._order)
-            ordered.write.partitionBy("period").parquet(f"{self._data}/{folder}")
+            ordered.write.partitionBy("period").parquet(f"{self._data}/{folder}", compression=_CODEC)
             names = files.matching_names(self._spark, f"{self._data}/{folder}/period=*")
             written = [f"{folder}/{name}" for name in names]
         target = f"{self._versions}/{self._version() + 1:010}.json"
