@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from gridtally.functions.columns import named
 from gridtally.functions.market_time import duration, hours_between, instant, midnight
 from gridtally.names import DAY, FORECAST, GENERATION, RETRIEVED, SERIES, TIME
-from gridtally.operators.day_rows import FILLED, START, best_per_slot, fold_days, per_slot, unfold_days
+from gridtally.operators.day_rows import FILLED, START, best_per_slot, each_slot, fold_days, per_slot, unfold_days
 from gridtally.operators.joins import split_nearby
-from gridtally.operators.timeline import with_row_offsets, with_running
+from gridtally.operators.timeline import with_running
 from gridtally.settings import DEFAULTS, Settings
 
 # Zone comes first because Spark sorts on a prefix of the first key, and it is the most selective.
@@ -108,13 +108,18 @@ def with_outcome(merged: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def restatement_audit(log: DataFrame) -> DataFrame:
-    """Per dataset, zone and variable: how often, how far and how late values were changed."""
-    retrievals = log.groupBy(*LOG_KEY, RETRIEVED).agg(F.max("value").alias("value"))
-    steps = with_row_offsets(retrievals, LOG_KEY, {"previous": ("value", -1)}, RETRIEVED, block=timedelta(hours=1))
+    """Per dataset, zone and variable: how often, how far and how late values were changed.
+
+    Retrievals are compared a day at a time. Each value meets that of the last retrieval which had its interval.
+    """
+    day = (*LOG_SERIES, START)
+    earlier = f"PARTITION BY {', '.join(day)} ORDER BY {RETRIEVED} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    compared = _retrieved_days(log).withColumn("previous", each_slot(f"last(get(value, {{slot}}), true) OVER ({earlier})"))
+    steps = unfold_days(compared, "value", "previous")
     change = F.nullif(F.abs(F.col("value") - F.col("previous")), F.lit(0.0))
     is_first = F.col("previous").isNull()
-    # First retrievals, the great majority, need only be counted, so they share one group per series.
-    intervals = steps.groupBy(*LOG_SERIES, F.when(~is_first, F.col(TIME)).alias("refetched")).agg(
+    # First retrievals, the great majority, need only be counted, so they share one group per day.
+    intervals = steps.groupBy(*day, F.when(~is_first, F.col(TIME)).alias("refetched")).agg(
         F.count_if(is_first).alias("first_retrievals"),
         F.count(change).alias("restatements"),
         F.sum(change).alias("total_change"),
