@@ -2,7 +2,7 @@
 
 from collections.abc import Collection, Sequence
 from datetime import timedelta
-from functools import reduce
+from functools import partial, reduce
 from operator import add
 
 from pyspark.sql import Column, DataFrame, Window
@@ -127,10 +127,11 @@ def shape_features(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     return neighbour_features(rows, bases, settings).withColumns(means | ramps)
 
 
-def outturn_features(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def outturn_features(rows: DataFrame, settings: Settings = DEFAULTS, keep_blocks: bool = False) -> DataFrame:
     """Add recent outturn and forecast error that are old enough to be public at the deadline.
 
     Lags go by elapsed time, not by rows, so neither a gap nor a finer resolution can shorten them.
+    For `keep_blocks`, see `with_past`.
     """
     if not outturn_columns(settings):
         return rows
@@ -144,7 +145,7 @@ def outturn_features(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFram
         }
 
     gap = F.col(f"actual_lag{min(lags)}h") - F.col("tso_forecast_mw")
-    return with_past(rows, SERIES, timedelta(hours=max(lags)), lagged).withColumn("persistence_gap", gap)
+    return with_past(rows, SERIES, timedelta(hours=max(lags)), lagged, keep_blocks).withColumn("persistence_gap", gap)
 
 
 def feature_matrix(mart: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -158,7 +159,7 @@ def feature_matrix(mart: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
         raise UnusableInput("the mart has no feature columns")
     rows = calendar_features(mart).withColumns({"complete": F.lit(True), "inputs": F.array().cast("array<float>")})
     gathered: list[str] = []
-    for add_features in (physics_features, outturn_features, shape_features):
+    for add_features in (physics_features, partial(outturn_features, keep_blocks=True), shape_features):
         rows = add_features(rows, settings)
         added = [name for name in feature_columns(rows.columns, settings) if name not in gathered]
         longer = F.concat("inputs", F.array(*added).cast("array<float>"))

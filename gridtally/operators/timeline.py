@@ -32,16 +32,16 @@ def with_row_offsets(
     """Add a column per `name: (source, step)`: the source that many rows later, or earlier if negative.
 
     Rows in the middle of a block find their neighbours inside it. The few at its edges meet the
-    edge rows of the series' other blocks, which holds across any gap and any block size.
+    edge rows of the series' other blocks, which holds across any gap and any block size. Rows that
+    still have their blocks from `with_past` stay in them, and are not shuffled again.
     """
     reach = max(abs(step) for _, step in offsets.values())
     in_block = Window.partitionBy(*keys, "_block").orderBy(order)
     place = F.row_number().over(in_block)
     size = F.count("*").over(in_block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     local = {name: F.lead(source, step).over(in_block) for name, (source, step) in offsets.items()}
-    placed = rows.withColumn("_block", block_of(F.col(order), block)).withColumns(
-        {"_before": place - 1, "_after": size - place, **local}
-    )
+    blocked = rows if "_block" in rows.columns else rows.withColumn("_block", block_of(F.col(order), block))
+    placed = blocked.withColumns({"_before": place - 1, "_after": size - place, **local})
 
     def stays_inside(step: int) -> Column:
         return F.col("_before" if step < 0 else "_after") >= abs(step)
@@ -81,18 +81,24 @@ class Past:
 
 
 def with_past(
-    rows: DataFrame, keys: Sequence[str], reach: timedelta, columns: Callable[[Past], Mapping[str, Column]]
+    rows: DataFrame,
+    keys: Sequence[str],
+    reach: timedelta,
+    columns: Callable[[Past], Mapping[str, Column]],
+    keep_blocks: bool = False,
 ) -> DataFrame:
     """Add columns that look back by at most `reach`.
 
     Rows within `reach` of their block's end are lent to the next block, so one shuffle is enough.
+    With `keep_blocks`, a later `with_row_offsets` on the same keys shares that shuffle.
     """
     length = max(BLOCK, reach)
     home = block_of(F.col(TIME), length)
     blocks = F.sequence(home, block_of(F.col(TIME) + duration(reach), length))
     lent = rows.select("*", epoch_seconds(F.col(TIME)).alias("_at"), F.posexplode(blocks).alias("_copy", "_block"))
     past = Past(Window.partitionBy(*keys, "_block").orderBy("_at"))
-    return lent.withColumns(dict(columns(past))).where("_copy = 0").drop("_at", "_copy", "_block")
+    own = lent.withColumns(dict(columns(past))).where("_copy = 0").drop("_at", "_copy")
+    return own if keep_blocks else own.drop("_block")
 
 
 def with_running(
