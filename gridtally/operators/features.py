@@ -5,13 +5,13 @@ from datetime import timedelta
 from functools import partial, reduce
 from operator import add
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridtally.errors import UnusableInput
 from gridtally.functions.columns import all_present
 from gridtally.functions.physics import day_angle, power_fraction
-from gridtally.names import DAY, DEADLINE, INTERVAL, PRICES, SERIES, SERIES_DAY, TIME, WIND_SPEED
+from gridtally.names import DAY, DEADLINE, INTERVAL, PRICES, SERIES, TIME, WIND_SPEED
 from gridtally.operators.intervals import forecast_error
 from gridtally.operators.timeline import Past, with_past, with_row_offsets
 from gridtally.operators.weather import weather_columns
@@ -94,14 +94,19 @@ def neighbour_features(rows: DataFrame, bases: Sequence[str], settings: Settings
     """
     steps = sorted({*settings.neighbour_steps, -1, 1})
     offsets = {_neighbour(base, step): (base, step) for base in bases for step in steps}
-    same_day = Window.partitionBy(*SERIES_DAY).orderBy(TIME)
-    held = {
-        name: F.last(base).over(same_day.rowsBetween(0, step))
-        for name, (base, step) in offsets.items()
-        if step > 0 and settings.horizon is Horizon.DAY_AHEAD
-    }
+    if settings.horizon is not Horizon.DAY_AHEAD:
+        return with_row_offsets(rows, SERIES, offsets)
+
+    def within_day(base: str, step: int) -> Column:
+        if step == 0:
+            return F.col(base)
+        same_day = F.col(f"_{DAY}_{step}") == F.col(DAY)
+        return F.when(same_day, F.col(f"_{base}_{step}")).otherwise(within_day(base, step - 1))
+
+    later = {f"_{name}_{step}": (name, step) for name in (DAY, *bases) for step in range(1, steps[-1] + 1)}
+    held = {name: within_day(base, step) for name, (base, step) in offsets.items() if step > 0}
     free = {name: offset for name, offset in offsets.items() if name not in held}
-    return with_row_offsets(rows, SERIES, free).withColumns(held)
+    return with_row_offsets(rows, SERIES, free | later).withColumns(held).drop(*later)
 
 
 def centred_mean(base: str) -> Column:

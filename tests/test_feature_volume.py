@@ -25,3 +25,7 @@ def whole_shuffles(mart, horizon):
 
 def test_lags_and_neighbours_share_a_shuffle(mart):
     assert whole_shuffles(mart, "intraday") == 1
+
+
+def test_stopping_at_the_end_of_the_day_takes_no_further_shuffle(mart):
+    assert whole_shuffles(mart, "day_ahead") == 1
