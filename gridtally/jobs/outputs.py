@@ -10,6 +10,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from gridtally.names import INTERVAL, SERIES
+from gridtally.operators.zone_parts import by_zone, zone_parts
 from gridtally.selection import EVERYTHING, Selection
 from gridtally.sources.published import PublishedTable
 from gridtally.sources.scratch import scratch_folder
@@ -25,8 +26,12 @@ def run_together(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
 
 
 def time_ordered(rows: DataFrame) -> DataFrame:
-    """Lay intervals out for storage: a series together and in time order, split only if oversized."""
-    return rows.hint("rebalance", *SERIES).sortWithinPartitions(*INTERVAL)
+    """Lay intervals out for storage: a series together and in time order, split only if oversized.
+
+    Rows that lie `by_zone` have their series together already, and are only sorted.
+    """
+    parts = zone_parts(rows)
+    return (by_zone(rows, parts) if parts else rows.hint("rebalance", *SERIES)).sortWithinPartitions(*INTERVAL)
 
 
 class Outputs:

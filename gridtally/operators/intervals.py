@@ -22,12 +22,15 @@ from gridtally.names import (
 )
 from gridtally.operators.joins import join_summary
 from gridtally.operators.revisions import is_series, select_series
+from gridtally.operators.zone_parts import by_zone
 
 # A series' last interval has no successor to measure against, so it counts as one quarter-hour.
 LAST_INTERVAL_HOURS = 0.25
 
 INTERVAL_VALUES = (DAY, "interval_hours", "tso_forecast_mw", "actual_mw", "tso_error_mw", *PRICES)
 
+_TECHNOLOGY_BUCKETS = 1024
+
 
 def forecast_error() -> Column:
     """Actual minus published forecast; positive means that the forecast was low."""
@@ -39,6 +42,16 @@ def forecast_times(log: DataFrame) -> DataFrame:
     return log.where(is_series(FORECAST)).select("zone", F.col("variable").alias("technology"), DAY, TIME)
 
 
+def without_unforecast(log: DataFrame) -> DataFrame:
+    """A log less the outturn of technologies that it has no forecast for, which can reach no interval.
+
+    Technologies are told apart by hash buckets, so their list is bounded however many there are.
+    """
+    bucket = F.pmod(F.hash("variable"), F.lit(_TECHNOLOGY_BUCKETS))
+    forecast = log.where(is_series(FORECAST)).select(bucket.alias("bucket")).distinct().agg(F.collect_list("bucket"))
+    return log.where(~is_series(GENERATION) | F.array_contains(forecast.scalar(), bucket))
+
+
 def price_pivot(log: DataFrame, with_first: bool = False) -> DataFrame:
     """The current day-ahead, long and short price per zone and time, each chosen on its own."""
     series = {
@@ -55,20 +68,23 @@ def latest_nominations(nominations: DataFrame) -> DataFrame:
     return nominations.groupBy(*INTERVAL).agg(latest["nominated_mw"].alias("candidate_mw"))
 
 
-def spine_join(log: DataFrame, schedule: DataFrame | None = None, with_first: bool = False) -> DataFrame:
+def spine_join(
+    log: DataFrame, schedule: DataFrame | None = None, with_first: bool = False, parts: int | None = None
+) -> DataFrame:
     """One row per forecast interval with its outturn, error and prices, null where missing.
 
     `schedule`, with at most one row per interval, adds `candidate_mw`. `with_first` adds every
-    value as it was first published.
+    value as it was first published. With `parts`, the values are dealt `by_zone` once revisions are resolved.
     """
     series = {"tso_forecast_mw": is_series(FORECAST), "actual_mw": is_series(GENERATION)}
     volumes = select_series(
         log.withColumnRenamed("variable", "technology"), INTERVAL, series, carry=[DAY], with_first=with_first
     )
-    spine = volumes.where(F.col("tso_forecast_mw").isNotNull()).withColumn("tso_error_mw", forecast_error())
+    spine = by_zone(volumes.where(F.col("tso_forecast_mw").isNotNull()), parts)
+    spine = spine.withColumn("tso_error_mw", forecast_error())
     if schedule is not None:
         spine = spine.join(schedule.select(*INTERVAL, "candidate_mw"), list(INTERVAL), "left")
-    return spine.join(price_pivot(log, with_first), ["zone", TIME], "left")
+    return spine.join(by_zone(price_pivot(log, with_first), parts), ["zone", TIME], "left")
 
 
 def day_index(times: DataFrame) -> DataFrame:

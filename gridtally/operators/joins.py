@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridtally.names import TIME
+from gridtally.operators.zone_parts import by_zone, zone_parts
 
 _SALTS = 16
 _PLACE_BUCKETS = 1 << 22
@@ -19,8 +20,10 @@ def join_summary(
 
     The key is salted by `spread_by`, so a zone with a large share of the rows is split over several
     tasks. The summary grows with the number of zones, so there is no broadcast hint: Spark
-    broadcasts it when its size allows.
+    broadcasts it when its size allows. Rows that lie `by_zone` stay there, and the summary comes to them.
     """
+    if "zone" in keys and (parts := zone_parts(rows)):
+        return rows.join(by_zone(summary, parts).hint("shuffle_hash"), list(keys), how)
     salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(_SALTS)))
     copies = summary.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from gridtally.functions.market_time import hour_start, interval_deadline, midnight
 from gridtally.names import DAY, DEADLINE, FORECAST, GENERATION, INTERVAL, PRICES, SERIES, TIME, WIND_SPEED
 from gridtally.operators.day_rows import START
-from gridtally.operators.intervals import spine_join
+from gridtally.operators.intervals import spine_join, without_unforecast
 from gridtally.operators.joins import join_summary
 from gridtally.operators.revisions import is_series
 from gridtally.operators.weather import hourly_weather, latest_forecasts, legal_forecasts, weather_columns
+from gridtally.operators.zone_parts import parts_for
 from gridtally.settings import DEFAULTS, Horizon, Settings
 
 
@@ -36,7 +37,7 @@ def zone_inputs(market: DataFrame, weather: DataFrame) -> DataFrame:
 def hourly_hold_join(intervals: DataFrame, hourly: DataFrame) -> DataFrame:
     """Give each interval the `hourly_weather` of its own hour. Nothing is carried over a missing hour.
 
-    The hour is matched as a range. That leaves zone and day as the keys, by which the weather is partitioned already.
+    The hour is matched as a range. That leaves zone and day as the keys, so the weather need not move again.
     """
     held = hourly.withColumnsRenamed({"zone": "_zone", TIME: "_hour"})
     same_day = (F.col("zone") == F.col("_zone")) & (midnight(F.col(TIME).cast("date")) == F.col(START))
@@ -55,16 +56,18 @@ def point_in_time_mart(
     """Build the mart for `zones`, by default all that `zone_inputs` doesn't refuse.
 
     Missing prices give nulls. The weather log is landed under the intraday deadline and taken as it
-    is; the day-ahead horizon first drops the runs that its earlier deadline rules out.
+    is; the day-ahead horizon first drops the runs that its earlier deadline rules out. The rows are put
+    together in their zone's part, so the wide ones are never shuffled.
     """
     if zones is None:
         zones = zone_inputs(market, weather).where("NOT refused")
+    parts = parts_for(market, weather)
     if settings.horizon is Horizon.DAY_AHEAD:
         weather = legal_forecasts(weather, settings)
     if settings.latest_weather_only:
         weather = latest_forecasts(weather)
-    admitted = join_summary(spine_join(market), zones.select("zone"), ["zone"])
-    return hourly_hold_join(admitted, hourly_weather(weather, sites, settings)).select(
+    admitted = join_summary(spine_join(without_unforecast(market), parts=parts), zones.select("zone"), ["zone"])
+    return hourly_hold_join(admitted, hourly_weather(weather, sites, settings, parts)).select(
         *INTERVAL,
         DAY,
         interval_deadline(F.col(TIME), F.col(DAY), settings).alias(DEADLINE),

@@ -1,4 +1,4 @@
-"""Exact time-ordered windows that never put a whole series into one task.
+"""Exact time-ordered windows that never gather a whole series in one task.
 
 Each operator cuts a series into calendar blocks, runs its window per block and then passes only
 what is needed between blocks: the rows at their edges, a stretch of recent rows, or one total each.
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from gridtally.functions.market_time import duration, epoch_seconds
 from gridtally.names import TIME
+from gridtally.operators.zone_parts import zone_parts
 
 BLOCK = timedelta(days=30)
 
@@ -33,8 +34,13 @@ def with_row_offsets(
 
     Rows in the middle of a block find their neighbours inside it. The few at its edges meet the
     edge rows of the series' other blocks, which holds across any gap and any block size. Rows that
-    still have their blocks from `with_past` stay in them, and are not shuffled again.
+    still have their blocks from `with_past` stay in them, and are not shuffled again. Rows that
+    lie `by_zone` have their neighbours at hand, and need no blocks.
     """
+    if "zone" in keys and zone_parts(rows):
+        in_series = Window.partitionBy(*keys).orderBy(order)
+        shifted = {name: F.lead(source, step).over(in_series) for name, (source, step) in offsets.items()}
+        return rows.drop("_block").withColumns(shifted)
     reach = max(abs(step) for _, step in offsets.values())
     in_block = Window.partitionBy(*keys, "_block").orderBy(order)
     place = F.row_number().over(in_block)

@@ -13,6 +13,7 @@ from gridtally.functions.columns import NOISE_DIGITS, named, one_row_each, witho
 from gridtally.functions.market_time import interval_deadline
 from gridtally.names import DAY, DEADLINE, ISSUED, RETRIEVED, TIME, WIND_DIRECTION, WIND_SPEED
 from gridtally.operators.day_rows import FILLED, START, best_per_slot, fold_days, per_slot, unfold_days
+from gridtally.operators.zone_parts import by_zone
 from gridtally.settings import DEFAULTS, Settings
 
 # In this order, sorting tells most rows apart before it has to compare a second text.
@@ -170,12 +171,14 @@ def weather_columns(settings: Settings = DEFAULTS) -> list[str]:
     return [*consensus, *[f"ws_site_{place}" for place in range(settings.profiled_sites)], "ws_site_sd"]
 
 
-def hourly_weather(weather: DataFrame, sites: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def hourly_weather(
+    weather: DataFrame, sites: DataFrame, settings: Settings = DEFAULTS, parts: int | None = None
+) -> DataFrame:
     """Consensus and site profile together, one row per zone and hour, from one scan.
 
     Every row counts towards its model's fleet value. A wind speed counts once more, without variable
     or model, towards its site. The means travel a day to a row, and the result stays partitioned by
-    zone and the `START` of its day.
+    zone and the `START` of its day, or with `parts`, `by_zone`.
     """
     per_site, value = F.col("per_site"), F.col("value")
     levels = F.when(F.col("variable") == WIND_SPEED, F.lit([False, True])).otherwise(F.lit([False]))
@@ -188,7 +191,10 @@ def hourly_weather(weather: DataFrame, sites: DataFrame, settings: Settings = DE
         terms |= {"east": weight * F.sin(F.radians(value)), "north": weight * F.cos(F.radians(value))}
     measures = {"mean": _slot_means(settings), "age": per_slot("min", "age")}
     days = fold_days(rows.withColumns(terms), ["zone", "per_site", "site", "model", "variable"], measures)
-    days = _with_site_index(days, sites, settings).repartition("zone", START)
+    if parts:
+        days = _with_site_index(by_zone(days, parts), by_zone(sites, parts).hint("shuffle_hash"), settings)
+    else:
+        days = _with_site_index(days, sites, settings).repartition("zone", START)
 
     def of(chosen: Column, measure: str) -> Column:
         return F.first(F.when(chosen, F.col(measure)), ignorenulls=True)
