@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from gridtally.functions.columns import mean_absolute_error, named
 from gridtally.names import DAY, INTERVAL, PRICES, SERIES
 from gridtally.operators.features import feature_columns, input_names
-from gridtally.operators.fitting import Recipe, fit_and_predict, pack
+from gridtally.operators.fitting import Recipe, fit_and_predict, pack, without_idle_inputs
 from gridtally.operators.joins import union_feeds
 from gridtally.operators.objective import cost_optimal_tau
 from gridtally.operators.walk_forward import FIT, feature_days, planned_fits, training_history, walk_forward_plan
@@ -102,7 +102,8 @@ def backtest_sweep(features: DataFrame, variants: Mapping[str, Settings], quanti
     recipes = list(dict.fromkeys(recipe_of.values()))
     numbers = F.map_from_arrays(F.lit(list(recipe_of)), F.lit([recipes.index(r) for r in recipe_of.values()]))
 
-    packed = materialize(pack(features), "features")
+    shortest = min(settings.min_train_days for settings in variants.values())
+    packed = materialize(without_idle_inputs(pack(features), shortest), "features")
     audit = materialize(_audits(packed, _plans(packed, variants), variants), "audit")
     served = audit.where("eligible").withColumn("recipe", numbers[F.col("variant")])
     if quantiles_only:

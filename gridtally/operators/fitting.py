@@ -9,13 +9,14 @@ from dataclasses import asdict, dataclass
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridtally.names import DAY, DEADLINE, INTERVAL, PRICES, SERIES, SERIES_DAY
 from gridtally.operators import boosting
 from gridtally.operators.objective import cost_weights
 from gridtally.operators.walk_forward import FIT, in_history, training_days
+from gridtally.operators.zone_parts import without_parts, zone_parts
 from gridtally.settings import Learner
 
 # Workers then need numpy and pyarrow, but no copy of this package.
@@ -43,6 +44,27 @@ def pack(features: DataFrame) -> DataFrame:
     return features.select(*_CONTEXT, DEADLINE, "complete", F.when(F.col("complete"), F.col("inputs")).alias("inputs"))
 
 
+def without_idle_inputs(packed: DataFrame, min_train_days: int) -> DataFrame:
+    """All packed rows, less the `inputs` of series that span fewer days than a fit needs. No model reads those."""
+    series = Window.partitionBy(*SERIES)
+    # Rows without a date count as one more day of history.
+    days = F.datediff(F.max(DAY).over(series), F.min(DAY).over(series)) + 2
+    return packed.withColumn("inputs", F.when(days >= min_train_days, F.col("inputs")))
+
+
+def _spread(rows: DataFrame, models: DataFrame) -> DataFrame:
+    """Deal the rows of some models to tasks. Rows that lie `by_zone` stay, unless one part would hold up the rest."""
+    spark, parts = rows.sparkSession, zone_parts(rows)
+    loads = models.groupBy(F.pmod(F.hash("zone"), F.lit(parts or 1))).count()
+    total, most = (count or 0 for count in loads.agg(F.sum("count"), F.max("count")).first())
+    cores = spark.sparkContext.defaultParallelism
+    if parts and most * cores <= total:
+        return rows
+    # Fits are heavy for their bytes, so their number sets the number of tasks.
+    slots = max(_TASKS_PER_CORE * cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(max(1, min(2 * total, slots)), *FIT, "recipe")
+
+
 def fit_and_predict(
     packed: DataFrame, served: DataFrame, recipes: Sequence[Recipe], stored: DataFrame | None = None
 ) -> DataFrame:
@@ -51,10 +73,7 @@ def fit_and_predict(
     `served` has a row per series, delivery day and `variant`, with the `MODEL` columns. A fit whose series and
     `fit_date` have a `model` in `stored` is loaded instead. Each model is also returned, in a row without variant.
     """
-    spark, models = packed.sparkSession, served.select(*MODEL).distinct()
-    # Fits are heavy for their bytes, so their number sets the number of tasks.
-    slots = _TASKS_PER_CORE * spark.sparkContext.defaultParallelism
-    tasks = max(1, min(2 * models.count(), max(slots, int(spark.conf.get("spark.sql.shuffle.partitions")))))
+    models = served.select(*MODEL).distinct()
     options = [
         {"columns": list(recipe.inputs), "weighted": recipe.cost_weighted, **asdict(recipe.learner)}
         for recipe in recipes
@@ -71,11 +90,11 @@ def fit_and_predict(
 
     # One scan gives each model its history, with a null variant, and the rows that it serves.
     days = served.select(*MODEL, DAY, "variant").unionByName(training_days(models), allowMissingColumns=True)
-    rows = packed.where("complete").join(days, list(SERIES_DAY)).where(F.col("variant").isNotNull() | in_history())
-    rows = rows.withColumn("model", F.lit(None).cast("binary"))
-    if stored is not None:
+    rows = packed.where("complete").join(days.hint("shuffle_hash"), list(SERIES_DAY))
+    rows = rows.where(F.col("variant").isNotNull() | in_history()).withColumn("model", F.lit(None).cast("binary"))
+    if stored is not None and not stored.isEmpty():
         loaded = models.join(stored.select(*SERIES, "fit_date", "model"), [*SERIES, "fit_date"])
-        rows = rows.unionByName(loaded, allowMissingColumns=True)
-    grouped = rows.repartition(tasks, *FIT, "recipe")
+        rows = without_parts(rows.unionByName(loaded, allowMissingColumns=True))
+    grouped = _spread(rows, models)
     schema = grouped.select(*_KEPT, F.lit(None).cast("double").alias("predicted_mw"), "model").schema
     return cost_weights(grouped, [*MODEL, "variant"]).groupBy(*MODEL).applyInArrow(run, schema)

@@ -153,4 +153,4 @@ def in_history() -> Column:
 
 def training_history(features: DataFrame, fits: DataFrame) -> DataFrame:
     """Each fit's training rows. The range join runs as an equi-join on series and day."""
-    return features.join(training_days(fits), list(SERIES_DAY)).where(in_history())
+    return features.join(training_days(fits).hint("shuffle_hash"), list(SERIES_DAY)).where(in_history())

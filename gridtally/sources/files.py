@@ -2,11 +2,13 @@
 
 import secrets
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridtally.names import INTERVAL
+from gridtally.operators.zone_parts import by_zone, zone_parts
 from gridtally.sources.schemas import ddl, no_rows
 
 LISTING_COLUMNS = {"file": "string", "size": "bigint", "modified": "timestamp"}
@@ -85,6 +87,28 @@ def read_parquet(spark: SparkSession, path: str, columns: dict[str, str], option
     raise FileNotFoundError(f"the table {path} is missing")
 
 
+def write_parts(rows: DataFrame, path: str, options: Mapping[str, str] | None = None) -> DataFrame:
+    """Write rows that lie `by_zone` to a new folder, a file per part and in time order, and read them back in parts.
+
+    Spark knows the buckets of Parquet files only through a table. That table is external, and is dropped at once;
+    the files and the returned rows stay.
+    """
+    spark, parts, table = rows.sparkSession, zone_parts(rows), f"gridtally_{uuid.uuid4().hex}"
+    order = [name for name in INTERVAL if name in rows.columns]
+    writer = by_zone(rows, parts).write.options(**(options or {})).bucketBy(parts, "zone").sortBy(*order)
+    writer.saveAsTable(table, format="parquet", path=_qualified(spark, path), compression="zstd")
+    try:
+        return spark.table(table).select(rows.columns)
+    finally:
+        spark.sql(f"DROP TABLE {table}")
+
+
+def _qualified(spark: SparkSession, path: str) -> str:
+    """A table would take a relative path as one inside the warehouse."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def append_parquet(rows: DataFrame, path: str, folders: Sequence[str] = ()) -> None:
     """Add files to a Parquet table.
 
