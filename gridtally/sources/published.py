@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from gridtally.names import TIME
 from gridtally.operators.joins import split_nearby
+from gridtally.operators.zone_parts import without_parts, zone_parts
 from gridtally.selection import EVERYTHING, Selection
 from gridtally.sources import files, filing
 
@@ -59,15 +60,18 @@ class PublishedTable:
     def replace(self, rows: DataFrame, selection: Selection = EVERYTHING) -> DataFrame:
         """Make `rows`, even none, all that the table holds of the selected series, and return them as read back.
 
-        The files that hold any selected series are replaced whole, and all other files stay.
+        The files that hold any selected series are replaced whole, and all other files stay. Rows that lie
+        `by_zone` are read back in the same parts.
         """
-        selection, kept = selection if "technology" in rows.columns else selection.whole_zones(), []
+        selection, kept, others = selection if "technology" in rows.columns else selection.whole_zones(), [], None
         if selection != EVERYTHING and self.exists():
             stored = self.read().withColumn("_file", filing.data_file())
             holds = dict(selection.mark(stored, "_chosen").groupBy("_file").agg(F.max("_chosen")).collect())
             kept = [file for file in holds if not holds[file]]
-            rows = rows.union(selection.drop(self._scan(filter(holds.get, holds), rows.schema)))
-        self._write(rows, kept)
+            others = selection.drop(self._scan(filter(holds.get, holds), without_parts(rows).schema))
+        if self._period is None and zone_parts(rows) and TIME in rows.columns:
+            return selection.keep(self._write_parts(rows, others, kept))
+        self._write(rows if others is None else rows.union(others), kept)
         return selection.keep(self.read())
 
     def append(self, rows: DataFrame) -> None:
@@ -109,9 +113,22 @@ class PublishedTable:
             return json.loads(files.read_text(self._spark, f"{self._versions}/{version:010}.json"))
         return {"paths": []}
 
+    def _write_parts(self, rows: DataFrame, others: DataFrame | None, kept: list[str]) -> DataFrame:
+        """The rows of `others` get a folder of their own, so that they need not be dealt to the parts."""
+        written = [uuid.uuid4().hex]
+        parts = files.write_parts(rows, f"{self._data}/{written[0]}")
+        if others is not None and not others.isEmpty():
+            written.append(uuid.uuid4().hex)
+            others.write.parquet(f"{self._data}/{written[1]}", compression=_CODEC)
+        self._commit(rows, kept + written)
+        return parts
+
     def _write(self, rows: DataFrame, kept: list[str]) -> None:
         written = [folder := uuid.uuid4().hex]
         if self._period is None:
+            if zone_parts(rows) and TIME not in rows.columns:
+                # A summary is too small for a file per part.
+                rows = rows.hint("rebalance", "zone")
             rows.write.parquet(f"{self._data}/{folder}", compression=_CODEC)
         else:
             filed = filing.by_period_and_zone(rows.withColumn("period", self._period))
@@ -119,6 +136,9 @@ class PublishedTable:
             ordered.write.partitionBy("period").parquet(f"{self._data}/{folder}", compression=_CODEC)
             names = files.matching_names(self._spark, f"{self._data}/{folder}/period=*")
             written = [f"{folder}/{name}" for name in names]
-        target = f"{self._versions}/{self._version() + 1:010}.json"
-        files.create_text(self._spark, target, json.dumps({"schema": rows.schema.jsonValue(), "paths": kept + written}))
+        self._commit(rows, kept + written)
+
+    def _commit(self, rows: DataFrame, paths: list[str]) -> None:
+        target, schema = f"{self._versions}/{self._version() + 1:010}.json", without_parts(rows).schema
+        files.create_text(self._spark, target, json.dumps({"schema": schema.jsonValue(), "paths": paths}))
         logger.info("published %s", target)
