@@ -1,6 +1,6 @@
 """The mart job and its steps: build, check, backtest, settle and check again."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 
@@ -17,9 +17,10 @@ from gridtally.operators.coverage import infer_resolution
 from gridtally.operators.features import feature_matrix, used_features
 from gridtally.operators.intervals import cap_interval_hours, forecast_times, timed_intervals, with_interval_hours
 from gridtally.operators.joins import join_summary, union_feeds
-from gridtally.operators.mart import point_in_time_mart, zone_inputs
+from gridtally.operators.mart import mart_weather, point_in_time_mart, zone_inputs
 from gridtally.operators.revisions import known_at
 from gridtally.operators.settlement import settlement_mart, settlement_summary
+from gridtally.operators.zone_parts import parts_for
 from gridtally.selection import EVERYTHING, Selection
 from gridtally.settings import DEFAULTS, Settings
 from gridtally.sources.inputs import read_table
@@ -88,13 +89,23 @@ class MartInputs:
         If the selection is small enough to broadcast, the other zones' rows are dropped as they are
         read. Otherwise they go after the aggregation, which is cheaper than shuffling the raw logs.
         """
+        return self.marts_of(zones, [self.market], settings)[0]
+
+    def marts_of(
+        self, zones: DataFrame, markets: Sequence[DataFrame], settings: Settings = DEFAULTS
+    ) -> list[DataFrame]:
+        """`mart_of` for each of several versions of the market log. Their weather is worked out once."""
         since = F.col("first_day") if "first_day" in zones.columns else F.lit(str(date.min)).cast("date")
         zones = materialize(zones.select("zone", F.unix_date(since).alias("since")), "zones")
-        logs = [self.market, self.weather]
+        logs = [self.weather, *markets]
         if zones.count() <= MAX_BROADCAST_ZONES:
             wanted = (F.col("zone") == F.col("chosen")) & (F.unix_date(DAY) >= F.col("since"))
             logs = [log.join(F.broadcast(zones.toDF("chosen", "since")), wanted, "left_semi") for log in logs]
-        return point_in_time_mart(*logs, self.sites, settings, zones)
+        weather, *markets = logs
+        hourly = mart_weather(weather, self.sites, settings, parts_for(self.market, self.weather))
+        if len(markets) > 1:
+            hourly = materialize(hourly, "hourly-weather")
+        return [point_in_time_mart(market, weather, self.sites, settings, zones, hourly) for market in markets]
 
     def mart(self, settings: Settings = DEFAULTS, zones: DataFrame | None = None) -> DataFrame:
         """The `point_in_time_mart` of these inputs."""

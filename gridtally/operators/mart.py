@@ -14,7 +14,7 @@ from gridtally.operators.intervals import spine_join, without_unforecast
 from gridtally.operators.joins import join_summary
 from gridtally.operators.revisions import is_series
 from gridtally.operators.weather import hourly_weather, latest_forecasts, legal_forecasts, weather_columns
-from gridtally.operators.zone_parts import parts_for
+from gridtally.operators.zone_parts import parts_for, zone_parts
 from gridtally.settings import DEFAULTS, Horizon, Settings
 
 
@@ -46,28 +46,36 @@ def hourly_hold_join(intervals: DataFrame, hourly: DataFrame) -> DataFrame:
     return timed.join(held, same_day & same_hour, "left").drop("_zone", "_hour", START)
 
 
+def mart_weather(weather: DataFrame, sites: DataFrame, settings: Settings, parts: int) -> DataFrame:
+    """The `hourly_weather` of the runs that count under the settings."""
+    if settings.horizon is Horizon.DAY_AHEAD:
+        weather = legal_forecasts(weather, settings)
+    if settings.latest_weather_only:
+        weather = latest_forecasts(weather)
+    return hourly_weather(weather, sites, settings, parts)
+
+
 def point_in_time_mart(
     market: DataFrame,
     weather: DataFrame,
     sites: DataFrame,
     settings: Settings = DEFAULTS,
     zones: DataFrame | None = None,
+    hourly: DataFrame | None = None,
 ) -> DataFrame:
     """Build the mart for `zones`, by default all that `zone_inputs` doesn't refuse.
 
     Missing prices give nulls. The weather log is landed under the intraday deadline and taken as it
     is; the day-ahead horizon first drops the runs that its earlier deadline rules out. The rows are put
-    together in their zone's part, so the wide ones are never shuffled.
+    together in their zone's part, so the wide ones are never shuffled. Marts of the same weather can
+    share its `mart_weather` as `hourly`.
     """
     if zones is None:
         zones = zone_inputs(market, weather).where("NOT refused")
-    parts = parts_for(market, weather)
-    if settings.horizon is Horizon.DAY_AHEAD:
-        weather = legal_forecasts(weather, settings)
-    if settings.latest_weather_only:
-        weather = latest_forecasts(weather)
-    admitted = join_summary(spine_join(without_unforecast(market), parts=parts), zones.select("zone"), ["zone"])
-    return hourly_hold_join(admitted, hourly_weather(weather, sites, settings, parts)).select(
+    if hourly is None:
+        hourly = mart_weather(weather, sites, settings, parts_for(market, weather))
+    spine = spine_join(without_unforecast(market), parts=zone_parts(hourly))
+    return hourly_hold_join(join_summary(spine, zones.select("zone"), ["zone"]), hourly).select(
         *INTERVAL,
         DAY,
         interval_deadline(F.col(TIME), F.col(DAY), settings).alias(DEADLINE),

@@ -1,7 +1,5 @@
 """Queries that plan, run and compare walk-forward backtests."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,11 +22,15 @@ from gridtally.sources.scratch import materialize, scratch_folder
 _PREDICTION = ("actual_mw", "tso_forecast_mw", "predicted_mw")
 
 
-def _features(inputs: MartInputs, settings: Settings = DEFAULTS) -> DataFrame:
-    """The features that any fit can use: a zone with fewer days than the minimum history has no fit."""
+def _long_enough(inputs: MartInputs, settings: Settings = DEFAULTS) -> DataFrame:
+    """The zones that can have a fit: one with fewer days than the minimum history has none."""
     zones = zone_inputs(inputs.market, inputs.weather)
-    long_enough = zones.where(F.least("outturn_days", "weather_days") >= settings.min_train_days)
-    return feature_matrix(inputs.mart_of(long_enough, settings), settings)
+    return zones.where(F.least("outturn_days", "weather_days") >= settings.min_train_days)
+
+
+def _features(inputs: MartInputs, settings: Settings = DEFAULTS) -> DataFrame:
+    """The features that any fit can use."""
+    return feature_matrix(inputs.mart_of(_long_enough(inputs, settings), settings), settings)
 
 
 def _fold_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,12 +135,12 @@ def weather_lead_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def restatement_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the model that sees restated values with one that sees them only as first published."""
-    current = MartInputs.read(spark, data_dir)
+    inputs = MartInputs.read(spark, data_dir)
 
-    def run(inputs: MartInputs) -> backtest.Backtest:
-        return backtest.walk_forward_predict(_features(inputs))
+    def run(mart: DataFrame) -> backtest.Backtest:
+        return backtest.walk_forward_predict(feature_matrix(mart))
 
-    first = replace(current, market=first_published(current.market))
+    first, current = inputs.marts_of(_long_enough(inputs), [first_published(inputs.market), inputs.market])
     return experiments.restatement_comparison(*run_together(spark, lambda: run(first), lambda: run(current)))
 
 
