@@ -27,10 +27,11 @@ from gridtally.names import DAY, SERIES, SERIES_DAY
 from gridtally.operators import history
 from gridtally.operators.backtest import Backtest, candidate_schedule, carry_on
 from gridtally.operators.features import feature_matrix, input_names, used_features
-from gridtally.operators.fitting import pack
+from gridtally.operators.fitting import pack, without_idle_inputs
 from gridtally.operators.joins import join_summary, union_feeds
 from gridtally.operators.walk_forward import is_new_day, planned_fits, training_days, walk_forward_plan
-from gridtally.selection import EVERYTHING, Selection
+from gridtally.operators.zone_parts import without_parts
+from gridtally.selection import EVERYTHING, MAX_BROADCAST_KEYS, Selection
 from gridtally.settings import DEFAULTS, Settings
 from gridtally.sources.files import LISTING_COLUMNS
 from gridtally.sources.lake import MARKET, WEATHER, Log
@@ -111,7 +112,11 @@ def _stored(spark: SparkSession, table: PublishedTable, columns: dict[str, str])
 
 
 def _after(progress: DataFrame, rows: DataFrame) -> DataFrame:
-    dated = join_summary(rows, progress.select(*SERIES, "last_day"), SERIES, "left", spread_by=DAY)
+    last_days = progress.select(*SERIES, "last_day")
+    if last_days.count() <= MAX_BROADCAST_KEYS:
+        dated = rows.join(F.broadcast(last_days), list(SERIES), "left")
+    else:
+        dated = join_summary(rows, last_days, SERIES, "left", spread_by=DAY)
     return dated.where(is_new_day()).drop("last_day")
 
 
@@ -127,13 +132,20 @@ def _arrivals(
     return listing, materialize(per_market(markets, history.arrived_days, *rows), "arrivals")
 
 
-def _features_of(inputs: MartInputs, days: DataFrame, wanted: Column, settings: Settings) -> _Features:
-    """The features of the `wanted` days. The dates to read are literals, so that they prune the lake's folders."""
+def _features_of(
+    inputs: MartInputs, days: DataFrame, wanted: Column, settings: Settings, whole_history: bool = False
+) -> _Features:
+    """The features of the `wanted` days. The dates to read are literals, so that they prune the lake's folders.
+
+    If those days are the `whole_history`, series too short for a fit are stored without their `inputs`.
+    """
     needed = materialize(history.days_to_read(days, wanted, settings), "days-to-read")
     dates = needed.agg(F.collect_set(DAY)).first()[0]
     zones = needed.groupBy("zone").agg(F.min(DAY).alias("first_day"))
     features = feature_matrix(inputs.on_days(dates).mart_of(zones, settings), settings)
     rows = pack(features).join(days.where(wanted), list(SERIES_DAY), "left_semi")
+    if whole_history:
+        rows = without_idle_inputs(rows, settings.min_train_days)
     return _Features(materialize(rows, "features"), input_names(features), ",".join(used_features(features, settings)))
 
 
@@ -141,7 +153,7 @@ def _walk_on(
     inputs: MartInputs, days: DataFrame, counts: PublishedTable, before: DataFrame, settings: Settings
 ) -> tuple[Backtest, DataFrame, str]:
     """Predict the new days. Also returns the rows of `history_days` that changed, and the features used."""
-    rows, names, used = _features_of(inputs, days, F.col("to_count"), settings)
+    rows, names, used = _features_of(inputs, days, F.col("to_count"), settings, whole_history=not counts.exists())
     if not before.where(F.col("features") != used).isEmpty():
         raise UnusableInput("the stored models were fitted on other features; start with a new model folder")
     known = recounted = materialize(history.changed_days(days, rows), "recounted")
@@ -157,14 +169,15 @@ def _walk_on(
     if counts.exists() and not days.where(lacking).isEmpty():
         rows = rows.unionByName(_features_of(inputs, days, lacking, settings).rows)
     walk = carry_on(rows, names, plan, before, settings)
-    return Backtest(new_intervals, walk.audit, materialize(walk.fitted, "fits")), recounted, used
+    return Backtest(new_intervals, walk.audit, materialize(without_parts(walk.fitted), "fits")), recounted, used
 
 
 def _add_days(table: PublishedTable, rows: DataFrame, first_day: date | None) -> None:
     """Append the days that a stopped run hasn't published already."""
     if table.exists():
         published = table.read().where(F.col(DAY) >= F.lit(first_day))
-        rows = rows.join(published, list(SERIES_DAY), "left_anti").select(rows.columns)
+        # A few new days are too small for a file per part.
+        rows = without_parts(rows.join(published, list(SERIES_DAY), "left_anti").select(rows.columns))
     table.append(time_ordered(rows) if "candidate_mw" in rows.columns else rows)
 
 
