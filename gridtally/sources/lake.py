@@ -12,6 +12,7 @@ Parquet table reads the same way.
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import datetime
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from gridtally.functions.columns import one_of
 from gridtally.functions.market_time import instant, within
-from gridtally.names import DAY, DEADLINE, RETRIEVED, TIME
+from gridtally.names import DAY, DEADLINE, ISSUED, RETRIEVED, TIME
 from gridtally.settings import ALL_DAYS, DayRange
 from gridtally.sources import files
 from gridtally.sources.published import PublishedTable
@@ -35,7 +36,8 @@ ROWS_PER_WRITER = 10_000_000
 class Layout:
     """How a log is stored, and how responses of one retrieval compete for a place in it.
 
-    Only one `source` may fill a `slot`: the greatest by the `precedence` expressions.
+    Only one `source` may fill a `slot`: the greatest by the `precedence` expressions. The `trailing` times mostly
+    keep their distance from the valid time, and are shuffled as that distance, which compresses far better.
     """
 
     table: str
@@ -45,6 +47,7 @@ class Layout:
     slot: tuple[str, ...]
     source: tuple[str, ...]
     precedence: tuple[str, ...]
+    trailing: tuple[str, ...] = ()
 
     @property
     def columns(self) -> dict[str, str]:
@@ -68,6 +71,7 @@ WEATHER = Layout(
     slot=("site", "model", "variable", RETRIEVED, TIME),
     source=("lead_days", "response_id"),
     precedence=("-lead_days", "response_id"),
+    trailing=(ISSUED, DEADLINE),
 )
 
 
@@ -126,8 +130,12 @@ class Log:
             return
         writers = max(row_count // ROWS_PER_WRITER, min(folder_count, self._spark.sparkContext.defaultParallelism))
         stored = rows.select(*[name for name in self._layout.columns if name in rows.columns])
+        trailing = [name for name, kind in stored.dtypes if name in self._layout.trailing and kind == "timestamp_ntz"]
+        anchor = F.coalesce(F.col(TIME).cast("timestamp_ntz"), instant(datetime(1970, 1, 1)))
+        stored = stored.withColumns({name: anchor - F.col(name) for name in trailing})
         # The input split is the last key, so that even a mass of identical rows is divided.
         ranges = stored.repartitionByRange(writers, *order, F.spark_partition_id())
+        ranges = ranges.withColumns({name: anchor - F.col(name) for name in trailing})
         files.append_parquet(ranges.sortWithinPartitions(*order), self._rows_path, folders)
 
     def land(self, offered: DataFrame) -> None:
