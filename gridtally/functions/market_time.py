@@ -9,7 +9,7 @@ avoided. Zones are converted by way of epoch seconds, which is five times cheape
 from datetime import UTC, date, datetime, time, timedelta
 from zoneinfo import ZoneInfo
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridtally.settings import DayRange, Horizon, Settings
@@ -31,7 +31,27 @@ def duration(length: timedelta) -> Column:
 
 def epoch_seconds(moment: Column) -> Column:
     """Whole seconds since 1970."""
-    return (moment - instant(_EPOCH)).cast("long")
+    return F.unix_timestamp(moment.cast("timestamp_ntz"))
+
+
+def with_elapsed(rows: DataFrame, **moments: str) -> DataFrame:
+    """Add a column per `name=moment`: the exact time that has elapsed from the start of 1970 to that instant.
+
+    Elapsed times add up as plain integers, whereas instants go through the calendar in every row. Only an
+    instant with a fraction of a second takes that way here.
+    """
+    for name, column in moments.items():
+        moment = F.col(column)
+        # A time window would drop the rows without an instant.
+        whole = F.window(F.coalesce(moment, instant(_EPOCH)), "1 second")["start"] == moment
+        seconds = epoch_seconds(moment).cast("interval second")
+        rows = rows.withColumn(name, F.when(whole, seconds).otherwise(moment - instant(_EPOCH)))
+    return rows
+
+
+def from_elapsed(elapsed: Column) -> Column:
+    """The instant so long after the start of 1970."""
+    return instant(_EPOCH) + elapsed
 
 
 def from_zoned(moment: Column) -> Column:
@@ -71,7 +91,8 @@ def local_time(moment: Column, timezone: str) -> Column:
 
 def delivery_date(moment: Column, timezone: str) -> Column:
     """The market day that an instant belongs to."""
-    return local_time(moment, timezone).cast("date")
+    shown = F.unix_seconds(F.from_utc_timestamp(F.timestamp_seconds(epoch_seconds(moment)), timezone))
+    return F.date_from_unix_date(F.floor(shown / 86400).cast("int"))
 
 
 def local_hour(moment: Column, timezone: str) -> Column:
@@ -86,8 +107,12 @@ def month_label(day: Column) -> Column:
 
 def wall_clock(day: Column, at: time, timezone: str) -> Column:
     """The instant at which the market's clock shows `at` on a day."""
+    return from_elapsed(_elapsed_at(day, at, timezone))
+
+
+def _elapsed_at(day: Column, at: time, timezone: str) -> Column:
     shown = F.unix_date(day).cast("long") * 86400 + (at.hour * 3600 + at.minute * 60 + at.second)
-    return from_zoned(F.to_utc_timestamp(F.timestamp_seconds(shown), timezone))
+    return F.unix_seconds(F.to_utc_timestamp(F.timestamp_seconds(shown), timezone)).cast("interval second")
 
 
 def delivery_window(day: Column, timezone: str) -> tuple[Column, Column]:
@@ -107,6 +132,13 @@ def interval_deadline(start: Column, day: Column, settings: Settings) -> Column:
     return start - duration(settings.intraday_lead)
 
 
+def elapsed_deadline(start: Column, day: Column, settings: Settings) -> Column:
+    """The `interval_deadline` as an elapsed time, for a `start` from `with_elapsed`."""
+    if settings.horizon is Horizon.DAY_AHEAD:
+        return _elapsed_at(F.date_sub(day, 1), settings.day_ahead_deadline, settings.timezone)
+    return start - duration(settings.intraday_lead)
+
+
 def issue_time(valid_time: Column, lead_days: Column) -> Column:
     """The latest instant at which a weather run of the given age can have been issued."""
     return valid_time - F.make_dt_interval(days=lead_days)

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridtally.functions.columns import named
+from gridtally.functions.market_time import from_elapsed, with_elapsed
 from gridtally.names import TIME
 
 START, FILLED = "_start", "_filled"
@@ -22,13 +23,20 @@ def each_slot(template: str) -> Column:
     return F.expr(f"array({', '.join(template.format(slot=slot) for slot in range(_SLOTS))})")
 
 
-def with_slot(rows: DataFrame, timezone: str | None = None) -> DataFrame:
-    """Add each row's `slot` and `START`. Days begin at midnight in UTC, or in the given `timezone`."""
+def _slot(timezone: str | None) -> Column:
     seconds = F.unix_timestamp(TIME)
     if timezone:
         seconds = F.unix_seconds(F.from_utc_timestamp(F.timestamp_seconds(seconds), timezone))
-    slot = F.coalesce(F.pmod(F.floor(seconds / 3600), F.lit(_SLOTS)).cast("int"), F.lit(0))
-    return rows.withColumn("slot", slot).withColumn(START, F.col(TIME) - F.expr("slot * INTERVAL 1 HOUR"))
+    return F.coalesce(F.pmod(F.floor(seconds / 3600), F.lit(_SLOTS)).cast("int"), F.lit(0))
+
+
+def _since_start() -> Column:
+    return F.expr("slot * INTERVAL 1 HOUR")
+
+
+def with_slot(rows: DataFrame, timezone: str | None = None) -> DataFrame:
+    """Add each row's `slot` and `START`. Days begin at midnight in UTC, or in the given `timezone`."""
+    return rows.withColumn("slot", _slot(timezone)).withColumn(START, F.col(TIME) - _since_start())
 
 
 def fold_days(
@@ -38,8 +46,10 @@ def fold_days(
 
     Days begin at midnight in UTC, or in the given `timezone`.
     """
-    placed = with_slot(rows, timezone)
-    return placed.groupBy(*keys, START).agg(F.expr("bit_or(shiftleft(1, slot))").alias(FILLED), *named(aggregates))
+    placed = with_elapsed(rows, _elapsed=TIME).withColumn("slot", _slot(timezone))
+    days = placed.withColumn(START, F.col("_elapsed") - _since_start()).groupBy(*keys, START)
+    folded = days.agg(F.expr("bit_or(shiftleft(1, slot))").alias(FILLED), *named(aggregates))
+    return folded.withColumn(START, from_elapsed(F.col(START)))
 
 
 def per_slot(function: str, name: str) -> Column:
@@ -54,8 +64,17 @@ def best_per_slot(days: DataFrame, keys: Sequence[str], *order: Column) -> DataF
     return days.withColumn(FILLED, F.col(FILLED).bitwiseAND(free))
 
 
+def unfold_slots(days: DataFrame, *arrays: str) -> DataFrame:
+    """A row for each filled `slot`, with its element of the `arrays`."""
+    slots = days.withColumn("slot", F.explode(each_slot("{slot}"))).where(f"getbit({FILLED}, slot) = 1")
+    return slots.withColumns({name: F.get(name, "slot") for name in arrays}).drop(FILLED)
+
+
+def slot_time() -> Column:
+    """The valid time of a row's `START` and `slot`."""
+    return F.col(START) + _since_start()
+
+
 def unfold_days(days: DataFrame, *arrays: str) -> DataFrame:
     """A row for each filled slot, with its valid time and its element of the `arrays`. `START` stays."""
-    slots = days.withColumn("slot", F.explode(each_slot("{slot}"))).where(f"getbit({FILLED}, slot) = 1")
-    time = F.col(START) + F.expr("slot * INTERVAL 1 HOUR")
-    return slots.withColumns({TIME: time, **{name: F.get(name, "slot") for name in arrays}}).drop("slot", FILLED)
+    return unfold_slots(days, *arrays).withColumn(TIME, slot_time()).drop("slot")

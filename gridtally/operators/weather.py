@@ -10,9 +10,18 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from gridtally.functions.columns import NOISE_DIGITS, named, one_row_each, without_noise
-from gridtally.functions.market_time import interval_deadline
+from gridtally.functions.market_time import elapsed_deadline, interval_deadline, with_elapsed
 from gridtally.names import DAY, DEADLINE, ISSUED, RETRIEVED, TIME, WIND_DIRECTION, WIND_SPEED
-from gridtally.operators.day_rows import FILLED, START, best_per_slot, fold_days, per_slot, unfold_days
+from gridtally.operators.day_rows import (
+    FILLED,
+    START,
+    best_per_slot,
+    fold_days,
+    per_slot,
+    slot_time,
+    unfold_days,
+    unfold_slots,
+)
 from gridtally.operators.zone_parts import by_zone
 from gridtally.settings import DEFAULTS, Settings
 
@@ -25,10 +34,17 @@ def _first_per_key(rows: DataFrame, keys: Sequence[str], *order: Column) -> Data
     return rows.withColumn("_place", place).where("_place = 1").drop("_place")
 
 
+def _with_age(forecasts: DataFrame, name: str) -> DataFrame:
+    """Add how long before its valid time each run was issued."""
+    timed = with_elapsed(forecasts, _valid=TIME, _issued=ISSUED)
+    return timed.withColumn(name, F.col("_valid") - F.col("_issued")).drop("_valid", "_issued")
+
+
 def legal_forecasts(forecasts: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The runs issued at or before their hour's deadline, which is added as `gate_closure_utc`."""
-    dated = forecasts.withColumn(DEADLINE, interval_deadline(F.col(TIME), F.col(DAY), settings))
-    return dated.where(F.col(ISSUED) <= F.col(DEADLINE))
+    timed = with_elapsed(forecasts, _valid=TIME, _issued=ISSUED)
+    legal = timed.where(F.col("_issued") <= elapsed_deadline(F.col("_valid"), F.col(DAY), settings))
+    return legal.drop("_valid", "_issued").withColumn(DEADLINE, interval_deadline(F.col(TIME), F.col(DAY), settings))
 
 
 def freshest_legal(
@@ -42,8 +58,8 @@ def freshest_legal(
     legal = legal_forecasts(forecasts, settings)
     run = [name for name in legal.columns if name not in (TIME, ISSUED, DEADLINE, "value")]
     # An issue time is carried as its distance from the valid time, which the hours of a run share.
-    issue = {"_age": F.col(TIME) - F.col(ISSUED), ISSUED: F.when(F.col(TIME).isNull(), F.col(ISSUED))}
-    days = fold_days(legal.withColumns(issue), [*run, *issue], {"value": per_slot("max", "value")}, settings.timezone)
+    aged = _with_age(legal, "_age").withColumn(ISSUED, F.when(F.col(TIME).isNull(), F.col(ISSUED)))
+    days = fold_days(aged, [*run, "_age", ISSUED], {"value": per_slot("max", "value")}, settings.timezone)
 
     series, order = [name for name in keys if name != TIME], (F.asc("lead_days"), F.desc(tie_break))
     # Of runs that fill the same hours only the best is sent on, however often a day was fetched.
@@ -130,13 +146,13 @@ def model_consensus(weather: DataFrame, settings: Settings = DEFAULTS) -> DataFr
 
 
 def _wide_consensus(settings: Settings) -> dict[str, Column]:
-    """The aggregates of `model_consensus` side by side: `<variable>_v`, `_model_sd` and `_issued`."""
+    """The aggregates of `model_consensus` side by side: `<variable>_v`, `_model_sd` and the latest run's `_age`."""
     columns = {}
     for variable in settings.weather_variables:
         consensus = _consensus(variable, settings)
         columns[f"{variable}_v"] = consensus["mean_value"]
         columns[f"{variable}_model_sd"] = consensus["model_sd"]
-        columns[f"{variable}_issued"] = consensus["issued_utc"]
+        columns[f"{variable}_age"] = F.min(f"{variable}_age")
     return columns
 
 
@@ -183,7 +199,7 @@ def hourly_weather(
     per_site, value = F.col("per_site"), F.col("value")
     levels = F.when(F.col("variable") == WIND_SPEED, F.lit([False, True])).otherwise(F.lit([False]))
     applies = {"site": per_site, "model": ~per_site, "variable": ~per_site, "age": ~per_site}
-    rows = weather.withColumn("age", F.col(TIME) - F.col(ISSUED)).withColumn("per_site", F.explode_outer(levels))
+    rows = _with_age(weather, "age").withColumn("per_site", F.explode_outer(levels))
     rows = rows.withColumns({name: F.when(condition, F.col(name)) for name, condition in applies.items()})
     weight = F.when(per_site, value.isNotNull().cast("double")).otherwise(F.col("weight"))
     terms = {"weighted": value * weight, "weights": weight}
@@ -203,10 +219,14 @@ def hourly_weather(
     for variable in settings.weather_variables:
         chosen = F.col("variable") == variable
         arrays |= {variable: of(chosen, "mean"), f"{variable}_age": of(chosen, "age")}
-        issued[f"{variable}_issued"] = F.col(TIME) - F.col(f"{variable}_age")
+        issued[f"{variable}_age"] = f"{variable}_issued"
     members = days.groupBy("zone", START, "model", "site", "site_index")
-    hours = unfold_days(members.agg(F.bit_or(FILLED).alias(FILLED), *named(arrays)), *arrays).withColumns(issued)
-    return hours.groupBy("zone", START, TIME).agg(*named(_wide_consensus(settings) | _site_speeds(settings)))
+    slots = unfold_slots(members.agg(F.bit_or(FILLED).alias(FILLED), *named(arrays)), *arrays)
+    figures = _wide_consensus(settings) | _site_speeds(settings)
+    # Instants are worked out last: once for an hour, not for each of its models and sites.
+    hours = slots.groupBy("zone", START, "slot").agg(*named(figures))
+    hours = hours.select("zone", START, slot_time().alias(TIME), *figures)
+    return hours.withColumns({age: F.col(TIME) - F.col(age) for age in issued}).withColumnsRenamed(issued)
 
 
 def _slot_means(settings: Settings) -> Column:
