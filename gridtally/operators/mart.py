@@ -38,12 +38,17 @@ def hourly_hold_join(intervals: DataFrame, hourly: DataFrame) -> DataFrame:
     """Give each interval the `hourly_weather` of its own hour. Nothing is carried over a missing hour.
 
     The hour is matched as a range. That leaves zone and day as the keys, so the weather need not move again.
+    Weather that lies `by_zone` stays in place whatever the keys, so there the hour is looked up directly.
     """
     held = hourly.withColumnsRenamed({"zone": "_zone", TIME: "_hour"})
     same_day = (F.col("zone") == F.col("_zone")) & (midnight(F.col(TIME).cast("date")) == F.col(START))
     same_hour = F.col("hour_utc").between(F.col("_hour"), F.col("_hour"))
+    matches = same_day & same_hour
+    if zone_parts(hourly):
+        matches = (F.col("zone") == F.col("_zone")) & (F.col("hour_utc") == F.col("_hour"))
+        held = held.hint("shuffle_hash")
     timed = intervals.withColumn("hour_utc", hour_start(F.col(TIME)))
-    return timed.join(held, same_day & same_hour, "left").drop("_zone", "_hour", START)
+    return timed.join(held, matches, "left").drop("_zone", "_hour", START)
 
 
 def mart_weather(weather: DataFrame, sites: DataFrame, settings: Settings, parts: int) -> DataFrame:
