@@ -97,4 +97,7 @@ def fit_and_predict(
         rows = without_parts(rows.unionByName(loaded, allowMissingColumns=True))
     grouped = _spread(rows, models)
     schema = grouped.select(*_KEPT, F.lit(None).cast("double").alias("predicted_mw"), "model").schema
-    return cost_weights(grouped, [*MODEL, "variant"]).groupBy(*MODEL).applyInArrow(run, schema)
+    if any(recipe.cost_weighted for recipe in recipes):
+        grouped = cost_weights(grouped, [*MODEL, "variant"]).drop("abs_spread")
+    # Spark hands Python every column, read or not.
+    return grouped.drop(DEADLINE, "complete").groupBy(*MODEL).applyInArrow(run, schema)
