@@ -167,7 +167,7 @@ def feature_matrix(mart: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     for add_features in (physics_features, partial(outturn_features, keep_blocks=True), shape_features):
         rows = add_features(rows, settings)
         added = [name for name in feature_columns(rows.columns, settings) if name not in gathered]
-        longer = F.concat("inputs", F.array(*added).cast("array<float>"))
+        longer = F.concat("inputs", F.array(*[F.col(name).cast("float") for name in added]))
         rows = rows.withColumns({"complete": F.col("complete") & all_present(added), "inputs": longer})
         gathered += added
     inputs = F.col("inputs").alias("inputs", metadata={"names": gathered})

@@ -96,8 +96,12 @@ def with_past(
     """Add columns that look back by at most `reach`.
 
     Rows within `reach` of their block's end are lent to the next block, so one shuffle is enough.
-    With `keep_blocks`, a later `with_row_offsets` on the same keys shares that shuffle.
+    With `keep_blocks`, a later `with_row_offsets` on the same keys shares that shuffle. Rows that lie
+    `by_zone` have their past at hand, and need no blocks.
     """
+    if "zone" in keys and zone_parts(rows):
+        past = Past(Window.partitionBy(*keys).orderBy("_at"))
+        return rows.withColumn("_at", epoch_seconds(F.col(TIME))).withColumns(dict(columns(past))).drop("_at")
     length = max(BLOCK, reach)
     home = block_of(F.col(TIME), length)
     blocks = F.sequence(home, block_of(F.col(TIME) + duration(reach), length))
