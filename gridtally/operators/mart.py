@@ -20,12 +20,9 @@ from gridtally.settings import DEFAULTS, Horizon, Settings
 
 def zone_inputs(market: DataFrame, weather: DataFrame) -> DataFrame:
     """Per zone with a forecast: its days with outturn and with weather. Without either it is `refused`."""
-    days = (
-        market.where(F.col("dataset").isin(FORECAST, GENERATION))
-        .select("zone", DAY, "dataset")
-        .unionByName(weather.select("zone", DAY, F.lit("weather").alias("dataset")))
-        .distinct()
-    )
+    # Each log is reduced in the loop that scans it. A union would first copy every row.
+    market_days = market.where(F.col("dataset").isin(FORECAST, GENERATION)).select("zone", DAY, "dataset").distinct()
+    days = market_days.unionByName(weather.select("zone", DAY).distinct().withColumn("dataset", F.lit("weather")))
     zones = days.groupBy("zone").agg(
         F.count_if(is_series(FORECAST)).alias("forecast_days"),
         F.count_if(is_series(GENERATION)).alias("outturn_days"),
