@@ -1,4 +1,4 @@
-"""The regression that runs inside one task for one fit: a ridge line, corrected by boosted trees.
+"""The regression that runs inside a task: a ridge line, corrected by boosted trees.
 
 A backtest is thousands of independent fits of a few thousand rows each. Spark spreads the fits;
 MLlib would instead launch thousands of jobs for each one, and it has no quantile loss.
@@ -7,7 +7,8 @@ Spark sends this module to the workers by value, so it must not import the rest
 """
 
 import io
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -20,6 +21,10 @@ _RIDGE_PENALTY = 0.03
 _LEAF_PENALTY = 20.0
 # Inputs are snapped to this grid, because the last bits of an upstream mean vary with task order.
 _GRID = 2.0**-14
+# Splits nearly tie if their gains differ by less than this share of the largest possible gain.
+_TIE = 1e-9
+# Whether a bin lies up to an edge.
+_UP_TO = np.triu(np.ones((_BINS, _BINS)))
 
 
 class Model(NamedTuple):
@@ -49,54 +54,151 @@ def _ridge(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> Model:
     return Model(np.array([x.min(axis=0) - span, x.max(axis=0) + span]), slopes, level - centre @ slopes, (), (), ())
 
 
-def _tree(
-    bins: np.ndarray, gradient: np.ndarray, weight: np.ndarray, depth: int, space: Sequence[np.ndarray]
-) -> tuple[np.ndarray, ...]:
-    """Each level's feature and edge, the leaf values, and each row's leaf. All nodes of a level share one split.
-
-    `space` holds work arrays of the shape of `bins`, which all trees of a fit share.
+class _Binned:
+    """The rows of several fits end to end, and all that their trees share. Sums are kept per fit."""
+
+    def __init__(self, bins: Sequence[np.ndarray], weights: Sequence[np.ndarray], width: int):
+        self.bins, self.weight, self.sizes = np.hstack(bins), np.hstack(weights), np.array(list(map(len, weights)))
+        self.fit, firsts = np.arange(len(bins)).repeat(self.sizes), self.sizes.cumsum() - self.sizes
+        self.spans = [slice(first, first + size) for first, size in zip(firsts.tolist(), self.sizes.tolist())]
+        self._order = np.hstack([np.argsort(own, kind="stable") + first for own, first in zip(bins, firsts)])
+
+        def per_bin(values: np.ndarray | None) -> np.ndarray:
+            sums = [np.bincount(self.fit * _BINS + feature, values, len(bins) * _BINS) for feature in self.bins]
+            return np.reshape(sums, (len(self.bins), -1, _BINS))
+
+        counts, self._weights = per_bin(None), per_bin(self.weight)
+        self.filled, self.fewer_above = counts > 0, 2 * counts.cumsum(axis=2) > self.sizes[:, None]
+        self._starts = [sizes[sizes > 0].cumsum() - sizes[sizes > 0] for sizes in counts]
+        # As the two parts of a complex number, pull and weight are summed in one pass.
+        self.pairs = 1j * self.weight
+        self._index, self._repeated = (np.empty(width * len(self.weight), kind) for kind in (np.intp, complex))
+
+    def root_sums(self, offered: np.ndarray, pull: np.ndarray) -> np.ndarray:
+        """The pulls and the weights of all rows per fit, feature and bin. The weights are the same in every tree."""
+        sums = np.zeros((2, len(self.sizes), len(offered), _BINS))
+        sums[1] = self._weights[offered].swapaxes(0, 1)
+        for place, feature in enumerate(offered.tolist()):
+            ordered = pull.take(self._order[feature], mode="wrap")
+            sums[0, :, place][self.filled[feature]] = np.add.reduceat(ordered, self._starts[feature])
+        return sums
+
+    def sums(self, bins: np.ndarray, pairs: np.ndarray, node: np.ndarray, nodes: int) -> np.ndarray:
+        """The `pairs` of some rows, summed per node, feature and bin."""
+        index, repeated = self._index[: bins.size], self._repeated[: bins.size]
+        cells = bins + np.arange(0, len(bins) * _BINS, _BINS, np.min_scalar_type(len(bins) * _BINS))[:, None]
+        np.add(cells, node * (len(bins) * _BINS), out=index.reshape(bins.shape))
+        repeated.reshape(bins.shape)[:] = pairs
+        sums = np.zeros(nodes * len(bins) * _BINS, complex)
+        np.add.at(sums, index, repeated)
+        return sums.reshape(nodes, -1, _BINS)
+
+
+def _gains(sums: np.ndarray) -> np.ndarray:
+    """What splitting at each edge gains, given the pulls and the weights per bin."""
+    gains = 0
+    for side in (_UP_TO, 1 - _UP_TO):
+        pull, weight = (sums.reshape(-1, _BINS) @ side).reshape(sums.shape)
+        pull *= pull
+        weight += _LEAF_PENALTY
+        pull /= weight
+        gains = np.add(pull, gains, out=pull)
+    return gains
+
+
+def _break_tie(sums: np.ndarray) -> tuple[int, int]:
+    """The best feature and edge of one fit, by additions in a fixed order."""
+    left = sums.cumsum(axis=2)
+    right = left[..., -1:] - left
+    gain = left.real**2 / (left.imag + _LEAF_PENALTY) + right.real**2 / (right.imag + _LEAF_PENALTY)
+    return divmod(gain.sum(axis=0).argmax(), _BINS)
+
+
+def _tree(binned: _Binned, offered: np.ndarray, gradient: np.ndarray, depth: int) -> tuple[np.ndarray, ...]:
+    """A tree per fit: each level's feature and edge, the leaf values, and each row's value.
+
+    All nodes of a level share one split. Only the rows on its smaller side are summed again; the other
+    side is what remains of the parent.
     """
-    width, pull = len(bins), gradient * weight
-    cells, index, pairs = space
-    np.add(bins, np.arange(width)[:, None] * _BINS, out=cells)
-    # As the two parts of a complex number, pull and weight are summed in one pass.
-    pairs[:] = pull + 1j * weight
-    leaf, splits = np.zeros(len(gradient), dtype=np.intp), []
+    bins, pull, pairs = binned.bins[offered], gradient * binned.weight, binned.pairs
+    pairs.real = pull
+    fits, node, moved = np.arange(len(binned.sizes)), binned.fit.copy(), np.empty(len(pull), bool)
+    margin = _TIE * np.array([pull[span] @ gradient[span] for span in binned.spans])
+    sums, filled = binned.root_sums(offered, pull), binned.filled[offered].swapaxes(0, 1).reshape(len(fits), -1)
+    leaf_of, splits = np.zeros((1, len(fits)), np.intp), []
     for level in range(depth):
-        places = np.add(cells, leaf * (width * _BINS), out=index) if level else cells
-        sums = np.zeros(2**level * width * _BINS, complex)
-        np.add.at(sums, places.ravel(), pairs.ravel())
-        left = sums.reshape(-1, width, _BINS).cumsum(axis=2)
-        right = left[..., -1:] - left
-        gain = left.real**2 / (left.imag + _LEAF_PENALTY) + right.real**2 / (right.imag + _LEAF_PENALTY)
-        splits.append(divmod(gain.sum(axis=0).argmax(), _BINS))
-        leaf = 2 * leaf + (bins[splits[-1][0]] > splits[-1][1])
-    leaf_pull, leaf_weight = (np.bincount(leaf, values, 2**depth) for values in (pull, weight))
-    return *np.transpose(splits), leaf_pull / (leaf_weight + _LEAF_PENALTY), leaf
-
-
-def fit(
-    x: np.ndarray, y: np.ndarray, weight: np.ndarray, tau: float | None, trees: int, rate: float, depth: int, seed: int
-) -> Model:
-    """A model of the mean of `y`, or with `tau` of that quantile, by pinball loss."""
+        gains = _gains(sums).reshape(-1, *filled.shape).sum(axis=0) * filled
+        best = gains.argmax(axis=1)
+        close = gains >= (gains[fits, best] - margin)[:, None]
+        feature, edge = np.divmod(best, _BINS)
+        # The last bits of these gains vary with the other fits, so near ties are decided on a fit's own sums.
+        for tied in np.flatnonzero(close.sum(axis=1) > 1):
+            rivals, span = np.unique(np.flatnonzero(close[tied]) // _BINS), binned.spans[tied]
+            own = binned.sums(bins[rivals, span], pairs[span], leaf_of.take(node[span]), 2**level)
+            rival, edge[tied] = _break_tie(own)
+            feature[tied] = rivals[rival]
+        splits.append((offered[feature], edge))
+        above = binned.fewer_above[offered[feature], fits, edge]
+        for span, chosen, limit, upper in zip(binned.spans, feature.tolist(), edge.tolist(), above.tolist()):
+            (np.greater if upper else np.less_equal)(bins[chosen, span], limit, out=moved[span])
+        rows = np.flatnonzero(moved)
+        parents = node.take(rows)
+        if level + 1 < depth:
+            part = binned.sums(bins.take(rows, axis=1, mode="wrap"), pairs.take(rows), parents, leaf_of.size)
+            children = np.empty((2, 2, *part.shape))
+            children[0, 1], children[1, 1] = part.real, part.imag
+            np.subtract(sums, children[:, 1], out=children[:, 0])
+            sums = children.reshape(2, -1, *part.shape[1:])
+        node[rows] = parents + leaf_of.size
+        leaf_of = np.concatenate([2 * leaf_of + ~above, 2 * leaf_of + above])
+    totals, leaves = np.zeros(leaf_of.size, complex), np.empty((len(fits), 2**depth))
+    np.add.at(totals, node, pairs)
+    values = totals.real / (totals.imag + _LEAF_PENALTY)
+    leaves[fits, leaf_of] = values.reshape(leaf_of.shape)
+    return *np.transpose(splits, (1, 2, 0)), leaves, values.take(node, mode="wrap")
+
+
+def _start(x: np.ndarray, y: np.ndarray, weight: np.ndarray, tau: float | None) -> tuple:
+    """A fit before its first tree: the line, its residuals, each feature's edges and bins, the weights and tau."""
     line = _ridge(x, y, weight)
     residual = y - line.predict(x)
     shift = 0.0 if tau is None else np.quantile(residual, tau, weights=weight, method="inverted_cdf")
-    residual -= shift
     edges = np.vstack([np.quantile(x, np.arange(1, _BINS) / _BINS, axis=0), np.full(x.shape[1], np.inf)])
     bins = np.array([np.searchsorted(edges[:, j], x[:, j]) for j in range(x.shape[1])], np.uint8)
-    random, grown = np.random.default_rng(seed), []
-    width = min(len(bins), max(8, int(len(bins) * _FEATURE_SHARE)))
-    space = [np.empty((width, len(y)), kind) for kind in (np.intp, np.intp, complex)]
+    return line._replace(level=line.level + shift), residual - shift, edges, bins, weight, tau
+
+
+def fit_together(samples: Iterable[tuple], trees: int, rate: float, depth: int, seed: int) -> list[Model]:
+    """The `fit` of each sample's x, y, weight and tau. No model depends on the other samples.
+
+    With a few thousand rows, calling numpy costs more than its work. So the fits grow their trees in step.
+    """
+    lines, residuals, edges, bins, weights, taus = zip(*(_start(*sample) for sample in samples))
+    random, count, grown = np.random.default_rng(seed), len(bins[0]), []
+    width = min(count, max(8, int(count * _FEATURE_SHARE)))
+    binned, residual, edges = _Binned(bins, weights, width), np.hstack(residuals), np.array(edges)
+    quantiles = [(span, tau) for span, tau in zip(binned.spans, taus) if tau is not None]
     for _ in range(trees):
-        # The pinball gradient is only a sign; the residuals' size turns it into megawatts.
-        gradient = residual if tau is None else (tau - (residual < 0)) * 2 * np.abs(residual).mean()
-        offered = random.permutation(len(bins))[:width]
-        chosen, edge, values, leaf = _tree(bins[offered], gradient, weight, depth, space)
-        residual = residual - rate * values[leaf]
-        grown.append((offered[chosen], edges[edge, offered[chosen]], rate * values))
-    features, thresholds, leaves = (np.array([tree[part] for tree in grown]) for part in range(3))
-    return Model(line.bounds, line.slopes, line.level + shift, features, thresholds, leaves)
+        gradient = residual.copy()
+        for span, tau in quantiles:
+            # The pinball gradient is only a sign; the residuals' size turns it into megawatts.
+            own = residual[span]
+            size = np.add.reduce(np.abs(own)) / len(own)
+            np.array([tau * 2 * size, (tau - 1) * 2 * size]).take(own < 0, out=gradient[span], mode="wrap")
+        features, edge, leaves, values = _tree(binned, random.permutation(count)[:width], gradient, depth)
+        residual -= rate * values
+        grown.append((features, edges[np.arange(len(lines))[:, None], edge, features], rate * leaves))
+    return [
+        Model(*line[:3], *(np.array([tree[part][place] for tree in grown]) for part in range(3)))
+        for place, line in enumerate(lines)
+    ]
+
+
+def fit(
+    x: np.ndarray, y: np.ndarray, weight: np.ndarray, tau: float | None, trees: int, rate: float, depth: int, seed: int
+) -> Model:
+    """A model of the mean of `y`, or with `tau` of that quantile, by pinball loss."""
+    return fit_together([(x, y, weight, tau)], trees, rate, depth, seed)[0]
 
 
 def _snap(values):
@@ -108,13 +210,39 @@ def _matrix(rows: pa.Table, columns: Sequence[int]) -> np.ndarray:
     return _snap(values.reshape(len(rows), -1)[:, columns])
 
 
-def fit_rows(history: pa.Table, tau: float | None, *, columns: Sequence[int], weighted: bool, **options) -> bytes:
-    """Fit on the chosen `columns` of a history's `inputs`, whatever the row order, and give the model's bytes."""
-    history = history.sort_by("valid_time_utc")
-    y, stored = history["actual_mw"].to_numpy(), io.BytesIO()
-    weight = _snap(history["weight"].fill_null(1.0).to_numpy()) if weighted else np.ones_like(y)
-    np.savez(stored, **fit(_matrix(history, columns), y, weight, tau and _snap(tau), **options)._asdict())
-    return stored.getvalue()
+def whole_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str], rows: int) -> Iterator[list[pa.Table]]:
+    """The groups in batches that are sorted by `keys`, each of them whole, and about so many `rows` at a time."""
+
+    def split(table: pa.Table) -> list[pa.Table]:
+        numbered = table.select(keys).append_column("row", pa.array(np.arange(len(table))))
+        firsts = sorted(numbered.group_by(keys, use_threads=False).aggregate([("row", "min")])["row_min"].to_pylist())
+        return [table[first:end] for first, end in pairwise([*firsts, len(table)])]
+
+    held = []
+    for batch in filter(len, batches):
+        held.append(batch)
+        if sum(map(len, held)) >= rows:
+            *whole, last = split(pa.Table.from_batches(held))
+            held = last.to_batches()
+            yield whole
+    if held:
+        yield split(pa.Table.from_batches(held))
+
+
+def fit_rows(histories: Sequence[pa.Table], *, columns: Sequence[int], weighted: bool, **options) -> list[bytes]:
+    """Fit each history's `tau` on the chosen `columns` of its `inputs`, in any row order. Models come as bytes."""
+
+    def sample(history: pa.Table) -> tuple:
+        history = history.sort_by("valid_time_utc")
+        y, tau = history["actual_mw"].to_numpy(), history["tau"][0].as_py()
+        weight = _snap(history["weight"].fill_null(1.0).to_numpy()) if weighted else np.ones_like(y)
+        return _matrix(history, columns), y, weight, tau and _snap(tau)
+
+    def as_bytes(model: Model) -> bytes:
+        np.savez(stored := io.BytesIO(), **model._asdict())
+        return stored.getvalue()
+
+    return list(map(as_bytes, fit_together(map(sample, histories), **options))) if histories else []
 
 
 def predict_rows(model: bytes, rows: pa.Table, columns: Sequence[int]) -> pa.Array:

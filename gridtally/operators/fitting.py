@@ -4,7 +4,7 @@ A fit holds one series' training window, so its size follows the window and the
 number of series.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass
 
 import pyarrow as pa
@@ -16,7 +16,7 @@ from gridtally.names import DAY, DEADLINE, INTERVAL, PRICES, SERIES, SERIES_DAY
 from gridtally.operators import boosting
 from gridtally.operators.objective import cost_weights
 from gridtally.operators.walk_forward import FIT, in_history, training_days
-from gridtally.operators.zone_parts import without_parts, zone_parts
+from gridtally.operators.zone_parts import by_zone, without_parts, zone_parts
 from gridtally.settings import Learner
 
 # Workers then need numpy and pyarrow, but no copy of this package.
@@ -28,6 +28,8 @@ MODEL = (*FIT, "tau", "recipe")
 _CONTEXT = (*INTERVAL, DAY, "actual_mw", "tso_forecast_mw", *PRICES)
 _KEPT = (*_CONTEXT, "variant", "fit_date", "tau")
 _TASKS_PER_CORE = 4
+# Small fits of one recipe are made together, up to about so many rows.
+_ROWS_IN_STEP = 30_000
 
 
 @dataclass(frozen=True)
@@ -59,7 +61,7 @@ def _spread(rows: DataFrame, models: DataFrame) -> DataFrame:
     total, most = (count or 0 for count in loads.agg(F.sum("count"), F.max("count")).first())
     cores = spark.sparkContext.defaultParallelism
     if parts and most * cores <= total:
-        return rows
+        return by_zone(rows, parts)
     # Fits are heavy for their bytes, so their number sets the number of tasks.
     slots = max(_TASKS_PER_CORE * cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
     return rows.repartition(max(1, min(2 * total, slots)), *FIT, "recipe")
@@ -79,14 +81,20 @@ def fit_and_predict(
         for recipe in recipes
     ]
 
-    def run(group: pa.Table) -> pa.Table:
-        history, rows = group.filter(group["variant"].is_null()), group.filter(group["variant"].is_valid())
-        recipe = options[group["recipe"][0].as_py()]
-        model = history["model"][0].as_py() or boosting.fit_rows(history, group["tau"][0].as_py(), **recipe)
-        predicted = boosting.predict_rows(model, rows, recipe["columns"])
-        predictions = rows.select(_KEPT).append_column("predicted_mw", predicted)
-        record = history[:1].select(_KEPT).append_column("model", [[model]])
-        return pa.concat_tables([predictions, record], promote_options="default")
+    def serve(groups: list[pa.Table], recipe: dict) -> Iterator[pa.RecordBatch]:
+        histories = [group.filter(group["variant"].is_null()) for group in groups]
+        fitted = iter(boosting.fit_rows([rows for rows in histories if not rows["model"][0].is_valid], **recipe))
+        for group, history in zip(groups, histories):
+            model, rows = history["model"][0].as_py() or next(fitted), group.filter(group["variant"].is_valid())
+            predicted = boosting.predict_rows(model, rows, recipe["columns"])
+            predictions = rows.select(_KEPT).append_column("predicted_mw", predicted)
+            record = history[:1].select(_KEPT).append_column("model", [[model]])
+            yield from pa.concat_tables([predictions, record], promote_options="default").combine_chunks().to_batches()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for groups in boosting.whole_groups(batches, list(MODEL), _ROWS_IN_STEP * len(options)):
+            for number, recipe in enumerate(options):
+                yield from serve([group for group in groups if group["recipe"][0].as_py() == number], recipe)
 
     # One scan gives each model its history, with a null variant, and the rows that it serves.
     days = served.select(*MODEL, DAY, "variant").unionByName(training_days(models), allowMissingColumns=True)
@@ -100,4 +108,4 @@ def fit_and_predict(
     if any(recipe.cost_weighted for recipe in recipes):
         grouped = cost_weights(grouped, [*MODEL, "variant"]).drop("abs_spread")
     # Spark hands Python every column, read or not.
-    return grouped.drop(DEADLINE, "complete").groupBy(*MODEL).applyInArrow(run, schema)
+    return grouped.drop(DEADLINE, "complete").sortWithinPartitions(*MODEL).mapInArrow(run, schema)
