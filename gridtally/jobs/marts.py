@@ -229,7 +229,7 @@ def run_marts(
     cleared = join_summary(mart, verdicts.gate(mart_checks).where("NOT blocked").select(*SERIES), SERIES)
     features = feature_matrix(cleared, settings)
     with scratch_scope():
-        candidate = _publish_backtest(walk_forward_predict(features, settings), outputs)
+        candidate = _publish_backtest(walk_forward_predict(features, settings, store_inputs=False), outputs)
     settled = publish_settlement(with_interval_hours(candidate), outputs)
 
     cost_checks = outputs.read("settlement_checks")

@@ -10,7 +10,7 @@ from gridtally.functions.columns import mean_absolute_error, named
 from gridtally.names import DAY, INTERVAL, PRICES, SERIES
 from gridtally.operators.features import feature_columns, input_names
 from gridtally.operators.fitting import Recipe, fit_and_predict, pack, without_idle_inputs
-from gridtally.operators.joins import union_feeds
+from gridtally.operators.joins import join_summary, union_feeds
 from gridtally.operators.objective import cost_optimal_tau
 from gridtally.operators.walk_forward import FIT, feature_days, planned_fits, training_history, walk_forward_plan
 from gridtally.settings import DEFAULTS, Objective, Settings
@@ -92,28 +92,42 @@ def _recipe(inputs: list[str], settings: Settings) -> Recipe:
     return Recipe(tuple(map(inputs.index, allowed)), settings.cost_weighted, settings.learner)
 
 
-def backtest_sweep(features: DataFrame, variants: Mapping[str, Settings], quantiles_only: bool = False) -> Backtest:
+def backtest_sweep(
+    features: DataFrame, variants: Mapping[str, Settings], quantiles_only: bool = False, store_inputs: bool = True
+) -> Backtest:
     """Backtest several named settings in one job. A model that variants have in common is fitted once.
 
     With `quantiles_only`, a fit without a cost-optimal quantile doesn't fall back to the mean, but
     predicts nothing.
+
+    Without `store_inputs`, only what planning needs is stored, and the fits work out their series' features
+    anew. That suits the features of a stored mart, which take about as much room as the mart itself.
     """
     recipe_of = {name: _recipe(input_names(features), settings) for name, settings in variants.items()}
     recipes = list(dict.fromkeys(recipe_of.values()))
     numbers = F.map_from_arrays(F.lit(list(recipe_of)), F.lit([recipes.index(r) for r in recipe_of.values()]))
 
     shortest = min(settings.min_train_days for settings in variants.values())
-    packed = materialize(without_idle_inputs(pack(features), shortest), "features")
-    audit = materialize(_audits(packed, _plans(packed, variants), variants), "audit")
+    if store_inputs:
+        packed = materialize(without_idle_inputs(pack(features), shortest), "features")
+        intervals = packed.drop("inputs")
+    else:
+        packed, intervals = pack(features), _without_features(features)
+    audit = materialize(_audits(intervals, _plans(intervals, variants), variants), "audit")
     served = audit.where("eligible").withColumn("recipe", numbers[F.col("variant")])
     if quantiles_only:
         served = served.dropna(subset="tau")
-    return Backtest(packed.drop("inputs"), audit, fit_and_predict(packed, served, recipes))
+    if not store_inputs:
+        # Spark moves this join below the features' windows, so series without a fit skip them.
+        packed = join_summary(packed, served.select(*SERIES).distinct(), SERIES, "left_semi")
+    return Backtest(intervals, audit, fit_and_predict(packed, served, recipes))
 
 
-def walk_forward_predict(features: DataFrame, settings: Settings = DEFAULTS, quantiles_only: bool = False) -> Backtest:
-    """Backtest one setting for every series."""
-    sweep = backtest_sweep(features, {"only": settings}, quantiles_only)
+def walk_forward_predict(
+    features: DataFrame, settings: Settings = DEFAULTS, quantiles_only: bool = False, store_inputs: bool = True
+) -> Backtest:
+    """Backtest one setting for every series. For the options, see `backtest_sweep`."""
+    sweep = backtest_sweep(features, {"only": settings}, quantiles_only, store_inputs)
     return Backtest(sweep.intervals, sweep.audit.drop("variant"), sweep.fitted.drop("variant"))
 
 

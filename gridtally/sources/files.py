@@ -95,7 +95,8 @@ def write_parts(rows: DataFrame, path: str, options: Mapping[str, str] | None =
     """
     spark, parts, table = rows.sparkSession, zone_parts(rows), f"gridtally_{uuid.uuid4().hex}"
     order = [name for name in INTERVAL if name in rows.columns]
-    writer = by_zone(rows, parts).write.options(**(options or {})).bucketBy(parts, "zone").sortBy(*order)
+    options = {**_time_series_encodings(rows), **(options or {})}
+    writer = by_zone(rows, parts).write.options(**options).bucketBy(parts, "zone").sortBy(*order)
     writer.saveAsTable(table, format="parquet", path=_qualified(spark, path), compression="zstd")
     try:
         return spark.table(table).select(rows.columns)
@@ -103,6 +104,15 @@ def write_parts(rows: DataFrame, path: str, options: Mapping[str, str] | None =
         spark.sql(f"DROP TABLE {table}")
 
 
+def _time_series_encodings(rows: DataFrame) -> dict[str, str]:
+    """Parquet's second version stores ordered times as their steps, in almost no room, unless they have a dictionary.
+
+    Measured values seldom repeat, so only texts get one.
+    """
+    texts = {f"parquet.enable.dictionary#{name}": "true" for name, kind in rows.dtypes if kind == "string"}
+    return {"parquet.writer.version": "v2", "parquet.enable.dictionary": "false", **texts}
+
+
 def _qualified(spark: SparkSession, path: str) -> str:
     """A table would take a relative path as one inside the warehouse."""
     system, location = _locate(spark, path)

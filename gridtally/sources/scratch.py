@@ -57,7 +57,6 @@ def materialize_step(spark: SparkSession, purpose: str, step: Callable[[], DataF
 
 def _store(rows: DataFrame, folder: str, options: Mapping[str, str] | None = None) -> DataFrame:
     if zone_parts(rows):
-        # Measured values seldom repeat, so a dictionary of them only costs time.
-        return write_parts(rows, f"{folder}/rows", {"parquet.enable.dictionary": "false", **(options or {})})
+        return write_parts(rows, f"{folder}/rows", options)
     rows.write.options(**(options or {})).parquet(f"{folder}/rows")
     return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
